@@ -1,0 +1,308 @@
+"""Feeds: how each kind of source becomes cube slices or map tiles.
+
+A job works out what is pending and records what happened. In between it asks a feed, which reads only
+the variables, days and area demanded of it.
+"""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date, timedelta
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from isohyet.functions.days import day_range
+from isohyet.functions.geo import GLOBE, Box
+from isohyet.functions.tiles import checked_tile_size, snap_box, tile_id
+from isohyet.operators import cubes, daily, rasters, tiling
+from isohyet.operators.layout import spread
+from isohyet.operators.settings import dataset_settings
+from isohyet.operators.spatial import cells_in_boxes, crop_centres
+from isohyet.plans.requests import RunRequest, Selection, select_variables
+from isohyet.schemas import CELL, CUBE, FORECAST_FIELD, MIRROR_FIELD, SERIES, SLICE, TILE, VARIABLE, VARIABLE_DAY
+from isohyet.sources import adapters
+from isohyet.sources.workspace import Scratch
+
+
+@dataclass(frozen=True)
+class Demand:
+    """The outer limits of what a job wants. ``bounds`` is (west, south, east, north), or None for everywhere."""
+
+    datasets: DataFrame
+    selection: Selection
+    first_day: date
+    final_day: date
+    bounds: Sequence[float] | None
+    scratch: Scratch
+
+
+class SliceDelivery(NamedTuple):
+    """The pending slices a source had, written or failed; the written ones' cells; and axes for cubes not yet there."""
+
+    slices: DataFrame
+    cells: DataFrame
+    new_axes: DataFrame
+
+
+class TileDelivery(NamedTuple):
+    """The tiles that were cut, and the outcomes of those that needed no cutting."""
+
+    cut: DataFrame
+    uncut: DataFrame
+
+
+class Feed(ABC):
+    """One source, as jobs see it."""
+
+    name: str
+
+    # SQL over a variable's settings: why this source must refuse it, or null.
+    problem = "string(NULL)"
+
+    def select(self, request: RunRequest, datasets: DataFrame) -> Selection:
+        """The request's variables that this feed loads: those of a named dataset, else those configured for it."""
+        return select_variables(request, datasets, "true" if request.dataset_id else f"source_kind = '{self.name}'")
+
+    @abstractmethod
+    def slices(self, demand: Demand, work: DataFrame, grids: DataFrame) -> SliceDelivery:
+        """Deliver the ``pending_days`` of the series in ``work``, clipped to their ``box`` and fitted to ``grids``."""
+
+    @abstractmethod
+    def tiles(self, demand: Demand, settled: DataFrame) -> TileDelivery:
+        """Deliver the demanded tiles. Those that have a ``state`` in ``settled`` are left as existing."""
+
+
+def _pending_only(slices: DataFrame, work: DataFrame) -> DataFrame:
+    lists = work.select(*SERIES, "pending_days")
+    return slices.join(lists, SERIES).where("array_contains(pending_days, obs_date)").drop("pending_days")
+
+
+def _boxes(work: DataFrame) -> DataFrame:
+    return work.select(*CUBE, "box").distinct()
+
+
+def _demanded_tiles(tiles: DataFrame, demand: Demand) -> DataFrame:
+    return tiles.where(tiling.tile_box().overlaps(snap_box(Box.fixed(demand.bounds)))) if demand.bounds else tiles
+
+
+def _existing(tiles: DataFrame) -> DataFrame:
+    return tiles.where("state IS NOT NULL").selectExpr(*TILE, "'existing' AS outcome")
+
+
+@dataclass(frozen=True)
+class RasterFeed(Feed):
+    """Daily map sheets. Of those that overlap a scene or a tile on a day, the newest is used.
+
+    With ``any_dataset``, a run that names no dataset also takes the sheets of datasets fed by other sources.
+    """
+
+    day_rasters: DataFrame
+    any_dataset: bool = False
+    name = "daily_files"
+
+    def select(self, request: RunRequest, datasets: DataFrame) -> Selection:
+        return select_variables(request, datasets) if self.any_dataset else super().select(request, datasets)
+
+    def _demanded(self, demand: Demand, *settings: str) -> DataFrame:
+        among, in_range = demand.selection.among, F.col("obs_date").between(demand.first_day, demand.final_day)
+        return rasters.with_sentinel(self.day_rasters.where(among("dataset_id") & among("var_name") & in_range), demand.datasets, *settings)
+
+    def slices(self, demand: Demand, work: DataFrame, grids: DataFrame) -> SliceDelivery:
+        # At most one row per configured variable and day. Sheets of other days are dropped before they are cut.
+        days = F.broadcast(work.selectExpr(*VARIABLE, "explode(pending_days) AS obs_date").distinct())
+        windows = rasters.scene_windows(self._demanded(demand).join(days, VARIABLE_DAY), _boxes(work), on=["dataset_id"])
+        chosen = demand.scratch.keep(_pending_only(rasters.newest(rasters.crop_to_window(windows), SLICE), work))
+        new_axes = cubes.sample_axes(chosen.where("sound").join(grids, CUBE, "left_anti"))
+        judged = rasters.judge_alignment(chosen, grids.select(*new_axes.columns).unionByName(new_axes))
+        return SliceDelivery(*slices_and_cells(judged), new_axes)
+
+    def tiles(self, demand: Demand, settled: DataFrame) -> TileDelivery:
+        sheets = demand.selection.within_range(self._demanded(demand, "tile_size"))
+        chosen = demand.scratch.keep(_demanded_tiles(tiling.newest_per_tile(sheets), demand).join(settled, TILE, "left"))
+        return TileDelivery(tiling.cut_padded(sheets, chosen.where("state IS NULL")), _existing(chosen))
+
+
+def slices_and_cells(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The outcome of each judged raster window, and the cells of those that fit their cube."""
+    named = judged.withColumnRenamed("raster_id", "origin_id")
+    slices = named.selectExpr(
+        *SLICE,
+        f"IF({rasters.FITS}, 'written', 'failed') AS outcome",
+        "origin_id",
+        "landed_at",
+        f"IF({rasters.FITS}, NULL, concat('raster ', origin_id, ': ', verdict)) AS message",
+    )
+    return slices, rasters.cells_on_axes(named.where(rasters.FITS), [*SLICE, "origin_id"])
+
+
+@dataclass(frozen=True)
+class AdapterFeed(Feed):
+    """A registered source, whose sheets are fetched on demand and then treated like any other rasters."""
+
+    name: str
+    source: adapters.Source
+
+    def slices(self, demand: Demand, work: DataFrame, grids: DataFrame) -> SliceDelivery:
+        wanted = work.selectExpr(*SERIES, "box", "explode(pending_days) AS obs_date")
+        scan = adapters.scan(self.source, wanted, demand.datasets, demand.scratch)
+        delivery = RasterFeed(scan.rasters).slices(demand, work, grids)
+        failed = wanted.join(scan.failed_days(), VARIABLE_DAY).selectExpr(*SLICE, "'failed' AS outcome", "message")
+        return delivery._replace(slices=delivery.slices.unionByName(failed, allowMissingColumns=True))
+
+    def tiles(self, demand: Demand, settled: DataFrame) -> TileDelivery:
+        sized = demand.selection.variables.withColumn("tile_size", checked_tile_size())
+        days = sized.select(*VARIABLE, "tile_size", F.explode(day_range("range_start", "range_end")).alias("obs_date"))
+        grid = tiling.tiles_of_box(spread(days), snap_box(Box.fixed(demand.bounds or GLOBE)))
+        known = grid.withColumns({"tile_id": tile_id(), "box": tiling.tile_box().as_struct()}).join(settled, TILE, "left")
+        wanted = known.where("state IS NULL")
+        scan = adapters.scan(self.source, wanted, demand.datasets, demand.scratch)
+        sheets = rasters.with_sentinel(scan.rasters, demand.datasets, "tile_size")
+        tried = wanted.join(sheets, VARIABLE_DAY, "left_semi").select(*TILE).join(tiling.newest_per_tile(sheets), TILE, "left")
+        # A granule holds all that the source has, so tiles beyond its sheets are empty and are not asked for again.
+        uncut = [
+            _existing(known),
+            tried.where("raster_id IS NULL").selectExpr(*TILE, "'empty' AS outcome"),
+            scan.failed_days().withColumn("outcome", F.lit("error")),
+        ]
+        cut = tiling.cut_padded(sheets, tried.where("raster_id IS NOT NULL"))
+        return TileDelivery(cut, reduce(lambda all_, more: all_.unionByName(more, allowMissingColumns=True), uncut))
+
+
+class FieldFeed(Feed):
+    """A source that gives values cell by cell, with longitudes from 0 to 360."""
+
+    # The pixel size of this feed's tiles.
+    px_deg: float
+
+    @abstractmethod
+    def daily_cells(self, demand: Demand, bounds: Sequence[float] | None) -> DataFrame:
+        """One ``val`` per variable, day and cell with its centre in ``bounds``. Days beyond the demand may be included."""
+
+    def tile_cells(self, demand: Demand) -> DataFrame:
+        """The daily values on a regular lattice of ``px_deg``, for all tiles that the demanded box touches."""
+        bounds = demand.bounds
+        if bounds:
+            reach = self.px_deg + demand.selection.largest_tile_size
+            bounds = (bounds[0] - reach, bounds[1] - reach, bounds[2] + reach, bounds[3] + reach)
+        return demand.selection.within_range(self.daily_cells(demand, bounds))
+
+    def slices(self, demand: Demand, work: DataFrame, grids: DataFrame) -> SliceDelivery:
+        clipped = cells_in_boxes(self.daily_cells(demand, demand.bounds), _boxes(work), on=["dataset_id"])
+        return deliver_cells(demand.scratch.keep(clipped.selectExpr(*SLICE, *CELL, "val", "bigint(NULL) AS origin_id")), demand, work, grids)
+
+    def tiles(self, demand: Demand, settled: DataFrame) -> TileDelivery:
+        sized = self.tile_cells(demand).join(dataset_settings(demand.datasets, "tile_size"), "dataset_id")
+        cut = tiling.cut_clipped(_demanded_tiles(tiling.cells_per_tile(sized, self.px_deg), demand), self.px_deg)
+        known = demand.scratch.keep(cut.join(settled, TILE, "left"))
+        unsettled = known.where("state IS NULL").selectExpr("*", "bigint(NULL) AS raster_id", "CAST(NULL AS TIMESTAMP_NTZ) AS landed_at")
+        return TileDelivery(unsettled, _existing(known))
+
+
+def deliver_cells(cells: DataFrame, demand: Demand, work: DataFrame, grids: DataFrame) -> SliceDelivery:
+    """Deliver the pending slices among ``cells``. A slice fails whole if any coordinate is off its cube's axes."""
+    judged = demand.scratch.keep(_pending_only(cubes.judge_slices(cells, grids), work))
+    slices = judged.selectExpr(
+        *SLICE,
+        "IF(on_grid IS FALSE, 'failed', 'written') AS outcome",
+        "NULL AS origin_id",
+        "NULL AS landed_at",
+        "IF(on_grid IS FALSE, 'cells lie off the axes of the cube', NULL) AS message",
+    )
+    accepted = cells.join(judged.where("on_grid IS NOT FALSE"), SLICE, "left_semi")
+    return SliceDelivery(slices, accepted, cubes.observed_axes(cells.join(judged.where("on_grid IS NULL"), SLICE, "left_semi")))
+
+
+def _between(rows: DataFrame, time: str, first_day: date, day_after: date) -> DataFrame:
+    """A filter on the stored timestamp itself, which reaches the file scan. Both midnights are included."""
+    return rows.where(f"{time} BETWEEN TIMESTAMP_NTZ '{first_day}' AND TIMESTAMP_NTZ '{day_after}'")
+
+
+@dataclass(frozen=True)
+class MirrorFeed(FieldFeed):
+    """The mirror: ready daily fields as they are, and hourly fields reduced over their complete days."""
+
+    mirror_fields: DataFrame
+    cadences: Sequence[str] = ("daily", "hourly")
+    px_deg: float = daily.MIRROR_PX_DEG
+    name = "mirror"
+    problem = "IF(route = 'error', concat('unsupported hourly statistic ', coalesce(hourly_statistic, 'none')), NULL)"
+
+    def select(self, request: RunRequest, datasets: DataFrame) -> Selection:
+        cadences = ", ".join(f"'{cadence}'" for cadence in self.cadences)
+        return select_variables(request, datasets, f"IF(route = 'error', 'hourly', route) IN ({cadences})")
+
+    def daily_cells(self, demand: Demand, bounds: Sequence[float] | None) -> DataFrame:
+        readers = {"daily": self._ready_days, "hourly": self._reduced_days}
+        routes = sorted({row.route for row in demand.selection.rows} & set(readers)) or ["daily"]
+        return reduce(DataFrame.unionByName, (readers[route](*self._routed(demand, route), bounds) for route in routes))
+
+    def _routed(self, demand: Demand, route: str) -> tuple[DataFrame, DataFrame]:
+        """The mirror's rows for one route, and the variables that take it."""
+        among = demand.selection.among
+        rows = self.mirror_fields.where(among("dataset_id") & among("field_name", f"{route}_field"))
+        variables = demand.selection.variables.where(F.col("route") == route)
+        return (
+            _between(rows, "valid_time", demand.first_day, demand.final_day + timedelta(days=1)),
+            variables.selectExpr(*VARIABLE, f"{route}_field AS field_name", "hourly_statistic"),
+        )
+
+    @staticmethod
+    def _ready_days(rows: DataFrame, variables: DataFrame, bounds: Sequence[float] | None) -> DataFrame:
+        days = daily.published_days(crop_centres(rows, bounds, lon_360=True))
+        return days.join(variables, MIRROR_FIELD).select(*VARIABLE_DAY, *CELL, "val")
+
+    @staticmethod
+    def _reduced_days(rows: DataFrame, variables: DataFrame, bounds: Sequence[float] | None) -> DataFrame:
+        wanted = daily.mirror_rows(crop_centres(rows, bounds, lon_360=True), "hourly")
+        days = daily.hourly_days(daily.mirror_rows(rows, "hourly"), wanted).join(variables, MIRROR_FIELD)
+        complete = days.withColumn("hours", F.expr(daily.STATISTIC_BITS)).where("(field_seen & hours) = hours AND (seen & hours) != 0")
+        return complete.selectExpr(*VARIABLE_DAY, *CELL, f"{daily.STATISTIC_VALUE} AS val")
+
+
+@dataclass(frozen=True)
+class ForecastFeed(FieldFeed):
+    """Monthly forecast files. Their latitudes are unevenly spaced, so tiles are averaged onto a regular lattice."""
+
+    forecast_fields: DataFrame
+    px_deg: float = 0.5
+
+    @abstractmethod
+    def means(self, rows: DataFrame, demand: Demand, bounds: Sequence[float] | None) -> DataFrame:
+        """Daily means per field and cell."""
+
+    def daily_cells(self, demand: Demand, bounds: Sequence[float] | None) -> DataFrame:
+        among = demand.selection.among
+        rows = self.forecast_fields.where(among("dataset_id") & among("source_file") & among("file_field"))
+        variables = demand.selection.variables.select("var_name", *FORECAST_FIELD)
+        return self.means(rows, demand, bounds).join(variables, FORECAST_FIELD).select(*VARIABLE_DAY, *CELL, "val")
+
+    def tile_cells(self, demand: Demand) -> DataFrame:
+        centres = {name: (F.floor(F.col(name) / self.px_deg) + 0.5) * self.px_deg for name in CELL}
+        return super().tile_cells(demand).withColumns(centres).groupBy(*VARIABLE_DAY, *CELL).agg(F.expr("float(avg(val)) AS val"))
+
+
+class AnalysisFeed(ForecastFeed):
+    """Means of each calendar day's six-hourly analyses."""
+
+    name = "analysis"
+
+    def means(self, rows: DataFrame, demand: Demand, bounds: Sequence[float] | None) -> DataFrame:
+        # Which days and cells a file delivers depends on its whole month.
+        next_month = (demand.final_day.replace(day=1) + timedelta(days=31)).replace(day=1)
+        months = _between(rows, "cycle_time", demand.first_day.replace(day=1), next_month)
+        return daily.analysis_means(months, crop_centres(months, bounds, lon_360=True))
+
+
+class ReforecastFeed(ForecastFeed):
+    """Means of the 24 hourly forecast steps that end in each day."""
+
+    name = "reforecast"
+
+    def means(self, rows: DataFrame, demand: Demand, bounds: Sequence[float] | None) -> DataFrame:
+        cycles = _between(rows, "cycle_time", demand.first_day, demand.final_day + timedelta(days=1))
+        return daily.reforecast_means(cycles, crop_centres(cycles, bounds, lon_360=True))
