@@ -103,7 +103,7 @@ def totals_from_hourly(sites: DataFrame, datasets: DataFrame, scenes: DataFrame,
 
     n_sites = sites.count()
     wanted = hourly.join(broadcast_if_few(located.select(*field_cell), n_sites), field_cell, "left_semi")
-    days = daily.hourly_days(hourly, wanted).where(daily.HOUR_ENDING.counts)
+    days = daily.hourly_days(hourly, wanted).where(daily.counts(daily.HOUR_ENDING))
     sums = days.selectExpr(*field_cell, "obs_date", f"float({daily.HOUR_ENDING.sum}) AS day_sum")
     # Shared out by day as well as by cell, so a cell that many sites read is multiplied out by many tasks.
     rows = spread(sums, *field_cell, "obs_date").join(broadcast_if_few(located, n_sites), field_cell).where(_IN_PERIOD)

@@ -1,4 +1,4 @@
-"""Lists of days. A list is bounded by the calendar, so set arithmetic on it needs no shuffle."""
+"""Lists and runs of days. A list is bounded by the calendar, so set arithmetic on it needs no shuffle."""
 
 from datetime import date
 
@@ -22,13 +22,41 @@ def last_published(as_of: date | ColumnOrName) -> Column:
     return F.least(F.date_sub(as_of, "lag_days"), "end_date")
 
 
+def runs_without(days: ColumnOrName, first: ColumnOrName, last: ColumnOrName) -> Column:
+    """What is left of ``first`` to ``last`` without the ascending ``days``: a list of (run_start, run_end).
+
+    Forty pending years are one run, so runs are far cheaper to store, join and shuffle than their days.
+    """
+
+    def between(before: Column, after: Column) -> Column:
+        start, end = F.greatest(F.date_add(before, 1), first), F.least(F.date_sub(after, 1), last)
+        return F.when(start <= end, F.struct(start.alias("run_start"), end.alias("run_end")))
+
+    return F.array_compact(F.zip_with(F.concat(F.expr("array(date(NULL))"), days), days, between))
+
+
 def day_runs(days: ColumnOrName) -> Column:
-    """An ascending list of days as its unbroken runs: a list of (run_start, run_end), oldest first."""
+    """An ascending list of days as its unbroken runs, oldest first."""
     starts = F.array_except(days, F.transform(days, lambda day: F.date_add(day, 1)))
     ends = F.array_except(days, F.transform(days, lambda day: F.date_sub(day, 1)))
     return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("run_start"), end.alias("run_end")))
 
 
+def days_of(runs: str) -> Column:
+    """The days in a column of runs."""
+    return F.expr(f"flatten(transform({runs}, run -> sequence(run.run_start, run.run_end)))")
+
+
+def count_days(runs: str) -> Column:
+    """How many days a column of runs holds."""
+    return F.expr(f"aggregate({runs}, 0, (n, run) -> n + datediff(run.run_end, run.run_start) + 1)")
+
+
+def runs_hold(runs: str, day: str = "obs_date") -> Column:
+    """Whether the day lies in one of a column of runs."""
+    return F.expr(f"exists({runs}, run -> {day} >= run.run_start AND {day} <= run.run_end)")
+
+
 def describe_runs(runs: ColumnOrName, limit: int = 3) -> Column:
     """The first ``limit`` runs as text, with an ellipsis if there are more; null if there are none."""
 
@@ -39,11 +67,14 @@ def describe_runs(runs: ColumnOrName, limit: int = 3) -> Column:
     return F.when(F.size(runs) > limit, F.concat(shown, F.lit("…"))).when(F.size(runs) > 0, shown)
 
 
-def period_start(day: ColumnOrName, period: ColumnOrName) -> Column:
-    """The first day of the ``day``, ``month`` or ``year`` that holds the day."""
-    period = column(period)
-    by_month = F.when(period == "month", F.trunc(day, "month"))
-    return by_month.when(period == "year", F.trunc(day, "year")).otherwise(column(day))
+def period_starts(runs: str, period: str = "period") -> Column:
+    """The first day of each ``day``, ``month`` or ``year`` that a column of runs touches, ascending."""
+    starts = f"""
+        CASE {period} WHEN 'month' THEN sequence(trunc(run.run_start, 'MM'), run.run_end, INTERVAL 1 MONTH)
+                      WHEN 'year' THEN sequence(trunc(run.run_start, 'YY'), run.run_end, INTERVAL 1 YEAR)
+                      ELSE sequence(run.run_start, run.run_end) END
+    """
+    return F.expr(f"array_distinct(flatten(transform({runs}, run -> {starts})))")
 
 
 def period_label(day: ColumnOrName, period: ColumnOrName) -> Column:

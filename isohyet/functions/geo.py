@@ -71,5 +71,7 @@ def wrap_longitude(lon: ColumnOrName = "lon") -> Column:
 def nearest_on_axis(axis: ColumnOrName, target: ColumnOrName) -> Column:
     """The entry of ``axis`` nearest to ``target``, however far. Ties go to the larger coordinate."""
     target = column(target)
-    ranked = F.transform(axis, lambda entry: F.struct((-F.abs(entry - target)).alias("fit"), entry.alias("entry")))
-    return F.array_max(ranked)["entry"]
+    ordered = F.sort_array(F.array_append(axis, target))
+    place = F.array_position(ordered, target).cast("int")
+    below, above = F.get(ordered, place - 2), F.get(ordered, place)
+    return F.when(above - target > target - below, below).otherwise(F.coalesce(above, below))

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions.days import day_range
+from isohyet.functions.days import day_range, days_of, runs_hold
 from isohyet.functions.geo import GLOBE, Box
 from isohyet.functions.tiles import checked_tile_size, snap_box, tile_id
 from isohyet.operators import cubes, daily, rasters, tiling
@@ -31,7 +31,11 @@ from isohyet.sources.workspace import Scratch
 
 @dataclass(frozen=True)
 class Demand:
-    """The outer limits of what a job wants. ``bounds`` is (west, south, east, north), or None for everywhere."""
+    """The outer limits of what a job wants.
+
+    ``bounds`` is (west, south, east, north), or None for everywhere. ``months`` are the first days of the only
+    months in the range that are wanted, or None for all.
+    """
 
     datasets: DataFrame
     selection: Selection
@@ -39,6 +43,13 @@ class Demand:
     final_day: date
     bounds: Sequence[float] | None
     scratch: Scratch
+    months: Sequence[date] | None = None
+
+    def on_days(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``obs_date`` may be wanted, by constant filters that prune files."""
+        in_range = rows.where(F.col("obs_date").between(self.first_day, self.final_day))
+        listed = ", ".join(f"DATE '{month}'" for month in self.months or ())
+        return in_range.where(f"trunc(obs_date, 'MM') IN ({listed})") if listed else in_range
 
 
 class SliceDelivery(NamedTuple):
@@ -61,31 +72,19 @@ class Feed(ABC):
 
     name: str
 
-    # SQL over a variable's settings: why this source must refuse it, or null.
-    problem = "string(NULL)"
-
     def select(self, request: RunRequest, datasets: DataFrame) -> Selection:
         """The request's variables that this feed loads: those of a named dataset, else those configured for it."""
         return select_variables(request, datasets, "true" if request.dataset_id else f"source_kind = '{self.name}'")
 
     @abstractmethod
     def slices(self, demand: Demand, work: DataFrame, grids: DataFrame) -> SliceDelivery:
-        """Deliver the ``pending_days`` of the series in ``work``, clipped to their ``box`` and fitted to ``grids``."""
+        """Deliver the ``pending_runs`` of the series in ``work``, clipped to their ``box`` and fitted to ``grids``."""
 
     @abstractmethod
     def tiles(self, demand: Demand, settled: DataFrame) -> TileDelivery:
         """Deliver the demanded tiles. Those that have a ``state`` in ``settled`` are left as existing."""
 
 
-def _pending_only(slices: DataFrame, work: DataFrame) -> DataFrame:
-    lists = work.select(*SERIES, "pending_days")
-    return slices.join(lists, SERIES).where("array_contains(pending_days, obs_date)").drop("pending_days")
-
-
-def _boxes(work: DataFrame) -> DataFrame:
-    return work.select(*CUBE, "box").distinct()
-
-
 def _demanded_tiles(tiles: DataFrame, demand: Demand) -> DataFrame:
     return tiles.where(tiling.tile_box().overlaps(snap_box(Box.fixed(demand.bounds)))) if demand.bounds else tiles
 
@@ -109,17 +108,19 @@ class RasterFeed(Feed):
         return select_variables(request, datasets) if self.any_dataset else super().select(request, datasets)
 
     def _demanded(self, demand: Demand, *settings: str) -> DataFrame:
-        among, in_range = demand.selection.among, F.col("obs_date").between(demand.first_day, demand.final_day)
-        return rasters.with_sentinel(self.day_rasters.where(among("dataset_id") & among("var_name") & in_range), demand.datasets, *settings)
+        among = demand.selection.among
+        sheets = demand.on_days(self.day_rasters.where(among("dataset_id") & among("var_name")))
+        return rasters.with_sentinel(sheets, demand.datasets, *settings)
 
     def slices(self, demand: Demand, work: DataFrame, grids: DataFrame) -> SliceDelivery:
-        # At most one row per configured variable and day. Sheets of other days are dropped before they are cut.
-        days = F.broadcast(work.selectExpr(*VARIABLE, "explode(pending_days) AS obs_date").distinct())
-        windows = rasters.scene_windows(self._demanded(demand).join(days, VARIABLE_DAY), _boxes(work), on=["dataset_id"])
-        chosen = demand.scratch.keep(_pending_only(rasters.newest(rasters.crop_to_window(windows), SLICE), work))
+        sheets = self._demanded(demand)
+        windows = rasters.scene_windows(demand.on_days(self.day_rasters), work, on=VARIABLE).where(runs_hold("pending_runs"))
+        newest = rasters.newest(windows.select(*SLICE, *rasters.AGE, *rasters.WINDOW), SLICE)
+        chosen = demand.scratch.keep(rasters.cut_windows(sheets, newest))
         new_axes = cubes.sample_axes(chosen.where("sound").join(grids, CUBE, "left_anti"))
         judged = rasters.judge_alignment(chosen, grids.select(*new_axes.columns).unionByName(new_axes))
-        return SliceDelivery(*slices_and_cells(judged), new_axes)
+        fitting = judged.where(rasters.FITS).withColumnRenamed("raster_id", "origin_id")
+        return SliceDelivery(slice_outcomes(judged), rasters.cells_on_axes(fitting, [*SLICE, "origin_id"]), new_axes)
 
     def tiles(self, demand: Demand, settled: DataFrame) -> TileDelivery:
         sheets = demand.selection.within_range(self._demanded(demand, "tile_size"))
@@ -127,17 +128,15 @@ class RasterFeed(Feed):
         return TileDelivery(tiling.cut_padded(sheets, chosen.where("state IS NULL")), _existing(chosen))
 
 
-def slices_and_cells(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The outcome of each judged raster window, and the cells of those that fit their cube."""
-    named = judged.withColumnRenamed("raster_id", "origin_id")
-    slices = named.selectExpr(
+def slice_outcomes(judged: DataFrame) -> DataFrame:
+    """Whether each judged raster window is written or has failed, and why."""
+    return judged.selectExpr(
         *SLICE,
         f"IF({rasters.FITS}, 'written', 'failed') AS outcome",
-        "origin_id",
+        "raster_id AS origin_id",
         "landed_at",
-        f"IF({rasters.FITS}, NULL, concat('raster ', origin_id, ': ', verdict)) AS message",
+        f"IF({rasters.FITS}, NULL, concat('raster ', raster_id, ': ', verdict)) AS message",
     )
-    return slices, rasters.cells_on_axes(named.where(rasters.FITS), [*SLICE, "origin_id"])
 
 
 @dataclass(frozen=True)
@@ -148,7 +147,7 @@ class AdapterFeed(Feed):
     source: adapters.Source
 
     def slices(self, demand: Demand, work: DataFrame, grids: DataFrame) -> SliceDelivery:
-        wanted = work.selectExpr(*SERIES, "box", "explode(pending_days) AS obs_date")
+        wanted = pending_slices(work)
         scan = adapters.scan(self.source, wanted, demand.datasets, demand.scratch)
         delivery = RasterFeed(scan.rasters).slices(demand, work, grids)
         failed = wanted.join(scan.failed_days(), VARIABLE_DAY).selectExpr(*SLICE, "'failed' AS outcome", "message")
@@ -192,8 +191,9 @@ class FieldFeed(Feed):
         return demand.selection.within_range(self.daily_cells(demand, bounds))
 
     def slices(self, demand: Demand, work: DataFrame, grids: DataFrame) -> SliceDelivery:
-        clipped = cells_in_boxes(self.daily_cells(demand, demand.bounds), _boxes(work), on=["dataset_id"])
-        return deliver_cells(demand.scratch.keep(clipped.selectExpr(*SLICE, *CELL, "val", "bigint(NULL) AS origin_id")), demand, work, grids)
+        clipped = cells_in_boxes(demand.on_days(self.daily_cells(demand, demand.bounds)), work, on=VARIABLE)
+        pending = clipped.where(runs_hold("pending_runs")).selectExpr(*SLICE, *CELL, "val", "bigint(NULL) AS origin_id")
+        return deliver_cells(pending, grids, demand.scratch)
 
     def tiles(self, demand: Demand, settled: DataFrame) -> TileDelivery:
         sized = self.tile_cells(demand).join(dataset_settings(demand.datasets, "tile_size"), "dataset_id")
@@ -203,9 +203,15 @@ class FieldFeed(Feed):
         return TileDelivery(unsettled, _existing(known))
 
 
-def deliver_cells(cells: DataFrame, demand: Demand, work: DataFrame, grids: DataFrame) -> SliceDelivery:
-    """Deliver the pending slices among ``cells``. A slice fails whole if any coordinate is off its cube's axes."""
-    judged = demand.scratch.keep(_pending_only(cubes.judge_slices(cells, grids), work))
+def pending_slices(work: DataFrame) -> DataFrame:
+    """One row per pending day of each series, with its ``box``."""
+    return work.select(*SERIES, "box", F.explode(days_of("pending_runs")).alias("obs_date"))
+
+
+def deliver_cells(cells: DataFrame, grids: DataFrame, scratch: Scratch) -> SliceDelivery:
+    """Deliver the slices of ``cells``. A slice fails whole if any coordinate is off its cube's axes."""
+    cells = scratch.keep(cells)
+    judged = scratch.keep(cubes.judge_slices(cells, grids))
     slices = judged.selectExpr(
         *SLICE,
         "IF(on_grid IS FALSE, 'failed', 'written') AS outcome",
@@ -213,8 +219,8 @@ def deliver_cells(cells: DataFrame, demand: Demand, work: DataFrame, grids: Data
         "NULL AS landed_at",
         "IF(on_grid IS FALSE, 'cells lie off the axes of the cube', NULL) AS message",
     )
-    accepted = cells.join(judged.where("on_grid IS NOT FALSE"), SLICE, "left_semi")
-    return SliceDelivery(slices, accepted, cubes.observed_axes(cells.join(judged.where("on_grid IS NULL"), SLICE, "left_semi")))
+    accepted = cells.join(judged.where("NOT on_grid"), SLICE, "left_anti")
+    return SliceDelivery(slices, accepted, cubes.observed_axes(cells.join(grids, CUBE, "left_anti")))
 
 
 def _between(rows: DataFrame, time: str, first_day: date, day_after: date) -> DataFrame:
@@ -230,11 +236,11 @@ class MirrorFeed(FieldFeed):
     cadences: Sequence[str] = ("daily", "hourly")
     px_deg: float = daily.MIRROR_PX_DEG
     name = "mirror"
-    problem = "IF(route = 'error', concat('unsupported hourly statistic ', coalesce(hourly_statistic, 'none')), NULL)"
 
     def select(self, request: RunRequest, datasets: DataFrame) -> Selection:
         cadences = ", ".join(f"'{cadence}'" for cadence in self.cadences)
-        return select_variables(request, datasets, f"IF(route = 'error', 'hourly', route) IN ({cadences})")
+        problem = "IF(route = 'error', concat('unsupported hourly statistic ', coalesce(hourly_statistic, 'none')), NULL)"
+        return select_variables(request, datasets, f"IF(route = 'error', 'hourly', route) IN ({cadences})", problem)
 
     def daily_cells(self, demand: Demand, bounds: Sequence[float] | None) -> DataFrame:
         readers = {"daily": self._ready_days, "hourly": self._reduced_days}

@@ -13,8 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isohyet.functions.days import runs_hold
 from isohyet.functions.geo import EDGE_TOLERANCE
-from isohyet.jobs.feeds import Demand, FieldFeed, SliceDelivery, deliver_cells
+from isohyet.jobs.feeds import Demand, FieldFeed, SliceDelivery, deliver_cells, pending_slices
 from isohyet.operators import cubes, ledger
 from isohyet.operators.fetches import ANSWERED, NOT_FOUND
 from isohyet.operators.layout import keep_highest
@@ -176,10 +177,10 @@ class QueueFeed(FieldFeed):
 
     def slices(self, demand: Demand, work: DataFrame, grids: DataFrame) -> SliceDelivery:
         decoded = self._decoded(demand)
-        cells = demand.scratch.keep(cells_on_axes(_latest_slices(decoded), [*SLICE, "origin_id"]))
-        delivery = deliver_cells(cells, demand, work, grids)
+        pending = _latest_slices(decoded).join(work, SERIES).where(runs_hold("pending_runs"))
+        delivery = deliver_cells(cells_on_axes(pending, [*SLICE, "origin_id"]), grids, demand.scratch)
         not_found = self._demanded(demand).where(NOT_FOUND).selectExpr(*SERIES, "explode(asked_days) AS obs_date")
         answered = decoded.where("status != 'unreadable'").select(*SLICE).unionByName(not_found)
-        unanswered = work.selectExpr(*SERIES, "explode(pending_days) AS obs_date").join(answered, SLICE, "left_anti")
+        unanswered = pending_slices(work).join(answered, SLICE, "left_anti")
         failed = unanswered.selectExpr(*SLICE, "'failed' AS outcome", "'no readable answer from the queue' AS message")
         return delivery._replace(slices=delivery.slices.unionByName(failed, allowMissingColumns=True))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions import exprs
-from isohyet.functions.days import day_range
 from isohyet.jobs.cube_sync import CubeLoader, CubeRun
+from isohyet.jobs.feeds import FieldFeed
 from isohyet.operators import audit, ledger
 from isohyet.operators.settings import dataset_settings
-from isohyet.plans.cubes import DAILY_FILES_LOOK_BACK
+from isohyet.plans.cubes import DAILY_FILES_LOOK_BACK, OTHER_LOOK_BACK
 from isohyet.plans.requests import RunRequest, select_scenes
 from isohyet.schemas import CUBE, SERIES
 from isohyet.sources.batches import Table
@@ -23,18 +23,12 @@ REPAIR_REQUESTS = Table(
 )
 
 
-def refresh(loader: CubeLoader, request: RunRequest, look_back: int = DAILY_FILES_LOOK_BACK, retry_missing: bool = False) -> CubeRun:
-    """The scheduled update of the existing cubes, over the ``look_back`` days before the request's date.
-
-    A day recorded as missing is normally given up for good. With ``retry_missing`` it is asked for again.
-    """
-    recent = replace(request, first_day=request.as_of - timedelta(days=look_back), overwrite=request.overwrite or retry_missing)
-    selection = loader.feed.select(recent, loader.datasets)
-    series = selection.series(select_scenes(recent, loader.scenes), loader.store.grids())
-    if retry_missing and not request.overwrite:
-        known = ledger.with_ledger(series, loader.store.ledgers())
-        series = known.withColumn("wanted_days", F.array_except("wanted_days", "written_days")).drop(*ledger.LISTS)
-    return loader.load(selection, series, recent, f"refresh {request.as_of}")
+def refresh(loader: CubeLoader, request: RunRequest, look_back: int | None = None) -> CubeRun:
+    """The scheduled update of the existing cubes, over the ``look_back`` days before the request's date."""
+    if look_back is None:
+        look_back = OTHER_LOOK_BACK if isinstance(loader.feed, FieldFeed) else DAILY_FILES_LOOK_BACK
+    recent = replace(request, first_day=request.as_of - timedelta(days=look_back))
+    return loader.run(recent, cubes_only=loader.store.grids(), label=f"refresh {request.as_of}")
 
 
 def backfill(loader: CubeLoader, request: RunRequest, name: str | None = None) -> DataFrame:
@@ -68,7 +62,7 @@ def repair(loader: CubeLoader, request: RunRequest, backfill_empty: bool = False
     """
     store, whole = loader.store, replace(request, from_start=True)
     selection = loader.feed.select(whole, loader.datasets)
-    series = selection.series(select_scenes(whole, loader.scenes), store.grids()).drop("wanted_days")
+    series = selection.series(select_scenes(whole, loader.scenes), store.grids())
 
     def audited(when: str) -> DataFrame:
         known = ledger.with_ledger(series, store.ledgers()).join(dataset_settings(loader.datasets, "lag_days"), "dataset_id")
@@ -80,9 +74,10 @@ def repair(loader: CubeLoader, request: RunRequest, backfill_empty: bool = False
     with store.log.batch() as batch:
         batch.append({REPAIR_REQUESTS: needs.join(before, SERIES, "left_semi")})
 
-    days = day_range(F.greatest("first_day", "range_start"), F.least("final_day", "range_end"))
-    asked = batch.appended(REPAIR_REQUESTS).join(series, SERIES).groupBy(*series.columns)
-    run = loader.load(selection, asked.agg(F.sort_array(F.flatten(F.collect_list(days))).alias("wanted_days")), whole, "repair")
+    # The days between a series' two requests are settled, so one range across both asks for nothing more.
+    asked = batch.appended(REPAIR_REQUESTS).join(series, SERIES).groupBy(*series.drop("range_start", "range_end").columns)
+    ranges = asked.agg(*exprs("min(greatest(first_day, range_start)) AS range_start", "max(least(final_day, range_end)) AS range_end"))
+    run = loader.load(selection, ranges.where("range_start <= range_end"), whole, "repair")
 
     counts = {f"n_{outcome}": f"count_if(outcome = '{outcome}')" for outcome in ("written", "missing", "failed")}
     tried = run.outcomes().groupBy(*SERIES).agg(*exprs(*(f"{count} AS {name}" for name, count in counts.items())))

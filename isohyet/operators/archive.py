@@ -15,36 +15,36 @@ from isohyet.schemas import TILE, VARIABLE, VARIABLE_DAY
 
 SHORT_DATES_SHOWN = 10
 
+_TILE_KEY = rf"^([^/]++)/[^/]++/([^/]++)/({TILE_ID_PATTERN})/\1_\2_([0-9]{{8}})_\3\.tif\z"
+_MARKER_KEY = rf"^([^/]++)/([^/]++)/{MARKER_FOLDER}/([^/]++)/([0-9]{{8}})\.json\z"
+
 # A JSON list of strings, by the JSON grammar. Spark's parser alone would also take numbers and single quotes.
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _LIST_OF_STRINGS = rf"^{_SPACE}\[{_SPACE}(?:{_STRING}{_SPACE}(?:,{_SPACE}{_STRING}{_SPACE})*+)?\]{_SPACE}\z"
 
 
-def _real_date(digits: str) -> str:
-    """SQL for the date written as yyyyMMdd, or null if there is no such day."""
-    iso = f"concat_ws('-', left({digits}, 4), substr({digits}, 5, 2), right({digits}, 2))"
-    return f"IF({digits} RLIKE '^(?!0000)[0-9]{{8}}$', try_cast({iso} AS DATE), NULL)"
+def _dated(objects: DataFrame, layout: str) -> DataFrame:
+    """The objects whose key has the ``layout``, with ``obs_date`` from its fourth group, a real day as yyyyMMdd."""
+    # Spark copies a derived column's expression into every filter on it. Exploding has each key matched once.
+    digits = F.regexp_extract_all("object_key", F.lit(layout), 4)
+    matched = objects.withColumn("digits", F.explode(digits)).where("digits >= '0001'")
+    day = "try_cast(concat_ws('-', left(digits, 4), substr(digits, 5, 2), right(digits, 2)) AS DATE) AS obs_date"
+    return matched.selectExpr("* EXCEPT (digits)", day).where("obs_date IS NOT NULL")
 
 
 def _by_dataset(objects: DataFrame, datasets: DataFrame) -> DataFrame:
     """The objects under a known product and edition, with ``dataset_id`` and the ``parts`` of their key."""
-    parts = objects.selectExpr("*", "split(object_key, '/') AS parts")
+    parts = objects.selectExpr("*", "explode(array(split(object_key, '/'))) AS parts")
     placed = parts.selectExpr("*", "parts[0] AS product", "get(parts, 1) AS edition")
     return placed.join(dataset_settings(datasets, "product", "edition"), ["product", "edition"])
 
 
-def _as_tiles(objects: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Read keys as tile keys. ``obs_date`` is null unless the key is exactly one."""
-    layout = rf"^([^/]+)/[^/]+/([^/]+)/({TILE_ID_PATTERN})/\1_\2_([0-9]{{8}})_\3\.tif\z"
-    named = _by_dataset(objects, datasets).withColumn("digits", F.regexp_extract("object_key", layout, 4))
-    return named.selectExpr("*", "get(parts, 2) AS var_name", "get(parts, 3) AS tile_id", f"{_real_date('digits')} AS obs_date")
-
-
 def tile_saves(objects: DataFrame, datasets: DataFrame) -> DataFrame:
     """Every save of a well-formed tile key, with the tile it names."""
-    tiles = _as_tiles(objects.where("endswith(object_key, '.tif')"), datasets)
-    return tiles.where("obs_date IS NOT NULL").select("object_key", *TILE, "modified_at", "size_bytes")
+    tiles = _by_dataset(_dated(objects.where("endswith(object_key, '.tif')"), _TILE_KEY), datasets)
+    named = tiles.selectExpr("*", "parts[2] AS var_name", "parts[3] AS tile_id")
+    return named.select("object_key", *TILE, "modified_at", "size_bytes")
 
 
 def malformed_tile_keys(objects: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -71,11 +71,9 @@ def objects_per_variable(objects: DataFrame, datasets: DataFrame) -> DataFrame:
 
 def marker_saves(objects: DataFrame, datasets: DataFrame) -> DataFrame:
     """Every save of a marker, with the ``tile_ids`` it lists; null if its text is no JSON list of strings."""
-    layout = rf"^[^/]+/[^/]+/{MARKER_FOLDER}/[^/]+/[0-9]{{8}}\.json\z"
-    markers = _by_dataset(objects.where("endswith(object_key, '.json')").where(F.col("object_key").rlike(layout)), datasets)
+    markers = _by_dataset(_dated(objects.where("endswith(object_key, '.json')"), _MARKER_KEY), datasets)
     listed = F.when(F.col("json_text").rlike(_LIST_OF_STRINGS), F.from_json("json_text", "ARRAY<STRING>"))
-    named = exprs("get(parts, 3) AS var_name", f"{_real_date('left(get(parts, 4), 8)')} AS obs_date")
-    return markers.select("dataset_id", *named, listed.alias("tile_ids")).where("obs_date IS NOT NULL")
+    return markers.select("dataset_id", F.expr("parts[3] AS var_name"), "obs_date", F.explode(F.array(listed)).alias("tile_ids"))
 
 
 def settled_tiles(objects: DataFrame, datasets: DataFrame) -> DataFrame:

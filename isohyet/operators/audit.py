@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions import exprs
-from isohyet.functions.days import day_runs, describe_runs
+from isohyet.functions.days import describe_runs
 from isohyet.functions.values import nan_to_null
 from isohyet.operators import ledger
 from isohyet.operators.cubes import cell_totals
 from isohyet.operators.settings import configured_variables
-from isohyet.schemas import CELL, CUBE, SERIES, SLICE, VARIABLE, VARIABLE_DAY
+from isohyet.operators.slots import Span, fill_slots
+from isohyet.schemas import CELL, CUBE, SERIES, SLICE, VARIABLE
 
 # Beyond this many days behind its source a series is late; beyond the second, a backfill never finished.
 LATE_AFTER_DAYS = 3
 INCOMPLETE_AFTER_DAYS = 90
 
+OVERLAP_STRETCH_DAYS = 24
+
 _STATUS = f"""
     CASE WHEN n_written = 0 THEN 'no_data'
          WHEN lateness > {INCOMPLETE_AFTER_DAYS} THEN 'incomplete'
@@ -39,7 +42,7 @@ def _audited(ledgers: DataFrame, datasets: DataFrame, as_of: date, cubes: DataFr
 
 def audit_series(ledgers: DataFrame, datasets: DataFrame, as_of: date, cubes: DataFrame | None = None) -> DataFrame:
     """Judge every configured variable of ``cubes``, by default of all cubes with a ledger. No values are read."""
-    audited = _audited(ledgers, datasets, as_of, cubes).withColumn("gap_runs", day_runs("gap_days"))
+    audited = _audited(ledgers, datasets, as_of, cubes)
     figures = ["status", "first_written", "last_written", "n_written", "n_missing", "n_gaps", "lateness"]
     return audited.select(*SERIES, *figures, describe_runs("gap_runs").alias("gap_text"))
 
@@ -52,7 +55,7 @@ def repair_requests(ledgers: DataFrame, datasets: DataFrame, as_of: date, cubes:
     needs = _audited(ledgers, datasets, as_of, cubes).selectExpr(
         *SERIES,
         "mirror_url",
-        """stack(2, IF(n_gaps > 0, 'gaps', NULL), array_min(gap_days), array_max(gap_days),
+        """stack(2, IF(n_gaps > 0, 'gaps', NULL), array_min(gap_runs.run_start), array_max(gap_runs.run_end),
                     nullif(status, 'current'), coalesce(last_written + 1, start_date), NULL)
            AS (reason, first_day, final_day)""",
     )
@@ -79,28 +82,49 @@ def check_ledgers(cells: DataFrame, grids: DataFrame, ledgers: DataFrame) -> Dat
 def check_overlaps(cells: DataFrame) -> DataFrame:
     """Per pair of scenes that store the same cells, on how many slots they disagree and by how much.
 
-    Scenes are not paired slot by slot. Each slot is first reduced to its *pattern*: the scenes that hold it,
-    and their values only if these are not all the same. All the slots of an overlap on which its scenes
-    agree share one pattern, so the pairs are drawn once per overlap and once per actual disagreement.
+    Scenes are not paired slot by slot. Each scene's cell is packed into stretches of days before the shuffle,
+    and each stretch is reduced to its *pattern*: which scenes hold which days, and their values only if some
+    day is in dispute. The cells of an overlap on which its scenes agree share one pattern, so pairs are
+    drawn once per overlap and stretch, and again only where there is something to report.
     """
-    held = F.sort_array(F.collect_list(F.struct("scene", nan_to_null().alias("val"))))
-    slots = cells.groupBy(*VARIABLE_DAY, *CELL).agg(held.alias("held")).where("size(held) > 1")
-    patterns = slots.selectExpr(
-        *VARIABLE_DAY,
-        "held.scene AS scenes",
-        "IF(size(array_distinct(held.val)) = 1, array_repeat(abs(held[0].val * 0F), size(held)), held.val) AS vals",
+    stretch = Span(range(OVERLAP_STRETCH_DAYS))
+    cell_stretch = [*CELL, *VARIABLE, "first_day"]
+    # No data is NaN here, so that it equals itself and null is left to mean that there is no row.
+    days = cells.selectExpr(
+        "* EXCEPT (val)",
+        "coalesce(val, float('NaN')) AS val",
+        f"pmod(unix_date(obs_date), {OVERLAP_STRETCH_DAYS}) AS slot",
+        "obs_date - slot AS first_day",
     )
-    counted = patterns.groupBy(*VARIABLE, "scenes", "vals").agg(*exprs("count(*) AS n_slots", "min(obs_date) AS first_day"))
+    packed = fill_slots(days, [*cell_stretch, "scene"], stretch)
+    with_data = " + ".join(f"IF({name} != float('NaN'), {1 << slot}, 0)" for slot, name in enumerate(stretch.columns))
+    shared = packed.groupBy(*cell_stretch).agg(
+        *exprs(
+            f"sort_array(collect_list(struct(scene, seen, {with_data} AS with_data, array({', '.join(stretch.columns)}) AS vals))) AS held",
+            f"{' OR '.join(f'min({name}) != max({name})' for name in stretch.columns)} AS in_dispute",
+        )
+    )
+    pattern = ["held.scene AS scenes", "held.seen", "held.with_data", "IF(in_dispute, held.vals, NULL) AS vals"]
+    patterns = shared.where("size(held) > 1").selectExpr(*VARIABLE, "first_day", *pattern)
     pairs = (
-        counted.selectExpr("*", "explode(sequence(0, size(scenes) - 2)) AS a")
+        patterns.groupBy(*patterns.columns)
+        .agg(F.expr("count(*) AS n_cells"))
+        .selectExpr("*", "explode(sequence(0, size(scenes) - 2)) AS a")
         .selectExpr("*", "explode(sequence(a + 1, size(scenes) - 1)) AS b")
-        .selectExpr("*", "scenes[a] AS scene_a", "scenes[b] AS scene_b", "NOT vals[a] <=> vals[b] AS differs")
+        .where("(seen[a] & seen[b]) != 0")
+        .selectExpr(
+            *VARIABLE,
+            *["first_day", "n_cells", "scenes[a] AS scene_a", "scenes[b] AS scene_b", "vals[a] AS vals_a", "vals[b] AS vals_b"],
+            "bit_count(seen[a] & seen[b]) AS n_days",
+            "IF((with_data[a] & with_data[b]) != 0, 0D, NULL) AS least_diff",
+        )
     )
-    return pairs.groupBy(*VARIABLE, "scene_a", "scene_b").agg(
+    compared = pairs.selectExpr("*", "posexplode_outer(vals_a) AS (slot, val_a)").selectExpr("*", "vals_b[slot] AS val_b")
+    return compared.groupBy(*VARIABLE, "scene_a", "scene_b").agg(
         *exprs(
-            "sum(n_slots) AS n_shared",
-            "sum(IF(differs, n_slots, 0)) AS n_differ",
-            "min(first_day) FILTER (WHERE differs) AS first_differ",
-            "max(abs(double(vals[a]) - double(vals[b]))) AS max_diff",
+            "sum(n_cells * n_days) FILTER (WHERE coalesce(slot, 0) = 0) AS n_shared",
+            "sum(IF(val_a != val_b, n_cells, 0)) AS n_differ",
+            "min(first_day + slot) FILTER (WHERE val_a != val_b) AS first_differ",
+            "max(greatest(nanvl(abs(double(val_a) - val_b), NULL), least_diff)) AS max_diff",
         )
     )

@@ -15,7 +15,7 @@ from isohyet.functions import exprs
 from isohyet.functions.days import day_range, last_published
 from isohyet.functions.values import nan_to_null
 from isohyet.operators.layout import keep_lowest, spread
-from isohyet.operators.rasters import IS_SOUND, scene_windows, window_axes
+from isohyet.operators.rasters import IS_SOUND, WINDOW, scene_windows, window_axes
 from isohyet.operators.settings import dataset_settings, scene_boxes
 from isohyet.schemas import CELL, CUBE, GEOMETRY, SERIES, SLICE, VARIABLE
 
@@ -41,8 +41,7 @@ class BlockSize:
 
 def sample_axes(windows: DataFrame) -> DataFrame:
     """Each cube's ``lats`` and ``lons`` from its earliest raster window, which ``sample_id`` names."""
-    shape = [*GEOMETRY, "first_row", "first_col", "n_lats", "n_lons"]
-    samples = keep_lowest(windows.select(*CUBE, "obs_date", "raster_id", *shape), CUBE, ["obs_date", "raster_id"])
+    samples = keep_lowest(windows.select(*CUBE, "obs_date", "raster_id", *GEOMETRY, *WINDOW), CUBE, ["obs_date", "raster_id"])
     return samples.select(*CUBE, F.col("raster_id").alias("sample_id"), *window_axes())
 
 
@@ -183,8 +182,8 @@ def cell_totals() -> list[Column]:
 def cluster_for_series(cells: DataFrame, grids: DataFrame, sizes: Mapping[str, BlockSize] | None = None) -> DataFrame:
     """Number each cell's block and order the rows so that one point's history lies in one stretch per block.
 
-    ``sizes`` overrides the block size for some datasets. Files hold consecutive blocks, and rows within a
-    block run cell by cell, so Parquet's own statistics let a point read skip everything else.
+    ``sizes`` overrides the block size for some datasets. A block is never split between files, and its rows
+    run cell by cell, so Parquet's own statistics let a point read skip everything else.
     """
 
     def block(position: str, side: str) -> Column:
@@ -201,7 +200,7 @@ def cluster_for_series(cells: DataFrame, grids: DataFrame, sizes: Mapping[str, B
         block("ix", "lons").alias("lon_block"),
     )
     order = [*VARIABLE, "scene", "lat_block", "lon_block", "time_block"]
-    return blocked.repartitionByRange(*order).sortWithinPartitions(*order, *CELL, "obs_date")
+    return blocked.repartition(*order).sortWithinPartitions(*order, *CELL, "obs_date")
 
 
 def describe_blocks(blocked: DataFrame) -> DataFrame:

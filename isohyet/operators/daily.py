@@ -1,16 +1,13 @@
 """Reduce hourly and forecast fields to daily values.
 
-Sources repeat rows, and removing repeats first would shuffle every sample. Instead each sample is put in
-the *slot* of its cell's day that belongs to its time, and slots are combined with ``max``. A repeat lands
-in the same slot and changes nothing, so one aggregation with map-side combining both removes repeats and
-reduces the day. The bits of ``seen`` say which slots had a row, with data or not.
+Sources repeat rows, and removing repeats first would shuffle every sample. Instead each sample goes to the
+slot of its cell's day that belongs to its time, so one aggregation both removes repeats and reduces the day.
 
 An hourly day has 25 slots, from its midnight to the next. The *calendar* span is slots 0 to 23. The
 *hour-ending* span, for accumulations stamped at the end of their hour, is slots 1 to 24.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,52 +16,13 @@ from isohyet.functions import exprs
 from isohyet.functions.geo import wrap_longitude
 from isohyet.functions.values import has_data, nan_to_null
 from isohyet.operators.layout import broadcast_if_few
+from isohyet.operators.slots import Span, fill_slots
 from isohyet.schemas import CELL, FORECAST_FIELD, MIRROR_FIELD
 
 MIRROR_PX_DEG = 0.25
 HOURS_PER_DAY = 24
 CYCLE_HOURS = 6
 
-
-@dataclass(frozen=True)
-class Span:
-    """Some of a day's slots, and SQL for the statistics over them. No data is skipped."""
-
-    slots: range
-
-    @property
-    def columns(self) -> list[str]:
-        return [f"slot_{slot}" for slot in self.slots]
-
-    @property
-    def bits(self) -> int:
-        return sum(1 << slot for slot in self.slots)
-
-    @property
-    def max(self) -> str:
-        return f"greatest({', '.join(self.columns)})"
-
-    @property
-    def sum(self) -> str:
-        """Zero if no slot has data. Slots are added in order, so the result does not depend on row order."""
-        return "(" + " + ".join(f"coalesce(double({name}), 0D)" for name in self.columns) + ")"
-
-    @property
-    def mean(self) -> str:
-        return f"try_divide({self.sum}, {' + '.join(f'int({name} IS NOT NULL)' for name in self.columns)})"
-
-    def all_in(self, seen: str) -> str:
-        return f"({seen} & {self.bits}) = {self.bits}"
-
-    def any_in(self, seen: str) -> str:
-        return f"({seen} & {self.bits}) != 0"
-
-    @property
-    def counts(self) -> str:
-        """Whether the field has every hour of the span somewhere, and this cell has a row in it."""
-        return f"({self.all_in('field_seen')} AND {self.any_in('seen')})"
-
-
 CALENDAR = Span(range(HOURS_PER_DAY))
 HOUR_ENDING = Span(range(1, HOURS_PER_DAY + 1))
 WHOLE_DAY = Span(range(HOURS_PER_DAY + 1))
@@ -97,20 +55,13 @@ def hour_slots(hourly: DataFrame) -> DataFrame:
     )
 
 
-def to_slot_columns(samples: DataFrame, keys: Sequence[str], span: Span) -> DataFrame:
-    """Turn (``slot``, ``val``) into ``seen`` and one column per slot, ready for :func:`combine_slots`."""
-    placed = (f"IF(slot = {slot}, val, NULL) AS {name}" for slot, name in zip(span.slots, span.columns))
-    return samples.selectExpr(*keys, "shiftleft(1, slot) AS seen", *placed)
-
-
-def combine_slots(parts: DataFrame, keys: Sequence[str], span: Span) -> DataFrame:
-    """Merge partly filled days. Merging the same part again changes nothing."""
-    return parts.groupBy(*keys).agg(*exprs("bit_or(seen) AS seen", *(f"max({c}) AS {c}" for c in span.columns)))
+def counts(span: Span) -> str:
+    """SQL for whether the field has every hour of the span somewhere, and this cell has a row in it."""
+    return f"({span.all_in('field_seen')} AND {span.any_in('seen')})"
 
 
 def _cell_days(samples: DataFrame, field: Sequence[str], span: Span) -> DataFrame:
-    keys = [*field, "obs_date", *CELL]
-    return combine_slots(to_slot_columns(samples, keys, span), keys, span)
+    return fill_slots(samples, [*field, "obs_date", *CELL], span)
 
 
 def _field_days(samples: DataFrame, field: Sequence[str]) -> DataFrame:
@@ -145,14 +96,14 @@ def hour_completeness(fields: DataFrame) -> DataFrame:
 
 def daily_statistics(fields: DataFrame) -> DataFrame:
     """Maximum and mean over the calendar day and sum over the hour-ending day, where the field has that span whole."""
-    days = hourly_days(mirror_rows(fields, "hourly")).where(f"{CALENDAR.counts} OR {HOUR_ENDING.counts}")
+    days = hourly_days(mirror_rows(fields, "hourly")).where(f"{counts(CALENDAR)} OR {counts(HOUR_ENDING)}")
     return days.selectExpr(
         *MIRROR_FIELD,
         "obs_date",
         *CELL,
-        f"IF({CALENDAR.counts}, {CALENDAR.max}, NULL) AS day_max",
-        f"IF({CALENDAR.counts}, float({CALENDAR.mean}), NULL) AS day_mean",
-        f"IF({HOUR_ENDING.counts}, float({HOUR_ENDING.sum}), NULL) AS day_sum",
+        f"IF({counts(CALENDAR)}, {CALENDAR.max}, NULL) AS day_max",
+        f"IF({counts(CALENDAR)}, float({CALENDAR.mean}), NULL) AS day_mean",
+        f"IF({counts(HOUR_ENDING)}, float({HOUR_ENDING.sum}), NULL) AS day_sum",
     )
 
 
@@ -167,7 +118,7 @@ def compare_with_published(fields: DataFrame, tolerance: float = 0.01) -> DataFr
     key = [*MIRROR_FIELD, "obs_date", *CELL]
     also_daily = mirror_rows(fields, "daily").select(*MIRROR_FIELD).distinct()
     hourly = mirror_rows(fields, "hourly").join(broadcast_if_few(also_daily, also_daily.count()), MIRROR_FIELD, "left_semi")
-    derived = hourly_days(hourly).where(CALENDAR.counts).selectExpr(*key, f"{CALENDAR.mean} AS derived")
+    derived = hourly_days(hourly).where(counts(CALENDAR)).selectExpr(*key, f"{CALENDAR.mean} AS derived")
     gaps = derived.join(published_days(fields.where(has_data())), key).selectExpr(*key, "abs(derived - val) AS gap")
     compared = gaps.groupBy(*MIRROR_FIELD, "obs_date").agg(
         *exprs("count(gap) AS n_pairs", "avg(gap) AS mean_abs_diff", "max(gap) AS max_abs_diff"),

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions import ColumnOrName, exprs
-from isohyet.functions.days import day_range, day_runs
+from isohyet.functions.days import day_range, day_runs, days_of, runs_without
+from isohyet.operators.layout import spread
 from isohyet.schemas import SERIES
 
 LISTS = ["written_days", "missing_days"]
@@ -23,14 +24,9 @@ def with_ledger(series: DataFrame, ledgers: DataFrame) -> DataFrame:
     return joined.withColumns({name: F.expr(f"coalesce({name}, array())") for name in LISTS})
 
 
-def unsettled(days: ColumnOrName) -> Column:
-    """Those of ``days`` that are in neither list of the row's ledger, in their given order."""
-    return F.array_except(days, F.concat(*LISTS))
-
-
-def gap_days() -> Column:
-    """The gaps of the row's ledger, ascending."""
-    return unsettled(day_range(F.array_min("written_days"), F.array_max("written_days")))
+def unsettled_runs(first: ColumnOrName, last: ColumnOrName) -> Column:
+    """The runs of days from ``first`` to ``last`` that are in neither list of the row's ledger."""
+    return runs_without(F.sort_array(F.concat(*LISTS)), first, last)
 
 
 def lateness(as_of: date) -> Column:
@@ -39,15 +35,22 @@ def lateness(as_of: date) -> Column:
 
 
 def with_coverage(ledgers: DataFrame) -> DataFrame:
-    """Add the counts of written, missing and gap days, the span of written days, and the list ``gap_days``."""
-    return ledgers.withColumn("gap_days", gap_days()).selectExpr(
+    """Add the span of written days, the counts of written, missing and gap days, and ``gap_runs``."""
+
+    def place_among_missing(day: str) -> str:
+        return f"array_position(sort_array(array_append(missing_days, {day})), {day})"
+
+    missing_in_span = f"{place_among_missing('last_written')} - {place_among_missing('first_written')}"
+    counted = ledgers.selectExpr(
         "*",
         "bigint(size(written_days)) AS n_written",
         "bigint(size(missing_days)) AS n_missing",
         "array_min(written_days) AS first_written",
         "array_max(written_days) AS last_written",
-        "bigint(size(gap_days)) AS n_gaps",
+        f"coalesce(datediff(last_written, first_written) + 1 - n_written - ({missing_in_span}), 0) AS n_gaps",
     )
+    gap_runs = F.when(F.col("n_gaps") > 0, unsettled_runs("first_written", "last_written")).otherwise(F.array())
+    return counted.withColumn("gap_runs", gap_runs)
 
 
 def coverage(ledgers: DataFrame) -> DataFrame:
@@ -58,20 +61,18 @@ def coverage(ledgers: DataFrame) -> DataFrame:
 
 def coverage_gaps(ledgers: DataFrame) -> DataFrame:
     """One row per series and gap."""
-    return ledgers.select(*SERIES, F.explode(gap_days()).alias("obs_date"))
+    return with_coverage(ledgers).select(*SERIES, F.explode(days_of("gap_runs")).alias("obs_date"))
 
 
 def coverage_ranges(ledgers: DataFrame) -> DataFrame:
     """Each series' written span as unbroken runs of written, missing and gap days."""
-    span = day_range(F.array_min("written_days"), F.array_max("written_days"))
-    lists = ledgers.select(
-        *SERIES,
-        F.col("written_days").alias("written"),
-        F.array_intersect(span, "missing_days").alias("missing"),
-        gap_days().alias("gap"),
+    spans = with_coverage(spread(ledgers, *SERIES))
+    missing_in_span = F.array_intersect("missing_days", day_range("first_written", "last_written"))
+    lists = spans.withColumn("missing_days", missing_in_span).withColumns(
+        {"written": day_runs("written_days"), "missing": day_runs("missing_days"), "gap": F.col("gap_runs")}
     )
-    by_status = lists.unpivot(SERIES, ["written", "missing", "gap"], "status", "days")
-    return by_status.select(*SERIES, "status", F.posexplode(day_runs("days")).alias("place", "run")).selectExpr(
+    by_status = lists.unpivot(SERIES, ["written", "missing", "gap"], "status", "runs")
+    return by_status.selectExpr(*SERIES, "status", "posexplode(runs) AS (place, run)").selectExpr(
         *SERIES, "run.*", "status", "datediff(run.run_end, run.run_start) + 1 AS n_days", "place + 1 AS run_no"
     )
 

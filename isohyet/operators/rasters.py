@@ -27,6 +27,9 @@ ABSOLUTE_TOLERANCE = 1e-6
 RELATIVE_TOLERANCE = 1e-5
 EXACT_TOLERANCE = 1e-9
 
+WINDOW = ["first_row", "first_col", "n_lats", "n_lons"]
+WINDOW_GROUP_PIXELS = 512
+
 FITS = "verdict IN ('exact', 'snapped')"
 
 # The centre of row or column ``i`` of a window.
@@ -76,14 +79,20 @@ def scene_windows(rasters: DataFrame, boxes: DataFrame, on: Sequence[str] = ())
     return with_window(sheets_near_boxes(rasters, extent, boxes, box, on).where(extent.overlaps(box)))
 
 
-def crop_to_window(windows: DataFrame) -> DataFrame:
-    """Cut ``pixels`` down to the window, and say whether the raster was ``sound``. A broken one keeps none."""
-    row = "slice(pixels, (first_row + i) * n_cols + first_col + 1, n_lons)"
-    return windows.selectExpr(
-        "* EXCEPT (pixels)",
-        f"{IS_SOUND} AS sound",
-        f"IF(sound, flatten(transform(sequence(0, n_lats - 1), i -> {row})), NULL) AS pixels",
-    )
+def cut_windows(rasters: DataFrame, windows: DataFrame) -> DataFrame:
+    """Cut each window's ``pixels`` from the raster it names, and say whether that is ``sound``; if not there are none.
+
+    A sheet is shuffled once, and neighbouring windows are all cut from it before it is split into rows. So
+    many scenes do not mean many copies of the sheet.
+    """
+    neighbourhood = exprs(f"first_row DIV {WINDOW_GROUP_PIXELS}", f"first_col DIV {WINDOW_GROUP_PIXELS}")
+    grouped = windows.groupBy("raster_id", *neighbourhood).agg(F.expr(f"collect_list(struct(scene, {', '.join(WINDOW)})) AS windows"))
+    row = "slice(pixels, (w.first_row + i) * n_cols + w.first_col + 1, w.n_lons)"
+    pixels = f"IF(sound, flatten(transform(sequence(0, w.n_lats - 1), i -> {row})), NULL)"
+    cut = f"inline(transform(windows, w -> struct(w AS window, {pixels} AS pixels)))"
+    sheets = rasters.dropDuplicates(["raster_id"]).join(grouped.select("raster_id", "windows"), "raster_id")
+    judged = sheets.selectExpr("*", f"{IS_SOUND} AS sound")
+    return judged.selectExpr("* EXCEPT (pixels, windows)", cut).selectExpr("* EXCEPT (window)", "window.*")
 
 
 def newest(rasters: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -52,5 +52,5 @@ def scene_boxes(scenes: DataFrame) -> DataFrame:
 
 def for_each_setting(frame: DataFrame, settings: DataFrame) -> DataFrame:
     """Repeat each row once per row of ``settings``, which travel as one small list. There is no join or shuffle."""
-    as_list = settings.agg(F.collect_list(F.struct("*"))).scalar()
+    as_list = settings.coalesce(1).agg(F.collect_list(F.struct("*"))).scalar()
     return frame.withColumn("_settings", as_list).selectExpr("* EXCEPT (_settings)", "inline(_settings)")

@@ -6,8 +6,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions import ColumnOrName, column, exprs
-from isohyet.functions.days import day_range, last_published, period_start
+from isohyet.functions import exprs
+from isohyet.functions.days import count_days, day_range, days_of, last_published, period_starts
 from isohyet.functions.keys import granule_key, source_url
 from isohyet.operators import ledger
 from isohyet.operators.layout import spread
@@ -36,34 +36,48 @@ _QUEUE_REQUEST = """
 """
 
 
-def with_pending_days(series: DataFrame, ledgers: DataFrame, overwrite: Column | bool = False) -> DataFrame:
-    """Add ``pending_days``: the unsettled ones among ``wanted_days``, or all of them when overwriting."""
-    pending = F.when(F.lit(overwrite), F.col("wanted_days")).otherwise(ledger.unsettled("wanted_days"))
-    return ledger.with_ledger(series, ledgers).withColumn("pending_days", pending).drop(*ledger.LISTS)
+def with_pending_runs(series: DataFrame, ledgers: DataFrame, overwrite: Column | bool = False) -> DataFrame:
+    """Add ``pending_runs``: the unsettled days from ``range_start`` to ``range_end``, or all when overwriting."""
+    whole_range = F.expr("array(struct(range_start AS run_start, range_end AS run_end))")
+    pending = F.when(F.lit(overwrite), whole_range).otherwise(ledger.unsettled_runs("range_start", "range_end"))
+    return ledger.with_ledger(series, ledgers).withColumn("pending_runs", pending).drop(*ledger.LISTS)
 
 
 def backlog(datasets: DataFrame, grids: DataFrame, ledgers: DataFrame, as_of: date, kinds: Sequence[str] = ()) -> DataFrame:
-    """Every configured series of the existing cubes, of some source ``kinds`` or all, with its ``pending_days``.
+    """Every configured series of the existing cubes, of some source ``kinds`` or all, with its ``pending_runs``.
 
     Rows are shared out by series, so grouping a series' days afterwards needs no further shuffle.
     """
     variables = configured_variables(datasets.where(F.col("source_kind").isin(list(kinds))) if kinds else datasets)
-    series = spread(grids.select(*CUBE).join(variables, "dataset_id"), *SERIES)
-    return with_pending_days(series.withColumn("wanted_days", day_range("start_date", last_published(as_of))), ledgers)
+    published = variables.withColumns({"range_start": F.col("start_date"), "range_end": last_published(as_of)})
+    return with_pending_runs(spread(grids.select(*CUBE).join(published, "dataset_id"), *SERIES), ledgers)
 
 
-def batch_days(pending: DataFrame, period: ColumnOrName, keys: Sequence[str]) -> DataFrame:
-    """Split ``pending_days`` by period: one row per ``keys`` and ``period_start``, with that period's days."""
-    days = pending.select(*keys, column(period).alias("period"), F.explode("pending_days").alias("day"))
-    periods = days.groupBy(*keys, "period", period_start("day", "period").alias("period_start"))
-    return periods.agg(F.expr("sort_array(collect_set(day)) AS pending_days"))
+def _split_runs(pending: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Cut ``pending_runs`` where a ``period`` ends: one row per piece, with ``period_start``, ``first_day``, ``final_day``."""
+    runs = pending.selectExpr(*keep, "period", "explode(pending_runs) AS run")
+    period_end = "CASE period WHEN 'day' THEN period_start WHEN 'month' THEN last_day(period_start) ELSE add_months(period_start, 12) - 1 END"
+    return runs.withColumn("period_start", F.explode(period_starts("array(run)"))).selectExpr(
+        "* EXCEPT (run)", "greatest(run.run_start, period_start) AS first_day", f"least(run.run_end, {period_end}) AS final_day"
+    )
+
+
+def batch_days(pending: DataFrame, period: Column, keys: Sequence[str]) -> DataFrame:
+    """One row per ``keys`` and ``period_start`` of a day, month or year with pending days, listed in ``pending_days``."""
+    pieces = _split_runs(pending.withColumn("period", period), keys)
+    days = "sort_array(flatten(collect_list(sequence(first_day, final_day)))) AS pending_days"
+    return pieces.groupBy("period_start", *keys, "period").agg(F.expr(days))
 
 
 def granule_manifest(datasets: DataFrame, grids: DataFrame, ledgers: DataFrame, as_of: date) -> DataFrame:
     """The granules of a full backfill, through the mirror wherever it can serve the variable."""
     via = F.expr(f"IF(mirror_url IS NOT NULL AND {MIRROR_SERVES}, 'mirror', source_kind)")
-    pending = backlog(datasets, grids, ledgers, as_of).withColumn("via", via)
-    granules = batch_days(pending, source_period("via"), [*SERIES, "product", "via"])
+    pending, keys = backlog(datasets, grids, ledgers, as_of).withColumn("via", via), [*SERIES, "product", "via"]
+    # Most granules are single days, which need no grouping.
+    single_days = pending.where("via = 'daily_files'").select(*keys, F.explode(days_of("pending_runs")).alias("period_start"))
+    granules = batch_days(pending.where("via != 'daily_files'"), source_period("via"), keys).unionByName(
+        single_days.selectExpr("*", "'day' AS period", "array(period_start) AS pending_days")
+    )
     return granules.select(*SERIES, granule_key("period_start", "period").alias("granule_key"), "via", "pending_days")
 
 
@@ -73,18 +87,19 @@ def source_urls(datasets: DataFrame, grids: DataFrame, ledgers: DataFrame, as_of
     calendar = configured_variables(datasets).withColumn("obs_date", F.explode(published))
     # One row per configured variable and day: the addresses are built once, not once per scene.
     addresses = calendar.select(*VARIABLE_DAY, source_url().alias("url")).where("url IS NOT NULL")
-    pending = backlog(datasets, grids, ledgers, as_of, ["daily_files", "analysis", "reforecast"])
-    slices = pending.selectExpr(*SERIES, "explode(pending_days) AS obs_date").join(addresses, VARIABLE_DAY)
-    return slices.groupBy("dataset_id", "url").agg(
-        *exprs("count(*) AS n_slices", "count(DISTINCT scene) AS n_scenes", "min(obs_date) AS first_day", "max(obs_date) AS final_day")
+    pending = spread(backlog(datasets, grids, ledgers, as_of, ["daily_files", "analysis", "reforecast"]), *CUBE)
+    slices = pending.select(*SERIES, F.explode(days_of("pending_runs")).alias("obs_date")).join(addresses, VARIABLE_DAY)
+    per_scene = slices.groupBy(*CUBE, "url").agg(*exprs("count(*) AS n", "min(obs_date) AS first_day", "max(obs_date) AS final_day"))
+    return per_scene.groupBy("dataset_id", "url").agg(
+        *exprs("sum(n) AS n_slices", "count(*) AS n_scenes", "min(first_day) AS first_day", "max(final_day) AS final_day")
     )
 
 
 def shared_source_files(datasets: DataFrame, scenes: DataFrame, grids: DataFrame, ledgers: DataFrame, as_of: date) -> DataFrame:
     """One decode per monthly forecast file: the variables waiting for it and the box around their scenes."""
     pending = backlog(datasets, grids, ledgers, as_of, ["analysis", "reforecast"]).where("source_file IS NOT NULL")
-    months = "explode(array_distinct(transform(pending_days, day -> trunc(day, 'MM')))) AS month_start"
-    waiting = pending.join(scene_boxes(scenes), "scene").selectExpr(*SERIES, "source_file", "box.*", months)
+    months = F.explode(period_starts("pending_runs", "'month'")).alias("month_start")
+    waiting = pending.join(scene_boxes(scenes), "scene").select(*SERIES, "source_file", "box.*", months)
     return waiting.groupBy("dataset_id", "source_file", "month_start").agg(
         *exprs(
             "sort_array(collect_set(var_name)) AS var_names",
@@ -124,16 +139,14 @@ def plan_runs(asked_series: DataFrame, ledgers: DataFrame, period: Column | None
     ``period`` is the batching of a source that is not built in.
     """
     source = F.expr("coalesce(source_override, source_kind)")
-    wanted = spread(asked_series, "request_id", "scene").withColumns(
-        {"wanted_days": day_range("range_start", "range_end"), "period": source_period(source) if period is None else period}
-    )
-    starts = F.array_distinct(F.transform("pending_days", lambda day: period_start(day, "period")))
-    is_served = (source != "mirror") | F.expr(MIRROR_SERVES)
-    batched = with_pending_days(wanted, ledgers, F.col("is_overwrite")).withColumn("starts", F.when(is_served, starts).otherwise(F.array()))
+    wanted = spread(asked_series, "request_id", "scene").withColumn("period", source_period(source) if period is None else period)
+    starts = F.when((source != "mirror") | F.expr(MIRROR_SERVES), period_starts("pending_runs")).otherwise(F.array())
+    batched = with_pending_runs(wanted, ledgers, F.col("is_overwrite")).withColumn("starts", starts)
     keys = F.transform(F.slice("starts", 1, PREVIEW_LIMIT), lambda start: granule_key(start, "period"))
     per_variable = batched.select(
         *exprs("request_id", "scene", "place", "datediff(range_end, range_start) + 1 AS n_days"),
-        *exprs("size(pending_days) AS n_pending", "size(starts) AS n_granules"),
+        count_days("pending_runs").alias("n_pending"),
+        F.size("starts").alias("n_granules"),
         keys.alias("keys"),
     )
     return per_variable.groupBy("request_id", "scene").agg(

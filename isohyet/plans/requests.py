@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ class RunRequest:
 
     The range ends at ``final_day`` or at the last day published by ``as_of``, whichever is earlier. It starts at
     ``first_day``. Without one it is that last day alone, or the dataset's whole history with ``from_start``.
+
+    Settled days are skipped. ``retry_missing`` asks again for those the source once lacked, and ``overwrite`` for all.
     """
 
     as_of: date
@@ -43,6 +46,7 @@ class RunRequest:
     bbox: Sequence[float] | None = None
     source: str | None = None
     overwrite: bool = False
+    retry_missing: bool = False
 
 
 @dataclass(frozen=True)
@@ -74,13 +78,11 @@ class Selection:
         return ranged.where("obs_date BETWEEN range_start AND range_end").drop("range_start", "range_end")
 
     def series(self, scenes: DataFrame, cubes: DataFrame | None = None) -> DataFrame:
-        """The selected variables over every scene, or only over existing ``cubes``, with ``box`` and ``wanted_days``."""
-        settings = self.variables.select(*VARIABLE, "var_no", "range_start", "range_end")
+        """The selected variables over every scene, or only over existing ``cubes``, with their ``box`` and range."""
+        settings = self.variables.select(*VARIABLE, "var_no", "problem", "range_start", "range_end")
         if cubes is None:
-            series = for_each_setting(scene_boxes(scenes), settings)
-        else:
-            series = cubes.select(*CUBE).join(scene_boxes(scenes), "scene").join(settings, "dataset_id")
-        return series.withColumn("wanted_days", day_range("range_start", "range_end"))
+            return for_each_setting(scene_boxes(scenes), settings)
+        return cubes.select(*CUBE).join(scene_boxes(scenes), "scene").join(settings, "dataset_id")
 
 
 def clamp_range(as_of: Column, first_day: Column, final_day: Column) -> dict[str, Column]:
@@ -89,20 +91,27 @@ def clamp_range(as_of: Column, first_day: Column, final_day: Column) -> dict[str
     return {"range_start": F.greatest(F.coalesce(first_day, end), "start_date"), "range_end": end}
 
 
-def select_variables(request: RunRequest, datasets: DataFrame, condition: str = "true") -> Selection:
-    """Check a request against the settings, and select those of its variables that meet an SQL ``condition``."""
+def select_variables(request: RunRequest, datasets: DataFrame, condition: str = "true", problem: str = "NULL") -> Selection:
+    """Check a request against the settings, and select those of its variables that meet an SQL ``condition``.
+
+    ``problem`` is SQL for why a selected variable cannot be loaded, or null.
+    """
     first_day = F.col("start_date") if request.from_start and not request.first_day else F.lit(request.first_day)
     days = clamp_range(F.lit(request.as_of), first_day.cast("date"), F.lit(request.final_day).cast("date"))
-    named = narrow(configured_variables(datasets), request).withColumns(days)
-    rows = named.selectExpr("*", f"range_start <= range_end AND ({condition}) AS chosen").collect()
-    unknown = set(request.variables) - {row.var_name for row in rows}
-    if unknown or (request.dataset_id and not rows):
-        if request.dataset_id and narrow(datasets, request).isEmpty():
-            raise RequestError(f"unknown dataset: {request.dataset_id}")
+    ranged = narrow(configured_variables(datasets), replace(request, variables=())).withColumns(days)
+    settings = ranged.selectExpr(
+        "* EXCEPT (vars)", f"string({problem}) AS problem", f"range_start <= range_end AND ({condition}) AS chosen"
+    ).toArrow()
+    rows = [Row(**row) for row in settings.to_pylist()]
+    if request.dataset_id and not rows:
+        raise RequestError(f"unknown dataset: {request.dataset_id}")
+    if unknown := set(request.variables) - {row.var_name for row in rows}:
         raise RequestError(f"unknown variables: {', '.join(sorted(unknown))}")
     if request.dataset_id and rows[0].range_start > rows[0].range_end:
         raise RequestError(f"no published days in the range: {rows[0].range_start} is after {rows[0].range_end}")
-    return Selection(named.where(f"range_start <= range_end AND ({condition})"), [row for row in rows if row.chosen])
+    chosen = [row for row in rows if row.chosen and (not request.variables or row.var_name in request.variables)]
+    local = pa.Table.from_pylist([row.asDict() for row in chosen], settings.schema)
+    return Selection(F.broadcast(datasets.sparkSession.createDataFrame(local)), chosen)
 
 
 def select_scenes(request: RunRequest, scenes: DataFrame) -> DataFrame:

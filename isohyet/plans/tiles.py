@@ -51,7 +51,7 @@ def pending_tiles(datasets: DataFrame, scenes: DataFrame, objects: DataFrame, as
     place = [*VARIABLE, "tile_id"]
     wanted = covered.select("tile_size", tile_id().alias("tile_id")).join(variables, "tile_size")
     settled = archive.settled_tiles(objects, datasets).groupBy(*place).agg(F.collect_set("obs_date").alias("settled_days"))
-    tiles = spread(wanted.join(settled, place, "left"), *place)
+    tiles = spread(wanted.join(settled, place, "left"), "tile_id", "var_name")
     begun = tiles.selectExpr(*VARIABLE, "explode(settled_days) AS obs_date", "true AS is_begun").distinct()
     unsettled = F.array_except(day_range("start_date", last_published(as_of)), F.expr("coalesce(settled_days, array())"))
     # At most one row per configured variable and day.

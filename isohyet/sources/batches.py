@@ -126,6 +126,6 @@ class Batch:
 
 def newest_only(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the rows whose ``keys`` appear in a later batch of ``changes``."""
-    later = changes.groupBy(*keys).agg(F.max("batch").alias("batch")).toDF(*(f"_{key}" for key in keys), "_batch")
+    later = changes.selectExpr(*(f"{name} AS _{name}" for name in (*keys, "batch")))
     replaced = " AND ".join([*(f"{key} = _{key}" for key in keys), "batch < _batch"])
     return rows.join(later, F.expr(replaced), "left_anti")

@@ -10,10 +10,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isohyet import schemas
 from isohyet.operators import cubes, ledger
-from isohyet.schemas import CUBE, SLICE, VARIABLE
+from isohyet.operators.layout import BROADCAST_ROW_LIMIT
+from isohyet.schemas import CUBE, SLICE, VARIABLE, VARIABLE_DAY
 from isohyet.sources.batches import BatchLog, Table, newest_only
 from isohyet.sources.tables import Tables
 
@@ -76,13 +78,27 @@ class CubeStore:
         start, changes = self.log.layers(LEDGER, self._ledgers)
         return start.drop("batch") if changes is None else ledger.merge(start.unionByName(changes))
 
-    def cells(self) -> DataFrame:
-        """The current values, each with the ``batch`` that wrote it."""
-        start, changes = self.log.layers(CELLS, self._cells)
-        if changes is None:
-            return start
-        _, slices = self.log.layers(SLICES)
-        return newest_only(start.unionByName(changes), slices.where("outcome = 'written'"), SLICE)
+    def cell_versions(self) -> DataFrame:
+        """All values since the last rechunk, replaced ones too, each with the ``batch`` that wrote it."""
+        return self.log.read(CELLS, self._cells)
+
+    def cells(self, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+        """The current values, each with the ``batch`` that wrote it.
+
+        Replaced slices are dropped during the scan while the loaded slices are few enough to broadcast. Beyond
+        that, only the rows of days that some load has touched are shuffled to be checked.
+        """
+        versions, (_, attempts) = self.cell_versions(), self.log.layers(SLICES)
+        if attempts is None:
+            return versions
+        loaded = attempts.where("outcome = 'written'")
+        if attempts.count() <= broadcast_limit:
+            return newest_only(versions, F.broadcast(loaded), SLICE)
+        # At most one row per configured variable and day.
+        touched = F.broadcast(loaded.groupBy(*VARIABLE_DAY).agg(F.max("batch").alias("last_batch")))
+        marked = versions.join(touched, VARIABLE_DAY, "left")
+        safe, doubtful = marked.where("(batch < last_batch) IS NOT TRUE"), marked.where("batch < last_batch")
+        return safe.unionByName(newest_only(doubtful, loaded, SLICE)).select(*versions.columns)
 
     def slices(self) -> DataFrame:
         """The attempts to write a slice: where each came from, or why it failed."""

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from isohyet.operators import daily
+from isohyet.operators import daily, slots
 from isohyet.operators.settings import configured_variables
 from isohyet.schemas import CELL, MIRROR_FIELD, VARIABLE, VARIABLE_DAY
 from isohyet.sources.batches import BatchLog, Table
@@ -38,8 +38,8 @@ class DailyValues(StreamJob):
         rules = variables.selectExpr(*VARIABLE, "hourly_field AS field_name", "hourly_statistic")
         hours = daily.hour_slots(daily.mirror_rows(landed, "hourly"))
         samples = hours.join(rules, MIRROR_FIELD).where(f"getbit({daily.STATISTIC_BITS}, slot) = 1")
-        parts = daily.to_slot_columns(samples, keys, daily.WHOLE_DAY).unionByName(self.open_days())
-        unreleased = daily.combine_slots(parts, keys, daily.WHOLE_DAY).join(on_days_of(self.values(), hours), cell_day, "left_anti")
+        parts = slots.to_slot_columns(samples, keys, daily.WHOLE_DAY).unionByName(self.open_days())
+        unreleased = slots.combine_slots(parts, keys, daily.WHOLE_DAY).join(on_days_of(self.values(), hours), cell_day, "left_anti")
         with Scratch(self.log.spark) as scratch, self.log.batch() as batch:
             days = scratch.keep(unreleased)
             finished = days.where(f"seen = {daily.STATISTIC_BITS}")

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.analytics.sites import threshold_alerts
-from isohyet.jobs.feeds import slices_and_cells
+from isohyet.jobs.feeds import slice_outcomes
 from isohyet.operators import cubes, ledger, rasters, tiling
 from isohyet.operators.settings import configured_variables, scene_boxes
-from isohyet.schemas import CUBE, SLICE, TILE, VARIABLE, VARIABLE_DAY
+from isohyet.schemas import CUBE, GEOMETRY, SLICE, TILE, VARIABLE, VARIABLE_DAY
 from isohyet.sources import cube_store, tile_archive
 from isohyet.sources.batches import BatchLog, Table
 from isohyet.sources.workspace import Scratch
@@ -44,20 +44,21 @@ class CubeUpdates(StreamJob):
     def apply(self, landed: DataFrame) -> None:
         """Upsert one micro-batch, quarantine what is broken or misaligned, and then update the ledgers."""
         grids, sheets = self.store.grids(), _configured(landed, self.datasets)
-        windows = rasters.scene_windows(sheets, scene_boxes(self.scenes)).where(rasters.IS_SOUND)
+        headers = sheets.where(rasters.IS_SOUND).selectExpr(*VARIABLE_DAY, *GEOMETRY, *rasters.AGE, "true AS sound")
         recorded = self.store.slices().where("outcome = 'written'").withColumnRenamed("origin_id", "raster_id")
         with Scratch(self.store.spark) as scratch, self.store.log.batch() as batch:
-            judged = rasters.judge_alignment(rasters.crop_to_window(windows), grids)
-            # Misfits are each kept for the quarantine; of the rest only the newest matters.
-            ranked = rasters.newest(judged.withColumn("misfit", F.expr(f"IF({rasters.FITS}, NULL, raster_id)")), [*SLICE, "misfit"])
-            kept = scratch.keep(ranked)
-            fresh = _newer_than_recorded(kept.where(rasters.FITS), on_days_of(recorded, kept), SLICE)
-            slices, cells = slices_and_cells(fresh)
+            windows = rasters.scene_windows(headers, scene_boxes(self.scenes))
+            judged = scratch.keep(rasters.judge_alignment(windows, grids).select(*SLICE, *rasters.AGE, *rasters.WINDOW, "verdict"))
+            fitting = judged.where(rasters.FITS)
+            fresh = _newer_than_recorded(rasters.newest(fitting, SLICE), on_days_of(recorded, judged), SLICE)
+            slices = slice_outcomes(fresh)
+            cut = rasters.cut_windows(sheets, fresh).join(grids, CUBE).withColumnRenamed("raster_id", "origin_id")
+            cells = rasters.cells_on_axes(cut, [*SLICE, "origin_id"])
             broken = sheets.where(f"NOT ({rasters.IS_SOUND})").selectExpr(*VARIABLE_DAY, "raster_id", "'broken' AS verdict")
-            refused = kept.where("misfit IS NOT NULL").unionByName(broken, allowMissingColumns=True)
+            refused = judged.where(f"NOT {rasters.FITS}").unionByName(broken, allowMissingColumns=True)
             batch.append(
                 {
-                    cube_store.GRIDS: cubes.widen_grids(grids.join(cubes.needs_of(slices), CUBE), self.datasets).where("changed"),
+                    cube_store.GRIDS: cubes.widen_grids(grids.join(cubes.needs_of(fitting), CUBE), self.datasets).where("changed"),
                     cube_store.CELLS: cells,
                     cube_store.SLICES: slices,
                     cube_store.QUARANTINE: refused.selectExpr(*SLICE, "raster_id AS origin_id", "verdict AS reason"),

@@ -14,7 +14,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             database.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
