@@ -125,11 +125,12 @@ def ingest(
     source_kind: str,
     as_of: date,
     decoder: Decoder | None = None,
-) -> None:
+) -> DataFrame:
     """Write every slice that the downloads of one source kind deliver, from the file that finished last.
 
     This is for building a store from files: ledgers are not consulted, and a cube's axes grow to hold whatever
     its files have. To load only pending days onto fixed axes, use :class:`QueueFeed` or a raster feed.
+    Returns the files that were quarantined.
     """
     variables = configured_variables(datasets).where(F.col("source_kind") == source_kind)
     staging = ObjectFolder(store.spark, f"{store.log.root}/staging")
@@ -146,6 +147,7 @@ def ingest(
             }
         )
         batch.append({LEDGER: ledger.from_days(headers.where("status != 'unreadable'"))})
+    return batch.appended(QUARANTINE).distinct()
 
 
 @dataclass(frozen=True)

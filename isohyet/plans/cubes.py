@@ -1,19 +1,18 @@
-"""Pending work for cubes. A *granule* is one download unit: a variable's pending days in one period."""
+"""Pending work for cubes: dry runs, and the recent days worth asking for again."""
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions import exprs
-from isohyet.functions.days import count_days, day_range, days_of, last_published, period_starts
-from isohyet.functions.keys import granule_key, source_url
+from isohyet.functions.days import count_days, day_range, last_published, period_starts
+from isohyet.functions.keys import granule_key
 from isohyet.operators import ledger
 from isohyet.operators.layout import spread
 from isohyet.operators.rasters import IS_SOUND, scene_windows
 from isohyet.operators.settings import MIRROR_SERVES, configured_variables, scene_boxes, source_period
-from isohyet.schemas import CUBE, GEOMETRY, SERIES, SLICE, VARIABLE, VARIABLE_DAY
+from isohyet.schemas import CUBE, GEOMETRY, SERIES, SLICE, VARIABLE_DAY
 
 PREVIEW_LIMIT = 8
 
@@ -21,20 +20,6 @@ PREVIEW_LIMIT = 8
 DAILY_FILES_LOOK_BACK = 70
 OTHER_LOOK_BACK = 16
 
-# The queued service's request for one variable and month. Its area runs north, west, south, east.
-_QUEUE_REQUEST = """
-    to_json(named_struct(
-        'product_type', 'reanalysis',
-        'variable', array(queue_field),
-        'daily_statistic', queue_statistic,
-        'time_zone', 'utc+00:00',
-        'frequency', '1_hourly',
-        'year', array(date_format(month_start, 'yyyy')),
-        'month', array(date_format(month_start, 'MM')),
-        'day', day_list,
-        'area', area))
-"""
-
 
 def with_pending_runs(series: DataFrame, ledgers: DataFrame, overwrite: Column | bool = False) -> DataFrame:
     """Add ``pending_runs``: the unsettled days from ``range_start`` to ``range_end``, or all when overwriting."""
@@ -43,91 +28,6 @@ def with_pending_runs(series: DataFrame, ledgers: DataFrame, overwrite: Column |
     return ledger.with_ledger(series, ledgers).withColumn("pending_runs", pending).drop(*ledger.LISTS)
 
 
-def backlog(datasets: DataFrame, grids: DataFrame, ledgers: DataFrame, as_of: date, kinds: Sequence[str] = ()) -> DataFrame:
-    """Every configured series of the existing cubes, of some source ``kinds`` or all, with its ``pending_runs``.
-
-    Rows are shared out by series, so grouping a series' days afterwards needs no further shuffle.
-    """
-    variables = configured_variables(datasets.where(F.col("source_kind").isin(list(kinds))) if kinds else datasets)
-    published = variables.withColumns({"range_start": F.col("start_date"), "range_end": last_published(as_of)})
-    return with_pending_runs(spread(grids.select(*CUBE).join(published, "dataset_id"), *SERIES), ledgers)
-
-
-def _split_runs(pending: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Cut ``pending_runs`` where a ``period`` ends: one row per piece, with ``period_start``, ``first_day``, ``final_day``."""
-    runs = pending.selectExpr(*keep, "period", "explode(pending_runs) AS run")
-    period_end = "CASE period WHEN 'day' THEN period_start WHEN 'month' THEN last_day(period_start) ELSE add_months(period_start, 12) - 1 END"
-    return runs.withColumn("period_start", F.explode(period_starts("array(run)"))).selectExpr(
-        "* EXCEPT (run)", "greatest(run.run_start, period_start) AS first_day", f"least(run.run_end, {period_end}) AS final_day"
-    )
-
-
-def batch_days(pending: DataFrame, period: Column, keys: Sequence[str]) -> DataFrame:
-    """One row per ``keys`` and ``period_start`` of a day, month or year with pending days, listed in ``pending_days``."""
-    pieces = _split_runs(pending.withColumn("period", period), keys)
-    days = "sort_array(flatten(collect_list(sequence(first_day, final_day)))) AS pending_days"
-    return pieces.groupBy("period_start", *keys, "period").agg(F.expr(days))
-
-
-def granule_manifest(datasets: DataFrame, grids: DataFrame, ledgers: DataFrame, as_of: date) -> DataFrame:
-    """The granules of a full backfill, through the mirror wherever it can serve the variable."""
-    via = F.expr(f"IF(mirror_url IS NOT NULL AND {MIRROR_SERVES}, 'mirror', source_kind)")
-    pending, keys = backlog(datasets, grids, ledgers, as_of).withColumn("via", via), [*SERIES, "product", "via"]
-    # Most granules are single days, which need no grouping.
-    single_days = pending.where("via = 'daily_files'").select(*keys, F.explode(days_of("pending_runs")).alias("period_start"))
-    granules = batch_days(pending.where("via != 'daily_files'"), source_period("via"), keys).unionByName(
-        single_days.selectExpr("*", "'day' AS period", "array(period_start) AS pending_days")
-    )
-    return granules.select(*SERIES, granule_key("period_start", "period").alias("granule_key"), "via", "pending_days")
-
-
-def source_urls(datasets: DataFrame, grids: DataFrame, ledgers: DataFrame, as_of: date) -> DataFrame:
-    """Each file that a full backfill needs, once, with the slices and scenes waiting for it."""
-    published = day_range("start_date", last_published(as_of))
-    calendar = configured_variables(datasets).withColumn("obs_date", F.explode(published))
-    # One row per configured variable and day: the addresses are built once, not once per scene.
-    addresses = calendar.select(*VARIABLE_DAY, source_url().alias("url")).where("url IS NOT NULL")
-    pending = spread(backlog(datasets, grids, ledgers, as_of, ["daily_files", "analysis", "reforecast"]), *CUBE)
-    slices = pending.select(*SERIES, F.explode(days_of("pending_runs")).alias("obs_date")).join(addresses, VARIABLE_DAY)
-    per_scene = slices.groupBy(*CUBE, "url").agg(*exprs("count(*) AS n", "min(obs_date) AS first_day", "max(obs_date) AS final_day"))
-    return per_scene.groupBy("dataset_id", "url").agg(
-        *exprs("sum(n) AS n_slices", "count(*) AS n_scenes", "min(first_day) AS first_day", "max(final_day) AS final_day")
-    )
-
-
-def shared_source_files(datasets: DataFrame, scenes: DataFrame, grids: DataFrame, ledgers: DataFrame, as_of: date) -> DataFrame:
-    """One decode per monthly forecast file: the variables waiting for it and the box around their scenes."""
-    pending = backlog(datasets, grids, ledgers, as_of, ["analysis", "reforecast"]).where("source_file IS NOT NULL")
-    months = F.explode(period_starts("pending_runs", "'month'")).alias("month_start")
-    waiting = pending.join(scene_boxes(scenes), "scene").select(*SERIES, "source_file", "box.*", months)
-    return waiting.groupBy("dataset_id", "source_file", "month_start").agg(
-        *exprs(
-            "sort_array(collect_set(var_name)) AS var_names",
-            "count(DISTINCT scene) AS n_scenes",
-            "count(*) AS n_granules",
-            "min(west) AS west",
-            "min(south) AS south",
-            "max(east) AS east",
-            "max(north) AS north",
-        )
-    )
-
-
-def queue_requests(datasets: DataFrame, scenes: DataFrame, grids: DataFrame, ledgers: DataFrame, as_of: date) -> DataFrame:
-    """The queued service's request for each series and month with pending days; an error if it has no mapping."""
-    pending = backlog(datasets, grids, ledgers, as_of, ["queue"])
-    months = batch_days(pending, F.lit("month"), [*SERIES, "queue_field", "queue_statistic"]).join(scenes, "scene")
-    described = months.selectExpr(
-        "*",
-        "period_start AS month_start",
-        "IF(queue_field IS NULL OR queue_statistic IS NULL, 'error', 'ok') AS status",
-        "transform(pending_days, day -> lpad(string(dayofmonth(day)), 2, '0')) AS day_list",
-        "array(north, west, south, east) AS area",
-    )
-    request = f"IF(status = 'ok', {_QUEUE_REQUEST}, NULL) AS request_json"
-    return described.selectExpr(*SERIES, "month_start", "status", "day_list", "area", request)
-
-
 def named_scenes(asked: DataFrame) -> DataFrame:
     """Repeat each asked variable for every distinct scene that its request names."""
     return asked.selectExpr("* EXCEPT (scene_names)", "explode(array_distinct(scene_names)) AS scene")
@@ -182,25 +82,3 @@ def late_days(
         "array_contains(missing_days, obs_date) AS was_missing",
         "coalesce(array_contains(landed_days, obs_date), false) AS has_landed",
     )
-
-
-def download_manifest(
-    datasets: DataFrame, scenes: DataFrame, grids: DataFrame, ledgers: DataFrame, as_of: date, queue_url: str | None = None
-) -> DataFrame:
-    """Every download of a full backfill, each with the ``object_key`` to keep it under.
-
-    With a ``queue_url``, the variables that the mirror cannot serve are requested there, one request at a time.
-    """
-    files = source_urls(datasets, grids, ledgers, as_of).selectExpr(
-        "dataset_id",
-        "url",
-        "string(NULL) AS request_json",
-        "false AS is_serial",
-        "concat_ws('/', dataset_id, regexp_replace(regexp_replace(url, '^[a-z]+:/+', ''), '/+', '/')) AS object_key",
-    )
-    if queue_url is None:
-        return files
-    mirrored = configured_variables(datasets).where(f"mirror_url IS NOT NULL AND {MIRROR_SERVES}")
-    queued = queue_requests(datasets, scenes, grids, ledgers, as_of).where("status = 'ok'").join(mirrored, VARIABLE, "left_anti")
-    key = "concat_ws('/', dataset_id, scene, var_name, date_format(month_start, 'yyyy-MM')) AS object_key"
-    return files.unionByName(queued.selectExpr("dataset_id", "request_json", "true AS is_serial", key).withColumn("url", F.lit(queue_url)))

@@ -1,16 +1,32 @@
-"""Every job and report as a function of a session and a data folder, returning a DataFrame.
+"""Every job and report as a function of a session and a data folder (or its tables), returning a DataFrame.
 
 These functions only wire tables to the library. Those that write take an ``out_dir``, by default a new
 folder under ``spark.checkpoint.dir``; the data folder itself is never changed. Calling a load or a stream
 again with the same ``out_dir`` resumes it.
 """
 
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame
+
+from isohyet.plans.requests import RequestError
+
 _SQL = files(__name__) / "sql"
 _SHARED_STEPS = "shared_steps"
 
 
+def find_query(name: str) -> Callable[..., DataFrame]:
+    """The public function of that name in this package's modules."""
+    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+        query = getattr(import_module(module.name), name, None)
+        if getattr(query, "__module__", None) == module.name and not name.startswith("_"):
+            return query
+    raise RequestError(f"unknown query: {name}")
+
+
 def stated_in_sql() -> list[str]:
     """The names of the queries whose result is also stated in SQL."""
     names = (file.name.removesuffix(".sql") for file in _SQL.iterdir() if file.name.endswith(".sql"))
@@ -19,5 +35,9 @@ def stated_in_sql() -> list[str]:
 
 def duckdb_sql(name: str) -> str:
     """A query's result as plain, unoptimized DuckDB SQL over views named after the tables. Tests compare the two."""
-    shared, own = ((_SQL / f"{part}.sql").read_text(encoding="utf-8") for part in (_SHARED_STEPS, name))
-    return f"{shared}\nSELECT * FROM (\n{own})"
+    return with_shared_steps((_SQL / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_shared_steps(statement: str) -> str:
+    """A statement preceded by the named steps that it may refer to."""
+    return f"{(_SQL / f'{_SHARED_STEPS}.sql').read_text(encoding='utf-8')}\nSELECT * FROM (\n{statement})"

@@ -13,82 +13,87 @@ from isohyet.schemas import CUBE
 from isohyet.sources import documents
 from isohyet.sources.cube_store import CubeStore
 from isohyet.sources.objects import ObjectFolder
-from isohyet.sources.tables import Tables
+from isohyet.sources.tables import Data, Tables
 from isohyet.sources.workspace import new_folder
 
 
-def verify_cubes(spark: SparkSession, data_dir: str, request: RunRequest = EVERYTHING) -> DataFrame:
+def verify_cubes(spark: SparkSession, data: Data, request: RunRequest = EVERYTHING) -> DataFrame:
     """Every series' gaps and lateness, from the ledgers alone."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return narrow(audit.audit_series(tables.ledgers, tables.datasets, request.as_of), request)
 
 
-def repair_requests(spark: SparkSession, data_dir: str, request: RunRequest = EVERYTHING) -> DataFrame:
+def repair_requests(spark: SparkSession, data: Data, request: RunRequest = EVERYTHING) -> DataFrame:
     """The run requests that would repair what :func:`verify_cubes` finds."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return narrow(audit.repair_requests(tables.ledgers, tables.datasets, request.as_of), request)
 
 
-def coverage_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_ranges(spark: SparkSession, data: Data) -> DataFrame:
     """Each series' history as unbroken runs of written, missing and gap days."""
-    return ledger.coverage_ranges(Tables(spark, data_dir).ledgers)
+    return ledger.coverage_ranges(Tables.of(spark, data).ledgers)
 
 
-def catalog_rollup(spark: SparkSession, data_dir: str, request: RunRequest = EVERYTHING) -> DataFrame:
+def coverage_gaps(spark: SparkSession, data: Data) -> DataFrame:
+    """Every day inside a series' written span that is neither written nor missing at the source."""
+    return ledger.coverage_gaps(Tables.of(spark, data).ledgers)
+
+
+def catalog_rollup(spark: SparkSession, data: Data, request: RunRequest = EVERYTHING) -> DataFrame:
     """Coverage in one line per dataset and variable."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return catalog.variable_rollup(tables.ledgers, narrow(tables.datasets, request), tables.scenes, tables.cube_stores, request.as_of)
 
 
-def catalog_export(spark: SparkSession, data_dir: str, as_of: date = AS_OF, out_dir: str | None = None) -> DataFrame:
+def catalog_export(spark: SparkSession, data: Data, as_of: date = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Publish the catalog as CSV and as nested JSON, and return the CSV's rows."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     published = documents.PublishedCatalog(spark, out_dir or new_folder(spark, "catalog"))
     published.publish(catalog.series_catalog(tables.ledgers, tables.datasets, tables.scenes, tables.cube_stores, as_of), tables.datasets)
     return published.flat()
 
 
-def dataset_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_spans(spark: SparkSession, data: Data) -> DataFrame:
     """Each dataset's overall date span and the scenes found in its store."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return catalog.dataset_spans(tables.ledgers, tables.datasets, tables.scenes, tables.cube_stores)
 
 
-def merge_ledgers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_ledgers(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Merge the download log into the ledgers, and return every day's status after and before."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     store = CubeStore(spark, out_dir or new_folder(spark, "ledgers"), ledgers=tables.ledgers)
     store.rewrite_ledgers(fetches.settled_days(tables.granule_fetches))
     return ledger.changes(tables.ledgers, store.ledgers())
 
 
-def ledger_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ledger_documents(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Export the ledgers as JSON documents and import them again, for every series that has or should have one."""
-    tables, folder = Tables(spark, data_dir), ObjectFolder(spark, out_dir or new_folder(spark, "ledger-documents"))
+    tables, folder = Tables.of(spark, data), ObjectFolder(spark, out_dir or new_folder(spark, "ledger-documents"))
     documents.export_ledgers(tables.ledgers, tables.datasets, folder)
     expected = tables.cube_stores.select(*CUBE).join(configured_variables(tables.datasets), "dataset_id")
     return documents.import_ledgers(tables.datasets, folder, expected)
 
 
-def run_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_summaries(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Append each run's summary to the run history, and return the history."""
     history = RunHistory(spark, out_dir or new_folder(spark, "run-history"))
-    history.append(fetches.summarize_runs(Tables(spark, data_dir).granule_fetches))
+    history.append(fetches.summarize_runs(Tables.of(spark, data).granule_fetches))
     return history.runs()
 
 
-def retry_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def retry_backlog(spark: SparkSession, data: Data) -> DataFrame:
     """The days whose downloads have only ever failed."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return fetches.retry_backlog(tables.granule_fetches, tables.ledgers)
 
 
-def check_ledgers_against_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_ledgers_against_cubes(spark: SparkSession, data: Data) -> DataFrame:
     """The slices on which the ledger and the stored values disagree."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return audit.check_ledgers(tables.cube_cells, tables.cube_stores, tables.ledgers)
 
 
-def check_scene_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_scene_overlaps(spark: SparkSession, data: Data) -> DataFrame:
     """Whether overlapping scenes store the same values for the cells they share."""
-    return audit.check_overlaps(Tables(spark, data_dir).cube_cells)
+    return audit.check_overlaps(Tables.of(spark, data).cube_cells)

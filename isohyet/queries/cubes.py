@@ -9,20 +9,20 @@ from isohyet.operators import cubes
 from isohyet.queries.defaults import AS_OF
 from isohyet.schemas import CUBE
 from isohyet.sources.cube_store import CubeStore
-from isohyet.sources.tables import Tables
+from isohyet.sources.tables import Data, Tables
 from isohyet.sources.workspace import new_folder
 
 
-def create_cubes(spark: SparkSession, data_dir: str, as_of: date = AS_OF, out_dir: str | None = None) -> DataFrame:
+def create_cubes(spark: SparkSession, data: Data, as_of: date = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Set up a new store with an empty cube for every dataset and scene that has a raster, and return the grids."""
-    tables, store = Tables(spark, data_dir), CubeStore(spark, out_dir or new_folder(spark, "cubes"))
+    tables, store = Tables.of(spark, data), CubeStore(spark, out_dir or new_folder(spark, "cubes"))
     store.put_grids(cubes.grids_from_rasters(tables.day_rasters, tables.datasets, tables.scenes, as_of))
     return store.grids().select(*CUBE, "sample_id", "lats", "lons", "axis_start", "axis_end", "var_names", "var_units")
 
 
-def evolve_cubes(spark: SparkSession, data_dir: str, as_of: date = AS_OF, out_dir: str | None = None) -> DataFrame:
+def evolve_cubes(spark: SparkSession, data: Data, as_of: date = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Lengthen short time axes and add newly configured variables, and return what each cube gained."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     store = CubeStore(spark, out_dir or new_folder(spark, "cubes"), grids=tables.cube_stores)
     before = store.grids()
     store.put_grids(cubes.evolve_grids(before, tables.datasets, as_of).where("changed"))
@@ -30,17 +30,17 @@ def evolve_cubes(spark: SparkSession, data_dir: str, as_of: date = AS_OF, out_di
 
 
 def rechunk_for_series(
-    spark: SparkSession, data_dir: str, sizes: Mapping[str, cubes.BlockSize] | None = None, out_dir: str | None = None
+    spark: SparkSession, data: Data, sizes: Mapping[str, cubes.BlockSize] | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Rewrite the store in blocks for long point series, with ``sizes`` per dataset, and describe each block."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     store = CubeStore(spark, out_dir or new_folder(spark, "cubes"), tables.cube_stores, tables.cube_cells)
     return cubes.describe_blocks(store.rechunk(sizes))
 
 
 def dense_cube_read(
-    spark: SparkSession, data_dir: str, first_day: date = date(2024, 12, 28), final_day: date = date(2025, 1, 12)
+    spark: SparkSession, data: Data, first_day: date = date(2024, 12, 28), final_day: date = date(2025, 1, 12)
 ) -> DataFrame:
     """A date range of every cube as a full grid, in which unwritten slots are null."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return cubes.dense_read(tables.cube_cells, tables.cube_stores, first_day, final_day)

@@ -6,57 +6,57 @@ from isohyet.operators import daily, rasters, spatial
 from isohyet.sources.objects import ObjectFolder
 from isohyet.sources.results import save_result
 from isohyet.sources.staging import stage
-from isohyet.sources.tables import Tables
+from isohyet.sources.tables import Data, Tables
 from isohyet.sources.workspace import new_folder
 
 
-def stage_downloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stage_downloads(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Unwrap every download into ``files``, and return each fetch's outcome. The reasons are saved as ``staged``."""
-    tables, out_dir = Tables(spark, data_dir), out_dir or new_folder(spark, "staging")
+    tables, out_dir = Tables.of(spark, data), out_dir or new_folder(spark, "staging")
     staged = stage(tables.granule_fetches, tables.datasets, ObjectFolder(spark, f"{out_dir}/files"))
     return save_result(staged.distinct(), "staged", out_dir).select("fetch_id", "outcome", "n_bytes", "sha256")
 
 
-def standardize_rasters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def standardize_rasters(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Every delivered raster as cell rows. Broken ones and those of unknown datasets are saved as ``unusable_rasters``."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     save_result(rasters.unusable(tables.day_rasters, tables.datasets), "unusable_rasters", out_dir)
     return rasters.standardize(tables.day_rasters, tables.datasets)
 
 
-def check_grid_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_grid_alignment(spark: SparkSession, data: Data) -> DataFrame:
     """How each delivered raster fits the stored grid of each cube it would be written to."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return rasters.check_alignment(tables.day_rasters, tables.scenes, tables.cube_stores)
 
 
-def raster_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def raster_revisions(spark: SparkSession, data: Data) -> DataFrame:
     """What changed each time a source delivered a day again."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return rasters.revisions(tables.day_rasters, tables.datasets)
 
 
-def scene_cell_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def scene_cell_map(spark: SparkSession, data: Data) -> DataFrame:
     """Each mirror cell with every scene it touches."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return spatial.map_cells_to_scenes(tables.mirror_fields, tables.scenes, daily.MIRROR_PX_DEG)
 
 
-def hour_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def hour_completeness(spark: SparkSession, data: Data) -> DataFrame:
     """Which days of each hourly field have all 24 hours."""
-    return daily.hour_completeness(Tables(spark, data_dir).mirror_fields)
+    return daily.hour_completeness(Tables.of(spark, data).mirror_fields)
 
 
-def daily_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_statistics(spark: SparkSession, data: Data) -> DataFrame:
     """Daily maximum, mean and sum of every hourly field at every cell."""
-    return daily.daily_statistics(Tables(spark, data_dir).mirror_fields)
+    return daily.daily_statistics(Tables.of(spark, data).mirror_fields)
 
 
-def check_daily_against_hourly(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
+def check_daily_against_hourly(spark: SparkSession, data: Data, tolerance: float = 0.01) -> DataFrame:
     """Daily means derived from hourly fields, set against the source's own daily values."""
-    return daily.compare_with_published(Tables(spark, data_dir).mirror_fields, tolerance)
+    return daily.compare_with_published(Tables.of(spark, data).mirror_fields, tolerance)
 
 
-def flatten_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_forecasts(spark: SparkSession, data: Data) -> DataFrame:
     """Forecast cycles and steps as one time series per field and cell."""
-    return daily.flatten_forecasts(Tables(spark, data_dir).forecast_fields)
+    return daily.flatten_forecasts(Tables.of(spark, data).forecast_fields)

@@ -6,35 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.analytics import climatology, drought, editions, extremes, sketches, trends, zones
 from isohyet.analytics.cells import PLACE, Variable, values_of
-from isohyet.queries.defaults import HIGH_TEMPERATURE, MEAN_TEMPERATURE, NEW_RAIN, RAIN
+from isohyet.queries.defaults import AS_OF, HIGH_TEMPERATURE, MEAN_TEMPERATURE, NEW_RAIN, RAIN
 from isohyet.sources.results import save_result
-from isohyet.sources.tables import Tables
+from isohyet.sources.tables import Data, Tables
 from isohyet.sources.workspace import new_folder
 
 TEMPERATURES = (HIGH_TEMPERATURE, MEAN_TEMPERATURE)
 TREND_ORIGIN = date(2022, 1, 1)
 
 
-def cell_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_quantiles_approx(spark: SparkSession, data: Data) -> DataFrame:
     """Approximate quantiles of every cell's history, for setting trigger thresholds."""
-    return sketches.cell_quantiles(Tables(spark, data_dir).cube_cells)
+    return sketches.cell_quantiles(Tables.of(spark, data).cube_cells)
 
 
-def value_profiles_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def value_profiles_approx(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Save ``monthly_summaries`` of each series, and merge them into quantiles per scene and per variable."""
-    summaries = sketches.monthly_summaries(Tables(spark, data_dir).cube_cells)
+    summaries = sketches.monthly_summaries(Tables.of(spark, data).cube_cells)
     return sketches.value_profiles(save_result(summaries, "monthly_summaries", out_dir))
 
 
-def distinct_coverage_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_coverage_approx(spark: SparkSession, data: Data) -> DataFrame:
     """About how many distinct cells and cell-days the store covers, and so how much the scenes duplicate."""
-    return sketches.distinct_coverage(Tables(spark, data_dir).cube_cells)
+    return sketches.distinct_coverage(Tables.of(spark, data).cube_cells)
 
 
-def climate_zones(spark: SparkSession, data_dir: str, variable: Variable = RAIN, n_zones: int = 4, out_dir: str | None = None) -> DataFrame:
+def climate_zones(spark: SparkSession, data: Data, variable: Variable = RAIN, n_zones: int = 4, out_dir: str | None = None) -> DataFrame:
     """Group cells by their yearly rainfall cycle, saving their ``profiles`` and the ``zone_means``."""
     out_dir = out_dir or new_folder(spark, "zones")
-    profiles = zones.yearly_profiles(values_of(Tables(spark, data_dir).cube_cells, variable))
+    profiles = zones.yearly_profiles(values_of(Tables.of(spark, data).cube_cells, variable))
     zoned, means = zones.learn_zones(save_result(profiles, "profiles", out_dir), n_zones)
     save_result(means, "zone_means", out_dir)
     return zoned
@@ -42,32 +42,40 @@ def climate_zones(spark: SparkSession, data_dir: str, variable: Variable = RAIN,
 
 def edition_bias_model(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     old: Variable = RAIN,
     new: Variable = NEW_RAIN,
     test_from: date = date(2024, 12, 15),
     out_dir: str | None = None,
 ) -> DataFrame:
     """Save each cell's linear correction between editions as ``corrections``, and score it on the days held out."""
-    pairs = editions.pair_editions(Tables(spark, data_dir).cube_cells, old, new)
+    pairs = editions.pair_editions(Tables.of(spark, data).cube_cells, old, new)
     model = save_result(editions.fit_correction(pairs, before=test_from), "corrections", out_dir)
     return editions.score_correction(model, pairs, since=test_from)
 
 
-def seasonal_trend_model(spark: SparkSession, data_dir: str, variables: tuple[Variable, ...] = TEMPERATURES, out_dir: str | None = None) -> DataFrame:
+def seasonal_trend_model(spark: SparkSession, data: Data, variables: tuple[Variable, ...] = TEMPERATURES, out_dir: str | None = None) -> DataFrame:
     """Save each cell's trend and yearly cycle as ``trends``, and return them with the fit's error."""
-    model = trends.fit_seasonal_trend(values_of(Tables(spark, data_dir).cube_cells, *variables), TREND_ORIGIN)
+    model = trends.fit_seasonal_trend(values_of(Tables.of(spark, data).cube_cells, *variables), TREND_ORIGIN)
     return save_result(model, "trends", out_dir).drop("cos_term", "sin_term")
 
 
-def drought_index(spark: SparkSession, data_dir: str, variable: Variable = RAIN, out_dir: str | None = None) -> DataFrame:
+def detrended_history(
+    spark: SparkSession, data: Data, variables: tuple[Variable, ...] = TEMPERATURES, as_of: date = AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Each long temperature history moved to the climate of ``as_of``, so that old years price a trigger fairly."""
+    values = values_of(Tables.of(spark, data).cube_cells, *variables)
+    return trends.detrend(values, save_result(trends.fit_seasonal_trend(values, TREND_ORIGIN), "trends", out_dir), TREND_ORIGIN, as_of)
+
+
+def drought_index(spark: SparkSession, data: Data, variable: Variable = RAIN, out_dir: str | None = None) -> DataFrame:
     """Save ``month_means`` and the distributions fitted to them as ``pools``, and score every cell's months."""
     out_dir = out_dir or new_folder(spark, "drought")
-    months = climatology.monthly_means(values_of(Tables(spark, data_dir).cube_cells, variable), PLACE)
+    months = climatology.monthly_means(values_of(Tables.of(spark, data).cube_cells, variable), PLACE)
     months = save_result(months, "month_means", out_dir)
     return drought.score_months(months, save_result(drought.fit_pools(months), "pools", out_dir))
 
 
-def rain_return_levels(spark: SparkSession, data_dir: str, variable: Variable = RAIN) -> DataFrame:
+def rain_return_levels(spark: SparkSession, data: Data, variable: Variable = RAIN) -> DataFrame:
     """Each cell's 10-year and 50-year daily rainfall."""
-    return extremes.return_levels(values_of(Tables(spark, data_dir).cube_cells, variable))
+    return extremes.return_levels(values_of(Tables.of(spark, data).cube_cells, variable))

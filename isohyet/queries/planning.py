@@ -4,58 +4,58 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isohyet.plans import cubes, requests
+from isohyet.plans import cubes, downloads, requests
 from isohyet.queries.defaults import AS_OF
 from isohyet.sources.results import save_result
-from isohyet.sources.tables import Tables
+from isohyet.sources.tables import Data, Tables
 
 
-def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_requests(spark: SparkSession, data: Data) -> DataFrame:
     """Each request's verdict and, if it can run, its date range and variables."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return requests.describe_verdicts(requests.check_requests(tables.run_requests, tables.datasets, tables.scenes))
 
 
-def route_mirror_variables(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_mirror_variables(spark: SparkSession, data: Data) -> DataFrame:
     """How the mirror serves each variable requested from it."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return requests.route_mirror_requests(tables.run_requests, tables.datasets, tables.mirror_fields)
 
 
-def plan_cube_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def plan_cube_runs(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """A dry run of every cube request. Requests that cannot run and variables the mirror lacks are saved as ``skipped``."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     checked = requests.check_requests(tables.run_requests.where(requests.WANTS_CUBES), tables.datasets, tables.scenes)
     asked = requests.asked_variables(checked, tables.datasets)
     save_result(cubes.unserved_variables(asked).unionByName(requests.rejected(checked), allowMissingColumns=True), "skipped", out_dir)
     return cubes.plan_runs(cubes.named_scenes(asked), tables.ledgers)
 
 
-def granule_manifest(spark: SparkSession, data_dir: str, as_of: date = AS_OF, out_dir: str | None = None) -> DataFrame:
+def granule_manifest(spark: SparkSession, data: Data, as_of: date = AS_OF, out_dir: str | None = None) -> DataFrame:
     """All pending days of all cubes batched into download units, saved as ``manifest``."""
-    tables = Tables(spark, data_dir)
-    return save_result(cubes.granule_manifest(tables.datasets, tables.cube_stores, tables.ledgers, as_of), "manifest", out_dir)
+    tables = Tables.of(spark, data)
+    return save_result(downloads.granule_manifest(tables.datasets, tables.cube_stores, tables.ledgers, as_of), "manifest", out_dir)
 
 
-def source_urls(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def source_urls(spark: SparkSession, data: Data, as_of: date = AS_OF) -> DataFrame:
     """Each source file that a full backfill needs, once."""
-    tables = Tables(spark, data_dir)
-    return cubes.source_urls(tables.datasets, tables.cube_stores, tables.ledgers, as_of)
+    tables = Tables.of(spark, data)
+    return downloads.source_urls(tables.datasets, tables.cube_stores, tables.ledgers, as_of)
 
 
-def shared_source_files(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def shared_source_files(spark: SparkSession, data: Data, as_of: date = AS_OF) -> DataFrame:
     """One decode per monthly forecast file, for all the variables and scenes that wait for it."""
-    tables = Tables(spark, data_dir)
-    return cubes.shared_source_files(tables.datasets, tables.scenes, tables.cube_stores, tables.ledgers, as_of)
+    tables = Tables.of(spark, data)
+    return downloads.shared_source_files(tables.datasets, tables.scenes, tables.cube_stores, tables.ledgers, as_of)
 
 
-def queue_request_payloads(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def queue_request_payloads(spark: SparkSession, data: Data, as_of: date = AS_OF) -> DataFrame:
     """The queued service's JSON request for every pending series and month."""
-    tables = Tables(spark, data_dir)
-    return cubes.queue_requests(tables.datasets, tables.scenes, tables.cube_stores, tables.ledgers, as_of)
+    tables = Tables.of(spark, data)
+    return downloads.queue_requests(tables.datasets, tables.scenes, tables.cube_stores, tables.ledgers, as_of)
 
 
-def late_day_requests(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def late_day_requests(spark: SparkSession, data: Data, as_of: date = AS_OF) -> DataFrame:
     """Recent unwritten days to ask for again, and whether their data has landed since."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return cubes.late_days(tables.datasets, tables.scenes, tables.cube_stores, tables.ledgers, tables.day_rasters, as_of)

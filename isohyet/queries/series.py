@@ -9,106 +9,106 @@ from isohyet.analytics import climatology, editions, events, extremes, gap_fill,
 from isohyet.analytics.cells import Variable, values_of
 from isohyet.queries.defaults import HIGH_TEMPERATURE, MEAN_TEMPERATURE, NEW_RAIN, RAIN, REANALYSIS_RAIN, SUNLIGHT
 from isohyet.schemas import CELL
-from isohyet.sources.tables import Tables
+from isohyet.sources.tables import Data, Tables
 from isohyet.sources.workspace import Scratch
 
 MM_PER_METRE = 1000
 
 
-def point_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_series(spark: SparkSession, data: Data) -> DataFrame:
     """The daily history at the cell nearest each site."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return sites.point_series(tables.sites, tables.cube_stores, tables.cube_cells)
 
 
-def point_totals_from_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_totals_from_hourly(spark: SparkSession, data: Data) -> DataFrame:
     """Daily rainfall or radiation at each site, straight from hourly accumulations."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return sites.totals_from_hourly(tables.sites, tables.datasets, tables.scenes, tables.mirror_fields)
 
 
-def site_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_triggers(spark: SparkSession, data: Data) -> DataFrame:
     """Each site's trigger evaluated over its period."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return sites.evaluate_triggers(tables.sites, tables.cube_stores, tables.cube_cells)
 
 
-def trigger_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def trigger_history(spark: SparkSession, data: Data) -> DataFrame:
     """Each site's trigger back-tested over its whole history, year by year."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return sites.trigger_history(tables.sites, tables.cube_stores, tables.cube_cells)
 
 
-def day_map(spark: SparkSession, data_dir: str, day: date = date(2024, 12, 20)) -> DataFrame:
+def day_map(spark: SparkSession, data: Data, day: date = date(2024, 12, 20)) -> DataFrame:
     """One day's map of every variable from all scenes, with each cell once."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return maps.day_map(tables.cube_cells, tables.scenes, day)
 
 
-def scene_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def scene_daily_means(spark: SparkSession, data: Data) -> DataFrame:
     """Every cube as an area-weighted daily series for its whole scene."""
-    return maps.scene_means(Tables(spark, data_dir).cube_cells)
+    return maps.scene_means(Tables.of(spark, data).cube_cells)
 
 
-def wind_speed_direction(spark: SparkSession, data_dir: str, eastward: str = "wind_u", northward: str = "wind_v") -> DataFrame:
+def wind_speed_direction(spark: SparkSession, data: Data, eastward: str = "wind_u", northward: str = "wind_v") -> DataFrame:
     """Daily wind speed and direction from the two stored components."""
-    return maps.wind(Tables(spark, data_dir).cube_cells, eastward, northward)
+    return maps.wind(Tables.of(spark, data).cube_cells, eastward, northward)
 
 
-def regrid_rain_to_reanalysis(spark: SparkSession, data_dir: str, fine: Variable = RAIN, coarse: Variable = REANALYSIS_RAIN) -> DataFrame:
+def regrid_rain_to_reanalysis(spark: SparkSession, data: Data, fine: Variable = RAIN, coarse: Variable = REANALYSIS_RAIN) -> DataFrame:
     """Fine-grid rainfall in millimetres averaged onto the reanalysis grid, beside the reanalysis's own from metres."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return maps.regrid(tables.cube_cells, tables.cube_stores, fine, coarse).selectExpr(
         "scene", "obs_date", *CELL, "n_fine", "fine_mean AS fine_mm", f"coarse_val * {MM_PER_METRE} AS coarse_mm"
     )
 
 
-def monthly_irradiation(spark: SparkSession, data_dir: str, variable: Variable = SUNLIGHT) -> DataFrame:
+def monthly_irradiation(spark: SparkSession, data: Data, variable: Variable = SUNLIGHT) -> DataFrame:
     """Monthly solar irradiation in kWh per square metre for every cell."""
-    return climatology.monthly_irradiation(Tables(spark, data_dir).cube_cells.where(variable.matches()))
+    return climatology.monthly_irradiation(Tables.of(spark, data).cube_cells.where(variable.matches()))
 
 
-def monthly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_anomalies(spark: SparkSession, data: Data) -> DataFrame:
     """Monthly means, normals and anomalies for every cell of every series."""
-    return climatology.monthly_anomalies(Tables(spark, data_dir).cube_cells)
+    return climatology.monthly_anomalies(Tables.of(spark, data).cube_cells)
 
 
-def index_region_anomaly(spark: SparkSession, data_dir: str, variable: Variable = MEAN_TEMPERATURE) -> DataFrame:
+def index_region_anomaly(spark: SparkSession, data: Data, variable: Variable = MEAN_TEMPERATURE) -> DataFrame:
     """The three-month running temperature anomaly of each index scene."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     in_index_scenes = values_of(tables.cube_cells, variable).join(tables.scenes.where("scene_kind = 'index'"), "scene", "left_semi")
     return climatology.region_index(in_index_scenes)
 
 
-def rain_extremes(spark: SparkSession, data_dir: str, variable: Variable = RAIN) -> DataFrame:
+def rain_extremes(spark: SparkSession, data: Data, variable: Variable = RAIN) -> DataFrame:
     """Yearly total, wettest day and wettest five days for every cell."""
-    return extremes.rain_extremes(values_of(Tables(spark, data_dir).cube_cells, variable))
+    return extremes.rain_extremes(values_of(Tables.of(spark, data).cube_cells, variable))
 
 
-def dry_spells(spark: SparkSession, data_dir: str, variable: Variable = RAIN) -> DataFrame:
+def dry_spells(spark: SparkSession, data: Data, variable: Variable = RAIN) -> DataFrame:
     """Every dry spell of a week or more at every cell."""
-    return extremes.dry_spells(values_of(Tables(spark, data_dir).cube_cells, variable))
+    return extremes.dry_spells(values_of(Tables.of(spark, data).cube_cells, variable))
 
 
-def heat_waves(spark: SparkSession, data_dir: str, variable: Variable = HIGH_TEMPERATURE) -> DataFrame:
+def heat_waves(spark: SparkSession, data: Data, variable: Variable = HIGH_TEMPERATURE) -> DataFrame:
     """Every heat wave at every cell, measured against that cell's own history."""
-    return extremes.heat_waves(values_of(Tables(spark, data_dir).cube_cells, variable))
+    return extremes.heat_waves(values_of(Tables.of(spark, data).cube_cells, variable))
 
 
-def compare_editions(spark: SparkSession, data_dir: str, old: Variable = RAIN, new: Variable = NEW_RAIN) -> DataFrame:
+def compare_editions(spark: SparkSession, data: Data, old: Variable = RAIN, new: Variable = NEW_RAIN) -> DataFrame:
     """How a rainfall product's new edition differs from the old one, per scene and month."""
-    return editions.compare(editions.pair_editions(Tables(spark, data_dir).cube_cells, old, new))
+    return editions.compare(editions.pair_editions(Tables.of(spark, data).cube_cells, old, new))
 
 
-def rain_events(spark: SparkSession, data_dir: str, variable: Variable = RAIN) -> DataFrame:
+def rain_events(spark: SparkSession, data: Data, variable: Variable = RAIN) -> DataFrame:
     """Heavy rain as connected events across cells and days."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return events.trace_events(values_of(tables.cube_cells, variable), tables.cube_stores, Scratch(spark))
 
 
-def fill_nodata_cells(spark: SparkSession, data_dir: str, variable: Variable = RAIN) -> DataFrame:
+def fill_nodata_cells(spark: SparkSession, data: Data, variable: Variable = RAIN) -> DataFrame:
     """Rainfall spread into cloud holes and offshore cells, ring by ring."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     grids = tables.cube_stores.where(F.col("dataset_id") == variable.dataset_id)
     filled = gap_fill.fill_open_cells(values_of(tables.cube_cells, variable), grids, Scratch(spark))
     return filled.selectExpr("scene", "obs_date", *CELL, "ring AS fill_round", "val")

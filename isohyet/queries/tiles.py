@@ -14,7 +14,7 @@ from isohyet.plans.requests import WANTS_TILES, RunRequest, asked_variables, che
 from isohyet.queries.defaults import AS_OF, EVERYTHING
 from isohyet.schemas import TILE
 from isohyet.sources.results import save_result
-from isohyet.sources.tables import Tables
+from isohyet.sources.tables import Data, Tables
 from isohyet.sources.tile_archive import TileArchive
 from isohyet.sources.workspace import new_folder
 
@@ -23,87 +23,93 @@ def _archive(tables: Tables, out_dir: str | None) -> TileArchive:
     return TileArchive(tables.spark, out_dir or new_folder(tables.spark, "tiles"), tables.archive_objects)
 
 
-def sync_tiles_padded(spark: SparkSession, data_dir: str, request: RunRequest = EVERYTHING, out_dir: str | None = None) -> DataFrame:
+def sync_tiles_padded(spark: SparkSession, data: Data, request: RunRequest = EVERYTHING, out_dir: str | None = None) -> DataFrame:
     """Publish the daily rasters as full-size tiles, and return each tile's outcome with the pixels in its file."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     run = sync_tiles(_archive(tables, out_dir), RasterFeed(tables.day_rasters, any_dataset=True), tables.datasets, request)
     return run.tiles().select(*TILE, "outcome", "west", "north", "n_cols", tiling.masked_pixels().alias("pixels"))
 
 
-def sync_tiles_clipped(spark: SparkSession, data_dir: str, request: RunRequest = EVERYTHING, out_dir: str | None = None) -> DataFrame:
+def sync_tiles_clipped(spark: SparkSession, data: Data, request: RunRequest = EVERYTHING, out_dir: str | None = None) -> DataFrame:
     """Publish the mirror's daily fields as unpadded tiles, and return each tile's outcome with its file's totals and bounds."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     run = sync_tiles(_archive(tables, out_dir), MirrorFeed(tables.mirror_fields, ["daily"]), tables.datasets, request)
     bounds = ["west", "north - n_rows * px_deg AS south", "west + n_cols * px_deg AS east", "north"]
     return tiling.with_pixel_totals(run.tiles()).selectExpr(*TILE, "outcome", "n_valid", "val_sum", *bounds)
 
 
-def overwrite_tiles(spark: SparkSession, data_dir: str, request: RunRequest = EVERYTHING, out_dir: str | None = None) -> DataFrame:
+def overwrite_tiles(spark: SparkSession, data: Data, request: RunRequest = EVERYTHING, out_dir: str | None = None) -> DataFrame:
     """Cut all tiles again from the newest rasters, and return each tile's state before and after."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     target, feed = _archive(tables, out_dir), RasterFeed(tables.day_rasters, any_dataset=True)
     before = target.listing()
     run = sync_tiles(target, feed, tables.datasets, replace(request, overwrite=True))
     return compare_states(before, target.listing(), run, tables.datasets)
 
 
-def plan_tile_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def plan_tile_runs(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """A dry run of every tile request. Those that cannot run are saved as ``skipped_requests``."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     checked = check_requests(tables.run_requests.where(WANTS_TILES), tables.datasets, scenes=None)
     save_result(rejected(checked), "skipped_requests", out_dir)
     return tile_plans.plan_runs(asked_variables(checked, tables.datasets), tables.datasets, tables.archive_objects)
 
 
-def verify_tiles(spark: SparkSession, data_dir: str, request: RunRequest = EVERYTHING) -> DataFrame:
+def verify_tiles(spark: SparkSession, data: Data, request: RunRequest = EVERYTHING) -> DataFrame:
     """Per variable: archived tiles and dates, and the dates with fewer tiles than usual."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return narrow(archive.tile_census(tables.archive_objects, tables.datasets), request)
 
 
-def scan_tile_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def short_tile_days(spark: SparkSession, data: Data, request: RunRequest = EVERYTHING) -> DataFrame:
+    """Every date with fewer archived tiles than its variable's fullest date."""
+    tables = Tables.of(spark, data)
+    return narrow(archive.tiles_per_day(tables.archive_objects, tables.datasets), request).where("is_short").drop("is_short")
+
+
+def scan_tile_archive(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """The archive listing as a table of tiles. Keys that only look like tiles are saved as ``malformed_keys``."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     save_result(archive.malformed_tile_keys(tables.archive_objects, tables.datasets), "malformed_keys", out_dir)
     return archive.scan_tiles(tables.archive_objects, tables.datasets)
 
 
-def pending_tiles(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def pending_tiles(spark: SparkSession, data: Data, as_of: date = AS_OF) -> DataFrame:
     """Every tile of the daily-file datasets that is still to be cut over the land scenes."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     daily_files, land = tables.datasets.where("source_kind = 'daily_files'"), tables.scenes.where("scene_kind != 'index'")
     return tile_plans.pending_tiles(daily_files, land, tables.archive_objects, as_of)
 
 
-def merge_empty_markers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_empty_markers(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Merge the saves of each empty-tile marker, write the merged markers, and flag entries that are archived too."""
-    tables, out_dir = Tables(spark, data_dir), out_dir or new_folder(spark, "tiles")
+    tables, out_dir = Tables.of(spark, data), out_dir or new_folder(spark, "tiles")
     merged = save_result(archive.merge_markers(tables.archive_objects, tables.datasets), "merged_markers", out_dir)
     _archive(tables, out_dir).save_markers(merged.where("size(tile_ids) > 0"), tables.datasets)
     return merged
 
 
-def bbox_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def bbox_tiles(spark: SparkSession, data: Data) -> DataFrame:
     """The tiles of each requested box, in order."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return tile_plans.request_tiles(tables.run_requests, tables.datasets)
 
 
-def site_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_tiles(spark: SparkSession, data: Data) -> DataFrame:
     """The tile under each site, and how many of its days are published."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return archive.locate_sites(tables.sites, tables.archive_objects, tables.datasets)
 
 
-def tile_overviews(spark: SparkSession, data_dir: str, smallest: int = 1, out_dir: str | None = None) -> DataFrame:
+def tile_overviews(spark: SparkSession, data: Data, smallest: int = 1, out_dir: str | None = None) -> DataFrame:
     """Save each tile's pyramid down to ``smallest`` pixels a side as ``overviews``, and return its pixels."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     sound = with_sentinel(tables.day_rasters.where(IS_SOUND), tables.datasets, "tile_size")
     return tiling.overview_pixels(save_result(tiling.raster_overviews(sound, smallest), "overviews", out_dir))
 
 
-def cubes_to_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cubes_to_tiles(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Save the stored cubes as the tile table ``cube_tiles``, and describe each tile."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     tiles = tiling.tiles_from_cubes(tables.cube_cells, tables.datasets, tables.scenes)
     return tiling.describe_cube_tiles(save_result(tiles, "cube_tiles", out_dir))

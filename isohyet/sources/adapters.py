@@ -5,7 +5,6 @@ rest: it builds the granules, runs :meth:`Source.fetch` in its tasks, and feeds
 as any other rasters. Once registered, a source can be chosen by name in any run.
 """
 
-from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -54,15 +53,15 @@ class Sheet(NamedTuple):
     raster_id: int | None = None
 
 
-class Source(ABC):
+class Source:
     """Subclass this and call :func:`register`. Instances are copied into Spark tasks."""
 
     period = "day"
     serial = False
 
-    @abstractmethod
     def fetch(self, granule: Granule) -> Iterable[Sheet]:
         """The granule's sheets. Raise ``FileNotFoundError`` if the source has none; other errors leave it pending."""
+        raise NotImplementedError
 
 
 @dataclass(frozen=True)
@@ -94,6 +93,12 @@ def register(name: str, source: Source) -> None:
     REGISTERED[name] = source
 
 
+def find(name: str) -> Source:
+    if name not in REGISTERED:
+        raise LookupError(f"no source is registered as {name!r}")
+    return REGISTERED[name]
+
+
 class Scan(NamedTuple):
     """What a source gave: ``rasters`` like any others, and one row per granule with its ``outcome``."""
 
@@ -111,7 +116,7 @@ def scan(source: Source, wanted: DataFrame, datasets: DataFrame, scratch: Scratc
     Each granule is fetched once, for the box around all that want it. Its outcome is ok, missing or
     error; the sheets of a granule that fails midway are discarded.
     """
-    variables = configured_variables(datasets)
+    started, variables = datetime.now(UTC).replace(tzinfo=None), configured_variables(datasets)
     keyed = wanted.join(variables.select(*VARIABLE, "product"), VARIABLE).withColumn("key", granule_key("obs_date", F.lit(source.period)))
     granules = keyed.groupBy(*VARIABLE, "key").agg(
         *exprs(
@@ -141,7 +146,8 @@ def scan(source: Source, wanted: DataFrame, datasets: DataFrame, scratch: Scratc
     reports = fetched.where("outcome IS NOT NULL").select("key", *VARIABLE, "days", "outcome", "message")
     sheets = fetched.where("outcome IS NULL").join(reports.where("outcome != 'ok'"), ["key", *VARIABLE], "left_anti")
     raster_id = "coalesce(raster_id, xxhash64(dataset_id, key, sheet_no)) AS raster_id"
-    return Scan(sheets.selectExpr(raster_id, *VARIABLE_DAY, "landed_at", *GEOMETRY, "nodata_tag", "pixels"), reports)
+    landed_at = f"coalesce(landed_at, TIMESTAMP_NTZ '{started}' + make_dt_interval(0, 0, 0, sheet_no * 0.000001)) AS landed_at"
+    return Scan(sheets.selectExpr(raster_id, *VARIABLE_DAY, landed_at, *GEOMETRY, "nodata_tag", "pixels"), reports)
 
 
 def _as_raster(sheet: Sheet) -> Record:

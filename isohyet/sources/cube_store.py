@@ -7,10 +7,12 @@ what is already there. :meth:`CubeStore.rechunk` folds the batches into one tabl
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from isohyet import schemas
 from isohyet.operators import cubes, ledger
@@ -69,6 +71,14 @@ class CubeStore:
         """The store that starts from a data folder's cubes and ledgers."""
         return cls(tables.spark, root, tables.cube_stores, tables.cube_cells, tables.ledgers)
 
+    def as_tables(self, tables: Tables) -> Tables:
+        """The same tables with this store's current cubes and ledgers, for queries to run on."""
+        current = copy.copy(tables)
+        current.cube_stores = self.grids().to(StructType.fromDDL(schemas.CUBE_STORES))
+        current.cube_cells = self.cells().to(StructType.fromDDL(schemas.CUBE_CELLS))
+        current.ledgers = self.ledgers()
+        return current
+
     def grids(self) -> DataFrame:
         """The axes and variables of each cube."""
         return self.log.read(GRIDS, self._grids, replace_by=CUBE).drop("batch")

@@ -14,7 +14,11 @@ def save_result(frame: DataFrame, name: str, out_dir: str | None = None) -> Data
         return save(frame, f"{editions.root}/edition-{edition.number}")
 
 
-def read_result(spark: SparkSession, name: str, out_dir: str) -> DataFrame:
-    """The newest complete edition of a saved table."""
+def result_location(spark: SparkSession, name: str, out_dir: str) -> str:
+    """The path of the newest complete edition of a saved table."""
     editions = BatchLog(spark, f"{out_dir}/{name}")
-    return spark.read.parquet(f"{editions.root}/edition-{max(editions.committed())}")
+    return f"{editions.root}/edition-{max(editions.committed())}"
+
+
+def read_result(spark: SparkSession, name: str, out_dir: str) -> DataFrame:
+    return spark.read.parquet(result_location(spark, name, out_dir))

@@ -1,8 +1,12 @@
 """The input tables of one data folder, read with declared schemas."""
 
+from __future__ import annotations
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from isohyet import schemas
+from isohyet.sources.workspace import Folder
 
 
 class _ParquetTable:
@@ -14,7 +18,7 @@ class _ParquetTable:
     def __set_name__(self, owner: type, name: str) -> None:
         self.name = name
 
-    def __get__(self, tables: "Tables", owner: type) -> DataFrame:
+    def __get__(self, tables: Tables, owner: type) -> DataFrame:
         frame = tables.spark.read.schema(self.schema).parquet(f"{tables.folder}/{self.name}.parquet")
         setattr(tables, self.name, frame)
         return frame
@@ -40,6 +44,28 @@ class Tables:
         self.spark = spark
         self.folder = str(folder)
         for name, frame in given.items():
-            if not isinstance(vars(Tables).get(name), _ParquetTable):
+            if name not in self.schemas():
                 raise TypeError(f"unknown table {name!r}")
             setattr(self, name, frame)
+
+    @classmethod
+    def of(cls, spark: SparkSession, data: Data) -> Tables:
+        return data if isinstance(data, Tables) else cls(spark, data)
+
+    @classmethod
+    def schemas(cls) -> dict[str, str]:
+        """Each table's schema by name."""
+        return {name: table.schema for name, table in vars(cls).items() if isinstance(table, _ParquetTable)}
+
+    def create_missing(self) -> list[str]:
+        """Write the tables that the folder lacks, as given or else empty, and return their names."""
+        present = Folder(self.spark, self.folder).names()
+        missing = {name: schema for name, schema in self.schemas().items() if f"{name}.parquet" not in present}
+        for name, schema in missing.items():
+            rows = vars(self).get(name, self.spark.range(0))
+            rows.to(StructType.fromDDL(schema)).write.parquet(f"{self.folder}/{name}.parquet")
+        return list(missing)
+
+
+# A data folder's path, or its tables.
+Data = str | Tables

@@ -12,14 +12,14 @@ from pyspark.sql.types import StructType
 
 from isohyet import schemas
 from isohyet.functions import exprs
-from isohyet.functions.keys import marker_key, tile_key
+from isohyet.functions.keys import MARKER_FOLDER, marker_key, tile_key
 from isohyet.operators import archive, tiling
 from isohyet.operators.layout import keep_highest, spread
 from isohyet.operators.settings import configured_variables, dataset_settings
 from isohyet.schemas import GEOMETRY, TILE, VARIABLE, VARIABLE_DAY
 from isohyet.sources import geotiff
 from isohyet.sources.batches import Batch, BatchLog, Table
-from isohyet.sources.objects import ObjectFolder, write_documents
+from isohyet.sources.objects import ObjectFolder, list_objects, write_documents
 from isohyet.sources.tasks import Record, map_records
 
 LISTING = Table("listing", f"{schemas.ARCHIVE_OBJECTS}, withdrawn BOOLEAN")
@@ -126,9 +126,25 @@ class TileArchive:
         with self.log.batch() as batch:
             batch.append({LISTING: self.write_markers(markers, datasets).withColumn("withdrawn", F.lit(False))})
 
+    def relist(self, datasets: DataFrame) -> None:
+        """Replace the listing with what lies under the root, as when adopting tiles that another tool wrote."""
+        folders = f"explode(array_append(vars.var_name, '{MARKER_FOLDER}')) AS folder"
+        prefixes = datasets.selectExpr("product", "edition", folders).selectExpr("concat_ws('/', product, edition, folder) AS prefix")
+        withdrawn = self.log.read(LISTING, replace_by=["object_key"]).where("withdrawn").drop("batch")
+        found = list_objects(prefixes, self.files).join(withdrawn, "object_key", "left_anti")
+        with self.log.batch() as batch:
+            batch.replace({LISTING: found.unionByName(withdrawn, allowMissingColumns=True)})
+
+    def rasters(self, datasets: DataFrame) -> DataFrame:
+        """The published tiles as day rasters, from which cells or cubes can be made like from any others."""
+        listed = archive.scan_tiles(self.listing(), datasets).selectExpr(
+            *TILE, "object_key", "'uploaded' AS outcome", "xxhash64(object_key) AS raster_id", "modified_at AS landed_at"
+        )
+        return self.read(listed).withColumnRenamed("sentinel", "nodata_tag").to(StructType.fromDDL(schemas.DAY_RASTERS))
+
     def read(self, outcomes: DataFrame) -> DataFrame:
         """Each tile's outcome with the geometry, ``sentinel`` and ``pixels`` in its file; null unless it was uploaded."""
-        files, keep = self.files, [*TILE, "outcome", "raster_id"]
+        files, keep = self.files, [*TILE, "outcome", "raster_id", "landed_at"]
 
         def read(tile: Record) -> Iterator[Record]:
             yield {**tile, **_decode(files.get(tile["object_key"]))} if tile["outcome"] == "uploaded" else tile
