@@ -130,7 +130,7 @@ class Commands:
             catalog_export(self.spark, self._current(), self.request.as_of, self.options.export)
 
     def download(self) -> int:
-        """Download every file that the existing cubes are waiting for."""
+        """Download every file that the existing cubes, or the named scenes, are waiting for."""
         manifest = downloads.download_manifest(*self._backlog_inputs(), self.options.queue_url)
         outcomes = save_result(download(manifest, self._downloads), "download_outcomes", self.root)
         self._show("download", outcomes.groupBy("dataset_id", "outcome").count(), "dataset_id", "outcome")
@@ -208,7 +208,14 @@ class Commands:
         return current
 
     def _backlog_inputs(self) -> tuple:
-        return self.tables.datasets, self.tables.scenes, self._store.grids(), self._store.ledgers(), self.request.as_of
+        """What the download plans take: the named scenes if there are any, and else the existing cubes."""
+        self._check_names()
+        datasets = narrow(self.tables.datasets, self.request)
+        scenes, cubes = self.tables.scenes, self._store.grids()
+        if self.request.scenes or self.options.all_scenes:
+            scenes = self._scenes_to_run()
+            cubes = for_each_setting(scenes.select("scene"), datasets.select("dataset_id"))
+        return datasets, scenes, cubes, self._store.ledgers(), self.request.as_of
 
     def _check_names(self) -> None:
         select_variables(RunRequest(self.request.as_of, self.request.dataset_id, self.request.variables), self.tables.datasets)

@@ -33,7 +33,7 @@ def build_parser() -> ArgumentParser:
         summary = getattr(Commands, name).__doc__
         return commands.add_parser(name, parents=parents, help=summary, description=summary)
 
-    scope, days, source, output = _shared_options()
+    cubes, scope, days, source, output = _shared_options()
     init = command("init")
     init.add_argument("--datasets", required=True, dest="datasets_json", metavar="JSON", help="a list of dataset settings")
     init.add_argument("--scenes", required=True, dest="scenes_json", metavar="JSON", help="a list of scenes")
@@ -46,8 +46,8 @@ def build_parser() -> ArgumentParser:
     command("repair", scope, source).add_argument("--backfill-empty", action="store_true", help="also fill series without data")
     command("verify", scope, output)
     command("catalog", scope).add_argument("--export", metavar="DIR", help="also publish it as CSV and JSON")
-    command("download").add_argument("--queue-url", help="where to send the queued service's requests")
-    command("decode")
+    command("download", cubes).add_argument("--queue-url", help="where to send the queued service's requests")
+    command("decode", cubes)
     command("ingest").add_argument("source_kind", choices=DECODERS)
     command("rechunk").add_argument("--block", type=block_size, action="append", default=[], metavar="DATASET=DAYS,LATS,LONS")
     command("relist")
@@ -64,11 +64,12 @@ def build_parser() -> ArgumentParser:
 
 def _shared_options() -> list[ArgumentParser]:
     """Groups of options whose destinations are the fields of a run request."""
-    scope, days, source, output = groups = [ArgumentParser(add_help=False) for _ in range(4)]
-    scope.add_argument("-d", "--dataset", dest="dataset_id")
+    cubes, days, source, output = (ArgumentParser(add_help=False) for _ in range(4))
+    cubes.add_argument("-d", "--dataset", dest="dataset_id")
+    cubes.add_argument("-x", "--scene", action="append", default=[], dest="scenes")
+    cubes.add_argument("--all-scenes", action="store_true", help="every scene, whether or not it has a cube yet")
+    scope = ArgumentParser(add_help=False, parents=[cubes])
     scope.add_argument("-v", "--variable", action="append", default=[], dest="variables", help="default: all")
-    scope.add_argument("-x", "--scene", action="append", default=[], dest="scenes")
-    scope.add_argument("--all-scenes", action="store_true", help="let a run create a cube for every scene")
     days.add_argument("-s", "--start", type=date.fromisoformat, dest="first_day", help="default: the last day")
     days.add_argument("-e", "--end", type=date.fromisoformat, dest="final_day", help="default: the last published day")
     days.add_argument("--from-start", action="store_true", help="start on the dataset's first day")
@@ -77,4 +78,4 @@ def _shared_options() -> list[ArgumentParser]:
     source.add_argument("--retry-missing", action="store_true", help="ask again for days that the source lacked")
     output.add_argument("--format", choices=["cube", "tiles"], default="cube")
     output.add_argument("--bbox", type=float, nargs=4, metavar=("W", "S", "E", "N"), help="for tiles; default: the globe")
-    return groups
+    return [cubes, scope, days, source, output]

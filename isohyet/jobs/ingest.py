@@ -19,8 +19,8 @@ from isohyet.jobs.feeds import Demand, FieldFeed, SliceDelivery, deliver_cells,
 from isohyet.operators import cubes, ledger
 from isohyet.operators.fetches import ANSWERED, NOT_FOUND
 from isohyet.operators.layout import keep_highest
-from isohyet.operators.rasters import cells_on_axes, with_sentinel
-from isohyet.operators.settings import configured_variables, scene_boxes
+from isohyet.operators.rasters import cells_on_axes
+from isohyet.operators.settings import configured_variables, dataset_settings, scene_boxes
 from isohyet.operators.spatial import crop_centres
 from isohyet.schemas import CELL, CUBE, SERIES, SLICE, VARIABLE, VARIABLE_DAY
 from isohyet.sources import geotiff, netcdf
@@ -35,7 +35,7 @@ QUEUE_PX_DEG = 0.25
 # One row per file and day it speaks for. ``status`` is written (it has pixels), missing, or unreadable with a ``reason``.
 DECODED = """
     dataset_id STRING, scene STRING, var_name STRING, obs_date DATE, origin_id BIGINT, landed_at TIMESTAMP_NTZ,
-    status STRING, reason STRING, lats ARRAY<DOUBLE>, lons ARRAY<DOUBLE>, nodata_tag DOUBLE, pixels ARRAY<FLOAT>
+    status STRING, reason STRING, lats ARRAY<DOUBLE>, lons ARRAY<DOUBLE>, sentinel FLOAT, pixels ARRAY<FLOAT>
 """
 
 
@@ -47,23 +47,23 @@ class DailyMaps(NamedTuple):
     lons: np.ndarray
     dy: float
     dx: float
-    nodata_tag: float | None = None
+    sentinel: float | None = None
 
 
-# Reads a file's bytes, given the days that were asked for. Raises ValueError if it cannot read them whole.
-Decoder = Callable[[bytes, list[date]], DailyMaps]
+# Reads a file's bytes, given the days asked for and the configured sentinel. Raises ValueError unless they are whole.
+Decoder = Callable[[bytes, list[date], float | None], DailyMaps]
 
 
-def read_geotiff(content: bytes, asked_days: list[date]) -> DailyMaps:
+def read_geotiff(content: bytes, asked_days: list[date], nodata: float | None) -> DailyMaps:
     """A daily file, which holds the first day asked for."""
     image = geotiff.decode(content)
     rows, columns = (np.arange(length) + 0.5 for length in image.values.shape)
     lats, lons = image.north - rows * image.dy, image.west + columns * image.dx
-    return DailyMaps({asked_days[0]: image.values}, lats, lons, image.dy, image.dx, image.nodata)
+    return DailyMaps({asked_days[0]: image.values}, lats, lons, image.dy, image.dx, image.nodata if nodata is None else nodata)
 
 
-def read_netcdf(content: bytes, asked_days: list[date]) -> DailyMaps:
-    """A monthly answer from the queue, which may hold more or fewer days than were asked for."""
+def read_netcdf(content: bytes, asked_days: list[date], nodata: float | None) -> DailyMaps:
+    """A monthly answer from the queue, which may hold more or fewer days than were asked for and has no sentinel."""
     field = netcdf.decode(content)
     maps = {day: field.values[field.days.index(day)] if day in field.days else None for day in asked_days}
     lons = field.lons - np.floor((field.lons + 180) / 360) * 360
@@ -83,7 +83,7 @@ def _overlapping(centres: np.ndarray, size: float, low: float, high: float) -> n
 def _clip(file: DailyMaps, box: Record) -> Iterator[Record]:
     rows = _overlapping(file.lats, file.dy, box["south"], box["north"])[::-1]
     columns = _overlapping(file.lons, file.dx, box["west"], box["east"])
-    window = {"lats": file.lats[rows], "lons": file.lons[columns], "nodata_tag": file.nodata_tag}
+    window = {"lats": file.lats[rows], "lons": file.lons[columns], "sentinel": file.sentinel}
     for day, values in file.maps.items():
         if values is None:
             yield {"obs_date": day, "status": "missing"}
@@ -101,7 +101,7 @@ def decode_downloads(fetches: DataFrame, datasets: DataFrame, scenes: DataFrame,
         try:
             if file["outcome"] != "ok":
                 raise ValueError(file["reason"])
-            return _clip(decoder(staging.get(file["object_key"]), file["asked_days"]), file["box"])
+            return _clip(decoder(staging.get(file["object_key"]), file["asked_days"], file["nodata"]), file["box"])
         except ValueError as error:
             return [{"obs_date": file["asked_days"][0], "status": "unreadable", "reason": str(error)}]
 
@@ -109,8 +109,9 @@ def decode_downloads(fetches: DataFrame, datasets: DataFrame, scenes: DataFrame,
         origin = {**file, "origin_id": file["fetch_id"], "landed_at": file["finished_at"]}
         return ({**origin, **piece} for piece in slices_of(file))
 
-    staged = stage(answered, datasets, staging, keep=[*SERIES, "asked_days", "finished_at", "box"])
-    return with_sentinel(map_records(staged, read, DECODED), datasets)
+    configured = answered.join(dataset_settings(datasets, "nodata"), "dataset_id")
+    staged = stage(configured, datasets, staging, keep=[*SERIES, "asked_days", "finished_at", "box", "nodata"])
+    return map_records(staged, read, DECODED)
 
 
 def _latest_slices(decoded: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from isohyet.session import build_session
+from isohyet.sources.batches import Batch, Table
 from isohyet.sources.tables import Tables
 from tests.builders import frame
 
@@ -43,3 +46,23 @@ def tables(spark, tmp_path):
         return Tables(spark, tmp_path / "unused", **frames, **rows)
 
     return make
+
+
+@pytest.fixture
+def stop_before(monkeypatch):
+    """A context in which a job is stopped as it is about to write a table, once it has done so ``after`` times."""
+
+    @contextmanager
+    def stopping(table: Table, after: int = 0):
+        append, writes = Batch.append, count()
+
+        def append_or_stop(batch, changes):
+            if table in changes and next(writes) == after:
+                raise InterruptedError("stopped by the test")
+            append(batch, changes)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Batch, "append", append_or_stop)
+            yield
+
+    return stopping
