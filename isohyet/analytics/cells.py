@@ -36,7 +36,9 @@ def side_by_side(rows: DataFrame, keys: list[str], **sides: Column) -> DataFrame
 
     This pairs series with one scan and one shuffle, where a join would take two of each.
     """
-    paired = rows.groupBy(*keys).agg(*(F.max(F.when(chosen, F.col("val"))).alias(name) for name, chosen in sides.items()))
+    paired = rows.groupBy(*keys).agg(
+        *(F.max(F.when(chosen, F.col("val"))).alias(name) for name, chosen in sides.items())
+    )
     return paired.dropna(subset=list(sides))
 
 

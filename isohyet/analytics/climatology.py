@@ -24,7 +24,11 @@ def monthly_irradiation(solar: DataFrame) -> DataFrame:
 
 def monthly_means(cells: DataFrame, keys: list[str]) -> DataFrame:
     """``month_mean`` and ``n_days`` per ``keys`` and month with enough data."""
-    months = cells.where(has_data()).groupBy(*keys, month_start()).agg(*exprs("int(count(*)) AS n_days", "avg(val) AS month_mean"))
+    months = (
+        cells.where(has_data())
+        .groupBy(*keys, month_start())
+        .agg(*exprs("int(count(*)) AS n_days", "avg(val) AS month_mean"))
+    )
     return months.where(f"n_days >= {MIN_DAYS_PER_MONTH}")
 
 
@@ -46,6 +50,10 @@ def region_index(values: DataFrame) -> DataFrame:
     kept = months.where(f"n_days >= {MIN_DAYS_PER_MONTH}").drop("n_days").repartition("scene")
     same_month = Window.partitionBy("scene", F.month("month_start"))
     anomaly = F.when(F.count("*").over(same_month) > 1, F.col("area_mean") - F.avg("area_mean").over(same_month))
-    season = Window.partitionBy("scene").orderBy(F.expr("year(month_start) * 12 + month(month_start)")).rangeBetween(-1, 1)
+    season = (
+        Window.partitionBy("scene")
+        .orderBy(F.expr("year(month_start) * 12 + month(month_start)"))
+        .rangeBetween(-1, 1)
+    )
     running = F.when(F.count("anomaly").over(season) == 3, F.avg("anomaly").over(season))
     return kept.withColumn("anomaly", anomaly).withColumn("running_anomaly", running)

@@ -21,7 +21,9 @@ _LARGE_SHAPE = 1e6
 
 def fit_pools(months: DataFrame) -> DataFrame:
     """Per scene and calendar month: the share of dry months, and a gamma distribution fitted by moments to the rest."""
-    pools = months.selectExpr("*", "IF(month_mean > 0, month_mean, NULL) AS wet").groupBy("scene", F.expr("month(month_start) AS month_no"))
+    pools = months.selectExpr("*", "IF(month_mean > 0, month_mean, NULL) AS wet").groupBy(
+        "scene", F.expr("month(month_start) AS month_no")
+    )
     moments = pools.agg(
         *exprs(
             f"max(year(month_start)) - min(year(month_start)) + 1 >= {MIN_YEARS} AS has_years",

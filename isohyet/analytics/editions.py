@@ -46,7 +46,9 @@ def score_correction(model: DataFrame, pairs: DataFrame, since: date) -> DataFra
         *PLACE, "new - old AS raw", "new - greatest(intercept + slope * old, 0) AS corrected"
     )
     scores = errors.groupBy(*PLACE).agg(
-        *exprs("count(*) AS n_test", "sqrt(avg(raw * raw)) AS raw_rmse", "sqrt(avg(corrected * corrected)) AS model_rmse")
+        *exprs(
+            "count(*) AS n_test", "sqrt(avg(raw * raw)) AS raw_rmse", "sqrt(avg(corrected * corrected)) AS model_rmse"
+        )
     )
     return model.join(scores, PLACE, "left").selectExpr(
         *PLACE, "n_train", "coalesce(n_test, 0) AS n_test", "slope", "intercept", "raw_rmse", "model_rmse"

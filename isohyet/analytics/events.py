@@ -37,15 +37,24 @@ def _ix(slot: str) -> str:
 
 
 def trace_events(
-    rain: DataFrame, grids: DataFrame, scratch: Scratch, heavy_mm: float = 10.0, block_side: int = 64, block_slots: int = 1 << 18
+    rain: DataFrame,
+    grids: DataFrame,
+    scratch: Scratch,
+    heavy_mm: float = 10.0,
+    block_side: int = 64,
+    block_slots: int = 1 << 18,
 ) -> DataFrame:
     """One row per event: a largest set of heavy slots linked along the axes or from one day to the next."""
     block_days = f"greatest({block_slots} DIV (least(size(lats), {block_side}) * least(size(lons), {block_side})), 1)"
-    heavy = with_positions(rain.where(F.col("val") >= heavy_mm), grids).join(grids.selectExpr(*CUBE, f"{block_days} AS block_days"), CUBE)
+    heavy = with_positions(rain.where(F.col("val") >= heavy_mm), grids).join(
+        grids.selectExpr(*CUBE, f"{block_days} AS block_days"), CUBE
+    )
     block = exprs("floor(unix_date(obs_date) / block_days)", f"iy DIV {block_side}", f"ix DIV {block_side}")
     slot = f"unix_date(obs_date) * {DAY}L + iy * {ROW}L + ix AS slot"
     blocks = heavy.groupBy(*CUBE, "block_days", *block).agg(F.expr(f"collect_list(struct({slot}, val)) AS heavy"))
-    schema = "dataset_id STRING, scene STRING, block_days BIGINT, slot ARRAY<BIGINT>, val ARRAY<FLOAT>, part ARRAY<BIGINT>"
+    schema = """
+        dataset_id STRING, scene STRING, block_days BIGINT, slot ARRAY<BIGINT>, val ARRAY<FLOAT>, part ARRAY<BIGINT>
+    """
     labelled = map_records(blocks.selectExpr(*CUBE, "block_days", "heavy.slot", "heavy.val"), _label_block, schema)
     slots = scratch.keep(labelled.selectExpr(*CUBE, "block_days", "inline(arrays_zip(slot, val, part))"))
 

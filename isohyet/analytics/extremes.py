@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from isohyet.analytics.cells import PLACE, WET_DAY_MM
@@ -10,9 +10,19 @@ from isohyet.functions import exprs
 
 EULER_GAMMA = 0.5772156649
 
+_HASHED_PLACE = ["cell_hash", *PLACE]
 
-def _in_order() -> Window:
-    return Window.partitionBy(*PLACE).orderBy("obs_date")
+
+def _by_cell(values: DataFrame) -> DataFrame:
+    """Shuffle once, by a hash of the cell.
+
+    Spark would shuffle again between steps that are keyed on the coordinates, because they are floating point.
+    """
+    return values.withColumn("cell_hash", F.xxhash64(*PLACE)).repartition("cell_hash")
+
+
+def _in_order() -> WindowSpec:
+    return Window.partitionBy(*_HASHED_PLACE).orderBy("obs_date")
 
 
 def _with_run(days: DataFrame) -> DataFrame:
@@ -24,8 +34,8 @@ def rain_extremes(rain: DataFrame) -> DataFrame:
     """Per cell and year: wet days, total, wettest day, and wettest five unbroken days ending in that year."""
     earlier = [F.lag("val", back).over(_in_order()) for back in range(1, 5)]
     unbroken = F.lag("obs_date", 4).over(_in_order()) == F.date_sub("obs_date", 4)
-    days = rain.withColumn("five_days", F.when(unbroken, sum(earlier, F.col("val").cast("double"))))
-    return days.groupBy(*PLACE, F.expr("year(obs_date) AS obs_year")).agg(
+    days = _by_cell(rain).withColumn("five_days", F.when(unbroken, sum(earlier, F.col("val").cast("double"))))
+    years = days.groupBy(*_HASHED_PLACE, F.expr("year(obs_date) AS obs_year")).agg(
         *exprs(
             "int(count(*)) AS n_days",
             f"int(count_if(val >= {WET_DAY_MM}D)) AS wet_days",
@@ -34,13 +44,14 @@ def rain_extremes(rain: DataFrame) -> DataFrame:
             "max(five_days) AS max_5day",
         )
     )
+    return years.drop("cell_hash")
 
 
 def dry_spells(rain: DataFrame, min_days: int = 7) -> DataFrame:
     """Every run of at least ``min_days`` dry days. A day without data ends a spell, but not by rain."""
     next_is_known = F.lead("obs_date").over(_in_order()).eqNullSafe(F.date_add("obs_date", 1))
-    dry = rain.withColumn("next_is_known", next_is_known).where(f"val < {WET_DAY_MM}D")
-    spells = _with_run(dry).groupBy(*PLACE, "run").agg(
+    dry = _by_cell(rain).withColumn("next_is_known", next_is_known).where(f"val < {WET_DAY_MM}D")
+    spells = _with_run(dry).groupBy(*_HASHED_PLACE, "run").agg(
         *exprs(
             "min(obs_date) AS spell_start",
             "max(obs_date) AS spell_end",
@@ -48,7 +59,7 @@ def dry_spells(rain: DataFrame, min_days: int = 7) -> DataFrame:
             "bool_and(next_is_known) AS ended_by_rain",
         )
     )
-    return spells.where(f"n_days >= {min_days}").drop("run")
+    return spells.where(f"n_days >= {min_days}").drop("cell_hash", "run")
 
 
 def heat_waves(temperature: DataFrame, min_days: int = 3, percentile: int = 90, min_history: int = 365) -> DataFrame:
@@ -58,7 +69,7 @@ def heat_waves(temperature: DataFrame, min_days: int = 3, percentile: int = 90,
         "*", f"element_at(sort_array(days.val), int((size(days) * {percentile} + 99) DIV 100)) AS hot_limit"
     )
     hot = limits.selectExpr(*PLACE, "hot_limit", "inline(days)").where("val > hot_limit")
-    waves = _with_run(hot).groupBy(*PLACE, "run").agg(
+    waves = _with_run(_by_cell(hot)).groupBy(*_HASHED_PLACE, "run").agg(
         *exprs(
             "min(obs_date) AS wave_start",
             "int(count(*)) AS n_days",
@@ -67,14 +78,20 @@ def heat_waves(temperature: DataFrame, min_days: int = 3, percentile: int = 90,
             "sum(double(val) - hot_limit) AS degree_days",
         )
     )
-    return waves.where(f"n_days >= {min_days}").drop("run")
+    return waves.where(f"n_days >= {min_days}").drop("cell_hash", "run")
 
 
-def return_levels(rain: DataFrame, periods: tuple[int, ...] = (10, 50), min_days: int = 300, min_years: int = 3) -> DataFrame:
+def return_levels(
+    rain: DataFrame, periods: tuple[int, ...] = (10, 50), min_days: int = 300, min_years: int = 3
+) -> DataFrame:
     """Fit a Gumbel distribution by moments to each cell's yearly wettest days, and give the level for each period."""
     years = rain.groupBy(*PLACE, F.year("obs_date")).agg(*exprs("count(*) AS n_days", "max(val) AS wettest"))
     fitted = years.where(f"n_days >= {min_days}").groupBy(*PLACE).agg(
-        *exprs("int(count(*)) AS n_years", "avg(wettest) AS mean", f"stddev_samp(wettest) * {math.sqrt(6) / math.pi}D AS scale_mm")
+        *exprs(
+            "int(count(*)) AS n_years",
+            "avg(wettest) AS mean",
+            f"stddev_samp(wettest) * {math.sqrt(6) / math.pi}D AS scale_mm",
+        )
     )
     levels = (f"location_mm + scale_mm * {-math.log(-math.log(1 - 1 / years))}D AS level_{years}y" for years in periods)
     return fitted.where(f"n_years >= {min_years}").selectExpr(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from isohyet.operators.cubes import with_positions
 from isohyet.operators.layout import spread
-from isohyet.schemas import CUBE, SLICE
+from isohyet.schemas import CUBE, SERIES, SLICE
 from isohyet.sources.tasks import Record, map_records
 from isohyet.sources.workspace import Scratch
 
@@ -24,7 +24,9 @@ _FILLED = """
 """
 
 
-def fill_open_cells(values: DataFrame, grids: DataFrame, scratch: Scratch, block_side: int = 256, margin: int = 64) -> DataFrame:
+def fill_open_cells(
+    values: DataFrame, grids: DataFrame, scratch: Scratch, block_side: int = 256, margin: int = 64
+) -> DataFrame:
     """One row per cell filled, with its ``ring`` and the mean ``val`` of its neighbours in the ring before.
 
     ``values`` are rows with data, and ``grids`` their cubes.
@@ -40,7 +42,9 @@ def fill_open_cells(values: DataFrame, grids: DataFrame, scratch: Scratch, block
         passes.append(filled if rings_done >= most_rings else scratch.keep(filled))
         if rings_done >= most_rings or passes[-1].where(f"ring = {rings_done}").isEmpty():
             break
-        seeds = passes[-1].where(f"ring >= {rings_done - 1}").withColumn("val", F.expr(f"IF(ring = {rings_done}, val, double('NaN'))"))
+        seeds = passes[-1].where(f"ring >= {rings_done - 1}").withColumn(
+            "val", F.expr(f"IF(ring = {rings_done}, val, double('NaN'))")
+        )
     placed = reduce(DataFrame.unionByName, passes).join(grids, CUBE)
     return placed.selectExpr(*SLICE, "lats[iy] AS lat", "lons[ix] AS lon", "ring", "val")
 
@@ -53,11 +57,19 @@ def _fill_pass(seeds: DataFrame, side: int, margin: int) -> DataFrame:
     def seen(corner: str, length: str) -> str:
         return f"(least({corner} + {side + margin}, {length}) - greatest({corner} - {margin}, 0))"
 
-    block = [*SLICE, "n_lats", "n_lons", "top", "left"]
-    copies = seeds.selectExpr("*", f"{blocks_seeing('iy', 'n_lats')} AS top").selectExpr("*", f"{blocks_seeing('ix', 'n_lons')} AS left")
-    patches = spread(copies, *block).groupBy(*block).agg(F.expr("collect_list(struct(iy, ix, double(val) AS val)) AS seeds"))
+    block = ["obs_date", "top", "left", *SERIES, "n_lats", "n_lons"]
+    copies = seeds.selectExpr("*", f"{blocks_seeing('iy', 'n_lats')} AS top").selectExpr(
+        "*", f"{blocks_seeing('ix', 'n_lons')} AS left"
+    )
+    patches = (
+        spread(copies, *block)
+        .groupBy(*block)
+        .agg(F.expr("collect_list(struct(iy, ix, double(val) AS val)) AS seeds"))
+    )
     with_holes = patches.where(f"size(seeds) < {seen('top', 'n_lats')} * {seen('left', 'n_lons')}")
-    filled = map_records(with_holes.selectExpr(*block, "seeds.iy", "seeds.ix", "seeds.val"), partial(_fill_block, side, margin), _FILLED)
+    filled = map_records(
+        with_holes.selectExpr(*block, "seeds.iy", "seeds.ix", "seeds.val"), partial(_fill_block, side, margin), _FILLED
+    )
     return filled.selectExpr(*SLICE, "n_lats", "n_lons", "inline(arrays_zip(iy, ix, ring, val))")
 
 

@@ -18,7 +18,11 @@ AREA_MEAN = "try_divide(sum(val * cos(radians(lat))), sum(cos(radians(lat))) FIL
 
 def day_map(cells: DataFrame, scenes: DataFrame, day: date) -> DataFrame:
     """One day of every variable with each cell once. Among overlapping scenes data wins, and then scene order."""
-    rows = time_slice(cells, day, day).withColumn("val", nan_to_null()).join(scenes.select("scene", "scene_num"), "scene")
+    rows = (
+        time_slice(cells, day, day)
+        .withColumn("val", nan_to_null())
+        .join(scenes.select("scene", "scene_num"), "scene")
+    )
     chosen = rows.groupBy(*VARIABLE, *CELL).agg(
         *exprs("min(struct(val IS NULL, scene_num, scene, val)) AS winner", "count(*) AS n_scenes")
     )
@@ -30,16 +34,28 @@ def scene_means(cells: DataFrame) -> DataFrame:
     return (
         cells.withColumn("val", nan_to_null())
         .groupBy(*SLICE)
-        .agg(*exprs("count(*) AS n_cells", "count(val) AS n_valid", f"{AREA_MEAN} AS area_mean", "min(val) AS val_min", "max(val) AS val_max"))
+        .agg(
+            *exprs(
+                "count(*) AS n_cells",
+                "count(val) AS n_valid",
+                f"{AREA_MEAN} AS area_mean",
+                "min(val) AS val_min",
+                "max(val) AS val_max",
+            )
+        )
     )
 
 
 def wind(cells: DataFrame, eastward: str, northward: str) -> DataFrame:
     """Speed, and the direction the wind comes from in degrees clockwise from north, where both components have data."""
     name, keys = F.col("var_name"), [*CUBE, "obs_date", *CELL]
-    vectors = side_by_side(cells.where(name.isin(eastward, northward) & has_data()), keys, u=name == eastward, v=name == northward)
+    vectors = side_by_side(
+        cells.where(name.isin(eastward, northward) & has_data()), keys, u=name == eastward, v=name == northward
+    )
     return vectors.selectExpr(
-        *keys, "sqrt(double(u) * u + double(v) * v) AS speed", "IF(speed > 0, (degrees(atan2(-u, -v)) + 360) % 360, NULL) AS from_deg"
+        *keys,
+        "sqrt(double(u) * u + double(v) * v) AS speed",
+        "IF(speed > 0, (degrees(atan2(-u, -v)) + 360) % 360, NULL) AS from_deg",
     )
 
 
@@ -52,7 +68,9 @@ def regrid(cells: DataFrame, grids: DataFrame, fine: Variable, coarse: Variable)
     coarse_axes = grids.where(F.col("dataset_id") == coarse.dataset_id)
     moved = values_of(cells, fine)
     for name, axis in (("lat", "lats"), ("lon", "lons")):
-        entries = fine_axes.select("scene", F.explode(axis).alias(name)).join(coarse_axes.select("scene", axis), "scene")
+        entries = fine_axes.select("scene", F.explode(axis).alias(name)).join(
+            coarse_axes.select("scene", axis), "scene"
+        )
         targets = entries.select("scene", name, nearest_on_axis(axis, name).alias("target"))
         moved = moved.join(targets, ["scene", name]).drop(name).withColumnRenamed("target", name)
     slot = ["scene", "obs_date", *CELL]

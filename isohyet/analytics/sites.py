@@ -21,20 +21,30 @@ from isohyet.schemas import CELL, CUBE, MIRROR_FIELD, SERIES, VARIABLE, VARIABLE
 
 SALTS = 256
 
-_SALTED_CELL = [*SERIES, *CELL, "salt"]
+# Up to this many sites, their cells become constant filters, with which the scan skips all other blocks.
+FEW_SITES = 10
+
+# Whole numbers stand for the coordinates, so that one shuffle serves every later step.
+_SALTED_CELL = ["salt", "cell_no", *SERIES]
 _IN_PERIOD = "obs_date BETWEEN coalesce(first_day, obs_date) AND coalesce(final_day, obs_date)"
 
 
 def snap_to_axes(sites: DataFrame) -> DataFrame:
-    """Move each site that has coordinates to the nearest of the row's ``lats`` and ``lons``, and add its ``salt``."""
+    """Move each site that has coordinates to the nearest of the row's ``lats`` and ``lons``, and salt it."""
     moved = {"lat": nearest_on_axis("lats", "lat"), "lon": nearest_on_axis("lons", "lon")}
-    salted = {"salt": F.expr(f"pmod(hash(site_id), {SALTS})")}
-    return sites.dropna(subset=CELL).withColumns(moved | salted).drop("lats", "lons")
+    cell_no = "array_position(lats, lat) * size(lons) + array_position(lons, lon) AS cell_no"
+    snapped = sites.dropna(subset=CELL).withColumns(moved)
+    return snapped.selectExpr("* EXCEPT (lats, lons)", cell_no, f"pmod(hash(site_id), {SALTS}) AS salt")
 
 
 def _values_read_by(located: DataFrame, cells: DataFrame, n_sites: int) -> DataFrame:
-    wanted = broadcast_if_few(located.select(*_SALTED_CELL).distinct(), at_most=n_sites)
-    return spread(cells.where(has_data()).select(*SERIES, *CELL, "obs_date", "val").join(wanted, [*SERIES, *CELL]), *_SALTED_CELL)
+    keys = [*SERIES, *CELL]
+    if n_sites <= FEW_SITES:
+        for name, values in located.agg(*(F.collect_set(key).alias(key) for key in keys)).first().asDict().items():
+            cells = cells.where(F.col(name).isin(values))
+    wanted = broadcast_if_few(located.select(*_SALTED_CELL, *CELL).distinct(), at_most=n_sites)
+    values = cells.where(has_data()).join(wanted, keys).select(*_SALTED_CELL, "obs_date", "val")
+    return spread(values, *_SALTED_CELL)
 
 
 def point_series(sites: DataFrame, grids: DataFrame, cells: DataFrame) -> DataFrame:
@@ -81,7 +91,11 @@ def trigger_history(sites: DataFrame, grids: DataFrame, cells: DataFrame) -> Dat
     located = _with_threshold(sites, grids)
     by_day = Window.partitionBy(*_SALTED_CELL).orderBy("obs_date")
     day_before = F.when(F.lag("obs_date").over(by_day) == F.date_sub("obs_date", 1), F.lag("val").over(by_day))
-    days = _values_read_by(located, cells, sites.count()).withColumn("day_before", day_before).join(located, _SALTED_CELL)
+    days = (
+        _values_read_by(located, cells, sites.count())
+        .withColumn("day_before", day_before)
+        .join(located, _SALTED_CELL)
+    )
     years = days.groupBy("site_id", F.expr("year(obs_date) AS obs_year")).agg(
         *exprs(
             "count(*) AS n_days",
@@ -89,12 +103,18 @@ def trigger_history(sites: DataFrame, grids: DataFrame, cells: DataFrame) -> Dat
             "count_if(val > threshold AND (day_before > threshold) IS NOT TRUE) AS n_events",
         )
     )
-    return years.selectExpr("*", "row_number() OVER (PARTITION BY site_id ORDER BY n_triggers DESC, obs_year) AS year_rank")
+    return years.selectExpr(
+        "*", "row_number() OVER (PARTITION BY site_id ORDER BY n_triggers DESC, obs_year) AS year_rank"
+    )
 
 
 def totals_from_hourly(sites: DataFrame, datasets: DataFrame, scenes: DataFrame, fields: DataFrame) -> DataFrame:
     """Daily sums at each site straight from hourly accumulations, at the nearest cell within its scene."""
-    summed = configured_variables(datasets).where("hourly_statistic = 'sum'").selectExpr(*VARIABLE, "hourly_field AS field_name")
+    summed = (
+        configured_variables(datasets)
+        .where("hourly_statistic = 'sum'")
+        .selectExpr(*VARIABLE, "hourly_field AS field_name")
+    )
     hourly = daily.mirror_rows(fields, "hourly").join(summed, MIRROR_FIELD, "left_semi")
     field_cell = [*MIRROR_FIELD, *CELL]
     in_scenes = cells_in_boxes(hourly.select(*field_cell).distinct(), scene_boxes(scenes))
@@ -111,7 +131,7 @@ def totals_from_hourly(sites: DataFrame, datasets: DataFrame, scenes: DataFrame,
 
 
 def threshold_alerts(rasters: DataFrame, datasets: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each site and sound raster whose pixel at the site is above the threshold. A pixel owns its south and west edges."""
+    """Each site and sound raster whose pixel there is above the threshold. A pixel owns its south and west edges."""
     watching = sites.dropna(subset=[*CELL, "threshold"]).drop("scene")
     sheets = with_sentinel(rasters.where(IS_SOUND), datasets)
     near = sheets_near_boxes(sheets, raster_extent(), watching, Box.footprint(px_deg=1e-6), on=VARIABLE)
@@ -120,6 +140,8 @@ def threshold_alerts(rasters: DataFrame, datasets: DataFrame, sites: DataFrame)
         f"ceil((north - lat) / px_deg - {EDGE_TOLERANCE}) - 1 AS r",
         f"floor((lon - west) / px_deg + {EDGE_TOLERANCE}) AS c",
     )
-    pixel = F.expr("IF(r BETWEEN 0 AND n_rows - 1 AND c BETWEEN 0 AND n_cols - 1, get(pixels, int(r * n_cols + c)), NULL)")
+    pixel = F.expr(
+        "IF(r BETWEEN 0 AND n_rows - 1 AND c BETWEEN 0 AND n_cols - 1, get(pixels, int(r * n_cols + c)), NULL)"
+    )
     alerts = placed.withColumn("val", mask_nodata(pixel)).where("val > threshold")
     return alerts.select("site_id", "raster_id", *VARIABLE_DAY, "val").distinct()

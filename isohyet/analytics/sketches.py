@@ -21,14 +21,21 @@ HLL_BITS = 15
 def cell_quantiles(cells: DataFrame) -> DataFrame:
     """The median and the 90th and 99th percentile of each cell's history, each one of the cell's own values."""
     histories = cells.where(has_data()).groupBy(*SERIES, *CELL)
-    estimated = histories.agg(*exprs("count(*) AS n_days", f"percentile_approx(val, array(0.5, 0.9, 0.99), {CELL_ACCURACY}) AS p"))
+    estimated = histories.agg(
+        *exprs("count(*) AS n_days", f"percentile_approx(val, array(0.5, 0.9, 0.99), {CELL_ACCURACY}) AS p")
+    )
     return estimated.selectExpr("* EXCEPT (p)", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99")
 
 
 def monthly_summaries(cells: DataFrame) -> DataFrame:
     """Per series and month: exact count and extremes, and a ``sketch`` that can be merged with any other."""
     return cells.where(has_data()).groupBy(*SERIES, month_start()).agg(
-        *exprs("count(*) AS n_values", "min(val) AS val_min", "max(val) AS val_max", f"kll_sketch_agg_float(val, {KLL_WIDTH}) AS sketch")
+        *exprs(
+            "count(*) AS n_values",
+            "min(val) AS val_min",
+            "max(val) AS val_max",
+            f"kll_sketch_agg_float(val, {KLL_WIDTH}) AS sketch",
+        )
     )
 
 
@@ -50,12 +57,16 @@ def value_profiles(summaries: DataFrame) -> DataFrame:
     )
 
 
+def _estimate_distinct(columns: str) -> str:
+    return f"least(count(*), hll_sketch_estimate(hll_sketch_agg(xxhash64({columns}), {HLL_BITS})))"
+
+
 def distinct_coverage(cells: DataFrame) -> DataFrame:
     """Per variable and year: the values stored, and about how many distinct cells and cell-days they cover."""
     return cells.where(has_data()).groupBy(*VARIABLE, F.expr("year(obs_date) AS obs_year")).agg(
         *exprs(
             "count(*) AS n_values",
-            f"hll_sketch_estimate(hll_sketch_agg(xxhash64(lat, lon), {HLL_BITS})) AS distinct_cells",
-            f"least(count(*), hll_sketch_estimate(hll_sketch_agg(xxhash64(obs_date, lat, lon), {HLL_BITS}))) AS distinct_cell_days",
+            f"{_estimate_distinct('lat, lon')} AS distinct_cells",
+            f"{_estimate_distinct('obs_date, lat, lon')} AS distinct_cell_days",
         )
     )

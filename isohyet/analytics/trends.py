@@ -14,10 +14,10 @@ _PREDICTORS = ("t", "c", "s")
 
 
 def fit_seasonal_trend(values: DataFrame, origin: date, min_days: int = 730) -> DataFrame:
-    """Least squares for ``base_val + trend_per_year·t + cos_term·cos(2πt) + sin_term·sin(2πt)``, t in years from ``origin``.
+    """Fit ``base_val + trend_per_year·t + cos_term·cos(2πt) + sin_term·sin(2πt)``, t in years from ``origin``.
 
-    One aggregation gathers each cell's means and covariances, from which the coefficients and the ``rmse``
-    follow in closed form. No history is ever collected, and the values are read only once.
+    One aggregation gathers each cell's means and covariances, from which the least-squares fit and its
+    ``rmse`` follow in closed form. No history is ever collected, and the values are read only once.
     """
     keys, terms = [*SERIES, *CELL], (*_PREDICTORS, "y")
     samples = _with_predictors(values, origin).selectExpr(*keys, *_PREDICTORS, "double(val) AS y")
@@ -26,7 +26,10 @@ def fit_seasonal_trend(values: DataFrame, origin: date, min_days: int = 730) ->
         *exprs(*(f"covar_pop({a}, {b}) AS {_covariance(a, b)}" for a, b in combinations_with_replacement(terms, 2))),
     )
     solved = moments.where(f"n_days >= {min_days}").selectExpr(
-        "*", f"{_coefficient('t')} AS trend_per_year", f"{_coefficient('c')} AS cos_term", f"{_coefficient('s')} AS sin_term"
+        "*",
+        f"{_coefficient('t')} AS trend_per_year",
+        f"{_coefficient('c')} AS cos_term",
+        f"{_coefficient('s')} AS sin_term",
     )
     return solved.selectExpr(
         *keys,

@@ -21,7 +21,11 @@ TOLERANCE = 1e-3
 def yearly_profiles(rain: DataFrame) -> DataFrame:
     """The ``profile`` of each cell with data in every calendar month: its twelve means, January first."""
     means = ", ".join(f"avg(val) FILTER (WHERE month_no = {month})" for month in range(1, MONTHS + 1))
-    profiles = rain.withColumn("month_no", F.month("obs_date")).groupBy(*PLACE).agg(F.expr(f"array({means}) AS profile"))
+    profiles = (
+        rain.withColumn("month_no", F.month("obs_date"))
+        .groupBy(*PLACE)
+        .agg(F.expr(f"array({means}) AS profile"))
+    )
     return profiles.where(f"size(array_compact(profile)) = {MONTHS}")
 
 
@@ -48,12 +52,17 @@ def learn_zones(profiles: DataFrame, n_zones: int = 4) -> tuple[DataFrame, DataF
 
 
 def _squared_distances(centres: np.ndarray) -> str:
-    sums = (" + ".join(f"pow(profile[{month}] - ({mean!r}D), 2)" for month, mean in enumerate(centre)) for centre in centres.tolist())
+    sums = (
+        " + ".join(f"pow(get(profile, {month}) - ({mean!r}D), 2)" for month, mean in enumerate(centre))
+        for centre in centres.tolist()
+    )
     return f"array({', '.join(sums)})"
 
 
 def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    return profiles.selectExpr("*", f"{_squared_distances(centres)} AS gaps", "int(array_position(gaps, array_min(gaps))) - 1 AS zone_no")
+    return profiles.selectExpr(
+        "*", f"{_squared_distances(centres)} AS gaps", "int(array_position(gaps, array_min(gaps))) - 1 AS zone_no"
+    )
 
 
 def _mean_profiles(assigned: DataFrame) -> DataFrame:
@@ -85,7 +94,9 @@ def _seed(points: np.ndarray, n_zones: int) -> np.ndarray:
             centres = np.vstack([centres, random.choice(points, p=weights / weights.sum())])
         zones = None
         while not np.array_equal(zones, zones := gaps(centres).argmin(axis=1)):
-            centres = np.array([points[zones == zone].mean(axis=0) if zone in zones else centres[zone] for zone in range(n_zones)])
+            centres = np.array(
+                [points[zones == zone].mean(axis=0) if zone in zones else centres[zone] for zone in range(n_zones)]
+            )
         return centres
 
     best = min((one_start() for _ in range(SEED_STARTS)), key=lambda centres: gaps(centres).min(axis=1).sum())

@@ -14,12 +14,12 @@ from isohyet.analytics.sites import point_series
 from isohyet.jobs import feeds, routines
 from isohyet.jobs.cube_sync import CubeLoader
 from isohyet.jobs.forecast_files import decode_for_scenes
-from isohyet.jobs.ingest import QueueFeed, ingest
+from isohyet.jobs.ingest import ingest
 from isohyet.jobs.summary import RunSummary
 from isohyet.jobs.tile_sync import sync_tiles
 from isohyet.operators import audit
 from isohyet.operators.cubes import describe_blocks
-from isohyet.operators.settings import SOURCE_PERIODS, for_each_setting
+from isohyet.operators.settings import for_each_setting
 from isohyet.plans import cubes as cube_plans
 from isohyet.plans import downloads
 from isohyet.plans import tiles as tile_plans
@@ -28,7 +28,6 @@ from isohyet.queries import find_query
 from isohyet.queries.audits import catalog_export, catalog_rollup
 from isohyet.queries.tiles import verify_tiles
 from isohyet.schemas import SERIES
-from isohyet.sources import adapters
 from isohyet.sources.batches import BatchLog
 from isohyet.sources.cube_store import CubeStore
 from isohyet.sources.download import download
@@ -70,7 +69,15 @@ class Commands:
 
     def datasets(self) -> None:
         """List the configured datasets."""
-        shown = ["dataset_id", "edition", "source_kind", "start_date", "end_date", "vars.var_name AS variables", "description"]
+        shown = [
+            "dataset_id",
+            "edition",
+            "source_kind",
+            "start_date",
+            "end_date",
+            "vars.var_name AS variables",
+            "description",
+        ]
         self._show("datasets", self.tables.datasets.selectExpr(*shown), "dataset_id")
 
     def scenes(self) -> None:
@@ -96,7 +103,9 @@ class Commands:
 
     def refresh(self) -> int:
         """The scheduled daily update of the existing cubes."""
-        return _report(routines.refresh(self._loader(self.tables.scenes), self.request, self.options.look_back).summary())
+        return _report(
+            routines.refresh(self._loader(self.tables.scenes), self.request, self.options.look_back).summary()
+        )
 
     def backfill(self) -> int:
         """Load the existing cubes year by year, oldest first."""
@@ -125,7 +134,12 @@ class Commands:
     def catalog(self) -> None:
         """Sum up coverage per dataset and variable."""
         self._check_names()
-        self._show("catalog", narrow(catalog_rollup(self.spark, self._current(), self.request), self.request), "dataset_id", "var_name")
+        self._show(
+            "catalog",
+            narrow(catalog_rollup(self.spark, self._current(), self.request), self.request),
+            "dataset_id",
+            "var_name",
+        )
         if self.options.export:
             catalog_export(self.spark, self._current(), self.request.as_of, self.options.export)
 
@@ -148,12 +162,20 @@ class Commands:
     def ingest(self) -> int:
         """Write the files kept in the download log into the cubes."""
         tables = self.tables
-        refused = ingest(self._store, tables.granule_fetches, tables.datasets, tables.scenes, self.options.source_kind, self.request.as_of)
+        refused = ingest(
+            self._store,
+            tables.granule_fetches,
+            tables.datasets,
+            tables.scenes,
+            self.options.source_kind,
+            self.request.as_of,
+        )
         self._show("quarantine", refused, "origin_id")
         return int(not refused.isEmpty())
 
     def rechunk(self) -> None:
-        """Fold all loads into one table laid out for long point series."""
+        """Fold all loads into one table laid out for long point series, and compact the tile listing."""
+        self._archive.compact()
         self._show("blocks", describe_blocks(self._store.rechunk(dict(self.options.block))), *SERIES)
 
     def relist(self) -> None:
@@ -167,8 +189,20 @@ class Commands:
         if not (request.dataset_id and len(request.variables) == len(request.scenes) == 1):
             raise RequestError("name one dataset, one variable and one scene")
         self._check_names()
-        site = (0, request.dataset_id, *request.scenes, *request.variables, options.lat, options.lon, request.first_day, request.final_day, None)
-        history = point_series(self.spark.createDataFrame([site], schemas.SITES), self._store.grids(), self._store.cells())
+        site = (
+            0,
+            request.dataset_id,
+            *request.scenes,
+            *request.variables,
+            options.lat,
+            options.lon,
+            request.first_day,
+            request.final_day,
+            None,
+        )
+        history = point_series(
+            self.spark.createDataFrame([site], schemas.SITES), self._store.grids(), self._store.cells()
+        )
         self._show("series", history.drop("site_id"), "obs_date")
 
     def stream(self) -> None:
@@ -218,7 +252,9 @@ class Commands:
         return datasets, scenes, cubes, self._store.ledgers(), self.request.as_of
 
     def _check_names(self) -> None:
-        select_variables(RunRequest(self.request.as_of, self.request.dataset_id, self.request.variables), self.tables.datasets)
+        select_variables(
+            RunRequest(self.request.as_of, self.request.dataset_id, self.request.variables), self.tables.datasets
+        )
         select_scenes(self.request, self.tables.scenes)
 
     def _scenes_to_run(self) -> DataFrame:
@@ -230,21 +266,7 @@ class Commands:
         return CubeLoader(self._store, self._feed(), self.tables.datasets, scenes)
 
     def _feed(self) -> feeds.Feed:
-        request, tables = self.request, self.tables
-        if not request.dataset_id:
-            raise RequestError("name a dataset with --dataset")
-        name = request.source or select_variables(request, tables.datasets).rows[0].source_kind
-        if name in adapters.REGISTERED:
-            return feeds.AdapterFeed(name, adapters.find(name))
-        if name not in SOURCE_PERIODS:
-            raise RequestError(f"unknown source {name}; there are {', '.join([*SOURCE_PERIODS, *adapters.REGISTERED])}")
-        return {
-            "daily_files": lambda: feeds.RasterFeed(tables.day_rasters),
-            "queue": lambda: QueueFeed(tables.granule_fetches, tables.scenes),
-            "mirror": lambda: feeds.MirrorFeed(tables.mirror_fields),
-            "analysis": lambda: feeds.AnalysisFeed(tables.forecast_fields),
-            "reforecast": lambda: feeds.ReforecastFeed(tables.forecast_fields),
-        }[name]()
+        return feeds.feed_for(self.request, self.tables)
 
     def _show(self, name: str, result: DataFrame, *order: str) -> None:
         if self.options.save:

@@ -23,8 +23,23 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--data", required=True, help="folder of the input tables")
     parser.add_argument("--store", help="folder for everything that is written (default: DATA/store)")
     parser.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
-    parser.add_argument("--table", type=named_path, action="append", default=[], metavar="NAME=PATH", dest="tables", help="read a table from elsewhere")
-    parser.add_argument("--plugin", action="append", default=[], metavar="MODULE", dest="plugins", help="a module that registers sources")
+    parser.add_argument(
+        "--table",
+        type=named_path,
+        action="append",
+        default=[],
+        metavar="NAME=PATH",
+        dest="tables",
+        help="read a table from elsewhere",
+    )
+    parser.add_argument(
+        "--plugin",
+        action="append",
+        default=[],
+        metavar="MODULE",
+        dest="plugins",
+        help="a module that registers sources",
+    )
     parser.add_argument("--show", type=int, default=200, metavar="N", help="how many rows to print")
     parser.add_argument("--save", metavar="DIR", help="also save each result whole, as Parquet")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -35,7 +50,9 @@ def build_parser() -> ArgumentParser:
 
     cubes, scope, days, source, output = _shared_options()
     init = command("init")
-    init.add_argument("--datasets", required=True, dest="datasets_json", metavar="JSON", help="a list of dataset settings")
+    init.add_argument(
+        "--datasets", required=True, dest="datasets_json", metavar="JSON", help="a list of dataset settings"
+    )
     init.add_argument("--scenes", required=True, dest="scenes_json", metavar="JSON", help="a list of scenes")
     command("datasets")
     command("scenes")
@@ -43,13 +60,17 @@ def build_parser() -> ArgumentParser:
     command("run", scope, days, source, output)
     command("refresh", scope, source).add_argument("--look-back", type=int, metavar="DAYS")
     command("backfill", scope, days, source).add_argument("--name", help="continue the backfill of this name")
-    command("repair", scope, source).add_argument("--backfill-empty", action="store_true", help="also fill series without data")
+    command("repair", scope, source).add_argument(
+        "--backfill-empty", action="store_true", help="also fill series without data"
+    )
     command("verify", scope, output)
     command("catalog", scope).add_argument("--export", metavar="DIR", help="also publish it as CSV and JSON")
     command("download", cubes).add_argument("--queue-url", help="where to send the queued service's requests")
     command("decode", cubes)
     command("ingest").add_argument("source_kind", choices=DECODERS)
-    command("rechunk").add_argument("--block", type=block_size, action="append", default=[], metavar="DATASET=DAYS,LATS,LONS")
+    command("rechunk").add_argument(
+        "--block", type=block_size, action="append", default=[], metavar="DATASET=DAYS,LATS,LONS"
+    )
     command("relist")
     series = command("series", scope, days)
     series.add_argument("--lat", type=float, required=True)
@@ -77,5 +98,7 @@ def _shared_options() -> list[ArgumentParser]:
     source.add_argument("--overwrite", action="store_true", help="redo what is already settled")
     source.add_argument("--retry-missing", action="store_true", help="ask again for days that the source lacked")
     output.add_argument("--format", choices=["cube", "tiles"], default="cube")
-    output.add_argument("--bbox", type=float, nargs=4, metavar=("W", "S", "E", "N"), help="for tiles; default: the globe")
+    output.add_argument(
+        "--bbox", type=float, nargs=4, metavar=("W", "S", "E", "N"), help="for tiles; default: the globe"
+    )
     return [cubes, scope, days, source, output]

@@ -1,5 +1,6 @@
 """Lists and runs of days. A list is bounded by the calendar, so set arithmetic on it needs no shuffle."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
@@ -16,6 +17,12 @@ def day_range(first: ColumnOrName, last: ColumnOrName) -> Column:
     return F.when(column(first) <= column(last), F.sequence(first, last)).otherwise(F.array())
 
 
+def one_of(day: str, days: Collection[date]) -> Column:
+    """Whether the SQL expression ``day`` is among ``days``. Unlike ``isin``, this is quick to build for thousands."""
+    listed = ", ".join(f"DATE '{one}'" for one in sorted(days))
+    return F.expr(f"{day} IN ({listed})" if days else "false")
+
+
 def last_published(as_of: date | ColumnOrName) -> Column:
     """The last day a dataset's source has published by ``as_of``, from ``lag_days`` and ``end_date``."""
     as_of = F.lit(as_of) if isinstance(as_of, date) else as_of

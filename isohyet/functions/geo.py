@@ -71,7 +71,11 @@ def wrap_longitude(lon: ColumnOrName = "lon") -> Column:
 def nearest_on_axis(axis: ColumnOrName, target: ColumnOrName) -> Column:
     """The entry of ``axis`` nearest to ``target``, however far. Ties go to the larger coordinate."""
     target = column(target)
-    ordered = F.sort_array(F.array_append(axis, target))
-    place = F.array_position(ordered, target).cast("int")
-    below, above = F.get(ordered, place - 2), F.get(ordered, place)
-    return F.when(above - target > target - below, below).otherwise(F.coalesce(above, below))
+
+    def nearer_neighbour(ordered: Column) -> Column:
+        place = F.array_position(ordered, target).cast("int")
+        below, above = F.get(ordered, place - 2), F.get(ordered, place)
+        return F.when(above - target > target - below, below).otherwise(F.coalesce(above, below))
+
+    # Passing the sorted list through a one-element transform has it built once, not at each use.
+    return F.transform(F.array(F.sort_array(F.array_append(axis, target))), nearer_neighbour)[0]

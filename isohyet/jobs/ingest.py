@@ -1,122 +1,19 @@
-"""Turn downloaded GeoTIFF and NetCDF files into cube slices.
+"""Build cubes from downloaded GeoTIFF and NetCDF files."""
 
-Payloads are staged as files, and each task decodes its files and cuts them down to their scene before any
-value reaches Spark. A file that cannot be read is set aside with the reason, and the others go on.
-"""
-
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions.days import runs_hold
-from isohyet.functions.geo import EDGE_TOLERANCE
-from isohyet.jobs.feeds import Demand, FieldFeed, SliceDelivery, deliver_cells, pending_slices
 from isohyet.operators import cubes, ledger
-from isohyet.operators.fetches import ANSWERED, NOT_FOUND
-from isohyet.operators.layout import keep_highest
 from isohyet.operators.rasters import cells_on_axes
-from isohyet.operators.settings import configured_variables, dataset_settings, scene_boxes
-from isohyet.operators.spatial import crop_centres
-from isohyet.schemas import CELL, CUBE, SERIES, SLICE, VARIABLE, VARIABLE_DAY
-from isohyet.sources import geotiff, netcdf
+from isohyet.operators.settings import configured_variables
+from isohyet.schemas import SLICE, VARIABLE
 from isohyet.sources.cube_store import CELLS, GRIDS, LEDGER, QUARANTINE, SLICES, CubeStore
 from isohyet.sources.objects import ObjectFolder
-from isohyet.sources.staging import stage
-from isohyet.sources.tasks import Record, map_records
+from isohyet.sources.payloads import DECODERS, Decoder, decode_downloads, latest_slices
 from isohyet.sources.workspace import Scratch
 
-QUEUE_PX_DEG = 0.25
-
-# One row per file and day it speaks for. ``status`` is written (it has pixels), missing, or unreadable with a ``reason``.
-DECODED = """
-    dataset_id STRING, scene STRING, var_name STRING, obs_date DATE, origin_id BIGINT, landed_at TIMESTAMP_NTZ,
-    status STRING, reason STRING, lats ARRAY<DOUBLE>, lons ARRAY<DOUBLE>, sentinel FLOAT, pixels ARRAY<FLOAT>
-"""
-
-
-class DailyMaps(NamedTuple):
-    """A file's map for each day it speaks for (None if it lacks the day), with pixel centres and sizes."""
-
-    maps: dict[date, np.ndarray | None]
-    lats: np.ndarray
-    lons: np.ndarray
-    dy: float
-    dx: float
-    sentinel: float | None = None
-
-
-# Reads a file's bytes, given the days asked for and the configured sentinel. Raises ValueError unless they are whole.
-Decoder = Callable[[bytes, list[date], float | None], DailyMaps]
-
-
-def read_geotiff(content: bytes, asked_days: list[date], nodata: float | None) -> DailyMaps:
-    """A daily file, which holds the first day asked for."""
-    image = geotiff.decode(content)
-    rows, columns = (np.arange(length) + 0.5 for length in image.values.shape)
-    lats, lons = image.north - rows * image.dy, image.west + columns * image.dx
-    return DailyMaps({asked_days[0]: image.values}, lats, lons, image.dy, image.dx, image.nodata if nodata is None else nodata)
-
-
-def read_netcdf(content: bytes, asked_days: list[date], nodata: float | None) -> DailyMaps:
-    """A monthly answer from the queue, which may hold more or fewer days than were asked for and has no sentinel."""
-    field = netcdf.decode(content)
-    maps = {day: field.values[field.days.index(day)] if day in field.days else None for day in asked_days}
-    lons = field.lons - np.floor((field.lons + 180) / 360) * 360
-    return DailyMaps(maps, field.lats, lons, QUEUE_PX_DEG, QUEUE_PX_DEG)
-
-
-DECODERS: dict[str, Decoder] = {"daily_files": read_geotiff, "queue": read_netcdf}
-
-
-def _overlapping(centres: np.ndarray, size: float, low: float, high: float) -> np.ndarray:
-    """The places of the pixels that overlap ``low`` to ``high``, by ascending centre and each centre once."""
-    ascending, places = np.unique(centres, return_index=True)
-    reach = size * (0.5 - EDGE_TOLERANCE)
-    return places[(ascending + reach > low) & (ascending - reach < high)]
-
-
-def _clip(file: DailyMaps, box: Record) -> Iterator[Record]:
-    rows = _overlapping(file.lats, file.dy, box["south"], box["north"])[::-1]
-    columns = _overlapping(file.lons, file.dx, box["west"], box["east"])
-    window = {"lats": file.lats[rows], "lons": file.lons[columns], "sentinel": file.sentinel}
-    for day, values in file.maps.items():
-        if values is None:
-            yield {"obs_date": day, "status": "missing"}
-        elif rows.size and columns.size:
-            yield {"obs_date": day, "status": "written", "pixels": values[rows[:, None], columns].ravel(), **window}
-        else:
-            yield {"obs_date": day, "status": "unreadable", "reason": "the file does not overlap its scene"}
-
-
-def decode_downloads(fetches: DataFrame, datasets: DataFrame, scenes: DataFrame, staging: ObjectFolder, decoder: Decoder) -> DataFrame:
-    """Stage the answered fetches of known scenes, and read each staged file into clipped daily slices."""
-    answered = fetches.where(f"{ANSWERED} AND payload IS NOT NULL").join(scene_boxes(scenes), "scene")
-
-    def slices_of(file: Record) -> Iterable[Record]:
-        try:
-            if file["outcome"] != "ok":
-                raise ValueError(file["reason"])
-            return _clip(decoder(staging.get(file["object_key"]), file["asked_days"], file["nodata"]), file["box"])
-        except ValueError as error:
-            return [{"obs_date": file["asked_days"][0], "status": "unreadable", "reason": str(error)}]
-
-    def read(file: Record) -> Iterator[Record]:
-        origin = {**file, "origin_id": file["fetch_id"], "landed_at": file["finished_at"]}
-        return ({**origin, **piece} for piece in slices_of(file))
-
-    configured = answered.join(dataset_settings(datasets, "nodata"), "dataset_id")
-    staged = stage(configured, datasets, staging, keep=[*SERIES, "asked_days", "finished_at", "box", "nodata"])
-    return map_records(staged, read, DECODED)
-
-
-def _latest_slices(decoded: DataFrame) -> DataFrame:
-    return keep_highest(decoded.where("status = 'written'"), SLICE, ["landed_at", "origin_id"])
-
 
 def ingest(
     store: CubeStore,
@@ -130,60 +27,24 @@ def ingest(
     """Write every slice that the downloads of one source kind deliver, from the file that finished last.
 
     This is for building a store from files: ledgers are not consulted, and a cube's axes grow to hold whatever
-    its files have. To load only pending days onto fixed axes, use :class:`QueueFeed` or a raster feed.
+    its files have. To load only pending days onto fixed axes, use a feed.
     Returns the files that were quarantined.
     """
     variables = configured_variables(datasets).where(F.col("source_kind") == source_kind)
     staging = ObjectFolder(store.spark, f"{store.log.root}/staging")
-    files = decode_downloads(fetches.join(variables, VARIABLE, "left_semi"), datasets, scenes, staging, decoder or DECODERS[source_kind])
+    files = decode_downloads(
+        fetches.join(variables, VARIABLE, "left_semi"), datasets, scenes, staging, decoder or DECODERS[source_kind]
+    )
     with Scratch(store.spark) as scratch, store.log.batch() as batch:
         decoded = scratch.keep(files)
         headers = decoded.select(*SLICE, "origin_id", "landed_at", "status")
         batch.append(
             {
                 GRIDS: cubes.grids_holding(decoded.where("status = 'written'"), store.grids(), datasets, as_of),
-                CELLS: cells_on_axes(_latest_slices(decoded), [*SLICE, "origin_id"]),
-                SLICES: _latest_slices(headers).selectExpr("*", "status AS outcome", "NULL AS message"),
+                CELLS: cells_on_axes(latest_slices(decoded), [*SLICE, "origin_id"]),
+                SLICES: latest_slices(headers).selectExpr("*", "status AS outcome", "NULL AS message"),
                 QUARANTINE: decoded.where("status = 'unreadable'"),
             }
         )
         batch.append({LEDGER: ledger.from_days(headers.where("status != 'unreadable'"))})
     return batch.appended(QUARANTINE).distinct()
-
-
-@dataclass(frozen=True)
-class QueueFeed(FieldFeed):
-    """The queued service's answers, as logged in the fetches table.
-
-    Only an answer can settle a day. A pending day that was never answered, or only unreadably, fails and so
-    stays pending.
-    """
-
-    fetches: DataFrame
-    scenes: DataFrame
-    decoder: Decoder = read_netcdf
-    px_deg = QUEUE_PX_DEG
-    name = "queue"
-
-    def _demanded(self, demand: Demand) -> DataFrame:
-        in_range = (F.array_max("asked_days") >= demand.first_day) & (F.array_min("asked_days") <= demand.final_day)
-        return self.fetches.where(in_range).join(demand.selection.variables, VARIABLE, "left_semi")
-
-    def _decoded(self, demand: Demand) -> DataFrame:
-        staging = ObjectFolder(self.fetches.sparkSession, f"{demand.scratch.uri}/staging")
-        return demand.scratch.keep(decode_downloads(self._demanded(demand), demand.datasets, self.scenes, staging, self.decoder))
-
-    def daily_cells(self, demand: Demand, bounds: Iterable[float] | None) -> DataFrame:
-        cells = cells_on_axes(self._decoded(demand), [*VARIABLE_DAY, "landed_at", "origin_id"])
-        latest = keep_highest(crop_centres(cells, bounds), [*VARIABLE_DAY, *CELL], ["landed_at", "origin_id"])
-        return latest.select(*VARIABLE_DAY, *CELL, "val")
-
-    def slices(self, demand: Demand, work: DataFrame, grids: DataFrame) -> SliceDelivery:
-        decoded = self._decoded(demand)
-        pending = _latest_slices(decoded).join(work, SERIES).where(runs_hold("pending_runs"))
-        delivery = deliver_cells(cells_on_axes(pending, [*SLICE, "origin_id"]), grids, demand.scratch)
-        not_found = self._demanded(demand).where(NOT_FOUND).selectExpr(*SERIES, "explode(asked_days) AS obs_date")
-        answered = decoded.where("status != 'unreadable'").select(*SLICE).unionByName(not_found)
-        unanswered = pending_slices(work).join(answered, SLICE, "left_anti")
-        failed = unanswered.selectExpr(*SLICE, "'failed' AS outcome", "'no readable answer from the queue' AS message")
-        return delivery._replace(slices=delivery.slices.unionByName(failed, allowMissingColumns=True))

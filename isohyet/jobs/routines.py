@@ -19,7 +19,10 @@ from isohyet.sources.batches import Table
 
 REPAIR_REQUESTS = Table(
     "repair_requests",
-    "dataset_id STRING, scene STRING, var_name STRING, reason STRING, first_day DATE, final_day DATE, source_override STRING",
+    """
+    dataset_id STRING, scene STRING, var_name STRING,
+    reason STRING, first_day DATE, final_day DATE, source_override STRING
+    """,
 )
 
 
@@ -65,18 +68,26 @@ def repair(loader: CubeLoader, request: RunRequest, backfill_empty: bool = False
     series = selection.series(select_scenes(whole, loader.scenes), store.grids())
 
     def audited(when: str) -> DataFrame:
-        known = ledger.with_ledger(series, store.ledgers()).join(dataset_settings(loader.datasets, "lag_days"), "dataset_id")
+        known = ledger.with_ledger(series, store.ledgers()).join(
+            dataset_settings(selection.datasets, "lag_days"), "dataset_id"
+        )
         figures = F.col("n_gaps").alias(f"gaps_{when}"), ledger.lateness(request.as_of).alias(f"lateness_{when}")
         return ledger.with_coverage(known).select(*SERIES, *figures)
 
     before = audited("before").where(f"lateness_before IS NOT NULL OR {backfill_empty}")
-    needs = audit.repair_requests(store.ledgers(), loader.datasets, request.as_of, store.grids().select(*CUBE))
+    needs = audit.repair_requests(store.ledgers(), selection.datasets, request.as_of, store.grids().select(*CUBE))
     with store.log.batch() as batch:
         batch.append({REPAIR_REQUESTS: needs.join(before, SERIES, "left_semi")})
 
     # The days between a series' two requests are settled, so one range across both asks for nothing more.
-    asked = batch.appended(REPAIR_REQUESTS).join(series, SERIES).groupBy(*series.drop("range_start", "range_end").columns)
-    ranges = asked.agg(*exprs("min(greatest(first_day, range_start)) AS range_start", "max(least(final_day, range_end)) AS range_end"))
+    asked = (
+        batch.appended(REPAIR_REQUESTS)
+        .join(series, SERIES)
+        .groupBy(*series.drop("range_start", "range_end").columns)
+    )
+    ranges = asked.agg(
+        *exprs("min(greatest(first_day, range_start)) AS range_start", "max(least(final_day, range_end)) AS range_end")
+    )
     run = loader.load(selection, ranges.where("range_start <= range_end"), whole, "repair")
 
     counts = {f"n_{outcome}": f"count_if(outcome = '{outcome}')" for outcome in ("written", "missing", "failed")}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from isohyet.operators import rasters
+from isohyet.operators.layout import spread
 from isohyet.operators.settings import scene_boxes
 from isohyet.plans.cubes import named_scenes
 from isohyet.plans.requests import WANTS_CUBES, asked_variables, check_requests
@@ -11,18 +12,24 @@ from isohyet.sources import adapters
 from isohyet.sources.workspace import Scratch
 
 
-def scan_requests(source_name: str, requests: DataFrame, datasets: DataFrame, scenes: DataFrame, scratch: Scratch) -> DataFrame:
+def scan_requests(
+    source_name: str, requests: DataFrame, datasets: DataFrame, scenes: DataFrame, scratch: Scratch
+) -> DataFrame:
     """The cells of every slice that a runnable cube request asks for and the source has.
 
     Requests share their granules, so each is fetched once. Raises ``OSError`` if any granule fails, since a
     read, unlike a load, has no ledger in which to leave days pending.
     """
     asked = named_scenes(asked_variables(check_requests(requests.where(WANTS_CUBES), datasets, scenes), datasets))
-    ranges = asked.select(*SERIES, "range_start", "range_end").distinct()
-    wanted = ranges.join(scene_boxes(scenes), "scene").selectExpr("*", "explode(sequence(range_start, range_end)) AS obs_date")
+    ranges = spread(asked.select(*SERIES, "range_start", "range_end").distinct())
+    wanted = ranges.join(scene_boxes(scenes), "scene").selectExpr(
+        "*", "explode(sequence(range_start, range_end)) AS obs_date"
+    )
     scan = adapters.scan(adapters.find(source_name), wanted, datasets, scratch)
     if failure := scan.granules.where("outcome = 'error'").first():
         raise OSError(f"{failure.key}: {failure.message}")
     newest = rasters.newest(rasters.scene_windows(scan.rasters.drop("pixels"), scene_boxes(scenes)), SLICE)
-    windows = rasters.cut_windows(rasters.with_sentinel(scan.rasters, datasets), newest.join(wanted, SLICE, "left_semi"))
+    windows = rasters.cut_windows(
+        rasters.with_sentinel(scan.rasters, datasets), newest.join(wanted, SLICE, "left_semi")
+    )
     return rasters.cells_on_axes(windows.select("*", *rasters.window_axes()), SLICE)

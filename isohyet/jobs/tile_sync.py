@@ -2,6 +2,8 @@
 
 import time
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +37,10 @@ class TileRun:
         return self.archive.read(self.outcomes())
 
     def summary(self) -> RunSummary:
-        return total(self.batch.appended(RUNS), {name: f"n_{name}" for name in ("uploaded", "existing", "empty", "missing", "errors")})
+        return total(
+            self.batch.appended(RUNS),
+            {name: f"n_{name}" for name in ("uploaded", "existing", "empty", "missing", "errors")},
+        )
 
 
 def sync_tiles(archive: TileArchive, feed: Feed, datasets: DataFrame, request: RunRequest) -> TileRun:
@@ -45,11 +50,14 @@ def sync_tiles(archive: TileArchive, feed: Feed, datasets: DataFrame, request: R
     its marker, and one that is now empty is withdrawn from the listing and marked.
     """
     started, selection = time.monotonic(), feed.select(request, datasets)
+    datasets = selection.datasets
     first_day = min((row.range_start for row in selection.rows), default=request.as_of)
     final_day = max((row.range_end for row in selection.rows), default=request.as_of)
-    settled = tile_states(archive.listing().where(F.lit(not request.overwrite)), datasets)
+    folders = set() if request.overwrite else {f"{row.product}/{row.edition}/" for row in selection.rows}
+    in_folders = reduce(or_, (F.col("object_key").startswith(folder) for folder in sorted(folders)), F.lit(False))
+    settled = tile_states(archive.listing().where(in_folders), datasets)
     with Scratch(archive.spark) as scratch, archive.log.batch() as batch:
-        demand = Demand(datasets, selection, first_day, final_day, request.bbox, scratch)
+        demand = Demand(selection, first_day, final_day, request.bbox, scratch)
         delivery = feed.tiles(demand, settled.where(F.col("obs_date").between(first_day, final_day)))
         uploaded = archive.upload(delivery.cut, datasets, request.overwrite)
         batch.append({OUTCOMES: uploaded.unionByName(delivery.uncut, allowMissingColumns=True)})
@@ -72,7 +80,7 @@ def _variable_summaries(outcomes: DataFrame, selection: Selection) -> DataFrame:
         F.expr(f"slice(sort_array(flatten(collect_list({first}))), 1, {MESSAGE_LIMIT}) AS messages"),
     )
     ranges = selection.variables.selectExpr(*VARIABLE, "range_start AS first_day", "range_end AS final_day")
-    return ranges.join(F.broadcast(per_variable), VARIABLE, "left").fillna(0).selectExpr(
+    return ranges.join(per_variable, VARIABLE, "left").fillna(0).selectExpr(
         "* EXCEPT (messages)",
         "datediff(final_day, first_day) + 1 - n_days AS n_missing",
         "coalesce(messages, array()) AS messages",
@@ -81,9 +89,15 @@ def _variable_summaries(outcomes: DataFrame, selection: Selection) -> DataFrame:
 
 
 def compare_states(before: DataFrame, after: DataFrame, run: TileRun, datasets: DataFrame) -> DataFrame:
-    """Each settled tile of a configured variable in the listings before and after a run, and the raster that redid it."""
+    """Each configured variable's settled tiles before and after a run, with the raster of those it cut again."""
     states = tile_states(after, datasets).withColumnRenamed("state", "state_after")
     earlier = tile_states(before, datasets).withColumnRenamed("state", "state_before")
     redone = run.outcomes().where("outcome IN ('uploaded', 'empty')").select(*TILE, "raster_id")
-    configured = states.join(datasets.selectExpr("dataset_id", "explode(vars.var_name) AS var_name"), VARIABLE, "left_semi")
-    return configured.join(earlier, TILE, "left").join(redone, TILE, "left").select(*TILE, "state_before", "state_after", "raster_id")
+    configured = states.join(
+        datasets.selectExpr("dataset_id", "explode(vars.var_name) AS var_name"), VARIABLE, "left_semi"
+    )
+    return (
+        configured.join(earlier, TILE, "left")
+        .join(redone, TILE, "left")
+        .select(*TILE, "state_before", "state_after", "raster_id")
+    )

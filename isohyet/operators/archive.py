@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from isohyet.functions import exprs
 from isohyet.functions.keys import MARKER_FOLDER, tile_key
 from isohyet.functions.tiles import TILE_ID_PATTERN, tile_at, tile_bounds
+from isohyet.operators.layout import computed_once
 from isohyet.operators.settings import dataset_settings
 from isohyet.schemas import TILE, VARIABLE, VARIABLE_DAY
 
@@ -26,16 +27,14 @@ _LIST_OF_STRINGS = rf"^{_SPACE}\[{_SPACE}(?:{_STRING}{_SPACE}(?:,{_SPACE}{_STRIN
 
 def _dated(objects: DataFrame, layout: str) -> DataFrame:
     """The objects whose key has the ``layout``, with ``obs_date`` from its fourth group, a real day as yyyyMMdd."""
-    # Spark copies a derived column's expression into every filter on it. Exploding has each key matched once.
-    digits = F.regexp_extract_all("object_key", F.lit(layout), 4)
-    matched = objects.withColumn("digits", F.explode(digits)).where("digits >= '0001'")
-    day = "try_cast(concat_ws('-', left(digits, 4), substr(digits, 5, 2), right(digits, 2)) AS DATE) AS obs_date"
-    return matched.selectExpr("* EXCEPT (digits)", day).where("obs_date IS NOT NULL")
+    matched = computed_once(objects, digits=F.regexp_extract("object_key", layout, 4)).where("digits >= '0001'")
+    day = F.expr("try_cast(concat_ws('-', left(digits, 4), substr(digits, 5, 2), right(digits, 2)) AS DATE)")
+    return computed_once(matched, obs_date=day).where("obs_date IS NOT NULL").drop("digits")
 
 
 def _by_dataset(objects: DataFrame, datasets: DataFrame) -> DataFrame:
     """The objects under a known product and edition, with ``dataset_id`` and the ``parts`` of their key."""
-    parts = objects.selectExpr("*", "explode(array(split(object_key, '/'))) AS parts")
+    parts = computed_once(objects, parts=F.split("object_key", "/"))
     placed = parts.selectExpr("*", "parts[0] AS product", "get(parts, 1) AS edition")
     return placed.join(dataset_settings(datasets, "product", "edition"), ["product", "edition"])
 
@@ -55,17 +54,27 @@ def malformed_tile_keys(objects: DataFrame, datasets: DataFrame) -> DataFrame:
 
 def scan_tiles(objects: DataFrame, datasets: DataFrame) -> DataFrame:
     """One row per published tile, with its footprint and its latest save."""
-    per_time = tile_saves(objects, datasets).groupBy("object_key", *TILE, "modified_at").agg(F.expr("max(size_bytes) AS size"))
+    per_time = (
+        tile_saves(objects, datasets)
+        .groupBy("object_key", *TILE, "modified_at")
+        .agg(F.expr("max(size_bytes) AS size"))
+    )
     tiles = per_time.groupBy("object_key", *TILE).agg(
         *exprs("count(*) AS n_saves", "max(modified_at) AS modified_at", "max_by(size, modified_at) AS size_bytes")
     )
-    bounded = tiles.join(dataset_settings(datasets, "tile_size"), "dataset_id").withColumn("bounds", tile_bounds().as_struct())
+    bounded = tiles.join(dataset_settings(datasets, "tile_size"), "dataset_id").withColumn(
+        "bounds", tile_bounds().as_struct()
+    )
     return bounded.select("object_key", *TILE, "bounds.*", "n_saves", "modified_at", "size_bytes")
 
 
 def objects_per_variable(objects: DataFrame, datasets: DataFrame) -> DataFrame:
     """``n_objects``: the distinct keys, of any form, in each variable's folder."""
-    inside = _by_dataset(objects, datasets).where("size(parts) > 3").selectExpr("dataset_id", "parts[2] AS var_name", "object_key")
+    inside = (
+        _by_dataset(objects, datasets)
+        .where("size(parts) > 3")
+        .selectExpr("dataset_id", "parts[2] AS var_name", "object_key")
+    )
     return inside.distinct().groupBy(*VARIABLE).agg(F.expr("count(*) AS n_objects"))
 
 
@@ -73,19 +82,27 @@ def marker_saves(objects: DataFrame, datasets: DataFrame) -> DataFrame:
     """Every save of a marker, with the ``tile_ids`` it lists; null if its text is no JSON list of strings."""
     markers = _by_dataset(_dated(objects.where("endswith(object_key, '.json')"), _MARKER_KEY), datasets)
     listed = F.when(F.col("json_text").rlike(_LIST_OF_STRINGS), F.from_json("json_text", "ARRAY<STRING>"))
-    return markers.select("dataset_id", F.expr("parts[3] AS var_name"), "obs_date", F.explode(F.array(listed)).alias("tile_ids"))
+    return computed_once(markers, tile_ids=listed).selectExpr(
+        "dataset_id", "parts[3] AS var_name", "obs_date", "tile_ids"
+    )
 
 
 def settled_tiles(objects: DataFrame, datasets: DataFrame) -> DataFrame:
     """A row, possibly repeated, for each tile that is ``archived`` and for each that a marker lists."""
     archived = tile_saves(objects, datasets).selectExpr(*TILE, "true AS archived")
-    marked = marker_saves(objects, datasets).selectExpr(*VARIABLE_DAY, "explode(tile_ids) AS tile_id", "false AS archived")
+    marked = marker_saves(objects, datasets).selectExpr(
+        *VARIABLE_DAY, "explode(tile_ids) AS tile_id", "false AS archived"
+    )
     return archived.unionByName(marked)
 
 
 def tile_states(objects: DataFrame, datasets: DataFrame) -> DataFrame:
     """The ``state`` of each settled tile: published, or else empty."""
-    return settled_tiles(objects, datasets).groupBy(*TILE).agg(F.expr("IF(bool_or(archived), 'published', 'empty') AS state"))
+    return (
+        settled_tiles(objects, datasets)
+        .groupBy(*TILE)
+        .agg(F.expr("IF(bool_or(archived), 'published', 'empty') AS state"))
+    )
 
 
 def merge_markers(objects: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -108,7 +125,13 @@ def merge_markers(objects: DataFrame, datasets: DataFrame) -> DataFrame:
 
 def tiles_per_day(objects: DataFrame, datasets: DataFrame) -> DataFrame:
     """``n_tiles`` on each day that has any, and whether that ``is_short`` of the variable's fullest day."""
-    days = tile_saves(objects, datasets).select(*TILE).distinct().groupBy(*VARIABLE_DAY).agg(F.expr("count(*) AS n_tiles"))
+    days = (
+        tile_saves(objects, datasets)
+        .select(*TILE)
+        .distinct()
+        .groupBy(*VARIABLE_DAY)
+        .agg(F.expr("count(*) AS n_tiles"))
+    )
     fullest = F.max("n_tiles").over(Window.partitionBy(*VARIABLE))
     return days.withColumn("usual_tiles", fullest).selectExpr("*", "n_tiles < usual_tiles AS is_short")
 
@@ -137,7 +160,9 @@ def locate_sites(sites: DataFrame, objects: DataFrame, datasets: DataFrame) -> D
 
     A tile's days are listed once, so many sites on one tile do not multiply its rows.
     """
-    known = sites.dropna(subset=["lat", "lon"]).join(dataset_settings(datasets, "product", "edition", "tile_size"), "dataset_id")
+    known = sites.dropna(subset=["lat", "lon"]).join(
+        dataset_settings(datasets, "product", "edition", "tile_size"), "dataset_id"
+    )
     published = tile_saves(objects, datasets).groupBy(*VARIABLE, "tile_id").agg(F.collect_set("obs_date").alias("days"))
     in_period = "day -> day BETWEEN coalesce(first_day, day) AND coalesce(final_day, day)"
     found = (
@@ -146,4 +171,6 @@ def locate_sites(sites: DataFrame, objects: DataFrame, datasets: DataFrame) -> D
         .withColumn("days", F.expr(f"filter(coalesce(days, array()), {in_period})"))
         .selectExpr("*", "bigint(size(days)) AS n_published", "array_max(days) AS obs_date")
     )
-    return found.select("site_id", "tile_id", "n_published", F.when(F.col("n_published") > 0, tile_key()).alias("latest_key"))
+    return found.select(
+        "site_id", "tile_id", "n_published", F.when(F.col("n_published") > 0, tile_key()).alias("latest_key")
+    )

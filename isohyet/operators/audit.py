@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from isohyet.functions import exprs
 from isohyet.functions.days import describe_runs
-from isohyet.functions.values import nan_to_null
 from isohyet.operators import ledger
 from isohyet.operators.cubes import cell_totals
 from isohyet.operators.settings import configured_variables
@@ -98,9 +97,10 @@ def check_overlaps(cells: DataFrame) -> DataFrame:
     )
     packed = fill_slots(days, [*cell_stretch, "scene"], stretch)
     with_data = " + ".join(f"IF({name} != float('NaN'), {1 << slot}, 0)" for slot, name in enumerate(stretch.columns))
+    holding = f"struct(scene, seen, {with_data} AS with_data, array({', '.join(stretch.columns)}) AS vals)"
     shared = packed.groupBy(*cell_stretch).agg(
         *exprs(
-            f"sort_array(collect_list(struct(scene, seen, {with_data} AS with_data, array({', '.join(stretch.columns)}) AS vals))) AS held",
+            f"sort_array(collect_list({holding})) AS held",
             f"{' OR '.join(f'min({name}) != max({name})' for name in stretch.columns)} AS in_dispute",
         )
     )
@@ -114,12 +114,21 @@ def check_overlaps(cells: DataFrame) -> DataFrame:
         .where("(seen[a] & seen[b]) != 0")
         .selectExpr(
             *VARIABLE,
-            *["first_day", "n_cells", "scenes[a] AS scene_a", "scenes[b] AS scene_b", "vals[a] AS vals_a", "vals[b] AS vals_b"],
+            *[
+                "first_day",
+                "n_cells",
+                "scenes[a] AS scene_a",
+                "scenes[b] AS scene_b",
+                "vals[a] AS vals_a",
+                "vals[b] AS vals_b",
+            ],
             "bit_count(seen[a] & seen[b]) AS n_days",
             "IF((with_data[a] & with_data[b]) != 0, 0D, NULL) AS least_diff",
         )
     )
-    compared = pairs.selectExpr("*", "posexplode_outer(vals_a) AS (slot, val_a)").selectExpr("*", "vals_b[slot] AS val_b")
+    compared = pairs.selectExpr("*", "posexplode_outer(vals_a) AS (slot, val_a)").selectExpr(
+        "*", "vals_b[slot] AS val_b"
+    )
     return compared.groupBy(*VARIABLE, "scene_a", "scene_b").agg(
         *exprs(
             "sum(n_cells * n_days) FILTER (WHERE coalesce(slot, 0) = 0) AS n_shared",

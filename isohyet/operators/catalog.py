@@ -39,7 +39,9 @@ def grid_resolution(grids: DataFrame, scenes: DataFrame, decimals: int) -> DataF
     return steps.groupBy("dataset_id").agg(F.expr(first))
 
 
-def series_catalog(ledgers: DataFrame, datasets: DataFrame, scenes: DataFrame, grids: DataFrame, as_of: date) -> DataFrame:
+def series_catalog(
+    ledgers: DataFrame, datasets: DataFrame, scenes: DataFrame, grids: DataFrame, as_of: date
+) -> DataFrame:
     """One line per series with data: where it is, what it covers and whether it is complete."""
     series = _series_with_data(ledgers, datasets, scenes).join(grids, CUBE, "left_semi")
     return series.join(grid_resolution(grids, scenes, decimals=3), "dataset_id", "left").select(
@@ -53,16 +55,23 @@ def series_catalog(ledgers: DataFrame, datasets: DataFrame, scenes: DataFrame, g
     )
 
 
-def nested_catalog(catalog: DataFrame, datasets: DataFrame, scenes_per_document: int = SCENES_PER_DOCUMENT) -> DataFrame:
+def nested_catalog(
+    catalog: DataFrame, datasets: DataFrame, scenes_per_document: int = SCENES_PER_DOCUMENT
+) -> DataFrame:
     """The series catalog as documents nested by dataset, scene and variable, each with its dataset's settings."""
     per_scene = catalog.groupBy(*CUBE, "resolution_deg", "bbox", "location").agg(
-        F.expr(f"map_from_entries(sort_array(collect_list(struct(var_name, struct({', '.join(COVERAGE)}))))) AS variables")
+        F.expr(
+            f"map_from_entries(sort_array(collect_list(struct(var_name, struct({', '.join(COVERAGE)}))))) AS variables"
+        )
     )
     pages = per_scene.groupBy("dataset_id").agg(F.expr(f"ceil(count(*) / {scenes_per_document}) AS n_pages"))
     paged = per_scene.join(pages, "dataset_id").selectExpr("*", "pmod(xxhash64(scene), n_pages) + 1 AS page")
+    entry = "struct(scene, struct(bbox, location, variables))"
     by_name = "(a, b) -> IF(a.scene < b.scene, -1, int(a.scene > b.scene))"
     documents = paged.groupBy("dataset_id", "resolution_deg", "page", "n_pages").agg(
-        F.expr(f"map_from_entries(array_sort(collect_list(struct(scene, struct(bbox, location, variables))), {by_name})) AS scenes")
+        F.expr(
+            f"map_from_entries(array_sort(collect_list({entry}), {by_name})) AS scenes"
+        )
     )
     settings = datasets.selectExpr(
         "dataset_id",
@@ -75,14 +84,20 @@ def nested_catalog(catalog: DataFrame, datasets: DataFrame, scenes_per_document:
     return settings.join(documents, "dataset_id", "left").fillna(1, ["page", "n_pages"])
 
 
-def variable_rollup(ledgers: DataFrame, datasets: DataFrame, scenes: DataFrame, grids: DataFrame, as_of: date) -> DataFrame:
+def variable_rollup(
+    ledgers: DataFrame, datasets: DataFrame, scenes: DataFrame, grids: DataFrame, as_of: date
+) -> DataFrame:
     """Per configured variable, how many scenes are complete, partial and empty.
 
     Empty scenes are counted by subtraction, so variables are never multiplied out over scenes. An index
     scene (open ocean, say) is expected only of datasets that have a cube for it.
     """
     cubes = grids.selectExpr(*CUBE, "true AS has_cube")
-    series = _series_with_data(ledgers, datasets, scenes).join(cubes, CUBE, "left").withColumn("ok", _is_complete(as_of))
+    series = (
+        _series_with_data(ledgers, datasets, scenes)
+        .join(cubes, CUBE, "left")
+        .withColumn("ok", _is_complete(as_of))
+    )
     filled = series.groupBy(*VARIABLE).agg(
         *exprs(
             "count_if(ok) AS n_ok",
@@ -92,7 +107,11 @@ def variable_rollup(ledgers: DataFrame, datasets: DataFrame, scenes: DataFrame,
             "max(last_written) AS last_written",
         )
     )
-    index_cubes = cubes.join(scenes.where("scene_kind = 'index'"), "scene").groupBy("dataset_id").agg(F.expr("count(*) AS n_index"))
+    index_cubes = (
+        cubes.join(scenes.where("scene_kind = 'index'"), "scene")
+        .groupBy("dataset_id")
+        .agg(F.expr("count(*) AS n_index"))
+    )
     counted = (
         datasets.selectExpr("dataset_id", "explode(vars.var_name) AS var_name")
         .withColumn("n_land", scenes.agg(F.expr("count_if(scene_kind != 'index')")).scalar())

@@ -19,7 +19,9 @@ def connected_components(edges: DataFrame, graph: Sequence[str], scratch: Scratc
 
     ``edges`` has the ends ``a`` and ``b``, and the columns ``graph``, which tell independent graphs apart.
     """
-    links = scratch.keep(edges.where("a != b").selectExpr(*graph, "greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    links = scratch.keep(
+        edges.where("a != b").selectExpr(*graph, "greatest(a, b) AS high", "least(a, b) AS low").distinct()
+    )
     while not _only_stars(links, graph):
         links = scratch.keep(_small_star(_large_star(links, graph), graph))
     return links.selectExpr(*graph, "high AS node", "low AS root")

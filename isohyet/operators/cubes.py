@@ -41,14 +41,20 @@ class BlockSize:
 
 def sample_axes(windows: DataFrame) -> DataFrame:
     """Each cube's ``lats`` and ``lons`` from its earliest raster window, which ``sample_id`` names."""
-    samples = keep_lowest(windows.select(*CUBE, "obs_date", "raster_id", *GEOMETRY, *WINDOW), CUBE, ["obs_date", "raster_id"])
+    samples = keep_lowest(
+        windows.select(*CUBE, "obs_date", "raster_id", *GEOMETRY, *WINDOW), CUBE, ["obs_date", "raster_id"]
+    )
     return samples.select(*CUBE, F.col("raster_id").alias("sample_id"), *window_axes())
 
 
 def observed_axes(cells: DataFrame) -> DataFrame:
     """Each cube's ``lats`` and ``lons`` as the coordinates that its cells have."""
     return cells.groupBy(*CUBE).agg(
-        *exprs("sort_array(collect_set(lat), false) AS lats", "sort_array(collect_set(lon)) AS lons", "bigint(NULL) AS sample_id")
+        *exprs(
+            "sort_array(collect_set(lat), false) AS lats",
+            "sort_array(collect_set(lon)) AS lons",
+            "bigint(NULL) AS sample_id",
+        )
     )
 
 
@@ -78,7 +84,9 @@ def widen_grids(grids: DataFrame, datasets: DataFrame) -> DataFrame:
     time axis), ``added_vars`` and ``changed``.
     """
     units = "map_from_arrays(vars.var_name, vars.units) AS units_of"
-    known = grids.drop("var_units", *ATTRIBUTES).join(dataset_settings(datasets, units, *ATTRIBUTES), "dataset_id", "left")
+    known = grids.drop("var_units", *ATTRIBUTES).join(
+        dataset_settings(datasets, units, *ATTRIBUTES), "dataset_id", "left"
+    )
     compared = known.selectExpr(
         "*",
         f"IF(needed_end > axis_end, datediff(needed_end, axis_end) + {HEADROOM_DAYS}, 0) AS days_added",
@@ -95,19 +103,25 @@ def widen_grids(grids: DataFrame, datasets: DataFrame) -> DataFrame:
 
 
 def grids_holding(slices: DataFrame, grids: DataFrame, datasets: DataFrame, as_of: date) -> DataFrame:
-    """For each cube of ``slices``, a grid that holds their ``lats``, ``lons``, days and variables and all it held before."""
+    """For each cube of ``slices``, a grid with room for them (their ``lats`` and ``lons``) and for all it held."""
     coordinates = "inline(arrays_zip(lats, lons)) AS (lat, lon)"
     touched = grids.join(slices, CUBE, "left_semi")
     axes = observed_axes(slices.selectExpr(*CUBE, coordinates).unionByName(touched.selectExpr(*CUBE, coordinates)))
     held = touched.selectExpr(*CUBE, "explode(var_names) AS var_name", "axis_start", "axis_end")
-    days = held.selectExpr(*SERIES, "explode(array(axis_start, axis_end)) AS obs_date").unionByName(slices.select(*SLICE))
+    days = held.selectExpr(
+        *SERIES, "explode(array(axis_start, axis_end)) AS obs_date"
+    ).unionByName(slices.select(*SLICE))
     return widen_grids(new_grids(axes, datasets, as_of).join(needs_of(days), CUBE), datasets)
 
 
 def needs_of(slices: DataFrame) -> DataFrame:
     """What :func:`widen_grids` must make room for in each cube so that it can hold these slices."""
     return slices.groupBy(*CUBE).agg(
-        *exprs("sort_array(collect_set(var_name)) AS needed_vars", "min(obs_date) AS needed_start", "max(obs_date) AS needed_end")
+        *exprs(
+            "sort_array(collect_set(var_name)) AS needed_vars",
+            "min(obs_date) AS needed_start",
+            "max(obs_date) AS needed_end",
+        )
     )
 
 
@@ -176,7 +190,9 @@ def dense_read(cells: DataFrame, grids: DataFrame, first_day: date, final_day: d
 
 def cell_totals() -> list[Column]:
     """Aggregates for a group of cells: ``n_cells``, and ``n_valid`` and ``val_sum`` over those with data."""
-    return [F.count("*").alias("n_cells"), F.count(nan_to_null()).alias("n_valid"), F.sum(nan_to_null()).alias("val_sum")]
+    return [
+        F.count("*").alias("n_cells"), F.count(nan_to_null()).alias("n_valid"), F.sum(nan_to_null()).alias("val_sum")
+    ]
 
 
 def cluster_for_series(cells: DataFrame, grids: DataFrame, sizes: Mapping[str, BlockSize] | None = None) -> DataFrame:
@@ -205,4 +221,6 @@ def cluster_for_series(cells: DataFrame, grids: DataFrame, sizes: Mapping[str, B
 
 def describe_blocks(blocked: DataFrame) -> DataFrame:
     """One row per block with its totals and date span."""
-    return blocked.groupBy(*BLOCK).agg(*cell_totals(), *exprs("min(obs_date) AS first_date", "max(obs_date) AS last_date"))
+    return blocked.groupBy(*BLOCK).agg(
+        *cell_totals(), *exprs("min(obs_date) AS first_date", "max(obs_date) AS last_date")
+    )

@@ -82,7 +82,8 @@ def hour_completeness(fields: DataFrame) -> DataFrame:
     """Which hours each hourly field has on each day, under the calendar day (shift 0) and the hour-ending day (1)."""
     days = _field_days(hour_slots(mirror_rows(fields, "hourly")), MIRROR_FIELD)
     spans = days.selectExpr("*", "explode(array(0, 1)) AS shift_hours").selectExpr(
-        "*", f"filter(sequence(shift_hours, shift_hours + {HOURS_PER_DAY - 1}), h -> getbit(field_seen, h) = 0) AS absent"
+        "*",
+        f"filter(sequence(shift_hours, shift_hours + {HOURS_PER_DAY - 1}), h -> getbit(field_seen, h) = 0) AS absent",
     )
     return spans.where(f"size(absent) < {HOURS_PER_DAY}").selectExpr(
         *MIRROR_FIELD,
@@ -117,7 +118,9 @@ def compare_with_published(fields: DataFrame, tolerance: float = 0.01) -> DataFr
     """Per field and day, how far means derived from hourly rows lie from the source's own daily values."""
     key = [*MIRROR_FIELD, "obs_date", *CELL]
     also_daily = mirror_rows(fields, "daily").select(*MIRROR_FIELD).distinct()
-    hourly = mirror_rows(fields, "hourly").join(broadcast_if_few(also_daily, also_daily.count()), MIRROR_FIELD, "left_semi")
+    hourly = mirror_rows(fields, "hourly").join(
+        broadcast_if_few(also_daily, also_daily.count()), MIRROR_FIELD, "left_semi"
+    )
     derived = hourly_days(hourly).where(counts(CALENDAR)).selectExpr(*key, f"{CALENDAR.mean} AS derived")
     gaps = derived.join(published_days(fields.where(has_data())), key).selectExpr(*key, "abs(derived - val) AS gap")
     compared = gaps.groupBy(*MIRROR_FIELD, "obs_date").agg(
@@ -154,7 +157,9 @@ def analysis_means(forecasts: DataFrame, wanted: DataFrame | None = None) -> Dat
 
     def samples(rows: DataFrame) -> DataFrame:
         slot = f"int(hour(cycle_time) DIV {CYCLE_HOURS}) AS slot"
-        return _tidy(analyses(rows)).selectExpr("*", "date(cycle_time) AS obs_date", "trunc(obs_date, 'MM') AS month", slot)
+        return _tidy(analyses(rows)).selectExpr(
+            "*", "date(cycle_time) AS obs_date", "trunc(obs_date, 'MM') AS month", slot
+        )
 
     spans = samples(forecasts).groupBy(*field_month).agg(*exprs("sequence(min(obs_date), max(obs_date)) AS days"))
     cell_days = _cell_days(samples(forecasts if wanted is None else wanted), field_month, cycles)

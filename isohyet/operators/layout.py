@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isohyet.functions import exprs
@@ -27,6 +27,14 @@ def broadcast_if_few(keys: DataFrame, at_most: int, limit: int = BROADCAST_ROW_L
     return F.broadcast(keys) if at_most <= limit else keys
 
 
+def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that later steps filter or join on.
+
+    Spark copies a derived column's expression into every condition on it, but does not look behind a generator.
+    """
+    return frame.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
 def keep_highest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each group that sorts last by ``order``. Hot groups shrink to one row per task before the shuffle."""
     return _keep_one(frame, keys, order, "max_by")

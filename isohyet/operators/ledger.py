@@ -55,7 +55,9 @@ def with_coverage(ledgers: DataFrame) -> DataFrame:
 
 def coverage(ledgers: DataFrame) -> DataFrame:
     """The coverage figures of every series that has any settled day."""
-    figures = with_coverage(ledgers).select(*SERIES, "n_written", "n_missing", "first_written", "last_written", "n_gaps")
+    figures = with_coverage(ledgers).select(
+        *SERIES, "n_written", "n_missing", "first_written", "last_written", "n_gaps"
+    )
     return figures.where("n_written + n_missing > 0")
 
 
@@ -96,7 +98,9 @@ def merge(editions: DataFrame) -> DataFrame:
 
 def _settle(rows: DataFrame, written: str, missing: str) -> DataFrame:
     return rows.groupBy(*SERIES).agg(
-        *exprs(f"sort_array({written}) AS written_days", f"sort_array(array_except({missing}, {written})) AS missing_days")
+        *exprs(
+            f"sort_array({written}) AS written_days", f"sort_array(array_except({missing}, {written})) AS missing_days"
+        )
     )
 
 

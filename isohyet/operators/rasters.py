@@ -86,7 +86,9 @@ def cut_windows(rasters: DataFrame, windows: DataFrame) -> DataFrame:
     many scenes do not mean many copies of the sheet.
     """
     neighbourhood = exprs(f"first_row DIV {WINDOW_GROUP_PIXELS}", f"first_col DIV {WINDOW_GROUP_PIXELS}")
-    grouped = windows.groupBy("raster_id", *neighbourhood).agg(F.expr(f"collect_list(struct(scene, {', '.join(WINDOW)})) AS windows"))
+    grouped = windows.groupBy("raster_id", *neighbourhood).agg(
+        F.expr(f"collect_list(struct(scene, {', '.join(WINDOW)})) AS windows")
+    )
     row = "slice(pixels, (w.first_row + i) * n_cols + w.first_col + 1, w.n_lons)"
     pixels = f"IF(sound, flatten(transform(sequence(0, w.n_lats - 1), i -> {row})), NULL)"
     cut = f"inline(transform(windows, w -> struct(w AS window, {pixels} AS pixels)))"
@@ -170,8 +172,14 @@ def revisions(rasters: DataFrame, datasets: DataFrame) -> DataFrame:
     sound = with_sentinel(rasters.where(IS_SOUND), datasets)
     sheet_day = [*VARIABLE_DAY, *GEOMETRY]
     previous = F.lag("raster_id").over(Window.partitionBy(*sheet_day).orderBy(*AGE))
-    pairs = sound.select(*sheet_day, *AGE).distinct().select(F.col("raster_id").alias("later_id"), previous.alias("previous_id"))
-    members = pairs.where("previous_id IS NOT NULL").selectExpr("*", "explode(array(later_id, previous_id)) AS raster_id")
+    pairs = (
+        sound.select(*sheet_day, *AGE)
+        .distinct()
+        .select(F.col("raster_id").alias("later_id"), previous.alias("previous_id"))
+    )
+    members = pairs.where("previous_id IS NOT NULL").selectExpr(
+        "*", "explode(array(later_id, previous_id)) AS raster_id"
+    )
     versions = (
         sound.join(broadcast_if_few(members, at_most=2 * rasters.count()), "raster_id")
         .groupBy("later_id", "previous_id")

@@ -30,14 +30,18 @@ def dataset_settings(datasets: DataFrame, *columns: str) -> DataFrame:
     return F.broadcast(datasets.selectExpr("dataset_id", *columns))
 
 
-def configured_variables(datasets: DataFrame) -> DataFrame:
-    """One row per variable with all its own and its dataset's settings, ready to be joined.
+def all_variables(datasets: DataFrame) -> DataFrame:
+    """One row per variable with all its own and its dataset's settings.
 
     ``var_no`` is its place in the dataset's list and ``route`` says how the mirror would serve it.
     """
     listed = datasets.selectExpr("*", "posexplode(vars) AS (var_no, variable)")
-    flat = listed.selectExpr("* EXCEPT (variable)", "variable.*")
-    return F.broadcast(flat.selectExpr("*", f"{_MIRROR_ROUTE} AS route"))
+    return listed.selectExpr("* EXCEPT (variable)", "variable.*").selectExpr("*", f"{_MIRROR_ROUTE} AS route")
+
+
+def configured_variables(datasets: DataFrame) -> DataFrame:
+    """:func:`all_variables`, ready to be joined."""
+    return F.broadcast(all_variables(datasets))
 
 
 def source_period(source: ColumnOrName) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.geo import Box, wrap_longitude
+from isohyet.operators.layout import computed_once
 from isohyet.operators.settings import scene_boxes
 
 BUCKET_DEG = 2.0
@@ -52,7 +53,7 @@ def sheets_near_boxes(sheets: DataFrame, extent: Box, areas: DataFrame, box: Box
     power-of-two bucket that is at least its own size, and is filed by its south-west corner. Areas are
     listed once for each bucket size in use.
     """
-    sized = sheets.withColumns({"_dx": _fitting(extent.east - extent.west), "_dy": _fitting(extent.north - extent.south)})
+    sized = computed_once(sheets, _dx=_fitting(extent.east - extent.west), _dy=_fitting(extent.north - extent.south))
     dx, dy = F.col("_dx"), F.col("_dy")
     placed = sized.withColumns({"_x": _bucket(extent.west, dx), "_y": _bucket(extent.south, dy)})
     sizes_in_use = sized.agg(F.collect_set(F.struct(dx, dy))).scalar()

@@ -49,7 +49,9 @@ def cut_padded(rasters: DataFrame, wanted: DataFrame) -> DataFrame:
     The tile is moved to the nearest whole pixel of the raster's grid. What lies outside the raster is
     filled with the sentinel, or with 0 if there is none. Tiles of broken rasters have null ``pixels``.
     """
-    per_raster = wanted.groupBy("raster_id").agg(F.expr("collect_list(struct(tile_id, tile_south, tile_west)) AS tiles"))
+    per_raster = wanted.groupBy("raster_id").agg(
+        F.expr("collect_list(struct(tile_id, tile_south, tile_west)) AS tiles")
+    )
     sheets = rasters.join(wanted, "raster_id", "left_semi").dropDuplicates(["raster_id"]).join(per_raster, "raster_id")
     placed = sheets.selectExpr(
         "*",
@@ -152,7 +154,9 @@ def overviews(tiles: DataFrame, smallest: int = 1) -> DataFrame:
         level_no = 0
         while max(level.shape) > smallest:
             level, level_no = _halve(level), level_no + 1
-            yield {**tile, "level_no": level_no, "n_rows": len(level), "n_cols": level.shape[1], "pixels": level.ravel()}
+            yield {
+                **tile, "level_no": level_no, "n_rows": len(level), "n_cols": level.shape[1], "pixels": level.ravel()
+            }
 
     schema = """
         dataset_id STRING, var_name STRING, obs_date DATE, tile_id STRING,
@@ -188,9 +192,11 @@ def tiles_from_cubes(cells: DataFrame, datasets: DataFrame, scenes: DataFrame) -
         {"tile_south": tile_floor("lat"), "tile_west": tile_floor("lon")}
     )
     tile = [*VARIABLE_DAY, *CORNER]
-    rank = F.row_number().over(Window.partitionBy(*tile, *CELL).orderBy("scene_num", "scene"))
-    winners = placed.repartition(*tile).withColumn("rank", rank).where("rank = 1")
-    tiles = winners.groupBy(*tile).agg(F.expr("sort_array(collect_list(struct(lat, lon, val, scene))) AS cells"))
+    # Spark's sort compares the first key fastest, so that is one number which all but identifies the tile.
+    by_tile = placed.withColumn("tile_hash", F.xxhash64(*tile)).repartition("tile_hash")
+    rank = F.row_number().over(Window.partitionBy("tile_hash", *CELL, *tile).orderBy("scene_num", "scene"))
+    winners = by_tile.withColumn("rank", rank).where("rank = 1")
+    tiles = winners.groupBy("tile_hash", *tile).agg(F.expr("collect_list(struct(lat, lon, val, scene)) AS cells"))
     return tiles.select(*VARIABLE_DAY, tile_id().alias("tile_id"), "cells")
 
 

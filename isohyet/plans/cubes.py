@@ -39,7 +39,9 @@ def plan_runs(asked_series: DataFrame, ledgers: DataFrame, period: Column | None
     ``period`` is the batching of a source that is not built in.
     """
     source = F.expr("coalesce(source_override, source_kind)")
-    wanted = spread(asked_series, "request_id", "scene").withColumn("period", source_period(source) if period is None else period)
+    wanted = spread(asked_series, "request_id", "scene").withColumn(
+        "period", source_period(source) if period is None else period
+    )
     starts = F.when((source != "mirror") | F.expr(MIRROR_SERVES), period_starts("pending_runs")).otherwise(F.array())
     batched = with_pending_runs(wanted, ledgers, F.col("is_overwrite")).withColumn("starts", starts)
     keys = F.transform(F.slice("starts", 1, PREVIEW_LIMIT), lambda start: granule_key(start, "period"))
@@ -63,7 +65,9 @@ def plan_runs(asked_series: DataFrame, ledgers: DataFrame, period: Column | None
 def unserved_variables(asked: DataFrame) -> DataFrame:
     """The variables sent to the mirror that it cannot serve, with the ``reason``."""
     unserved = asked.where(f"source_override = 'mirror' AND NOT {MIRROR_SERVES}")
-    return unserved.selectExpr("request_id", "var_name", "IF(route = 'error', 'unsupported_statistic', 'not_in_mirror') AS reason")
+    return unserved.selectExpr(
+        "request_id", "var_name", "IF(route = 'error', 'unsupported_statistic', 'not_in_mirror') AS reason"
+    )
 
 
 def late_days(
@@ -74,7 +78,11 @@ def late_days(
     recent = day_range(F.greatest(F.date_sub(F.lit(as_of), look_back), "start_date"), last_published(as_of))
     earliest = as_of - timedelta(days=max(DAILY_FILES_LOOK_BACK, OTHER_LOOK_BACK))
     sound = rasters.where(F.col("obs_date") >= earliest).where(IS_SOUND).select(*VARIABLE_DAY, *GEOMETRY)
-    landed = scene_windows(sound, scene_boxes(scenes)).groupBy(*SERIES).agg(F.collect_set("obs_date").alias("landed_days"))
+    landed = (
+        scene_windows(sound, scene_boxes(scenes))
+        .groupBy(*SERIES)
+        .agg(F.collect_set("obs_date").alias("landed_days"))
+    )
     series = grids.select(*CUBE).join(scenes, "scene", "left_semi").join(configured_variables(datasets), "dataset_id")
     known = ledger.with_ledger(series, ledgers).join(landed, SERIES, "left")
     return known.withColumn("obs_date", F.explode(F.array_except(recent, "written_days"))).selectExpr(

@@ -32,7 +32,9 @@ _QUEUE_REQUEST = """
 """
 
 
-def backlog(datasets: DataFrame, grids: DataFrame, ledgers: DataFrame, as_of: date, kinds: Sequence[str] = ()) -> DataFrame:
+def backlog(
+    datasets: DataFrame, grids: DataFrame, ledgers: DataFrame, as_of: date, kinds: Sequence[str] = ()
+) -> DataFrame:
     """Every configured series of the existing cubes, of some source ``kinds`` or all, with its ``pending_runs``.
 
     Rows are shared out by series, so grouping a series' days afterwards needs no further shuffle.
@@ -43,16 +45,22 @@ def backlog(datasets: DataFrame, grids: DataFrame, ledgers: DataFrame, as_of: da
 
 
 def _split_runs(pending: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Cut ``pending_runs`` where a ``period`` ends: one row per piece, with ``period_start``, ``first_day``, ``final_day``."""
+    """Cut ``pending_runs`` where a ``period`` ends: a row per piece, with its period's start and its own bounds."""
     runs = pending.selectExpr(*keep, "period", "explode(pending_runs) AS run")
-    period_end = "CASE period WHEN 'day' THEN period_start WHEN 'month' THEN last_day(period_start) ELSE add_months(period_start, 12) - 1 END"
+    period_end = """
+        CASE period WHEN 'month' THEN last_day(period_start)
+                    WHEN 'year' THEN add_months(period_start, 12) - 1
+                    ELSE period_start END
+    """
     return runs.withColumn("period_start", F.explode(period_starts("array(run)"))).selectExpr(
-        "* EXCEPT (run)", "greatest(run.run_start, period_start) AS first_day", f"least(run.run_end, {period_end}) AS final_day"
+        "* EXCEPT (run)",
+        "greatest(run.run_start, period_start) AS first_day",
+        f"least(run.run_end, {period_end}) AS final_day",
     )
 
 
 def batch_days(pending: DataFrame, period: Column, keys: Sequence[str]) -> DataFrame:
-    """One row per ``keys`` and ``period_start`` of a day, month or year with pending days, listed in ``pending_days``."""
+    """The list of ``pending_days`` per ``keys`` and day, month or year, whose first day is ``period_start``."""
     pieces = _split_runs(pending.withColumn("period", period), keys)
     days = "sort_array(flatten(collect_list(sequence(first_day, final_day)))) AS pending_days"
     return pieces.groupBy("period_start", *keys, "period").agg(F.expr(days))
@@ -63,7 +71,9 @@ def granule_manifest(datasets: DataFrame, grids: DataFrame, ledgers: DataFrame,
     via = F.expr(f"IF(mirror_url IS NOT NULL AND {MIRROR_SERVES}, 'mirror', source_kind)")
     pending, keys = backlog(datasets, grids, ledgers, as_of).withColumn("via", via), [*SERIES, "product", "via"]
     # Most granules are single days, which need no grouping.
-    single_days = pending.where("via = 'daily_files'").select(*keys, F.explode(days_of("pending_runs")).alias("period_start"))
+    single_days = pending.where("via = 'daily_files'").select(
+        *keys, F.explode(days_of("pending_runs")).alias("period_start")
+    )
     granules = batch_days(pending.where("via != 'daily_files'"), source_period("via"), keys).unionByName(
         single_days.selectExpr("*", "'day' AS period", "array(period_start) AS pending_days")
     )
@@ -78,13 +88,19 @@ def source_urls(datasets: DataFrame, grids: DataFrame, ledgers: DataFrame, as_of
     addresses = calendar.select(*VARIABLE_DAY, source_url().alias("url")).where("url IS NOT NULL")
     pending = spread(backlog(datasets, grids, ledgers, as_of, ["daily_files", "analysis", "reforecast"]), *CUBE)
     slices = pending.select(*SERIES, F.explode(days_of("pending_runs")).alias("obs_date")).join(addresses, VARIABLE_DAY)
-    per_scene = slices.groupBy(*CUBE, "url").agg(*exprs("count(*) AS n", "min(obs_date) AS first_day", "max(obs_date) AS final_day"))
+    per_scene = slices.groupBy(*CUBE, "url").agg(
+        *exprs("count(*) AS n", "min(obs_date) AS first_day", "max(obs_date) AS final_day")
+    )
     return per_scene.groupBy("dataset_id", "url").agg(
-        *exprs("sum(n) AS n_slices", "count(*) AS n_scenes", "min(first_day) AS first_day", "max(final_day) AS final_day")
+        *exprs(
+            "sum(n) AS n_slices", "count(*) AS n_scenes", "min(first_day) AS first_day", "max(final_day) AS final_day"
+        )
     )
 
 
-def shared_source_files(datasets: DataFrame, scenes: DataFrame, grids: DataFrame, ledgers: DataFrame, as_of: date) -> DataFrame:
+def shared_source_files(
+    datasets: DataFrame, scenes: DataFrame, grids: DataFrame, ledgers: DataFrame, as_of: date
+) -> DataFrame:
     """One decode per monthly forecast file: the variables waiting for it and the box around their scenes."""
     pending = backlog(datasets, grids, ledgers, as_of, ["analysis", "reforecast"]).where("source_file IS NOT NULL")
     months = F.explode(period_starts("pending_runs", "'month'")).alias("month_start")
@@ -102,7 +118,9 @@ def shared_source_files(datasets: DataFrame, scenes: DataFrame, grids: DataFrame
     )
 
 
-def queue_requests(datasets: DataFrame, scenes: DataFrame, grids: DataFrame, ledgers: DataFrame, as_of: date) -> DataFrame:
+def queue_requests(
+    datasets: DataFrame, scenes: DataFrame, grids: DataFrame, ledgers: DataFrame, as_of: date
+) -> DataFrame:
     """The queued service's request for each series and month with pending days; an error if it has no mapping."""
     pending = backlog(datasets, grids, ledgers, as_of, ["queue"])
     months = batch_days(pending, F.lit("month"), [*SERIES, "queue_field", "queue_statistic"]).join(scenes, "scene")
@@ -118,7 +136,12 @@ def queue_requests(datasets: DataFrame, scenes: DataFrame, grids: DataFrame, led
 
 
 def download_manifest(
-    datasets: DataFrame, scenes: DataFrame, grids: DataFrame, ledgers: DataFrame, as_of: date, queue_url: str | None = None
+    datasets: DataFrame,
+    scenes: DataFrame,
+    grids: DataFrame,
+    ledgers: DataFrame,
+    as_of: date,
+    queue_url: str | None = None,
 ) -> DataFrame:
     """Every download of a full backfill, each with the ``object_key`` to keep it under.
 
@@ -134,13 +157,23 @@ def download_manifest(
     if queue_url is None:
         return files
     mirrored = configured_variables(datasets).where(f"mirror_url IS NOT NULL AND {MIRROR_SERVES}")
-    queued = queue_requests(datasets, scenes, grids, ledgers, as_of).where("status = 'ok'").join(mirrored, VARIABLE, "left_anti")
+    queued = (
+        queue_requests(datasets, scenes, grids, ledgers, as_of)
+        .where("status = 'ok'")
+        .join(mirrored, VARIABLE, "left_anti")
+    )
     key = "concat_ws('/', dataset_id, scene, var_name, date_format(month_start, 'yyyy-MM')) AS object_key"
-    return files.unionByName(queued.selectExpr("dataset_id", "request_json", "true AS is_serial", key).withColumn("url", F.lit(queue_url)))
+    return files.unionByName(
+        queued.selectExpr("dataset_id", "request_json", "true AS is_serial", key).withColumn("url", F.lit(queue_url))
+    )
 
 
-def forecast_files(datasets: DataFrame, scenes: DataFrame, grids: DataFrame, ledgers: DataFrame, as_of: date) -> DataFrame:
+def forecast_files(
+    datasets: DataFrame, scenes: DataFrame, grids: DataFrame, ledgers: DataFrame, as_of: date
+) -> DataFrame:
     """The monthly forecast files that series wait for, with the ``object_key`` that a download gives each."""
     waited_for = shared_source_files(datasets, scenes, grids, ledgers, as_of)
-    addressed = waited_for.join(configured_variables(datasets), ["dataset_id", "source_file"]).withColumn("url", source_url("month_start"))
+    addressed = waited_for.join(configured_variables(datasets), ["dataset_id", "source_file"]).withColumn(
+        "url", source_url("month_start")
+    )
     return addressed.where("url IS NOT NULL").selectExpr("dataset_id", "source_file", _FILE_KEY).distinct()

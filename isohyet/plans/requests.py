@@ -10,9 +10,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from isohyet.functions.days import day_range, last_published
+from isohyet.functions.days import last_published
 from isohyet.functions.tiles import DEFAULT_TILE_SIZE
-from isohyet.operators.settings import SOURCE_PERIODS, configured_variables, dataset_settings, for_each_setting, scene_boxes
+from isohyet.operators.settings import (
+    SOURCE_PERIODS,
+    all_variables,
+    configured_variables,
+    dataset_settings,
+    for_each_setting,
+    scene_boxes,
+)
 from isohyet.schemas import CUBE, VARIABLE
 
 WANTS_TILES = "out_format <=> 'tiles'"
@@ -53,12 +60,18 @@ class RunRequest:
 class Selection:
     """The variables that a request comes down to, with their settings, ``range_start`` and ``range_end``.
 
-    ``rows`` holds the same few settings locally, to give source scans constant filters that prune files.
+    The settings are read once and held in memory, so a job sees one version of them throughout. ``rows`` gives
+    source scans constant filters that prune files.
     """
 
+    datasets: DataFrame
     variables: DataFrame
     rows: Sequence[Row]
 
+    def settings(self, *columns: str) -> DataFrame:
+        """The selected variables with some of their settings, ready to be joined."""
+        return F.broadcast(self.variables.selectExpr(*VARIABLE, *columns))
+
     def among(self, name: str, setting: str | None = None) -> Column:
         """Whether a source's column holds one of the selected variables' values for a setting."""
         return F.col(name).isin(sorted({row[setting or name] for row in self.rows} - {None}))
@@ -69,12 +82,15 @@ class Selection:
 
     def limited_to(self, first_day: date, final_day: date) -> Selection:
         """The same variables over the part of their range between two days; those with no such part drop out."""
-        limits = {"range_start": F.greatest("range_start", F.lit(first_day)), "range_end": F.least("range_end", F.lit(final_day))}
-        return Selection(self.variables.withColumns(limits).where("range_start <= range_end"), self.rows)
+        limits = {
+            "range_start": F.greatest("range_start", F.lit(first_day)),
+            "range_end": F.least("range_end", F.lit(final_day)),
+        }
+        return replace(self, variables=self.variables.withColumns(limits).where("range_start <= range_end"))
 
     def within_range(self, frame: DataFrame) -> DataFrame:
         """The rows of the selected variables whose ``obs_date`` lies in that variable's range."""
-        ranged = frame.join(self.variables.select(*VARIABLE, "range_start", "range_end"), VARIABLE)
+        ranged = frame.join(self.settings("range_start", "range_end"), VARIABLE)
         return ranged.where("obs_date BETWEEN range_start AND range_end").drop("range_start", "range_end")
 
     def series(self, scenes: DataFrame, cubes: DataFrame | None = None) -> DataFrame:
@@ -82,7 +98,7 @@ class Selection:
         settings = self.variables.select(*VARIABLE, "var_no", "problem", "range_start", "range_end")
         if cubes is None:
             return for_each_setting(scene_boxes(scenes), settings)
-        return cubes.select(*CUBE).join(scene_boxes(scenes), "scene").join(settings, "dataset_id")
+        return cubes.select(*CUBE).join(scene_boxes(scenes), "scene").join(F.broadcast(settings), "dataset_id")
 
 
 def clamp_range(as_of: Column, first_day: Column, final_day: Column) -> dict[str, Column]:
@@ -91,16 +107,18 @@ def clamp_range(as_of: Column, first_day: Column, final_day: Column) -> dict[str
     return {"range_start": F.greatest(F.coalesce(first_day, end), "start_date"), "range_end": end}
 
 
-def select_variables(request: RunRequest, datasets: DataFrame, condition: str = "true", problem: str = "NULL") -> Selection:
+def select_variables(
+    request: RunRequest, datasets: DataFrame, condition: str = "true", problem: str = "NULL"
+) -> Selection:
     """Check a request against the settings, and select those of its variables that meet an SQL ``condition``.
 
     ``problem`` is SQL for why a selected variable cannot be loaded, or null.
     """
     first_day = F.col("start_date") if request.from_start and not request.first_day else F.lit(request.first_day)
     days = clamp_range(F.lit(request.as_of), first_day.cast("date"), F.lit(request.final_day).cast("date"))
-    ranged = narrow(configured_variables(datasets), replace(request, variables=())).withColumns(days)
+    ranged = narrow(all_variables(datasets), replace(request, variables=())).withColumns(days)
     settings = ranged.selectExpr(
-        "* EXCEPT (vars)", f"string({problem}) AS problem", f"range_start <= range_end AND ({condition}) AS chosen"
+        "*", f"string({problem}) AS problem", f"range_start <= range_end AND ({condition}) AS chosen"
     ).toArrow()
     rows = [Row(**row) for row in settings.to_pylist()]
     if request.dataset_id and not rows:
@@ -110,8 +128,13 @@ def select_variables(request: RunRequest, datasets: DataFrame, condition: str =
     if request.dataset_id and rows[0].range_start > rows[0].range_end:
         raise RequestError(f"no published days in the range: {rows[0].range_start} is after {rows[0].range_end}")
     chosen = [row for row in rows if row.chosen and (not request.variables or row.var_name in request.variables)]
-    local = pa.Table.from_pylist([row.asDict() for row in chosen], settings.schema)
-    return Selection(F.broadcast(datasets.sparkSession.createDataFrame(local)), chosen)
+
+    def in_memory(kept: Collection[Row], columns: list[str]) -> DataFrame:
+        table = pa.Table.from_pylist([row.asDict() for row in kept], settings.schema)
+        return datasets.sparkSession.createDataFrame(table.select(columns))
+
+    per_dataset = in_memory({row.dataset_id: row for row in chosen}.values(), datasets.columns)
+    return Selection(per_dataset, in_memory(chosen, settings.drop_columns("vars").column_names), chosen)
 
 
 def select_scenes(request: RunRequest, scenes: DataFrame) -> DataFrame:
@@ -127,7 +150,11 @@ def select_scenes(request: RunRequest, scenes: DataFrame) -> DataFrame:
 
 def narrow(frame: DataFrame, request: RunRequest) -> DataFrame:
     """Keep the rows of the request's dataset, variables and scenes, as far as the frame has such columns."""
-    named = {"dataset_id": request.dataset_id and [request.dataset_id], "var_name": request.variables, "scene": request.scenes}
+    named = {
+        "dataset_id": request.dataset_id and [request.dataset_id],
+        "var_name": request.variables,
+        "scene": request.scenes,
+    }
     for name, values in named.items():
         if values and name in frame.columns:
             frame = frame.where(F.col(name).isin(list(values)))
@@ -147,7 +174,9 @@ def check_requests(
         known = known.withColumn("has_unknown_scene", F.lit(False))
     else:
         strays = requests.selectExpr("request_id", "explode(scene_names) AS scene").join(scenes, "scene", "left_anti")
-        known = known.join(strays.selectExpr("request_id", "true AS has_unknown_scene").distinct(), "request_id", "left")
+        known = known.join(
+            strays.selectExpr("request_id", "true AS has_unknown_scene").distinct(), "request_id", "left"
+        )
     ranged = known.withColumns(
         {
             **clamp_range(F.col("run_date"), F.col("first_day"), F.col("final_day")),
@@ -163,7 +192,9 @@ def check_requests(
              WHEN range_start > range_end THEN 'empty_range'
              ELSE 'ok' END
     """
-    return ranged.selectExpr(*requests.columns, f"{verdict} AS verdict", "range_start", "range_end", f"{_ASKED_VARS} AS asked_vars")
+    return ranged.selectExpr(
+        *requests.columns, f"{verdict} AS verdict", "range_start", "range_end", f"{_ASKED_VARS} AS asked_vars"
+    )
 
 
 def describe_verdicts(checked: DataFrame) -> DataFrame:
@@ -185,7 +216,9 @@ def rejected(checked: DataFrame) -> DataFrame:
 def asked_variables(checked: DataFrame, datasets: DataFrame) -> DataFrame:
     """One row per runnable request and variable, with the variable's settings and its ``place`` in the request."""
     options = ["scene_names", "bbox", "is_overwrite", "source_override", "range_start", "range_end"]
-    asked = checked.where("verdict = 'ok'").selectExpr("request_id", "dataset_id", *options, "posexplode(asked_vars) AS (place, var_name)")
+    asked = checked.where("verdict = 'ok'").selectExpr(
+        "request_id", "dataset_id", *options, "posexplode(asked_vars) AS (place, var_name)"
+    )
     return asked.join(configured_variables(datasets), VARIABLE)
 
 
@@ -195,7 +228,9 @@ def as_asked_variables(request: RunRequest, datasets: DataFrame) -> DataFrame:
     return select_variables(request, datasets).variables.withColumns(
         {
             "request_id": F.lit(0).cast("bigint"),
-            "place": F.array_position(F.lit(list(request.variables)), F.col("var_name")) if request.variables else F.col("var_no"),
+            "place": F.array_position(
+                F.lit(list(request.variables)), F.col("var_name")
+            ) if request.variables else F.col("var_no"),
             "bbox": F.struct(*(edge.alias(name) for name, edge in zip(("west", "south", "east", "north"), edges))),
             "is_overwrite": F.lit(request.overwrite),
             "source_override": F.lit(request.source).cast("string"),
@@ -205,7 +240,9 @@ def as_asked_variables(request: RunRequest, datasets: DataFrame) -> DataFrame:
 
 def route_mirror_requests(requests: DataFrame, datasets: DataFrame, fields: DataFrame) -> DataFrame:
     """How the mirror would serve each variable of each request sent to it, and up to when it holds that field."""
-    sent = requests.where("source_override = 'mirror'").join(dataset_settings(datasets, "vars.var_name AS configured"), "dataset_id")
+    sent = requests.where("source_override = 'mirror'").join(
+        dataset_settings(datasets, "vars.var_name AS configured"), "dataset_id"
+    )
     asked = sent.selectExpr("request_id", "dataset_id", f"explode({_ASKED_VARS}) AS var_name")
     routed = asked.join(configured_variables(datasets), VARIABLE, "left").selectExpr(
         "request_id",
@@ -214,6 +251,8 @@ def route_mirror_requests(requests: DataFrame, datasets: DataFrame, fields: Data
         "CASE route WHEN 'daily' THEN daily_field WHEN 'hourly' THEN hourly_field END AS field_name",
         "IF(route = 'hourly', hourly_statistic, NULL) AS daily_rule",
     )
-    held = fields.groupBy("dataset_id", F.col("cadence").alias("route"), "field_name").agg(F.max("valid_time").alias("held_until"))
+    held = fields.groupBy("dataset_id", F.col("cadence").alias("route"), "field_name").agg(
+        F.max("valid_time").alias("held_until")
+    )
     served = routed.join(held, ["dataset_id", "route", "field_name"], "left")
     return served.select("request_id", "var_name", "route", "field_name", "daily_rule", "held_until")

@@ -11,7 +11,7 @@ from isohyet.functions.geo import Box
 from isohyet.functions.keys import tile_key
 from isohyet.functions.tiles import checked_tile_size, snap_box, tile_edges, tile_id
 from isohyet.operators import archive
-from isohyet.operators.layout import spread
+from isohyet.operators.layout import computed_once, spread
 from isohyet.operators.settings import configured_variables, dataset_settings, for_each_setting, scene_boxes
 from isohyet.operators.tiling import CORNER, tiles_of_box
 from isohyet.plans.requests import WANTS_TILES
@@ -20,14 +20,16 @@ from isohyet.schemas import TILE, VARIABLE
 
 def _with_tile_grid(requests: DataFrame) -> DataFrame:
     """Add the ``snapped`` box of ``bbox``, and the lower edges of its tiles: ``souths`` and ``wests``."""
-    snapped, box = requests.withColumn("snapped", snap_box(Box.of("bbox")).as_struct()), Box.of("snapped")
-    return snapped.withColumns({"souths": tile_edges(box.south, box.north), "wests": tile_edges(box.west, box.east)})
+    snapped, box = computed_once(requests, snapped=snap_box(Box.of("bbox")).as_struct()), Box.of("snapped")
+    return computed_once(snapped, souths=tile_edges(box.south, box.north), wests=tile_edges(box.west, box.east))
 
 
 def request_tiles(requests: DataFrame, datasets: DataFrame) -> DataFrame:
     """The tiles of each tile request's box, numbered south to north and then west to east."""
     sized = requests.where(WANTS_TILES).join(dataset_settings(datasets, "tile_size"), "dataset_id")
-    rows = _with_tile_grid(sized).selectExpr("request_id", "snapped", "wests", "posexplode(souths) AS (row_no, tile_south)")
+    rows = _with_tile_grid(sized).selectExpr(
+        "request_id", "snapped", "wests", "posexplode(souths) AS (row_no, tile_south)"
+    )
     tiles = spread(rows, "request_id", "row_no").selectExpr("*", "posexplode(wests) AS (column_no, tile_west)")
     return tiles.withColumn("tile_id", tile_id()).selectExpr(
         "request_id",
@@ -45,17 +47,29 @@ def pending_tiles(datasets: DataFrame, scenes: DataFrame, objects: DataFrame, as
     ``whole_day`` marks days without any settled tile, which a census of the archive cannot see. Days are
     subtracted as lists per tile, so the result is generated in place and never shuffled.
     """
-    sizes = dataset_settings(datasets, "tile_size").select("tile_size").distinct()
-    covered = tiles_of_box(for_each_setting(scene_boxes(scenes), sizes), Box.of("box")).select("tile_size", *CORNER).distinct()
+    sizes = datasets.select(checked_tile_size().alias("tile_size")).distinct()
+    covered = (
+        tiles_of_box(for_each_setting(scene_boxes(scenes), sizes), Box.of("box"))
+        .select("tile_size", *CORNER)
+        .distinct()
+    )
     variables = configured_variables(datasets).withColumn("tile_size", checked_tile_size())
     place = [*VARIABLE, "tile_id"]
     wanted = covered.select("tile_size", tile_id().alias("tile_id")).join(variables, "tile_size")
-    settled = archive.settled_tiles(objects, datasets).groupBy(*place).agg(F.collect_set("obs_date").alias("settled_days"))
+    settled = (
+        archive.settled_tiles(objects, datasets)
+        .groupBy(*place)
+        .agg(F.collect_set("obs_date").alias("settled_days"))
+    )
     tiles = spread(wanted.join(settled, place, "left"), "tile_id", "var_name")
     begun = tiles.selectExpr(*VARIABLE, "explode(settled_days) AS obs_date", "true AS is_begun").distinct()
-    unsettled = F.array_except(day_range("start_date", last_published(as_of)), F.expr("coalesce(settled_days, array())"))
+    unsettled = F.array_except(
+        day_range("start_date", last_published(as_of)), F.expr("coalesce(settled_days, array())")
+    )
     # At most one row per configured variable and day.
-    pending = tiles.withColumn("obs_date", F.explode(unsettled)).join(F.broadcast(begun), [*VARIABLE, "obs_date"], "left")
+    pending = tiles.withColumn("obs_date", F.explode(unsettled)).join(
+        F.broadcast(begun), [*VARIABLE, "obs_date"], "left"
+    )
     return pending.select(*TILE, tile_key().alias("object_key"), F.expr("is_begun IS NULL AS whole_day"))
 
 
@@ -69,7 +83,9 @@ def plan_runs(asked: DataFrame, datasets: DataFrame, objects: DataFrame) -> Data
         "datediff(range_end, range_start) + 1 AS n_days",
     )
     finished = _finished_days(gridded.where("NOT is_overwrite"), archive.settled_tiles(objects, datasets))
-    known = gridded.join(finished, ["request_id", "var_name"], "left").join(archive.objects_per_variable(objects, datasets), VARIABLE, "left")
+    known = gridded.join(finished, ["request_id", "var_name"], "left").join(
+        archive.objects_per_variable(objects, datasets), VARIABLE, "left"
+    )
     return known.fillna(0, ["n_finished", "n_objects"]).groupBy("request_id", "n_tiles").agg(
         *exprs(
             "sum(n_days * n_tiles) AS n_expected",
@@ -91,11 +107,21 @@ def _finished_days(asked: DataFrame, settled: DataFrame) -> DataFrame:
         F.expr("bit_or(shiftleft(1L, dayofmonth(obs_date) - 1)) AS days")
     )
     supply = tile_months.groupBy(*month).agg(F.expr("count_if(days != 0) AS n_settled"))
-    asked_months = asked.selectExpr("*", "explode(sequence(trunc(range_start, 'MM'), range_end, INTERVAL 1 MONTH)) AS month")
+    asked_months = asked.selectExpr(
+        "*", "explode(sequence(trunc(range_start, 'MM'), range_end, INTERVAL 1 MONTH)) AS month"
+    )
     box_month = [*month, "tile_size", "snapped", "n_tiles"]
     boxes = asked_months.select(*box_month).distinct().join(supply, month).where("n_tiles <= n_settled")
-    found = tiles_of_box(boxes, Box.of("snapped")).withColumn("tile_id", tile_id()).join(tile_months, [*month, "tile_id"])
-    whole = found.groupBy(*box_month).agg(*exprs("count(*) AS n_found", "bit_and(days) AS days")).where("n_found = n_tiles")
+    found = (
+        tiles_of_box(boxes, Box.of("snapped"))
+        .withColumn("tile_id", tile_id())
+        .join(tile_months, [*month, "tile_id"])
+    )
+    whole = (
+        found.groupBy(*box_month)
+        .agg(*exprs("count(*) AS n_found", "bit_and(days) AS days"))
+        .where("n_found = n_tiles")
+    )
     from_start = "shiftleft(-1L, greatest(datediff(range_start, month), 0))"
     after_end = "shiftleft(-1L, least(datediff(range_end, month) + 1, 31))"
     counted = F.expr(f"sum(bit_count(days & {from_start} & ~{after_end})) AS n_finished")

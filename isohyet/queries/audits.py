@@ -42,14 +42,19 @@ def coverage_gaps(spark: SparkSession, data: Data) -> DataFrame:
 def catalog_rollup(spark: SparkSession, data: Data, request: RunRequest = EVERYTHING) -> DataFrame:
     """Coverage in one line per dataset and variable."""
     tables = Tables.of(spark, data)
-    return catalog.variable_rollup(tables.ledgers, narrow(tables.datasets, request), tables.scenes, tables.cube_stores, request.as_of)
+    return catalog.variable_rollup(
+        tables.ledgers, narrow(tables.datasets, request), tables.scenes, tables.cube_stores, request.as_of
+    )
 
 
 def catalog_export(spark: SparkSession, data: Data, as_of: date = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Publish the catalog as CSV and as nested JSON, and return the CSV's rows."""
     tables = Tables.of(spark, data)
     published = documents.PublishedCatalog(spark, out_dir or new_folder(spark, "catalog"))
-    published.publish(catalog.series_catalog(tables.ledgers, tables.datasets, tables.scenes, tables.cube_stores, as_of), tables.datasets)
+    published.publish(
+        catalog.series_catalog(tables.ledgers, tables.datasets, tables.scenes, tables.cube_stores, as_of),
+        tables.datasets,
+    )
     return published.flat()
 
 

@@ -18,7 +18,7 @@ def stage_downloads(spark: SparkSession, data: Data, out_dir: str | None = None)
 
 
 def standardize_rasters(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
-    """Every delivered raster as cell rows. Broken ones and those of unknown datasets are saved as ``unusable_rasters``."""
+    """Every delivered raster as cell rows. Those left out are saved as ``unusable_rasters``, with the reason."""
     tables = Tables.of(spark, data)
     save_result(rasters.unusable(tables.day_rasters, tables.datasets), "unusable_rasters", out_dir)
     return rasters.standardize(tables.day_rasters, tables.datasets)

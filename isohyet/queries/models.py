@@ -31,7 +31,9 @@ def distinct_coverage_approx(spark: SparkSession, data: Data) -> DataFrame:
     return sketches.distinct_coverage(Tables.of(spark, data).cube_cells)
 
 
-def climate_zones(spark: SparkSession, data: Data, variable: Variable = RAIN, n_zones: int = 4, out_dir: str | None = None) -> DataFrame:
+def climate_zones(
+    spark: SparkSession, data: Data, variable: Variable = RAIN, n_zones: int = 4, out_dir: str | None = None
+) -> DataFrame:
     """Group cells by their yearly rainfall cycle, saving their ``profiles`` and the ``zone_means``."""
     out_dir = out_dir or new_folder(spark, "zones")
     profiles = zones.yearly_profiles(values_of(Tables.of(spark, data).cube_cells, variable))
@@ -54,18 +56,26 @@ def edition_bias_model(
     return editions.score_correction(model, pairs, since=test_from)
 
 
-def seasonal_trend_model(spark: SparkSession, data: Data, variables: tuple[Variable, ...] = TEMPERATURES, out_dir: str | None = None) -> DataFrame:
+def seasonal_trend_model(
+    spark: SparkSession, data: Data, variables: tuple[Variable, ...] = TEMPERATURES, out_dir: str | None = None
+) -> DataFrame:
     """Save each cell's trend and yearly cycle as ``trends``, and return them with the fit's error."""
     model = trends.fit_seasonal_trend(values_of(Tables.of(spark, data).cube_cells, *variables), TREND_ORIGIN)
     return save_result(model, "trends", out_dir).drop("cos_term", "sin_term")
 
 
 def detrended_history(
-    spark: SparkSession, data: Data, variables: tuple[Variable, ...] = TEMPERATURES, as_of: date = AS_OF, out_dir: str | None = None
+    spark: SparkSession,
+    data: Data,
+    variables: tuple[Variable, ...] = TEMPERATURES,
+    as_of: date = AS_OF,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Each long temperature history moved to the climate of ``as_of``, so that old years price a trigger fairly."""
     values = values_of(Tables.of(spark, data).cube_cells, *variables)
-    return trends.detrend(values, save_result(trends.fit_seasonal_trend(values, TREND_ORIGIN), "trends", out_dir), TREND_ORIGIN, as_of)
+    return trends.detrend(
+        values, save_result(trends.fit_seasonal_trend(values, TREND_ORIGIN), "trends", out_dir), TREND_ORIGIN, as_of
+    )
 
 
 def drought_index(spark: SparkSession, data: Data, variable: Variable = RAIN, out_dir: str | None = None) -> DataFrame:

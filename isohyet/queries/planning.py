@@ -23,18 +23,24 @@ def route_mirror_variables(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def plan_cube_runs(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
-    """A dry run of every cube request. Requests that cannot run and variables the mirror lacks are saved as ``skipped``."""
+    """A dry run of every cube request. Bad requests and variables the mirror lacks are saved as ``skipped``."""
     tables = Tables.of(spark, data)
     checked = requests.check_requests(tables.run_requests.where(requests.WANTS_CUBES), tables.datasets, tables.scenes)
     asked = requests.asked_variables(checked, tables.datasets)
-    save_result(cubes.unserved_variables(asked).unionByName(requests.rejected(checked), allowMissingColumns=True), "skipped", out_dir)
+    save_result(
+        cubes.unserved_variables(asked).unionByName(requests.rejected(checked), allowMissingColumns=True),
+        "skipped",
+        out_dir,
+    )
     return cubes.plan_runs(cubes.named_scenes(asked), tables.ledgers)
 
 
 def granule_manifest(spark: SparkSession, data: Data, as_of: date = AS_OF, out_dir: str | None = None) -> DataFrame:
     """All pending days of all cubes batched into download units, saved as ``manifest``."""
     tables = Tables.of(spark, data)
-    return save_result(downloads.granule_manifest(tables.datasets, tables.cube_stores, tables.ledgers, as_of), "manifest", out_dir)
+    return save_result(
+        downloads.granule_manifest(tables.datasets, tables.cube_stores, tables.ledgers, as_of), "manifest", out_dir
+    )
 
 
 def source_urls(spark: SparkSession, data: Data, as_of: date = AS_OF) -> DataFrame:
@@ -58,4 +64,6 @@ def queue_request_payloads(spark: SparkSession, data: Data, as_of: date = AS_OF)
 def late_day_requests(spark: SparkSession, data: Data, as_of: date = AS_OF) -> DataFrame:
     """Recent unwritten days to ask for again, and whether their data has landed since."""
     tables = Tables.of(spark, data)
-    return cubes.late_days(tables.datasets, tables.scenes, tables.cube_stores, tables.ledgers, tables.day_rasters, as_of)
+    return cubes.late_days(
+        tables.datasets, tables.scenes, tables.cube_stores, tables.ledgers, tables.day_rasters, as_of
+    )

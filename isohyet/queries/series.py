@@ -50,12 +50,16 @@ def scene_daily_means(spark: SparkSession, data: Data) -> DataFrame:
     return maps.scene_means(Tables.of(spark, data).cube_cells)
 
 
-def wind_speed_direction(spark: SparkSession, data: Data, eastward: str = "wind_u", northward: str = "wind_v") -> DataFrame:
+def wind_speed_direction(
+    spark: SparkSession, data: Data, eastward: str = "wind_u", northward: str = "wind_v"
+) -> DataFrame:
     """Daily wind speed and direction from the two stored components."""
     return maps.wind(Tables.of(spark, data).cube_cells, eastward, northward)
 
 
-def regrid_rain_to_reanalysis(spark: SparkSession, data: Data, fine: Variable = RAIN, coarse: Variable = REANALYSIS_RAIN) -> DataFrame:
+def regrid_rain_to_reanalysis(
+    spark: SparkSession, data: Data, fine: Variable = RAIN, coarse: Variable = REANALYSIS_RAIN
+) -> DataFrame:
     """Fine-grid rainfall in millimetres averaged onto the reanalysis grid, beside the reanalysis's own from metres."""
     tables = Tables.of(spark, data)
     return maps.regrid(tables.cube_cells, tables.cube_stores, fine, coarse).selectExpr(
@@ -76,7 +80,9 @@ def monthly_anomalies(spark: SparkSession, data: Data) -> DataFrame:
 def index_region_anomaly(spark: SparkSession, data: Data, variable: Variable = MEAN_TEMPERATURE) -> DataFrame:
     """The three-month running temperature anomaly of each index scene."""
     tables = Tables.of(spark, data)
-    in_index_scenes = values_of(tables.cube_cells, variable).join(tables.scenes.where("scene_kind = 'index'"), "scene", "left_semi")
+    in_index_scenes = values_of(tables.cube_cells, variable).join(
+        tables.scenes.where("scene_kind = 'index'"), "scene", "left_semi"
+    )
     return climatology.region_index(in_index_scenes)
 
 

@@ -1,5 +1,6 @@
 SELECT dataset_id, scene, var_name, obs_date,
-       CASE WHEN n IS NULL THEN 'lost_data' WHEN status = 'missing' THEN 'marked_missing' WHEN status IS NULL THEN 'unrecorded'
+       CASE WHEN n IS NULL THEN 'lost_data' WHEN status = 'missing' THEN 'marked_missing'
+           WHEN status IS NULL THEN 'unrecorded'
             WHEN n < len(lats) * len(lons) THEN 'short' WHEN valid = 0 THEN 'blank' END AS finding,
        coalesce(n, 0) AS n_cells, coalesce(valid, 0) AS n_valid
 FROM (SELECT dataset_id, scene, var_name, obs_date, count(*) AS n, count(val) AS valid FROM stored GROUP BY ALL)

@@ -8,7 +8,8 @@ WITH tried AS (
        AND landed_at <= run_date + INTERVAL 6 HOUR
     WHERE source_kind = 'daily_files' AND p.scene IN (SELECT scene FROM scenes)
     QUALIFY row_number() OVER (
-        PARTITION BY run_date, p.dataset_id, p.scene, p.var_name, p.obs_date ORDER BY landed_at DESC, raster_id DESC) = 1
+        PARTITION BY run_date, p.dataset_id, p.scene, p.var_name, p.obs_date ORDER BY landed_at DESC,
+        raster_id DESC) = 1
 )
 SELECT * FROM tried
 QUALIFY run_date <= coalesce(

@@ -1,6 +1,7 @@
 WITH spells AS (
     SELECT scene, lat, lon, min(obs_date) AS spell_start, max(obs_date) AS spell_end, count(*)::INT AS n_days
-    FROM (SELECT *, obs_date - (row_number() OVER (PARTITION BY scene, lat, lon ORDER BY obs_date))::INT AS run FROM rain WHERE val < 1)
+    FROM (SELECT *, obs_date - (row_number() OVER (PARTITION BY scene, lat, lon ORDER BY obs_date))::INT AS run
+        FROM rain WHERE val < 1)
     GROUP BY scene, lat, lon, run HAVING n_days >= 7
 )
 SELECT s.*, r.val IS NOT NULL AS ended_by_rain

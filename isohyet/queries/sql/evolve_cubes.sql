@@ -1,4 +1,5 @@
-SELECT dataset_id, scene, new_end AS axis_end, (new_end - old_end)::INT AS days_added, old_vars || added_vars AS var_names, added_vars,
+SELECT dataset_id, scene, new_end AS axis_end, (new_end - old_end)::INT AS days_added,
+       old_vars || added_vars AS var_names, added_vars,
        (new_end - axis_start + 1) * len(lats) * len(lons) * len(old_vars || added_vars) AS n_slots
 FROM (
     SELECT dataset_id, scene, lats, lons, axis_start, axis_end AS old_end, var_names AS old_vars,

@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT scene, date_trunc('month', obs_date)::DATE AS month_start, weighted_avg(val::DOUBLE, cos(radians(lat))) AS area_mean
+    SELECT scene, date_trunc('month', obs_date)::DATE AS month_start,
+           weighted_avg(val::DOUBLE, cos(radians(lat))) AS area_mean
     FROM stored JOIN scenes USING (scene)
     WHERE dataset_id = 'aerum' AND var_name = 'temp_mean' AND scene_kind = 'index' AND val IS NOT NULL
     GROUP BY ALL HAVING count(DISTINCT obs_date) >= 20

@@ -1,6 +1,7 @@
 WITH newest AS (
     SELECT * FROM raster_tiles SEMI JOIN published_days USING (dataset_id, var_name, obs_date)
-    QUALIFY row_number() OVER (PARTITION BY dataset_id, var_name, obs_date, tile_id ORDER BY landed_at DESC, raster_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY dataset_id, var_name, obs_date, tile_id ORDER BY landed_at DESC,
+        raster_id DESC) = 1
 )
 SELECT dataset_id, var_name, obs_date, tile_id, state AS state_before,
        CASE WHEN raster_id IS NULL THEN state WHEN is_empty THEN 'empty' ELSE 'published' END AS state_after, raster_id

@@ -9,11 +9,13 @@ keyed AS (
            if(pending AND (source != 'mirror' OR daily_field IS NOT NULL
                            OR (hourly_field IS NOT NULL AND hourly_statistic IN ('max', 'mean', 'sum'))),
               concat_ws(':', product, var_name,
-                        left(obs_date::VARCHAR, CASE source WHEN 'daily_files' THEN 10 WHEN 'mirror' THEN 4 ELSE 7 END)),
+                        left(obs_date::VARCHAR, CASE source WHEN 'daily_files' THEN 10 WHEN 'mirror' THEN 4
+                            ELSE 7 END)),
               NULL) AS granule
     FROM days LEFT JOIN ledger_days USING (dataset_id, scene, var_name, obs_date)
 )
 SELECT request_id, scene, count(DISTINCT place)::INT AS n_vars, count(DISTINCT obs_date)::INT AS n_days,
        count(*) FILTER (pending) AS n_pending, count(DISTINCT granule) AS n_granules,
-       coalesce([g[2] FOR g IN list_sort(list(DISTINCT (place, granule)) FILTER (granule IS NOT NULL))[1:8]], []) AS preview
+       coalesce([g[2] FOR g IN list_sort(list(DISTINCT (place, granule)) FILTER (granule IS NOT NULL))[1:8]],
+           []) AS preview
 FROM keyed GROUP BY request_id, scene

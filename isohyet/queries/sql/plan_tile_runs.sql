@@ -12,7 +12,8 @@ settled AS (
 finished AS (SELECT request_id, var_name, n_tiles, count(*) AS n_finished FROM settled GROUP BY ALL),
 objects AS (
     SELECT dataset_id, var_name, count(DISTINCT object_key) AS n_objects
-    FROM variables JOIN archive_objects ON starts_with(object_key, concat_ws('/', product, edition, var_name, '')) GROUP BY ALL
+    FROM variables JOIN archive_objects ON starts_with(object_key, concat_ws('/', product, edition, var_name, ''))
+        GROUP BY ALL
 )
 SELECT request_id, n_tiles, sum(n_days * n_tiles)::BIGINT AS n_expected,
        sum(if(is_overwrite, 0, coalesce(n_objects, 0)))::BIGINT AS n_existing,

@@ -23,14 +23,16 @@ pending_slices AS (
 span_days AS (
     SELECT dataset_id, scene, var_name, obs_date, coalesce(status, 'gap') AS status
     FROM (
-        SELECT *, unnest(generate_series(list_min(written_days), list_max(written_days), INTERVAL 1 DAY))::DATE AS obs_date
+        SELECT *, unnest(generate_series(list_min(written_days), list_max(written_days),
+                   INTERVAL 1 DAY))::DATE AS obs_date
         FROM ledgers
     ) LEFT JOIN ledger_days USING (dataset_id, scene, var_name, obs_date)
 ),
 span_runs AS (
     SELECT dataset_id, scene, var_name, status, min(obs_date) AS run_start, max(obs_date) AS run_end, count(*) AS n_days
     FROM (
-        SELECT *, obs_date - (row_number() OVER (PARTITION BY dataset_id, scene, var_name, status ORDER BY obs_date))::INT AS run
+        SELECT *, obs_date - (row_number()
+                   OVER (PARTITION BY dataset_id, scene, var_name, status ORDER BY obs_date))::INT AS run
         FROM span_days
     )
     GROUP BY dataset_id, scene, var_name, status, run
@@ -74,8 +76,10 @@ rasters AS (
 ),
 raster_windows AS (
     SELECT r.*, s.scene,
-           [i FOR i IN range(n_rows) IF r.north - i * px_deg > s.south AND r.north - (i + 1) * px_deg < s.north] AS kept_rows,
-           [i FOR i IN range(n_cols) IF r.west + i * px_deg < s.east AND r.west + (i + 1) * px_deg > s.west] AS kept_cols,
+           [i FOR i IN range(n_rows) IF r.north - i * px_deg > s.south
+               AND r.north - (i + 1) * px_deg < s.north] AS kept_rows,
+           [i FOR i IN range(n_cols) IF r.west + i * px_deg < s.east
+               AND r.west + (i + 1) * px_deg > s.west] AS kept_cols,
            [r.north - (i + 0.5::DOUBLE) * px_deg FOR i IN kept_rows] AS kept_lats,
            [r.west + (i + 0.5::DOUBLE) * px_deg FOR i IN kept_cols] AS kept_lons
     FROM rasters r JOIN scenes s ON r.west < s.east AND r.east > s.west AND r.south < s.north AND r.north > s.south
@@ -90,7 +94,8 @@ cube_windows AS (
 ),
 newest_windows AS (
     SELECT * FROM cube_windows
-    QUALIFY row_number() OVER (PARTITION BY dataset_id, scene, var_name, obs_date ORDER BY landed_at DESC, raster_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY dataset_id, scene, var_name, obs_date ORDER BY landed_at DESC,
+        raster_id DESC) = 1
 ),
 raster_outcomes AS (
     SELECT dataset_id, scene, var_name, obs_date,
@@ -118,7 +123,8 @@ raster_tiles AS (
            list_bool_and([v = coalesce(sentinel, 'NaN'::FLOAT) FOR v IN padded]) AS is_empty
     FROM (
         SELECT *, unnest(range(floor(west / tile_size)::INT, ceil(east / tile_size)::INT)) * tile_size AS tile_west
-        FROM (SELECT *, unnest(range(floor(south / tile_size)::INT, ceil(north / tile_size)::INT)) * tile_size AS tile_south FROM rasters)
+        FROM (SELECT *, unnest(range(floor(south / tile_size)::INT,
+            ceil(north / tile_size)::INT)) * tile_size AS tile_south FROM rasters)
     ) JOIN tile_grid USING (tile_size, tile_west, tile_south)
 ),
 tile_saves AS (
@@ -132,10 +138,13 @@ tile_saves AS (
 ),
 marker_saves AS (
     SELECT dataset_id, parts[4] AS var_name, try_strptime(parts[5], '%Y%m%d.json')::DATE AS obs_date,
-           if(json_type(body) = 'ARRAY' AND list_has_all(['VARCHAR'], json_type(body, '$[*]')), body ->> '$[*]', NULL) AS tile_ids
-    FROM (SELECT string_split(object_key, '/') AS parts, if(json_valid(json_text), json_text, 'null') AS body FROM archive_objects)
+           if(json_type(body) = 'ARRAY' AND list_has_all(['VARCHAR'], json_type(body, '$[*]')), body ->> '$[*]',
+               NULL) AS tile_ids
+    FROM (SELECT string_split(object_key, '/') AS parts,
+        if(json_valid(json_text), json_text, 'null') AS body FROM archive_objects)
     JOIN settings ON parts[1] = product AND parts[2] = edition
-    WHERE len(parts) = 5 AND parts[3] = '_empty' AND regexp_full_match(parts[5], '[0-9]{8}\.json') AND year(obs_date) > 0
+    WHERE len(parts) = 5 AND parts[3] = '_empty' AND regexp_full_match(parts[5], '[0-9]{8}\.json')
+        AND year(obs_date) > 0
 ),
 tile_states AS (
     SELECT dataset_id, var_name, obs_date, tile_id, max(state) AS state
@@ -151,13 +160,17 @@ requests AS (
            if(len(var_names) > 0, var_names, [v.var_name FOR v IN vars]) AS asked,
            least(final_day, run_date - lag_days, end_date) AS range_end,
            greatest(coalesce(first_day, range_end), start_date) AS range_start,
-           [greatest(floor(bbox.west / tile_size) * tile_size, -180), greatest(floor(bbox.south / tile_size) * tile_size, -90),
-            least(ceil(bbox.east / tile_size) * tile_size, 180), least(ceil(bbox.north / tile_size) * tile_size, 90)] AS snapped,
+           [greatest(floor(bbox.west / tile_size) * tile_size, -180),
+               greatest(floor(bbox.south / tile_size) * tile_size, -90),
+            least(ceil(bbox.east / tile_size) * tile_size, 180),
+            least(ceil(bbox.north / tile_size) * tile_size, 90)] AS snapped,
            CASE WHEN product IS NULL THEN 'unknown_dataset'
-                WHEN source_override NOT IN ('daily_files', 'queue', 'mirror', 'analysis', 'reforecast') THEN 'unknown_source'
+                WHEN source_override NOT IN ('daily_files', 'queue', 'mirror', 'analysis',
+                    'reforecast') THEN 'unknown_source'
                 WHEN out_format IS DISTINCT FROM 'tiles' AND coalesce(len(scene_names), 0) = 0 THEN 'no_scene'
                 WHEN out_format IS DISTINCT FROM 'tiles'
-                     AND NOT list_has_all((SELECT coalesce(list(scene), []) FROM scenes), scene_names) THEN 'unknown_scene'
+                     AND NOT list_has_all((SELECT coalesce(list(scene), []) FROM scenes),
+                         scene_names) THEN 'unknown_scene'
                 WHEN NOT list_has_all([v.var_name FOR v IN vars], asked) THEN 'unknown_variable'
                 WHEN range_start > range_end THEN 'empty_range'
                 ELSE 'ok' END AS verdict
@@ -178,13 +191,15 @@ merged_days AS (
     FROM (
         FROM ledger_days
         UNION ALL
-        SELECT dataset_id, scene, var_name, day, if(http_status = 200 AND list_contains(got_days, day), 'written', 'missing')
+        SELECT dataset_id, scene, var_name, day,
+               if(http_status = 200 AND list_contains(got_days, day), 'written', 'missing')
         FROM fetches, unnest(asked_days) days(day) WHERE NOT failed
     )
     GROUP BY ALL
 ),
 mirror AS (
-    SELECT DISTINCT * REPLACE (if(lon >= 180, lon - 360, lon) AS lon, if(isnan(val), NULL, val) AS val) FROM mirror_fields
+    SELECT DISTINCT * REPLACE (if(lon >= 180, lon - 360, lon) AS lon, if(isnan(val), NULL, val) AS val)
+               FROM mirror_fields
 ),
 mirror_hours AS (
     SELECT *, (valid_time - to_hours(shift_hours))::DATE AS obs_date
@@ -194,7 +209,8 @@ mirror_days AS (
     SELECT dataset_id, field_name, shift_hours, obs_date, lat, lon, count(*) AS n_hours,
            max(val) AS day_max, avg(val) AS day_mean, coalesce(sum(val), 0) AS day_sum
     FROM mirror_hours SEMI JOIN (
-        SELECT dataset_id, field_name, shift_hours, obs_date FROM mirror_hours GROUP BY ALL HAVING count(DISTINCT valid_time) = 24
+        SELECT dataset_id, field_name, shift_hours,
+               obs_date FROM mirror_hours GROUP BY ALL HAVING count(DISTINCT valid_time) = 24
     ) USING (dataset_id, field_name, shift_hours, obs_date)
     GROUP BY ALL
 ),
@@ -219,9 +235,11 @@ forecast_samples AS (
     WHERE source_kind = 'reforecast' OR (source_kind = 'analysis' AND step_hours = 0)
 ),
 analysis_slots AS (
-    SELECT dataset_id, var_name, lat, lon, unnest(generate_series(first_day, final_day, INTERVAL 1 DAY))::DATE AS obs_date
+    SELECT dataset_id, var_name, lat, lon,
+           unnest(generate_series(first_day, final_day, INTERVAL 1 DAY))::DATE AS obs_date
     FROM (
-        SELECT DISTINCT dataset_id, var_name, lat, lon, min(obs_date) OVER w AS first_day, max(obs_date) OVER w AS final_day
+        SELECT DISTINCT dataset_id, var_name, lat, lon, min(obs_date) OVER w AS first_day,
+               max(obs_date) OVER w AS final_day
         FROM forecast_samples WHERE source_kind = 'analysis'
         WINDOW w AS (PARTITION BY dataset_id, var_name, date_trunc('month', obs_date))
     )

@@ -1,6 +1,8 @@
-SELECT dataset_id, scene, var_name, count(*) FILTER (status = 'written') AS n_written, count(*) FILTER (status = 'missing') AS n_missing,
+SELECT dataset_id, scene, var_name, count(*) FILTER (status = 'written') AS n_written,
+       count(*) FILTER (status = 'missing') AS n_missing,
        first_written, last_written,
-       coalesce(last_written - first_written + 1 - count(*) FILTER (obs_date BETWEEN first_written AND last_written), 0) AS n_gaps
+       coalesce(last_written - first_written + 1 - count(*) FILTER (obs_date BETWEEN first_written AND last_written),
+           0) AS n_gaps
 FROM (
     SELECT *, min(if(status = 'written', obs_date, NULL)) OVER w AS first_written,
            max(if(status = 'written', obs_date, NULL)) OVER w AS last_written

@@ -21,25 +21,40 @@ def _run_over(job: StreamJob, table: DataFrame, batches: int, out_dir: str) -> N
     job.start(replay(table, f"{out_dir}/landing", batches), f"{out_dir}/progress").awaitTermination()
 
 
-def stream_cube_updates(spark: SparkSession, data: Data, batches: int = BATCHES, out_dir: str | None = None) -> DataFrame:
+def stream_cube_updates(
+    spark: SparkSession, data: Data, batches: int = BATCHES, out_dir: str | None = None
+) -> DataFrame:
     """Stream the rasters into empty cubes, and describe every slice of the final store."""
     tables, out_dir = Tables.of(spark, data), out_dir or new_folder(spark, "cube-stream")
     store = CubeStore(spark, f"{out_dir}/store", grids=tables.cube_stores)
     _run_over(CubeUpdates(store, tables.datasets, tables.scenes), tables.day_rasters, batches, out_dir)
-    return store.cells().withColumnRenamed("origin_id", "raster_id").groupBy(*SLICE, "raster_id").agg(*cubes.cell_totals())
+    return (
+        store.cells()
+        .withColumnRenamed("origin_id", "raster_id")
+        .groupBy(*SLICE, "raster_id")
+        .agg(*cubes.cell_totals())
+    )
 
 
-def stream_tile_publishing(spark: SparkSession, data: Data, batches: int = BATCHES, out_dir: str | None = None) -> DataFrame:
+def stream_tile_publishing(
+    spark: SparkSession, data: Data, batches: int = BATCHES, out_dir: str | None = None
+) -> DataFrame:
     """Stream the rasters into an empty tile archive, and describe every tile from its final file."""
     tables, out_dir = Tables.of(spark, data), out_dir or new_folder(spark, "tile-stream")
     archive = TileArchive(spark, f"{out_dir}/archive")
     _run_over(TilePublishing(archive, tables.datasets), tables.day_rasters, batches, out_dir)
     return tiling.with_pixel_totals(archive.read(archive.tiles())).selectExpr(
-        *TILE, "raster_id", "IF(outcome = 'uploaded', 'published', 'empty') AS tile_state", "coalesce(n_valid, 0) AS n_valid", "val_sum"
+        *TILE,
+        "raster_id",
+        "IF(outcome = 'uploaded', 'published', 'empty') AS tile_state",
+        "coalesce(n_valid, 0) AS n_valid",
+        "val_sum",
     )
 
 
-def stream_daily_values(spark: SparkSession, data: Data, batches: int = BATCHES, out_dir: str | None = None) -> DataFrame:
+def stream_daily_values(
+    spark: SparkSession, data: Data, batches: int = BATCHES, out_dir: str | None = None
+) -> DataFrame:
     """Stream the mirror's hourly rows, and return the daily values released."""
     tables, out_dir = Tables.of(spark, data), out_dir or new_folder(spark, "daily-stream")
     job = DailyValues(BatchLog(spark, f"{out_dir}/tables"), tables.datasets)
@@ -47,7 +62,9 @@ def stream_daily_values(spark: SparkSession, data: Data, batches: int = BATCHES,
     return job.values()
 
 
-def stream_ledger_updates(spark: SparkSession, data: Data, batches: int = BATCHES, out_dir: str | None = None) -> DataFrame:
+def stream_ledger_updates(
+    spark: SparkSession, data: Data, batches: int = BATCHES, out_dir: str | None = None
+) -> DataFrame:
     """Stream the download log into the ledgers, and return each series' coverage."""
     tables, out_dir = Tables.of(spark, data), out_dir or new_folder(spark, "ledger-stream")
     store = CubeStore(spark, f"{out_dir}/store", ledgers=tables.ledgers)
@@ -55,7 +72,9 @@ def stream_ledger_updates(spark: SparkSession, data: Data, batches: int = BATCHE
     return ledger.coverage(store.ledgers())
 
 
-def stream_trigger_alerts(spark: SparkSession, data: Data, batches: int = BATCHES, out_dir: str | None = None) -> DataFrame:
+def stream_trigger_alerts(
+    spark: SparkSession, data: Data, batches: int = BATCHES, out_dir: str | None = None
+) -> DataFrame:
     """Stream the rasters past the sites, and return the alerts raised."""
     tables, out_dir = Tables.of(spark, data), out_dir or new_folder(spark, "alert-stream")
     job = TriggerAlerts(BatchLog(spark, f"{out_dir}/tables"), tables.datasets, tables.sites)
@@ -63,7 +82,9 @@ def stream_trigger_alerts(spark: SparkSession, data: Data, batches: int = BATCHE
     return job.alerts().select("site_id", "raster_id", "obs_date", "val")
 
 
-def stream_source_health(spark: SparkSession, data: Data, batches: int = BATCHES, out_dir: str | None = None) -> DataFrame:
+def stream_source_health(
+    spark: SparkSession, data: Data, batches: int = BATCHES, out_dir: str | None = None
+) -> DataFrame:
     """Stream the download log, and return each dataset's figures per hour."""
     out_dir = out_dir or new_folder(spark, "health-stream")
     job = SourceHealth(BatchLog(spark, f"{out_dir}/tables"))

@@ -23,22 +23,30 @@ def _archive(tables: Tables, out_dir: str | None) -> TileArchive:
     return TileArchive(tables.spark, out_dir or new_folder(tables.spark, "tiles"), tables.archive_objects)
 
 
-def sync_tiles_padded(spark: SparkSession, data: Data, request: RunRequest = EVERYTHING, out_dir: str | None = None) -> DataFrame:
+def sync_tiles_padded(
+    spark: SparkSession, data: Data, request: RunRequest = EVERYTHING, out_dir: str | None = None
+) -> DataFrame:
     """Publish the daily rasters as full-size tiles, and return each tile's outcome with the pixels in its file."""
     tables = Tables.of(spark, data)
-    run = sync_tiles(_archive(tables, out_dir), RasterFeed(tables.day_rasters, any_dataset=True), tables.datasets, request)
+    run = sync_tiles(
+        _archive(tables, out_dir), RasterFeed(tables.day_rasters, any_dataset=True), tables.datasets, request
+    )
     return run.tiles().select(*TILE, "outcome", "west", "north", "n_cols", tiling.masked_pixels().alias("pixels"))
 
 
-def sync_tiles_clipped(spark: SparkSession, data: Data, request: RunRequest = EVERYTHING, out_dir: str | None = None) -> DataFrame:
-    """Publish the mirror's daily fields as unpadded tiles, and return each tile's outcome with its file's totals and bounds."""
+def sync_tiles_clipped(
+    spark: SparkSession, data: Data, request: RunRequest = EVERYTHING, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the mirror's daily fields as unpadded tiles, and return each tile's outcome, totals and bounds."""
     tables = Tables.of(spark, data)
     run = sync_tiles(_archive(tables, out_dir), MirrorFeed(tables.mirror_fields, ["daily"]), tables.datasets, request)
     bounds = ["west", "north - n_rows * px_deg AS south", "west + n_cols * px_deg AS east", "north"]
     return tiling.with_pixel_totals(run.tiles()).selectExpr(*TILE, "outcome", "n_valid", "val_sum", *bounds)
 
 
-def overwrite_tiles(spark: SparkSession, data: Data, request: RunRequest = EVERYTHING, out_dir: str | None = None) -> DataFrame:
+def overwrite_tiles(
+    spark: SparkSession, data: Data, request: RunRequest = EVERYTHING, out_dir: str | None = None
+) -> DataFrame:
     """Cut all tiles again from the newest rasters, and return each tile's state before and after."""
     tables = Tables.of(spark, data)
     target, feed = _archive(tables, out_dir), RasterFeed(tables.day_rasters, any_dataset=True)
@@ -64,7 +72,11 @@ def verify_tiles(spark: SparkSession, data: Data, request: RunRequest = EVERYTHI
 def short_tile_days(spark: SparkSession, data: Data, request: RunRequest = EVERYTHING) -> DataFrame:
     """Every date with fewer archived tiles than its variable's fullest date."""
     tables = Tables.of(spark, data)
-    return narrow(archive.tiles_per_day(tables.archive_objects, tables.datasets), request).where("is_short").drop("is_short")
+    return (
+        narrow(archive.tiles_per_day(tables.archive_objects, tables.datasets), request)
+        .where("is_short")
+        .drop("is_short")
+    )
 
 
 def scan_tile_archive(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
@@ -77,7 +89,9 @@ def scan_tile_archive(spark: SparkSession, data: Data, out_dir: str | None = Non
 def pending_tiles(spark: SparkSession, data: Data, as_of: date = AS_OF) -> DataFrame:
     """Every tile of the daily-file datasets that is still to be cut over the land scenes."""
     tables = Tables.of(spark, data)
-    daily_files, land = tables.datasets.where("source_kind = 'daily_files'"), tables.scenes.where("scene_kind != 'index'")
+    daily_files, land = tables.datasets.where(
+        "source_kind = 'daily_files'"
+    ), tables.scenes.where("scene_kind != 'index'")
     return tile_plans.pending_tiles(daily_files, land, tables.archive_objects, as_of)
 
 

@@ -10,6 +10,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A cell takes about two bytes on disk, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "262144",
+    # Loads run many small plans over and over: keep their compiled code, and describe them only briefly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

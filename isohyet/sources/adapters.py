@@ -28,7 +28,7 @@ from isohyet.sources.workspace import Scratch
 
 
 class Granule(NamedTuple):
-    """One download unit. ``bounds`` is (west, south, east, north); ``settings`` are the variable's and its dataset's."""
+    """One download unit, with its (west, south, east, north) and the variable's and dataset's ``settings``."""
 
     key: str
     days: list[date]
@@ -117,14 +117,16 @@ def scan(source: Source, wanted: DataFrame, datasets: DataFrame, scratch: Scratc
     error; the sheets of a granule that fails midway are discarded.
     """
     started, variables = datetime.now(UTC).replace(tzinfo=None), configured_variables(datasets)
-    keyed = wanted.join(variables.select(*VARIABLE, "product"), VARIABLE).withColumn("key", granule_key("obs_date", F.lit(source.period)))
-    granules = keyed.groupBy(*VARIABLE, "key").agg(
-        *exprs(
-            "sort_array(collect_set(obs_date)) AS days",
-            "array(min(box.west), min(box.south), max(box.east), max(box.north)) AS bounds",
-        )
+    around = exprs("min(west) AS west", "min(south) AS south", "max(east) AS east", "max(north) AS north")
+    days = wanted.select(*VARIABLE_DAY, "box.*").groupBy(*VARIABLE_DAY).agg(*around).join(variables, VARIABLE)
+    granules = (
+        days.groupBy(*VARIABLE, granule_key("obs_date", F.lit(source.period)).alias("key"))
+        .agg(F.expr("sort_array(collect_list(obs_date)) AS days"), *around)
+        .withColumn("bounds", F.array("west", "south", "east", "north"))
+    )
+    work = granules.join(variables, VARIABLE).withColumns(
+        {"url": source_url(F.expr("days[0]")), "is_serial": F.lit(source.serial)}
     )
-    work = granules.join(variables, VARIABLE).withColumns({"url": source_url(F.expr("days[0]")), "is_serial": F.lit(source.serial)})
 
     def fetch(row: Record) -> Iterator[Record]:
         granule = Granule(row["key"], row["days"], tuple(row["bounds"].tolist()), row["url"], row)
@@ -146,7 +148,7 @@ def scan(source: Source, wanted: DataFrame, datasets: DataFrame, scratch: Scratc
     reports = fetched.where("outcome IS NOT NULL").select("key", *VARIABLE, "days", "outcome", "message")
     sheets = fetched.where("outcome IS NULL").join(reports.where("outcome != 'ok'"), ["key", *VARIABLE], "left_anti")
     raster_id = "coalesce(raster_id, xxhash64(dataset_id, key, sheet_no)) AS raster_id"
-    landed_at = f"coalesce(landed_at, TIMESTAMP_NTZ '{started}' + make_dt_interval(0, 0, 0, sheet_no * 0.000001)) AS landed_at"
+    landed_at = f"coalesce(landed_at, TIMESTAMP_NTZ '{started}' + sheet_no * INTERVAL 1 MICROSECOND) AS landed_at"
     return Scan(sheets.selectExpr(raster_id, *VARIABLE_DAY, landed_at, *GEOMETRY, "nodata_tag", "pixels"), reports)
 
 

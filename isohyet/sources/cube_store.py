@@ -26,7 +26,10 @@ _SLICE = "dataset_id STRING, scene STRING, var_name STRING, obs_date DATE"
 # ``sample_id`` names the raster that a cube's axes were learned from, if there was one.
 GRIDS = Table(
     "grids",
-    f"{schemas.CUBE_STORES}, var_units ARRAY<STRING>, product STRING, edition STRING, description STRING, sample_id BIGINT",
+    f"""
+    {schemas.CUBE_STORES},
+    var_units ARRAY<STRING>, product STRING, edition STRING, description STRING, sample_id BIGINT
+    """,
 )
 LEDGER = Table("ledger", schemas.LEDGERS)
 
@@ -143,12 +146,16 @@ class CubeStore:
         Raises ``ValueError``, and changes nothing, if any row lies off its cube's axes or variables.
         """
         with self.log.batch() as batch:
-            batch.append({CELLS: cells.selectExpr(*SLICE, "lat", "lon", "nanvl(val, NULL) AS val", "NULL AS origin_id")})
+            batch.append(
+                {CELLS: cells.selectExpr(*SLICE, "lat", "lon", "nanvl(val, NULL) AS val", "NULL AS origin_id")}
+            )
             judged = cubes.judge_slices(batch.appended(CELLS), self.grids())
             stray = judged.where("NOT coalesce(on_grid AND has_slot, false)").select(*SLICE).first()
             if stray:
                 raise ValueError(f"the slice {', '.join(map(str, stray))} does not fit its cube")
-            slices = judged.selectExpr(*SLICE, "'written' AS outcome", "NULL AS origin_id", "NULL AS landed_at", "NULL AS message")
+            slices = judged.selectExpr(
+                *SLICE, "'written' AS outcome", "NULL AS origin_id", "NULL AS landed_at", "NULL AS message"
+            )
             batch.append({SLICES: slices})
             batch.append({LEDGER: ledger.from_days(batch.appended(SLICES).withColumnRenamed("outcome", "status"))})
 

@@ -39,7 +39,10 @@ def import_ledgers(datasets: DataFrame, folder: ObjectFolder, expected: DataFram
     places = dataset_settings(datasets, "product", "edition")
     files = list_objects(datasets.selectExpr(f"concat_ws('/', product, edition, '{LEDGER_FOLDER}') AS prefix"), folder)
     layout = rf"(?s)^([^/]+)/([^/]+)/{LEDGER_FOLDER}/(.+)/([^/]+)\.json\z"
-    pieces = (F.regexp_extract("object_key", layout, group).alias(name) for group, name in enumerate(("product", "edition", "scene", "var_name"), 1))
+    pieces = (
+        F.regexp_extract("object_key", layout, group).alias(name)
+        for group, name in enumerate(("product", "edition", "scene", "var_name"), 1)
+    )
     lists = F.from_json("json_text", LEDGER_DOCUMENT, {"mode": "FAILFAST"})
     found = files.select(*pieces, lists.alias("lists"), F.lit(True).alias("found")).join(places, ["product", "edition"])
     if expected is not None:

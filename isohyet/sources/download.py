@@ -26,7 +26,10 @@ PIECE_BYTES = 1 << 20
 # Besides server errors, the HTTP statuses worth another try: request timeout and too many requests.
 PASSING_STATUSES = (408, 429)
 
-DOWNLOADS = "dataset_id STRING, url STRING, object_key STRING, outcome STRING, n_attempts INT, n_bytes BIGINT, error_text STRING"
+DOWNLOADS = """
+    dataset_id STRING, url STRING, object_key STRING,
+    outcome STRING, n_attempts INT, n_bytes BIGINT, error_text STRING
+"""
 
 
 def open_url(url: str, request_json: str | None = None) -> Iterator[bytes]:
@@ -80,7 +83,9 @@ def in_lanes(work: DataFrame, key: str) -> DataFrame:
     return spread(work.withColumn("lane", F.expr(f"IF(is_serial, '', {key})")), "lane").drop("lane")
 
 
-def download(manifest: DataFrame, folder: ObjectFolder, transport: Transport = open_url, retry: Retry = Retry()) -> DataFrame:
+def download(
+    manifest: DataFrame, folder: ObjectFolder, transport: Transport = open_url, retry: Retry = Retry()
+) -> DataFrame:
     """Fetch each row's ``url`` (and ``request_json``) to its ``object_key``, as the result is computed.
 
     The ``outcome`` is ok, missing (the source has no such file) or error. A file appears only once it is

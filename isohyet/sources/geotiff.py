@@ -111,7 +111,9 @@ def _read_pixels(content: bytes, order: str, tags: dict[int, tuple]) -> np.ndarr
     bands, bits, kind, predictor, compression = (
         tags.get(tag, [1])[0] for tag in (BANDS, BITS, SAMPLE_FORMAT, PREDICTOR, COMPRESSION)
     )
-    if (bands, bits, kind, predictor) != (1, 32, IEEE_FLOAT, 1) or compression not in (UNCOMPRESSED, DEFLATE, OLD_DEFLATE):
+    if (bands, bits, kind, predictor) != (1, 32, IEEE_FLOAT, 1) or compression not in (
+        UNCOMPRESSED, DEFLATE, OLD_DEFLATE
+    ):
         raise ValueError("only one float32 band in plain or DEFLATE strips is supported")
     strips = [content[start : start + size] for start, size in zip(tags[STRIP_OFFSETS], tags[STRIP_SIZES])]
     raw = b"".join(strips if compression == UNCOMPRESSED else map(zlib.decompress, strips))

@@ -12,8 +12,8 @@ from typing import BinaryIO
 import numpy as np
 from pyspark.sql import DataFrame
 
-from isohyet.schemas import FORECAST_FIELD
 from isohyet.operators.layout import spread
+from isohyet.schemas import FORECAST_FIELD
 from isohyet.sources.objects import ObjectFolder
 from isohyet.sources.tasks import Record, map_records
 
@@ -35,7 +35,9 @@ DECODED = """
 """
 
 
-def decode_files(files: DataFrame, folder: ObjectFolder, parameters: Mapping[str, Parameter] = WMO_PARAMETERS) -> DataFrame:
+def decode_files(
+    files: DataFrame, folder: ObjectFolder, parameters: Mapping[str, Parameter] = WMO_PARAMETERS
+) -> DataFrame:
     """One row per wanted field of each file, cropped; and one with an ``error`` for a file that cannot be read.
 
     ``files`` has ``object_key``, ``dataset_id``, ``source_file``, the list ``file_fields`` and a ``box``. A file
@@ -50,14 +52,16 @@ def decode_files(files: DataFrame, folder: ObjectFolder, parameters: Mapping[str
         except (OSError, ValueError, LookupError, struct.error) as error:
             yield {**file, "error": f"{type(error).__name__}: {error}"}
 
-    return map_records(spread(files), read, DECODED)
+    return map_records(spread(files, "object_key"), read, DECODED)
 
 
 def forecast_rows(decoded: DataFrame) -> DataFrame:
     """One row per point. A file with an error gives none, not even from before the damage."""
     whole = decoded.join(decoded.where("error IS NOT NULL").select("object_key"), "object_key", "left_anti")
     points = whole.selectExpr("*", "posexplode(vals) AS (point, val)")
-    return points.selectExpr(*FORECAST_FIELD, "cycle_time", "step_hours", "lats[point] AS lat", "lons[point] AS lon", "val")
+    return points.selectExpr(
+        *FORECAST_FIELD, "cycle_time", "step_hours", "lats[point] AS lat", "lons[point] AS lon", "val"
+    )
 
 
 def _cropped_fields(stream: BinaryIO, wanted: Mapping[Parameter, str], bounds: Sequence[float]) -> Iterator[Record]:

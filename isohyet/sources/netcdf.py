@@ -48,7 +48,9 @@ def decode(content: bytes) -> Field:
         if not gridded:
             raise ValueError("no variable has both spatial dimensions")
         values = gridded[0].values.transpose([gridded[0].dimensions.index(axis) for axis in axes])
-        return Field(_days(time), lat.values.astype(float), lon.values.astype(float), _unpack(values, gridded[0].attributes))
+        return Field(
+            _days(time), lat.values.astype(float), lon.values.astype(float), _unpack(values, gridded[0].attributes)
+        )
     except (LookupError, OverflowError, ValueError) as error:
         raise ValueError(f"unreadable NetCDF file: {error}") from error
 

@@ -76,7 +76,8 @@ def write_documents(documents: DataFrame, folder: ObjectFolder) -> DataFrame:
     def write(document: Record) -> Iterator[Record]:
         yield {**document, "size_bytes": folder.put(document["object_key"], document["json_text"].encode())}
 
-    written = map_records(spread(documents.select("object_key", "json_text")), write, schemas.ARCHIVE_OBJECTS)
+    shared_out = spread(documents.select("object_key", "json_text"), "object_key")
+    written = map_records(shared_out, write, schemas.ARCHIVE_OBJECTS)
     return written.selectExpr("object_key", "size_bytes", f"{schemas.NOW} AS modified_at", "json_text")
 
 

@@ -59,7 +59,9 @@ def stage(fetches: DataFrame, datasets: DataFrame, folder: ObjectFolder, keep: S
 
     def write(fetch: Record) -> Iterator[Record]:
         payload = fetch.pop("payload")
-        yield fetch if payload is None else {**fetch, **_stage_one(folder, fetch["fetch_id"], payload, fetch["gzipped"])}
+        yield fetch if payload is None else {
+            **fetch, **_stage_one(folder, fetch["fetch_id"], payload, fetch["gzipped"])
+        }
 
     schema = StructType([*StructType.fromDDL(STAGED), *(fetches.schema[name] for name in keep)])
     return map_records(spread(classified), write, schema)

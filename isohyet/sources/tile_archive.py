@@ -49,7 +49,7 @@ _RASTER = "west DOUBLE, north DOUBLE, px_deg DOUBLE, n_rows INT, n_cols INT, sen
 
 
 class TileArchive:
-    """Files under ``root/objects`` and tables under ``root/tables``. An existing ``listing`` is built on, never changed."""
+    """Files under ``root/objects`` and tables under ``root/tables``, built on top of any existing ``listing``."""
 
     def __init__(self, spark: SparkSession, root: str, listing: DataFrame | None = None):
         self.spark = spark
@@ -100,7 +100,7 @@ class TileArchive:
                 tile["size_bytes"] = files.put(tile["object_key"], _encode(tile))
             yield {**tile, "pixels": None}
 
-        return map_records(spread(work, *TILE), write, OUTCOMES.schema)
+        return map_records(spread(work, "object_key"), write, OUTCOMES.schema)
 
     def listing_changes(self, batch: Batch, datasets: DataFrame, replace: bool) -> DataFrame:
         """The listing's new rows for a batch's outcomes. Markers that change are written as these are computed."""
@@ -110,7 +110,10 @@ class TileArchive:
         )
         saves = archive.marker_saves(self.listing(), datasets).join(cut, VARIABLE_DAY, "left_semi")
         listed = saves.selectExpr(*VARIABLE_DAY, "explode(tile_ids) AS tile_id", "'listed' AS outcome")
-        groups = (f"collect_set(tile_id) FILTER (WHERE outcome = '{name}') AS {name}" for name in ("listed", "empty", "uploaded"))
+        groups = (
+            f"collect_set(tile_id) FILTER (WHERE outcome = '{name}') AS {name}"
+            for name in ("listed", "empty", "uploaded")
+        )
         merged = cut.select(*TILE, "outcome").unionByName(listed).groupBy(*VARIABLE_DAY).agg(*exprs(*groups))
         markers = merged.withColumn("tile_ids", F.expr("sort_array(array_except(concat(listed, empty), uploaded))"))
         written = self.write_markers(markers.where("tile_ids != sort_array(listed)"), datasets)
@@ -119,17 +122,27 @@ class TileArchive:
     def write_markers(self, markers: DataFrame, datasets: DataFrame) -> DataFrame:
         """Write each variable and day's ``tile_ids`` under its marker key, as the result, a listing, is computed."""
         placed = markers.join(dataset_settings(datasets, "product", "edition"), "dataset_id")
-        return write_documents(placed.select(marker_key().alias("object_key"), F.to_json("tile_ids").alias("json_text")), self.files)
+        return write_documents(
+            placed.select(marker_key().alias("object_key"), F.to_json("tile_ids").alias("json_text")), self.files
+        )
 
     def save_markers(self, markers: DataFrame, datasets: DataFrame) -> None:
         """Write markers and list them in place of their earlier saves."""
         with self.log.batch() as batch:
             batch.append({LISTING: self.write_markers(markers, datasets).withColumn("withdrawn", F.lit(False))})
 
+    def compact(self) -> None:
+        """Fold the listing's batches into one table, and keep of the outcomes only each tile's last cut."""
+        listing = self.log.read(LISTING, self._listing, replace_by=["object_key"])
+        with self.log.batch() as batch:
+            batch.replace({LISTING: listing, OUTCOMES: self.tiles()})
+
     def relist(self, datasets: DataFrame) -> None:
         """Replace the listing with what lies under the root, as when adopting tiles that another tool wrote."""
         folders = f"explode(array_append(vars.var_name, '{MARKER_FOLDER}')) AS folder"
-        prefixes = datasets.selectExpr("product", "edition", folders).selectExpr("concat_ws('/', product, edition, folder) AS prefix")
+        prefixes = datasets.selectExpr("product", "edition", folders).selectExpr(
+            "concat_ws('/', product, edition, folder) AS prefix"
+        )
         withdrawn = self.log.read(LISTING, replace_by=["object_key"]).where("withdrawn").drop("batch")
         found = list_objects(prefixes, self.files).join(withdrawn, "object_key", "left_anti")
         with self.log.batch() as batch:
@@ -138,19 +151,23 @@ class TileArchive:
     def rasters(self, datasets: DataFrame) -> DataFrame:
         """The published tiles as day rasters, from which cells or cubes can be made like from any others."""
         listed = archive.scan_tiles(self.listing(), datasets).selectExpr(
-            *TILE, "object_key", "'uploaded' AS outcome", "xxhash64(object_key) AS raster_id", "modified_at AS landed_at"
+            *TILE,
+            "object_key",
+            "'uploaded' AS outcome",
+            "xxhash64(object_key) AS raster_id",
+            "modified_at AS landed_at",
         )
         return self.read(listed).withColumnRenamed("sentinel", "nodata_tag").to(StructType.fromDDL(schemas.DAY_RASTERS))
 
     def read(self, outcomes: DataFrame) -> DataFrame:
-        """Each tile's outcome with the geometry, ``sentinel`` and ``pixels`` in its file; null unless it was uploaded."""
+        """Each tile's outcome and, if it was uploaded, the geometry, ``sentinel`` and ``pixels`` in its file."""
         files, keep = self.files, [*TILE, "outcome", "raster_id", "landed_at"]
 
         def read(tile: Record) -> Iterator[Record]:
             yield {**tile, **_decode(files.get(tile["object_key"]))} if tile["outcome"] == "uploaded" else tile
 
         schema = StructType([*(OUTCOMES.schema[name] for name in keep), *StructType.fromDDL(_RASTER)])
-        return map_records(spread(outcomes.select("object_key", *keep), *TILE), read, schema)
+        return map_records(spread(outcomes.select("object_key", *keep), "object_key"), read, schema)
 
 
 def _encode(tile: Record) -> bytes:
@@ -163,7 +180,9 @@ def _encode(tile: Record) -> bytes:
         "tile": tile["tile_id"],
         "units": tile["units"] or "",
     }
-    return geotiff.encode(geotiff.Image(values, tile["west"], tile["north"], tile["px_deg"], tile["px_deg"], tile["sentinel"]), tags)
+    return geotiff.encode(
+        geotiff.Image(values, tile["west"], tile["north"], tile["px_deg"], tile["px_deg"], tile["sentinel"]), tags
+    )
 
 
 def _decode(content: bytes) -> Record:

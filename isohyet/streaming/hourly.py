@@ -39,7 +39,9 @@ class DailyValues(StreamJob):
         hours = daily.hour_slots(daily.mirror_rows(landed, "hourly"))
         samples = hours.join(rules, MIRROR_FIELD).where(f"getbit({daily.STATISTIC_BITS}, slot) = 1")
         parts = slots.to_slot_columns(samples, keys, daily.WHOLE_DAY).unionByName(self.open_days())
-        unreleased = slots.combine_slots(parts, keys, daily.WHOLE_DAY).join(on_days_of(self.values(), hours), cell_day, "left_anti")
+        unreleased = slots.combine_slots(parts, keys, daily.WHOLE_DAY).join(
+            on_days_of(self.values(), hours), cell_day, "left_anti"
+        )
         with Scratch(self.log.spark) as scratch, self.log.batch() as batch:
             days = scratch.keep(unreleased)
             finished = days.where(f"seen = {daily.STATISTIC_BITS}")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from isohyet.functions.days import one_of
 from isohyet.sources.workspace import Folder
 
 
@@ -29,9 +30,9 @@ def replay(table: DataFrame, landing_dir: str, batches: int = 3) -> DataFrame:
 
 
 def on_days_of(history: DataFrame, landed: DataFrame) -> DataFrame:
-    """The part of a growing table that a micro-batch can touch, so that only this part is ever shuffled."""
-    # At most one row per day of the calendar.
-    return history.join(F.broadcast(landed.select("obs_date").distinct()), "obs_date", "left_semi")
+    """The part of a growing table that a micro-batch can touch, by a constant filter that prunes its files."""
+    (days,) = landed.agg(F.collect_set("obs_date")).first()
+    return history.where(one_of("obs_date", days))
 
 
 class StreamJob(ABC):
@@ -52,6 +53,10 @@ class StreamJob(ABC):
 
         Without an ``interval`` such as "5 minutes", the query works through what has landed and then stops.
         """
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).option("checkpointLocation", str(checkpoint))
+        writer = (
+            self.prepare(stream)
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", str(checkpoint))
+        )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return writer.foreachBatch(lambda landed, _: self.apply(landed)).trigger(**trigger).start()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.analytics.sites import threshold_alerts
-from isohyet.jobs.feeds import slice_outcomes
+from isohyet.jobs.feeds.sheets import slice_outcomes
 from isohyet.operators import cubes, ledger, rasters, tiling
 from isohyet.operators.settings import configured_variables, scene_boxes
 from isohyet.schemas import CUBE, GEOMETRY, SLICE, TILE, VARIABLE, VARIABLE_DAY
@@ -20,11 +20,15 @@ from isohyet.sources.batches import BatchLog, Table
 from isohyet.sources.workspace import Scratch
 from isohyet.streaming.landing import StreamJob, on_days_of
 
-ALERTS = Table("alerts", "site_id BIGINT, raster_id BIGINT, dataset_id STRING, var_name STRING, obs_date DATE, val FLOAT")
+ALERTS = Table(
+    "alerts", "site_id BIGINT, raster_id BIGINT, dataset_id STRING, var_name STRING, obs_date DATE, val FLOAT"
+)
 
 
 def _configured(landed: DataFrame, datasets: DataFrame, *settings: str) -> DataFrame:
-    return rasters.with_sentinel(landed.join(configured_variables(datasets), VARIABLE, "left_semi"), datasets, *settings)
+    return rasters.with_sentinel(
+        landed.join(configured_variables(datasets), VARIABLE, "left_semi"), datasets, *settings
+    )
 
 
 def _newer_than_recorded(candidates: DataFrame, recorded: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,17 +52,23 @@ class CubeUpdates(StreamJob):
         recorded = self.store.slices().where("outcome = 'written'").withColumnRenamed("origin_id", "raster_id")
         with Scratch(self.store.spark) as scratch, self.store.log.batch() as batch:
             windows = rasters.scene_windows(headers, scene_boxes(self.scenes))
-            judged = scratch.keep(rasters.judge_alignment(windows, grids).select(*SLICE, *rasters.AGE, *rasters.WINDOW, "verdict"))
+            judged = scratch.keep(
+                rasters.judge_alignment(windows, grids).select(*SLICE, *rasters.AGE, *rasters.WINDOW, "verdict")
+            )
             fitting = judged.where(rasters.FITS)
             fresh = _newer_than_recorded(rasters.newest(fitting, SLICE), on_days_of(recorded, judged), SLICE)
             slices = slice_outcomes(fresh)
             cut = rasters.cut_windows(sheets, fresh).join(grids, CUBE).withColumnRenamed("raster_id", "origin_id")
             cells = rasters.cells_on_axes(cut, [*SLICE, "origin_id"])
-            broken = sheets.where(f"NOT ({rasters.IS_SOUND})").selectExpr(*VARIABLE_DAY, "raster_id", "'broken' AS verdict")
+            broken = sheets.where(f"NOT ({rasters.IS_SOUND})").selectExpr(
+                *VARIABLE_DAY, "raster_id", "'broken' AS verdict"
+            )
             refused = judged.where(f"NOT {rasters.FITS}").unionByName(broken, allowMissingColumns=True)
             batch.append(
                 {
-                    cube_store.GRIDS: cubes.widen_grids(grids.join(cubes.needs_of(fitting), CUBE), self.datasets).where("changed"),
+                    cube_store.GRIDS: cubes.widen_grids(
+                        grids.join(cubes.needs_of(fitting), CUBE), self.datasets
+                    ).where("changed"),
                     cube_store.CELLS: cells,
                     cube_store.SLICES: slices,
                     cube_store.QUARANTINE: refused.selectExpr(*SLICE, "raster_id AS origin_id", "verdict AS reason"),
@@ -84,7 +94,9 @@ class TilePublishing(StreamJob):
             fresh = scratch.keep(_newer_than_recorded(tiling.newest_per_tile(sound), recorded, TILE))
             batch.append(
                 {
-                    tile_archive.OUTCOMES: self.archive.upload(tiling.cut_padded(sound, fresh), self.datasets, replace=True),
+                    tile_archive.OUTCOMES: self.archive.upload(
+                        tiling.cut_padded(sound, fresh), self.datasets, replace=True
+                    ),
                     tile_archive.QUARANTINE: broken.withColumn("reason", F.lit("broken")),
                 }
             )
@@ -103,7 +115,9 @@ class TriggerAlerts(StreamJob):
         """Append the alerts of one micro-batch that have not been raised before."""
         raised = threshold_alerts(landed, self.datasets, self.sites)
         with self.log.batch() as batch:
-            batch.append({ALERTS: raised.join(on_days_of(self.alerts(), landed), ["site_id", "raster_id"], "left_anti")})
+            batch.append(
+                {ALERTS: raised.join(on_days_of(self.alerts(), landed), ["site_id", "raster_id"], "left_anti")}
+            )
 
     def alerts(self) -> DataFrame:
         return self.log.read(ALERTS).drop("batch")

@@ -38,7 +38,13 @@ DATASETS = [
         start_date=date(2024, 12, 29),
         tile_size_deg=4,
     ),
-    dataset({"var_name": "temp_high"}, dataset_id="embra", product="em", start_date=date(2024, 9, 1), end_date=date(2024, 12, 31)),
+    dataset(
+        {"var_name": "temp_high"},
+        dataset_id="embra",
+        product="em",
+        start_date=date(2024, 9, 1),
+        end_date=date(2024, 12, 31),
+    ),
     dataset(
         {"var_name": "temp_mean", "daily_field": "t", "hourly_field": "t", "hourly_statistic": "mean", **_QUEUED},
         {"var_name": "rain_sum", "hourly_field": "p", "hourly_statistic": "sum", **_QUEUED},
@@ -55,8 +61,22 @@ DATASETS = [
         tile_size_deg=20,
         mirror_url="https://mirror.example",
     ),
-    dataset(*_WINDS, {"var_name": "unfiled"}, dataset_id="boreal", product="bo", source_kind="analysis", base_url="https://c.example"),
-    dataset(*_WINDS, dataset_id="past", product="pa", source_kind="reforecast", tile_size_deg=None, end_date=date(2025, 1, 1)),
+    dataset(
+        *_WINDS,
+        {"var_name": "unfiled"},
+        dataset_id="boreal",
+        product="bo",
+        source_kind="analysis",
+        base_url="https://c.example",
+    ),
+    dataset(
+        *_WINDS,
+        dataset_id="past",
+        product="pa",
+        source_kind="reforecast",
+        tile_size_deg=None,
+        end_date=date(2025, 1, 1),
+    ),
 ]
 VARIABLES = [(row, variable["var_name"]) for row in DATASETS for variable in row["vars"]]
 
@@ -81,8 +101,23 @@ class AwkwardTables:
         self._grids = self._make_grids()
 
     def all(self) -> dict[str, list[dict]]:
-        built = ("cube_cells", "ledgers", "day_rasters", "mirror_fields", "forecast_fields", "archive_objects", "run_requests", "granule_fetches", "sites")
-        return {"datasets": DATASETS, "scenes": SCENES, "cube_stores": self._grids, **{name: getattr(self, name)() for name in built}}
+        built = (
+            "cube_cells",
+            "ledgers",
+            "day_rasters",
+            "mirror_fields",
+            "forecast_fields",
+            "archive_objects",
+            "run_requests",
+            "granule_fetches",
+            "sites",
+        )
+        return {
+            "datasets": DATASETS,
+            "scenes": SCENES,
+            "cube_stores": self._grids,
+            **{name: getattr(self, name)() for name in built},
+        }
 
     def _some(self, items, share: float) -> list:
         return [item for item in items if self.random.random() < share]
@@ -95,7 +130,9 @@ class AwkwardTables:
         return TODAY - timedelta(days=self.random.randint(latest, earliest))
 
     def _value(self) -> float | None:
-        return self.pick([None, NAN]) if self.random.random() < 0.08 else self.pick([0, 0, 0, 0, 0, 0.5, 1, 10, -2, self.random.uniform(0, 30)])
+        return self.pick([None, NAN]) if self.random.random() < 0.08 else self.pick(
+            [0, 0, 0, 0, 0, 0.5, 1, 10, -2, self.random.uniform(0, 30)]
+        )
 
     def _make_grids(self) -> list[dict]:
         grids = []
@@ -117,48 +154,75 @@ class AwkwardTables:
                 length = 1090 if is_long else 90 if grid["scene"] == "origin" else 32
                 stored = self._some((grid["axis_end"] - timedelta(days=ago) for ago in range(length)), 0.97)
                 slots = self._some(product(stored, grid["lats"][:3], grid["lons"][:3]), 0.99)
-                rows += [{**grid, "var_name": name, "obs_date": d, "lat": y, "lon": x, "val": self._value()} for d, y, x in slots]
+                rows += [
+                    {**grid, "var_name": name, "obs_date": d, "lat": y, "lon": x, "val": self._value()}
+                    for d, y, x in slots
+                ]
         return rows
 
     def ledgers(self) -> list[dict]:
         rows = []
-        for (settings, name), area in self._some(product([*VARIABLES, (DATASETS[0], "old"), (dataset(), "rain")], [*SCENE_NAMES, "nowhere"]), 0.6):
+        for (settings, name), area in self._some(
+            product([*VARIABLES, (DATASETS[0], "old"), (dataset(), "rain")], [*SCENE_NAMES, "nowhere"]), 0.6
+        ):
             last = self.pick([0, 3, 4, 8, 16, 90, 91, 95])
-            listed = self._some((TODAY - timedelta(days=ago) for ago in range(last + 25, last - 1, -1)), self.pick([0, 0.5, 1]))
+            listed = self._some(
+                (TODAY - timedelta(days=ago) for ago in range(last + 25, last - 1, -1)), self.pick([0, 0.5, 1])
+            )
             missing = self._some(listed, self.pick([0, 0.2, 1]))
             lists = {"written_days": [day for day in listed if day not in missing], "missing_days": missing}
             rows.append({**settings, "scene": area, "var_name": name, **lists})
         return rows
 
     def day_rasters(self) -> list[dict]:
-        sheets = [(-1, 1, 0.5, 4, 4)] * 4 + [(-1 + 2**-21, 1, 0.5, 4, 4), (-0.75, 1.25, 0.5, 4, 3), (0.5, 1, 0.375, 3, 2), (-180, 90, 0.5, 2, 2)]
+        sheets = [(-1, 1, 0.5, 4, 4)] * 4 + [
+            (-1 + 2**-21, 1, 0.5, 4, 4), (-0.75, 1.25, 0.5, 4, 3), (0.5, 1, 0.375, 3, 2), (-180, 90, 0.5, 2, 2)
+        ]
         rows = []
         for raster_id in range(160):
-            settings, name = self.pick([*VARIABLES[:4] * 4, VARIABLES[4], (DATASETS[0], "old"), (dataset(dataset_id="stray"), "rain")])
+            settings, name = self.pick(
+                [*VARIABLES[:4] * 4, VARIABLES[4], (DATASETS[0], "old"), (dataset(dataset_id="stray"), "rain")]
+            )
             geometry = dict(zip(("west", "north", "px_deg", "n_rows", "n_cols"), self.pick(sheets)))
             palette = self.pick([[NAN], [-0.1], [0], *[[NAN, -0.1, 0, 1.5, 7, 20]] * 5])
             pixels = self.random.choices(palette, k=geometry["n_rows"] * geometry["n_cols"])
-            delivery = {"obs_date": self._recent(*self.pick([(13, 17), (13, 17), (2, 30)])), "landed_at": datetime.combine(self._recent(0, 4), time(6))}
-            content = {"nodata_tag": self.pick([None, NAN, 0, -0.1]), "pixels": self.pick([None, pixels[1:], *[pixels] * 18])}
+            delivery = {
+                "obs_date": self._recent(*self.pick([(13, 17), (13, 17), (2, 30)])),
+                "landed_at": datetime.combine(self._recent(0, 4), time(6)),
+            }
+            content = {
+                "nodata_tag": self.pick([None, NAN, 0, -0.1]), "pixels": self.pick([None, pixels[1:], *[pixels] * 18])
+            }
             rows.append({**settings, "raster_id": raster_id, "var_name": name, **geometry, **delivery, **content})
         return self._with_repeats(rows)
 
     def _samples(self, times: list[dict]) -> list[dict]:
         cells = [*product([0.5, 0.25, 0], [359.75, 0, 0.5]), (90, 180), (0, 179.75)]
-        rows = [{**when, "lat": lat, "lon": lon, "val": None if lat == 90 else self._value()} for when in times for lat, lon in cells]
+        rows = [
+            {**when, "lat": lat, "lon": lon, "val": None if lat == 90 else self._value()}
+            for when in times
+            for lat, lon in cells
+        ]
         return self._with_repeats(self._some(rows, 0.985))
 
     def mirror_fields(self) -> list[dict]:
         start, times = datetime(2024, 12, 28), []
         for cadence, name, step in (("hourly", "t", 1), ("hourly", "p", 1), ("daily", "t", 24)):
             field = {"dataset_id": "aerum", "cadence": cadence, "field_name": name}
-            times += [{**field, "valid_time": start + timedelta(hours=h)} for h in self._some(range(0, 145, step), 0.99)]
+            times += [
+                {**field, "valid_time": start + timedelta(hours=h)} for h in self._some(range(0, 145, step), 0.99)
+            ]
         return self._samples(times)
 
     def forecast_fields(self) -> list[dict]:
         times = []
         for name, cycle, step in product("uv", range(0, 144, 6), range(7)):
-            when = {"source_file": "wind", "file_field": name, "cycle_time": datetime(2024, 12, 28) + timedelta(hours=cycle), "step_hours": step}
+            when = {
+                "source_file": "wind",
+                "file_field": name,
+                "cycle_time": datetime(2024, 12, 28) + timedelta(hours=cycle),
+                "step_hours": step,
+            }
             times += self._some([{**when, "dataset_id": "boreal"}], 0.4 * (step in (0, 6)))
             times += self._some([{**when, "dataset_id": "past"}], 0.98 if step else 0.15)
         return self._samples(times)
@@ -171,13 +235,31 @@ class AwkwardTables:
         for (settings, name), stamp in product([*VARIABLES[:5], (DATASETS[0], "old")], stamps):
             place, stem = f"{settings['product']}/{settings['edition']}", f"{settings['product']}_{name}_{stamp}"
             for tile in self._some(tiles, 0.4):
-                keys[f"{place}/{name}/{tile}/{stem}_{self.pick([*[tile] * 9, 'n01e001'])}{self.pick([*['.tif'] * 9, '.tif.tmp'])}"] = None
-            rows += [{"object_key": f"{place}/_empty/{name}/{stamp}.json", "json_text": text} for text in self._some(MARKER_TEXTS, 0.1)]
+                ending = self.pick([*[f"{tile}.tif"] * 8, "n01e001.tif", f"{tile}.tif.tmp"])
+                keys[f"{place}/{name}/{tile}/{stem}_{ending}"] = None
+            rows += [
+                {"object_key": f"{place}/_empty/{name}/{stamp}.json", "json_text": text}
+                for text in self._some(MARKER_TEXTS, 0.1)
+            ]
         rows += [{"object_key": key} for key in self._with_repeats(list(keys))]
-        return self._with_repeats([{**row, "size_bytes": self.pick([1, 2]), "modified_at": datetime(2025, 1, self.pick([1, 2]))} for row in rows])
+        return self._with_repeats(
+            [
+                {**row, "size_bytes": self.pick([1, 2]), "modified_at": datetime(2025, 1, self.pick([1, 2]))}
+                for row in rows
+            ]
+        )
 
     def run_requests(self) -> list[dict]:
-        boxes = [(0.2, 0.2, 0.4, 0.4), (0, 0, 1, 1), (-0.5, 0, 0.5, 1), (1, 0, 1, 1), (5, 5, -5, -5), (0.7, 0.7, 0.3, 0.3), (170, 80, 200, 99), (190, 0, 200, 1)]
+        boxes = [
+            (0.2, 0.2, 0.4, 0.4),
+            (0, 0, 1, 1),
+            (-0.5, 0, 0.5, 1),
+            (1, 0, 1, 1),
+            (5, 5, -5, -5),
+            (0.7, 0.7, 0.3, 0.3),
+            (170, 80, 200, 99),
+            (190, 0, 200, 1),
+        ]
         rows = []
         for request_id in range(150):
             settings = self.pick([*DATASETS, DATASETS[0], dataset()])
@@ -188,11 +270,15 @@ class AwkwardTables:
                     "request_id": request_id,
                     "run_date": self._recent(0, 12),
                     "out_format": self.pick([None, "cube", "tiles", "tiles"]),
-                    "scene_names": self.pick([None, [], ["origin", "Origin"], *[self.random.choices(SCENE_NAMES, k=3)] * 9]),
+                    "scene_names": self.pick(
+                        [None, [], ["origin", "Origin"], *[self.random.choices(SCENE_NAMES, k=3)] * 9]
+                    ),
                     "var_names": self.pick([None, [], ["Rain"], *[self.random.choices(names, k=3)] * 4]),
                     "first_day": self.pick([None, date(1900, 1, 1), self._recent(12, 20)]),
                     "final_day": self.pick([None, date(2100, 1, 1), self._recent(10, 16)]),
-                    "bbox": dict(zip(("west", "south", "east", "north"), self.pick(boxes))) if request_id % 40 else None,
+                    "bbox": dict(
+                        zip(("west", "south", "east", "north"), self.pick(boxes))
+                    ) if request_id % 40 else None,
                     "is_overwrite": self.random.random() < 0.2,
                     "source_override": self.pick([*[None] * 4, "mirror", "mirror", "queue", "Mirror"]),
                 }

@@ -20,7 +20,6 @@ def spark():
         "spark.sql.session.timeZone": "America/Santiago",
         # The tests are thousands of tiny jobs, which gain more from a quick start than from optimized code.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

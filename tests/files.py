@@ -9,7 +9,9 @@ from datetime import date, datetime
 import numpy as np
 
 
-def tiff(rows, west=0.0, north=1.0, scale=(0.5, 0.5), order="<", deflate=False, nodata=None, tie_pixel=(0, 0), bits=32) -> bytes:
+def tiff(
+    rows, west=0.0, north=1.0, scale=(0.5, 0.5), order="<", deflate=False, nodata=None, tie_pixel=(0, 0), bits=32
+) -> bytes:
     """One strip per row, with the tags first and the pixels last."""
     strips = [np.array(row, f"{order}f4").tobytes() for row in rows]
     strips = [zlib.compress(strip) for strip in strips] if deflate else strips
@@ -62,7 +64,10 @@ def netcdf(days, lats, lons, values, names=("time", "lat", "lon"), kind=">f4", a
     def header(position: int) -> bytes:
         described = {}
         for name, (dimensions, data, own) in variables.items():
-            own = {key: struct.pack(">II", codes[value.dtype.str], value.size) + padded(value.tobytes()) for key, value in own.items()}
+            own = {
+                key: struct.pack(">II", codes[value.dtype.str], value.size) + padded(value.tobytes())
+                for key, value in own.items()
+            }
             size = len(padded(data.tobytes()))
             shape = struct.pack(f">{len(dimensions) + 1}I", len(dimensions), *dimensions)
             described[name] = shape + listed(12, own) + struct.pack(">III", codes[data.dtype.str], size, position)
@@ -99,6 +104,8 @@ def grib(fields: dict[tuple, list], lats, lons, cycle: datetime, step=0, gaussia
         digits = "".join(f"{value - min(tenths):011b}" for value in tenths)
         body += section(4, struct.pack(">4xBB6xBI12x", category, number, 1, step))
         body += section(5, struct.pack(">IHfHHBx", len(tenths), packing, min(tenths), 0, 1, 11))
-        body += section(6, b"\0" + np.packbits([value is not None for value in values]).tobytes() if None in values else b"\xff")
+        body += section(
+            6, b"\0" + np.packbits([value is not None for value in values]).tobytes() if None in values else b"\xff"
+        )
         body += section(7, np.packbits([int(digit) for digit in digits]).tobytes())
     return struct.pack(">4s2xBBQ", b"GRIB", 0, 2, len(body) + 20) + body + b"7777"

@@ -8,8 +8,8 @@ import pytest
 
 from isohyet import CubeLoader, CubeStore, RequestError, RunRequest
 from isohyet.jobs import routines
-from isohyet.jobs.feeds import MirrorFeed, RasterFeed
-from isohyet.jobs.ingest import QueueFeed, ingest
+from isohyet.jobs.feeds import MirrorFeed, QueueFeed, RasterFeed
+from isohyet.jobs.ingest import ingest
 from isohyet.queries import loads
 from isohyet.sources.cube_store import LEDGER
 from tests import files

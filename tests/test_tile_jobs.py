@@ -68,9 +68,11 @@ def test_overwriting_leaves_no_stale_tile_or_marker(publish, tables, tmp_path):
     datasets = tables(datasets=[dataset()]).datasets
     assert rows_of(merge_markers(archive.listing(), datasets), "tile_ids", "stale_ids") == [(["n00e000"], [])]
     assert (geotiff.decode((tmp_path / "objects" / key("n00e000")).read_bytes()).values == -9).all()
-    archive.relist(datasets)
-    states = rows_of(tile_states(archive.listing(), datasets), "tile_id", "state")
-    assert states == [("n00e000", "empty"), ("n00e001", "published")]
+    for maintain in (archive.compact, lambda: archive.relist(datasets)):
+        maintain()
+        states = rows_of(tile_states(archive.listing(), datasets), "tile_id", "state")
+        assert states == [("n00e000", "empty"), ("n00e001", "published")]
+    assert rows_of(archive.cuts(), "tile_id", "raster_id") == [("n00e000", 2), ("n00e001", 2)]
 
 
 def test_the_tiles_of_a_box_reassemble_to_the_raster(publish, tables):
