@@ -52,6 +52,6 @@ class QueueFeed(FieldFeed):
         pending = latest_slices(decoded).join(work, SERIES).where(runs_hold("pending_runs"))
         delivery = deliver_cells(cells_on_axes(pending, [*SLICE, "origin_id"]), grids, demand)
         not_found = self._demanded(demand).where(NOT_FOUND).selectExpr(*SERIES, "explode(asked_days) AS obs_date")
-        answered = decoded.where("status != 'unreadable'").select(*SLICE).unionByName(not_found)
+        answered = decoded.where("reason IS NULL").select(*SLICE).unionByName(not_found)
         unanswered = pending_slices(work).join(answered, SLICE, "left_anti")
         return delivery.with_failures(unanswered.withColumn("message", F.lit("no readable answer from the queue")))

@@ -10,7 +10,7 @@ from isohyet.functions.geo import GLOBE, Box
 from isohyet.functions.tiles import checked_tile_size, snap_box, tile_id
 from isohyet.jobs.feeds.base import Demand, Feed, SliceDelivery, TileDelivery, existing_tiles, pending_slices
 from isohyet.operators import cubes, rasters, tiling
-from isohyet.operators.layout import spread
+from isohyet.operators.layout import on_days_of, spread
 from isohyet.plans.requests import RunRequest, Selection, select_variables
 from isohyet.schemas import SLICE, TILE, VARIABLE, VARIABLE_DAY
 from isohyet.sources import adapters
@@ -50,7 +50,8 @@ class RasterFeed(Feed):
         in_range = demand.selection.within_range(self._demanded(demand))
         sheets = rasters.with_sentinel(in_range, demand.selection.datasets, "tile_size")
         chosen = demand.scratch.keep(demand.on_tiles(tiling.newest_per_tile(sheets)).join(settled, TILE, "left"))
-        return TileDelivery(tiling.cut_padded(sheets, chosen.where("state IS NULL")), existing_tiles(chosen))
+        wanted = chosen.where("state IS NULL")
+        return TileDelivery(tiling.cut_padded(on_days_of(sheets, wanted), wanted), existing_tiles(chosen))
 
 
 def slice_outcomes(judged: DataFrame) -> DataFrame:

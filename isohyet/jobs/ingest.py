@@ -1,6 +1,7 @@
 """Build cubes from downloaded GeoTIFF and NetCDF files."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,14 +38,18 @@ def ingest(
     )
     with Scratch(store.spark) as scratch, store.log.batch() as batch:
         decoded = scratch.keep(files)
-        headers = decoded.select(*SLICE, "origin_id", "landed_at", "status")
+        # A daily file is the source's whole word on its day, wherever it lies.
+        latest = partial(latest_slices, outside_counts=source_kind == "daily_files")
+        headers = latest(decoded.select(*SLICE, "origin_id", "landed_at", "status"))
         batch.append(
             {
                 GRIDS: cubes.grids_holding(decoded.where("status = 'written'"), store.grids(), datasets, as_of),
-                CELLS: cells_on_axes(latest_slices(decoded), [*SLICE, "origin_id"]),
-                SLICES: latest_slices(headers).selectExpr("*", "status AS outcome", "NULL AS message"),
-                QUARANTINE: decoded.where("status = 'unreadable'"),
+                CELLS: cells_on_axes(latest(decoded), [*SLICE, "origin_id"]),
+                SLICES: headers.selectExpr("*", "status AS outcome", "NULL AS message"),
+                QUARANTINE: decoded.where("reason IS NOT NULL"),
             }
         )
-        batch.append({LEDGER: ledger.from_days(headers.where("status != 'unreadable'"))})
+        written = batch.appended(SLICES).selectExpr(*SLICE, "outcome AS status")
+        missing = decoded.where("status = 'missing'").select(*SLICE, "status")
+        batch.append({LEDGER: ledger.from_days(written.unionByName(missing))})
     return batch.appended(QUARANTINE).distinct()

@@ -18,6 +18,7 @@ SHORT_DATES_SHOWN = 10
 
 _TILE_KEY = rf"^([^/]++)/[^/]++/([^/]++)/({TILE_ID_PATTERN})/\1_\2_([0-9]{{8}})_\3\.tif\z"
 _MARKER_KEY = rf"^([^/]++)/([^/]++)/{MARKER_FOLDER}/([^/]++)/([0-9]{{8}})\.json\z"
+_WELL_FORMED = "obs_date IS NOT NULL AND dataset_id IS NOT NULL"
 
 # A JSON list of strings, by the JSON grammar. Spark's parser alone would also take numbers and single quotes.
 _SPACE = r"[ \t\r\n]*+"
@@ -25,31 +26,31 @@ _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _LIST_OF_STRINGS = rf"^{_SPACE}\[{_SPACE}(?:{_STRING}{_SPACE}(?:,{_SPACE}{_STRING}{_SPACE})*+)?\]{_SPACE}\z"
 
 
-def _dated(objects: DataFrame, layout: str) -> DataFrame:
-    """The objects whose key has the ``layout``, with ``obs_date`` from its fourth group, a real day as yyyyMMdd."""
-    matched = computed_once(objects, digits=F.regexp_extract("object_key", layout, 4)).where("digits >= '0001'")
-    day = F.expr("try_cast(concat_ws('-', left(digits, 4), substr(digits, 5, 2), right(digits, 2)) AS DATE)")
-    return computed_once(matched, obs_date=day).where("obs_date IS NOT NULL").drop("digits")
+def _parse_keys(objects: DataFrame, datasets: DataFrame, layout: str) -> DataFrame:
+    """Place each object, and add the day in the ``layout``'s fourth group as ``obs_date``; null if there is none."""
+    matched = computed_once(objects, digits=F.regexp_extract("object_key", layout, 4))
+    day = "try_cast(concat_ws('-', left(digits, 4), substr(digits, 5, 2), right(digits, 2)) AS DATE)"
+    return _place(computed_once(matched, obs_date=F.expr(f"IF(digits >= '0001', {day}, NULL)")), datasets)
 
 
-def _by_dataset(objects: DataFrame, datasets: DataFrame) -> DataFrame:
-    """The objects under a known product and edition, with ``dataset_id`` and the ``parts`` of their key."""
+def _place(objects: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Add the ``parts`` of each key, and the ``dataset_id`` of its product and edition; null if they are unknown."""
     parts = computed_once(objects, parts=F.split("object_key", "/"))
     placed = parts.selectExpr("*", "parts[0] AS product", "get(parts, 1) AS edition")
-    return placed.join(dataset_settings(datasets, "product", "edition"), ["product", "edition"])
+    return placed.join(dataset_settings(datasets, "product", "edition"), ["product", "edition"], "left")
 
 
 def tile_saves(objects: DataFrame, datasets: DataFrame) -> DataFrame:
     """Every save of a well-formed tile key, with the tile it names."""
-    tiles = _by_dataset(_dated(objects.where("endswith(object_key, '.tif')"), _TILE_KEY), datasets)
-    named = tiles.selectExpr("*", "parts[2] AS var_name", "parts[3] AS tile_id")
+    tiles = _parse_keys(objects.where("endswith(object_key, '.tif')"), datasets, _TILE_KEY).where(_WELL_FORMED)
+    named = tiles.selectExpr("*", "get(parts, 2) AS var_name", "get(parts, 3) AS tile_id")
     return named.select("object_key", *TILE, "modified_at", "size_bytes")
 
 
 def malformed_tile_keys(objects: DataFrame, datasets: DataFrame) -> DataFrame:
     """The keys that look like rasters but are no tile of a known dataset."""
-    rasters = objects.where("contains(lower(object_key), '.tif')").select("object_key")
-    return rasters.subtract(tile_saves(objects, datasets).select("object_key"))
+    rasters = _parse_keys(objects.where("contains(lower(object_key), '.tif')"), datasets, _TILE_KEY)
+    return rasters.where(f"NOT ({_WELL_FORMED})").select("object_key").distinct()
 
 
 def scan_tiles(objects: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -71,19 +72,19 @@ def scan_tiles(objects: DataFrame, datasets: DataFrame) -> DataFrame:
 def objects_per_variable(objects: DataFrame, datasets: DataFrame) -> DataFrame:
     """``n_objects``: the distinct keys, of any form, in each variable's folder."""
     inside = (
-        _by_dataset(objects, datasets)
+        _place(objects, datasets)
         .where("size(parts) > 3")
-        .selectExpr("dataset_id", "parts[2] AS var_name", "object_key")
+        .selectExpr("dataset_id", "get(parts, 2) AS var_name", "object_key")
     )
     return inside.distinct().groupBy(*VARIABLE).agg(F.expr("count(*) AS n_objects"))
 
 
 def marker_saves(objects: DataFrame, datasets: DataFrame) -> DataFrame:
     """Every save of a marker, with the ``tile_ids`` it lists; null if its text is no JSON list of strings."""
-    markers = _by_dataset(_dated(objects.where("endswith(object_key, '.json')"), _MARKER_KEY), datasets)
+    markers = _parse_keys(objects.where("endswith(object_key, '.json')"), datasets, _MARKER_KEY).where(_WELL_FORMED)
     listed = F.when(F.col("json_text").rlike(_LIST_OF_STRINGS), F.from_json("json_text", "ARRAY<STRING>"))
     return computed_once(markers, tile_ids=listed).selectExpr(
-        "dataset_id", "parts[3] AS var_name", "obs_date", "tile_ids"
+        "dataset_id", "get(parts, 3) AS var_name", "obs_date", "tile_ids"
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isohyet.functions import exprs
+from isohyet.functions.days import one_of
 
 # Rows of keys, at roughly a hundred bytes each, that may be copied to every executor.
 BROADCAST_ROW_LIMIT = 500_000
@@ -27,6 +28,12 @@ def broadcast_if_few(keys: DataFrame, at_most: int, limit: int = BROADCAST_ROW_L
     return F.broadcast(keys) if at_most <= limit else keys
 
 
+def on_days_of(large: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``large`` on the days that occur in ``wanted``, by a constant filter that prunes its files."""
+    (days,) = wanted.agg(F.collect_set("obs_date")).first()
+    return large.where(one_of("obs_date", days))
+
+
 def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later steps filter or join on.
 

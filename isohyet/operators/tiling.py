@@ -52,7 +52,7 @@ def cut_padded(rasters: DataFrame, wanted: DataFrame) -> DataFrame:
     per_raster = wanted.groupBy("raster_id").agg(
         F.expr("collect_list(struct(tile_id, tile_south, tile_west)) AS tiles")
     )
-    sheets = rasters.join(wanted, "raster_id", "left_semi").dropDuplicates(["raster_id"]).join(per_raster, "raster_id")
+    sheets = rasters.dropDuplicates(["raster_id"]).join(per_raster, "raster_id")
     placed = sheets.selectExpr(
         "*",
         "int(rint(tile_size / px_deg)) AS side",

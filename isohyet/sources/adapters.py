@@ -5,7 +5,8 @@ rest: it builds the granules, runs :meth:`Source.fetch` in its tasks, and feeds
 as any other rasters. Once registered, a source can be chosen by name in any run.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from typing import Any, NamedTuple
@@ -135,7 +136,7 @@ def scan(source: Source, wanted: DataFrame, datasets: DataFrame, scratch: Scratc
         try:
             for sheet_no, sheet in enumerate(source.fetch(granule)):
                 if sheet.obs_date in granule.days:
-                    yield {**identity, "sheet_no": sheet_no, **_as_raster(sheet)}
+                    yield {**identity, "sheet_no": sheet_no, **_as_raster(sheet, granule.bounds)}
         except FileNotFoundError:
             report["outcome"] = "missing"
         except Exception as error:
@@ -152,6 +153,18 @@ def scan(source: Source, wanted: DataFrame, datasets: DataFrame, scratch: Scratc
     return Scan(sheets.selectExpr(raster_id, *VARIABLE_DAY, landed_at, *GEOMETRY, "nodata_tag", "pixels"), reports)
 
 
-def _as_raster(sheet: Sheet) -> Record:
-    n_rows, n_cols = sheet.values.shape
-    return {**sheet._asdict(), "n_rows": n_rows, "n_cols": n_cols, "pixels": sheet.values.astype(np.float32).ravel()}
+def _as_raster(sheet: Sheet, bounds: Sequence[float]) -> Record:
+    """The part of a sheet within a pixel of the bounds, so that a global file is not kept whole for one scene."""
+    west, south, east, north = bounds
+
+    def span(near: float, far: float, length: int) -> slice:
+        start = min(max(math.floor(near / sheet.px_deg) - 1, 0), length - 1)
+        return slice(start, max(math.ceil(far / sheet.px_deg) + 1, start + 1))
+
+    rows = span(sheet.north - north, sheet.north - south, sheet.values.shape[0])
+    columns = span(west - sheet.west, east - sheet.west, sheet.values.shape[1])
+    values = sheet.values[rows, columns].astype(np.float32)
+    geometry = sheet.west + columns.start * sheet.px_deg, sheet.north - rows.start * sheet.px_deg, sheet.px_deg
+    return {
+        **sheet._asdict(), **dict(zip(GEOMETRY, (*geometry, *values.shape))), "pixels": values.ravel(), "values": None
+    }

@@ -23,7 +23,8 @@ from isohyet.sources.tasks import Record, map_records
 
 QUEUE_PX_DEG = 0.25
 
-# One row per file and day. ``status`` is written (it has pixels), missing, or unreadable with a ``reason``.
+# One row per file and day. ``status`` is written (it has pixels) or missing; or else, with a ``reason``,
+# unreadable or outside (of its scene).
 DECODED = """
     dataset_id STRING, scene STRING, var_name STRING, obs_date DATE, origin_id BIGINT, landed_at TIMESTAMP_NTZ,
     status STRING, reason STRING, lats ARRAY<DOUBLE>, lons ARRAY<DOUBLE>, sentinel FLOAT, pixels ARRAY<FLOAT>
@@ -50,9 +51,8 @@ def read_geotiff(content: bytes, asked_days: list[date], nodata: float | None) -
     image = geotiff.decode(content)
     rows, columns = (np.arange(length) + 0.5 for length in image.values.shape)
     lats, lons = image.north - rows * image.dy, image.west + columns * image.dx
-    return DailyMaps(
-        {asked_days[0]: image.values}, lats, lons, image.dy, image.dx, image.nodata if nodata is None else nodata
-    )
+    sentinel = image.nodata if nodata is None else nodata
+    return DailyMaps({asked_days[0]: image.values}, lats, lons, image.dy, image.dx, sentinel)
 
 
 def read_netcdf(content: bytes, asked_days: list[date], nodata: float | None) -> DailyMaps:
@@ -83,7 +83,7 @@ def _clip(file: DailyMaps, box: Record) -> Iterator[Record]:
         elif rows.size and columns.size:
             yield {"obs_date": day, "status": "written", "pixels": values[rows[:, None], columns].ravel(), **window}
         else:
-            yield {"obs_date": day, "status": "unreadable", "reason": "the file does not overlap its scene"}
+            yield {"obs_date": day, "status": "outside", "reason": "the file does not overlap its scene"}
 
 
 def decode_downloads(
@@ -109,6 +109,7 @@ def decode_downloads(
     return map_records(staged, read, DECODED)
 
 
-def latest_slices(decoded: DataFrame) -> DataFrame:
-    """For each slice, what the readable file that finished last has of it."""
-    return keep_highest(decoded.where("status = 'written'"), SLICE, ["landed_at", "origin_id"])
+def latest_slices(decoded: DataFrame, outside_counts: bool = False) -> DataFrame:
+    """Each slice from the last file to deliver it. With ``outside_counts``, a later file off the scene voids it."""
+    candidates = decoded.where(f"status = 'written' OR (status = 'outside' AND {outside_counts})")
+    return keep_highest(candidates, SLICE, ["landed_at", "origin_id"]).where("status = 'written'")

@@ -61,7 +61,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def save(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table to a path that does not exist yet, and read it back."""
-    frame.write.parquet(path)
+    # A row may hold a whole raster, and by default Parquet buffers a hundred rows before it checks their size.
+    frame.write.option("parquet.page.size.row.check.min", 1).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

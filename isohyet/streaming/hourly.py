@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from isohyet.operators import daily, slots
+from isohyet.operators.layout import on_days_of
 from isohyet.operators.settings import configured_variables
 from isohyet.schemas import CELL, MIRROR_FIELD, VARIABLE, VARIABLE_DAY
 from isohyet.sources.batches import BatchLog, Table
 from isohyet.sources.workspace import Scratch
-from isohyet.streaming.landing import StreamJob, on_days_of
+from isohyet.streaming.landing import StreamJob
 
 _CELL_DAY = "dataset_id STRING, var_name STRING, obs_date DATE, lat DOUBLE, lon DOUBLE"
 

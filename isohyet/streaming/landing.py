@@ -4,11 +4,9 @@ import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from isohyet.functions.days import one_of
 from isohyet.sources.workspace import Folder
 
 
@@ -29,12 +27,6 @@ def replay(table: DataFrame, landing_dir: str, batches: int = 3) -> DataFrame:
     return read_landing(spark, landing_dir, table.schema, math.ceil(n_files / batches))
 
 
-def on_days_of(history: DataFrame, landed: DataFrame) -> DataFrame:
-    """The part of a growing table that a micro-batch can touch, by a constant filter that prunes its files."""
-    (days,) = landed.agg(F.collect_set("obs_date")).first()
-    return history.where(one_of("obs_date", days))
-
-
 class StreamJob(ABC):
     """A job that applies a stream to its tables, one micro-batch at a time."""
 

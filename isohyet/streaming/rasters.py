@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from isohyet.analytics.sites import threshold_alerts
 from isohyet.jobs.feeds.sheets import slice_outcomes
 from isohyet.operators import cubes, ledger, rasters, tiling
+from isohyet.operators.layout import on_days_of
 from isohyet.operators.settings import configured_variables, scene_boxes
 from isohyet.schemas import CUBE, GEOMETRY, SLICE, TILE, VARIABLE, VARIABLE_DAY
 from isohyet.sources import cube_store, tile_archive
 from isohyet.sources.batches import BatchLog, Table
 from isohyet.sources.workspace import Scratch
-from isohyet.streaming.landing import StreamJob, on_days_of
+from isohyet.streaming.landing import StreamJob
 
 ALERTS = Table(
     "alerts", "site_id BIGINT, raster_id BIGINT, dataset_id STRING, var_name STRING, obs_date DATE, val FLOAT"

@@ -20,8 +20,12 @@ def spark():
         "spark.sql.session.timeZone": "America/Santiago",
         # The tests are thousands of tiny jobs, which gain more from a quick start than from optimized code.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
     }
     session = build_session("local[*]", settings)
+    # Every scan and write ships a copy of Hadoop's thousand default settings, none of which local files need.
+    session._jvm.org.apache.hadoop.mapred.JobConf()
+    session._jsc.hadoopConfiguration().clear()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

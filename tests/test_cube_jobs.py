@@ -174,6 +174,13 @@ def test_the_last_readable_geotiff_is_ingested_and_the_unreadable_are_quarantine
     assert rows_of(store.grids(), "lats", "lons") == [([0.75, 0.25], [0.25, 0.75])]
 
 
+def test_a_last_file_off_its_scene_leaves_no_slice(spark, tables, tmp_path):
+    log = [fetch(1, payload=files.tiff([[1]])), fetch(2, payload=files.tiff([[2]], west=1))]
+    data = tables(datasets=[dataset()], scenes=[scene()], granule_fetches=log)
+    assert loads.ingest_geotiff_downloads(spark, data, out_dir=tmp_path).isEmpty()
+    assert rows_of(CubeStore(spark, tmp_path).quarantine(), "origin_id") == [(2,)]
+
+
 def queue_answers():
     wrapped = files.netcdf(days(1, 2, 9), [0.25, 0.5], [0, 180, 359.75], np.arange(18), names=("valid_time", "y", "x"))
     revised = files.netcdf(days(2), [0.5, 0.25], [-0.25, 0], [NAN, 20, 30, 40])
