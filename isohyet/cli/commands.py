@@ -23,7 +23,15 @@ from isohyet.operators.settings import for_each_setting
 from isohyet.plans import cubes as cube_plans
 from isohyet.plans import downloads
 from isohyet.plans import tiles as tile_plans
-from isohyet.plans.requests import RequestError, RunRequest, as_asked_variables, narrow, select_scenes, select_variables
+from isohyet.plans.requests import (
+    RequestError,
+    RunRequest,
+    as_asked_variables,
+    datasets_to_audit,
+    narrow,
+    select_scenes,
+    select_variables,
+)
 from isohyet.queries import find_query
 from isohyet.queries.audits import catalog_export, catalog_rollup
 from isohyet.queries.tiles import verify_tiles
@@ -121,7 +129,7 @@ class Commands:
 
     def verify(self) -> None:
         """Audit coverage, and list the requests that would repair it."""
-        datasets, request = self.tables.datasets, self.request
+        datasets, request = datasets_to_audit(self.request, self.tables.datasets), self.request
         self._check_names()
         if self.options.format == "tiles":
             self._show("verify", verify_tiles(self.spark, self._current(), request), "dataset_id", "var_name")
@@ -146,7 +154,8 @@ class Commands:
     def download(self) -> int:
         """Download every file that the existing cubes, or the named scenes, are waiting for."""
         manifest = downloads.download_manifest(*self._backlog_inputs(), self.options.queue_url)
-        outcomes = save_result(download(manifest, self._downloads), "download_outcomes", self.root)
+        fetched = download(manifest, self._downloads, workers=self.options.workers)
+        outcomes = save_result(fetched, "download_outcomes", self.root)
         self._show("download", outcomes.groupBy("dataset_id", "outcome").count(), "dataset_id", "outcome")
         return int(not outcomes.where("outcome = 'error'").isEmpty())
 

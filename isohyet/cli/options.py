@@ -4,8 +4,9 @@ from argparse import ArgumentParser
 from datetime import UTC, date, datetime
 
 from isohyet.cli.commands import STREAM_INPUTS, Commands
-from isohyet.jobs.ingest import DECODERS
 from isohyet.operators.cubes import BlockSize
+from isohyet.sources.download import WEB_WORKERS
+from isohyet.sources.payloads import DECODERS
 
 
 def named_path(text: str) -> tuple[str, str]:
@@ -63,9 +64,12 @@ def build_parser() -> ArgumentParser:
     command("repair", scope, source).add_argument(
         "--backfill-empty", action="store_true", help="also fill series without data"
     )
-    command("verify", scope, output)
+    verify = command("verify", scope, output)
+    verify.add_argument("--respect-end", action="store_true", help="count no lateness after a dataset's end date")
     command("catalog", scope).add_argument("--export", metavar="DIR", help="also publish it as CSV and JSON")
-    command("download", cubes).add_argument("--queue-url", help="where to send the queued service's requests")
+    download = command("download", cubes)
+    download.add_argument("--workers", type=int, default=WEB_WORKERS, metavar="N", help="parallel requests")
+    download.add_argument("--queue-url", help="where to send the queued service's requests")
     command("decode", cubes)
     command("ingest").add_argument("source_kind", choices=DECODERS)
     command("rechunk").add_argument(
@@ -97,6 +101,7 @@ def _shared_options() -> list[ArgumentParser]:
     source.add_argument("--source", help="use this source instead of the dataset's own")
     source.add_argument("--overwrite", action="store_true", help="redo what is already settled")
     source.add_argument("--retry-missing", action="store_true", help="ask again for days that the source lacked")
+    source.add_argument("--workers", type=int, metavar="N", help="parallel requests to a registered source")
     output.add_argument("--format", choices=["cube", "tiles"], default="cube")
     output.add_argument(
         "--bbox", type=float, nargs=4, metavar=("W", "S", "E", "N"), help="for tiles; default: the globe"

@@ -40,7 +40,7 @@ def feed_for(request: RunRequest, tables: Tables) -> Feed:
         raise RequestError("name a dataset")
     name = request.source or select_variables(request, tables.datasets).rows[0].source_kind
     if name in adapters.REGISTERED:
-        return AdapterFeed(name, adapters.find(name))
+        return AdapterFeed(name, adapters.find(name), request.workers)
     if name not in _BUILT_IN:
         raise RequestError(f"unknown source {name}; there are {', '.join([*_BUILT_IN, *adapters.REGISTERED])}")
     return _BUILT_IN[name](tables)

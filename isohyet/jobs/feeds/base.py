@@ -11,12 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions.days import days_of, one_of
+from isohyet.functions.days import one_of
 from isohyet.functions.geo import Box
 from isohyet.functions.tiles import snap_box
 from isohyet.operators import tiling
 from isohyet.plans.requests import RunRequest, Selection, select_variables
-from isohyet.schemas import CUBE, SERIES, SLICE, TILE
+from isohyet.schemas import CUBE, TILE
 from isohyet.sources.workspace import Scratch
 
 
@@ -57,11 +57,6 @@ class SliceDelivery(NamedTuple):
     cells: DataFrame
     new_axes: DataFrame
 
-    def with_failures(self, failed: DataFrame) -> SliceDelivery:
-        """Add slices that failed before anything was delivered, each with its ``message``."""
-        outcomes = failed.selectExpr(*SLICE, "'failed' AS outcome", "message")
-        return self._replace(slices=self.slices.unionByName(outcomes, allowMissingColumns=True))
-
 
 class TileDelivery(NamedTuple):
     """The tiles that were cut, and the outcomes of those that needed no cutting."""
@@ -75,6 +70,10 @@ class Feed(ABC):
 
     name: str
 
+    # Normally a pending day that is not delivered is missing at the source. A feed that sets this instead gives
+    # such slices the outcome missing itself, and the days it says nothing about are left untried.
+    names_missing_days = False
+
     def select(self, request: RunRequest, datasets: DataFrame) -> Selection:
         """The request's variables that this feed loads: those of a named dataset, else those configured for it."""
         return select_variables(request, datasets, "true" if request.dataset_id else f"source_kind = '{self.name}'")
@@ -91,8 +90,3 @@ class Feed(ABC):
 def existing_tiles(tiles: DataFrame) -> DataFrame:
     """The outcome of the tiles that already have a ``state``."""
     return tiles.where("state IS NOT NULL").selectExpr(*TILE, "'existing' AS outcome")
-
-
-def pending_slices(work: DataFrame) -> DataFrame:
-    """One row per pending day of each series, with its ``box``."""
-    return work.select(*SERIES, "box", F.explode(days_of("pending_runs")).alias("obs_date"))

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isohyet.functions import exprs
 from isohyet.functions.days import runs_hold
-from isohyet.jobs.feeds.base import Demand, SliceDelivery, pending_slices
+from isohyet.jobs.feeds.base import Demand, SliceDelivery
 from isohyet.jobs.feeds.fields import FieldFeed, deliver_cells
 from isohyet.operators.fetches import NOT_FOUND
 from isohyet.operators.layout import keep_highest
@@ -22,8 +23,8 @@ from isohyet.sources.payloads import QUEUE_PX_DEG, Decoder, decode_downloads, la
 class QueueFeed(FieldFeed):
     """The queued service's answers, as logged in the fetches table.
 
-    Only an answer can settle a day. A pending day that was never answered, or only unreadably, fails and so
-    stays pending.
+    Only an answer can settle a day. A day whose requests all failed or were unreadable is an error, and one that
+    was never requested is not tried. Both stay pending.
     """
 
     fetches: DataFrame
@@ -31,6 +32,7 @@ class QueueFeed(FieldFeed):
     decoder: Decoder = read_netcdf
     px_deg = QUEUE_PX_DEG
     name = "queue"
+    names_missing_days = True
 
     def _demanded(self, demand: Demand) -> DataFrame:
         in_range = (F.array_max("asked_days") >= demand.first_day) & (F.array_min("asked_days") <= demand.final_day)
@@ -51,7 +53,13 @@ class QueueFeed(FieldFeed):
         decoded = self._decoded(demand)
         pending = latest_slices(decoded).join(work, SERIES).where(runs_hold("pending_runs"))
         delivery = deliver_cells(cells_on_axes(pending, [*SLICE, "origin_id"]), grids, demand)
-        not_found = self._demanded(demand).where(NOT_FOUND).selectExpr(*SERIES, "explode(asked_days) AS obs_date")
-        answered = decoded.where("reason IS NULL").select(*SLICE).unionByName(not_found)
-        unanswered = pending_slices(work).join(answered, SLICE, "left_anti")
-        return delivery.with_failures(unanswered.withColumn("message", F.lit("no readable answer from the queue")))
+        asked = self._demanded(demand).selectExpr(
+            *SERIES, "explode(asked_days) AS obs_date", f"IF({NOT_FOUND}, 'missing', 'asked') AS status"
+        )
+        reports = asked.unionByName(decoded.select(*SLICE, "status")).groupBy(*SLICE)
+        heard = reports.agg(*exprs("bool_or(status = 'written') AS sent", "bool_or(status = 'missing') AS lacking"))
+        undelivered = heard.where("NOT sent").join(work, SERIES).where(runs_hold("pending_runs"))
+        outcomes = undelivered.selectExpr(
+            *SLICE, "IF(lacking, 'missing', 'failed') AS outcome", "IF(lacking, NULL, 'no readable answer') AS message"
+        )
+        return delivery._replace(slices=delivery.slices.unionByName(outcomes, allowMissingColumns=True))

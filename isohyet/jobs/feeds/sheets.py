@@ -5,14 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions.days import day_range, runs_hold
+from isohyet.functions.days import day_range, days_of, runs_hold
 from isohyet.functions.geo import GLOBE, Box
 from isohyet.functions.tiles import checked_tile_size, snap_box, tile_id
-from isohyet.jobs.feeds.base import Demand, Feed, SliceDelivery, TileDelivery, existing_tiles, pending_slices
+from isohyet.jobs.feeds.base import Demand, Feed, SliceDelivery, TileDelivery, existing_tiles
 from isohyet.operators import cubes, rasters, tiling
 from isohyet.operators.layout import on_days_of, spread
 from isohyet.plans.requests import RunRequest, Selection, select_variables
-from isohyet.schemas import SLICE, TILE, VARIABLE, VARIABLE_DAY
+from isohyet.schemas import SERIES, SLICE, TILE, VARIABLE, VARIABLE_DAY
 from isohyet.sources import adapters
 
 
@@ -71,12 +71,14 @@ class AdapterFeed(Feed):
 
     name: str
     source: adapters.Source
+    workers: int | None = None
 
     def slices(self, demand: Demand, work: DataFrame, grids: DataFrame) -> SliceDelivery:
-        wanted = pending_slices(work)
-        scan = adapters.scan(self.source, wanted, demand.selection.datasets, demand.scratch)
+        wanted = work.select(*SERIES, "box", F.explode(days_of("pending_runs")).alias("obs_date"))
+        scan = adapters.scan(self.source, wanted, demand.selection.datasets, demand.scratch, self.workers)
         delivery = RasterFeed(scan.rasters).slices(demand, work, grids)
-        return delivery.with_failures(wanted.join(scan.failed_days(), VARIABLE_DAY))
+        failed = wanted.join(scan.failed_days(), VARIABLE_DAY).selectExpr(*SLICE, "'failed' AS outcome", "message")
+        return delivery._replace(slices=delivery.slices.unionByName(failed, allowMissingColumns=True))
 
     def tiles(self, demand: Demand, settled: DataFrame) -> TileDelivery:
         sized = demand.selection.variables.withColumn("tile_size", checked_tile_size())
@@ -85,7 +87,7 @@ class AdapterFeed(Feed):
         named = grid.withColumns({"tile_id": tile_id(), "box": tiling.tile_box().as_struct()})
         known = named.join(settled, TILE, "left")
         wanted = known.where("state IS NULL")
-        scan = adapters.scan(self.source, wanted, demand.selection.datasets, demand.scratch)
+        scan = adapters.scan(self.source, wanted, demand.selection.datasets, demand.scratch, self.workers)
         sheets = rasters.with_sentinel(scan.rasters, demand.selection.datasets, "tile_size")
         delivered = wanted.join(sheets, VARIABLE_DAY, "left_semi").select(*TILE)
         tried = delivered.join(tiling.newest_per_tile(sheets), TILE, "left")

@@ -96,8 +96,7 @@ def check_overlaps(cells: DataFrame) -> DataFrame:
         "obs_date - slot AS first_day",
     )
     packed = fill_slots(days, [*cell_stretch, "scene"], stretch)
-    with_data = " + ".join(f"IF({name} != float('NaN'), {1 << slot}, 0)" for slot, name in enumerate(stretch.columns))
-    holding = f"struct(scene, seen, {with_data} AS with_data, array({', '.join(stretch.columns)}) AS vals)"
+    holding = f"struct(scene, seen, with_data, array({', '.join(stretch.columns)}) AS vals)"
     shared = packed.groupBy(*cell_stretch).agg(
         *exprs(
             f"sort_array(collect_list({holding})) AS held",

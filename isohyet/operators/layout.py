@@ -15,7 +15,10 @@ BROADCAST_ROW_LIMIT = 500_000
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Share out rows that are small but stand for much work, which Spark would pack into few tasks."""
     spark = frame.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = spark.sparkContext.defaultParallelism
+    if not spark.sparkContext.master.startswith("local"):
+        # A cluster may still be growing, so its present cores are only a lower bound.
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return frame.repartition(tasks, *keys)
 
 

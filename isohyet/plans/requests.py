@@ -41,6 +41,8 @@ class RunRequest:
     ``first_day``. Without one it is that last day alone, or the dataset's whole history with ``from_start``.
 
     Settled days are skipped. ``retry_missing`` asks again for those the source once lacked, and ``overwrite`` for all.
+    ``workers`` limits the parallel requests to a source. With ``respect_end``, an audit does not call a dataset late
+    for the days after it ended.
     """
 
     as_of: date
@@ -54,6 +56,8 @@ class RunRequest:
     source: str | None = None
     overwrite: bool = False
     retry_missing: bool = False
+    workers: int | None = None
+    respect_end: bool = False
 
 
 @dataclass(frozen=True)
@@ -161,6 +165,13 @@ def narrow(frame: DataFrame, request: RunRequest) -> DataFrame:
     return frame
 
 
+def datasets_to_audit(request: RunRequest, datasets: DataFrame) -> DataFrame:
+    """The request's datasets. With ``respect_end``, one that has ended is expected to lag by the time since then."""
+    named = narrow(datasets, request)
+    since_last_day = F.datediff(F.lit(request.as_of), last_published(request.as_of))
+    return named.withColumn("lag_days", since_last_day) if request.respect_end else named
+
+
 def check_requests(
     requests: DataFrame, datasets: DataFrame, scenes: DataFrame | None, sources: Collection[str] = tuple(SOURCE_PERIODS)
 ) -> DataFrame:

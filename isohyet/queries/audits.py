@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from isohyet.jobs.history import RunHistory
 from isohyet.operators import audit, catalog, fetches, ledger
 from isohyet.operators.settings import configured_variables
-from isohyet.plans.requests import RunRequest, narrow
+from isohyet.plans.requests import RunRequest, datasets_to_audit, narrow
 from isohyet.queries.defaults import AS_OF, EVERYTHING
 from isohyet.schemas import CUBE
 from isohyet.sources import documents
@@ -20,13 +20,15 @@ from isohyet.sources.workspace import new_folder
 def verify_cubes(spark: SparkSession, data: Data, request: RunRequest = EVERYTHING) -> DataFrame:
     """Every series' gaps and lateness, from the ledgers alone."""
     tables = Tables.of(spark, data)
-    return narrow(audit.audit_series(tables.ledgers, tables.datasets, request.as_of), request)
+    datasets = datasets_to_audit(request, tables.datasets)
+    return narrow(audit.audit_series(tables.ledgers, datasets, request.as_of), request)
 
 
 def repair_requests(spark: SparkSession, data: Data, request: RunRequest = EVERYTHING) -> DataFrame:
     """The run requests that would repair what :func:`verify_cubes` finds."""
     tables = Tables.of(spark, data)
-    return narrow(audit.repair_requests(tables.ledgers, tables.datasets, request.as_of), request)
+    datasets = datasets_to_audit(request, tables.datasets)
+    return narrow(audit.repair_requests(tables.ledgers, datasets, request.as_of), request)
 
 
 def coverage_ranges(spark: SparkSession, data: Data) -> DataFrame:
@@ -42,9 +44,8 @@ def coverage_gaps(spark: SparkSession, data: Data) -> DataFrame:
 def catalog_rollup(spark: SparkSession, data: Data, request: RunRequest = EVERYTHING) -> DataFrame:
     """Coverage in one line per dataset and variable."""
     tables = Tables.of(spark, data)
-    return catalog.variable_rollup(
-        tables.ledgers, narrow(tables.datasets, request), tables.scenes, tables.cube_stores, request.as_of
-    )
+    datasets = datasets_to_audit(request, tables.datasets)
+    return catalog.variable_rollup(tables.ledgers, datasets, tables.scenes, tables.cube_stores, request.as_of)
 
 
 def catalog_export(spark: SparkSession, data: Data, as_of: date = AS_OF, out_dir: str | None = None) -> DataFrame:

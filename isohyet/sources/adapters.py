@@ -22,7 +22,7 @@ from isohyet.functions.keys import granule_key, source_url
 from isohyet.operators.settings import SOURCE_PERIODS, configured_variables
 from isohyet.schemas import GEOMETRY, VARIABLE, VARIABLE_DAY
 from isohyet.sources import geotiff
-from isohyet.sources.download import Retry, Transport, in_lanes, open_url
+from isohyet.sources.download import WEB_WORKERS, Retry, Transport, in_lanes, open_url
 from isohyet.sources.staging import unwrap
 from isohyet.sources.tasks import Record, map_records
 from isohyet.sources.workspace import Scratch
@@ -57,8 +57,12 @@ class Sheet(NamedTuple):
 class Source:
     """Subclass this and call :func:`register`. Instances are copied into Spark tasks."""
 
+    # Whether a granule holds a day, a month or a year.
     period = "day"
+
+    # Granules are fetched one at a time if ``serial``, else ``workers`` at a time, else by the whole cluster.
     serial = False
+    workers: int | None = None
 
     def fetch(self, granule: Granule) -> Iterable[Sheet]:
         """The granule's sheets. Raise ``FileNotFoundError`` if the source has none; other errors leave it pending."""
@@ -71,6 +75,7 @@ class WebGeoTiff(Source):
 
     transport: Transport = open_url
     retry: Retry = Retry()
+    workers: int | None = WEB_WORKERS
 
     def fetch(self, granule: Granule) -> Iterator[Sheet]:
         if granule.url is None:
@@ -111,7 +116,7 @@ class Scan(NamedTuple):
         return failed.selectExpr(*VARIABLE, "explode(days) AS obs_date", "message")
 
 
-def scan(source: Source, wanted: DataFrame, datasets: DataFrame, scratch: Scratch) -> Scan:
+def scan(source: Source, wanted: DataFrame, datasets: DataFrame, scratch: Scratch, workers: int | None = None) -> Scan:
     """Fetch the ``wanted`` rows of variable, ``obs_date`` and ``box``.
 
     Each granule is fetched once, for the box around all that want it. Its outcome is ok, missing or
@@ -145,7 +150,7 @@ def scan(source: Source, wanted: DataFrame, datasets: DataFrame, scratch: Scratc
         yield report
 
     schema = f"{schemas.DAY_RASTERS}, key STRING, sheet_no INT, days ARRAY<DATE>, outcome STRING, message STRING"
-    fetched = scratch.keep(map_records(in_lanes(work, "key"), fetch, schema))
+    fetched = scratch.keep(map_records(in_lanes(work, "key", workers or source.workers), fetch, schema))
     reports = fetched.where("outcome IS NOT NULL").select("key", *VARIABLE, "days", "outcome", "message")
     sheets = fetched.where("outcome IS NULL").join(reports.where("outcome != 'ok'"), ["key", *VARIABLE], "left_anti")
     raster_id = "coalesce(raster_id, xxhash64(dataset_id, key, sheet_no)) AS raster_id"

@@ -37,7 +37,8 @@ LEDGER = Table("ledger", schemas.LEDGERS)
 CELLS = Table("cells", f"{schemas.CUBE_CELLS}, origin_id BIGINT", tuple(VARIABLE))
 BLOCKED_CELLS = Table(CELLS.name, f"{CELLS.columns}, time_block INT, lat_block INT, lon_block INT", CELLS.partition_by)
 
-# Every slice that a batch tried to write. Its ``outcome`` is written, or failed with a ``message``.
+# Every slice that a batch tried to write. Its ``outcome`` is written, failed with a ``message``,
+# or missing if the source said so.
 SLICES = Table("slices", f"{_SLICE}, outcome STRING, origin_id BIGINT, landed_at TIMESTAMP_NTZ, message STRING")
 
 # Deliveries that were set aside, with the ``reason``. ``scene`` is null if they suit no scene at all.

@@ -23,6 +23,9 @@ Transport = Callable[[str, str | None], Iterable[bytes]]
 TIMEOUT_SECONDS = 180
 PIECE_BYTES = 1 << 20
 
+# How many requests a public server gets at once by default. A whole cluster would overwhelm it.
+WEB_WORKERS = 8
+
 # Besides server errors, the HTTP statuses worth another try: request timeout and too many requests.
 PASSING_STATUSES = (408, 429)
 
@@ -75,16 +78,22 @@ def _may_pass(error: Exception) -> bool:
     return not isinstance(error, FileNotFoundError)
 
 
-def in_lanes(work: DataFrame, key: str) -> DataFrame:
-    """Share rows out by ``key``, except that those with ``is_serial`` set follow one another in a single task.
+def in_lanes(work: DataFrame, key: str, workers: int | None) -> DataFrame:
+    """Share rows out by ``key`` over ``workers`` tasks, or over the whole cluster if that is None.
 
-    Queued services penalize parallel requests. Run such work with speculative execution off.
+    Rows with ``is_serial`` set follow one another in a single task, because queued services penalize parallel
+    requests. Run such work with speculative execution off.
     """
-    return spread(work.withColumn("lane", F.expr(f"IF(is_serial, '', {key})")), "lane").drop("lane")
+    laned = work.withColumn("lane", F.expr(f"IF(is_serial, '', {key})"))
+    return (laned.repartition(workers, "lane") if workers else spread(laned, "lane")).drop("lane")
 
 
 def download(
-    manifest: DataFrame, folder: ObjectFolder, transport: Transport = open_url, retry: Retry = Retry()
+    manifest: DataFrame,
+    folder: ObjectFolder,
+    transport: Transport = open_url,
+    retry: Retry = Retry(),
+    workers: int | None = WEB_WORKERS,
 ) -> DataFrame:
     """Fetch each row's ``url`` (and ``request_json``) to its ``object_key``, as the result is computed.
 
@@ -108,4 +117,4 @@ def download(
             result.update(outcome="error", error_text=f"{type(error).__name__}: {error}")
         yield result
 
-    return map_records(in_lanes(manifest, "object_key"), fetch, DOWNLOADS)
+    return map_records(in_lanes(manifest, "object_key", workers), fetch, DOWNLOADS)

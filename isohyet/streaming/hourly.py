@@ -13,12 +13,10 @@ from isohyet.sources.workspace import Scratch
 from isohyet.streaming.landing import StreamJob
 
 _CELL_DAY = "dataset_id STRING, var_name STRING, obs_date DATE, lat DOUBLE, lon DOUBLE"
+_SLOTS = ", ".join(f"{name} FLOAT" for name in daily.WHOLE_DAY.columns)
 
 DAILY_VALUES = Table("daily_values", f"{_CELL_DAY}, val FLOAT")
-OPEN_DAYS = Table(
-    "open_days",
-    f"{_CELL_DAY}, hourly_statistic STRING, seen INT, {', '.join(f'{name} FLOAT' for name in daily.WHOLE_DAY.columns)}",
-)
+OPEN_DAYS = Table("open_days", f"{_CELL_DAY}, hourly_statistic STRING, seen INT, with_data INT, {_SLOTS}")
 
 
 @dataclass(frozen=True)

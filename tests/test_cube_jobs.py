@@ -206,7 +206,9 @@ def test_only_an_answer_from_the_queue_settles_a_day(loader):
     run = job.run(FIRST_WEEK)
     assert rows_of(run.cells(), "obs_date", "lat", "lon", "val") == QUEUE_CELLS
     assert lists_of(job.store) == [(days(1, 2), days(3, 5))]
-    assert rows_of(run.outcomes().where("outcome = 'failed'"), "obs_date") == [(day(4),), (day(6),), (day(7),)]
+    outcomes = [outcome for _, outcome in rows_of(run.outcomes(), "obs_date", "outcome")]
+    assert outcomes == ["written", "written", "missing", "failed", "missing"]
+    assert run.summary().counts == {"skipped": 2, "written": 2, "missing": 2, "errors": 1}
 
 
 @pytest.mark.parametrize(

@@ -59,12 +59,12 @@ def test_only_passing_failures_are_retried_and_no_half_file_is_kept(spark, tmp_p
     assert files_in(tmp_path) == {"flaky": b"first half, second half"}
 
 
-def test_queued_requests_share_one_task_and_the_others_do_not(spark, tmp_path):
+def test_queued_requests_share_one_task_and_the_others_as_many_as_there_are_workers(spark, tmp_path):
     manifest = frame(spark, MANIFEST, [("queue" if n % 2 else "web", str(n), bool(n % 2)) for n in range(60)])
-    outcomes = download(manifest, ObjectFolder(spark, tmp_path), lambda url, request: [b"x"])
+    outcomes = download(manifest, ObjectFolder(spark, tmp_path), lambda url, request: [b"x"], workers=3)
     placed = outcomes.withColumn("task", F.spark_partition_id())
     tasks = dict(placed.groupBy("url").agg(F.count_distinct("task")).collect())
-    assert tasks["queue"] == 1 < tasks["web"]
+    assert tasks == {"queue": 1, "web": 3}
 
 
 @pytest.mark.parametrize("key", ["../outside", "/outside", "a//b"])
