@@ -73,7 +73,10 @@ def trace_events(
         f"lats[{_iy('event')}] AS lat",
         f"lons[{_ix('event')}] AS lon",
         f"date_from_unix_date({_day_no('last_slot')}) AS last_date",
-        *["n_slots", "n_cells", "total_mm", "peak_mm"],
+        "n_slots",
+        "n_cells",
+        "total_mm",
+        "peak_mm",
     )
 
 

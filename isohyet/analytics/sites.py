@@ -133,7 +133,7 @@ def totals_from_hourly(sites: DataFrame, datasets: DataFrame, scenes: DataFrame,
 def threshold_alerts(rasters: DataFrame, datasets: DataFrame, sites: DataFrame) -> DataFrame:
     """Each site and sound raster whose pixel there is above the threshold. A pixel owns its south and west edges."""
     watching = sites.dropna(subset=[*CELL, "threshold"]).drop("scene")
-    sheets = with_sentinel(rasters.where(IS_SOUND), datasets)
+    sheets = with_sentinel(rasters.where(IS_SOUND), datasets).dropDuplicates(["raster_id"])
     near = sheets_near_boxes(sheets, raster_extent(), watching, Box.footprint(px_deg=1e-6), on=VARIABLE)
     placed = near.where(_IN_PERIOD).selectExpr(
         "*",
@@ -144,4 +144,4 @@ def threshold_alerts(rasters: DataFrame, datasets: DataFrame, sites: DataFrame)
         "IF(r BETWEEN 0 AND n_rows - 1 AND c BETWEEN 0 AND n_cols - 1, get(pixels, int(r * n_cols + c)), NULL)"
     )
     alerts = placed.withColumn("val", mask_nodata(pixel)).where("val > threshold")
-    return alerts.select("site_id", "raster_id", *VARIABLE_DAY, "val").distinct()
+    return alerts.select("site_id", "raster_id", *VARIABLE_DAY, "val")

@@ -52,8 +52,14 @@ def value_profiles(summaries: DataFrame) -> DataFrame:
     both = per_series.withColumn("extent", F.lit("scene")).unionByName(per_variable)
     return both.selectExpr("*", "kll_sketch_get_quantile_float(sketch, array(0.05D, 0.5D, 0.95D)) AS p").selectExpr(
         *VARIABLE,
-        *["extent", "scene", "n_values", "val_min", "val_max"],
-        *["double(p[0]) AS p05", "double(p[1]) AS p50", "double(p[2]) AS p95"],
+        "extent",
+        "scene",
+        "n_values",
+        "val_min",
+        "val_max",
+        "double(p[0]) AS p05",
+        "double(p[1]) AS p50",
+        "double(p[2]) AS p95",
     )
 
 

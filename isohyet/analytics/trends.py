@@ -35,7 +35,10 @@ def fit_seasonal_trend(values: DataFrame, origin: date, min_days: int = 730) ->
         *keys,
         "n_days",
         "y - trend_per_year * t - cos_term * c - sin_term * s AS base_val",
-        *["trend_per_year", "cos_term", "sin_term", "hypot(cos_term, sin_term) AS amplitude"],
+        "trend_per_year",
+        "cos_term",
+        "sin_term",
+        "hypot(cos_term, sin_term) AS amplitude",
         "sqrt(greatest(cov_yy - trend_per_year * cov_ty - cos_term * cov_cy - sin_term * cov_sy, 0)) AS rmse",
     )
 

@@ -23,15 +23,8 @@ from isohyet.operators.settings import for_each_setting
 from isohyet.plans import cubes as cube_plans
 from isohyet.plans import downloads
 from isohyet.plans import tiles as tile_plans
-from isohyet.plans.requests import (
-    RequestError,
-    RunRequest,
-    as_asked_variables,
-    datasets_to_audit,
-    narrow,
-    select_scenes,
-    select_variables,
-)
+from isohyet.plans.request_table import as_asked_variables
+from isohyet.plans.requests import RequestError, RunRequest, datasets_to_audit, narrow, select_scenes, select_variables
 from isohyet.queries import find_query
 from isohyet.queries.audits import catalog_export, catalog_rollup
 from isohyet.queries.tiles import verify_tiles
@@ -100,7 +93,8 @@ class Commands:
             return
         period = F.lit(feed.source.period) if isinstance(feed, feeds.AdapterFeed) else None
         series = for_each_setting(self._scenes_to_run().select("scene"), asked)
-        self._show("plan", cube_plans.plan_runs(series, self._store.ledgers(), period), "scene")
+        ledgers = cube_plans.days_to_skip(self._store.ledgers(), self.request)
+        self._show("plan", cube_plans.plan_runs(series, ledgers, period), "scene")
         self._show("unserved", cube_plans.unserved_variables(asked), "var_name")
 
     def run(self) -> int:

@@ -12,6 +12,8 @@ from isohyet.functions.days import period_label
 MARKER_FOLDER = "_empty"
 LEDGER_FOLDER = "_ledger"
 
+DAILY_FILE_KINDS = ("daily_files", "web_geotiff")
+
 # The placeholders of a daily file's URL template, with the date pattern that fills each.
 URL_PLACEHOLDERS = {"{year}": "yyyy", "{month:02d}": "MM", "{day:02d}": "dd"}
 
@@ -54,7 +56,7 @@ def source_url(day: ColumnOrName = "obs_date") -> Column:
     daily = F.col("url_template")
     for placeholder, pattern in URL_PLACEHOLDERS.items():
         daily = F.replace(daily, F.lit(placeholder), F.date_format(day, pattern))
-    url = F.when(F.col("source_kind") == "daily_files", daily)
+    url = F.when(F.col("source_kind").isin(*DAILY_FILE_KINDS), daily)
     pieces = ["base_url", F.date_format(day, "yyyy"), F.date_format(day, "yyyyMM"), "source_file"]
     is_set = F.expr("base_url IS NOT NULL AND source_file IS NOT NULL")
     for kind, layout in MONTHLY_FILE_URLS.items():

@@ -74,9 +74,13 @@ class Feed(ABC):
     # such slices the outcome missing itself, and the days it says nothing about are left untried.
     names_missing_days = False
 
+    # SQL over a variable's settings: why this source cannot load it, or null.
+    problem = "NULL"
+
     def select(self, request: RunRequest, datasets: DataFrame) -> Selection:
         """The request's variables that this feed loads: those of a named dataset, else those configured for it."""
-        return select_variables(request, datasets, "true" if request.dataset_id else f"source_kind = '{self.name}'")
+        condition = "true" if request.dataset_id else f"source_kind = '{self.name}'"
+        return select_variables(request, datasets, condition, self.problem)
 
     @abstractmethod
     def slices(self, demand: Demand, work: DataFrame, grids: DataFrame) -> SliceDelivery:

@@ -6,7 +6,7 @@ from isohyet.operators import rasters
 from isohyet.operators.layout import spread
 from isohyet.operators.settings import scene_boxes
 from isohyet.plans.cubes import named_scenes
-from isohyet.plans.requests import WANTS_CUBES, asked_variables, check_requests
+from isohyet.plans.request_table import WANTS_CUBES, asked_variables, check_requests
 from isohyet.schemas import SERIES, SLICE
 from isohyet.sources import adapters
 from isohyet.sources.workspace import Scratch

@@ -1,24 +1,20 @@
-"""Audits of the cubes: gaps, lateness, the requests that would repair them, and cross-checks of the values."""
+"""Audits of the cubes: gaps, lateness, the requests that would repair them, and ledgers against values."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions import exprs
 from isohyet.functions.days import describe_runs
 from isohyet.operators import ledger
 from isohyet.operators.cubes import cell_totals
 from isohyet.operators.settings import configured_variables
-from isohyet.operators.slots import Span, fill_slots
-from isohyet.schemas import CELL, CUBE, SERIES, SLICE, VARIABLE
+from isohyet.schemas import CUBE, SERIES, SLICE
 
 # Beyond this many days behind its source a series is late; beyond the second, a backfill never finished.
 LATE_AFTER_DAYS = 3
 INCOMPLETE_AFTER_DAYS = 90
 
-OVERLAP_STRETCH_DAYS = 24
-
 _STATUS = f"""
     CASE WHEN n_written = 0 THEN 'no_data'
          WHEN lateness > {INCOMPLETE_AFTER_DAYS} THEN 'incomplete'
@@ -76,63 +72,3 @@ def check_ledgers(cells: DataFrame, grids: DataFrame, ledgers: DataFrame) -> Dat
     """
     sized = both.join(grids.selectExpr(*CUBE, "bigint(size(lats)) * size(lons) AS grid_cells"), CUBE, "left")
     return sized.selectExpr(*SLICE, f"{finding} AS finding", "n_cells", "n_valid").where("finding IS NOT NULL")
-
-
-def check_overlaps(cells: DataFrame) -> DataFrame:
-    """Per pair of scenes that store the same cells, on how many slots they disagree and by how much.
-
-    Scenes are not paired slot by slot. Each scene's cell is packed into stretches of days before the shuffle,
-    and each stretch is reduced to its *pattern*: which scenes hold which days, and their values only if some
-    day is in dispute. The cells of an overlap on which its scenes agree share one pattern, so pairs are
-    drawn once per overlap and stretch, and again only where there is something to report.
-    """
-    stretch = Span(range(OVERLAP_STRETCH_DAYS))
-    cell_stretch = [*CELL, *VARIABLE, "first_day"]
-    # No data is NaN here, so that it equals itself and null is left to mean that there is no row.
-    days = cells.selectExpr(
-        "* EXCEPT (val)",
-        "coalesce(val, float('NaN')) AS val",
-        f"pmod(unix_date(obs_date), {OVERLAP_STRETCH_DAYS}) AS slot",
-        "obs_date - slot AS first_day",
-    )
-    packed = fill_slots(days, [*cell_stretch, "scene"], stretch)
-    holding = f"struct(scene, seen, with_data, array({', '.join(stretch.columns)}) AS vals)"
-    shared = packed.groupBy(*cell_stretch).agg(
-        *exprs(
-            f"sort_array(collect_list({holding})) AS held",
-            f"{' OR '.join(f'min({name}) != max({name})' for name in stretch.columns)} AS in_dispute",
-        )
-    )
-    pattern = ["held.scene AS scenes", "held.seen", "held.with_data", "IF(in_dispute, held.vals, NULL) AS vals"]
-    patterns = shared.where("size(held) > 1").selectExpr(*VARIABLE, "first_day", *pattern)
-    pairs = (
-        patterns.groupBy(*patterns.columns)
-        .agg(F.expr("count(*) AS n_cells"))
-        .selectExpr("*", "explode(sequence(0, size(scenes) - 2)) AS a")
-        .selectExpr("*", "explode(sequence(a + 1, size(scenes) - 1)) AS b")
-        .where("(seen[a] & seen[b]) != 0")
-        .selectExpr(
-            *VARIABLE,
-            *[
-                "first_day",
-                "n_cells",
-                "scenes[a] AS scene_a",
-                "scenes[b] AS scene_b",
-                "vals[a] AS vals_a",
-                "vals[b] AS vals_b",
-            ],
-            "bit_count(seen[a] & seen[b]) AS n_days",
-            "IF((with_data[a] & with_data[b]) != 0, 0D, NULL) AS least_diff",
-        )
-    )
-    compared = pairs.selectExpr("*", "posexplode_outer(vals_a) AS (slot, val_a)").selectExpr(
-        "*", "vals_b[slot] AS val_b"
-    )
-    return compared.groupBy(*VARIABLE, "scene_a", "scene_b").agg(
-        *exprs(
-            "sum(n_cells * n_days) FILTER (WHERE coalesce(slot, 0) = 0) AS n_shared",
-            "sum(IF(val_a != val_b, n_cells, 0)) AS n_differ",
-            "min(first_day + slot) FILTER (WHERE val_a != val_b) AS first_differ",
-            "max(greatest(nanvl(abs(double(val_a) - val_b), NULL), least_diff)) AS max_diff",
-        )
-    )

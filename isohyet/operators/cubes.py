@@ -108,9 +108,8 @@ def grids_holding(slices: DataFrame, grids: DataFrame, datasets: DataFrame, as_o
     touched = grids.join(slices, CUBE, "left_semi")
     axes = observed_axes(slices.selectExpr(*CUBE, coordinates).unionByName(touched.selectExpr(*CUBE, coordinates)))
     held = touched.selectExpr(*CUBE, "explode(var_names) AS var_name", "axis_start", "axis_end")
-    days = held.selectExpr(
-        *SERIES, "explode(array(axis_start, axis_end)) AS obs_date"
-    ).unionByName(slices.select(*SLICE))
+    ends = held.selectExpr(*SERIES, "explode(array(axis_start, axis_end)) AS obs_date")
+    days = ends.unionByName(slices.select(*SLICE))
     return widen_grids(new_grids(axes, datasets, as_of).join(needs_of(days), CUBE), datasets)
 
 

@@ -71,9 +71,8 @@ def retry_backlog(fetches: DataFrame, ledgers: DataFrame) -> DataFrame:
         )
     )
     stuck = ledger.with_ledger(per_day.where("only_failed"), ledgers)
-    return stuck.where(
-        "NOT (array_contains(written_days, obs_date) OR array_contains(missing_days, obs_date))"
-    ).selectExpr(
+    is_settled = "array_contains(written_days, obs_date) OR array_contains(missing_days, obs_date)"
+    return stuck.where(f"NOT ({is_settled})").selectExpr(
         *SLICE, "n_attempts", "first_failed_at", "last.http_status AS last_status", "last.error_text AS last_error"
     )
 

@@ -45,8 +45,9 @@ def configured_variables(datasets: DataFrame) -> DataFrame:
 
 
 def source_period(source: ColumnOrName) -> Column:
-    """Whether a built-in source delivers by ``day``, ``month`` or ``year``."""
-    return F.create_map(*(F.lit(item) for entry in SOURCE_PERIODS.items() for item in entry))[column(source)]
+    """Whether a source delivers by ``day``, ``month`` or ``year``; by day if it is not built in."""
+    periods = F.create_map(*(F.lit(item) for entry in SOURCE_PERIODS.items() for item in entry))
+    return F.coalesce(periods[column(source)], F.lit("day"))
 
 
 def scene_boxes(scenes: DataFrame) -> DataFrame:

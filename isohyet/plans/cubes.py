@@ -12,6 +12,7 @@ from isohyet.operators import ledger
 from isohyet.operators.layout import spread
 from isohyet.operators.rasters import IS_SOUND, scene_windows
 from isohyet.operators.settings import MIRROR_SERVES, configured_variables, scene_boxes, source_period
+from isohyet.plans.requests import RunRequest
 from isohyet.schemas import CUBE, GEOMETRY, SERIES, SLICE, VARIABLE_DAY
 
 PREVIEW_LIMIT = 8
@@ -21,6 +22,12 @@ DAILY_FILES_LOOK_BACK = 70
 OTHER_LOOK_BACK = 16
 
 
+def days_to_skip(ledgers: DataFrame, request: RunRequest) -> DataFrame:
+    """The ledgers as a request regards them: not at all when overwriting, and without missing days when retrying."""
+    regarded = ledgers.where(F.lit(not request.overwrite))
+    return regarded.withColumn("missing_days", F.array()) if request.retry_missing else regarded
+
+
 def with_pending_runs(series: DataFrame, ledgers: DataFrame, overwrite: Column | bool = False) -> DataFrame:
     """Add ``pending_runs``: the unsettled days from ``range_start`` to ``range_end``, or all when overwriting."""
     whole_range = F.expr("array(struct(range_start AS run_start, range_end AS run_end))")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from isohyet.functions import exprs
 from isohyet.functions.days import day_range, days_of, last_published, period_starts
-from isohyet.functions.keys import granule_key, source_url
+from isohyet.functions.keys import DAILY_FILE_KINDS, MONTHLY_FILE_URLS, granule_key, source_url
 from isohyet.operators.layout import spread
 from isohyet.operators.settings import MIRROR_SERVES, configured_variables, scene_boxes, source_period
 from isohyet.plans.cubes import with_pending_runs
@@ -86,7 +86,7 @@ def source_urls(datasets: DataFrame, grids: DataFrame, ledgers: DataFrame, as_of
     calendar = configured_variables(datasets).withColumn("obs_date", F.explode(published))
     # One row per configured variable and day: the addresses are built once, not once per scene.
     addresses = calendar.select(*VARIABLE_DAY, source_url().alias("url")).where("url IS NOT NULL")
-    pending = spread(backlog(datasets, grids, ledgers, as_of, ["daily_files", "analysis", "reforecast"]), *CUBE)
+    pending = spread(backlog(datasets, grids, ledgers, as_of, [*DAILY_FILE_KINDS, *MONTHLY_FILE_URLS]), *CUBE)
     slices = pending.select(*SERIES, F.explode(days_of("pending_runs")).alias("obs_date")).join(addresses, VARIABLE_DAY)
     per_scene = slices.groupBy(*CUBE, "url").agg(
         *exprs("count(*) AS n", "min(obs_date) AS first_day", "max(obs_date) AS final_day")

@@ -1,4 +1,4 @@
-"""Run requests: one at a time as a :class:`RunRequest`, or a whole table of them."""
+"""A run request, and the variables, days and scenes that it comes down to."""
 
 from __future__ import annotations
 
@@ -12,22 +12,9 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.days import last_published
 from isohyet.functions.tiles import DEFAULT_TILE_SIZE
-from isohyet.operators.settings import (
-    SOURCE_PERIODS,
-    all_variables,
-    configured_variables,
-    dataset_settings,
-    for_each_setting,
-    scene_boxes,
-)
+from isohyet.operators.settings import all_variables, for_each_setting, scene_boxes
 from isohyet.schemas import CUBE, VARIABLE
 
-WANTS_TILES = "out_format <=> 'tiles'"
-WANTS_CUBES = "coalesce(out_format, 'cube') = 'cube'"
-
-# A request's variables, each once and in the order given; naming none means all.
-_ASKED_VARS = "IF(size(var_names) > 0, array_distinct(var_names), configured)"
-
 
 class RequestError(ValueError):
     """A request names something unknown, or days that the source cannot have."""
@@ -121,16 +108,10 @@ def select_variables(
     first_day = F.col("start_date") if request.from_start and not request.first_day else F.lit(request.first_day)
     days = clamp_range(F.lit(request.as_of), first_day.cast("date"), F.lit(request.final_day).cast("date"))
     ranged = narrow(all_variables(datasets), replace(request, variables=())).withColumns(days)
-    settings = ranged.selectExpr(
-        "*", f"string({problem}) AS problem", f"range_start <= range_end AND ({condition}) AS chosen"
-    ).toArrow()
+    is_chosen = f"range_start <= range_end AND ({condition})"
+    settings = ranged.selectExpr("*", f"string({problem}) AS problem", f"{is_chosen} AS chosen").toArrow()
     rows = [Row(**row) for row in settings.to_pylist()]
-    if request.dataset_id and not rows:
-        raise RequestError(f"unknown dataset: {request.dataset_id}")
-    if unknown := set(request.variables) - {row.var_name for row in rows}:
-        raise RequestError(f"unknown variables: {', '.join(sorted(unknown))}")
-    if request.dataset_id and rows[0].range_start > rows[0].range_end:
-        raise RequestError(f"no published days in the range: {rows[0].range_start} is after {rows[0].range_end}")
+    _check(request, rows)
     chosen = [row for row in rows if row.chosen and (not request.variables or row.var_name in request.variables)]
 
     def in_memory(kept: Collection[Row], columns: list[str]) -> DataFrame:
@@ -141,6 +122,15 @@ def select_variables(
     return Selection(per_dataset, in_memory(chosen, settings.drop_columns("vars").column_names), chosen)
 
 
+def _check(request: RunRequest, variables: Sequence[Row]) -> None:
+    if request.dataset_id and not variables:
+        raise RequestError(f"unknown dataset: {request.dataset_id}")
+    if unknown := set(request.variables) - {row.var_name for row in variables}:
+        raise RequestError(f"unknown variables: {', '.join(sorted(unknown))}")
+    if request.dataset_id and (start := variables[0].range_start) > (end := variables[0].range_end):
+        raise RequestError(f"no published days in the range: {start} is after {end}")
+
+
 def select_scenes(request: RunRequest, scenes: DataFrame) -> DataFrame:
     """The scenes that a request names, or all of them."""
     if not request.scenes:
@@ -170,100 +160,3 @@ def datasets_to_audit(request: RunRequest, datasets: DataFrame) -> DataFrame:
     named = narrow(datasets, request)
     since_last_day = F.datediff(F.lit(request.as_of), last_published(request.as_of))
     return named.withColumn("lag_days", since_last_day) if request.respect_end else named
-
-
-def check_requests(
-    requests: DataFrame, datasets: DataFrame, scenes: DataFrame | None, sources: Collection[str] = tuple(SOURCE_PERIODS)
-) -> DataFrame:
-    """Add each request's ``verdict``, its range and its ``asked_vars``. A bad request does not affect the others.
-
-    Without ``scenes``, scene names are not checked; tile requests never need them.
-    """
-    settings = dataset_settings(datasets, "start_date", "end_date", "lag_days", "vars.var_name AS configured")
-    known = requests.join(settings, "dataset_id", "left")
-    if scenes is None:
-        known = known.withColumn("has_unknown_scene", F.lit(False))
-    else:
-        strays = requests.selectExpr("request_id", "explode(scene_names) AS scene").join(scenes, "scene", "left_anti")
-        known = known.join(
-            strays.selectExpr("request_id", "true AS has_unknown_scene").distinct(), "request_id", "left"
-        )
-    ranged = known.withColumns(
-        {
-            **clamp_range(F.col("run_date"), F.col("first_day"), F.col("final_day")),
-            "has_unknown_source": ~F.col("source_override").isin(list(sources)),
-        }
-    )
-    verdict = f"""
-        CASE WHEN configured IS NULL THEN 'unknown_dataset'
-             WHEN has_unknown_source THEN 'unknown_source'
-             WHEN NOT {WANTS_TILES} AND (scene_names IS NULL OR size(scene_names) = 0) THEN 'no_scene'
-             WHEN NOT {WANTS_TILES} AND has_unknown_scene THEN 'unknown_scene'
-             WHEN size(array_except(var_names, configured)) > 0 THEN 'unknown_variable'
-             WHEN range_start > range_end THEN 'empty_range'
-             ELSE 'ok' END
-    """
-    return ranged.selectExpr(
-        *requests.columns, f"{verdict} AS verdict", "range_start", "range_end", f"{_ASKED_VARS} AS asked_vars"
-    )
-
-
-def describe_verdicts(checked: DataFrame) -> DataFrame:
-    """Each request's verdict, with its range and sorted variables if it can run."""
-    return checked.selectExpr(
-        "request_id",
-        "verdict",
-        "IF(verdict = 'ok', range_start, NULL) AS range_start",
-        "IF(verdict = 'ok', range_end, NULL) AS range_end",
-        "IF(verdict = 'ok', sort_array(asked_vars), NULL) AS resolved_vars",
-    )
-
-
-def rejected(checked: DataFrame) -> DataFrame:
-    """The requests that cannot run, with the ``reason``."""
-    return checked.where("verdict != 'ok'").selectExpr("request_id", "verdict AS reason")
-
-
-def asked_variables(checked: DataFrame, datasets: DataFrame) -> DataFrame:
-    """One row per runnable request and variable, with the variable's settings and its ``place`` in the request."""
-    options = ["scene_names", "bbox", "is_overwrite", "source_override", "range_start", "range_end"]
-    asked = checked.where("verdict = 'ok'").selectExpr(
-        "request_id", "dataset_id", *options, "posexplode(asked_vars) AS (place, var_name)"
-    )
-    return asked.join(configured_variables(datasets), VARIABLE)
-
-
-def as_asked_variables(request: RunRequest, datasets: DataFrame) -> DataFrame:
-    """A single request in the form of :func:`asked_variables`, as request 0."""
-    edges = (F.lit(edge).cast("double") for edge in request.bbox or [None] * 4)
-    return select_variables(request, datasets).variables.withColumns(
-        {
-            "request_id": F.lit(0).cast("bigint"),
-            "place": F.array_position(
-                F.lit(list(request.variables)), F.col("var_name")
-            ) if request.variables else F.col("var_no"),
-            "bbox": F.struct(*(edge.alias(name) for name, edge in zip(("west", "south", "east", "north"), edges))),
-            "is_overwrite": F.lit(request.overwrite),
-            "source_override": F.lit(request.source).cast("string"),
-        }
-    )
-
-
-def route_mirror_requests(requests: DataFrame, datasets: DataFrame, fields: DataFrame) -> DataFrame:
-    """How the mirror would serve each variable of each request sent to it, and up to when it holds that field."""
-    sent = requests.where("source_override = 'mirror'").join(
-        dataset_settings(datasets, "vars.var_name AS configured"), "dataset_id"
-    )
-    asked = sent.selectExpr("request_id", "dataset_id", f"explode({_ASKED_VARS}) AS var_name")
-    routed = asked.join(configured_variables(datasets), VARIABLE, "left").selectExpr(
-        "request_id",
-        *VARIABLE,
-        "coalesce(route, 'unknown') AS route",
-        "CASE route WHEN 'daily' THEN daily_field WHEN 'hourly' THEN hourly_field END AS field_name",
-        "IF(route = 'hourly', hourly_statistic, NULL) AS daily_rule",
-    )
-    held = fields.groupBy("dataset_id", F.col("cadence").alias("route"), "field_name").agg(
-        F.max("valid_time").alias("held_until")
-    )
-    served = routed.join(held, ["dataset_id", "route", "field_name"], "left")
-    return served.select("request_id", "var_name", "route", "field_name", "daily_rule", "held_until")

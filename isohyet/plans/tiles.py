@@ -14,7 +14,7 @@ from isohyet.operators import archive
 from isohyet.operators.layout import computed_once, spread
 from isohyet.operators.settings import configured_variables, dataset_settings, for_each_setting, scene_boxes
 from isohyet.operators.tiling import CORNER, tiles_of_box
-from isohyet.plans.requests import WANTS_TILES
+from isohyet.plans.request_table import WANTS_TILES
 from isohyet.schemas import TILE, VARIABLE
 
 
@@ -78,7 +78,11 @@ def plan_runs(asked: DataFrame, datasets: DataFrame, objects: DataFrame) -> Data
     gridded = _with_tile_grid(asked.withColumn("tile_size", checked_tile_size())).selectExpr(
         "request_id",
         *VARIABLE,
-        *["is_overwrite", "range_start", "range_end", "tile_size", "snapped"],
+        "is_overwrite",
+        "range_start",
+        "range_end",
+        "tile_size",
+        "snapped",
         "bigint(size(souths) * size(wests)) AS n_tiles",
         "datediff(range_end, range_start) + 1 AS n_days",
     )

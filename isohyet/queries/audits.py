@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.jobs.history import RunHistory
-from isohyet.operators import audit, catalog, fetches, ledger
+from isohyet.operators import audit, catalog, fetches, ledger, overlaps
 from isohyet.operators.settings import configured_variables
 from isohyet.plans.requests import RunRequest, datasets_to_audit, narrow
 from isohyet.queries.defaults import AS_OF, EVERYTHING
@@ -102,4 +102,4 @@ def check_ledgers_against_cubes(spark: SparkSession, data: Data) -> DataFrame:
 
 def check_scene_overlaps(spark: SparkSession, data: Data) -> DataFrame:
     """Whether overlapping scenes store the same values for the cells they share."""
-    return audit.check_overlaps(Tables.of(spark, data).cube_cells)
+    return overlaps.check_overlaps(Tables.of(spark, data).cube_cells)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isohyet.plans import cubes, downloads, requests
+from isohyet.plans import cubes, downloads, request_table
 from isohyet.queries.defaults import AS_OF
 from isohyet.sources.results import save_result
 from isohyet.sources.tables import Data, Tables
@@ -13,25 +13,24 @@ from isohyet.sources.tables import Data, Tables
 def validate_requests(spark: SparkSession, data: Data) -> DataFrame:
     """Each request's verdict and, if it can run, its date range and variables."""
     tables = Tables.of(spark, data)
-    return requests.describe_verdicts(requests.check_requests(tables.run_requests, tables.datasets, tables.scenes))
+    return request_table.describe_verdicts(
+        request_table.check_requests(tables.run_requests, tables.datasets, tables.scenes)
+    )
 
 
 def route_mirror_variables(spark: SparkSession, data: Data) -> DataFrame:
     """How the mirror serves each variable requested from it."""
     tables = Tables.of(spark, data)
-    return requests.route_mirror_requests(tables.run_requests, tables.datasets, tables.mirror_fields)
+    return request_table.route_mirror_requests(tables.run_requests, tables.datasets, tables.mirror_fields)
 
 
 def plan_cube_runs(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """A dry run of every cube request. Bad requests and variables the mirror lacks are saved as ``skipped``."""
     tables = Tables.of(spark, data)
-    checked = requests.check_requests(tables.run_requests.where(requests.WANTS_CUBES), tables.datasets, tables.scenes)
-    asked = requests.asked_variables(checked, tables.datasets)
-    save_result(
-        cubes.unserved_variables(asked).unionByName(requests.rejected(checked), allowMissingColumns=True),
-        "skipped",
-        out_dir,
-    )
+    for_cubes = tables.run_requests.where(request_table.WANTS_CUBES)
+    checked = request_table.check_requests(for_cubes, tables.datasets, tables.scenes)
+    asked, refused = request_table.asked_variables(checked, tables.datasets), request_table.rejected(checked)
+    save_result(cubes.unserved_variables(asked).unionByName(refused, allowMissingColumns=True), "skipped", out_dir)
     return cubes.plan_runs(cubes.named_scenes(asked), tables.ledgers)
 
 

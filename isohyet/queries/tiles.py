@@ -10,7 +10,8 @@ from isohyet.jobs.tile_sync import compare_states, sync_tiles
 from isohyet.operators import archive, tiling
 from isohyet.operators.rasters import IS_SOUND, with_sentinel
 from isohyet.plans import tiles as tile_plans
-from isohyet.plans.requests import WANTS_TILES, RunRequest, asked_variables, check_requests, narrow, rejected
+from isohyet.plans.request_table import WANTS_TILES, asked_variables, check_requests, rejected
+from isohyet.plans.requests import RunRequest, narrow
 from isohyet.queries.defaults import AS_OF, EVERYTHING
 from isohyet.schemas import TILE
 from isohyet.sources.results import save_result

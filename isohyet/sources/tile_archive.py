@@ -88,7 +88,13 @@ class TileArchive:
         work = judged.selectExpr(
             *TILE,
             *GEOMETRY,
-            *["outcome", "object_key", "raster_id", "landed_at", "edition", "units", "sentinel"],
+            "outcome",
+            "object_key",
+            "raster_id",
+            "landed_at",
+            "edition",
+            "units",
+            "sentinel",
             f"IF(outcome = 'uploaded' OR {replace}, pixels, NULL) AS pixels",
             "IF(outcome = 'error', concat('raster ', raster_id, ' is broken'), NULL) AS message",
         )

@@ -27,9 +27,12 @@ ALERTS = Table(
 
 
 def _configured(landed: DataFrame, datasets: DataFrame, *settings: str) -> DataFrame:
-    return rasters.with_sentinel(
-        landed.join(configured_variables(datasets), VARIABLE, "left_semi"), datasets, *settings
-    )
+    known = landed.join(configured_variables(datasets), VARIABLE, "left_semi")
+    return rasters.with_sentinel(known, datasets, *settings)
+
+
+def _broken(sheets: DataFrame) -> DataFrame:
+    return sheets.where(f"NOT ({rasters.IS_SOUND})").selectExpr(*VARIABLE_DAY, "raster_id", "'broken' AS reason")
 
 
 def _newer_than_recorded(candidates: DataFrame, recorded: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,35 +52,32 @@ class CubeUpdates(StreamJob):
     def apply(self, landed: DataFrame) -> None:
         """Upsert one micro-batch, quarantine what is broken or misaligned, and then update the ledgers."""
         grids, sheets = self.store.grids(), _configured(landed, self.datasets)
-        headers = sheets.where(rasters.IS_SOUND).selectExpr(*VARIABLE_DAY, *GEOMETRY, *rasters.AGE, "true AS sound")
         recorded = self.store.slices().where("outcome = 'written'").withColumnRenamed("origin_id", "raster_id")
         with Scratch(self.store.spark) as scratch, self.store.log.batch() as batch:
-            windows = rasters.scene_windows(headers, scene_boxes(self.scenes))
-            judged = scratch.keep(
-                rasters.judge_alignment(windows, grids).select(*SLICE, *rasters.AGE, *rasters.WINDOW, "verdict")
-            )
+            judged = scratch.keep(self._judge(sheets, grids))
             fitting = judged.where(rasters.FITS)
             fresh = _newer_than_recorded(rasters.newest(fitting, SLICE), on_days_of(recorded, judged), SLICE)
-            slices = slice_outcomes(fresh)
             cut = rasters.cut_windows(sheets, fresh).join(grids, CUBE).withColumnRenamed("raster_id", "origin_id")
-            cells = rasters.cells_on_axes(cut, [*SLICE, "origin_id"])
-            broken = sheets.where(f"NOT ({rasters.IS_SOUND})").selectExpr(
-                *VARIABLE_DAY, "raster_id", "'broken' AS verdict"
-            )
-            refused = judged.where(f"NOT {rasters.FITS}").unionByName(broken, allowMissingColumns=True)
+            widened = cubes.widen_grids(grids.join(cubes.needs_of(fitting), CUBE), self.datasets)
+            misfits = judged.where(f"NOT {rasters.FITS}").selectExpr(*SLICE, "raster_id", "verdict AS reason")
+            refused = misfits.unionByName(_broken(sheets), allowMissingColumns=True)
             batch.append(
                 {
-                    cube_store.GRIDS: cubes.widen_grids(
-                        grids.join(cubes.needs_of(fitting), CUBE), self.datasets
-                    ).where("changed"),
-                    cube_store.CELLS: cells,
-                    cube_store.SLICES: slices,
-                    cube_store.QUARANTINE: refused.selectExpr(*SLICE, "raster_id AS origin_id", "verdict AS reason"),
+                    cube_store.GRIDS: widened.where("changed"),
+                    cube_store.CELLS: rasters.cells_on_axes(cut, [*SLICE, "origin_id"]),
+                    cube_store.SLICES: slice_outcomes(fresh),
+                    cube_store.QUARANTINE: refused.withColumnRenamed("raster_id", "origin_id"),
                 }
             )
             written = batch.appended(cube_store.SLICES).withColumnRenamed("outcome", "status")
             batch.append({cube_store.LEDGER: ledger.from_days(written)})
 
+    def _judge(self, sheets: DataFrame, grids: DataFrame) -> DataFrame:
+        """Each sound sheet's window on every cube it overlaps, with the verdict on its fit."""
+        headers = sheets.where(rasters.IS_SOUND).selectExpr(*VARIABLE_DAY, *GEOMETRY, *rasters.AGE, "true AS sound")
+        windows = rasters.scene_windows(headers, scene_boxes(self.scenes))
+        return rasters.judge_alignment(windows, grids).select(*SLICE, *rasters.AGE, *rasters.WINDOW, "verdict")
+
 
 @dataclass(frozen=True)
 class TilePublishing(StreamJob):
@@ -89,18 +89,12 @@ class TilePublishing(StreamJob):
     def apply(self, landed: DataFrame) -> None:
         """Publish one micro-batch, quarantine what is broken, and then update the markers and the listing."""
         sheets = _configured(landed, self.datasets, "tile_size")
-        sound, broken = sheets.where(rasters.IS_SOUND), sheets.where(f"NOT ({rasters.IS_SOUND})")
+        sound = sheets.where(rasters.IS_SOUND)
         recorded = on_days_of(self.archive.cuts(), landed)
         with Scratch(self.archive.spark) as scratch, self.archive.log.batch() as batch:
             fresh = scratch.keep(_newer_than_recorded(tiling.newest_per_tile(sound), recorded, TILE))
-            batch.append(
-                {
-                    tile_archive.OUTCOMES: self.archive.upload(
-                        tiling.cut_padded(sound, fresh), self.datasets, replace=True
-                    ),
-                    tile_archive.QUARANTINE: broken.withColumn("reason", F.lit("broken")),
-                }
-            )
+            outcomes = self.archive.upload(tiling.cut_padded(sound, fresh), self.datasets, replace=True)
+            batch.append({tile_archive.OUTCOMES: outcomes, tile_archive.QUARANTINE: _broken(sheets)})
             batch.append({tile_archive.LISTING: self.archive.listing_changes(batch, self.datasets, replace=True)})
 
 
@@ -115,10 +109,9 @@ class TriggerAlerts(StreamJob):
     def apply(self, landed: DataFrame) -> None:
         """Append the alerts of one micro-batch that have not been raised before."""
         raised = threshold_alerts(landed, self.datasets, self.sites)
+        earlier = on_days_of(self.alerts(), landed)
         with self.log.batch() as batch:
-            batch.append(
-                {ALERTS: raised.join(on_days_of(self.alerts(), landed), ["site_id", "raster_id"], "left_anti")}
-            )
+            batch.append({ALERTS: raised.join(earlier, ["site_id", "raster_id"], "left_anti")})
 
     def alerts(self) -> DataFrame:
         return self.log.read(ALERTS).drop("batch")
