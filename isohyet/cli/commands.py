@@ -19,7 +19,8 @@ from isohyet.jobs.summary import RunSummary
 from isohyet.jobs.tile_sync import sync_tiles
 from isohyet.operators import audit
 from isohyet.operators.cubes import describe_blocks
-from isohyet.operators.settings import for_each_setting
+from isohyet.operators.fetches import MESSAGE_LIMIT
+from isohyet.operators.settings import find_mistakes, for_each_setting
 from isohyet.plans import cubes as cube_plans
 from isohyet.plans import downloads
 from isohyet.plans import tiles as tile_plans
@@ -62,10 +63,13 @@ class Commands:
         self.request = RunRequest(**{f.name: getattr(options, f.name) for f in fields(RunRequest) if f.name in options})
 
     def init(self) -> None:
-        """Create the data folder from JSON settings. Tables that exist are left alone."""
+        """Check JSON settings and create the data folder from them. Tables that exist are left alone."""
         read = self.spark.read.option("multiLine", True).option("mode", "FAILFAST").json
         self.tables.datasets = read(self.options.datasets_json, schemas.DATASETS)
         self.tables.scenes = read(self.options.scenes_json, schemas.SCENES)
+        mistakes = find_mistakes(self.tables.datasets, self.tables.scenes)
+        if first_few := mistakes.orderBy("mistake").take(MESSAGE_LIMIT):
+            raise RequestError("; ".join(row.mistake for row in first_few))
         _print({"created": self.tables.create_missing()})
 
     def datasets(self) -> None:

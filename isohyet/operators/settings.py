@@ -4,6 +4,8 @@ The settings are configuration: a handful of rows that do not grow with the data
 table that is broadcast without looking at its size. Scenes do grow, and are left to Spark's size checks.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,32 @@ _MIRROR_ROUTE = """
 """
 MIRROR_SERVES = "route IN ('daily', 'hourly')"
 
+# What the rest of the library relies on, as SQL that must hold, with what is said when it does not.
+_DATASET_RULES = {
+    "count(*) OVER (PARTITION BY dataset_id) = 1": "is listed twice",
+    "count(*) OVER (PARTITION BY product, edition) = 1": "shares its product and edition with another dataset",
+    "concat(dataset_id, product, edition, source_kind, start_date, lag_days) IS NOT NULL": "lacks a required setting",
+    "size(vars) > 0 AND size(array_distinct(array_compact(vars.var_name))) = size(vars)": "needs distinct variables",
+    "NOT contains(concat_ws('', product, edition, vars.var_name), '/')": "has a slash in a name",
+    "tile_size_deg IS NULL OR (tile_size_deg > 0 AND try_mod(180, tile_size_deg) = 0)": "has an unusable tile size",
+}
+_SCENE_RULES = {
+    "count(*) OVER (PARTITION BY scene) = 1": "is listed twice",
+    "concat(scene, scene_num, scene_kind) IS NOT NULL": "lacks a required setting",
+    "-180 <= west AND west < east AND east <= 180 AND south < north": "has an unusable box",
+}
+
+
+def find_mistakes(datasets: DataFrame, scenes: DataFrame) -> DataFrame:
+    """One row per rule that a dataset or scene breaks, with a sentence in ``mistake``."""
+
+    def broken(settings: DataFrame, name: str, rules: Mapping[str, str]) -> DataFrame:
+        verdicts = (f"IF({rule}, NULL, concat_ws(' ', {name}, '{complaint}'))" for rule, complaint in rules.items())
+        judged = settings.selectExpr(f"array({', '.join(verdicts)}) AS mistakes")
+        return judged.selectExpr("explode(array_compact(mistakes)) AS mistake")
+
+    return broken(datasets, "dataset_id", _DATASET_RULES).union(broken(scenes, "scene", _SCENE_RULES)).distinct()
+
 
 def dataset_settings(datasets: DataFrame, *columns: str) -> DataFrame:
     """``dataset_id`` and the named settings, ready to be joined. ``tile_size`` is the checked size in degrees."""

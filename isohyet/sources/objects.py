@@ -18,6 +18,9 @@ from isohyet.operators.layout import spread
 from isohyet.sources.tasks import Record, map_records
 from isohyet.sources.workspace import Folder
 
+# File systems on which an upload appears whole or not at all, and on which a rename would copy it.
+OBJECT_STORES = ("s3", "gcs")
+
 
 class ObjectFolder:
     """A root folder on a local, HDFS, S3 or GCS file system. It can be passed into tasks."""
@@ -49,6 +52,10 @@ class ObjectFolder:
     def put(self, key: str, content: bytes | Iterable[bytes]) -> int:
         """Write a file whole or not at all, and return its size. A retried task writes the same file again."""
         path = self._path(key)
+        if isinstance(content, bytes) and self._system.type_name in OBJECT_STORES:
+            with self._system.open_output_stream(path, compression=None) as file:
+                return file.write(content)
+
         folder, name = posixpath.split(path)
         partial = f"{folder}/.{name}.{uuid.uuid4().hex}.part"
         self._system.create_dir(folder)

@@ -187,6 +187,12 @@ def test_zones_beyond_the_seed_sample_are_found_whatever_the_partitioning(spark)
         assert zones.learn_zones(layout)[0].where("zone_no != truth").isEmpty()
 
 
+def test_a_zone_that_starts_without_cells_does_not_stay_empty(spark, monkeypatch):
+    monkeypatch.setattr(zones, "_seed", lambda points, n_zones: np.array([[0.0] * 12, [900.0] * 12]))
+    profiles = frame(spark, "profile ARRAY<DOUBLE>", [([level] * 12,) for level in (1, 2, 30)])
+    assert rows_of(zones.learn_zones(profiles, n_zones=2)[0], "profile[0]", "zone_no") == [(1, 0), (2, 0), (30, 1)]
+
+
 @pytest.mark.parametrize(("levels", "expected"), [([], []), ([5, 1, 5], [(0, 0), (1, 0), (1, 0)])])
 def test_there_are_no_more_zones_than_distinct_profiles(spark, levels, expected):
     zoned, _ = zones.learn_zones(frame(spark, "profile ARRAY<DOUBLE>", [([level] * 12,) for level in levels]))

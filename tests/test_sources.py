@@ -73,6 +73,12 @@ def test_a_key_cannot_leave_its_folder(spark, tmp_path, key):
         ObjectFolder(spark, tmp_path / "inside").put(key, b"x")
 
 
+def test_an_object_store_gets_a_file_in_one_upload(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("isohyet.sources.objects.OBJECT_STORES", ("local",))
+    assert ObjectFolder(spark, tmp_path).put("tile.gz", b"made up") == 7
+    assert files_in(tmp_path) == {"tile.gz": b"made up"}
+
+
 def test_downloads_are_classified_and_a_rerun_keeps_the_staged_files(spark, tables, tmp_path):
     content = b"made up"
     log = [
