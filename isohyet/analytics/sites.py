@@ -38,13 +38,19 @@ def snap_to_axes(sites: DataFrame) -> DataFrame:
 
 
 def _values_read_by(located: DataFrame, cells: DataFrame, n_sites: int) -> DataFrame:
+    """The values of each salted cell, over the days that any of its sites asks for."""
     keys = [*SERIES, *CELL]
     if n_sites <= FEW_SITES:
         for name, values in located.agg(*(F.collect_set(key).alias(key) for key in keys)).first().asDict().items():
             cells = cells.where(F.col(name).isin(values))
-    wanted = broadcast_if_few(located.select(*_SALTED_CELL, *CELL).distinct(), at_most=n_sites)
-    values = cells.where(has_data()).join(wanted, keys).select(*_SALTED_CELL, "obs_date", "val")
-    return spread(values, *_SALTED_CELL)
+    periods = located.groupBy(*_SALTED_CELL, *CELL).agg(
+        *exprs(
+            "IF(count(first_day) = count(*), min(first_day), NULL) AS first_day",
+            "IF(count(final_day) = count(*), max(final_day), NULL) AS final_day",
+        )
+    )
+    values = cells.where(has_data()).join(broadcast_if_few(periods, at_most=n_sites), keys).where(_IN_PERIOD)
+    return spread(values.select(*_SALTED_CELL, "obs_date", "val"), *_SALTED_CELL)
 
 
 def point_series(sites: DataFrame, grids: DataFrame, cells: DataFrame) -> DataFrame:
@@ -88,7 +94,7 @@ def evaluate_triggers(sites: DataFrame, grids: DataFrame, cells: DataFrame) -> D
 
 def trigger_history(sites: DataFrame, grids: DataFrame, cells: DataFrame) -> DataFrame:
     """Per site and year of its cell's whole history: trigger days, events (runs of them) and the year's rank."""
-    located = _with_threshold(sites, grids)
+    located = _with_threshold(sites.withColumns(dict.fromkeys(["first_day", "final_day"], F.expr("date(NULL)"))), grids)
     by_day = Window.partitionBy(*_SALTED_CELL).orderBy("obs_date")
     day_before = F.when(F.lag("obs_date").over(by_day) == F.date_sub("obs_date", 1), F.lag("val").over(by_day))
     days = (

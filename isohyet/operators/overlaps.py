@@ -6,7 +6,7 @@ day is in dispute. The cells of an overlap on which its scenes agree share one p
 drawn once per overlap and stretch, and again only where there is something to report.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isohyet.functions import exprs
@@ -44,11 +44,14 @@ def _patterns(cells: DataFrame) -> DataFrame:
     )
     holding = f"struct(scene, seen, with_data, array({', '.join(STRETCH.columns)}) AS vals)"
     in_dispute = " OR ".join(f"min({name}) != max({name})" for name in STRETCH.columns)
+    # One shuffle, by a hash, both drops the many stretches that a single scene holds and gathers the others.
+    packed = fill_slots(days, [*stretch, "scene"], STRETCH).withColumn("stretch_hash", F.xxhash64(*stretch))
     shared = (
-        fill_slots(days, [*stretch, "scene"], STRETCH)
-        .groupBy(*stretch)
+        packed.repartition("stretch_hash")
+        .withColumn("n_scenes", F.count("*").over(Window.partitionBy("stretch_hash", *stretch)))
+        .where("n_scenes > 1")
+        .groupBy("stretch_hash", *stretch)
         .agg(*exprs(f"sort_array(collect_list({holding})) AS held", f"{in_dispute} AS in_dispute"))
-        .where("size(held) > 1")
     )
     pattern = ["held.scene AS scenes", "held.seen", "held.with_data", "IF(in_dispute, held.vals, NULL) AS vals"]
     patterns = shared.selectExpr(*VARIABLE, "first_day", *pattern)

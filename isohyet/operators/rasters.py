@@ -164,22 +164,30 @@ def check_alignment(rasters: DataFrame, scenes: DataFrame, grids: DataFrame) ->
     return judged.select("raster_id", "scene", "dataset_id", "n_lats", "n_lons", "verdict")
 
 
+def _successions(rasters: DataFrame) -> DataFrame:
+    """Each ``later_id`` with the ``previous_id`` delivered just before it for the same sheet and day.
+
+    Deliveries are ordered within the hour they landed in, and the hours are then chained. So a sheet that a
+    faulty source sends over and over is not left to one task.
+    """
+    sheet_day = [*VARIABLE_DAY, *GEOMETRY]
+    landing = [*sheet_day, "landed_hour"]
+    landed_hour = "unix_date(date(landed_at)) * 24 + hour(landed_at) AS landed_hour"
+    headers = rasters.selectExpr(*sheet_day, *AGE, landed_hour).distinct()
+    hours = headers.groupBy(*landing).agg(F.max_by("raster_id", F.struct(*AGE)).alias("last_id"))
+    hour_before = F.lag("last_id").over(Window.partitionBy(*sheet_day).orderBy("landed_hour"))
+    same_hour = F.lag("raster_id").over(Window.partitionBy(*landing).orderBy(*AGE))
+    linked = headers.withColumn("same_hour", same_hour).join(hours.withColumn("hour_before", hour_before), landing)
+    return linked.selectExpr("raster_id AS later_id", "coalesce(same_hour, hour_before) AS previous_id").dropna()
+
+
 def revisions(rasters: DataFrame, datasets: DataFrame) -> DataFrame:
     """What changed between each delivery of a sheet and day and the one before it.
 
     Versions are paired by their headers. Only the pixels of rasters that are in a pair are shuffled.
     """
     sound = with_sentinel(rasters.where(IS_SOUND), datasets)
-    sheet_day = [*VARIABLE_DAY, *GEOMETRY]
-    previous = F.lag("raster_id").over(Window.partitionBy(*sheet_day).orderBy(*AGE))
-    pairs = (
-        sound.select(*sheet_day, *AGE)
-        .distinct()
-        .select(F.col("raster_id").alias("later_id"), previous.alias("previous_id"))
-    )
-    members = pairs.where("previous_id IS NOT NULL").selectExpr(
-        "*", "explode(array(later_id, previous_id)) AS raster_id"
-    )
+    members = _successions(sound).selectExpr("*", "explode(array(later_id, previous_id)) AS raster_id")
     versions = (
         sound.join(broadcast_if_few(members, at_most=2 * rasters.count()), "raster_id")
         .groupBy("later_id", "previous_id")

@@ -7,6 +7,7 @@ rewritten or deleted: a table is replaced by writing ``<table>/snapshot=N``, whi
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -49,12 +50,12 @@ class BatchLog:
 
     def committed(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        return sorted(int(name.split(".")[0]) for name in self._markers.names() if name.endswith(".done"))
+        return _numbers(self._markers.names(), r"(\d+)\.done")
 
     @contextmanager
     def batch(self) -> Iterator[Batch]:
         """Open the next batch. It becomes visible when the block ends without an exception."""
-        number = 1 + max((int(name.split(".")[0]) for name in self._markers.names()), default=0)
+        number = 1 + max(_numbers(self._markers.names(), r"(\d+)\.\w+"), default=0)
         while not self._markers.claim(f"{number}.started"):
             number += 1
         yield Batch(self, number)
@@ -71,15 +72,13 @@ class BatchLog:
 
     def layers(self, table: Table, base: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
         """The last snapshot (else the base, else no rows), and the batches since then if there are any."""
-        finished = set(self.committed())
-        found = [name.split("=") for name in Folder(self.spark, f"{self.root}/{table.name}").names()]
-        found = [(kind, int(number)) for kind, number in found if int(number) in finished]
-        snapshot = max((number for kind, number in found if kind == "snapshot"), default=0)
+        finished, names = set(self.committed()), Folder(self.spark, f"{self.root}/{table.name}").names()
+        snapshot = max(finished.intersection(_numbers(names, r"snapshot=(\d+)")), default=0)
         if snapshot:
             base = self.spark.read.schema(table.schema).parquet(f"{self.root}/{table.name}/snapshot={snapshot}")
         elif base is None:
             base = self.spark.range(0).limit(0)
-        later = [number for _, number in found if number > snapshot]
+        later = [number for number in _numbers(names, r"batch=(\d+)") if number in finished and number > snapshot]
         start = base.selectExpr("*", f"{snapshot} AS batch").to(table.stamped_schema)
         return start, self.read_batches(table, later) if later else None
 
@@ -124,6 +123,11 @@ class Batch:
             finished.result()
 
 
+def _numbers(names: Sequence[str], pattern: str) -> list[int]:
+    """The numbers in the names that have the pattern, ascending. Stray files are ignored."""
+    return sorted(int(found[1]) for name in names if (found := re.fullmatch(pattern, name)))
+
+
 def newest_only(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the rows whose ``keys`` appear in a later batch of ``changes``."""
     later = changes.selectExpr(*(f"{name} AS _{name}" for name in (*keys, "batch")))

@@ -85,6 +85,8 @@ def test_a_batch_that_does_not_finish_is_invisible(spark, tmp_path):
         raise KeyboardInterrupt
     with log.batch() as batch:
         batch.append({NOTES: frame(spark, NOTES.columns, [("a", "kept")])})
+    for folder in ("notes", "_batches"):
+        (tmp_path / folder / "stray.txt").touch()
     base = frame(spark, NOTES.columns, [("a", "old"), ("b", "old")])
     assert rows_of(log.read(NOTES, base, replace_by=["key"])) == [("a", "kept", 2), ("b", "old", 0)]
 
