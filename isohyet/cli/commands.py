@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from isohyet import schemas
 from isohyet.analytics.sites import point_series
+from isohyet.functions import ColumnOrName
 from isohyet.jobs import feeds, routines
 from isohyet.jobs.cube_sync import CubeLoader
 from isohyet.jobs.forecast_files import decode_for_scenes
@@ -32,6 +33,7 @@ from isohyet.queries.tiles import verify_tiles
 from isohyet.schemas import SERIES
 from isohyet.sources.batches import BatchLog
 from isohyet.sources.cube_store import CubeStore
+from isohyet.sources.documents import export_ledgers, import_ledgers
 from isohyet.sources.download import download
 from isohyet.sources.objects import ObjectFolder
 from isohyet.sources.results import result_location, save_result
@@ -149,6 +151,19 @@ class Commands:
         if self.options.export:
             catalog_export(self.spark, self._current(), self.request.as_of, self.options.export)
 
+    def runs(self) -> None:
+        """List the summaries of past runs, newest first."""
+        history = self._archive.runs() if self.options.format == "tiles" else self._store.runs()
+        self._show("runs", narrow(history, self.request), F.desc("batch"))
+
+    def ledgers(self) -> None:
+        """Export the ledgers as one JSON document per series, or merge such documents into them."""
+        folder = ObjectFolder(self.spark, self.options.folder)
+        if self.options.direction == "export":
+            _print({"documents": export_ledgers(self._store.ledgers(), self.tables.datasets, folder)})
+        else:
+            self._store.record(import_ledgers(self.tables.datasets, folder))
+
     def download(self) -> int:
         """Download every file that the existing cubes, or the named scenes, are waiting for."""
         manifest = downloads.download_manifest(*self._backlog_inputs(), self.options.queue_url)
@@ -275,7 +290,7 @@ class Commands:
     def _feed(self) -> feeds.Feed:
         return feeds.feed_for(self.request, self.tables)
 
-    def _show(self, name: str, result: DataFrame, *order: str) -> None:
+    def _show(self, name: str, result: DataFrame, *order: ColumnOrName) -> None:
         if self.options.save:
             result = save_result(result, name, self.options.save)
         rows = (result.orderBy(*order) if order else result).take(self.options.show + 1)

@@ -67,6 +67,10 @@ def build_parser() -> ArgumentParser:
     verify = command("verify", scope, output)
     verify.add_argument("--respect-end", action="store_true", help="count no lateness after a dataset's end date")
     command("catalog", scope).add_argument("--export", metavar="DIR", help="also publish it as CSV and JSON")
+    command("runs", scope, output)
+    ledgers = command("ledgers")
+    ledgers.add_argument("direction", choices=["export", "import"])
+    ledgers.add_argument("folder")
     download = command("download", cubes)
     download.add_argument("--workers", type=int, default=WEB_WORKERS, metavar="N", help="parallel requests")
     download.add_argument("--queue-url", help="where to send the queued service's requests")
