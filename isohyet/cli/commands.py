@@ -34,7 +34,7 @@ from isohyet.schemas import SERIES
 from isohyet.sources.batches import BatchLog
 from isohyet.sources.cube_store import CubeStore
 from isohyet.sources.documents import export_ledgers, import_ledgers
-from isohyet.sources.download import download
+from isohyet.sources.download import as_fetch_log, download
 from isohyet.sources.objects import ObjectFolder
 from isohyet.sources.results import result_location, save_result
 from isohyet.sources.tables import Tables
@@ -170,6 +170,9 @@ class Commands:
         fetched = download(manifest, self._downloads, workers=self.options.workers)
         outcomes = save_result(fetched, "download_outcomes", self.root)
         self._show("download", outcomes.groupBy("dataset_id", "outcome").count(), "dataset_id", "outcome")
+        if self.options.queue_url:
+            save_result(as_fetch_log(outcomes, manifest, self._downloads), "granule_fetches", self.root)
+            _print({"granule_fetches": result_location(self.spark, "granule_fetches", self.root)})
         return int(not outcomes.where("outcome = 'error'").isEmpty())
 
     def decode(self) -> int:

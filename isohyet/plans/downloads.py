@@ -162,10 +162,16 @@ def download_manifest(
         .where("status = 'ok'")
         .join(mirrored, VARIABLE, "left_anti")
     )
-    key = "concat_ws('/', dataset_id, scene, var_name, date_format(month_start, 'yyyy-MM')) AS object_key"
-    return files.unionByName(
-        queued.selectExpr("dataset_id", "request_json", "true AS is_serial", key).withColumn("url", F.lit(queue_url))
+    # The key depends on the whole request, so an answer for part of a month is not taken for a later, fuller one.
+    requests = queued.withColumn("url", F.lit(queue_url)).selectExpr(
+        *SERIES,
+        "url",
+        "request_json",
+        "true AS is_serial",
+        "concat_ws('/', dataset_id, scene, var_name, concat(month_start, '-', md5(request_json))) AS object_key",
+        "transform(day_list, day -> month_start + int(day) - 1) AS asked_days",
     )
+    return files.unionByName(requests, allowMissingColumns=True)
 
 
 def forecast_files(

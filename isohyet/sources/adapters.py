@@ -164,12 +164,13 @@ def _as_raster(sheet: Sheet, bounds: Sequence[float]) -> Record:
 
     def span(near: float, far: float, length: int) -> slice:
         start = min(max(math.floor(near / sheet.px_deg) - 1, 0), length - 1)
-        return slice(start, max(math.ceil(far / sheet.px_deg) + 1, start + 1))
+        # Tiles snap half to even, so dropping an even number of pixels leaves them where they were.
+        return slice(start - start % 2, max(math.ceil(far / sheet.px_deg) + 1, start + 1))
 
     rows = span(sheet.north - north, sheet.north - south, sheet.values.shape[0])
     columns = span(west - sheet.west, east - sheet.west, sheet.values.shape[1])
     values = sheet.values[rows, columns].astype(np.float32)
-    geometry = sheet.west + columns.start * sheet.px_deg, sheet.north - rows.start * sheet.px_deg, sheet.px_deg
-    return {
-        **sheet._asdict(), **dict(zip(GEOMETRY, (*geometry, *values.shape))), "pixels": values.ravel(), "values": None
-    }
+    n_rows, n_cols = values.shape
+    corner = {"west": sheet.west + columns.start * sheet.px_deg, "north": sheet.north - rows.start * sheet.px_deg}
+    cropped = sheet._replace(values=None, **corner)
+    return {**cropped._asdict(), "n_rows": n_rows, "n_cols": n_cols, "pixels": values.ravel()}

@@ -11,6 +11,7 @@ from urllib.error import HTTPError, URLError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isohyet import schemas
 from isohyet.operators.layout import spread
 from isohyet.sources.objects import ObjectFolder
 from isohyet.sources.tasks import Record, map_records
@@ -118,3 +119,23 @@ def download(
         yield result
 
     return map_records(in_lanes(manifest, "object_key", workers), fetch, DOWNLOADS)
+
+
+def as_fetch_log(outcomes: DataFrame, manifest: DataFrame, folder: ObjectFolder) -> DataFrame:
+    """The downloads that were made for one series' ``asked_days``, as rows of the fetch log with their payloads.
+
+    Which days an answer holds is known only once it is decoded, so these rows are for loading and have no ``got_days``.
+    """
+    requests = manifest.where("asked_days IS NOT NULL").select("object_key", "scene", "var_name", "asked_days")
+    logged = outcomes.join(requests, "object_key").selectExpr(
+        "*",
+        "shiftrightunsigned(xxhash64(object_key), 1) AS fetch_id",
+        "CASE outcome WHEN 'ok' THEN 200 WHEN 'missing' THEN 404 END AS http_status",
+        f"{schemas.NOW} AS finished_at",
+        "unix_seconds(current_timestamp()) AS run_id",
+    )
+
+    def with_payload(fetch: Record) -> Iterator[Record]:
+        yield {**fetch, "payload": folder.get(fetch["object_key"]) if fetch["outcome"] == "ok" else None}
+
+    return map_records(spread(logged, "fetch_id"), with_payload, schemas.GRANULE_FETCHES)
