@@ -55,4 +55,6 @@ def _values(array: pa.Array) -> list:
 def _size(value: Any) -> int:
     if isinstance(value, np.ndarray):
         return value.nbytes
+    if isinstance(value, list):
+        return len(value) * _size(value[0]) if value else 0
     return len(value) if isinstance(value, (bytes, str)) else 0

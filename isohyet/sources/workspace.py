@@ -9,6 +9,8 @@ from __future__ import annotations
 import itertools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +61,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings to the session for a while, and then put back what it had."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def save(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table to a path that does not exist yet, and read it back."""
     # A row may hold a whole raster, and by default Parquet buffers a hundred rows before it checks their size.
-    frame.write.option("parquet.page.size.row.check.min", 1).parquet(path)
+    frame.write.option("parquet.page.size.row.check.min", 1).parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -78,8 +93,9 @@ class Scratch(Folder):
         self._numbers = itertools.count()
 
     def keep(self, frame: DataFrame) -> DataFrame:
-        """Compute the frame once; later uses read the written table."""
-        return save(frame, f"{self.uri}/{next(self._numbers)}")
+        """Compute the frame once; later uses read the written table, so the shuffle files behind it are let go."""
+        with session_settings(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            return save(frame, f"{self.uri}/{next(self._numbers)}")
 
     def __enter__(self) -> Scratch:
         return self
