@@ -2,12 +2,13 @@
 
 Abuse often names the group it attacks, so a plain classifier learns that the name itself is toxic. Here every
 labelled sentence with an identity term is paired with a copy in which the term is swapped, and training pays for any
-difference between their scores. The model is sparse logistic regression on the presence of words.
+difference between their scores. The model is sparse logistic regression on the densities of words and their stems.
 """
 
+import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +25,7 @@ from isohyet.sources.tasks import Record, map_records
 from isohyet.sources.workspace import Scratch
 
 MAX_TRAINING_ROWS = 20_000
-MAX_WORDS = 2048
+MAX_FEATURES = 2048
 
 # Neutral names of groups of people. Terms on one line can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -42,22 +43,28 @@ IDENTITY_TERMS = (
 
 _SENTENCE_END = re.compile(rb"[.!?\n]")
 _MAX_PAIRS = 100_000
-# A word must be this much more telling than chance, as a G statistic, to be offered to the model.
+# A stem is a word's first bytes, which its inflections share.
+_STEM_BYTES = 6
+# Counts are scaled to a text of the first length, as if each had the second number of harmless words added.
+_TYPICAL_WORDS, _SMOOTHING_WORDS = 300, 100
+# A feature must be this much more telling than chance, as a G statistic, to be offered to the model.
 _MIN_EVIDENCE = 6.0
+_VECTOR = "numbers array<int>, densities array<float>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log odds of toxicity are the intercept plus the weights of the distinct words of a text.
+    """The log odds of toxicity are the intercept plus the weighted densities of a text's words and stems.
 
-    No weight is negative, so abuse cannot be hidden by padding it with harmless text.
+    No weight is negative, so no choice of friendly words can cancel out abuse.
     """
 
     intercept: float
     weights: dict[bytes, float]
 
     def logit(self, body: bytes) -> float:
-        return self.intercept + sum(self.weights[word] for word in sorted(self.weights.keys() & folded_words(body)))
+        densities = _densities(folded_words(body), self.weights)
+        return self.intercept + math.fsum(self.weights[feature] * value for feature, value in densities.items())
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1. It depends on the text alone, and is lowest for a null or empty one."""
@@ -69,11 +76,11 @@ def fit_toxicity_classifier(
     labels: DataFrame,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     pairing: float = 1.0,
-    penalty: float = 0.3,
+    penalty: float = 0.05,
     max_rows: int = MAX_TRAINING_ROWS,
-    max_words: int = MAX_WORDS,
+    max_features: int = MAX_FEATURES,
 ) -> ToxicityModel:
-    """Learn ``labels`` (``doc_id``, ``label``) from at most ``max_rows`` documents and their most telling words.
+    """Learn ``labels`` (``doc_id``, ``label``) from at most ``max_rows`` documents and their most telling features.
 
     ``pairing`` weighs the mean squared change in log odds that a swap causes, and ``penalty`` is the summed log loss
     that a unit of weight must save. Both classes weigh the same in training. Null and conflicting labels are
@@ -87,92 +94,105 @@ def fit_toxicity_classifier(
         n_rows, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if n_toxic in (0, n_rows):
             return ToxicityModel(log_odds(n_toxic, n_rows), {})
-        strengths = dict.fromkeys(swaps, 1.0) | _telling_words(sample, n_rows, n_toxic, max_words)
-        numbers = {word: number for number, word in enumerate(strengths)}
+        purities = _telling_features(sample, n_rows, n_toxic, max_features)
+        numbers = {feature: number for number, feature in enumerate(purities)}
 
-        def number_words(doc: Record) -> list[Record]:
-            found = sorted(numbers[word] for word in numbers.keys() & folded_words(doc["body"]))
-            return [{"doc_id": doc["doc_id"], "label": doc["label"], "words": found}]
+        def describe(doc: Record) -> list[Record]:
+            return [{**doc, **_vector(_densities(folded_words(doc["body"]), numbers), numbers), "body": None}]
 
-        rows = map_records(sample, number_words, "doc_id long, label int, words array<int>").toArrow().sort_by("doc_id")
-        pairs = _counterfactual_pairs(sample, swaps, numbers)
+        rows = map_records(sample, describe, f"doc_id long, label int, {_VECTOR}").toArrow().sort_by("doc_id")
+        pairs = _counterfactual_changes(sample, swaps, numbers)
 
-    targets, texts = rows["label"].to_numpy(), _WordSets(rows["words"], len(numbers))
+    targets, texts, changes = rows["label"].to_numpy(), _Sparse(rows, len(numbers)), _Sparse(pairs, len(numbers))
     shares = np.where(targets == 1, 0.5 / n_toxic, 0.5 / (n_rows - n_toxic))
-    lost, gained = _WordSets(pairs["lost"], len(numbers)), _WordSets(pairs["gained"], len(numbers))
     pair_shares = pairing * pairs["count"].to_numpy() / max(pairs["count"].to_numpy().sum(), 1)
+    # Features that clean texts have too cost more. A squared term shares weight out among those that occur together.
+    costs = penalty / n_rows / np.array(list(purities.values())) ** 3
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         intercept, weights = parameters[0], parameters[1:]
-        loss, slopes = logistic_loss(intercept + texts.totals(weights), targets, shares)
-        changes = gained.totals(weights) - lost.totals(weights)
-        pulls = pair_shares * changes
-        gradient = texts.by_word(slopes) + 2 * (gained.by_word(pulls) - lost.by_word(pulls))
-        return loss + pulls @ changes, np.append(slopes.sum(), gradient)
+        loss, slopes = logistic_loss(intercept + texts.by_row(weights), targets, shares)
+        shifts = changes.by_row(weights)
+        gradient = texts.by_feature(slopes) + changes.by_feature(2 * pair_shares * shifts) + costs * weights
+        return loss + pair_shares @ shifts**2 + costs @ weights**2 / 2, np.append(slopes.sum(), gradient)
 
-    # Words that clean texts use too cost more, as in the adaptive lasso.
-    penalties = np.append(0, penalty / n_rows / np.array(list(strengths.values())))
-    intercept, *weights = lasso(objective, penalties, np.append(-np.inf, np.zeros(len(numbers)))).tolist()
-    return ToxicityModel(intercept, {word: weight for word, weight in zip(numbers, weights) if weight})
+    intercept, *weights = lasso(objective, np.append(0, costs), np.append(-np.inf, np.zeros(len(costs)))).tolist()
+    return ToxicityModel(intercept, {feature: weight for feature, weight in zip(numbers, weights) if weight})
 
 
-def _telling_words(sample: DataFrame, n_rows: int, n_toxic: int, max_words: int) -> dict[bytes, float]:
-    """The words that most surely favour toxic texts, each with the strength of that leaning, up to 1."""
+def _features(words: list[bytes]) -> list[bytes]:
+    return words + [word[:_STEM_BYTES] + b"*" for word in words if len(word) >= _STEM_BYTES]
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _densities(words: list[bytes], known: Mapping[bytes, float]) -> dict[bytes, float]:
+    """The root of each known feature's scaled count, so that many different insults outweigh one said often."""
+    scale = _TYPICAL_WORDS / (len(words) + _SMOOTHING_WORDS)
+    counts = Counter(filter(known.__contains__, _features(words)))
+    return {feature: math.sqrt(count * scale) for feature, count in counts.items()}
+
+
+def _vector(densities: dict[bytes, float], numbers: dict[bytes, int]) -> Record:
+    ordered = sorted(feature for feature, value in densities.items() if value)
+    return {"numbers": [numbers[feature] for feature in ordered], "densities": [densities[name] for name in ordered]}
+
+
+def _telling_features(sample: DataFrame, n_rows: int, n_toxic: int, max_features: int) -> dict[bytes, float]:
+    """The features that most surely favour toxic texts, each with a cautious share of its texts that are toxic."""
+
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = Counter(), Counter()
             for label, body in zip(batch["label"].to_pylist(), batch["body"]):
-                counts[label].update(set(folded_words(body.as_py())))
-            words = list(counts[0].keys() | counts[1].keys())
-            clean, toxic = (pa.array([count[word] for word in words], pa.int64()) for count in counts)
-            yield pa.record_batch({"word": pa.array(words, pa.binary()), "clean": clean, "toxic": toxic})
+                counts[label].update(set(_features(folded_words(body.as_py()))))
+            features = list(counts[0].keys() | counts[1].keys())
+            clean, toxic = (pa.array([count[feature] for feature in features], pa.int64()) for count in counts)
+            yield pa.record_batch({"feature": pa.array(features, pa.binary()), "clean": clean, "toxic": toxic})
 
     def surprise(seen: Column, expected: Column) -> Column:
         return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0)
 
-    counted = sample.mapInArrow(count_words, "word binary, clean long, toxic long")
-    counts = counted.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    toxic, clean, n_clean = F.col("toxic"), F.col("clean"), n_rows - n_toxic
-    rate = (toxic + clean) / n_rows
+    counted = sample.mapInArrow(count_texts, "feature binary, clean long, toxic long")
+    counts = counted.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    toxic, clean = F.col("toxic"), F.col("clean")
+    rate, purity = (toxic + clean) / n_rows, toxic / (toxic + clean + 2)
     evidence = sum(
         surprise(seen, total * rate) + surprise(total - seen, total * (1 - rate))
-        for seen, total in ((toxic, n_toxic), (clean, n_clean))
+        for seen, total in ((toxic, n_toxic), (clean, n_rows - n_toxic))
     )
-    telling = counts.where((toxic > n_toxic * rate) & (evidence >= _MIN_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "word").limit(max_words)
-    return {bytes(word): strength for word, strength in best.select("word", (toxic / (toxic + clean + 2)) ** 3).collect()}
+    telling = counts.where((toxic > F.greatest(n_toxic * rate, F.lit(1))) & (evidence >= _MIN_EVIDENCE))
+    best = telling.orderBy((evidence * purity).desc(), "feature").limit(max_features)
+    return {bytes(feature): share for feature, share in best.select("feature", purity).collect()}
 
 
-def _counterfactual_pairs(sample: DataFrame, swaps: dict[bytes, list[bytes]], numbers: dict[bytes, int]) -> pa.Table:
-    """Swap the identity terms of each sentence, and count the commonest changes: the words ``lost`` and ``gained``."""
+def _counterfactual_changes(sample: DataFrame, swaps: dict[bytes, list[bytes]], numbers: dict[bytes, int]) -> pa.Table:
+    """Swap the identity terms of each sentence, and ``count`` the commonest changes that this makes to its features."""
 
     def swap_terms(doc: Record) -> Iterator[Record]:
         if swaps.keys().isdisjoint(folded_words(doc["body"])):
             return
         for sentence in _SENTENCE_END.split(doc["body"]):
-            draw = xxhash.xxh3_64_intdigest(b"%d %b" % (doc["doc_id"], sentence))
-            terms = swaps.keys() & folded_words(sentence)
-            before = {numbers[term] for term in terms}
-            after = {numbers[swaps[term][draw % len(swaps[term])]] for term in terms}
+            words, draw = folded_words(sentence), xxhash.xxh3_64_intdigest(b"%d %b" % (doc["doc_id"], sentence))
+            swapped = [swaps[word][draw % len(swaps[word])] if word in swaps else word for word in words]
+            before, after = _densities(words, numbers), _densities(swapped, numbers)
             if before != after:
-                yield {"lost": sorted(before - after), "gained": sorted(after - before)}
+                yield _vector({name: after.get(name, 0) - before.get(name, 0) for name in before | after}, numbers)
 
-    changes = map_records(sample, swap_terms, "lost array<int>, gained array<int>").groupBy("lost", "gained").count()
-    return changes.orderBy(F.desc("count"), "lost", "gained").limit(_MAX_PAIRS).toArrow()
+    changes = map_records(sample, swap_terms, _VECTOR).groupBy("numbers", "densities").count()
+    return changes.orderBy(F.desc("count"), "numbers", "densities").limit(_MAX_PAIRS).toArrow()
 
 
-class _WordSets:
-    """Rows of word numbers, as a sparse matrix of zeros and ones."""
+class _Sparse:
+    """Rows of feature ``numbers`` and ``densities``, as a matrix."""
 
-    def __init__(self, lists: pa.ChunkedArray, n_words: int):
-        self._rows, self._words = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
-        self._n_rows, self._n_words = len(lists), n_words
+    def __init__(self, rows: pa.Table, n_features: int):
+        self._rows = pc.list_parent_indices(rows["numbers"]).to_numpy()
+        self._features, self._values = (pc.list_flatten(rows[name]).to_numpy() for name in ("numbers", "densities"))
+        self._n_rows, self._n_features = len(rows), n_features
 
-    def totals(self, weights: np.ndarray) -> np.ndarray:
-        """Per row, the sum of its words' weights."""
-        return np.bincount(self._rows, weights[self._words], self._n_rows)
+    def by_row(self, weights: np.ndarray) -> np.ndarray:
+        """The matrix times a weight per feature."""
+        return np.bincount(self._rows, self._values * weights[self._features], self._n_rows)
 
-    def by_word(self, values: np.ndarray) -> np.ndarray:
-        """Per word, the sum of the values of the rows that have it."""
-        return np.bincount(self._words, values[self._rows], self._n_words)
+    def by_feature(self, weights: np.ndarray) -> np.ndarray:
+        """The transposed matrix times a weight per row."""
+        return np.bincount(self._features, self._values * weights[self._rows], self._n_features)
