@@ -136,29 +136,30 @@ def _deal(members: DataFrame, group: list[str], similarity: Similarity, scratch:
 def _open_block_pairs(known: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Key the members of large neighbourhoods so that any two meet, unless both are of its largest class.
 
-    Blocks of the others are numbered from 0 and those of that class below 0, and each block from 0 meets all
-    blocks up to itself.
+    Blocks of the others are numbered from 0 and those of that class below 0. Two blocks meet unless both are
+    below 0, and a member goes to every meeting of its block.
     """
     class_sizes = known.groupBy("hub", "root").count()
     largest = scratch.keep(class_sizes.groupBy("hub").agg(F.max_by("root", F.struct("count", "root")).alias("main")))
     sided = known.join(largest, "hub").selectExpr("hub", "doc_id", "weight", "root = main AS is_main")
-    blocks = scratch.keep(_deal(sided, ["hub", "is_main"], similarity, scratch))
-    hosts = scratch.keep(blocks.where("NOT is_main").groupBy("hub").agg(F.max("block").alias("last_host")))
-    numbered = blocks.join(hosts, "hub").withColumn("block", F.expr("IF(is_main, -1 - block, block)"))
-    visits = numbered.selectExpr("hub", "block", "doc_id", "explode(sequence(greatest(block, 0), last_host)) AS host")
-    return visits.select(F.xxhash64("hub", "host", "block").alias("key"), "doc_id")
+    dealt = _deal(sided, ["hub", "is_main"], similarity, scratch)
+    blocks = scratch.keep(dealt.selectExpr("hub", "doc_id", "IF(is_main, -1 - block, block) AS block"))
+    ends = blocks.groupBy("hub").agg(F.min("block").alias("lowest"), F.max("block").alias("highest"))
+    partners = "explode(sequence(IF(block < 0, 0, lowest), highest)) AS partner"
+    visits = blocks.join(scratch.keep(ends.where("highest >= 0")), "hub").selectExpr("hub", "block", "doc_id", partners)
+    return visits.selectExpr("xxhash64(hub, least(block, partner), greatest(block, partner)) AS key", "doc_id")
 
 
 def _verify(keyed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``a``, ``b`` that connect the texts under each key exactly as all their similar pairs would."""
 
-    def link_groups(shard: pa.Table) -> Columns:
+    def link_groups(shard: pa.Table) -> Iterator[Columns]:
         doc_ids, roots = shard["doc_id"].to_numpy(), []
         for start, stop in pairwise([*run_starts(shard["key"].to_numpy()), len(shard)]):
             bags = [similarity.bag(body.as_py()) for body in shard["body"][start:stop]]
             roots.append(doc_ids[start + _components(weighted_jaccard(bags) >= similarity.threshold)])
         roots = np.concatenate(roots)
-        return {"a": doc_ids[doc_ids != roots], "b": roots[doc_ids != roots]}
+        yield {"a": doc_ids[doc_ids != roots], "b": roots[doc_ids != roots]}
 
     return map_shards(keyed.join(texts, "doc_id"), link_groups, "a long, b long", _COMPARED_AT_ONCE)
 
