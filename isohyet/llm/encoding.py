@@ -3,12 +3,14 @@
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from importlib.metadata import version
+from itertools import pairwise
 from pathlib import Path
 from struct import pack
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 import tokenizers
 import xxhash
@@ -16,14 +18,15 @@ from pyspark.sql import SparkSession
 
 ID_BYTES = 4
 
-# Turns UTF-8 into little-endian unsigned 32-bit ids.
-Encode = Callable[[bytes], bytes]
+# Turns each UTF-8 text into little-endian unsigned 32-bit ids.
+Encode = Callable[[list[bytes]], list[bytes]]
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
+_ENCODED_AT_ONCE = 2 << 20
 _REMEMBERED_WORDS = 1_300_000
 _SPACE, _ALPHANUMERIC, _PUNCTUATION, _NOT_SPACE = 1, 2, 4, 8
-# The bytes that white space beyond ASCII can begin with, and one that UTF-8 never uses.
-_WIDE_SPACE_LEADS, _CUT_MARK = b"\xc2\xe1\xe2\xe3", b"\xff"
+# The bytes that white space beyond ASCII can begin with.
+_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
 
 class Tokenizer:
@@ -41,14 +44,20 @@ class Tokenizer:
         self.version: str = xxhash.xxh3_128_hexdigest(f"{library} {version(library)}\n".encode() + definition)
         self._shared = spark.sparkContext.broadcast({"library": library, "definition": definition})
 
-    def encode(self, body: bytes) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers. Bytes that are not UTF-8 count as U+FFFD."""
+    def encode(self, bodies: pa.Array) -> Iterator[bytes]:
+        """Each binary text's ids as little-endian unsigned 32-bit integers. Bytes that are not UTF-8 count as U+FFFD."""
         # A worker keeps a broadcast value from task to task, and with it the loaded encoder.
         shared = self._shared.value
         if "encode" not in shared:
             load = _load_sentencepiece if shared["library"] == "sentencepiece" else _load_tokenizers
             shared["encode"] = load(shared["definition"])
-        return shared["encode"](body if body.isascii() else body.decode(errors="replace").encode())
+        held, n_bytes = [], 0
+        for number, body in enumerate(map(pa.BinaryScalar.as_py, bodies), 1):
+            held.append(body if body.isascii() else body.decode(errors="replace").encode())
+            n_bytes += len(body)
+            if n_bytes >= _ENCODED_AT_ONCE or number == len(bodies):
+                yield from shared["encode"](held)
+                held, n_bytes = [], 0
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -57,7 +66,7 @@ def pack_ids(ids: list[int]) -> bytes:
 
 def _load_sentencepiece(definition: bytes) -> Encode:
     model = sentencepiece.SentencePieceProcessor(model_proto=definition)
-    return lambda body: pack_ids(model.encode(body.decode()))
+    return lambda bodies: [pack_ids(model.encode(body.decode())) for body in bodies]
 
 
 def _load_tokenizers(definition: bytes) -> Encode:
@@ -74,14 +83,14 @@ def _load_tokenizers(definition: bytes) -> Encode:
     settings = json.loads(definition)
     if _encodes_word_by_word(settings):
         return _WordMemory(encode_all, [token["content"].encode() for token in settings["added_tokens"]]).encode
-    return lambda body: encode_all([body])[0]
+    return encode_all
 
 
 def _encodes_word_by_word(settings: dict) -> bool:
     """Whether this is plain byte-level BPE, in which the ids of a word do not depend on its neighbours."""
-    splitter = settings.get("pre_tokenizer") or {}
+    plain = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        plain.items() <= (settings.get("pre_tokenizer") or {}).items()
         and not settings.get("normalizer")
         and not settings["model"].get("dropout")
         and not any(token[flag] for token in settings["added_tokens"] for flag in ("lstrip", "rstrip", "single_word"))
@@ -94,29 +103,42 @@ class _WordMemory:
     Those places are before the last character of white space, and between an ASCII letter or digit and punctuation.
     """
 
-    def __init__(self, encode_all: Callable[[list[bytes]], list[bytes]], special_strings: list[bytes]):
+    def __init__(self, encode_all: Encode, special_strings: list[bytes]):
         self._encode_all = encode_all
-        self._special = re.compile(b"|".join(map(re.escape, sorted(special_strings, reverse=True))) or _CUT_MARK)
+        self._specials = [re.compile(re.escape(string)) for string in special_strings]
         self._kinds = bytes(_kind(bytes([byte])) for byte in range(256))
         self._ids: dict[bytes, bytes] = {}
 
-    def encode(self, body: bytes) -> bytes:
+    def encode(self, bodies: list[bytes]) -> list[bytes]:
+        text, bounds = b"".join(bodies), np.cumsum([0, *map(len, bodies)])
+        offsets = self._word_offsets(text, bounds)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(text)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
+        encoded = pa.array(self._recall(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+        _, ends, ids = encoded.take(words.indices).buffers()
+        ends = np.frombuffer(ends, np.int64)[np.searchsorted(offsets, bounds)]
+        return [ids[start:stop].to_pybytes() for start, stop in pairwise(ends.tolist())]
+
+    def _recall(self, words: np.ndarray) -> np.ndarray:
         if len(self._ids) > _REMEMBERED_WORDS:
             self._ids.clear()
-        words = self._words(body)
-        if unknown := list(set(words).difference(self._ids)):
-            self._ids.update(zip(unknown, self._encode_all(unknown)))
-        return b"".join(map(self._ids.__getitem__, words))
-
-    def _words(self, body: bytes) -> list[bytes]:
-        kinds = np.frombuffer(b"\0" + body.translate(self._kinds) + b"\0", np.uint8)
+        ids = np.fromiter(map(self._ids.get, words), object, len(words))
+        is_new = np.equal(ids, None)
+        ids[is_new] = np.array(self._encode_all(words[is_new].tolist()), object)
+        self._ids.update(zip(words[is_new], ids[is_new]))
+        return ids
+
+    def _word_offsets(self, text: bytes, bounds: np.ndarray) -> np.ndarray:
+        """Where the words begin in texts that were joined at ``bounds``, and where the last one ends."""
+        kinds = np.frombuffer(b"\0" + text.translate(self._kinds) + b"\0\0", np.uint8)
         before, here, after = kinds[:-2], kinds[1:-1], kinds[2:]
         cuts = (here == _SPACE) & (after >= _NOT_SPACE)
         cuts |= (before == _ALPHANUMERIC | _NOT_SPACE) & (here == _PUNCTUATION | _NOT_SPACE)
-        for special in self._special.finditer(body):
+        for special in (found for pattern in self._specials for found in pattern.finditer(text)):
             cuts[max(special.start() - 1, 0) : special.end()] = False
-        marked = np.insert(np.frombuffer(body, np.uint8), np.flatnonzero(cuts), ord(_CUT_MARK))
-        return marked.tobytes().split(_CUT_MARK)
+        cuts[bounds - 1] = False
+        cuts[bounds] = True
+        return np.flatnonzero(cuts)
 
 
 def _kind(byte: bytes) -> int:

@@ -2,22 +2,25 @@
 
 import math
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from isohyet.llm.encoding import ID_BYTES, Tokenizer, pack_ids
 from isohyet.llm.frames import utf8
 from isohyet.operators.layout import spread
-from isohyet.sources.tasks import Record, map_records
 from isohyet.sources.workspace import Scratch
 
 # Pieces that are packed together. Each shard ends with a few part-filled sequences, so larger ones waste less.
 SHARD_PIECES = 32_768
 
 _LAST_RESORT = 1e15
+_BATCH_TOKENS = 1 << 22
+_PIECES = pa.schema({"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"})
 
 
 def pack_documents(
@@ -33,12 +36,16 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("a sequence needs room for a token")
 
-    def cut(doc: Record) -> Iterator[Record]:
-        ids = tokenizer.encode(doc["body"]) + pack_ids([end_id])
-        stops = range(len(ids) // ID_BYTES, 0, -capacity)[::-1]
-        for piece, (start, stop) in enumerate(zip([0, *stops], stops)):
-            place = {"doc_id": doc["doc_id"], "piece": piece, "start": start, "length": stop - start}
-            yield {**place, "ids": ids[start * ID_BYTES : stop * ID_BYTES]}
+    def cut(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokenizer.encode(batch["body"])):
+            ids += pack_ids([end_id])
+            stops = range(len(ids) // ID_BYTES, 0, -capacity)[::-1]
+            for piece, (start, stop) in enumerate(zip([0, *stops], stops)):
+                yield doc_id, piece, start, stop - start, ids[start * ID_BYTES : stop * ID_BYTES]
+
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batched((row for batch in batches for row in cut(batch)), math.ceil(_BATCH_TOKENS / (capacity + 64))):
+            yield pa.record_batch(list(zip(*rows)), _PIECES)
 
     def place_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece_id", "ascending")])
@@ -48,7 +55,7 @@ def pack_documents(
 
     scratch = Scratch(docs.sparkSession)
     texts = docs.select("doc_id", utf8().alias("body"))
-    pieces = map_records(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+    pieces = texts.mapInArrow(cut_all, from_arrow_schema(_PIECES))
     pieces = scratch.keep(pieces.withColumn("piece_id", F.monotonically_increasing_id()))
 
     # A sequence is named after its first piece. Full pieces need no packing, and only the lengths of the others

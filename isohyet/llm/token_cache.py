@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.llm.encoding import ID_BYTES, Tokenizer
-from isohyet.llm.frames import per_row, utf8
+from isohyet.llm.frames import utf8
 from isohyet.sources.workspace import Folder, Scratch
 
 _ENTRIES = "digest binary, n_tokens long"
@@ -24,6 +25,11 @@ def count_tokens(
 
     Repeated rows and rows without an id are all counted. Runs that overlap may append an entry twice, to no harm.
     """
+
+    @F.arrow_udf("long")
+    def count(bodies: pa.Array) -> pa.Array:
+        return pa.array([len(ids) // ID_BYTES for ids in tokenizer.encode(bodies)], pa.int64())
+
     spark, folder = docs.sparkSession, f"{cache_dir}/version={tokenizer.version}"
     body = utf8(normalise(F.col("text")) if normalise else "text")
     content = docs.select("doc_id", body.alias("body")).withColumn("digest", F.unhex(F.sha2("body", 256)))
@@ -35,7 +41,6 @@ def count_tokens(
         hits = scratch.keep(stored.join(rows.select("digest").distinct(), "digest", "left_semi").distinct())
         # Copies collapse in each task before the shuffle, so a text that fills the corpus travels once per task.
         misses = content.join(hits, "digest", "left_anti").select("digest", "body").distinct()
-        count = per_row(lambda text: len(tokenizer.encode(text)) // ID_BYTES, "long")
         fresh = scratch.keep(misses.select("digest", count("body").alias("n_tokens")))
         if not fresh.isEmpty():
             fresh.write.mode("append").parquet(folder)

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -43,9 +44,9 @@ def encode():
 
 
 @settings(max_examples=2000, deadline=None)
-@given(text=st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join))
-def test_remembering_words_changes_no_id(tokenizer, encode, text):
-    assert tokenizer.encode(text.encode()) == pack_ids(encode(text))
+@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), max_size=4))
+def test_remembering_words_changes_no_id(tokenizer, encode, texts):
+    assert list(tokenizer.encode(pa.array(texts, pa.binary()))) == [pack_ids(encode(text)) for text in texts]
 
 
 @pytest.mark.parametrize("file", [queries.TOKENIZER_FILE, "word_bpe_49k.json", "piece_bpe_32k.model"])
@@ -60,10 +61,10 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     calls, cache = tmp_path / "calls", tmp_path / "cache"
 
     class Logging(Tokenizer):
-        def encode(self, body):
+        def encode(self, bodies):
             with calls.open("ab") as log:
-                log.write(body + b"\n")
-            return super().encode(body)
+                log.write(b"".join(body + b"\n" for body in bodies.to_pylist()))
+            return super().encode(bodies)
 
     def run(texts, file=queries.TOKENIZER_FILE, **options):
         calls.write_text("")
