@@ -55,17 +55,21 @@ def with_results(docs: DataFrame, results: DataFrame, columns: Callable[[Column]
     return docs.join(records, "doc_id", "left").withColumns(columns(F.col(name))).drop(name)
 
 
-def map_shards(frame: DataFrame, work: Callable[[pa.Table], Columns], schema: str, shard_rows: int) -> DataFrame:
+def map_shards(
+    frame: DataFrame, work: Callable[[pa.Table], Iterable[Columns]], schema: str, shard_rows: int
+) -> DataFrame:
     """Shuffle rows by their integer ``key`` and apply ``work`` to shards: whole keys, about ``shard_rows`` rows.
 
-    A task holds one shard at a time however large its partition is, and tiny groups share one call.
+    A task holds one shard at a time however large its partition is, and tiny groups share one call. Columns that
+    a result lacks are null.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches, shard_rows):
-            if (found := pa.RecordBatch.from_pydict(work(shard), arrow_schema)).num_rows:
-                yield found
+        for columns in (columns for shard in _shards(batches, shard_rows) for columns in work(shard)):
+            if n_rows := max(map(len, columns.values())):
+                nulls = {field.name: pa.nulls(n_rows, field.type) for field in arrow_schema}
+                yield pa.RecordBatch.from_pydict(nulls | columns, arrow_schema)
 
     return frame.repartition("key").sortWithinPartitions("key").mapInArrow(run, schema)
 

@@ -14,8 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from isohyet.llm.frames import Columns, map_shards, per_row, utf8, with_fields, with_results
-from isohyet.llm.stretches import KEY_ROWS, Windows, Words, candidate_stretches, spans_by_document
+from isohyet.llm.frames import Columns, per_row, utf8, with_fields, with_results
+from isohyet.llm.stretches import KEY_ROWS, Windows, Words, search_stretches, spans_by_document
 from isohyet.llm.text import cut_out, places_in_groups, run_starts
 from isohyet.sources.workspace import Scratch
 
@@ -55,9 +55,8 @@ def remove_repeated_phrases(docs: DataFrame, width: int = PHRASE_WORDS, key_rows
 
 
 def _occurrences(docs: DataFrame, width: int, key_rows: int, scratch: Scratch) -> DataFrame:
-    stretches = candidate_stretches(docs, Windows(Words, width, within_documents=False), scratch, key_rows)
-    schema = "doc_id long, start long, stop long, is_repeat boolean"
-    return map_shards(stretches, partial(_search_shard, width=width), schema, _SHARD_STRETCHES)
+    windows = Windows(Words, width, within_documents=False)
+    return search_stretches(docs, windows, partial(_search_shard, width=width), _SHARD_STRETCHES, scratch, key_rows)
 
 
 def _search_shard(shard: pa.Table, width: int) -> Columns:

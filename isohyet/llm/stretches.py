@@ -8,15 +8,17 @@ work and never changes a result.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.llm.frames import named_texts
+from isohyet.llm.frames import Columns, map_shards, named_texts
 from isohyet.llm.text import hash_words, merge_spans, run_starts, window_hashes, window_minima
 from isohyet.sources.tasks import Record, map_records
 from isohyet.sources.workspace import Scratch
@@ -28,7 +30,12 @@ _MAX_STRETCH_WINDOWS = 256
 _BLOCK_WINDOWS = 1 << 15
 _RECORD_STRETCHES = 1 << 14
 _PLACE_BITS = np.uint64(0xFFFFFF)
-_STRETCH_LISTS = "doc_id long, last_doc long, key array<long>, start array<long>, body array<binary>"
+# A salted round leaves one in 256 of a text's copies, so this many bring any number of them down to one key's worth.
+_SALTED_ROUNDS = 5
+_SPANS = "doc_id long, start long, stop long, is_repeat boolean"
+
+# Finds the spans in a shard of stretches.
+Search = Callable[[pa.Table], Columns]
 
 
 class Bytes:
@@ -71,13 +78,37 @@ class Windows:
         return sorted({math.ceil(self.width / 3), math.ceil(self.width * 7 / 8), self.width})
 
 
-def candidate_stretches(docs: DataFrame, windows: Windows, scratch: Scratch, key_rows: int = KEY_ROWS) -> DataFrame:
-    """The stretches that may hold a repeated window: ``key``, ``doc_id``, ``start`` in units, and the text, ``body``.
+def search_stretches(
+    docs: DataFrame, windows: Windows, search: Search, shard_rows: int, scratch: Scratch, key_rows: int = KEY_ROWS
+) -> DataFrame:
+    """Apply ``search`` to shards of all stretches that may hold a repeated window, and gather the spans it finds.
+
+    A stretch has a ``key``, its ``doc_id`` and ``start`` in units, its text, ``body``, and the ``first_doc`` and
+    ``last_doc`` known to hold that body, by default its own. Its shard tells whether an earlier document or place
+    has one of its windows and, if none does, whether a later document has. A span has ``doc_id``, ``start``,
+    ``stop`` and ``is_repeat``.
 
-    ``first_doc`` and ``last_doc`` are documents already known to hold the same body, by default its own. For any
-    window, the rows under its key tell whether an earlier or a later document has it too, and which occurrence
-    is the first. No key has many more than ``key_rows`` rows, unless they are of one document.
+    A key with more than ``key_rows`` stretches is salted by body and document. Its later copies are searched where
+    they land, and the rest are keyed anew by a longer anchor for another round. Only rows of one document can
+    crowd a key in the end.
     """
+    stretches, found = _shared_stretches(docs, windows, scratch), []
+    for anchor in [*windows.anchors[1:], *[windows.width] * _SALTED_ROUNDS][:_SALTED_ROUNDS]:
+        counts = stretches.groupBy("key").count().where(F.col("count") > key_rows)
+        crowded = scratch.keep(counts.select("key", F.ceil(F.col("count") * 8 / key_rows).alias("n_salts")))
+        if crowded.isEmpty():
+            break
+        salted = F.when(F.isnotnull("n_salts"), F.xxhash64("body", F.pmod(F.xxhash64("doc_id"), "n_salts")))
+        marked = stretches.join(crowded, "key", "left").withColumn("key", salted.otherwise(F.col("key")))
+        work = partial(_search_or_defer, search=search, windows=windows, anchor=anchor)
+        results = scratch.keep(map_shards(marked, work, f"{_SPANS}, key long, last_doc long, body binary", shard_rows))
+        found.append(results.where("key IS NULL").drop("key", "last_doc", "body"))
+        stretches = results.where("key IS NOT NULL").selectExpr("* EXCEPT (stop, is_repeat)", "doc_id AS first_doc")
+    found.append(map_shards(stretches, lambda shard: [search(shard)], _SPANS, shard_rows))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _shared_stretches(docs: DataFrame, windows: Windows, scratch: Scratch) -> DataFrame:
     texts = named_texts(docs)
 
     def list_keys(doc: Record) -> list[Record]:
@@ -106,11 +137,12 @@ def candidate_stretches(docs: DataFrame, windows: Windows, scratch: Scratch, key
         if windows.within_documents:
             shared |= counts > 1
         for lists in _cut(units, windows.width, bounds, keys, shared[ranks]):
-            yield {"doc_id": doc["doc_id"], "last_doc": doc["doc_id"], **lists}
+            yield {"doc_id": doc["doc_id"], **lists}
 
     marked = texts.join(scratch.keep(lone), "doc_id", "left")
-    stretches = _flatten(scratch.keep(map_records(marked, cut_shared, _STRETCH_LISTS)))
-    return _split_crowded_keys(stretches, windows, scratch, key_rows)
+    lists = map_records(marked, cut_shared, "doc_id long, key array<long>, start array<long>, body array<binary>")
+    holders = "doc_id AS first_doc", "doc_id AS last_doc"
+    return scratch.keep(lists).selectExpr("doc_id", *holders, "inline(arrays_zip(key, start, body))")
 
 
 def _minimizers(codes: np.ndarray, width: int, anchor: int) -> tuple[np.ndarray, np.ndarray]:
@@ -139,41 +171,34 @@ def _cut(units: Bytes | Words, width: int, bounds: np.ndarray, keys: np.ndarray,
         yield {"key": keys[some], "start": bounds[some], "body": list(bodies)}
 
 
-def _flatten(lists: DataFrame) -> DataFrame:
-    return lists.selectExpr("doc_id", "doc_id AS first_doc", "last_doc", "inline(arrays_zip(key, start, body))")
-
-
-def _split_crowded_keys(stretches: DataFrame, windows: Windows, scratch: Scratch, key_rows: int) -> DataFrame:
-    """Salt the later copies under a crowded key, and key its distinct bodies anew by ever longer anchors."""
-    settled = []
-    for anchor in [*windows.anchors[1:], None]:
-        crowded = scratch.keep(stretches.groupBy("key").count().where(F.col("count") > key_rows).select("key"))
-        if crowded.isEmpty():
-            break
-        settled.append(stretches.join(crowded, "key", "left_anti"))
-        busy = stretches.join(crowded, "key", "left_semi")
-        holders = busy.groupBy("body").agg(
-            F.min("doc_id").alias("first_doc"),
-            F.max("last_doc").alias("last_doc"),
-            F.ceil(F.count("*") * 8 / key_rows).alias("n_salts"),
-        )
-        busy = scratch.keep(busy.drop("first_doc", "last_doc").join(scratch.keep(holders), "body"))
-        salted = F.xxhash64("body", F.pmod(F.xxhash64("doc_id", "start"), "n_salts"))
-        settled.append(busy.where("doc_id > first_doc").withColumn("key", salted).drop("n_salts"))
-        stretches = busy.where("doc_id = first_doc").drop("n_salts").distinct()
-        if anchor:
-            stretches = _flatten(scratch.keep(_rekey(stretches, windows, anchor)))
-    return reduce(lambda rows, more: rows.unionByName(more), settled, stretches)
-
-
-def _rekey(stretches: DataFrame, windows: Windows, anchor: int) -> DataFrame:
-    def cut_again(stretch: Record) -> Iterator[Record]:
-        units = windows.units(stretch["body"])
-        bounds, keys = _minimizers(units.codes, windows.width, anchor)
-        for lists in _cut(units, windows.width, bounds, keys, np.ones(len(keys), bool)):
-            yield {**stretch, **lists, "start": lists["start"] + stretch["start"]}
-
-    return map_records(stretches, cut_again, _STRETCH_LISTS)
+def _search_or_defer(shard: pa.Table, search: Search, windows: Windows, anchor: int) -> Iterator[Columns]:
+    """Search the shard, except for the first holder of each salted body, which is cut anew by a longer anchor."""
+    is_salted = pc.is_valid(shard["n_salts"])
+    if len(salted := shard.filter(is_salted)):
+        ends = [("doc_id", "min"), ("last_doc", "max")]
+        holders = salted.group_by("body", use_threads=False).aggregate(ends)
+        holders = holders.take(pc.index_in(salted["body"], holders["body"]))
+        known = {"first_doc": holders["doc_id_min"], "last_doc": holders["last_doc_max"]}
+        salted = pa.table(dict(zip(salted.column_names, salted.columns)) | known, salted.schema)
+        is_first = pc.equal(salted["doc_id"], salted["first_doc"])
+        yield _cut_anew(salted.filter(is_first), windows, anchor)
+        shard = pa.concat_tables([shard.filter(pc.invert(is_salted)), salted.filter(pc.invert(is_first))])
+    if len(shard):
+        yield search(shard)
+
+
+def _cut_anew(stretches: pa.Table, windows: Windows, anchor: int) -> Columns:
+    parents, keys, starts, bodies = [], [], [], []
+    for row, (start, body) in enumerate(zip(stretches["start"].to_pylist(), stretches["body"].to_pylist())):
+        units = windows.units(body)
+        bounds, minimizers = _minimizers(units.codes, windows.width, anchor)
+        for lists in _cut(units, windows.width, bounds, minimizers, np.ones(len(minimizers), bool)):
+            parents += [row] * len(lists["key"])
+            keys.append(lists["key"])
+            starts.append(lists["start"] + start)
+            bodies += lists["body"]
+    inherited = {name: stretches[name].to_numpy()[parents] for name in ("doc_id", "last_doc")}
+    return {**inherited, "key": np.concatenate(keys), "start": np.concatenate(starts), "body": bodies}
 
 
 def spans_by_document(found: DataFrame) -> DataFrame:

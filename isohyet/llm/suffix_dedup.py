@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.llm.frames import Columns, map_shards, per_row, utf8, with_results
-from isohyet.llm.stretches import KEY_ROWS, Bytes, Windows, candidate_stretches, spans_by_document
+from isohyet.llm.frames import Columns, per_row, utf8, with_results
+from isohyet.llm.stretches import KEY_ROWS, Bytes, Windows, search_stretches, spans_by_document
 from isohyet.llm.suffix_array import SuffixArray
 from isohyet.llm.text import cut_out, merge_spans, places_in_groups
 from isohyet.sources.workspace import Scratch
@@ -31,18 +31,15 @@ def remove_repeated_bytes(docs: DataFrame, width: int = MIN_REPEAT_BYTES, key_ro
     binary, since a run may end inside a character. Rows of one id do not repeat each other, and nothing is removed
     from a row without an id. A null text has no bytes.
     """
+    windows, search = Windows(Bytes, width, within_documents=True), partial(_search_shard, width=width)
     with Scratch(docs.sparkSession) as scratch:
-        stretches = candidate_stretches(docs, Windows(Bytes, width, within_documents=True), scratch, key_rows)
-        search = partial(_search_shard, width=width)
-        repeats = map_shards(stretches.drop("last_doc"), search, "doc_id long, start long, stop long", _SHARD_STRETCHES)
+        repeats = search_stretches(docs, windows, search, _SHARD_STRETCHES, scratch, key_rows)
         spans = Scratch(docs.sparkSession).keep(spans_by_document(repeats))
 
     def outcome(found: Column) -> dict[str, Column]:
         starts, stops = (F.coalesce(ends, F.array().cast("array<long>")) for ends in (found.starts, found.stops))
-        return {
-            "kept": per_row(cut_out, "binary")(utf8(), starts, stops),
-            "removed": F.zip_with(starts, stops, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop"))),
-        }
+        removed = F.arrays_zip(starts.alias("start"), stops.alias("stop"))
+        return {"kept": per_row(cut_out, "binary")(utf8(), starts, stops), "removed": removed}
 
     return with_results(docs, spans, outcome)
 
