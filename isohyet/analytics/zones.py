@@ -1,21 +1,23 @@
 """Climate zones: k-means on each cell's yearly rainfall cycle.
 
 Spark ML's k-means draws its starting centres by partition, so its zones change with the layout of the
-data. Zones feed prices and must be reproducible, so here the start depends on the profiles alone: it is
-found on a small sample chosen by hash, and then refined on all profiles, one aggregation per step.
+data. Zones feed prices and must be reproducible, so here every draw comes from a hash of the profile. All
+profiles take part in every draw and every step, and only centres reach the driver.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.analytics.cells import PLACE
+from isohyet.sources.workspace import Scratch
 
 MONTHS = 12
-SEED_SAMPLE = 1000
-SEED_STARTS = 20
-MAX_STEPS = 100
-TOLERANCE = 1e-3
+# Each starting centre is the best of this many draws.
+SEED_DRAWS = 12
+# The zones have settled when at most this share of the cells changes zone in a step.
+SETTLED_SHARE = 1e-3
+MAX_STEPS = 500
 
 
 def yearly_profiles(rain: DataFrame) -> DataFrame:
@@ -29,75 +31,79 @@ def yearly_profiles(rain: DataFrame) -> DataFrame:
     return profiles.where(f"size(array_compact(profile)) = {MONTHS}")
 
 
-def learn_zones(profiles: DataFrame, n_zones: int = 4) -> tuple[DataFrame, DataFrame]:
+def learn_zones(profiles: DataFrame, n_zones: int = 4, max_steps: int = MAX_STEPS) -> tuple[DataFrame, DataFrame]:
     """The profiles with their ``zone_no`` and ``distance`` from the zone's mean, and those mean profiles.
 
-    There are fewer zones only if there are fewer distinct profiles. ``profiles`` is read once per step.
+    There are fewer zones only if there are fewer distinct profiles. Raises ``RuntimeError`` if the zones have not
+    settled after ``max_steps``.
     """
-    sample = profiles.select("profile").distinct().orderBy(F.xxhash64("profile"), "profile").limit(SEED_SAMPLE)
-    points = np.array([row.profile for row in sample.collect()])
-    if not len(points):
-        nothing = profiles.selectExpr("*", "0 AS zone_no", "0D AS distance")
-        return nothing, _mean_profiles(nothing)
-
-    centres = _seed(points, min(n_zones, len(points)))
-    for _ in range(MAX_STEPS):
-        assigned = _assign(profiles, centres)
-        means = _zone_means(assigned, len(centres))
-        if np.abs(means - centres).max() <= TOLERANCE * points.std():
-            break
-        centres = means
-    distance = f"sqrt({_squared_distances(means)}[zone_no]) AS distance"
-    return assigned.selectExpr(*profiles.columns, "zone_no", distance), _mean_profiles(assigned)
-
+    with Scratch(profiles.sparkSession) as scratch:
+        points = scratch.keep(profiles.groupBy("profile").agg(F.count("*").alias("n_cells")))
+        if points.isEmpty():
+            nothing = profiles.selectExpr("*", "0 AS zone_no", "0D AS distance")
+            return nothing, nothing.select("zone_no", "profile")
+        centres, means = _settle(points, _seed(points, n_zones), max_steps)
 
-def _squared_distances(centres: np.ndarray) -> str:
-    sums = (
-        " + ".join(f"pow(get(profile, {month}) - ({mean!r}D), 2)" for month, mean in enumerate(centre))
-        for centre in centres.tolist()
-    )
-    return f"array({', '.join(sums)})"
+    zoned = profiles.withColumn("zone_no", _nearest(centres))
+    listed = profiles.sparkSession.range(1).select(F.posexplode(_constant(means)).alias("zone_no", "profile"))
+    return zoned.withColumn("distance", F.sqrt(_squared_distances(means)[F.col("zone_no")])), listed
 
 
-def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    return profiles.selectExpr(
-        "*", f"{_squared_distances(centres)} AS gaps", "int(array_position(gaps, array_min(gaps))) - 1 AS zone_no"
-    )
+def _constant(centres: np.ndarray) -> Column:
+    rows = (f"array({', '.join(f'{mean!r}D' for mean in centre)})" for centre in centres.tolist())
+    return F.expr(f"array({', '.join(rows)})")
 
 
-def _mean_profiles(assigned: DataFrame) -> DataFrame:
-    means = ", ".join(f"avg(profile[{month}])" for month in range(MONTHS))
-    return assigned.groupBy("zone_no").agg(F.expr(f"array({means}) AS profile"))
+def _squared_distances(centres: np.ndarray) -> Column:
+    def from_profile(centre: Column) -> Column:
+        gaps = F.zip_with("profile", centre, lambda own, mean: own - mean)
+        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
+    return F.transform(_constant(centres), from_profile)
 
-def _zone_means(assigned: DataFrame, n_zones: int) -> np.ndarray:
-    """Each zone's mean profile. A zone that has lost all its cells starts again at a profile that fits worst."""
-    means = dict(_mean_profiles(assigned).collect())
-    empty = [zone for zone in range(n_zones) if zone not in means]
-    if empty:
-        worst = assigned.selectExpr("-array_min(gaps) AS fit", "profile").distinct().orderBy("fit", "profile")
-        means.update(zip(empty, (row.profile for row in worst.take(len(empty)))))
-    return np.array([means[zone] for zone in range(n_zones)])
 
+def _nearest(centres: np.ndarray) -> Column:
+    return F.array_min(F.transform(_squared_distances(centres), lambda gap, zone: F.struct(gap, zone.alias("no")))).no
 
-def _seed(points: np.ndarray, n_zones: int) -> np.ndarray:
-    """The best of several k-means++ starts on the sample, driest zone first."""
-    random = np.random.default_rng(0)
 
-    def gaps(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def one_start() -> np.ndarray:
-        centres = points[[random.integers(len(points))]]
-        while len(centres) < n_zones:
-            weights = gaps(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(points, p=weights / weights.sum())])
-        zones = None
-        while not np.array_equal(zones, zones := gaps(centres).argmin(axis=1)):
-            centres = np.array(
-                [points[zones == zone].mean(axis=0) if zone in zones else centres[zone] for zone in range(n_zones)]
-            )
-        return centres
-
-    best = min((one_start() for _ in range(SEED_STARTS)), key=lambda centres: gaps(centres).min(axis=1).sum())
-    return best[np.argsort(best.sum(axis=1), kind="stable")]
+def _seed(points: DataFrame, n_zones: int) -> np.ndarray:
+    """Greedy k-means++, driest zone first: draw by squared distance from the centres so far, and keep the best draw."""
+    centres = np.empty((0, MONTHS))
+    while len(centres) < n_zones:
+        gap = F.array_min(_squared_distances(centres)) if len(centres) else F.lit(None).cast("double")
+        open_points = points.withColumn("gap", gap).where("gap IS NULL OR gap > 0")
+        draws = open_points.agg(*(_draw(len(centres), number) for number in range(SEED_DRAWS))).first()
+        if draws[0] is None:
+            break
+        candidates = np.unique(draws, axis=0)
+        costs = (F.expr(f"sum(n_cells * least(gap, gaps[{number}]))") for number in range(len(candidates)))
+        totals = open_points.withColumn("gaps", _squared_distances(candidates)).agg(*costs).first()
+        # Single precision hides the order in which partitions were added up.
+        centres = np.vstack([centres, candidates[np.argmin(np.float32(totals))]])
+    return centres[np.argsort(centres.sum(axis=1), kind="stable")]
+
+
+def _draw(centre_no: int, draw_no: int) -> Column:
+    """An aggregate that picks a profile in proportion to its weight: the first of their exponential clocks to ring."""
+    uniform = f"(shiftrightunsigned(xxhash64(profile, {centre_no}, {draw_no}), 12) + 0.5D) / pow(2, 52)"
+    return F.min_by("profile", F.expr(f"-ln({uniform}) / (n_cells * coalesce(gap, 1))"))
+
+
+def _settle(points: DataFrame, centres: np.ndarray, max_steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's steps, one aggregation each. Returns the centres that give the settled zones, and those zones' means."""
+    before = None
+    mean = F.array(*(F.expr(f"sum(n_cells * profile[{month}]) / sum(n_cells)") for month in range(MONTHS)))
+    for _ in range(max_steps):
+        has_moved = F.lit(True) if before is None else _nearest(before) != F.col("zone_no")
+        assigned = points.withColumn("zone_no", _nearest(centres)).withColumn("moved", has_moved)
+        tallies = F.sum("n_cells").alias("n_cells"), F.expr("sum(n_cells * int(moved)) AS n_moved")
+        zones = assigned.groupBy("zone_no").agg(mean.alias("profile"), *tallies).collect()
+        means = {zone.zone_no: zone.profile for zone in zones}
+        # A zone that has lost all its cells starts again at a profile that fits worst.
+        if empty := [zone for zone in range(len(centres)) if zone not in means]:
+            worst = points.orderBy(F.array_min(_squared_distances(centres)).desc(), "profile").take(len(empty))
+            means.update(zip(empty, (point.profile for point in worst)))
+        before, centres = centres, np.array([means[zone] for zone in range(len(centres))])
+        if not empty and sum(zone.n_moved for zone in zones) <= SETTLED_SHARE * sum(zone.n_cells for zone in zones):
+            return before, centres
+    raise RuntimeError(f"the zones have not settled after {max_steps} steps")
