@@ -14,9 +14,6 @@ from isohyet.schemas import CUBE, SERIES, VARIABLE
 
 COVERAGE = ["first_written", "last_written", "n_days", "n_gaps", "status"]
 
-# A dataset with more scenes than this is described by several documents of about this many scenes each.
-SCENES_PER_DOCUMENT = 2000
-
 
 def _series_with_data(ledgers: DataFrame, datasets: DataFrame, scenes: DataFrame) -> DataFrame:
     written = ledgers.where("size(written_days) > 0").join(configured_variables(datasets), VARIABLE)
@@ -55,24 +52,18 @@ def series_catalog(
     )
 
 
-def nested_catalog(
-    catalog: DataFrame, datasets: DataFrame, scenes_per_document: int = SCENES_PER_DOCUMENT
-) -> DataFrame:
-    """The series catalog as documents nested by dataset, scene and variable, each with its dataset's settings."""
+def nested_catalog(catalog: DataFrame, datasets: DataFrame) -> DataFrame:
+    """The series catalog nested by dataset, scene and variable: one record per cube, at any size.
+
+    A record has its dataset's settings and one ``scene`` with its ``variables``; null for a dataset without data.
+    """
     per_scene = catalog.groupBy(*CUBE, "resolution_deg", "bbox", "location").agg(
         F.expr(
             f"map_from_entries(sort_array(collect_list(struct(var_name, struct({', '.join(COVERAGE)}))))) AS variables"
         )
     )
-    pages = per_scene.groupBy("dataset_id").agg(F.expr(f"ceil(count(*) / {scenes_per_document}) AS n_pages"))
-    paged = per_scene.join(pages, "dataset_id").selectExpr("*", "pmod(xxhash64(scene), n_pages) + 1 AS page")
-    entry = "struct(scene, struct(bbox, location, variables))"
-    by_name = "(a, b) -> IF(a.scene < b.scene, -1, int(a.scene > b.scene))"
-    documents = paged.groupBy("dataset_id", "resolution_deg", "page", "n_pages").agg(
-        F.expr(
-            f"map_from_entries(array_sort(collect_list({entry}), {by_name})) AS scenes"
-        )
-    )
+    scene = "struct(scene AS name, bbox, location, resolution_deg, variables) AS scene"
+    documents = per_scene.selectExpr("dataset_id", scene)
     settings = datasets.selectExpr(
         "dataset_id",
         "edition",
@@ -81,7 +72,7 @@ def nested_catalog(
         "struct(start_date, end_date) AS configured_range",
         "map_from_arrays(vars.var_name, vars.units) AS units",
     )
-    return settings.join(documents, "dataset_id", "left").fillna(1, ["page", "n_pages"])
+    return settings.join(documents, "dataset_id", "left")
 
 
 def variable_rollup(
