@@ -45,7 +45,7 @@ def score_months(months: DataFrame, pools: DataFrame) -> DataFrame:
     def score(dry_share: pd.Series, shape: pd.Series, scaled: pd.Series) -> pd.DataFrame:
         chance = dry_share + (1 - dry_share) * gamma_cdf(shape.to_numpy(), scaled.to_numpy())
         probability = chance.clip(*PROBABILITY_LIMITS)
-        return pd.DataFrame({"probability": probability, "drought_score": probability.map(NormalDist().inv_cdf)})
+        return pd.DataFrame({"probability": probability, "drought_score": normal_quantile(probability.to_numpy())})
 
     pooled = months.withColumn("month_no", F.month("month_start")).join(pools, ["scene", "month_no"])
     scored = pooled.withColumn("scored", score("dry_share", "shape", F.expr("month_mean / scale")))
@@ -60,7 +60,8 @@ def gamma_cdf(shape: np.ndarray, x: np.ndarray) -> np.ndarray:
     a = shape[by_series]
     # This far above the mean the result is 1 to machine precision.
     z = np.minimum(x[by_series], a + 10 * np.sqrt(a) + 40)
-    term = np.exp(a * np.log(z) - z - np.array([math.lgamma(value + 1) for value in a]))
+    pool_shapes, pools = np.unique(a, return_inverse=True)
+    term = np.exp(a * np.log(z) - z - np.array([math.lgamma(value + 1) for value in pool_shapes])[pools])
     total, unfinished, n = term.copy(), np.arange(len(a)), 0
     while unfinished.size:
         n += 1
@@ -71,5 +72,18 @@ def gamma_cdf(shape: np.ndarray, x: np.ndarray) -> np.ndarray:
 
     variance = 1 / (9 * shape[approximated])
     standardized = (np.cbrt(x[approximated] / shape[approximated]) - 1 + variance) / np.sqrt(variance)
-    result[approximated] = [NormalDist().cdf(value) for value in standardized]
+    if len(standardized):
+        # Half the square of a standard normal variable is gamma-distributed with shape 1/2.
+        within = gamma_cdf(np.full(len(standardized), 0.5), standardized**2 / 2)
+        result[approximated] = (1 + np.sign(standardized) * within) / 2
     return result
+
+
+def normal_quantile(probability: np.ndarray) -> np.ndarray:
+    """The standard normal scores of probabilities within the limits, by a Taylor step from the nearest node."""
+    nodes = np.linspace(-3.2, 3.2, 2049)
+    chances = np.array([NormalDist().cdf(node) for node in nodes])
+    nearest = np.searchsorted((chances[:-1] + chances[1:]) / 2, probability)
+    z = nodes[nearest]
+    step = (probability - chances[nearest]) * math.sqrt(math.tau) * np.exp(z**2 / 2)
+    return z + step + z * step**2 / 2 + (1 + 2 * z**2) * step**3 / 6

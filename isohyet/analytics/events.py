@@ -45,7 +45,11 @@ def trace_events(
     block_slots: int = 1 << 18,
 ) -> DataFrame:
     """One row per event: a largest set of heavy slots linked along the axes or from one day to the next."""
-    block_days = f"greatest({block_slots} DIV (least(size(lats), {block_side}) * least(size(lons), {block_side})), 1)"
+    block_days = f"""
+        IF(greatest(size(lats), size(lons)) >= {ROW},
+           raise_error(concat('the cube of ', scene, ' has an axis of {ROW} or more cells')),
+           greatest({block_slots} DIV (least(size(lats), {block_side}) * least(size(lons), {block_side})), 1))
+    """
     heavy = with_positions(rain.where(F.col("val") >= heavy_mm), grids).join(
         grids.selectExpr(*CUBE, f"{block_days} AS block_days"), CUBE
     )
