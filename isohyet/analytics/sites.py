@@ -1,8 +1,8 @@
 """Histories and parametric triggers at points.
 
-A site reads the cell nearest to it, along each axis separately. The store is first cut down to the cells
-that some site reads, without being shuffled. Sites are salted, so the many that may share one cell are
-spread over many tasks, each with its own copy of that cell's history.
+A site reads the cell nearest to it, along each axis separately. The scan skips the parts of the store that
+no site is near, and the rest is cut down to the sites' cells without being shuffled. Sites are salted, so the many
+that may share one cell are spread over many tasks, each with its own copy of that cell's history.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,16 +13,17 @@ from isohyet.functions.days import day_range
 from isohyet.functions.geo import EDGE_TOLERANCE, Box, nearest_on_axis
 from isohyet.functions.values import has_data, mask_nodata
 from isohyet.operators import daily
+from isohyet.operators.cubes import cells_near
 from isohyet.operators.layout import broadcast_if_few, spread
-from isohyet.operators.rasters import IS_SOUND, raster_extent, with_sentinel
+from isohyet.operators.rasters import IS_SOUND, cut_blocks, window_extent, with_sentinel
 from isohyet.operators.settings import configured_variables, scene_boxes
 from isohyet.operators.spatial import cells_in_boxes, sheets_near_boxes
 from isohyet.schemas import CELL, CUBE, MIRROR_FIELD, SERIES, VARIABLE, VARIABLE_DAY
 
 SALTS = 256
 
-# Up to this many sites, their cells become constant filters, with which the scan skips all other blocks.
-FEW_SITES = 10
+# Sheets meet the sites in blocks of at most this many pixels a side, so a global one is shared out over many tasks.
+ALERT_BLOCK_PIXELS = 128
 
 # Whole numbers stand for the coordinates, so that one shuffle serves every later step.
 _SALTED_CELL = ["salt", "cell_no", *SERIES]
@@ -37,12 +38,10 @@ def snap_to_axes(sites: DataFrame) -> DataFrame:
     return snapped.selectExpr("* EXCEPT (lats, lons)", cell_no, f"pmod(hash(site_id), {SALTS}) AS salt")
 
 
-def _values_read_by(located: DataFrame, cells: DataFrame, n_sites: int) -> DataFrame:
+def _values_read_by(located: DataFrame, cells: DataFrame) -> DataFrame:
     """The values of each salted cell, over the days that any of its sites asks for."""
     keys = [*SERIES, *CELL]
-    if n_sites <= FEW_SITES:
-        for name, values in located.agg(*(F.collect_set(key).alias(key) for key in keys)).first().asDict().items():
-            cells = cells.where(F.col(name).isin(values))
+    cells, n_sites = cells_near(cells, located)
     periods = located.groupBy(*_SALTED_CELL, *CELL).agg(
         *exprs(
             "IF(count(first_day) = count(*), min(first_day), NULL) AS first_day",
@@ -56,7 +55,7 @@ def _values_read_by(located: DataFrame, cells: DataFrame, n_sites: int) -> DataF
 def point_series(sites: DataFrame, grids: DataFrame, cells: DataFrame) -> DataFrame:
     """Each site's value on every day of its period that lies on its cube's time axis; null where there is none."""
     located = snap_to_axes(sites.join(grids, CUBE).where("array_contains(var_names, var_name)"))
-    histories = _values_read_by(located, cells, sites.count()).groupBy(*_SALTED_CELL).agg(
+    histories = _values_read_by(located, cells).groupBy(*_SALTED_CELL).agg(
         F.expr("collect_list(struct(obs_date, val)) AS history")
     )
     periods = located.selectExpr("*", "greatest(first_day, axis_start) AS start", "least(final_day, axis_end) AS stop")
@@ -78,7 +77,7 @@ def _with_threshold(sites: DataFrame, grids: DataFrame) -> DataFrame:
 def evaluate_triggers(sites: DataFrame, grids: DataFrame, cells: DataFrame) -> DataFrame:
     """Per site, over its period: how often and by how much its threshold was exceeded, and the peak."""
     located = _with_threshold(sites, grids)
-    days = _values_read_by(located, cells, sites.count()).join(located, _SALTED_CELL).where(_IN_PERIOD)
+    days = _values_read_by(located, cells).join(located, _SALTED_CELL).where(_IN_PERIOD)
     figures = days.groupBy("site_id").agg(
         *exprs(
             "count(*) AS n_days",
@@ -97,11 +96,7 @@ def trigger_history(sites: DataFrame, grids: DataFrame, cells: DataFrame) -> Dat
     located = _with_threshold(sites.withColumns(dict.fromkeys(["first_day", "final_day"], F.expr("date(NULL)"))), grids)
     by_day = Window.partitionBy(*_SALTED_CELL).orderBy("obs_date")
     day_before = F.when(F.lag("obs_date").over(by_day) == F.date_sub("obs_date", 1), F.lag("val").over(by_day))
-    days = (
-        _values_read_by(located, cells, sites.count())
-        .withColumn("day_before", day_before)
-        .join(located, _SALTED_CELL)
-    )
+    days = _values_read_by(located, cells).withColumn("day_before", day_before).join(located, _SALTED_CELL)
     years = days.groupBy("site_id", F.expr("year(obs_date) AS obs_year")).agg(
         *exprs(
             "count(*) AS n_days",
@@ -137,17 +132,20 @@ def totals_from_hourly(sites: DataFrame, datasets: DataFrame, scenes: DataFrame,
 
 
 def threshold_alerts(rasters: DataFrame, datasets: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each site and sound raster whose pixel there is above the threshold. A pixel owns its south and west edges."""
+    """Each site and row of a sound raster whose pixel there is above the threshold.
+
+    A pixel owns its south and west edges.
+    """
     watching = sites.dropna(subset=[*CELL, "threshold"]).drop("scene")
-    sheets = with_sentinel(rasters.where(IS_SOUND), datasets).dropDuplicates(["raster_id"])
-    near = sheets_near_boxes(sheets, raster_extent(), watching, Box.footprint(px_deg=1e-6), on=VARIABLE)
+    blocks = cut_blocks(with_sentinel(rasters.where(IS_SOUND), datasets), ALERT_BLOCK_PIXELS)
+    near = sheets_near_boxes(blocks, window_extent(), "raster_id", watching, Box.footprint(px_deg=1e-6), on=VARIABLE)
     placed = near.where(_IN_PERIOD).selectExpr(
         "*",
-        f"ceil((north - lat) / px_deg - {EDGE_TOLERANCE}) - 1 AS r",
-        f"floor((lon - west) / px_deg + {EDGE_TOLERANCE}) AS c",
+        f"ceil((north - lat) / px_deg - {EDGE_TOLERANCE}) - 1 - first_row AS r",
+        f"floor((lon - west) / px_deg + {EDGE_TOLERANCE}) - first_col AS c",
     )
     pixel = F.expr(
-        "IF(r BETWEEN 0 AND n_rows - 1 AND c BETWEEN 0 AND n_cols - 1, get(pixels, int(r * n_cols + c)), NULL)"
+        "IF(r BETWEEN 0 AND n_lats - 1 AND c BETWEEN 0 AND n_lons - 1, get(pixels, int(r * n_lons + c)), NULL)"
     )
     alerts = placed.withColumn("val", mask_nodata(pixel)).where("val > threshold")
     return alerts.select("site_id", "raster_id", *VARIABLE_DAY, "val")

@@ -3,30 +3,42 @@
 import json
 import sys
 from argparse import Namespace
-from dataclasses import fields
+from dataclasses import fields, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet import schemas
+from isohyet.analytics.boxes import zone_series
 from isohyet.analytics.sites import point_series
+from isohyet.cli.arguments import query_arguments
 from isohyet.functions import ColumnOrName
+from isohyet.functions.geo import Box
 from isohyet.jobs import feeds, routines
 from isohyet.jobs.cube_sync import CubeLoader
-from isohyet.jobs.forecast_files import decode_for_scenes
+from isohyet.jobs.forecast_files import decode_for_scenes, require_codes
 from isohyet.jobs.ingest import ingest
 from isohyet.jobs.summary import RunSummary
 from isohyet.jobs.tile_sync import sync_tiles
 from isohyet.operators import audit
-from isohyet.operators.cubes import describe_blocks
+from isohyet.operators.cubes import describe_blocks, time_slice
 from isohyet.operators.fetches import MESSAGE_LIMIT
-from isohyet.operators.settings import find_mistakes, for_each_setting
+from isohyet.operators.normalize import stack_days, standardize_cells
+from isohyet.operators.settings import all_variables, find_mistakes, for_each_setting
 from isohyet.plans import cubes as cube_plans
 from isohyet.plans import downloads
 from isohyet.plans import tiles as tile_plans
 from isohyet.plans.request_table import as_asked_variables
-from isohyet.plans.requests import RequestError, RunRequest, datasets_to_audit, narrow, select_scenes, select_variables
+from isohyet.plans.requests import (
+    RequestError,
+    RunRequest,
+    cut_to_request,
+    datasets_to_audit,
+    narrow,
+    select_scenes,
+    select_variables,
+)
 from isohyet.queries import find_query
 from isohyet.queries.audits import catalog_export, catalog_rollup
 from isohyet.queries.tiles import verify_tiles
@@ -34,11 +46,13 @@ from isohyet.schemas import SERIES
 from isohyet.sources.batches import BatchLog
 from isohyet.sources.cube_store import CubeStore
 from isohyet.sources.documents import export_ledgers, import_ledgers
-from isohyet.sources.download import as_fetch_log, download
+from isohyet.sources.download import WEB_WORKERS, as_fetch_log, download
 from isohyet.sources.objects import ObjectFolder
+from isohyet.sources.origins import Origin, RecordedOrigin
 from isohyet.sources.results import result_location, save_result
 from isohyet.sources.tables import Tables
 from isohyet.sources.tile_archive import TileArchive
+from isohyet.sources.workspace import Folder
 from isohyet.streaming.fetches import LedgerUpdates, SourceHealth
 from isohyet.streaming.hourly import DailyValues
 from isohyet.streaming.landing import read_landing
@@ -54,6 +68,15 @@ STREAM_INPUTS = {
     "health": schemas.GRANULE_FETCHES,
 }
 
+# Where daily and forecast files come from: the addresses in the settings, those listed in ``origin_files``, the bytes
+# recorded there, or nowhere, because ``day_rasters`` and ``forecast_fields`` hold all that was delivered.
+ORIGINS = {
+    "web": lambda tables, workers: Origin(workers=workers),
+    "listed": lambda tables, workers: Origin(tables.origin_files, workers),
+    "recorded": lambda tables, workers: RecordedOrigin.of(tables),
+    "tables": lambda tables, workers: None,
+}
+
 
 class Commands:
     """One public method per command. A method returns its exit code, or nothing on success."""
@@ -69,6 +92,8 @@ class Commands:
         read = self.spark.read.option("multiLine", True).option("mode", "FAILFAST").json
         self.tables.datasets = read(self.options.datasets_json, schemas.DATASETS)
         self.tables.scenes = read(self.options.scenes_json, schemas.SCENES)
+        if self.options.codes_json:
+            self.tables.grib_codes = read(self.options.codes_json, schemas.GRIB_CODES)
         mistakes = find_mistakes(self.tables.datasets, self.tables.scenes)
         if first_few := mistakes.orderBy("mistake").take(MESSAGE_LIMIT):
             raise RequestError("; ".join(row.mistake for row in first_few))
@@ -176,13 +201,19 @@ class Commands:
         return int(not outcomes.where("outcome = 'error'").isEmpty())
 
     def decode(self) -> int:
-        """Decode the downloaded monthly forecast files into a table for --table forecast_fields=PATH."""
-        files = downloads.forecast_files(*self._backlog_inputs())
-        decoded = decode_for_scenes(files, self._downloads, self.tables.datasets, self.tables.scenes, self.root)
-        save_result(decoded.rows, "forecast_fields", self.root)
+        """Decode the downloaded monthly forecast files into a table of forecast fields, if all can be read."""
+        datasets, *others = self._backlog_inputs()
+        codes = self.tables.grib_codes
+        require_codes(all_variables(datasets), codes)
+        files = downloads.forecast_files(datasets, *others)
+        decoded = decode_for_scenes(files, self._downloads, datasets, codes, self.tables.scenes, self.root)
+        # A load takes what this table lacks for missing at the source, so it must not leave out a failed file.
+        if not decoded.failures.isEmpty():
+            self._show("decode_failures", decoded.failures, "object_key")
+            return 1
+        save_result(decoded.rows.drop("object_key"), "forecast_fields", self.root)
         _print({"forecast_fields": result_location(self.spark, "forecast_fields", self.root)})
-        self._show("decode_failures", decoded.failures, "object_key")
-        return int(not decoded.failures.isEmpty())
+        return 0
 
     def ingest(self) -> int:
         """Write the files kept in the download log into the cubes."""
@@ -198,6 +229,20 @@ class Commands:
         self._show("quarantine", refused, "origin_id")
         return int(not refused.isEmpty())
 
+    def put(self) -> None:
+        """Write daily maps from other tools into one series of an existing cube, whatever their columns are named."""
+        series = self._one_series()
+        (nodata,) = narrow(self.tables.datasets, self.request).select("nodata").first()
+        bounds = self._scenes_to_run().select(*Box._fields).first()
+        maps = {
+            day: standardize_cells(self.spark.read.parquet(path), self.options.px_deg, bounds, nodata)
+            for day, path in self.options.maps
+        }
+        try:
+            self._store.upsert(stack_days(maps).withColumns(series))
+        except ValueError as error:
+            raise RequestError(str(error)) from error
+
     def rechunk(self) -> None:
         """Fold all loads into one table laid out for long point series, and compact the tile listing."""
         self._archive.compact()
@@ -209,25 +254,18 @@ class Commands:
         _print({"objects": self._archive.listing().count()})
 
     def series(self) -> None:
-        """Print one variable's history at the cell nearest a point."""
-        request, options = self.request, self.options
-        if not (request.dataset_id and len(request.variables) == len(request.scenes) == 1):
-            raise RequestError("name one dataset, one variable and one scene")
-        self._check_names()
-        site = (
-            0,
-            request.dataset_id,
-            *request.scenes,
-            *request.variables,
-            options.lat,
-            options.lon,
-            request.first_day,
-            request.final_day,
-            None,
-        )
-        history = point_series(
-            self.spark.createDataFrame([site], schemas.SITES), self._store.grids(), self._store.cells()
-        )
+        """Print one variable's history at the cell nearest a point, or for all cells in a box."""
+        request, options, store = self.request, self.options, self._store
+        period = {name: F.lit(getattr(request, name)).cast("date") for name in ("first_day", "final_day")}
+        wanted = self.spark.range(1).toDF("site_id").withColumns(self._one_series() | period)
+        if request.bbox:
+            zone = wanted.withColumn("box", Box.fixed(request.bbox).as_struct())
+            history = zone_series(zone, store.grids(), store.cells())
+        elif None in (options.lat, options.lon):
+            raise RequestError("give --lat and --lon, or --bbox")
+        else:
+            site = wanted.withColumns({"lat": F.lit(options.lat), "lon": F.lit(options.lon)})
+            history = point_series(site, store.grids(), store.cells())
         self._show("series", history.drop("site_id"), "obs_date")
 
     def stream(self) -> None:
@@ -246,8 +284,16 @@ class Commands:
         job.start(landing, f"{self.root}/progress/{name}", self.options.interval).awaitTermination()
 
     def query(self) -> None:
-        """Run one of the named queries on the current state of the store."""
-        self._show(self.options.name, find_query(self.options.name)(self.spark, self._current()))
+        """Run a named query on the current state of the store, for the dataset, variables, scenes and days given."""
+        self._check_names()
+        query, request, tables = find_query(self.options.name), replace(self.request, from_start=True), self._current()
+        if "sites.parquet" in Folder(self.spark, tables.folder).names():
+            tables.sites = narrow(tables.sites, request)
+        arguments = query_arguments(query, request, dict(self.options.settings))
+        result = narrow(query(self.spark, tables, **arguments), request)
+        if "obs_date" in result.columns:
+            result = time_slice(result, request.first_day, request.final_day)
+        self._show(self.options.name, result)
 
     @cached_property
     def _store(self) -> CubeStore:
@@ -267,9 +313,9 @@ class Commands:
         return current
 
     def _backlog_inputs(self) -> tuple:
-        """What the download plans take: the named scenes if there are any, and else the existing cubes."""
+        """What the download plans take: the asked variables and days, of the named scenes or the existing cubes."""
         self._check_names()
-        datasets = narrow(self.tables.datasets, self.request)
+        datasets = cut_to_request(self.tables.datasets, self.request)
         scenes, cubes = self.tables.scenes, self._store.grids()
         if self.request.scenes or self.options.all_scenes:
             scenes = self._scenes_to_run()
@@ -282,6 +328,13 @@ class Commands:
         )
         select_scenes(self.request, self.tables.scenes)
 
+    def _one_series(self) -> dict[str, Column]:
+        request = self.request
+        if not (request.dataset_id and len(request.variables) == len(request.scenes) == 1):
+            raise RequestError("name one dataset, one variable and one scene")
+        self._check_names()
+        return dict(zip(SERIES, map(F.lit, (request.dataset_id, *request.scenes, *request.variables))))
+
     def _scenes_to_run(self) -> DataFrame:
         if not (self.request.scenes or self.options.all_scenes):
             raise RequestError("name a scene with --scene, or pass --all-scenes")
@@ -291,7 +344,8 @@ class Commands:
         return CubeLoader(self._store, self._feed(), self.tables.datasets, scenes)
 
     def _feed(self) -> feeds.Feed:
-        return feeds.feed_for(self.request, self.tables)
+        origin = ORIGINS[self.options.origin](self.tables, self.request.workers or WEB_WORKERS)
+        return feeds.feed_for(self.request, self.tables, origin)
 
     def _show(self, name: str, result: DataFrame, *order: ColumnOrName) -> None:
         if self.options.save:

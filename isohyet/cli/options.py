@@ -3,7 +3,7 @@
 from argparse import ArgumentParser
 from datetime import UTC, date, datetime
 
-from isohyet.cli.commands import STREAM_INPUTS, Commands
+from isohyet.cli.commands import ORIGINS, STREAM_INPUTS, Commands
 from isohyet.operators.cubes import BlockSize
 from isohyet.sources.download import WEB_WORKERS
 from isohyet.sources.payloads import DECODERS
@@ -14,6 +14,11 @@ def named_path(text: str) -> tuple[str, str]:
     return name, path
 
 
+def dated_path(text: str) -> tuple[date, str]:
+    day, path = named_path(text)
+    return date.fromisoformat(day), path
+
+
 def block_size(text: str) -> tuple[str, BlockSize]:
     dataset_id, sides = named_path(text)
     return dataset_id, BlockSize(*map(int, sides.split(",")))
@@ -49,12 +54,13 @@ def build_parser() -> ArgumentParser:
         summary = getattr(Commands, name).__doc__
         return commands.add_parser(name, parents=parents, help=summary, description=summary)
 
-    cubes, scope, days, source, output = _shared_options()
+    scope, days, source, box, output = _shared_options()
     init = command("init")
     init.add_argument(
         "--datasets", required=True, dest="datasets_json", metavar="JSON", help="a list of dataset settings"
     )
     init.add_argument("--scenes", required=True, dest="scenes_json", metavar="JSON", help="a list of scenes")
+    init.add_argument("--grib-codes", dest="codes_json", metavar="JSON", help="how GRIB2 files mark each field")
     command("datasets")
     command("scenes")
     command("plan", scope, days, source, output)
@@ -71,33 +77,45 @@ def build_parser() -> ArgumentParser:
     ledgers = command("ledgers")
     ledgers.add_argument("direction", choices=["export", "import"])
     ledgers.add_argument("folder")
-    download = command("download", cubes)
+    download = command("download", scope, days)
     download.add_argument("--workers", type=int, default=WEB_WORKERS, metavar="N", help="parallel requests")
     download.add_argument("--queue-url", help="where to send the queued service's requests")
-    command("decode", cubes)
+    command("decode", scope, days)
     command("ingest").add_argument("source_kind", choices=DECODERS)
+    put = command("put", scope)
+    put.add_argument("maps", type=dated_path, nargs="+", metavar="DAY=PATH", help="a Parquet table of one day's cells")
+    put.add_argument("--px-deg", type=float, required=True, help="the side of a cell")
     command("rechunk").add_argument(
         "--block", type=block_size, action="append", default=[], metavar="DATASET=DAYS,LATS,LONS"
     )
     command("relist")
-    series = command("series", scope, days)
-    series.add_argument("--lat", type=float, required=True)
-    series.add_argument("--lon", type=float, required=True)
+    series = command("series", scope, days, box)
+    series.add_argument("--lat", type=float)
+    series.add_argument("--lon", type=float)
     stream = command("stream")
     stream.add_argument("job", choices=STREAM_INPUTS)
     stream.add_argument("--landing", required=True, metavar="DIR", help="the folder that files land in")
     stream.add_argument("--interval", help="keep running and look this often, as in '5 minutes'")
-    command("query").add_argument("name")
+    query = command("query", scope, days, box)
+    query.add_argument("name")
+    query.add_argument(
+        "--with",
+        type=named_path,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        dest="settings",
+        help="another argument of the query, as in n_zones=6 or old=drizzle/rain",
+    )
     return parser
 
 
 def _shared_options() -> list[ArgumentParser]:
     """Groups of options whose destinations are the fields of a run request."""
-    cubes, days, source, output = (ArgumentParser(add_help=False) for _ in range(4))
-    cubes.add_argument("-d", "--dataset", dest="dataset_id")
-    cubes.add_argument("-x", "--scene", action="append", default=[], dest="scenes")
-    cubes.add_argument("--all-scenes", action="store_true", help="every scene, whether or not it has a cube yet")
-    scope = ArgumentParser(add_help=False, parents=[cubes])
+    scope, days, source, box = (ArgumentParser(add_help=False) for _ in range(4))
+    scope.add_argument("-d", "--dataset", dest="dataset_id")
+    scope.add_argument("-x", "--scene", action="append", default=[], dest="scenes")
+    scope.add_argument("--all-scenes", action="store_true", help="every scene, whether or not it has a cube yet")
     scope.add_argument("-v", "--variable", action="append", default=[], dest="variables", help="default: all")
     days.add_argument("-s", "--start", type=date.fromisoformat, dest="first_day", help="default: the last day")
     days.add_argument("-e", "--end", type=date.fromisoformat, dest="final_day", help="default: the last published day")
@@ -105,9 +123,9 @@ def _shared_options() -> list[ArgumentParser]:
     source.add_argument("--source", help="use this source instead of the dataset's own")
     source.add_argument("--overwrite", action="store_true", help="redo what is already settled")
     source.add_argument("--retry-missing", action="store_true", help="ask again for days that the source lacked")
-    source.add_argument("--workers", type=int, metavar="N", help="parallel requests to a registered source")
+    source.add_argument("--workers", type=int, metavar="N", help="parallel requests to a source")
+    source.add_argument("--origin", choices=ORIGINS, default="web", help="where daily and forecast files come from")
+    box.add_argument("--bbox", type=float, nargs=4, metavar=("W", "S", "E", "N"), help="default: the globe")
+    output = ArgumentParser(add_help=False, parents=[box])
     output.add_argument("--format", choices=["cube", "tiles"], default="cube")
-    output.add_argument(
-        "--bbox", type=float, nargs=4, metavar=("W", "S", "E", "N"), help="for tiles; default: the globe"
-    )
-    return [cubes, scope, days, source, output]
+    return [scope, days, source, box, output]

@@ -4,25 +4,36 @@ A job works out what is pending and records what happened. In between it asks a
 the variables, days and area demanded of it.
 """
 
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+
 from isohyet.jobs.feeds.base import Demand, Feed
-from isohyet.jobs.feeds.fields import AnalysisFeed, FieldFeed, MirrorFeed, ReforecastFeed
+from isohyet.jobs.feeds.fields import FORECAST_FEEDS, AnalysisFeed, FieldFeed, MirrorFeed, ReforecastFeed
+from isohyet.jobs.feeds.files import GeoTiffFeed, GribFeed
 from isohyet.jobs.feeds.queue import QueueFeed
 from isohyet.jobs.feeds.sheets import AdapterFeed, RasterFeed
+from isohyet.jobs.forecast_files import require_codes
 from isohyet.plans.requests import RequestError, RunRequest, select_variables
 from isohyet.sources import adapters
+from isohyet.sources.origins import Origin
 from isohyet.sources.tables import Tables
 
 __all__ = [
+    "FORECAST_FEEDS",
     "AdapterFeed",
     "AnalysisFeed",
     "Demand",
     "Feed",
     "FieldFeed",
+    "GeoTiffFeed",
+    "GribFeed",
     "MirrorFeed",
     "QueueFeed",
     "RasterFeed",
     "ReforecastFeed",
     "feed_for",
+    "forecast_requests",
 ]
 
 _BUILT_IN = {
@@ -34,13 +45,32 @@ _BUILT_IN = {
 }
 
 
-def feed_for(request: RunRequest, tables: Tables) -> Feed:
-    """The feed of the request's ``source``, built in or registered; by default that of its dataset."""
+def feed_for(request: RunRequest, tables: Tables, origin: Origin | None = None) -> Feed:
+    """The feed of the request's ``source``, built in or registered; by default that of its dataset.
+
+    Daily and forecast files are fetched from the ``origin``. Without one, the tables hold all that was delivered.
+    """
     if not request.dataset_id:
         raise RequestError("name a dataset")
-    name = request.source or select_variables(request, tables.datasets).rows[0].source_kind
+    selection = select_variables(request, tables.datasets)
+    name = request.source or selection.rows[0].source_kind
+    if origin and name == GeoTiffFeed.name:
+        return GeoTiffFeed(origin)
+    if origin and name in FORECAST_FEEDS:
+        require_codes(selection.variables, tables.grib_codes)
+        return GribFeed(origin, name=name, codes=tables.grib_codes)
     if name in adapters.REGISTERED:
         return AdapterFeed(name, adapters.find(name), request.workers)
     if name not in _BUILT_IN:
         raise RequestError(f"unknown source {name}; there are {', '.join([*_BUILT_IN, *adapters.REGISTERED])}")
     return _BUILT_IN[name](tables)
+
+
+def forecast_requests(request: RunRequest, datasets: DataFrame) -> list[tuple[str, RunRequest]]:
+    """The request split by forecast dataset, each part with its source kind. Without any, it is left as it is."""
+    parts = {}
+    for row in select_variables(request, datasets).rows:
+        if row.source_kind in FORECAST_FEEDS:
+            parts.setdefault((row.source_kind, row.dataset_id), []).append(row.var_name)
+    split = [(kind, replace(request, dataset_id=name, variables=names)) for (kind, name), names in parts.items()]
+    return split or [(AnalysisFeed.name, request)]

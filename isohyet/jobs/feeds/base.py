@@ -15,7 +15,7 @@ from isohyet.functions.days import one_of
 from isohyet.functions.geo import Box
 from isohyet.functions.tiles import snap_box
 from isohyet.operators import tiling
-from isohyet.plans.requests import RunRequest, Selection, select_variables
+from isohyet.plans.requests import RequestError, RunRequest, Selection, select_variables
 from isohyet.schemas import CUBE, TILE
 from isohyet.sources.workspace import Scratch
 
@@ -25,7 +25,8 @@ class Demand:
     """The outer limits of what a job wants.
 
     ``bounds`` is (west, south, east, north), or None for everywhere. ``months`` are the first days of the only
-    months in the range that are wanted, or None for all.
+    months in the range that are wanted, or None for all. A run that is stopped and started again gets the same
+    ``download_dir``, and the run after a finished one a new one.
     """
 
     selection: Selection
@@ -35,6 +36,14 @@ class Demand:
     scratch: Scratch
     months: Sequence[date] | None = None
     creates_cubes: bool = False
+    download_dir: str | None = None
+
+    def tile_reach(self, px_deg: float = 0.0) -> Sequence[float] | None:
+        """Bounds that hold the centre of every pixel of the tiles that the demanded box touches."""
+        if not self.bounds:
+            return None
+        reach, (west, south, east, north) = px_deg + self.selection.largest_tile_size, self.bounds
+        return west - reach, south - reach, east + reach, north + reach
 
     def without_cube(self, rows: DataFrame, grids: DataFrame) -> DataFrame:
         """The rows of cubes that have yet to be created. If the job creates none, Spark drops the whole branch."""
@@ -59,10 +68,11 @@ class SliceDelivery(NamedTuple):
 
 
 class TileDelivery(NamedTuple):
-    """The tiles that were cut, and the outcomes of those that needed no cutting."""
+    """The tiles that were cut, the outcomes of those that needed no cutting, and any deliveries set aside."""
 
     cut: DataFrame
     uncut: DataFrame
+    refused: DataFrame | None = None
 
 
 class Feed(ABC):
@@ -77,10 +87,25 @@ class Feed(ABC):
     # SQL over a variable's settings: why this source cannot load it, or null.
     problem = "NULL"
 
+    # Whether it is meant for datasets of any source kind, as a mirror is.
+    any_dataset = False
+
+    # SQL over a variable's settings: whether this source has it at all.
+    serves = "true"
+
     def select(self, request: RunRequest, datasets: DataFrame) -> Selection:
-        """The request's variables that this feed loads: those of a named dataset, else those configured for it."""
-        condition = "true" if request.dataset_id else f"source_kind = '{self.name}'"
-        return select_variables(request, datasets, condition, self.problem)
+        """The request's variables that this feed loads: those of a named dataset, else those configured for it.
+
+        A request that is meant for another source is refused, since this one would record its days as missing.
+        """
+        if request.source not in (None, self.name):
+            raise RequestError(f"this job reads the source {self.name}, not {request.source}")
+        own = "true" if request.dataset_id or self.any_dataset else f"source_kind = '{self.name}'"
+        selection = select_variables(request, datasets, f"{own} AND {self.serves}", self.problem)
+        other_kinds = {row.source_kind for row in selection.rows} - {self.name}
+        if other_kinds and not (request.source or self.any_dataset):
+            raise RequestError(f"{request.dataset_id} is fed by the source {other_kinds.pop()}, not {self.name}")
+        return selection
 
     @abstractmethod
     def slices(self, demand: Demand, work: DataFrame, grids: DataFrame) -> SliceDelivery:

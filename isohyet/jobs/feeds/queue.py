@@ -1,6 +1,5 @@
 """The feed of a queued service, which answers one request per series and month with a NetCDF file."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,19 +7,22 @@ from pyspark.sql import functions as F
 
 from isohyet.functions import exprs
 from isohyet.functions.days import runs_hold
-from isohyet.jobs.feeds.base import Demand, SliceDelivery
-from isohyet.jobs.feeds.fields import FieldFeed, deliver_cells
-from isohyet.operators.fetches import NOT_FOUND
+from isohyet.functions.geo import Box
+from isohyet.functions.tiles import snap_box, tile_id
+from isohyet.jobs.feeds.base import Demand, Feed, SliceDelivery, TileDelivery, existing_tiles
+from isohyet.jobs.feeds.fields import assemble_tiles, deliver_cells
+from isohyet.operators import tiling
+from isohyet.operators.fetches import ANSWERED, FAILED, NOT_FOUND
 from isohyet.operators.layout import keep_highest
 from isohyet.operators.rasters import cells_on_axes
-from isohyet.operators.spatial import crop_centres
-from isohyet.schemas import CELL, SERIES, SLICE, VARIABLE, VARIABLE_DAY
+from isohyet.operators.settings import dataset_settings, scene_boxes
+from isohyet.schemas import CELL, SERIES, SLICE, TILE, VARIABLE, VARIABLE_DAY
 from isohyet.sources.objects import ObjectFolder
-from isohyet.sources.payloads import QUEUE_PX_DEG, Decoder, decode_downloads, latest_slices, read_netcdf
+from isohyet.sources.payloads import QUEUE_PX_DEG, Decoder, decode_downloads, latest_slices, on_lattice, read_netcdf
 
 
 @dataclass(frozen=True)
-class QueueFeed(FieldFeed):
+class QueueFeed(Feed):
     """The queued service's answers, as logged in the fetches table.
 
     Only an answer can settle a day. A day whose requests all failed or were unreadable is an error, and one that
@@ -30,27 +32,21 @@ class QueueFeed(FieldFeed):
     fetches: DataFrame
     scenes: DataFrame
     decoder: Decoder = read_netcdf
-    px_deg = QUEUE_PX_DEG
     name = "queue"
     names_missing_days = True
 
     def _demanded(self, demand: Demand) -> DataFrame:
         in_range = (F.array_max("asked_days") >= demand.first_day) & (F.array_min("asked_days") <= demand.final_day)
-        return self.fetches.where(in_range).join(demand.selection.settings(), VARIABLE, "left_semi")
+        selected = self.fetches.where(in_range).join(demand.selection.settings(), VARIABLE, "left_semi")
+        return selected.join(scene_boxes(self.scenes), "scene")
 
-    def _decoded(self, demand: Demand) -> DataFrame:
-        staging = ObjectFolder(self.fetches.sparkSession, f"{demand.scratch.uri}/staging")
-        return demand.scratch.keep(
-            decode_downloads(self._demanded(demand), demand.selection.datasets, self.scenes, staging, self.decoder)
-        )
-
-    def daily_cells(self, demand: Demand, bounds: Sequence[float] | None) -> DataFrame:
-        cells = cells_on_axes(self._decoded(demand), [*VARIABLE_DAY, "landed_at", "origin_id"])
-        latest = keep_highest(crop_centres(cells, bounds), [*VARIABLE_DAY, *CELL], ["landed_at", "origin_id"])
-        return latest.select(*VARIABLE_DAY, *CELL, "val")
+    @staticmethod
+    def _decoded(demand: Demand, fetches: DataFrame, decoder: Decoder) -> DataFrame:
+        staging = ObjectFolder(fetches.sparkSession, f"{demand.scratch.uri}/staging")
+        return demand.scratch.keep(decode_downloads(fetches, demand.selection.datasets, staging, decoder))
 
     def slices(self, demand: Demand, work: DataFrame, grids: DataFrame) -> SliceDelivery:
-        decoded = self._decoded(demand)
+        decoded = self._decoded(demand, self._demanded(demand), self.decoder)
         pending = latest_slices(decoded).join(work, SERIES).where(runs_hold("pending_runs"))
         delivery = deliver_cells(cells_on_axes(pending, [*SLICE, "origin_id"]), grids, demand)
         asked = self._demanded(demand).selectExpr(
@@ -63,3 +59,39 @@ class QueueFeed(FieldFeed):
             *SLICE, "IF(lacking, 'missing', 'failed') AS outcome", "IF(lacking, NULL, 'no readable answer') AS message"
         )
         return delivery._replace(slices=delivery.slices.unionByName(outcomes, allowMissingColumns=True))
+
+    def tiles(self, demand: Demand, settled: DataFrame) -> TileDelivery:
+        """A fetch asks for the tiles over its scene. Each merges the windows of the answers to those fetches.
+
+        Per cell the answer that finished last wins. A tile that gets no cell is missing if any of its fetches had
+        an answer or a 404, and otherwise an error.
+        """
+        sized = self._demanded(demand).join(dataset_settings(demand.selection.datasets, "tile_size"), "dataset_id")
+        whole_tiles = snap_box(Box.of("box")).as_struct()
+        fetches = sized.where(f"NOT ({ANSWERED} AND payload IS NULL)").withColumn("box", whole_tiles)
+        decoded = self._decoded(demand, fetches, on_lattice(self.decoder))
+
+        unreadable = decoded.where("status = 'unreadable'").selectExpr("origin_id AS fetch_id", "reason")
+        fault = f"IF({FAILED}, concat_ws(' ', 'download failed:', http_status, error_text), reason) AS reason"
+        judged = fetches.join(unreadable.distinct(), "fetch_id", "left")
+        described = judged.selectExpr("fetch_id", *VARIABLE, "asked_days", "box", "tile_size", fault)
+        requests = demand.scratch.keep(described.distinct())
+
+        tile = [*VARIABLE_DAY, *tiling.CORNER]
+        days = demand.selection.within_range(requests.withColumn("obs_date", F.explode("asked_days")))
+        asked = demand.on_tiles(tiling.tiles_of_box(days, Box.of("box"))).groupBy(*tile)
+        heard = asked.agg(F.expr("IF(bool_or(reason IS NULL), NULL, max_by(reason, fetch_id)) AS message"))
+        known = demand.scratch.keep(heard.withColumn("tile_id", tile_id()).join(settled, TILE, "left"))
+        wanted = known.where("state IS NULL")
+
+        windows = decoded.join(requests.selectExpr("fetch_id AS origin_id", "box", "tile_size"), "origin_id")
+        cells = cells_on_axes(windows, [*VARIABLE_DAY, "landed_at", "origin_id", "box", "tile_size"])
+        placed = tiling.cells_per_tile(cells, QUEUE_PX_DEG).where(tiling.tile_box().overlaps(Box.of("box"))).drop("box")
+        latest = keep_highest(placed.join(wanted, tile, "left_semi"), [*tile, *CELL], ["landed_at", "origin_id"])
+        cut = demand.scratch.keep(assemble_tiles(latest, QUEUE_PX_DEG))
+
+        outcome = "IF(message IS NULL, 'missing', 'error') AS outcome"
+        bare = wanted.join(cut, TILE, "left_anti").selectExpr(*TILE, outcome, "message")
+        dated = requests.selectExpr(*VARIABLE, "asked_days[0] AS obs_date", "fetch_id AS raster_id", "reason")
+        refused = dated.dropna()
+        return TileDelivery(cut, bare.unionByName(existing_tiles(known), allowMissingColumns=True), refused)

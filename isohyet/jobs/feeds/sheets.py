@@ -1,5 +1,6 @@
 """Feeds of whole map sheets: a table of daily rasters, or a registered source."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,6 @@ from isohyet.functions.tiles import checked_tile_size, snap_box, tile_id
 from isohyet.jobs.feeds.base import Demand, Feed, SliceDelivery, TileDelivery, existing_tiles
 from isohyet.operators import cubes, rasters, tiling
 from isohyet.operators.layout import on_days_of, spread
-from isohyet.plans.requests import RunRequest, Selection, select_variables
 from isohyet.schemas import SERIES, SLICE, TILE, VARIABLE, VARIABLE_DAY
 from isohyet.sources import adapters
 
@@ -20,26 +20,23 @@ from isohyet.sources import adapters
 class RasterFeed(Feed):
     """Daily map sheets. Of those that overlap a scene or a tile on a day, the newest is used.
 
-    With ``any_dataset``, a run that names no dataset also takes the sheets of datasets fed by other sources.
+    With ``any_dataset``, a run also takes the sheets of datasets fed by other sources.
     """
 
     day_rasters: DataFrame
     any_dataset: bool = False
     name = "daily_files"
 
-    def select(self, request: RunRequest, datasets: DataFrame) -> Selection:
-        return select_variables(request, datasets) if self.any_dataset else super().select(request, datasets)
-
-    def _demanded(self, demand: Demand) -> DataFrame:
+    def _demanded(self, demand: Demand, bounds: Sequence[float] | None) -> DataFrame:
         among = demand.selection.among
-        return demand.on_days(self.day_rasters.where(among("dataset_id") & among("var_name")))
+        return rasters.reaching(demand.on_days(self.day_rasters.where(among("dataset_id") & among("var_name"))), bounds)
 
     def slices(self, demand: Demand, work: DataFrame, grids: DataFrame) -> SliceDelivery:
-        sheets = self._demanded(demand)
+        sheets = self._demanded(demand, demand.bounds)
         windows = rasters.scene_windows(sheets, work, on=VARIABLE).where(runs_hold("pending_runs"))
-        newest = rasters.newest(windows.select(*SLICE, *rasters.AGE, *rasters.WINDOW), SLICE)
+        newest = demand.scratch.keep(rasters.newest(windows.select(*SLICE, *rasters.AGE, *rasters.WINDOW), SLICE))
         masked = rasters.with_sentinel(sheets, demand.selection.datasets)
-        chosen = demand.scratch.keep(rasters.cut_windows(masked, newest))
+        chosen = demand.scratch.keep(rasters.cut_windows(masked, newest, newest.count()))
 
         new_axes = cubes.sample_axes(demand.without_cube(chosen.where("sound"), grids))
         judged = rasters.judge_alignment(chosen, grids.select(*new_axes.columns).unionByName(new_axes))
@@ -47,11 +44,12 @@ class RasterFeed(Feed):
         return SliceDelivery(slice_outcomes(judged), rasters.cells_on_axes(fitting, [*SLICE, "origin_id"]), new_axes)
 
     def tiles(self, demand: Demand, settled: DataFrame) -> TileDelivery:
-        in_range = demand.selection.within_range(self._demanded(demand))
+        in_range = demand.selection.within_range(self._demanded(demand, demand.tile_reach()))
         sheets = rasters.with_sentinel(in_range, demand.selection.datasets, "tile_size")
         chosen = demand.scratch.keep(demand.on_tiles(tiling.newest_per_tile(sheets)).join(settled, TILE, "left"))
         wanted = chosen.where("state IS NULL")
-        return TileDelivery(tiling.cut_padded(on_days_of(sheets, wanted), wanted), existing_tiles(chosen))
+        sheets, n_wanted = on_days_of(sheets, wanted)
+        return TileDelivery(tiling.cut_padded(sheets, wanted, n_wanted), existing_tiles(chosen))
 
 
 def slice_outcomes(judged: DataFrame) -> DataFrame:
@@ -72,6 +70,7 @@ class AdapterFeed(Feed):
     name: str
     source: adapters.Source
     workers: int | None = None
+    any_dataset = True
 
     def slices(self, demand: Demand, work: DataFrame, grids: DataFrame) -> SliceDelivery:
         wanted = work.select(*SERIES, "box", F.explode(days_of("pending_runs")).alias("obs_date"))

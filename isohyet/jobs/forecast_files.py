@@ -1,16 +1,15 @@
-"""Decode downloaded monthly forecast files into the rows that the forecast feeds load from."""
+"""Decode downloaded monthly forecast files into forecast rows."""
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.geo import wrap_longitude
-from isohyet.functions.values import nan_to_null
-from isohyet.operators.settings import configured_variables, scene_boxes
+from isohyet.operators.settings import all_variables, scene_boxes
 from isohyet.operators.spatial import cells_in_boxes
-from isohyet.schemas import CELL
+from isohyet.plans.requests import RequestError
+from isohyet.schemas import CELL, FORECAST_FIELD
 from isohyet.sources import grib
 from isohyet.sources.objects import ObjectFolder
 from isohyet.sources.results import save_result
@@ -23,26 +22,29 @@ class Decoded(NamedTuple):
     failures: DataFrame
 
 
+def require_codes(variables: DataFrame, codes: DataFrame) -> None:
+    """Refuse configured forecast fields that ``codes`` does not identify, before any file is read for them."""
+    unmapped = variables.select(*FORECAST_FIELD).dropna().join(codes, FORECAST_FIELD, "left_anti").distinct().collect()
+    if unmapped:
+        raise RequestError(f"grib_codes lacks the fields {', '.join(sorted(map('/'.join, unmapped)))}")
+
+
 def decode_for_scenes(
-    files: DataFrame,
-    folder: ObjectFolder,
-    datasets: DataFrame,
-    scenes: DataFrame,
-    out_dir: str,
-    parameters: Mapping[str, grib.Parameter] = grib.WMO_PARAMETERS,
+    files: DataFrame, folder: ObjectFolder, datasets: DataFrame, codes: DataFrame, scenes: DataFrame, out_dir: str
 ) -> Decoded:
     """Decode the configured fields of ``files`` (``dataset_id``, ``source_file``, ``object_key``) over the scenes.
 
-    A file is read once for all the variables that share it. Its fields are cropped to the box around all
-    scenes while they are unpacked, and to the scenes themselves afterwards.
+    A file is read once for all the variables that share it, and ``codes`` gives each field's parameter and level.
+    Fields are cropped to the box around all scenes as they are unpacked, and to the scenes themselves afterwards.
     """
     source_file = ["dataset_id", "source_file"]
-    fields = configured_variables(datasets).groupBy(*source_file).agg(F.collect_set("file_field").alias("file_fields"))
-    around = scenes.selectExpr("struct(min(west) AS west, min(south) AS south, max(east) AS east, max(north) AS north)")
-    work = files.select(*source_file, "object_key").join(fields, source_file).withColumn("box", around.scalar())
-    decoded = save_result(grib.decode_files(work.where("box.west IS NOT NULL"), folder, parameters), "decoded", out_dir)
+    box = "struct(min(west) AS west, min(south) AS south, max(east) AS east, max(north) AS north)"
+    crops = scenes.selectExpr(f"IF(count(*) > 0, array(struct('' AS scene, {box} AS box)), array())").scalar()
+    wanted = grib.wanted_codes(codes, all_variables(datasets))
+    coded = files.select(*source_file, "object_key").join(wanted, source_file)
+    decoded = save_result(grib.decode_files(coded.withColumn("crops", crops), folder), "decoded", out_dir)
 
-    rows = grib.forecast_rows(decoded).withColumn("val", nan_to_null())
+    rows = grib.forecast_rows(decoded)
     points = rows.select(*CELL).distinct().withColumns({"stored_lon": F.col("lon"), "lon": wrap_longitude()})
     inside = cells_in_boxes(points, scene_boxes(scenes)).selectExpr("lat", "stored_lon AS lon")
     failures = decoded.where("error IS NOT NULL").select("object_key", "error")

@@ -1,14 +1,13 @@
 """Build cubes from downloaded GeoTIFF and NetCDF files."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.operators import cubes, ledger
 from isohyet.operators.rasters import cells_on_axes
-from isohyet.operators.settings import configured_variables
+from isohyet.operators.settings import configured_variables, scene_boxes
 from isohyet.schemas import SLICE, VARIABLE
 from isohyet.sources.cube_store import CELLS, GRIDS, LEDGER, QUARANTINE, SLICES, CubeStore
 from isohyet.sources.objects import ObjectFolder
@@ -33,18 +32,15 @@ def ingest(
     """
     variables = configured_variables(datasets).where(F.col("source_kind") == source_kind)
     staging = ObjectFolder(store.spark, f"{store.log.root}/staging")
-    files = decode_downloads(
-        fetches.join(variables, VARIABLE, "left_semi"), datasets, scenes, staging, decoder or DECODERS[source_kind]
-    )
+    known = fetches.join(variables, VARIABLE, "left_semi").join(scene_boxes(scenes), "scene")
+    files = decode_downloads(known, datasets, staging, decoder or DECODERS[source_kind])
     with Scratch(store.spark) as scratch, store.log.batch() as batch:
         decoded = scratch.keep(files)
-        # A daily file is the source's whole word on its day, wherever it lies.
-        latest = partial(latest_slices, outside_counts=source_kind == "daily_files")
-        headers = latest(decoded.select(*SLICE, "origin_id", "landed_at", "status"))
+        headers = latest_slices(decoded.select(*SLICE, "origin_id", "landed_at", "status"))
         batch.append(
             {
                 GRIDS: cubes.grids_holding(decoded.where("status = 'written'"), store.grids(), datasets, as_of),
-                CELLS: cells_on_axes(latest(decoded), [*SLICE, "origin_id"]),
+                CELLS: cells_on_axes(latest_slices(decoded), [*SLICE, "origin_id"]),
                 SLICES: headers.selectExpr("*", "status AS outcome", "NULL AS message"),
                 QUARANTINE: decoded.where("reason IS NOT NULL"),
             }

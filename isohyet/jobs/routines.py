@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from isohyet.functions import exprs
 from isohyet.jobs.cube_sync import CubeLoader, CubeRun
-from isohyet.jobs.feeds import FieldFeed
+from isohyet.jobs.feeds import FieldFeed, GribFeed, QueueFeed
 from isohyet.operators import audit, ledger
 from isohyet.operators.settings import dataset_settings
 from isohyet.plans.cubes import DAILY_FILES_LOOK_BACK, OTHER_LOOK_BACK
@@ -29,7 +29,8 @@ REPAIR_REQUESTS = Table(
 def refresh(loader: CubeLoader, request: RunRequest, look_back: int | None = None) -> CubeRun:
     """The scheduled update of the existing cubes, over the ``look_back`` days before the request's date."""
     if look_back is None:
-        look_back = OTHER_LOOK_BACK if isinstance(loader.feed, FieldFeed) else DAILY_FILES_LOOK_BACK
+        is_daily = not isinstance(loader.feed, FieldFeed | GribFeed | QueueFeed)
+        look_back = DAILY_FILES_LOOK_BACK if is_daily else OTHER_LOOK_BACK
     recent = replace(request, first_day=request.as_of - timedelta(days=look_back))
     return loader.run(recent, cubes_only=loader.store.grids(), label=f"refresh {request.as_of}")
 

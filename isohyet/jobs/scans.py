@@ -29,7 +29,6 @@ def scan_requests(
     if failure := scan.granules.where("outcome = 'error'").first():
         raise OSError(f"{failure.key}: {failure.message}")
     newest = rasters.newest(rasters.scene_windows(scan.rasters.drop("pixels"), scene_boxes(scenes)), SLICE)
-    windows = rasters.cut_windows(
-        rasters.with_sentinel(scan.rasters, datasets), newest.join(wanted, SLICE, "left_semi")
-    )
+    chosen = scratch.keep(newest.join(wanted, SLICE, "left_semi"))
+    windows = rasters.cut_windows(rasters.with_sentinel(scan.rasters, datasets), chosen, chosen.count())
     return rasters.cells_on_axes(windows.select("*", *rasters.window_axes()), SLICE)

@@ -1,7 +1,7 @@
 """Publish a source as daily map tiles, skipping the tiles that are settled and remembering the empty ones."""
 
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
@@ -17,7 +17,7 @@ from isohyet.operators.fetches import MESSAGE_LIMIT
 from isohyet.plans.requests import RunRequest, Selection
 from isohyet.schemas import TILE, VARIABLE, VARIABLE_DAY
 from isohyet.sources.batches import Batch
-from isohyet.sources.tile_archive import LISTING, OUTCOMES, RUNS, TileArchive
+from isohyet.sources.tile_archive import LISTING, OUTCOMES, QUARANTINE, RUNS, TileArchive
 from isohyet.sources.workspace import Scratch
 
 
@@ -29,12 +29,12 @@ class TileRun:
     batch: Batch
 
     def outcomes(self) -> DataFrame:
-        """What became of each tile: uploaded, existing, empty or error."""
+        """What became of each tile: uploaded, existing, empty, missing or error. A whole day's error has no tile."""
         return self.batch.appended(OUTCOMES)
 
     def tiles(self) -> DataFrame:
         """Each tile's outcome and, for the uploaded ones, the raster in its file."""
-        return self.archive.read(self.outcomes())
+        return self.archive.read(self.outcomes().where("tile_id IS NOT NULL"))
 
     def summary(self) -> RunSummary:
         return total(
@@ -51,25 +51,35 @@ def sync_tiles(archive: TileArchive, feed: Feed, datasets: DataFrame, request: R
     """
     started, selection = time.monotonic(), feed.select(request, datasets)
     datasets = selection.datasets
-    first_day = min((row.range_start for row in selection.rows), default=request.as_of)
-    final_day = max((row.range_end for row in selection.rows), default=request.as_of)
+    first_day, final_day = selection.span(request.as_of)
     folders = set() if request.overwrite else {f"{row.product}/{row.edition}/" for row in selection.rows}
     in_folders = reduce(or_, (F.col("object_key").startswith(folder) for folder in sorted(folders)), F.lit(False))
     settled = tile_states(archive.listing().where(in_folders), datasets)
     with Scratch(archive.spark) as scratch, archive.log.batch() as batch:
         demand = Demand(selection, first_day, final_day, request.bbox, scratch)
+        demand = replace(demand, download_dir=archive.log.work_folder("downloads"))
         delivery = feed.tiles(demand, settled.where(F.col("obs_date").between(first_day, final_day)))
         uploaded = archive.upload(delivery.cut, datasets, request.overwrite)
-        batch.append({OUTCOMES: uploaded.unionByName(delivery.uncut, allowMissingColumns=True)})
+        outcomes = uploaded.unionByName(delivery.uncut, allowMissingColumns=True)
+        refused = {} if delivery.refused is None else {QUARANTINE: delivery.refused}
+        batch.append({OUTCOMES: outcomes.unionByName(_unserved_days(selection), allowMissingColumns=True), **refused})
 
         about = {"source": F.lit(feed.name), "duration_s": F.lit(time.monotonic() - started)}
-        summaries = _variable_summaries(batch.appended(OUTCOMES), selection).withColumns(about)
+        summaries = _variable_summaries(batch.appended(OUTCOMES), selection, feed.names_missing_days).withColumns(about)
         batch.append({LISTING: archive.listing_changes(batch, datasets, request.overwrite), RUNS: summaries})
     return TileRun(archive, batch)
 
 
-def _variable_summaries(outcomes: DataFrame, selection: Selection) -> DataFrame:
-    counters = {"n_uploaded": "uploaded", "n_existing": "existing", "n_empty": "empty", "n_errors": "error"}
+def _unserved_days(selection: Selection) -> DataFrame:
+    """An error for every day of the variables that the source cannot serve as they are configured."""
+    days = "explode(sequence(range_start, range_end)) AS obs_date"
+    unserved = selection.variables.where("problem IS NOT NULL")
+    return unserved.selectExpr(*VARIABLE, days, "'error' AS outcome", "problem AS message")
+
+
+def _variable_summaries(outcomes: DataFrame, selection: Selection, names_missing: bool) -> DataFrame:
+    counters = {f"n_{outcome}": outcome for outcome in ("uploaded", "existing", "empty", "missing")}
+    counters["n_errors"] = "error"
     per_day = outcomes.groupBy(*VARIABLE_DAY).agg(
         *exprs(*(f"count_if(outcome = '{outcome}') AS {name}" for name, outcome in counters.items())),
         F.expr("collect_set(concat(dataset_id, ':', var_name, ':', obs_date, ': ', message)) AS messages"),
@@ -81,8 +91,8 @@ def _variable_summaries(outcomes: DataFrame, selection: Selection) -> DataFrame:
     )
     ranges = selection.variables.selectExpr(*VARIABLE, "range_start AS first_day", "range_end AS final_day")
     return ranges.join(per_variable, VARIABLE, "left").fillna(0).selectExpr(
-        "* EXCEPT (messages)",
-        "datediff(final_day, first_day) + 1 - n_days AS n_missing",
+        "* EXCEPT (messages, n_missing)",
+        "n_missing" if names_missing else "datediff(final_day, first_day) + 1 - n_days AS n_missing",
         "coalesce(messages, array()) AS messages",
         f"{schemas.NOW} AS finished_at",
     )

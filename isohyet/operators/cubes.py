@@ -4,7 +4,7 @@ Cells are stored sparsely, so creating a cube, lengthening its time axis or addi
 metadata only. A slot without a row reads as no data.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,14 +15,19 @@ from isohyet.functions import exprs
 from isohyet.functions.days import day_range, last_published
 from isohyet.functions.values import nan_to_null
 from isohyet.operators.layout import keep_lowest, spread
-from isohyet.operators.rasters import IS_SOUND, WINDOW, scene_windows, window_axes
+from isohyet.operators.rasters import IS_SOUND, TOLERANCE, WINDOW, scene_windows, window_axes
 from isohyet.operators.settings import dataset_settings, scene_boxes
+from isohyet.operators.spatial import crop_centres
 from isohyet.schemas import CELL, CUBE, GEOMETRY, SERIES, SLICE, VARIABLE
 
 # How far an open-ended time axis reaches beyond the day it is needed for.
 HEADROOM_DAYS = 365
 
 ATTRIBUTES = ["product", "edition", "description"]
+
+# SQL for the number of the 5° square that a cell lies in. The store keeps it with every value and sorts by it.
+AREA = "int(floor(lat / 5) * 1000 + floor(lon / 5))"
+
 BLOCK = [*SERIES, "time_block", "lat_block", "lon_block"]
 
 
@@ -47,6 +52,25 @@ def sample_axes(windows: DataFrame) -> DataFrame:
     return samples.select(*CUBE, F.col("raster_id").alias("sample_id"), *window_axes())
 
 
+def first_axes(windows: DataFrame, order: str) -> DataFrame:
+    """Each cube's ``lats`` and ``lons`` from its first window by ``order``, whose file ``sample_id`` names."""
+    samples = windows.where("lats IS NOT NULL").select(*CUBE, order, "origin_id", "lats", "lons")
+    return keep_lowest(samples, CUBE, [order, "origin_id"]).selectExpr(*CUBE, "origin_id AS sample_id", "lats", "lons")
+
+
+def fit_to_axes(windows: DataFrame, grids: DataFrame, new_axes: DataFrame) -> DataFrame:
+    """Swap each window's ``lats`` and ``lons`` for its cube's, and say whether it ``fits`` them within tolerance."""
+
+    def matches(axis: str) -> str:
+        close = f"abs(own - stored) <= {TOLERANCE}"
+        return f"size(own_{axis}) = size({axis}) AND array_min(zip_with(own_{axis}, {axis}, (own, stored) -> {close}))"
+
+    axes = grids.select(*CUBE, "lats", "lons").unionByName(new_axes.drop("sample_id"))
+    both = windows.withColumnsRenamed({"lats": "own_lats", "lons": "own_lons"}).join(axes, CUBE, "left")
+    fits = f"({matches('lats')} AND {matches('lons')}) IS TRUE AS fits"
+    return both.selectExpr("* EXCEPT (own_lats, own_lons)", fits)
+
+
 def observed_axes(cells: DataFrame) -> DataFrame:
     """Each cube's ``lats`` and ``lons`` as the coordinates that its cells have."""
     return cells.groupBy(*CUBE).agg(
@@ -168,25 +192,64 @@ def with_positions(cells: DataFrame, grids: DataFrame) -> DataFrame:
     return cells.join(rows, [*CUBE, "lat"]).join(columns, [*CUBE, "lon"])
 
 
-def time_slice(cells: DataFrame, first_day: date, final_day: date) -> DataFrame:
-    """The stored rows from ``first_day`` to ``final_day`` inclusive."""
-    return cells.where(F.col("obs_date").between(first_day, final_day))
+def time_slice(cells: DataFrame, first_day: date | None, final_day: date | None) -> DataFrame:
+    """The rows from ``first_day`` to ``final_day`` inclusive. None leaves that end open."""
+    from_first = cells.where(F.col("obs_date") >= first_day) if first_day else cells
+    return from_first.where(F.col("obs_date") <= final_day) if final_day else from_first
+
 
+def cells_near(cells: DataFrame, wanted: DataFrame) -> tuple[DataFrame, int]:
+    """Cut the store down to what ``wanted`` cells may need from ``first_day`` to ``final_day``, and count those.
 
-def dense_read(cells: DataFrame, grids: DataFrame, first_day: date, final_day: date) -> DataFrame:
-    """Every slot of every cube in a date range, with null where nothing is stored."""
+    Any number of them comes down to the same few constant filters, which reach the file scan: their variables,
+    their squares of the globe, and the span of their scenes, coordinates and days. A null day leaves that end open.
+    """
+    spanned = ["scene", *CELL]
+    reach = wanted.selectExpr(
+        "count(*) AS n_wanted",
+        *(f"collect_set({name}) AS {name}" for name in VARIABLE),
+        f"array_join(collect_set({AREA}), ', ') AS areas",
+        *(f"array(min({name}), max({name})) AS {name}" for name in spanned),
+        "IF(count(first_day) = count(*), min(first_day), NULL) AS earliest",
+        "IF(count(final_day) = count(*), max(final_day), NULL) AS latest",
+    ).first()
+    for name in VARIABLE:
+        cells = cells.where(F.col(name).isin(reach[name]))
+    for name in spanned:
+        low, high = reach[name]
+        cells = cells.where(F.col(name) == low if low == high else F.col(name).between(low, high))
+    if "area" in cells.columns:
+        # Rows that the store was built on have no square of their own.
+        cells = cells.where(f"area IS NULL OR area IN ({reach.areas or 'NULL'})")
+    return time_slice(cells, reach.earliest, reach.latest), reach.n_wanted
+
+
+def dense_read(
+    cells: DataFrame,
+    grids: DataFrame,
+    first_day: date | None,
+    final_day: date | None,
+    bounds: Sequence[float] | None = None,
+) -> DataFrame:
+    """Every slot of every cube in a date range and a closed box, with null where nothing is stored."""
     days = day_range(F.greatest("axis_start", F.lit(first_day)), F.least("axis_end", F.lit(final_day)))
     # A cube is shared out by rows before it is multiplied out, so a huge one is not built by one task.
     rows = spread(grids.select(*CUBE, "var_names", "lons", days.alias("days"), F.posexplode("lats").alias("iy", "lat")))
     slots = (
         rows.selectExpr("*", "explode(var_names) AS var_name")
-        .selectExpr("*", "explode(days) AS obs_date")
-        .selectExpr(*SLICE, "iy", "lat", "posexplode(lons) AS (ix, lon)")
+        .selectExpr("*", "posexplode(lons) AS (ix, lon)")
+        .selectExpr(*SERIES, "iy", "ix", *CELL, "explode(days) AS obs_date")
     )
-    filled = slots.join(time_slice(cells, first_day, final_day), [*SLICE, *CELL], "left")
+    stored = crop_centres(time_slice(cells, first_day, final_day), bounds)
+    filled = crop_centres(slots, bounds).join(stored, [*SLICE, *CELL], "left")
     return filled.select(*SLICE, "iy", "ix", *CELL, nan_to_null().alias("val"))
 
 
+def cell_values() -> Column:
+    """An aggregate for a slice's cells: their ``vals``, row by row from the north-west."""
+    return F.expr("sort_array(collect_list(struct(-lat, lon, val))).val AS vals")
+
+
 def cell_totals() -> list[Column]:
     """Aggregates for a group of cells: ``n_cells``, and ``n_valid`` and ``val_sum`` over those with data."""
     return [

@@ -146,46 +146,62 @@ def analyses(forecasts: DataFrame) -> DataFrame:
     return forecasts.where("step_hours = 0") if "step_hours" in forecasts.columns else forecasts
 
 
-def analysis_means(forecasts: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """Calendar-day means of the six-hourly analyses, however few a day has.
+def _analysis_slots(forecasts: DataFrame) -> DataFrame:
+    slot = f"int(hour(cycle_time) DIV {CYCLE_HOURS}) AS slot"
+    return analyses(forecasts).selectExpr("*", "date(cycle_time) AS obs_date", "trunc(obs_date, 'MM') AS month", slot)
 
-    A monthly file delivers every day from its first analysis to its last, for all its cells, so a day
-    without any is delivered as no data. ``wanted`` is a part of ``forecasts`` to reduce instead of all of it.
-    """
-    cycles = Span(range(HOURS_PER_DAY // CYCLE_HOURS))
-    field_month = [*FORECAST_FIELD, "month"]
 
-    def samples(rows: DataFrame) -> DataFrame:
-        slot = f"int(hour(cycle_time) DIV {CYCLE_HOURS}) AS slot"
-        return _tidy(analyses(rows)).selectExpr(
-            "*", "date(cycle_time) AS obs_date", "trunc(obs_date, 'MM') AS month", slot
-        )
+def _analysis_spans(forecasts: DataFrame, field: Sequence[str]) -> DataFrame:
+    days = F.expr("sequence(min(obs_date), max(obs_date)) AS days")
+    return _analysis_slots(forecasts).groupBy(*field, "month").agg(days)
+
+
+def analysis_days(forecasts: DataFrame, field: Sequence[str] = FORECAST_FIELD) -> DataFrame:
+    """The days that each ``field`` delivers: in every month, all from its first analysis to its last."""
+    return _analysis_spans(forecasts, field).selectExpr(*field, "explode(days) AS obs_date")
+
 
-    spans = samples(forecasts).groupBy(*field_month).agg(*exprs("sequence(min(obs_date), max(obs_date)) AS days"))
-    cell_days = _cell_days(samples(forecasts if wanted is None else wanted), field_month, cycles)
+def analysis_means(
+    forecasts: DataFrame, wanted: DataFrame | None = None, field: Sequence[str] = FORECAST_FIELD
+) -> DataFrame:
+    """Calendar-day means of the six-hourly analyses, however few a day has.
+
+    All cells get all :func:`analysis_days`, so a day without any analysis is delivered as no data. Given ``wanted``,
+    those rows are reduced, and ``forecasts`` only tells which cycles and steps there are.
+    """
+    cycles, field_month = Span(range(HOURS_PER_DAY // CYCLE_HOURS)), [*field, "month"]
+    cell_days = _cell_days(_analysis_slots(_tidy(forecasts if wanted is None else wanted)), field_month, cycles)
     means = exprs(f"map_from_entries(collect_list(struct(obs_date, float({cycles.mean})))) AS means")
+    spans = _analysis_spans(forecasts, field)
     cell_months = cell_days.groupBy(*field_month, *CELL).agg(*means).join(spans, field_month)
     delivered = cell_months.selectExpr("*", "explode(days) AS obs_date")
-    return delivered.selectExpr(*FORECAST_FIELD, "obs_date", *CELL, "means[obs_date] AS val")
+    return delivered.selectExpr(*field, "obs_date", *CELL, "means[obs_date] AS val")
 
 
-def reforecast_means(forecasts: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """Means over the hour-ending day, for days on which the field has exactly 24 pairs of cycle and step.
+def _reforecast_slots(forecasts: DataFrame) -> DataFrame:
+    # An analysis shares its time with the last step of the cycle before, so analyses get slots of their own.
+    return forecasts.selectExpr(
+        "*",
+        "cycle_time + make_dt_interval(0, step_hours - 1) AS hour_start",
+        "date(hour_start) AS obs_date",
+        f"IF(step_hours > 0, hour(hour_start), {HOURS_PER_DAY} + int(hour(hour_start) DIV {CYCLE_HOURS})) AS slot",
+    )
+
+
+def reforecast_days(forecasts: DataFrame, field: Sequence[str] = FORECAST_FIELD) -> DataFrame:
+    """The hour-ending days on which each ``field`` has exactly 24 pairs of cycle and step."""
+    days = _field_days(_reforecast_slots(forecasts), field)
+    return days.where(f"bit_count(field_seen) = {HOURS_PER_DAY}").drop("field_seen")
 
-    ``wanted`` is a part of ``forecasts`` to reduce instead of all of it.
+
+def reforecast_means(
+    forecasts: DataFrame, wanted: DataFrame | None = None, field: Sequence[str] = FORECAST_FIELD
+) -> DataFrame:
+    """Means over the :func:`reforecast_days`.
+
+    Given ``wanted``, those rows are reduced, and ``forecasts`` only tells which cycles and steps there are.
     """
-    # An analysis shares its time with the last step of the cycle before, so analyses get slots of their own.
     pairs = Span(range(HOURS_PER_DAY + HOURS_PER_DAY // CYCLE_HOURS))
-
-    def samples(rows: DataFrame) -> DataFrame:
-        return with_valid_time(rows).selectExpr(
-            "*",
-            "valid_time - INTERVAL 1 HOUR AS hour_start",
-            "date(hour_start) AS obs_date",
-            f"IF(step_hours > 0, hour(hour_start), {HOURS_PER_DAY} + int(hour(hour_start) DIV {CYCLE_HOURS})) AS slot",
-        )
-
-    whole = _field_days(samples(forecasts), FORECAST_FIELD).where(f"bit_count(field_seen) = {HOURS_PER_DAY}")
-    cell_days = _cell_days(samples(forecasts if wanted is None else wanted), FORECAST_FIELD, pairs)
-    kept = cell_days.join(whole, [*FORECAST_FIELD, "obs_date"])
-    return kept.selectExpr(*FORECAST_FIELD, "obs_date", *CELL, f"float({pairs.mean}) AS val")
+    cell_days = _cell_days(_reforecast_slots(_tidy(forecasts if wanted is None else wanted)), field, pairs)
+    kept = cell_days.join(reforecast_days(forecasts, field), [*field, "obs_date"])
+    return kept.selectExpr(*field, "obs_date", *CELL, f"float({pairs.mean}) AS val")

@@ -1,6 +1,7 @@
 """Small tools for laying work out across a cluster."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,14 +13,18 @@ from isohyet.functions.days import one_of
 BROADCAST_ROW_LIMIT = 500_000
 
 
+def task_count(frame: DataFrame) -> int:
+    """How many tasks keep the frame's cluster busy."""
+    spark = frame.sparkSession
+    if spark.sparkContext.master.startswith("local"):
+        return spark.sparkContext.defaultParallelism
+    # A cluster may still be growing, so its present cores are only a lower bound.
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Share out rows that are small but stand for much work, which Spark would pack into few tasks."""
-    spark = frame.sparkSession
-    tasks = spark.sparkContext.defaultParallelism
-    if not spark.sparkContext.master.startswith("local"):
-        # A cluster may still be growing, so its present cores are only a lower bound.
-        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(tasks, *keys)
+    return frame.repartition(task_count(frame), *keys)
 
 
 def broadcast_if_few(keys: DataFrame, at_most: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -31,10 +36,15 @@ def broadcast_if_few(keys: DataFrame, at_most: int, limit: int = BROADCAST_ROW_L
     return F.broadcast(keys) if at_most <= limit else keys
 
 
-def on_days_of(large: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``large`` on the days that occur in ``wanted``, by a constant filter that prunes its files."""
-    (days,) = wanted.agg(F.collect_set("obs_date")).first()
-    return large.where(one_of("obs_date", days))
+def days_in(frame: DataFrame) -> list[date]:
+    """The distinct values of ``obs_date``, which the calendar bounds."""
+    return frame.agg(F.collect_set("obs_date")).first()[0]
+
+
+def on_days_of(large: DataFrame, wanted: DataFrame) -> tuple[DataFrame, int]:
+    """The rows of ``large`` on the days of ``wanted``, by a filter that prunes files; and how many are wanted."""
+    days, n_wanted = wanted.agg(F.collect_set("obs_date"), F.count("*")).first()
+    return large.where(one_of("obs_date", days)), n_wanted
 
 
 def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:

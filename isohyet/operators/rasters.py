@@ -22,9 +22,8 @@ AGE = ["landed_at", "raster_id"]
 
 IS_SOUND = "pixels IS NOT NULL AND size(pixels) = CAST(n_rows AS BIGINT) * n_cols"
 
-# A coordinate matches a stored one within ABSOLUTE + RELATIVE × |stored| degrees, and exactly within EXACT.
-ABSOLUTE_TOLERANCE = 1e-6
-RELATIVE_TOLERANCE = 1e-5
+# A coordinate matches a ``stored`` one within so many degrees, and exactly within the second number.
+TOLERANCE = "1e-6 + 1e-5 * abs(stored)"
 EXACT_TOLERANCE = 1e-9
 
 WINDOW = ["first_row", "first_col", "n_lats", "n_lons"]
@@ -49,6 +48,14 @@ def raster_extent() -> Box:
     )
 
 
+def reaching(rasters: DataFrame, bounds: Sequence[float] | None) -> DataFrame:
+    """The rasters that overlap a box, or all without one. The tests on their stored corner reach the file scan."""
+    if bounds is None:
+        return rasters
+    box = Box.fixed(bounds)
+    return rasters.where((F.col("west") < box.east) & (F.col("north") > box.south) & raster_extent().overlaps(box))
+
+
 def with_sentinel(rasters: DataFrame, datasets: DataFrame, *settings: str) -> DataFrame:
     """Rasters of known datasets, with the ``sentinel`` that applies to each and any other settings named."""
     known = rasters.join(dataset_settings(datasets, "nodata", *settings), "dataset_id")
@@ -76,25 +83,50 @@ def with_window(rasters: DataFrame) -> DataFrame:
 def scene_windows(rasters: DataFrame, boxes: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """Pair each raster with every scene it overlaps, and add the window. A sheet is read once for all scenes."""
     extent, box = raster_extent(), Box.of("box")
-    return with_window(sheets_near_boxes(rasters, extent, boxes, box, on).where(extent.overlaps(box)))
+    return with_window(sheets_near_boxes(rasters, extent, "raster_id", boxes, box, on).where(extent.overlaps(box)))
+
 
+def _window_pixels(window: str) -> str:
+    row = f"slice(pixels, ({window}.first_row + i) * n_cols + {window}.first_col + 1, {window}.n_lons)"
+    return f"flatten(transform(sequence(0, {window}.n_lats - 1), i -> {row}))"
 
-def cut_windows(rasters: DataFrame, windows: DataFrame) -> DataFrame:
+
+def cut_windows(rasters: DataFrame, windows: DataFrame, n_windows: int) -> DataFrame:
     """Cut each window's ``pixels`` from the raster it names, and say whether that is ``sound``; if not there are none.
 
-    A sheet is shuffled once, and neighbouring windows are all cut from it before it is split into rows. So
-    many scenes do not mean many copies of the sheet.
+    While the ``n_windows`` are few, they go to the scan and no sheet is shuffled; repeated rows are removed from the
+    cut windows. Neighbouring windows are cut together, so many scenes do not mean many copies of a sheet.
     """
     neighbourhood = exprs(f"first_row DIV {WINDOW_GROUP_PIXELS}", f"first_col DIV {WINDOW_GROUP_PIXELS}")
     grouped = windows.groupBy("raster_id", *neighbourhood).agg(
         F.expr(f"collect_list(struct(scene, {', '.join(WINDOW)})) AS windows")
     )
-    row = "slice(pixels, (w.first_row + i) * n_cols + w.first_col + 1, w.n_lons)"
-    pixels = f"IF(sound, flatten(transform(sequence(0, w.n_lats - 1), i -> {row})), NULL)"
-    cut = f"inline(transform(windows, w -> struct(w AS window, {pixels} AS pixels)))"
-    sheets = rasters.dropDuplicates(["raster_id"]).join(grouped.select("raster_id", "windows"), "raster_id")
+    cut = f"inline(transform(windows, w -> struct(w AS window, IF(sound, {_window_pixels('w')}, NULL) AS pixels)))"
+    sheets = rasters.join(broadcast_if_few(grouped.select("raster_id", "windows"), n_windows), "raster_id")
     judged = sheets.selectExpr("*", f"{IS_SOUND} AS sound")
-    return judged.selectExpr("* EXCEPT (pixels, windows)", cut).selectExpr("* EXCEPT (window)", "window.*")
+    pieces = judged.selectExpr("* EXCEPT (pixels, windows)", cut).selectExpr("* EXCEPT (window)", "window.*")
+    return pieces.dropDuplicates(["raster_id", "scene"])
+
+
+def cut_blocks(sound: DataFrame, side: int) -> DataFrame:
+    """Split sound rasters into windows of at most ``side`` pixels a side, each with its own ``pixels``."""
+    size = f"least({side}, n_rows - r) AS n_lats, least({side}, n_cols - c) AS n_lons"
+    row = f"transform(sequence(0, n_cols - 1, {side}), c -> struct(r AS first_row, c AS first_col, {size}))"
+    windows = f"flatten(transform(sequence(0, n_rows - 1, {side}), r -> {row}))"
+    cut = f"inline(transform({windows}, w -> struct(w AS window, {_window_pixels('w')} AS pixels)))"
+    return sound.selectExpr("* EXCEPT (pixels)", cut).selectExpr("* EXCEPT (window)", "window.*")
+
+
+def window_extent() -> Box:
+    """The box that a window covers."""
+    return Box(
+        *exprs(
+            "west + first_col * px_deg",
+            "north - (first_row + n_lats) * px_deg",
+            "west + (first_col + n_lons) * px_deg",
+            "north - first_row * px_deg",
+        )
+    )
 
 
 def newest(rasters: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -127,7 +159,7 @@ def judge_alignment(windows: DataFrame, grids: DataFrame) -> DataFrame:
         CASE WHEN NOT sound THEN 'broken'
              WHEN n_lats != size(lats) OR n_lons != size(lons) THEN 'wrong_size'
              WHEN NOT ({differs(str(EXACT_TOLERANCE))}) THEN 'exact'
-             WHEN {differs(f"{ABSOLUTE_TOLERANCE} + {RELATIVE_TOLERANCE} * abs(stored)")} THEN 'off_grid'
+             WHEN {differs(TOLERANCE)} THEN 'off_grid'
              ELSE 'snapped' END
     """
     return windows.join(grids.select(*CUBE, "lats", "lons"), CUBE).selectExpr("*", f"{verdict} AS verdict")

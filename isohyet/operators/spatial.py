@@ -15,6 +15,9 @@ from isohyet.operators.settings import scene_boxes
 
 BUCKET_DEG = 2.0
 
+# Large buckets are few, so each is split into one salt per so many square degrees, up to a limit.
+SALT_AREA, MAX_SALTS = 256, 256
+
 
 def crop_centres(cells: DataFrame, bounds: Sequence[float] | None, lon_360: bool = False) -> DataFrame:
     """Keep the cells whose centre lies in the closed box; all of them without one.
@@ -46,21 +49,25 @@ def cells_in_boxes(cells: DataFrame, areas: DataFrame, px_deg: float = 0.0, on:
     return clip_footprints(pairs, box, px_deg) if px_deg else pairs.where(box.holds())
 
 
-def sheets_near_boxes(sheets: DataFrame, extent: Box, areas: DataFrame, box: Box, on: Sequence[str] = ()) -> DataFrame:
+def sheets_near_boxes(
+    sheets: DataFrame, extent: Box, sheet_id: str, areas: DataFrame, box: Box, on: Sequence[str] = ()
+) -> DataFrame:
     """Pair each sheet with the areas it may meet; the caller applies its own exact test.
 
     Sheets range from a few pixels to the globe, so no one bucket size suits them. Each takes the smallest
-    power-of-two bucket that is at least its own size, and is filed by its south-west corner. Areas are
-    listed once for each bucket size in use.
+    power-of-two bucket that is at least its own size, and is filed by its south-west corner and salted by its
+    ``sheet_id``. Areas are listed once for each bucket size in use and each of its salts.
     """
     sized = computed_once(sheets, _dx=_fitting(extent.east - extent.west), _dy=_fitting(extent.north - extent.south))
-    dx, dy = F.col("_dx"), F.col("_dy")
-    placed = sized.withColumns({"_x": _bucket(extent.west, dx), "_y": _bucket(extent.south, dy)})
+    dx, dy, n_salts = F.col("_dx"), F.col("_dy"), F.expr(f"least(ceil(_dx * _dy / {SALT_AREA}), {MAX_SALTS})")
+    salt = F.pmod(F.xxhash64(sheet_id), n_salts)
+    placed = sized.withColumns({"_x": _bucket(extent.west, dx), "_y": _bucket(extent.south, dy), "_salt": salt})
     sizes_in_use = sized.agg(F.collect_set(F.struct(dx, dy))).scalar()
     per_size = areas.withColumn("_sizes", sizes_in_use).selectExpr("* EXCEPT (_sizes)", "inline(_sizes)")
     listed = _list_under_buckets(per_size, Box(box.west - dx, box.south - dy, box.east, box.north), dx, dy)
-    bucket = ["_dx", "_dy", "_x", "_y"]
-    return placed.join(listed, [*on, *bucket]).drop(*bucket)
+    salted = listed.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    bucket = ["_dx", "_dy", "_x", "_y", "_salt"]
+    return placed.join(salted, [*on, *bucket]).drop(*bucket)
 
 
 def map_cells_to_scenes(fields: DataFrame, scenes: DataFrame, px_deg: float) -> DataFrame:

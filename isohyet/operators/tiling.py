@@ -14,7 +14,7 @@ from isohyet.functions import exprs
 from isohyet.functions.geo import GLOBE, Box
 from isohyet.functions.tiles import tile_edges, tile_floor, tile_id
 from isohyet.functions.values import has_data, mask_nodata
-from isohyet.operators.layout import spread
+from isohyet.operators.layout import broadcast_if_few, keep_highest, spread
 from isohyet.operators.rasters import AGE, IS_SOUND, newest, raster_extent
 from isohyet.operators.settings import dataset_settings
 from isohyet.schemas import CELL, GEOMETRY, TILE, VARIABLE_DAY
@@ -43,16 +43,18 @@ def newest_per_tile(rasters: DataFrame) -> DataFrame:
     return newest(overlapped, [*VARIABLE_DAY, "tile_size", *CORNER]).withColumn("tile_id", tile_id())
 
 
-def cut_padded(rasters: DataFrame, wanted: DataFrame) -> DataFrame:
+def cut_padded(rasters: DataFrame, wanted: DataFrame, n_wanted: int | None = None) -> DataFrame:
     """Cut each ``wanted`` tile, at full size, from the raster that its ``raster_id`` names.
 
     The tile is moved to the nearest whole pixel of the raster's grid. What lies outside the raster is
     filled with the sentinel, or with 0 if there is none. Tiles of broken rasters have null ``pixels``.
+    If ``n_wanted`` is known to be small, the other sheets are dropped in the scan.
     """
     per_raster = wanted.groupBy("raster_id").agg(
         F.expr("collect_list(struct(tile_id, tile_south, tile_west)) AS tiles")
     )
-    sheets = rasters.dropDuplicates(["raster_id"]).join(per_raster, "raster_id")
+    chosen = per_raster if n_wanted is None else broadcast_if_few(per_raster, n_wanted)
+    sheets = rasters.join(chosen, "raster_id").dropDuplicates(["raster_id"])
     placed = sheets.selectExpr(
         "*",
         "int(rint(tile_size / px_deg)) AS side",
@@ -81,6 +83,13 @@ def cut_padded(rasters: DataFrame, wanted: DataFrame) -> DataFrame:
     return placed.selectExpr(*VARIABLE_DAY, *AGE, "px_deg", "side AS n_rows", "side AS n_cols", "sentinel", tiles)
 
 
+def on_nearest_pixels(cells: DataFrame, px_deg: float) -> DataFrame:
+    """Move cells to the nearest multiple of ``px_deg``. Of those that meet, the first from the north-west wins."""
+    centres = {name: F.floor(F.col(name) / px_deg + 0.5) * px_deg for name in CELL}
+    moved = cells.withColumns({"northing": F.col("lat"), "westing": -F.col("lon"), **centres})
+    return keep_highest(moved, [*VARIABLE_DAY, *CELL], ["northing", "westing"]).drop("northing", "westing")
+
+
 def cells_per_tile(cells: DataFrame, px_deg: float) -> DataFrame:
     """Give each cell to every tile on the globe that its pixel overlaps: up to four, on a corner."""
     return tiles_of_box(cells, Box.footprint(px_deg).within(Box.fixed(GLOBE)))

@@ -84,7 +84,7 @@ def late_days(
     look_back = F.when(F.col("source_kind") == "daily_files", DAILY_FILES_LOOK_BACK).otherwise(OTHER_LOOK_BACK)
     recent = day_range(F.greatest(F.date_sub(F.lit(as_of), look_back), "start_date"), last_published(as_of))
     earliest = as_of - timedelta(days=max(DAILY_FILES_LOOK_BACK, OTHER_LOOK_BACK))
-    sound = rasters.where(F.col("obs_date") >= earliest).where(IS_SOUND).select(*VARIABLE_DAY, *GEOMETRY)
+    sound = rasters.where(F.col("obs_date") >= earliest).where(IS_SOUND).select("raster_id", *VARIABLE_DAY, *GEOMETRY)
     landed = (
         scene_windows(sound, scene_boxes(scenes))
         .groupBy(*SERIES)

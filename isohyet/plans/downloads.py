@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions import exprs
-from isohyet.functions.days import day_range, days_of, last_published, period_starts
+from isohyet.functions.days import day_range, days_of, last_published, period_starts, runs_hold
+from isohyet.functions.geo import Box
 from isohyet.functions.keys import DAILY_FILE_KINDS, MONTHLY_FILE_URLS, granule_key, source_url
-from isohyet.operators.layout import spread
+from isohyet.operators.layout import keep_highest, spread
 from isohyet.operators.settings import MIRROR_SERVES, configured_variables, scene_boxes, source_period
+from isohyet.operators.spatial import sheets_near_boxes
 from isohyet.plans.cubes import with_pending_runs
-from isohyet.schemas import CUBE, SERIES, VARIABLE, VARIABLE_DAY
+from isohyet.schemas import CUBE, SERIES, SLICE, VARIABLE, VARIABLE_DAY
 
 # A downloaded file is kept under its dataset, host and path.
 _FILE_KEY = "concat_ws('/', dataset_id, regexp_replace(regexp_replace(url, '^[a-z]+:/+', ''), '/+', '/')) AS object_key"
@@ -174,6 +176,20 @@ def download_manifest(
     return files.unionByName(requests, allowMissingColumns=True)
 
 
+def served_slices(files: DataFrame, pending: DataFrame) -> DataFrame:
+    """Each slice in ``pending_runs`` with the highest of the ``files`` that hold its day and overlap its ``box``."""
+    extent, box = Box.of("extent"), Box.of("box")
+    near = sheets_near_boxes(files, extent, "file_id", pending, box, on=VARIABLE).where(extent.overlaps(box))
+    days = near.withColumn("obs_date", F.explode(day_range("first_day", "final_day"))).where(runs_hold("pending_runs"))
+    return keep_highest(days.select(*SLICE, "box", "file_id", "url"), SLICE, ["file_id"])
+
+
+def file_manifest(wanted: DataFrame, is_serial: str = "false") -> DataFrame:
+    """Each ``file_id`` that rows name, once, with the key to keep it under. ``is_serial`` is SQL over those rows."""
+    key = "concat(pmod(file_id, 1000), '/', file_id) AS object_key"
+    return wanted.selectExpr("file_id", "dataset_id", "url", key, f"{is_serial} AS is_serial").distinct()
+
+
 def forecast_files(
     datasets: DataFrame, scenes: DataFrame, grids: DataFrame, ledgers: DataFrame, as_of: date
 ) -> DataFrame:

@@ -71,6 +71,11 @@ class Selection:
     def largest_tile_size(self) -> int:
         return max((row.tile_size_deg or DEFAULT_TILE_SIZE for row in self.rows), default=DEFAULT_TILE_SIZE)
 
+    def span(self, otherwise: date) -> tuple[date, date]:
+        """The first and the last day of any variable's range; ``otherwise`` for both if none is selected."""
+        starts, ends = [row.range_start for row in self.rows], [row.range_end for row in self.rows]
+        return min(starts, default=otherwise), max(ends, default=otherwise)
+
     def limited_to(self, first_day: date, final_day: date) -> Selection:
         """The same variables over the part of their range between two days; those with no such part drop out."""
         limits = {
@@ -155,6 +160,17 @@ def narrow(frame: DataFrame, request: RunRequest) -> DataFrame:
     return frame
 
 
+def cut_to_request(datasets: DataFrame, request: RunRequest) -> DataFrame:
+    """The request's datasets as if they had only its variables and days."""
+    limits = {
+        "start_date": F.greatest("start_date", F.lit(request.first_day)),
+        "end_date": F.least("end_date", F.lit(request.final_day)),
+    }
+    if request.variables:
+        limits["vars"] = F.filter("vars", lambda variable: variable.var_name.isin(list(request.variables)))
+    return narrow(datasets, request).withColumns(limits)
+
+
 def datasets_to_audit(request: RunRequest, datasets: DataFrame) -> DataFrame:
     """The request's datasets. With ``respect_end``, one that has ended is expected to lag by the time since then."""
     named = narrow(datasets, request)

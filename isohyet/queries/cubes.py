@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.operators import cubes
-from isohyet.queries.defaults import AS_OF
+from isohyet.plans.requests import RunRequest, narrow
+from isohyet.queries.defaults import AS_OF, RECENT_DAYS
 from isohyet.schemas import CUBE
 from isohyet.sources.cube_store import CubeStore
 from isohyet.sources.tables import Data, Tables
@@ -38,9 +39,8 @@ def rechunk_for_series(
     return cubes.describe_blocks(store.rechunk(sizes))
 
 
-def dense_cube_read(
-    spark: SparkSession, data: Data, first_day: date = date(2024, 12, 28), final_day: date = date(2025, 1, 12)
-) -> DataFrame:
-    """A date range of every cube as a full grid, in which unwritten slots are null."""
+def dense_cube_read(spark: SparkSession, data: Data, request: RunRequest = RECENT_DAYS) -> DataFrame:
+    """The request's cubes, variables, days and box as a full grid, in which unwritten slots are null."""
     tables = Tables.of(spark, data)
-    return cubes.dense_read(tables.cube_cells, tables.cube_stores, first_day, final_day)
+    cells, grids = narrow(tables.cube_cells, request), narrow(tables.cube_stores, request)
+    return narrow(cubes.dense_read(cells, grids, request.first_day, request.final_day, request.bbox), request)

@@ -9,6 +9,7 @@ AS_OF = date(2025, 1, 15)
 
 # Every dataset, variable and scene, over all published days.
 EVERYTHING = RunRequest(AS_OF, from_start=True)
+RECENT_DAYS = RunRequest(AS_OF, first_day=date(2024, 12, 28), final_day=date(2025, 1, 12))
 
 RAIN = Variable("mizzle", "rain")
 NEW_RAIN = Variable("mizzle-v2", "rain_gauge")

@@ -1,15 +1,71 @@
-"""What the sources deliver: staging it, putting it in standard form, and checking it."""
+"""What the sources deliver: fetching and staging it, putting it in standard form, and checking it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isohyet.jobs.feeds import FORECAST_FEEDS
+from isohyet.jobs.feeds.files import MONTHLY_RETRY
+from isohyet.jobs.forecast_files import decode_for_scenes
 from isohyet.operators import daily, rasters, spatial
+from isohyet.plans.cubes import days_to_skip, with_pending_runs
+from isohyet.plans.downloads import file_manifest, served_slices
+from isohyet.plans.requests import RunRequest, select_scenes, select_variables
+from isohyet.queries.defaults import EVERYTHING
+from isohyet.schemas import FORECAST_FIELD, VARIABLE
+from isohyet.sources.download import Retry
 from isohyet.sources.objects import ObjectFolder
+from isohyet.sources.origins import Origin, RecordedOrigin
 from isohyet.sources.results import save_result
 from isohyet.sources.staging import stage
 from isohyet.sources.tables import Data, Tables
 from isohyet.sources.workspace import new_folder
 
 
+def download_granules(
+    spark: SparkSession,
+    data: Data,
+    request: RunRequest = EVERYTHING,
+    out_dir: str | None = None,
+    origin: Origin | None = None,
+) -> DataFrame:
+    """Fetch every file that an existing cube waits for into ``files``, and return the ``outcomes`` saved beside them.
+
+    Queued sources get one request at a time. The origin is by default the one recorded in the data folder.
+    """
+    tables, out_dir = Tables.of(spark, data), out_dir or new_folder(spark, "downloads")
+    origin, selection = origin or RecordedOrigin.of(tables), select_variables(request, tables.datasets)
+    series = selection.series(select_scenes(request, tables.scenes), tables.cube_stores)
+    pending = with_pending_runs(series, days_to_skip(tables.ledgers, request))
+    served = served_slices(origin.files(selection.variables, *selection.span(request.as_of)), pending)
+    manifest = file_manifest(served.join(selection.settings("source_kind"), VARIABLE), "source_kind = 'queue'")
+    folder = ObjectFolder(spark, f"{out_dir}/files")
+    return save_result(origin.fetch(save_result(manifest, "manifest", out_dir), folder, Retry()), "outcomes", out_dir)
+
+
+def decode_forecast_files(
+    spark: SparkSession,
+    data: Data,
+    request: RunRequest = EVERYTHING,
+    out_dir: str | None = None,
+    origin: Origin | None = None,
+) -> DataFrame:
+    """Fetch the origin's monthly GRIB2 files, and return each one's configured fields over the scenes as forecast rows.
+
+    Files that do not arrive or cannot be read are saved as ``failures``, with the reason.
+    """
+    tables, out_dir = Tables.of(spark, data), out_dir or new_folder(spark, "forecast-files")
+    origin, folder = origin or RecordedOrigin.of(tables), ObjectFolder(spark, f"{out_dir}/files")
+    selection = select_variables(request, tables.datasets, f"source_kind IN {tuple(FORECAST_FEEDS)}")
+    listed = origin.files(selection.variables, *selection.span(request.as_of))
+    fetched = save_result(origin.fetch(file_manifest(listed), folder, MONTHLY_RETRY), "outcomes", out_dir)
+    named = listed.join(selection.settings("source_file"), VARIABLE).select("file_id", "source_file").distinct()
+    files = fetched.where("outcome = 'ok'").join(named, "file_id")
+    codes = tables.grib_codes.join(selection.variables, FORECAST_FIELD, "left_semi")
+    decoded = decode_for_scenes(files, folder, tables.datasets, codes, select_scenes(request, tables.scenes), out_dir)
+    lost = fetched.where("outcome != 'ok'").selectExpr("object_key", "coalesce(error_text, outcome) AS error")
+    save_result(decoded.failures.unionByName(lost), "failures", out_dir)
+    return fetched.select("file_id", "object_key").join(decoded.rows, "object_key").drop("object_key")
+
+
 def stage_downloads(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Unwrap every download into ``files``, and return each fetch's outcome. The reasons are saved as ``staged``."""
     tables, out_dir = Tables.of(spark, data), out_dir or new_folder(spark, "staging")

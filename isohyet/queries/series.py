@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isohyet.analytics import climatology, editions, events, extremes, gap_fill, maps, sites
+from isohyet.analytics import boxes, climatology, editions, events, extremes, gap_fill, maps, sites
 from isohyet.analytics.cells import Variable, values_of
 from isohyet.queries.defaults import HIGH_TEMPERATURE, MEAN_TEMPERATURE, NEW_RAIN, RAIN, REANALYSIS_RAIN, SUNLIGHT
 from isohyet.schemas import CELL
+from isohyet.sources.results import save_result
 from isohyet.sources.tables import Data, Tables
 from isohyet.sources.workspace import Scratch
 
@@ -21,6 +22,12 @@ def point_series(spark: SparkSession, data: Data) -> DataFrame:
     return sites.point_series(tables.sites, tables.cube_stores, tables.cube_cells)
 
 
+def zone_series(spark: SparkSession, data: Data, reach_deg: float = 0.25) -> DataFrame:
+    """The daily history of the cells within ``reach_deg`` of each site, as small grids."""
+    tables = Tables.of(spark, data)
+    return boxes.zone_series(boxes.zones_around(tables.sites, reach_deg), tables.cube_stores, tables.cube_cells)
+
+
 def point_totals_from_hourly(spark: SparkSession, data: Data) -> DataFrame:
     """Daily rainfall or radiation at each site, straight from hourly accumulations."""
     tables = Tables.of(spark, data)
@@ -106,15 +113,21 @@ def compare_editions(spark: SparkSession, data: Data, old: Variable = RAIN, new:
     return editions.compare(editions.pair_editions(Tables.of(spark, data).cube_cells, old, new))
 
 
-def rain_events(spark: SparkSession, data: Data, variable: Variable = RAIN) -> DataFrame:
-    """Heavy rain as connected events across cells and days."""
+def rain_events(spark: SparkSession, data: Data, variable: Variable = RAIN, out_dir: str | None = None) -> DataFrame:
+    """Heavy rain as connected events across cells and days, saved as ``events``."""
     tables = Tables.of(spark, data)
-    return events.trace_events(values_of(tables.cube_cells, variable), tables.cube_stores, Scratch(spark))
+    with Scratch(spark) as scratch:
+        traced = events.trace_events(values_of(tables.cube_cells, variable), tables.cube_stores, scratch)
+        return save_result(traced, "events", out_dir)
 
 
-def fill_nodata_cells(spark: SparkSession, data: Data, variable: Variable = RAIN) -> DataFrame:
-    """Rainfall spread into cloud holes and offshore cells, ring by ring."""
+def fill_nodata_cells(
+    spark: SparkSession, data: Data, variable: Variable = RAIN, out_dir: str | None = None
+) -> DataFrame:
+    """Rainfall spread into cloud holes and offshore cells, ring by ring, saved as ``filled``."""
     tables = Tables.of(spark, data)
     grids = tables.cube_stores.where(F.col("dataset_id") == variable.dataset_id)
-    filled = gap_fill.fill_open_cells(values_of(tables.cube_cells, variable), grids, Scratch(spark))
-    return filled.selectExpr("scene", "obs_date", *CELL, "ring AS fill_round", "val")
+    with Scratch(spark) as scratch:
+        filled = gap_fill.fill_open_cells(values_of(tables.cube_cells, variable), grids, scratch)
+        columns = filled.selectExpr("scene", "obs_date", *CELL, "ring AS fill_round", "val")
+        return save_result(columns, "filled", out_dir)

@@ -1,12 +1,14 @@
 """Publishing, planning and reading the tile archive."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isohyet.jobs.feeds import MirrorFeed, RasterFeed
-from isohyet.jobs.tile_sync import compare_states, sync_tiles
+from isohyet.jobs.feeds import FORECAST_FEEDS, MirrorFeed, QueueFeed, RasterFeed, forecast_requests
+from isohyet.jobs.tile_sync import TileRun, compare_states, sync_tiles
 from isohyet.operators import archive, tiling
 from isohyet.operators.rasters import IS_SOUND, with_sentinel
 from isohyet.plans import tiles as tile_plans
@@ -41,6 +43,42 @@ def sync_tiles_clipped(
     """Publish the mirror's daily fields as unpadded tiles, and return each tile's outcome, totals and bounds."""
     tables = Tables.of(spark, data)
     run = sync_tiles(_archive(tables, out_dir), MirrorFeed(tables.mirror_fields, ["daily"]), tables.datasets, request)
+    return _totals_and_bounds(run)
+
+
+def sync_tiles_from_forecasts(
+    spark: SparkSession,
+    data: Data,
+    request: RunRequest = EVERYTHING,
+    out_dir: str | None = None,
+    pixel_sizes: Mapping[str, float] | None = None,
+) -> DataFrame:
+    """Publish daily forecast means as unpadded tiles, and return each tile's outcome, totals and bounds.
+
+    Pixels are as fine as the source's own cells, unless ``pixel_sizes`` gives a dataset's in degrees.
+    """
+    tables = Tables.of(spark, data)
+    target = _archive(tables, out_dir)
+
+    def publish(kind: str, part: RunRequest) -> DataFrame:
+        feed = FORECAST_FEEDS[kind](tables.forecast_fields)
+        sized = replace(feed, px_deg=(pixel_sizes or {}).get(part.dataset_id, feed.px_deg))
+        return _totals_and_bounds(sync_tiles(target, sized, tables.datasets, part))
+
+    return reduce(DataFrame.unionByName, [publish(*part) for part in forecast_requests(request, tables.datasets)])
+
+
+def sync_tiles_from_queue(
+    spark: SparkSession, data: Data, request: RunRequest = EVERYTHING, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the queued service's answers as unpadded tiles, and return each asked tile's outcome and totals."""
+    tables = Tables.of(spark, data)
+    feed = QueueFeed(tables.granule_fetches, tables.scenes)
+    run = sync_tiles(_archive(tables, out_dir), feed, tables.datasets, request)
+    return _totals_and_bounds(run).drop("west", "south", "east", "north")
+
+
+def _totals_and_bounds(run: TileRun) -> DataFrame:
     bounds = ["west", "north - n_rows * px_deg AS south", "west + n_cols * px_deg AS east", "north"]
     return tiling.with_pixel_totals(run.tiles()).selectExpr(*TILE, "outcome", "n_valid", "val_sum", *bounds)
 

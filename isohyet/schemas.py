@@ -78,3 +78,15 @@ SITES = """
     site_id BIGINT, dataset_id STRING, scene STRING, var_name STRING, lat DOUBLE, lon DOUBLE,
     first_day DATE, final_day DATE, threshold DOUBLE
 """
+
+ORIGIN_FILES = """
+    file_id BIGINT, dataset_id STRING, url STRING, content_name STRING, first_day DATE, final_day DATE,
+    west DOUBLE, south DOUBLE, east DOUBLE, north DOUBLE, payload BINARY
+"""
+
+ORIGIN_ANSWERS = "file_id BIGINT, attempt INT, http_status INT, cut_after BIGINT"
+
+GRIB_CODES = """
+    dataset_id STRING, source_file STRING, file_field STRING,
+    discipline INT, category INT, param_number INT, level_type INT, level_value INT
+"""

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     # Loads run many small plans over and over: keep their compiled code, and describe them only briefly.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
+    # Spark sizes its memory pages for few, large tasks, and a load's many small ones spend their time clearing them.
+    "spark.buffer.pageSize": "2m",
     # Recording the Python call site of every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -150,7 +150,7 @@ def scan(source: Source, wanted: DataFrame, datasets: DataFrame, scratch: Scratc
         yield report
 
     schema = f"{schemas.DAY_RASTERS}, key STRING, sheet_no INT, days ARRAY<DATE>, outcome STRING, message STRING"
-    fetched = scratch.keep(map_records(in_lanes(work, "key", workers or source.workers), fetch, schema))
+    fetched = scratch.keep(map_records(in_lanes(work, "key", F.lit(""), workers or source.workers), fetch, schema))
     reports = fetched.where("outcome IS NOT NULL").select("key", *VARIABLE, "days", "outcome", "message")
     sheets = fetched.where("outcome IS NULL").join(reports.where("outcome != 'ok'"), ["key", *VARIABLE], "left_anti")
     raster_id = "coalesce(raster_id, xxhash64(dataset_id, key, sheet_no)) AS raster_id"

@@ -8,10 +8,12 @@ rewritten or deleted: a table is replaced by writing ``<table>/snapshot=N``, whi
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import date
 from functools import cached_property, reduce
 
 from pyspark import inheritable_thread_target
@@ -19,16 +21,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from isohyet.functions.days import one_of
 from isohyet.sources.workspace import Folder
 
+# Readers skip whole row groups by their statistics, so small ones let a point read skip more.
+ROW_GROUP_BYTES = 8 << 20
+
 
 @dataclass(frozen=True)
 class Table:
-    """The name, schema and partition columns of one table."""
+    """The name, schema and partition columns of one table.
+
+    The rest is SQL: for columns ``derived`` as rows are written, their order in a file, and the ``day`` of a row.
+    """
 
     name: str
     columns: str
     partition_by: tuple[str, ...] = ()
+    derived: tuple[tuple[str, str], ...] = ()
+    sort_by: tuple[str, ...] = ()
+    day: str = "obs_date"
 
     @cached_property
     def schema(self) -> StructType:
@@ -40,48 +52,117 @@ class Table:
         return StructType.fromDDL(f"{self.columns}, batch INT")
 
 
+@dataclass
+class _Contents:
+    """Which of the first ``n_seen`` finished batches make up a table, and the days of those already looked into."""
+
+    n_seen: int = 0
+    snapshot: int = 0
+    batches: list[int] = field(default_factory=list)
+    n_dated: int = 0
+    by_day: dict[date, list[int]] = field(default_factory=lambda: defaultdict(list))
+
+
 class BatchLog:
-    """The tables under one root folder."""
+    """The tables under one root folder.
+
+    Each folder is listed once, on first use. After that, only the markers of open and newer batches are looked up,
+    so the next batch of a long-running job costs the same however many came before.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root).uri
         self._markers = Folder(spark, f"{self.root}/_batches")
+        self._next: int | None = None
+        self._open: set[int] = set()
+        self._finished: list[int] = []
+        self._contents: dict[str, _Contents] = defaultdict(_Contents)
 
     def committed(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        return _numbers(self._markers.names(), r"(\d+)\.done")
+        self._catch_up()
+        return sorted(self._finished)
+
+    def work_folder(self, name: str) -> str:
+        """A folder that stays the same until another batch finishes, so a stopped job finds its files again."""
+        return f"{self.root}/{name}/after-{max(self.committed(), default=0)}"
 
     @contextmanager
     def batch(self) -> Iterator[Batch]:
         """Open the next batch. It becomes visible when the block ends without an exception."""
-        number = 1 + max(_numbers(self._markers.names(), r"(\d+)\.\w+"), default=0)
+        self._catch_up()
+        number = self._next
         while not self._markers.claim(f"{number}.started"):
             number += 1
         yield Batch(self, number)
         self._markers.claim(f"{number}.done")
 
-    def read(self, table: Table, base: DataFrame | None = None, replace_by: Sequence[str] = ()) -> DataFrame:
+    def read(
+        self,
+        table: Table,
+        base: DataFrame | None = None,
+        replace_by: Sequence[str] = (),
+        days: Collection[date] | None = None,
+    ) -> DataFrame:
         """The table's rows with their ``batch``. ``base`` holds rows older than any batch and counts as batch 0.
 
-        With ``replace_by``, a batch's rows replace all earlier rows that are equal in those columns.
+        With ``replace_by``, a batch's rows replace all earlier rows that are equal in those columns. With ``days``,
+        only their rows are returned, and batches that have none are not opened.
         """
-        start, changes = self.layers(table, base)
+        start, changes = self.layers(table, base, days)
         rows = reduce(DataFrame.unionByName, [layer for layer in (start, changes) if layer is not None])
+        if days is not None:
+            rows = rows.where(one_of(table.day, days))
         return newest_only(rows, changes, replace_by) if replace_by and changes is not None else rows
 
-    def layers(self, table: Table, base: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+    def layers(
+        self, table: Table, base: DataFrame | None = None, days: Collection[date] | None = None
+    ) -> tuple[DataFrame, DataFrame | None]:
         """The last snapshot (else the base, else no rows), and the batches since then if there are any."""
-        finished, names = set(self.committed()), Folder(self.spark, f"{self.root}/{table.name}").names()
-        snapshot = max(finished.intersection(_numbers(names, r"snapshot=(\d+)")), default=0)
-        if snapshot:
+        contents = self._contents_of(table)
+        if snapshot := contents.snapshot:
             base = self.spark.read.schema(table.schema).parquet(f"{self.root}/{table.name}/snapshot={snapshot}")
         elif base is None:
             base = self.spark.range(0).limit(0)
-        later = [number for number in _numbers(names, r"batch=(\d+)") if number in finished and number > snapshot]
+        numbers = contents.batches if days is None else self._batches_on(table, contents, days)
+        later = sorted(number for number in numbers if number > snapshot)
         start = base.selectExpr("*", f"{snapshot} AS batch").to(table.stamped_schema)
         return start, self.read_batches(table, later) if later else None
 
+    def _catch_up(self) -> None:
+        if self._next is None:
+            names = self._markers.names()
+            self._finished = _numbers(names, r"(\d+)\.done")
+            self._open = set(_numbers(names, r"(\d+)\.started")).difference(self._finished)
+            self._next = 1 + max([*self._finished, *self._open], default=0)
+        while self._markers.holds(f"{self._next}.started"):
+            self._open.add(self._next)
+            self._next += 1
+        ended = [number for number in sorted(self._open) if self._markers.holds(f"{number}.done")]
+        self._open.difference_update(ended)
+        self._finished += ended
+
+    def _contents_of(self, table: Table) -> _Contents:
+        self._catch_up()
+        contents = self._contents[table.name]
+        if unseen := self._finished[contents.n_seen :]:
+            folder = Folder(self.spark, f"{self.root}/{table.name}")
+            holds = folder.holds if contents.n_seen else set(folder.names()).__contains__
+            contents.snapshot = max([contents.snapshot, *(number for number in unseen if holds(f"snapshot={number}"))])
+            contents.batches += [number for number in unseen if holds(f"batch={number}")]
+            contents.n_seen += len(unseen)
+        return contents
+
+    def _batches_on(self, table: Table, contents: _Contents, days: Collection[date]) -> set[int]:
+        if undated := [number for number in contents.batches[contents.n_dated :] if number > contents.snapshot]:
+            dated = self.read_batches(table, undated).groupBy("batch").agg(F.collect_set(F.expr(table.day)))
+            for number, its_days in dated.collect():
+                for day in its_days:
+                    contents.by_day[day].append(number)
+        contents.n_dated = len(contents.batches)
+        return {number for day in days for number in contents.by_day[day]}
+
     def read_batches(self, table: Table, numbers: Sequence[int]) -> DataFrame:
         """The rows that these batches added, whatever became of them later."""
         folder = f"{self.root}/{table.name}"
@@ -110,10 +191,14 @@ class Batch:
 
     def _write_all(self, frames: Mapping[Table, DataFrame], kind: str) -> None:
         def write(table: Table, frame: DataFrame) -> None:
+            frame = frame.withColumns({name: F.expr(value) for name, value in table.derived})
             absent = set(table.schema.names) - set(frame.columns)
             if absent:
                 raise ValueError(f"rows for {table.name} lack the columns {sorted(absent)}")
-            writer = frame.to(table.schema).write.partitionBy(list(table.partition_by))
+            rows = frame.to(table.schema)
+            if table.sort_by:
+                rows = rows.sortWithinPartitions(*table.partition_by, *map(F.expr, table.sort_by))
+            writer = rows.write.partitionBy(list(table.partition_by)).option("parquet.block.size", ROW_GROUP_BYTES)
             writer.parquet(f"{self.log.root}/{table.name}/{kind}={self.number}")
 
         with ThreadPoolExecutor(len(frames)) as pool:

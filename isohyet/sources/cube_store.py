@@ -8,7 +8,9 @@ what is already there. :meth:`CubeStore.rechunk` folds the batches into one tabl
 from __future__ import annotations
 
 import copy
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +36,15 @@ GRIDS = Table(
 LEDGER = Table("ledger", schemas.LEDGERS)
 
 # ``origin_id`` names the raster or download that a value came from, if it came from one.
-CELLS = Table("cells", f"{schemas.CUBE_CELLS}, origin_id BIGINT", tuple(VARIABLE))
-BLOCKED_CELLS = Table(CELLS.name, f"{CELLS.columns}, time_block INT, lat_block INT, lon_block INT", CELLS.partition_by)
+# Each file runs place by place and year by year, so reads of points and boxes skip most of it.
+CELLS = Table(
+    "cells",
+    f"{schemas.CUBE_CELLS}, origin_id BIGINT, area INT",
+    tuple(VARIABLE),
+    derived=(("area", cubes.AREA),),
+    sort_by=("area", "scene", "year(obs_date)", "lat", "lon", "obs_date"),
+)
+BLOCKED_CELLS = replace(CELLS, columns=f"{CELLS.columns}, time_block INT, lat_block INT, lon_block INT", sort_by=())
 
 # Every slice that a batch tried to write. Its ``outcome`` is written, failed with a ``message``,
 # or missing if the source said so.
@@ -79,7 +88,7 @@ class CubeStore:
         """The same tables with this store's current cubes and ledgers, for queries to run on."""
         current = copy.copy(tables)
         current.cube_stores = self.grids().to(StructType.fromDDL(schemas.CUBE_STORES))
-        current.cube_cells = self.cells().to(StructType.fromDDL(schemas.CUBE_CELLS))
+        current.cube_cells = self.cells().to(StructType.fromDDL(f"{schemas.CUBE_CELLS}, area INT"))
         current.ledgers = self.ledgers()
         return current
 
@@ -114,9 +123,9 @@ class CubeStore:
         safe, doubtful = marked.where("(batch < last_batch) IS NOT TRUE"), marked.where("batch < last_batch")
         return safe.unionByName(newest_only(doubtful, loaded, SLICE)).select(*versions.columns)
 
-    def slices(self) -> DataFrame:
-        """The attempts to write a slice: where each came from, or why it failed."""
-        return self.log.read(SLICES)
+    def slices(self, days: Collection[date] | None = None) -> DataFrame:
+        """The attempts to write a slice, on some ``days`` or all: where each came from, or why it failed."""
+        return self.log.read(SLICES, days=days)
 
     def quarantine(self) -> DataFrame:
         """The deliveries that were set aside, each once."""

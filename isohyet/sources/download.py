@@ -8,11 +8,11 @@ from http.client import HTTPException, IncompleteRead
 from typing import TypeVar
 from urllib.error import HTTPError, URLError
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isohyet import schemas
-from isohyet.operators.layout import spread
+from isohyet.operators.layout import spread, task_count
 from isohyet.sources.objects import ObjectFolder
 from isohyet.sources.tasks import Record, map_records
 
@@ -24,14 +24,14 @@ Transport = Callable[[str, str | None], Iterable[bytes]]
 TIMEOUT_SECONDS = 180
 PIECE_BYTES = 1 << 20
 
-# How many requests a public server gets at once by default. A whole cluster would overwhelm it.
+# How many requests one public server gets at once by default. A whole cluster would overwhelm it.
 WEB_WORKERS = 8
 
 # Besides server errors, the HTTP statuses worth another try: request timeout and too many requests.
 PASSING_STATUSES = (408, 429)
 
 DOWNLOADS = """
-    dataset_id STRING, url STRING, object_key STRING,
+    file_id BIGINT, dataset_id STRING, url STRING, object_key STRING,
     outcome STRING, n_attempts INT, n_bytes BIGINT, error_text STRING
 """
 
@@ -56,10 +56,14 @@ def open_url(url: str, request_json: str | None = None) -> Iterator[bytes]:
 
 @dataclass(frozen=True)
 class Retry:
-    """How often to try, and how long to wait before the second try. The wait doubles each time."""
+    """How often to try, and how long to wait before the second try. The wait doubles each time.
+
+    Timeouts, cut transfers, throttling and server errors may pass. A refusal is final unless ``after_refusals``.
+    """
 
     attempts: int = 4
     first_wait: float = 10.0
+    after_refusals: bool = False
 
     def run(self, action: Callable[[], Result]) -> Result:
         """Call ``action`` until it succeeds, fails for good, or the attempts are used up."""
@@ -67,26 +71,31 @@ class Retry:
             try:
                 return action()
             except (OSError, HTTPException) as error:
-                if not _may_pass(error):
+                if not self._may_pass(error):
                     raise
                 time.sleep(self.first_wait * 2**failures)
         return action()
 
-
-def _may_pass(error: Exception) -> bool:
-    if isinstance(error, HTTPError):
-        return error.code >= 500 or error.code in PASSING_STATUSES
-    return not isinstance(error, FileNotFoundError)
+    def _may_pass(self, error: Exception) -> bool:
+        if isinstance(error, HTTPError):
+            return self.after_refusals or 500 <= error.code < 600 or error.code in PASSING_STATUSES
+        return not isinstance(error, FileNotFoundError)
 
 
-def in_lanes(work: DataFrame, key: str, workers: int | None) -> DataFrame:
-    """Share rows out by ``key`` over ``workers`` tasks, or over the whole cluster if that is None.
+def in_lanes(work: DataFrame, key: str, service: Column, workers: int | None) -> DataFrame:
+    """Share each ``service``'s rows out by ``key`` over ``workers`` tasks of its own, or the whole cluster if None.
 
-    Rows with ``is_serial`` set follow one another in a single task, because queued services penalize parallel
+    A service whose rows have ``is_serial`` set gets a single task, because queued services penalize parallel
     requests. Run such work with speculative execution off.
     """
-    laned = work.withColumn("lane", F.expr(f"IF(is_serial, '', {key})"))
-    return (laned.repartition(workers, "lane") if workers else spread(laned, "lane")).drop("lane")
+    tasks = max(task_count(work), workers or 0)
+    named = work.withColumns({"service": service, "n_lanes": F.expr(f"IF(is_serial, 1, {workers or tasks})")})
+    # There are only as many services as configured sources, so numbering them in one task costs nothing.
+    lanes_so_far = F.sum("n_lanes").over(Window.partitionBy(F.lit(0)).orderBy("service", "n_lanes"))
+    services = named.select("service", "n_lanes").distinct().withColumn("last_lane", lanes_so_far)
+    lane = F.col("last_lane") - F.pmod(F.xxhash64(key), "n_lanes")
+    laned = named.join(F.broadcast(services), ["service", "n_lanes"])
+    return laned.repartitionById(tasks, lane.cast("int")).select(*work.columns)
 
 
 def download(
@@ -100,14 +109,30 @@ def download(
 
     The ``outcome`` is ok, missing (the source has no such file) or error. A file appears only once it is
     whole and is never fetched again, so a rerun or a retried task carries on where the last one stopped.
+    Each host gets ``workers`` requests at a time, and one if its rows have ``is_serial`` set.
     """
 
+    def request(file: Record, attempt: int) -> Iterable[bytes]:
+        return transport(file["url"], file.get("request_json"))
+
+    return fetch_files(manifest, folder, request, retry, workers)
+
+
+def fetch_files(
+    manifest: DataFrame,
+    folder: ObjectFolder,
+    request: Callable[[Record, int], Iterable[bytes]],
+    retry: Retry,
+    workers: int | None,
+) -> DataFrame:
+    """:func:`download` through a function that makes a row's numbered ``request``."""
+
     def fetch(file: Record) -> Iterator[Record]:
         result = {**file, "outcome": "ok", "n_attempts": 0, "n_bytes": folder.size(file["object_key"])}
 
         def attempt() -> int:
             result["n_attempts"] += 1
-            return folder.put(file["object_key"], transport(file["url"], file["request_json"]))
+            return folder.put(file["object_key"], request(file, result["n_attempts"]))
 
         try:
             if result["n_bytes"] is None:
@@ -118,7 +143,8 @@ def download(
             result.update(outcome="error", error_text=f"{type(error).__name__}: {error}")
         yield result
 
-    return map_records(in_lanes(manifest, "object_key", workers), fetch, DOWNLOADS)
+    host = F.expr("coalesce(try_parse_url(url, 'HOST'), '')")
+    return map_records(in_lanes(manifest, "object_key", host, workers), fetch, DOWNLOADS)
 
 
 def as_fetch_log(outcomes: DataFrame, manifest: DataFrame, folder: ObjectFolder) -> DataFrame:

@@ -1,97 +1,106 @@
-"""Forecast rows from monthly GRIB2 files (WMO FM 92).
+"""Forecast fields from monthly GRIB2 files (WMO FM 92).
 
-Supported are regular and Gaussian latitude/longitude grids, with simple or IEEE packing and an optional
-bitmap. Anything else is reported for that file, never guessed at.
+Supported are even, listed and Gaussian latitude/longitude grids, with simple, complex or IEEE packing and an
+optional bitmap. Anything else is reported for that file, never guessed at.
 """
 
 import struct
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from datetime import datetime
 from typing import BinaryIO
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from isohyet.operators.layout import spread
+from isohyet.operators.rasters import cells_on_axes
 from isohyet.schemas import FORECAST_FIELD
 from isohyet.sources.objects import ObjectFolder
 from isohyet.sources.tasks import Record, map_records
 
-Parameter = tuple[int, int, int]
-
-# The usual names of the fields, with their WMO discipline, category and parameter number.
-WMO_PARAMETERS = {"t2m": (0, 0, 0), "u10": (0, 2, 2), "v10": (0, 2, 3)}
+# The numbers that mark a field in a message, as the ``grib_codes`` table names them.
+CODE = ["discipline", "category", "param_number", "level_type", "level_value"]
 
 # Section numbers, template numbers, and the hours in each unit of forecast time.
 IDENTIFICATION, GRID, PRODUCT, PACKING, BITMAP, DATA = 1, 3, 4, 5, 6, 7
-REGULAR_GRID, GAUSSIAN_GRID = 0, 40
-SIMPLE_PACKING, IEEE_PACKING = 0, 4
+EVEN_GRID, LISTED_GRID, GAUSSIAN_GRID = 0, 4, 40
+SIMPLE_PACKING, COMPLEX_PACKING, DIFFERENCE_PACKING, IEEE_PACKING = 0, 2, 3, 4
 BITMAP_GIVEN, BITMAP_AS_BEFORE, NO_BITMAP = 0, 254, 255
+NORTHWARD = 0x40
 HOURS_PER_UNIT = {1: 1, 2: 24, 10: 3, 11: 6, 12: 12}
 
 DECODED = """
     object_key STRING, dataset_id STRING, source_file STRING, file_field STRING, cycle_time TIMESTAMP_NTZ,
-    step_hours INT, lats ARRAY<DOUBLE>, lons ARRAY<DOUBLE>, vals ARRAY<FLOAT>, error STRING
+    step_hours INT, scene STRING, lats ARRAY<DOUBLE>, lons ARRAY<DOUBLE>, sentinel FLOAT, pixels ARRAY<FLOAT>,
+    error STRING
 """
 
 
-def decode_files(
-    files: DataFrame, folder: ObjectFolder, parameters: Mapping[str, Parameter] = WMO_PARAMETERS
-) -> DataFrame:
-    """One row per wanted field of each file, cropped; and one with an ``error`` for a file that cannot be read.
+def wanted_codes(codes: DataFrame, variables: DataFrame) -> DataFrame:
+    """Per dataset and source file, the ``codes`` of the fields that these variables read, ready to be joined."""
+    wanted = codes.join(variables, FORECAST_FIELD, "left_semi").groupBy("dataset_id", "source_file")
+    return F.broadcast(wanted.agg(F.collect_set(F.struct("file_field", *CODE)).alias("codes")))
+
 
-    ``files`` has ``object_key``, ``dataset_id``, ``source_file``, the list ``file_fields`` and a ``box``. A file
-    is read once, a message at a time, and messages of other fields are passed over without being unpacked.
+def decode_files(files: DataFrame, folder: ObjectFolder) -> DataFrame:
+    """Read each file once, a message at a time, and crop its wanted fields to each of its ``crops``.
+
+    ``files`` has ``object_key``, ``dataset_id``, ``source_file``, ``codes``, and ``crops``, a list of ``scene`` and
+    ``box``. A wanted message gives a row without a scene, and one for each box that holds a cell's centre, with
+    its pixels from the north-west. Repeated messages count once, and others are not unpacked. A file that cannot
+    be read whole gives a row with the ``error``.
     """
 
     def read(file: Record) -> Iterator[Record]:
+        about, fields = {name: file[name] for name in ("object_key", "dataset_id", "source_file")}, {}
+        for code in file["codes"] or ():
+            fields.setdefault(tuple(code[name] for name in CODE), []).append(code["file_field"])
         try:
-            wanted = {parameters[name]: name for name in file["file_fields"]}
             with folder.open(file["object_key"]) as stream:
-                yield from ({**file, **field} for field in _cropped_fields(stream, wanted, tuple(file["box"].values())))
-        except (OSError, ValueError, LookupError, struct.error) as error:
-            yield {**file, "error": f"{type(error).__name__}: {error}"}
+                yield from ({**about, **row} for row in _cropped_fields(stream, fields, file["crops"]))
+        except (OSError, ValueError, LookupError, OverflowError, struct.error) as error:
+            yield {**about, "error": f"{type(error).__name__}: {error}"}
 
     return map_records(spread(files, "object_key"), read, DECODED)
 
 
+def from_whole_files(decoded: DataFrame) -> DataFrame:
+    """A file with an error gives no rows, not even from before the damage."""
+    return decoded.join(decoded.where("error IS NOT NULL").select("object_key"), "object_key", "left_anti")
+
+
 def forecast_rows(decoded: DataFrame) -> DataFrame:
-    """One row per point. A file with an error gives none, not even from before the damage."""
-    whole = decoded.join(decoded.where("error IS NOT NULL").select("object_key"), "object_key", "left_anti")
-    points = whole.selectExpr("*", "posexplode(vals) AS (point, val)")
-    return points.selectExpr(
-        *FORECAST_FIELD, "cycle_time", "step_hours", "lats[point] AS lat", "lons[point] AS lon", "val"
-    )
+    """One row per cropped cell of a whole file, with its longitude from 0 to 360 as in the file."""
+    cells = cells_on_axes(from_whole_files(decoded), ["object_key", *FORECAST_FIELD, "cycle_time", "step_hours"])
+    return cells.withColumn("lon", F.expr("IF(lon < 0, lon + 360, lon)"))
 
 
-def _cropped_fields(stream: BinaryIO, wanted: Mapping[Parameter, str], bounds: Sequence[float]) -> Iterator[Record]:
-    grid = None
+def _cropped_fields(stream: BinaryIO, fields: Mapping[tuple, list[str]], crops: list[Record]) -> Iterator[Record]:
+    grid, seen = None, set()
     for discipline, sections in _fields(stream):
-        name = wanted.get((discipline, *sections[PRODUCT][9:11]))
-        if name is None:
+        category, number, unit, steps, level, scale, height = struct.unpack_from(">BB6xBIBBI", sections[PRODUCT], 9)
+        code = discipline, category, number, level, _signed(height, 32) / 10 ** _signed(scale, 8)
+        if code not in fields:
             continue
-        if grid != sections[GRID]:
-            grid = sections[GRID]
-            points, lats, lons = _points_inside(grid, bounds)
-        if not points.size:
+        cycle, step = datetime(*struct.unpack_from(">H5B", sections[IDENTIFICATION], 12)), steps * HOURS_PER_UNIT[unit]
+        if (code, cycle, step) in seen:
             continue
-        present, values = _unpack(sections, points)
-        unit, steps = struct.unpack_from(">BI", sections[PRODUCT], 17)
-        yield {
-            "file_field": name,
-            "cycle_time": datetime(*struct.unpack_from(">H5B", sections[IDENTIFICATION], 12)),
-            "step_hours": steps * HOURS_PER_UNIT[unit],
-            "lats": lats[present],
-            "lons": lons[present],
-            "vals": values.astype(np.float32),
-        }
+        seen.add((code, cycle, step))
+        if grid != sections[GRID]:
+            lats, lons = _axes(grid := sections[GRID])
+            windows = [_window(lats, lons, crop) for crop in crops]
+        values = _values(sections, len(lats) * len(lons))
+        for name in fields[code]:
+            yield (message := {"file_field": name, "cycle_time": cycle, "step_hours": step})
+            yield from ({**message, **window, "pixels": values[points]} for points, window in windows if points.size)
 
 
 def _fields(stream: BinaryIO) -> Iterator[tuple[int, dict[int, bytes]]]:
     """The discipline and sections of each field. A message may hold several fields that share sections."""
     while head := stream.read(16):
         magic, discipline, edition, length = struct.unpack(">4s2xBBQ", head)
-        if (magic, edition) != (b"GRIB", 2) or not 16 < length < 1 << 32:
+        if (magic, edition) != (b"GRIB", 2) or not 16 < length < 1 << 31:
             raise ValueError("not a GRIB2 message")
         body = stream.read(length - 16)
         if len(body) != length - 16 or not body.endswith(b"7777"):
@@ -106,48 +115,106 @@ def _fields(stream: BinaryIO) -> Iterator[tuple[int, dict[int, bytes]]]:
             position += size
             if number == DATA:
                 yield discipline, sections
+    if not stream.tell():
+        raise ValueError("empty file")
 
 
-def _signed(value: int, bits: int) -> int:
+def _signed[T: (int, np.ndarray)](value: T, bits: int) -> T:
     """GRIB writes negative numbers as a sign bit and a magnitude."""
-    sign = 1 << bits - 1
-    return sign - value if value & sign else value
-
-
-def _points_inside(grid: bytes, bounds: Sequence[float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Index, latitude and longitude (0 to 360) of the grid points in the closed box."""
-    template, n_lons, n_lats, *corners, n_parallels, scanning = struct.unpack_from(">H16xII8xIIxII4xIB", grid, 12)
-    if template not in (REGULAR_GRID, GAUSSIAN_GRID) or scanning & ~0x40:
-        raise ValueError(f"grid template {template} with scanning mode {scanning} is not supported")
-    first_lat, first_lon, last_lat, last_lon = (_signed(corner, 32) for corner in corners)
-    lons = np.linspace(first_lon, first_lon + (last_lon - first_lon) % 360e6, n_lons) % 360e6 / 1e6
-    lats = np.linspace(first_lat, last_lat, n_lats) / 1e6
-    if template == GAUSSIAN_GRID:
-        gaussian = np.degrees(np.arcsin(np.polynomial.legendre.leggauss(2 * n_parallels)[0]))
-        lats = gaussian[np.abs(lats[:, None] - gaussian).argmin(axis=1)].round(6)
-    west, south, east, north = bounds
-    wrapped = np.where(lons >= 180, lons - 360, lons)
-    rows, columns = np.nonzero(np.outer((lats >= south) & (lats <= north), (wrapped >= west) & (wrapped <= east)))
-    return rows * n_lons + columns, lats[rows], lons[columns]
-
-
-def _unpack(sections: dict[int, bytes], points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the grid ``points`` the field has, and their values. No other value is unpacked."""
-    present, places = np.ones(len(points), bool), points
+    is_negative, magnitude = divmod(value, 1 << bits - 1)
+    return magnitude * (1 - 2 * is_negative)
+
+
+def _axes(grid: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The latitude of each row and the longitude of each column, wrapped to [-180, 180)."""
+    template, n_lons, n_lats = struct.unpack_from(">H16xII", grid, 12)
+    if template == LISTED_GRID:
+        listed = _signed(np.frombuffer(grid, ">u4", n_lons + n_lats, 48).astype(np.int64), 32)
+        scanning, lons, lats = grid[47], listed[:n_lons], listed[n_lons:]
+    elif template in (EVEN_GRID, GAUSSIAN_GRID):
+        *corners, n_parallels, scanning = struct.unpack_from(">IIxII4xIB", grid, 46)
+        first_lat, first_lon, last_lat, last_lon = (_signed(corner, 32) for corner in corners)
+        lons = np.linspace(first_lon, first_lon + (last_lon - first_lon) % 360e6, n_lons)
+        lats = np.linspace(first_lat, last_lat, n_lats)
+        if template == GAUSSIAN_GRID:
+            gaussian = 1e6 * np.degrees(np.arcsin(np.polynomial.legendre.leggauss(2 * n_parallels)[0]))
+            lats = gaussian[np.abs(lats[:, None] - gaussian).argmin(axis=1)].round()
+    else:
+        raise ValueError(f"grid template {template} is not supported")
+    if scanning & ~NORTHWARD:
+        raise ValueError(f"scanning mode {scanning} is not supported")
+    lons = lons % 360e6 / 1e6
+    return lats / 1e6, np.where(lons >= 180, lons - 360, lons)
+
+
+def _window(lats: np.ndarray, lons: np.ndarray, crop: Record) -> tuple[np.ndarray, Record]:
+    """The grid points in a closed box, row by row from the north-west, and their axes."""
+
+    def between(axis: np.ndarray, low: str, high: str) -> np.ndarray:
+        order = np.argsort(axis)
+        return order[(axis[order] >= crop["box"][low]) & (axis[order] <= crop["box"][high])]
+
+    rows, columns = between(lats, "south", "north")[::-1], between(lons, "west", "east")
+    points = (rows[:, None] * len(lons) + columns).ravel()
+    return points, {"scene": crop["scene"], "lats": lats[rows], "lons": lons[columns]}
+
+
+def _values(sections: dict[int, bytes], n_points: int) -> np.ndarray:
+    """The field at every grid point; NaN where the bitmap leaves it out."""
+    values, present = np.full(n_points, np.nan, np.float32), np.ones(n_points, bool)
     if sections[BITMAP][5] == BITMAP_GIVEN:
-        bitmap = np.unpackbits(np.frombuffer(sections[BITMAP], np.uint8, offset=6)).astype(bool)
-        present = bitmap[points]
-        places = (bitmap.cumsum() - 1)[points[present]]
+        present = np.unpackbits(np.frombuffer(sections[BITMAP], np.uint8, offset=6))[:n_points].astype(bool)
     elif sections[BITMAP][5] != NO_BITMAP:
         raise ValueError("predefined bitmaps are not supported")
 
-    (template,) = struct.unpack_from(">H", sections[PACKING], 9)
+    packing, data = sections[PACKING], sections[DATA][5:]
+    (template,) = struct.unpack_from(">H", packing, 9)
     if template == IEEE_PACKING:
-        return present, np.frombuffer(sections[DATA], {1: ">f4", 2: ">f8"}[sections[PACKING][11]], offset=5)[places]
-    if template != SIMPLE_PACKING:
+        values[present] = np.frombuffer(data, {1: ">f4", 2: ">f8"}[packing[11]])
+        return values
+    if template not in (SIMPLE_PACKING, COMPLEX_PACKING, DIFFERENCE_PACKING):
         raise ValueError(f"packing template {template} is not supported")
-    lowest, binary_scale, decimal_scale, width = struct.unpack_from(">fHHB", sections[PACKING], 11)
-    bit = places[:, None] * width + np.arange(width)
-    digits = np.frombuffer(sections[DATA], np.uint8, offset=5)[bit // 8] >> (7 - bit % 8) & 1
-    packed = digits @ 2.0 ** np.arange(width)[::-1]
-    return present, (lowest + packed * 2.0 ** _signed(binary_scale, 16)) / 10.0 ** _signed(decimal_scale, 16)
+    lowest, binary_scale, decimal_scale, width = struct.unpack_from(">fHHB", packing, 11)
+    bits = _Bits(data)
+    widths = np.full(present.sum(), width)
+    packed = bits.take(widths) if template == SIMPLE_PACKING else _grouped(packing, bits, template)
+    values[present] = (lowest + packed * 2.0 ** _signed(binary_scale, 16)) / 10.0 ** _signed(decimal_scale, 16)
+    return values
+
+
+class _Bits:
+    """Runs of unsigned integers of up to 56 bits. Each run starts on a whole byte."""
+
+    def __init__(self, data: bytes):
+        self._words, self._position = np.ndarray(len(data) + 1, ">u8", data + bytes(8), strides=1), 0
+
+    def take(self, widths: np.ndarray) -> np.ndarray:
+        starts = 8 * self._position + np.cumsum(widths) - widths
+        self._position += (int(widths.sum()) + 7) // 8
+        if self._position >= len(self._words) or widths.max(initial=0) > 56:
+            raise ValueError("GRIB2 data do not fit their description")
+        return self._words[starts // 8].astype(np.int64) >> (64 - starts % 8 - widths) & (1 << widths) - 1
+
+
+def _grouped(packing: bytes, bits: _Bits, template: int) -> np.ndarray:
+    """Complex packing: groups with a base and a width of their own, holding values or their differences."""
+    base_bits, marks_missing, n_groups, *layout = struct.unpack_from(">B2xB8xIBBIBIB", packing, 19)
+    least_width, width_bits, least_length, length_step, last_length, length_bits = layout
+    if marks_missing:
+        raise ValueError("missing values within groups are not supported")
+    order, octets = packing[47:49] if template == DIFFERENCE_PACKING else (0, 0)
+    leading = bits.take(np.full(order + 1, 8 * octets))
+    bases, widths, lengths = (bits.take(np.full(n_groups, size)) for size in (base_bits, width_bits, length_bits))
+    lengths = least_length + length_step * lengths
+    lengths[-1:] = last_length
+    (count,) = struct.unpack_from(">I", packing, 5)
+    if not n_groups:
+        return np.zeros(count, np.int64)
+    if lengths.sum() != count:
+        raise ValueError("GRIB2 groups do not add up")
+    packed = np.repeat(bases, lengths) + bits.take(np.repeat(least_width + widths, lengths))
+    if order:
+        packed = packed[order:] + _signed(leading[-1], 8 * octets)
+        for level in reversed(range(order)):
+            packed = np.cumsum(np.append(np.diff(leading[:order], level)[0], packed))
+    return packed[:count]

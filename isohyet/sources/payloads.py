@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from isohyet.functions.geo import EDGE_TOLERANCE
 from isohyet.operators.fetches import ANSWERED
 from isohyet.operators.layout import keep_highest
-from isohyet.operators.settings import dataset_settings, scene_boxes
+from isohyet.operators.settings import dataset_settings
 from isohyet.schemas import SERIES, SLICE
 from isohyet.sources import geotiff, netcdf
 from isohyet.sources.objects import ObjectFolder
@@ -63,6 +63,18 @@ def read_netcdf(content: bytes, asked_days: list[date], nodata: float | None) ->
     return DailyMaps(maps, field.lats, lons, QUEUE_PX_DEG, QUEUE_PX_DEG)
 
 
+def on_lattice(decoder: Decoder) -> Decoder:
+    """The same decoder, refusing files with a coordinate that is no multiple of their pixel size."""
+
+    def decode(content: bytes, asked_days: list[date], nodata: float | None) -> DailyMaps:
+        file = decoder(content, asked_days, nodata)
+        if (file.lats % file.dy).any() or (file.lons % file.dx).any():
+            raise ValueError("its coordinates are not multiples of the pixel size")
+        return file
+
+    return decode
+
+
 DECODERS: dict[str, Decoder] = {"daily_files": read_geotiff, "queue": read_netcdf}
 
 
@@ -73,7 +85,8 @@ def _overlapping(centres: np.ndarray, size: float, low: float, high: float) -> n
     return places[(ascending + reach > low) & (ascending - reach < high)]
 
 
-def _clip(file: DailyMaps, box: Record) -> Iterator[Record]:
+def clip(file: DailyMaps, box: Record) -> Iterator[Record]:
+    """Each day's pixels that overlap the box, from the north-west."""
     rows = _overlapping(file.lats, file.dy, box["south"], box["north"])[::-1]
     columns = _overlapping(file.lons, file.dx, box["west"], box["east"])
     window = {"lats": file.lats[rows], "lons": file.lons[columns], "sentinel": file.sentinel}
@@ -86,17 +99,15 @@ def _clip(file: DailyMaps, box: Record) -> Iterator[Record]:
             yield {"obs_date": day, "status": "outside", "reason": "the file does not overlap its scene"}
 
 
-def decode_downloads(
-    fetches: DataFrame, datasets: DataFrame, scenes: DataFrame, staging: ObjectFolder, decoder: Decoder
-) -> DataFrame:
-    """Stage the answered fetches of known scenes, and read each staged file into clipped daily slices."""
-    answered = fetches.where(f"{ANSWERED} AND payload IS NOT NULL").join(scene_boxes(scenes), "scene")
+def decode_downloads(fetches: DataFrame, datasets: DataFrame, staging: ObjectFolder, decoder: Decoder) -> DataFrame:
+    """Stage the answered fetches, and read each staged file into daily slices clipped to its fetch's ``box``."""
+    answered = fetches.where(f"{ANSWERED} AND payload IS NOT NULL")
 
     def slices_of(file: Record) -> Iterable[Record]:
         try:
             if file["outcome"] != "ok":
                 raise ValueError(file["reason"])
-            return _clip(decoder(staging.get(file["object_key"]), file["asked_days"], file["nodata"]), file["box"])
+            return clip(decoder(staging.get(file["object_key"]), file["asked_days"], file["nodata"]), file["box"])
         except ValueError as error:
             return [{"obs_date": file["asked_days"][0], "status": "unreadable", "reason": str(error)}]
 
@@ -109,7 +120,6 @@ def decode_downloads(
     return map_records(staged, read, DECODED)
 
 
-def latest_slices(decoded: DataFrame, outside_counts: bool = False) -> DataFrame:
-    """Each slice from the last file to deliver it. With ``outside_counts``, a later file off the scene voids it."""
-    candidates = decoded.where(f"status = 'written' OR (status = 'outside' AND {outside_counts})")
-    return keep_highest(candidates, SLICE, ["landed_at", "origin_id"]).where("status = 'written'")
+def latest_slices(decoded: DataFrame) -> DataFrame:
+    """Each slice from the last file to deliver it."""
+    return keep_highest(decoded.where("status = 'written'"), SLICE, ["landed_at", "origin_id"])

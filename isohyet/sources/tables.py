@@ -39,6 +39,9 @@ class Tables:
     run_requests = _ParquetTable(schemas.RUN_REQUESTS)
     granule_fetches = _ParquetTable(schemas.GRANULE_FETCHES)
     sites = _ParquetTable(schemas.SITES)
+    origin_files = _ParquetTable(schemas.ORIGIN_FILES)
+    origin_answers = _ParquetTable(schemas.ORIGIN_ANSWERS)
+    grib_codes = _ParquetTable(schemas.GRIB_CODES)
 
     def __init__(self, spark: SparkSession, folder: str, **given: DataFrame):
         self.spark = spark

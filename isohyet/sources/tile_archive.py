@@ -4,7 +4,8 @@ The listing is what counts. A file is written first and listed afterwards, so a
 leaves only unlisted files, which the next run writes again.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,11 @@ from isohyet.sources.batches import Batch, BatchLog, Table
 from isohyet.sources.objects import ObjectFolder, list_objects, write_documents
 from isohyet.sources.tasks import Record, map_records
 
-LISTING = Table("listing", f"{schemas.ARCHIVE_OBJECTS}, withdrawn BOOLEAN")
+# Only markers are looked up by day.
+_MARKER_DAY = "try_cast(regexp_replace(right(object_key, 13), '(....)(..)(..)[.]json', '$1-$2-$3') AS DATE)"
+LISTING = Table("listing", f"{schemas.ARCHIVE_OBJECTS}, withdrawn BOOLEAN", day=_MARKER_DAY)
 
-# What each batch did with each tile: uploaded, empty, existing, or error with a ``message``.
+# What each batch did with each tile: uploaded, empty, existing, missing, or error with a ``message``.
 OUTCOMES = Table(
     "outcomes",
     """
@@ -35,7 +38,7 @@ OUTCOMES = Table(
 
 QUARANTINE = Table("quarantine", "dataset_id STRING, var_name STRING, obs_date DATE, raster_id BIGINT, reason STRING")
 
-# One summary per run and variable. ``n_missing`` counts days, the others count tiles.
+# One summary per run and variable. It counts tiles, but whole days where a source lacks or fails a day as a whole.
 RUNS = Table(
     "runs",
     """
@@ -62,9 +65,9 @@ class TileArchive:
         saves = self.log.read(LISTING, self._listing, replace_by=["object_key"])
         return saves.where("withdrawn IS NOT TRUE").drop("withdrawn", "batch")
 
-    def cuts(self) -> DataFrame:
+    def cuts(self, days: Collection[date] | None = None) -> DataFrame:
         """Every time a tile was cut here: whether it was uploaded or empty, and the raster it came from."""
-        return self.log.read(OUTCOMES).where("outcome IN ('uploaded', 'empty')")
+        return self.log.read(OUTCOMES, days=days).where("outcome IN ('uploaded', 'empty')")
 
     def tiles(self) -> DataFrame:
         """The last cut of each tile."""
@@ -108,13 +111,19 @@ class TileArchive:
 
         return map_records(spread(work, "object_key"), write, OUTCOMES.schema)
 
-    def listing_changes(self, batch: Batch, datasets: DataFrame, replace: bool) -> DataFrame:
-        """The listing's new rows for a batch's outcomes. Markers that change are written as these are computed."""
+    def listing_changes(
+        self, batch: Batch, datasets: DataFrame, replace: bool, days: Collection[date] | None = None
+    ) -> DataFrame:
+        """The listing's new rows for a batch's outcomes. Markers that change are written as these are computed.
+
+        Naming the batch's ``days`` spares reading the markers of all others.
+        """
         cut = batch.appended(OUTCOMES).where("outcome IN ('uploaded', 'empty')")
         tiles = cut.where(f"object_key IS NOT NULL AND (outcome = 'uploaded' OR {replace})").selectExpr(
             "object_key", "size_bytes", f"{schemas.NOW} AS modified_at", "outcome = 'empty' AS withdrawn"
         )
-        saves = archive.marker_saves(self.listing(), datasets).join(cut, VARIABLE_DAY, "left_semi")
+        listing = self.log.read(LISTING, self._listing, replace_by=["object_key"], days=days)
+        saves = archive.marker_saves(listing, datasets).join(cut, VARIABLE_DAY, "left_semi")
         listed = saves.selectExpr(*VARIABLE_DAY, "explode(tile_ids) AS tile_id", "'listed' AS outcome")
         groups = (
             f"collect_set(tile_id) FILTER (WHERE outcome = '{name}') AS {name}"

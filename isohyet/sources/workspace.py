@@ -9,7 +9,7 @@ from __future__ import annotations
 import itertools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
@@ -20,6 +20,7 @@ class Folder:
     """A folder, reached with the connector and credentials that Spark itself uses for it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
         location = self._as_path(str(path))
         self._system = location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -30,7 +31,13 @@ class Folder:
         """The folder's entries; none if it does not exist."""
         if not self._system.exists(self._location):
             return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._location)]
+        # The paths are joined in the JVM, since each call into it costs more than listing a hundred files.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._location))
+        joined = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return [path.rpartition("/")[2] for path in joined.split(f",{self.uri.partition(':')[0]}:/") if path]
+
+    def holds(self, name: str) -> bool:
+        return self._system.exists(self._as_path(self._location, name))
 
     def claim(self, name: str) -> bool:
         """Create an empty file, and say whether this call was the one that created it."""
@@ -62,7 +69,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings to the session for a while, and then put back what it had."""
     before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
@@ -71,7 +78,10 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def save(frame: DataFrame, path: str) -> DataFrame:

@@ -35,12 +35,18 @@ class LedgerUpdates(StreamJob):
 class SourceHealth(StreamJob):
     """Counts each dataset's answers, absences and failures per hour.
 
-    A repeat may arrive any time later, so Spark's state store remembers every fetch id. Use its RocksDB
-    provider for a stream that runs for years.
+    A repeat may arrive any time later, so every fetch id is remembered: in RocksDB, off the heap, and saved as a
+    log of changes, so that a micro-batch pays only for its own ids.
     """
 
     log: BatchLog
     output_mode = "update"
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return fetches.hourly_health(stream)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from isohyet.operators import daily, slots
-from isohyet.operators.layout import on_days_of
+from isohyet.operators.layout import days_in
 from isohyet.operators.settings import configured_variables
 from isohyet.schemas import CELL, MIRROR_FIELD, VARIABLE, VARIABLE_DAY
 from isohyet.sources.batches import BatchLog, Table
@@ -17,6 +17,7 @@ _SLOTS = ", ".join(f"{name} FLOAT" for name in daily.WHOLE_DAY.columns)
 
 DAILY_VALUES = Table("daily_values", f"{_CELL_DAY}, val FLOAT")
 OPEN_DAYS = Table("open_days", f"{_CELL_DAY}, hourly_statistic STRING, seen INT, with_data INT, {_SLOTS}")
+_KEYS = [*VARIABLE_DAY, *CELL]
 
 
 @dataclass(frozen=True)
@@ -24,28 +25,27 @@ class DailyValues(StreamJob):
     """Releases a cell's day once, as soon as all its 24 hours have arrived, however late the last one is.
 
     Without a watermark, a streaming aggregation would keep every finished day in its state for ever. Here
-    the state is a table of the unfinished days alone, and it is committed together with the released ones.
+    each micro-batch appends the hours it brought for days that are still unfinished, together with the days it
+    released, and reads back only the dates that it touches. Days that wait for a lost hour cost nothing.
     """
 
     log: BatchLog
     datasets: DataFrame
 
     def apply(self, landed: DataFrame) -> None:
-        cell_day = [*VARIABLE_DAY, *CELL]
-        keys = [*cell_day, "hourly_statistic"]
+        keys = [*_KEYS, "hourly_statistic"]
         variables = configured_variables(self.datasets).where("hourly_statistic IN ('max', 'mean', 'sum')")
         rules = variables.selectExpr(*VARIABLE, "hourly_field AS field_name", "hourly_statistic")
         hours = daily.hour_slots(daily.mirror_rows(landed, "hourly"))
         samples = hours.join(rules, MIRROR_FIELD).where(f"getbit({daily.STATISTIC_BITS}, slot) = 1")
-        parts = slots.to_slot_columns(samples, keys, daily.WHOLE_DAY).unionByName(self.open_days())
-        unreleased = slots.combine_slots(parts, keys, daily.WHOLE_DAY).join(
-            on_days_of(self.values(), hours), cell_day, "left_anti"
-        )
         with Scratch(self.log.spark) as scratch, self.log.batch() as batch:
-            days = scratch.keep(unreleased)
-            finished = days.where(f"seen = {daily.STATISTIC_BITS}")
-            batch.append({DAILY_VALUES: finished.selectExpr(*cell_day, f"{daily.STATISTIC_VALUE} AS val")})
-            batch.replace({OPEN_DAYS: days.where(f"seen != {daily.STATISTIC_BITS}")})
+            dates = days_in(samples)
+            released, waiting = (self.log.read(table, days=dates).drop("batch") for table in (DAILY_VALUES, OPEN_DAYS))
+            arrived = scratch.keep(slots.fill_slots(samples, keys, daily.WHOLE_DAY).join(released, _KEYS, "left_anti"))
+            parts = arrived.unionByName(waiting.join(arrived, _KEYS, "left_semi"))
+            finished = slots.combine_slots(parts, keys, daily.WHOLE_DAY).where(f"seen = {daily.STATISTIC_BITS}")
+            batch.append({DAILY_VALUES: finished.selectExpr(*_KEYS, f"{daily.STATISTIC_VALUE} AS val")})
+            batch.append({OPEN_DAYS: arrived.join(batch.appended(DAILY_VALUES), _KEYS, "left_anti")})
 
     def values(self) -> DataFrame:
         """The days released so far."""
@@ -53,4 +53,5 @@ class DailyValues(StreamJob):
 
     def open_days(self) -> DataFrame:
         """The days still waiting for hours, with those they have."""
-        return self.log.read(OPEN_DAYS).drop("batch")
+        parts = self.log.read(OPEN_DAYS).join(self.values(), _KEYS, "left_anti")
+        return slots.combine_slots(parts, [*_KEYS, "hourly_statistic"], daily.WHOLE_DAY)

@@ -2,12 +2,13 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from isohyet.sources.workspace import Folder
+from isohyet.sources.workspace import Folder, session_settings
 
 
 def read_landing(spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int = 1000) -> DataFrame:
@@ -32,6 +33,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # Session settings that the query starts under.
+    settings: Mapping[str, str] = {}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, if it has one."""
         return stream
@@ -51,4 +55,5 @@ class StreamJob(ABC):
             .option("checkpointLocation", str(checkpoint))
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return writer.foreachBatch(lambda landed, _: self.apply(landed)).trigger(**trigger).start()
+        with session_settings(stream.sparkSession, self.settings):
+            return writer.foreachBatch(lambda landed, _: self.apply(landed)).trigger(**trigger).start()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from isohyet.analytics.sites import threshold_alerts
 from isohyet.jobs.feeds.sheets import slice_outcomes
 from isohyet.operators import cubes, ledger, rasters, tiling
-from isohyet.operators.layout import on_days_of
+from isohyet.operators.layout import days_in
 from isohyet.operators.settings import configured_variables, scene_boxes
 from isohyet.schemas import CUBE, GEOMETRY, SLICE, TILE, VARIABLE, VARIABLE_DAY
 from isohyet.sources import cube_store, tile_archive
@@ -52,19 +52,22 @@ class CubeUpdates(StreamJob):
     def apply(self, landed: DataFrame) -> None:
         """Upsert one micro-batch, quarantine what is broken or misaligned, and then update the ledgers."""
         grids, sheets = self.store.grids(), _configured(landed, self.datasets)
-        recorded = self.store.slices().where("outcome = 'written'").withColumnRenamed("origin_id", "raster_id")
+        written_before = self.store.slices(days_in(landed)).where("outcome = 'written'")
+        recorded = written_before.withColumnRenamed("origin_id", "raster_id")
         with Scratch(self.store.spark) as scratch, self.store.log.batch() as batch:
             judged = scratch.keep(self._judge(sheets, grids))
             fitting = judged.where(rasters.FITS)
-            fresh = _newer_than_recorded(rasters.newest(fitting, SLICE), on_days_of(recorded, judged), SLICE)
-            cut = rasters.cut_windows(sheets, fresh).join(grids, CUBE).withColumnRenamed("raster_id", "origin_id")
-            widened = cubes.widen_grids(grids.join(cubes.needs_of(fitting), CUBE), self.datasets)
+            fresh = scratch.keep(_newer_than_recorded(rasters.newest(fitting, SLICE), recorded, SLICE))
+            windows = rasters.cut_windows(sheets, fresh, fresh.count()).withColumnRenamed("raster_id", "origin_id")
+            widened = cubes.widen_grids(grids.join(cubes.needs_of(fitting), CUBE), self.datasets).where("changed")
+            # Grids rarely change, and every later micro-batch would have to open the empty changes.
+            if not widened.isEmpty():
+                batch.append({cube_store.GRIDS: widened})
             misfits = judged.where(f"NOT {rasters.FITS}").selectExpr(*SLICE, "raster_id", "verdict AS reason")
             refused = misfits.unionByName(_broken(sheets), allowMissingColumns=True)
             batch.append(
                 {
-                    cube_store.GRIDS: widened.where("changed"),
-                    cube_store.CELLS: rasters.cells_on_axes(cut, [*SLICE, "origin_id"]),
+                    cube_store.CELLS: rasters.cells_on_axes(windows.join(grids, CUBE), [*SLICE, "origin_id"]),
                     cube_store.SLICES: slice_outcomes(fresh),
                     cube_store.QUARANTINE: refused.withColumnRenamed("raster_id", "origin_id"),
                 }
@@ -90,12 +93,14 @@ class TilePublishing(StreamJob):
         """Publish one micro-batch, quarantine what is broken, and then update the markers and the listing."""
         sheets = _configured(landed, self.datasets, "tile_size")
         sound = sheets.where(rasters.IS_SOUND)
-        recorded = on_days_of(self.archive.cuts(), landed)
+        days = days_in(landed)
+        recorded = self.archive.cuts(days)
         with Scratch(self.archive.spark) as scratch, self.archive.log.batch() as batch:
             fresh = scratch.keep(_newer_than_recorded(tiling.newest_per_tile(sound), recorded, TILE))
-            outcomes = self.archive.upload(tiling.cut_padded(sound, fresh), self.datasets, replace=True)
+            outcomes = self.archive.upload(tiling.cut_padded(sound, fresh, fresh.count()), self.datasets, replace=True)
             batch.append({tile_archive.OUTCOMES: outcomes, tile_archive.QUARANTINE: _broken(sheets)})
-            batch.append({tile_archive.LISTING: self.archive.listing_changes(batch, self.datasets, replace=True)})
+            changes = self.archive.listing_changes(batch, self.datasets, replace=True, days=days)
+            batch.append({tile_archive.LISTING: changes})
 
 
 @dataclass(frozen=True)
@@ -108,8 +113,8 @@ class TriggerAlerts(StreamJob):
 
     def apply(self, landed: DataFrame) -> None:
         """Append the alerts of one micro-batch that have not been raised before."""
-        raised = threshold_alerts(landed, self.datasets, self.sites)
-        earlier = on_days_of(self.alerts(), landed)
+        raised = threshold_alerts(landed, self.datasets, self.sites).distinct()
+        earlier = self.log.read(ALERTS, days=days_in(landed))
         with self.log.batch() as batch:
             batch.append({ALERTS: raised.join(earlier, ["site_id", "raster_id"], "left_anti")})
 
