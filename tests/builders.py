@@ -113,3 +113,7 @@ def site(site_id: int, lat: float | None, lon: float | None, **other) -> dict:
 
 def saved(key: str, json_text: str | None = None, **other) -> dict:
     return {"object_key": key, "size_bytes": 1, "modified_at": hour(0), "json_text": json_text, **other}
+
+
+def tile_key(number: int, tile: str = "n00e000") -> str:
+    return f"drizzle/v1/rain/{tile}/drizzle_rain_{day(number):%Y%m%d}_{tile}.tif"

@@ -87,7 +87,10 @@ def zipped(members: dict[str, bytes]) -> bytes:
 
 
 def grib(fields: dict[tuple, list], lats, lons, cycle: datetime, step=0, gaussian=0, packing=0) -> bytes:
-    """One message holding all ``fields``, in 11-bit simple packing to a tenth. None is a point left out by bitmap."""
+    """One message holding all ``fields``, in 11-bit simple packing to a tenth.
+
+    A field's key is its discipline, category, number, level type and level. None is a point left out by bitmap.
+    """
 
     def section(number: int, body: bytes) -> bytes:
         return struct.pack(">IB", len(body) + 5, number) + body
@@ -99,10 +102,10 @@ def grib(fields: dict[tuple, list], lats, lons, cycle: datetime, step=0, gaussia
     shape = len(lats) * len(lons), 40 if gaussian else 0, len(lons), len(lats)
     body = section(1, struct.pack(">7xH5B2x", *cycle.timetuple()[:6]))
     body += section(3, struct.pack(">xI2xH16xII8xIIBII4xIB", *shape, *corners, gaussian, 0x40 * (lats[0] < lats[-1])))
-    for (_, category, number), values in fields.items():
+    for (_, category, number, *level), values in fields.items():
         tenths = [round(value * 10) for value in values if value is not None]
         digits = "".join(f"{value - min(tenths):011b}" for value in tenths)
-        body += section(4, struct.pack(">4xBB6xBI12x", category, number, 1, step))
+        body += section(4, struct.pack(">4xBB6xBIBxI6x", category, number, 1, step, *level))
         body += section(5, struct.pack(">IHfHHBx", len(tenths), packing, min(tenths), 0, 1, 11))
         body += section(
             6, b"\0" + np.packbits([value is not None for value in values]).tobytes() if None in values else b"\xff"

@@ -179,14 +179,21 @@ def test_climate_zones_are_a_fixed_point_of_k_means(spark, medium_data, rain, tm
     np.testing.assert_allclose([profile for _, profile in rows_of(read_result(spark, "zone_means", tmp_path))], means)
 
 
-def test_zones_beyond_the_seed_sample_are_found_whatever_the_partitioning(spark):
-    noise = np.random.default_rng(1).normal(size=(2 * zones.SEED_SAMPLE, 12))
-    rows = [(n % 4, row + 20 * (n % 4)) for n, row in enumerate(noise)]
-    profiles = frame(spark, "truth INT, profile ARRAY<DOUBLE>", rows)
+def test_a_tiny_distinct_zone_among_many_profiles_is_found_whatever_the_partitioning(spark):
+    truths = [0, 1, 2] * 10_000 + [3] * 8
+    noise = np.random.default_rng(1).normal(scale=0.3, size=(len(truths), 12))
+    rows = [(truth, row + (2, 6, 10, 45)[truth]) for truth, row in zip(truths, noise)]
+    profiles = Scratch(spark).keep(frame(spark, "truth INT, profile ARRAY<DOUBLE>", rows))
     for layout in (profiles.coalesce(1), profiles.repartition(7)):
         assert zones.learn_zones(layout)[0].where("zone_no != truth").isEmpty()
 
 
+def test_zones_that_have_not_settled_are_not_returned(spark):
+    profiles = frame(spark, "profile ARRAY<DOUBLE>", [([level] * 12,) for level in range(20)])
+    with pytest.raises(RuntimeError, match="not settled"):
+        zones.learn_zones(profiles, n_zones=2, max_steps=1)
+
+
 def test_a_zone_that_starts_without_cells_does_not_stay_empty(spark, monkeypatch):
     monkeypatch.setattr(zones, "_seed", lambda points, n_zones: np.array([[0.0] * 12, [900.0] * 12]))
     profiles = frame(spark, "profile ARRAY<DOUBLE>", [([level] * 12,) for level in (1, 2, 30)])
@@ -271,3 +278,15 @@ def test_pools_need_two_years_and_ten_unequal_wet_months(spark):
     assert_same_rows(rows_of(fitted), [("fit", 3, 0.5, 3.6, 5 / 9)])
     dry_months = drought.score_months(months, fitted).where("month_mean = 0")
     assert set(rows_of(dry_months, "probability", "drought_score")) == {(0.5, 0)}
+
+
+def test_normal_scores_are_exact_within_the_limits():
+    chances = np.linspace(*drought.PROBABILITY_LIMITS, 1999)
+    np.testing.assert_allclose(drought.normal_quantile(chances), list(map(NormalDist().inv_cdf, chances)), atol=1e-9)
+
+
+def test_events_refuse_an_axis_that_their_slot_numbers_cannot_hold(spark, tables, monkeypatch):
+    monkeypatch.setattr(events, "ROW", 2)
+    data = tables(cube_stores=[grid()], cube_cells=[cell(1, 50)])
+    with pytest.raises(Exception, match="has an axis of 2 or more cells"):
+        events.trace_events(data.cube_cells, data.cube_stores, Scratch(spark))

@@ -116,6 +116,14 @@ def test_a_wrong_request_is_refused_before_anything_is_written(loader, mistake,
     assert job.store.log.committed() == []
 
 
+@pytest.mark.parametrize("meant_for", [{"source": "mirror"}, {"dataset_id": "drizzle"}])
+def test_a_load_refuses_a_request_that_is_meant_for_another_source(spark, tables, tmp_path, meant_for):
+    data = tables(datasets=[dataset(source_kind="queue")], scenes=[scene()], cube_stores=[grid()])
+    with pytest.raises(RequestError, match="source"):
+        loads.sync_cubes_from_rasters(spark, data, RunRequest(day(3), **meant_for), tmp_path)
+    assert CubeStore.over(data, tmp_path).ledgers().isEmpty()
+
+
 def test_missing_days_are_asked_for_again_only_on_request(loader):
     job = loader(day_rasters=[raster(1, 6), raster(2, 7)], cube_stores=[grid()], ledgers=[ledger((6,), (7,))])
     assert routines.refresh(job, FIRST_WEEK, look_back=1).outcomes().isEmpty()
@@ -174,10 +182,10 @@ def test_the_last_readable_geotiff_is_ingested_and_the_unreadable_are_quarantine
     assert rows_of(store.grids(), "lats", "lons") == [([0.75, 0.25], [0.25, 0.75])]
 
 
-def test_a_last_file_off_its_scene_leaves_no_slice(spark, tables, tmp_path):
+def test_a_file_off_its_scene_is_set_aside_for_an_earlier_one(spark, tables, tmp_path):
     log = [fetch(1, payload=files.tiff([[1]])), fetch(2, payload=files.tiff([[2]], west=1))]
     data = tables(datasets=[dataset()], scenes=[scene()], granule_fetches=log)
-    assert loads.ingest_geotiff_downloads(spark, data, out_dir=tmp_path).isEmpty()
+    assert rows_of(loads.ingest_geotiff_downloads(spark, data, out_dir=tmp_path), "val", "fetch_id") == [(1, 1)]
     assert rows_of(CubeStore(spark, tmp_path).quarantine(), "origin_id") == [(2,)]
 
 

@@ -91,6 +91,27 @@ def test_a_batch_that_does_not_finish_is_invisible(spark, tmp_path):
     assert rows_of(log.read(NOTES, base, replace_by=["key"])) == [("a", "kept", 2), ("b", "old", 0)]
 
 
+def test_a_log_lists_its_folders_once_and_still_sees_other_writers(spark, tmp_path, monkeypatch):
+    log, other, note = BatchLog(spark, tmp_path), BatchLog(spark, tmp_path), frame(spark, NOTES.columns, [("a", "b")])
+    with other.batch() as batch:
+        batch.append({NOTES: note})
+    assert log.read(NOTES).count() == 1
+    monkeypatch.delattr(Folder, "names")
+    with other.batch() as slow:
+        slow.append({NOTES: note})
+        with log.batch() as quick:
+            quick.append({NOTES: note})
+        assert rows_of(log.read(NOTES), "batch") == [(1,), (3,)]
+    assert rows_of(log.read(NOTES), "batch") == [(1,), (2,), (3,)]
+
+
+def test_a_folder_lists_names_with_commas_and_spaces(spark, tmp_path):
+    names = ["a, b", "c,", "{d}"]
+    for name in names:
+        (tmp_path / name).touch()
+    assert sorted(Folder(spark, tmp_path).names()) == names
+
+
 def test_batches_that_are_open_together_get_different_numbers(spark, tmp_path):
     with BatchLog(spark, tmp_path).batch() as first, BatchLog(spark, tmp_path).batch() as second:
         assert (first.number, second.number) == (1, 2)

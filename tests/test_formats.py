@@ -2,6 +2,7 @@
 
 import contextlib
 import gzip
+import struct
 
 import numpy as np
 import pytest
@@ -9,8 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
-from isohyet.jobs.forecast_files import decode_for_scenes
-from isohyet.sources import geotiff, netcdf
+from isohyet import RequestError
+from isohyet.jobs.forecast_files import decode_for_scenes, require_codes
+from isohyet.operators.settings import all_variables
+from isohyet.sources import geotiff, grib, netcdf
 from isohyet.sources.objects import ObjectFolder
 from isohyet.sources.staging import unwrap
 from tests import files
@@ -78,8 +81,8 @@ def test_damage_to_any_byte_raises_nothing_but_a_value_error(kind):
 
 
 def test_grib_files_are_decoded_for_their_wanted_fields_and_scenes(spark, tables, tmp_path):
-    east, north, heat = (0, 2, 2), (0, 2, 3), (0, 0, 0)
-    winds = {east: [-1.5, 2, 3, 4, 5, 6], heat: [9] * 6, north: [None, 20, 30.5, 40, None, 60]}
+    east, north, jet = (0, 2, 2, 103, 10), (0, 2, 3, 103, 10), (0, 2, 2, 100, 25000)
+    winds = {east: [-1.5, 2, 3, 4, 5, 6], jet: [9] * 6, north: [None, 20, 30.5, 40, None, 60]}
     regular = files.grib(winds, [-1, 1], [359, 0, 1], hour(6), step=3)
     contents = {
         "regular": regular,
@@ -90,15 +93,36 @@ def test_grib_files_are_decoded_for_their_wanted_fields_and_scenes(spark, tables
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    variables = [{"var_name": name, "source_file": "wind", "file_field": name} for name in ("u10", "v10")]
-    data = tables(datasets=[dataset(*variables)], scenes=[scene(box=(-1, -1, 0, 0)), scene("hill", (0, 30, 1, 40))])
+    data = tables(
+        datasets=[dataset(*({"var_name": name, "source_file": "wind", "file_field": name} for name in ("uw", "vw")))],
+        scenes=[scene(box=(-1, -1, 0, 0)), scene("hill", (0, 30, 1, 40))],
+        grib_codes=[("drizzle", "wind", name, *code) for name, code in (("uw", east), ("vw", north), ("jet", jet))],
+    )
     keys = [("drizzle", "wind", name) for name in (*contents, "absent")]
     listing = frame(spark, "dataset_id STRING, source_file STRING, object_key STRING", keys)
-    decoded = decode_for_scenes(listing, ObjectFolder(spark, tmp_path), data.datasets, data.scenes, tmp_path)
-    assert rows_of(decoded.rows.drop("dataset_id", "source_file")) == [
-        ("u10", hour(0), 0, 35.26439, 0, 7),
-        ("u10", hour(6), 3, -1, 0, 2),
-        ("u10", hour(6), 3, -1, 359, -1.5),
-        ("v10", hour(6), 3, -1, 0, 20),
+    folder = ObjectFolder(spark, tmp_path)
+    decoded = decode_for_scenes(listing, folder, data.datasets, data.grib_codes, data.scenes, tmp_path)
+    assert rows_of(decoded.rows.drop("object_key", "dataset_id", "source_file")) == [
+        ("uw", hour(0), 0, 35.26439, 0, 7),
+        ("uw", hour(6), 3, -1, 0, 2),
+        ("uw", hour(6), 3, -1, 359, -1.5),
+        ("vw", hour(6), 3, -1, 0, 20),
+        ("vw", hour(6), 3, -1, 359, None),
     ]
     assert rows_of(decoded.failures, "object_key") == [("absent",), ("cut",), ("jpeg",)]
+    with pytest.raises(RequestError, match="drizzle/wind/vw"):
+        require_codes(all_variables(data.datasets), data.grib_codes.where("file_field != 'vw'"))
+
+
+@pytest.mark.parametrize(
+    ("order", "leading", "expected"),
+    [(0, b"", [5, 6, 8, 2, 2]), (1, b"\x14\x83", [20, 23, 28, 27, 26]), (2, b"\x14\x16\x83", [20, 22, 29, 35, 40])],
+)
+def test_complex_packing_worked_out_by_hand(order, leading, expected):
+    # Two groups with bases 5 and 2 and widths 2 and 0. The first holds the offsets 0, 1 and 3, the last two values.
+    bases, widths, lengths, offsets = 0b101_010_00, 0b10_00_0000, 0b1_0_000000, 0b00_01_11_00
+    template = 3 if order else 2
+    layout = struct.pack(">5xIHfHHB11xIBBIBIBBB", 5, template, 100, 1, 0x8001, 3, 2, 0, 2, 1, 2, 2, 1, order, 1)
+    data = bytes(5) + leading + bytes([bases, widths, lengths, offsets])
+    values = grib._values({grib.PACKING: layout, grib.BITMAP: bytes(5) + b"\xff", grib.DATA: data}, 5)
+    assert values.tolist() == [(100 + 2 * packed) * 10 for packed in expected]

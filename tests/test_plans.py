@@ -7,18 +7,23 @@ from datetime import date
 
 import pytest
 
-from isohyet import RunRequest, Tables
+from isohyet import CubeStore, RunRequest, Tables
 from isohyet.analytics.sites import point_series
 from isohyet.jobs.feeds import Demand, MirrorFeed
+from isohyet.operators import rasters
+from isohyet.operators.cubes import cells_near
 from isohyet.operators.layout import broadcast_if_few
 from isohyet.queries import duckdb_sql, find_query
+from isohyet.sources import batches
+from isohyet.sources.cube_store import CELLS
 from isohyet.sources.workspace import Scratch
+from tests.builders import day, site
 from tests.compare import assert_same_table, run_sql
 
 READ_ONLY = """
     bbox_tiles catalog_rollup check_grid_alignment check_scene_overlaps daily_statistics day_map dense_cube_read
     late_day_requests pending_tiles point_series point_totals_from_hourly raster_revisions regrid_rain_to_reanalysis
-    scene_cell_map site_tiles site_triggers source_urls trigger_history verify_cubes verify_tiles
+    scene_cell_map site_tiles site_triggers source_urls trigger_history verify_cubes verify_tiles zone_series
 """.split()
 
 
@@ -79,11 +84,55 @@ def test_a_single_point_filters_the_scan_by_its_cell(spark, small_data):
     assert all(f"EqualTo({name}," in filters for name in ("scene", "lat", "lon"))
 
 
+def rows_read(result) -> int:
+    """How many rows the file scans of a plan without shuffles decode."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
+
+
+def test_fifty_sites_read_only_their_squares_and_years(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "ROW_GROUP_BYTES", 16 << 10)
+    # Four years of 400 cells in sixteen squares, written in no helpful order.
+    cells = spark.range(0, 400 * 1461, numPartitions=1).selectExpr(
+        "'drizzle' AS dataset_id",
+        "'vale' AS scene",
+        "'rain' AS var_name",
+        "DATE '2021-01-01' + int(id DIV 400) AS obs_date",
+        "id % 20 + 0.5D AS lat",
+        "id DIV 20 % 20 + 0.5D AS lon",
+        "float(id) AS val",
+        "id AS origin_id",
+    )
+    store = CubeStore(spark, tmp_path)
+    with store.log.batch() as batch:
+        batch.append({CELLS: cells})
+    corners = [site(n, corner + n % 5, corner + n // 5, first_day=day(1)) for corner in (0.5, 15.5) for n in range(25)]
+    near, n_sites = cells_near(store.cells(), tables(sites=corners).sites)
+    assert (n_sites, near.count()) == (50, 50 * 366)
+    assert rows_read(near) < 1.5 * 50 * 366
+
+
+def test_a_dense_read_filters_the_scan_by_its_cube_box_and_days(spark, small_data):
+    request = RunRequest(day(9), "mizzle", ["rain"], ["vale"], day(1), day(2), bbox=(1, 2, 3, 4))
+    filters = pushed_filters(find_query("dense_cube_read")(spark, small_data, request))
+    for expected in ("(scene,vale)", "(var_name,rain)", "(lon,1.0)", "(lat,4.0)", "(obs_date,2024-01-02)"):
+        assert expected in filters
+
+
+def test_windows_are_cut_before_any_pixel_is_shuffled(spark, small_data, large_tables):
+    one_pixel = (f"1 AS {name}" for name in rasters.WINDOW)
+    windows = spark.range(3).selectExpr("id AS raster_id", "'vale' AS scene", *one_pixel)
+    plan = plan_of(rasters.cut_windows(Tables(spark, small_data).day_rasters, windows, n_windows=3))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*pixels.*|.*first#.*)", plan)
+    assert len(shuffled) == 1 and "scene#" in shuffled[0]
+
+
 def test_a_feed_reads_only_the_fields_hours_and_area_demanded(spark, small_data):
-    data, day = Tables(spark, small_data), date(2025, 1, 2)
+    data, wanted = Tables(spark, small_data), date(2025, 1, 2)
     feed = MirrorFeed(data.mirror_fields)
     selection = feed.select(RunRequest(date(2025, 1, 15), "aerum", ["rain_sum"]), data.datasets)
-    demand = Demand(selection, day, day, (-41, -31, -39, -29), Scratch(spark))
+    demand = Demand(selection, wanted, wanted, (-41, -31, -39, -29), Scratch(spark))
     filters = pushed_filters(feed.daily_cells(demand, demand.bounds))
     for expected in ("EqualTo(field_name,prcp)", "(valid_time,2025-01-03T00:00)", "(lat,-31.0)", "(lon,319.0)"):
         assert expected in filters

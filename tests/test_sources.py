@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from isohyet import CubeLoader, CubeStore, RunRequest, TileArchive, sync_tiles
 from isohyet.jobs.feeds import AdapterFeed
 from isohyet.jobs.scans import scan_requests
-from isohyet.operators.catalog import nested_catalog
 from isohyet.queries import audits
 from isohyet.queries.deliveries import stage_downloads
 from isohyet.sources import adapters, documents
@@ -59,12 +58,13 @@ def test_only_passing_failures_are_retried_and_no_half_file_is_kept(spark, tmp_p
     assert files_in(tmp_path) == {"flaky": b"first half, second half"}
 
 
-def test_queued_requests_share_one_task_and_the_others_as_many_as_there_are_workers(spark, tmp_path):
-    manifest = frame(spark, MANIFEST, [("queue" if n % 2 else "web", str(n), bool(n % 2)) for n in range(60)])
-    outcomes = download(manifest, ObjectFolder(spark, tmp_path), lambda url, request: [b"x"], workers=3)
-    placed = outcomes.withColumn("task", F.spark_partition_id())
-    tasks = dict(placed.groupBy("url").agg(F.count_distinct("task")).collect())
-    assert tasks == {"queue": 1, "web": 3}
+def test_each_queue_has_one_task_of_its_own_and_each_other_host_as_many_as_there_are_workers(spark, tmp_path):
+    hosts = ["queue-a", "queue-b", "web-a", "web-b"] * 30
+    manifest = frame(spark, MANIFEST, [(f"https://{host}/", str(n), "queue" in host) for n, host in enumerate(hosts)])
+    outcomes = download(manifest, ObjectFolder(spark, tmp_path), lambda url, request: [b"x"], workers=2)
+    lanes = rows_of(outcomes.select("url", F.spark_partition_id()).distinct())
+    assert [url[8:-1] for url, _ in lanes] == ["queue-a", "queue-b", "web-a", "web-a", "web-b", "web-b"]
+    assert len({task for _, task in lanes}) == min(6, max(spark.sparkContext.defaultParallelism, 2))
 
 
 @pytest.mark.parametrize("key", ["../outside", "/outside", "a//b"])
@@ -194,16 +194,14 @@ def test_publishing_the_catalog_again_replaces_both_forms(spark, tables, tmp_pat
     published = documents.PublishedCatalog(spark, tmp_path)
     assert rows_of(published.flat(), "n_days", "n_gaps") == [(2, 1)] * 3
 
-    used, unused = (json.loads(text) for (text,) in rows_of(published.nested()))
+    *used, unused = (json.loads(text) for (text,) in rows_of(published.nested()))
     span = {"first_written": "2024-01-01", "last_written": "2024-01-03"}
-    assert used["scenes"]["vale"]["variables"] == {"rain": {**span, "n_days": 2, "n_gaps": 1, "status": "partial"}}
+    assert [record["scene"]["name"] for record in used] == sorted(names)
+    assert all(record.keys() == unused.keys() for record in used) and unused["scene"] is None
+    assert used[0]["scene"]["variables"] == {"rain": {**span, "n_days": 2, "n_gaps": 1, "status": "partial"}}
     assert {"description": "Test rain", "source": "daily_files", "units": {"rain": "mm"}}.items() <= unused.items()
     assert unused["configured_range"] == {"start_date": "2024-01-01", "end_date": None}
 
-    pages = nested_catalog(published.flat(), data.datasets, scenes_per_document=1).where("scenes IS NOT NULL").collect()
-    assert len(pages) > 1
-    assert sorted(name for page in pages for name in page.scenes) == sorted(names)
-
 
 def test_the_run_history_grows_and_shows_each_run_as_last_seen(spark, tables, tmp_path):
     audits.run_summaries(spark, tables(granule_fetches=[fetch(1), fetch(2, run_id=2)]), tmp_path)

@@ -3,12 +3,14 @@
 import pytest
 
 from isohyet import CubeStore, TileArchive, schemas
+from isohyet.analytics.sites import threshold_alerts
 from isohyet.operators.archive import settled_tiles
 from isohyet.queries import streams
 from isohyet.sources.batches import BatchLog
 from isohyet.sources.cube_store import LEDGER
+from isohyet.sources.workspace import session_settings
 from isohyet.streaming.fetches import HEALTH, SourceHealth
-from isohyet.streaming.hourly import DailyValues
+from isohyet.streaming.hourly import OPEN_DAYS, DailyValues
 from isohyet.streaming.landing import read_landing
 from isohyet.streaming.rasters import CubeUpdates, TilePublishing, TriggerAlerts
 from tests.builders import NAN, dataset, day, days, fetch, frame, grid, hour, hourly, raster, rows_of, scene, site
@@ -64,6 +66,28 @@ def test_a_day_is_released_once_when_its_last_hour_arrives_and_then_leaves_the_s
         assert rows_of(job.open_days(), "obs_date") == [(day(2),)]
 
 
+def test_a_micro_batch_neither_reads_nor_rewrites_the_open_days_it_does_not_touch(spark, tables, tmp_path):
+    settings = dataset({"var_name": "rain", "hourly_field": "fall", "hourly_statistic": "max"})
+    job = DailyValues(BatchLog(spark, tmp_path), tables(datasets=[settings]).datasets)
+    for number in (1, 25, 49):
+        job.apply(frame(spark, schemas.MIRROR_FIELDS, [hourly(number, 1)]))
+    assert rows_of(job.log.read(OPEN_DAYS), "batch", "obs_date") == [(n, day(n)) for n in (1, 2, 3)]
+    assert {path.split("/")[-2] for path in job.log.read(OPEN_DAYS, days=days(2)).inputFiles()} == {"batch=2"}
+
+
+def test_alerts_from_one_global_sheet_come_from_many_tasks(spark, tables):
+    world = raster(1, 1, list(range(360 * 720)), west=-180, north=90, n_rows=360, n_cols=720)
+    sites = [site(n, n % 180 - 90, 7 * n % 360 - 180, threshold=-1) for n in range(500)]
+    data = tables(datasets=[dataset()], sites=sites, day_rasters=[world])
+    as_on_large_tables = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, as_on_large_tables):
+        raised = threshold_alerts(data.day_rasters, data.datasets, data.sites)
+        alerts = rows_of(raised, "site_id", "val", "spark_partition_id()")
+    expected = [(row["site_id"], (2 * (90 - row["lat"]) - 1) * 720 + 2 * (row["lon"] + 180)) for row in sites]
+    assert [row[:2] for row in alerts] == expected
+    assert len({task for _, _, task in alerts}) >= 5
+
+
 def test_an_alert_is_raised_once_per_site_and_raster(spark, tables, tmp_path, land):
     sites = [site(1, 0.5, 0.5, threshold=1), site(2, 0, 0, threshold=3), site(3, 1, 0, threshold=0)]
     data = tables(datasets=[dataset()], sites=sites)
@@ -79,6 +103,7 @@ def test_a_fetch_counts_once_across_a_crash_and_a_late_repeat(spark, tmp_path, l
         land(job, schemas.GRANULE_FETCHES, [fetch(1, payload=b"abc")])
     land(job, schemas.GRANULE_FETCHES, [fetch(1, payload=b"abc"), fetch(2, status=429, finished_at=hour(1))])
     assert rows_of(job.figures(), "n_answered", "n_failed", "n_throttled", "payload_bytes") == [(1, 1, 1, 3)]
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress/offsets/0").read_text()
 
 
 def test_a_replayed_table_arrives_in_several_batches_and_resumes_after_a_stop(spark, small_data, tmp_path, stop_before):

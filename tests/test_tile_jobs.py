@@ -7,14 +7,16 @@ import numpy as np
 import pytest
 
 from isohyet import RunRequest, TileArchive, sync_tiles
-from isohyet.jobs.feeds import AnalysisFeed, MirrorFeed, RasterFeed
+from isohyet.jobs.feeds import MirrorFeed, RasterFeed
+from isohyet.operators import tiling
 from isohyet.operators.archive import merge_markers, tile_states
 from isohyet.operators.rasters import standardize
-from isohyet.queries.tiles import merge_empty_markers, scan_tile_archive
+from isohyet.queries import tiles
 from isohyet.sources import geotiff
 from isohyet.sources.results import read_result
 from isohyet.sources.tile_archive import LISTING
-from tests.builders import NAN, dataset, day, forecast, hourly, raster, rows_of, saved
+from tests import files
+from tests.builders import NAN, dataset, day, days, fetch, forecast, hourly, raster, rows_of, saved, scene, tile_key
 
 TWO_DAYS = RunRequest(day(2), "drizzle", from_start=True)
 MARKER = "drizzle/v1/_empty/rain/20240101.json"
@@ -92,22 +94,80 @@ def test_a_cell_on_a_corner_goes_to_four_unpadded_tiles_and_holes_are_nan(spark,
     np.testing.assert_equal({row.tile_id: row.pixels for row in tiles.collect()}, expected)
 
 
-def test_unevenly_spaced_forecast_cells_are_averaged_onto_tiles(spark, tables, tmp_path):
+def test_forecast_cells_take_the_nearest_pixel_where_the_northernmost_wins(spark, tables):
     settings = dataset({"var_name": "rain", "source_file": "wet", "file_field": "fall"}, source_kind="analysis")
-    rows = [forecast(0, 0, val, lat) for val, lat in ((1, 0.1), (3, 0.4), (9, 0.7), (9, 1.7))]
-    data, request = tables(datasets=[settings], forecast_fields=rows), replace(TWO_DAYS, bbox=(0, 0, 0.1, 0.1))
-    run = sync_tiles(TileArchive(spark, tmp_path), AnalysisFeed(data.forecast_fields), data.datasets, request)
-    assert rows_of(run.tiles(), "tile_id", "west", "north", "pixels") == [("n00e000", 0, 1, [9, 2])]
+    rows = [forecast(0, 0, 2, 0.3, 0.5), forecast(6, 0, 4, 0.3, 0.5), forecast(0, 0, 50, 0.2, 0.5), forecast(0, 1, 60)]
+    rows += [forecast(0, 0, 70, 0.3, 0.55), forecast(0, 0, 5, 0.7, 359.9), forecast(0, 0, NAN, 5.5, 0.5)]
+    data = tables(datasets=[settings], forecast_fields=rows * 2)
+    published = tiles.sync_tiles_from_forecasts(spark, data, pixel_sizes={"drizzle": 0.25})
+    assert [row[3:] for row in rows_of(published)] == [
+        ("n00e000", "uploaded", 2, 8, -0.125, 0.125, 0.625, 0.875),
+        ("n00w001", "uploaded", 1, 5, -0.125, 0.625, 0.125, 0.875),
+        ("n05e000", "empty", *[None] * 6),
+    ]
+
+
+def test_queue_tiles_merge_answers_and_tell_failures_from_absences(spark, tables, tmp_path):
+    wide = files.netcdf(days(1, 2, 7), [0.5], [0.5, 0.75, 1.5], [1, 2, 30, NAN, NAN, 40, 7, 7, 7])
+    log = [
+        fetch(1, (1, 2, 3, 7), payload=wide),
+        fetch(2, (1,), payload=files.netcdf(days(1), [0.5], [0.25, 0.5], [10, NAN])),
+        fetch(3, (1, 5), 503),
+        fetch(4, (4,), 404),
+        fetch(5, (6,), payload=files.netcdf(days(6), [0.4], [0.5], [1])),
+        fetch(6, (8,)),
+        fetch(7, (1,), 404, scene="hill"),
+    ]
+    scenes = [scene(box=(0, 0, 0.5, 1)), scene("hill", (1, 0, 2, 1))]
+    data = tables(
+        datasets=[dataset(source_kind="queue")],
+        scenes=scenes,
+        granule_fetches=log * 2,
+        archive_objects=[saved(tile_key(7))],
+    )
+    others = zip(days(2, 3, 4, 5, 6, 7), ("empty", "missing", "missing", "error", "error", "existing"))
+    assert [row[2:] for row in rows_of(tiles.sync_tiles_from_queue(spark, data, out_dir=tmp_path))] == [
+        (day(1), "n00e000", "uploaded", 2, 12),
+        (day(1), "n00e001", "missing", None, None),
+        *((date, "n00e000", outcome, None, None) for date, outcome in others),
+    ]
+    tiles.sync_tiles_from_queue(spark, data, out_dir=tmp_path)
+    archive = TileArchive(spark, tmp_path)
+    counts = rows_of(archive.runs(), "batch", "n_uploaded", "n_existing", "n_empty", "n_missing", "n_errors")
+    assert counts == [(1, 1, 1, 1, 3, 2), (2, 0, 3, 0, 3, 2)]
+    assert rows_of(archive.quarantine(), "raster_id") == [(3,), (5,)]
+
+
+def test_a_variable_that_the_source_cannot_serve_is_an_error_and_not_missing(spark, tables, tmp_path):
+    data = tables(datasets=[dataset({"var_name": "rain", "hourly_field": "fall", "hourly_statistic": "median"})])
+    run = sync_tiles(TileArchive(spark, tmp_path), MirrorFeed(data.mirror_fields), data.datasets, RunRequest(day(1)))
+    summary = run.summary()
+    assert (summary.counts["missing"], summary.counts["errors"], summary.exit_code) == (0, 1, 1)
+    assert "unsupported hourly statistic median" in summary.messages[0]
+
+
+def test_a_second_clipped_run_assembles_no_tile(spark, tables, tmp_path, monkeypatch):
+    settings = dataset({"var_name": "rain", "daily_field": "fall"})
+    data, assembled = tables(datasets=[settings], mirror_fields=[hourly(0, 1, cadence="daily")]), []
+
+    def counting(cells, px_deg, cut_clipped=tiling.cut_clipped):
+        assembled.append(cells.count())
+        return cut_clipped(cells, px_deg)
+
+    monkeypatch.setattr(tiling, "cut_clipped", counting)
+    for _ in range(2):
+        tiles.sync_tiles_clipped(spark, data, out_dir=tmp_path)
+    assert assembled == [1, 0]
 
 
 def test_merged_markers_are_written_unless_they_are_empty(spark, tables, tmp_path):
     saves = [saved(MARKER, '["b"]'), saved(MARKER, '["a", "b"]'), saved(MARKER.replace("0101", "0102"), "[]")]
-    merge_empty_markers(spark, tables(datasets=[dataset()], archive_objects=saves), tmp_path)
+    tiles.merge_empty_markers(spark, tables(datasets=[dataset()], archive_objects=saves), tmp_path)
     assert [json.loads(file.read_text()) for file in tmp_path.glob("objects/**/*.json")] == [["a", "b"]]
 
 
 def test_keys_that_only_look_like_tiles_are_reported(spark, tables, tmp_path):
     malformed = [key("n00e000").replace("0101", "0230"), key("n0e0")]
     data = tables(datasets=[dataset()], archive_objects=[saved(name) for name in (key("n00e000"), MARKER, *malformed)])
-    assert scan_tile_archive(spark, data, tmp_path).count() == 1
+    assert tiles.scan_tile_archive(spark, data, tmp_path).count() == 1
     assert rows_of(read_result(spark, "malformed_keys", tmp_path)) == [(name,) for name in malformed]
