@@ -45,7 +45,7 @@ class Tokenizer:
         self._shared = spark.sparkContext.broadcast({"library": library, "definition": definition})
 
     def encode(self, bodies: pa.Array) -> Iterator[bytes]:
-        """Each binary text's ids as little-endian unsigned 32-bit integers. Bytes that are not UTF-8 count as U+FFFD."""
+        """Each binary text's ids as little-endian unsigned 32-bit integers. Invalid UTF-8 counts as U+FFFD."""
         # A worker keeps a broadcast value from task to task, and with it the loaded encoder.
         shared = self._shared.value
         if "encode" not in shared:

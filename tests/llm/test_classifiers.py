@@ -27,7 +27,8 @@ def held_out_rates(result, data: str, label: str) -> dict[int, float]:
 
 
 def test_quality_counts_agree_with_sql(spark, small_data, tmp_path):
-    edges = ["x\n \nx\n \nx\r\nx", "a b c d e f g h " * 2 + prose(1, 38), "w " * 8, "w " * 9, prose(1, 19), prose(1, 20)]
+    at_the_limit = "a b c d e f g h i " * 2 + prose(1, 42)
+    edges = ["x\n \nx\n \nx\r\nx", at_the_limit, "w " * 8, "w " * 9, prose(1, 19), prose(1, 20)]
     odd = [{"doc_id": -1 - n, "text": text} for n, text in enumerate(ODD_TEXTS + edges)]
     data = write_folder(tmp_path, read_table(small_data, "documents") + odd)
     result = queries.quality_rules(spark, data)
@@ -36,7 +37,8 @@ def test_quality_counts_agree_with_sql(spark, small_data, tmp_path):
 
 
 def test_the_label_model_finds_the_accuracies_of_rules_without_labels():
-    random, on_good, on_bad = np.random.default_rng(0), np.array([0.95, 0.9, 0.7, 0.8]), np.array([0.9, 0.6, 0.85, 0.75])
+    random = np.random.default_rng(0)
+    on_good, on_bad = np.array([0.95, 0.9, 0.7, 0.8]), np.array([0.9, 0.6, 0.85, 0.75])
     is_good = random.random((200_000, 1)) < 0.7
     is_right = random.random((len(is_good), 4)) < np.where(is_good, on_good, on_bad)
     votes = np.where(is_right == is_good, 1, -1) * (random.random(is_right.shape) < 0.8)
@@ -61,7 +63,8 @@ def test_a_corpus_without_junk_is_kept_whole(spark):
 
 def test_the_rules_agree_with_labels_they_never_saw(spark, medium_data):
     judged = queries.quality_rules(spark, medium_data).join(queries.read_table(spark, medium_data, "labels"), "doc_id")
-    kept = dict(judged.where("NOT base_failed").selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    undecided = judged.where("NOT base_failed").selectExpr("quality", "int(kept)")
+    kept = dict(undecided.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.98 and kept[0] < 0.02
 
 
@@ -88,7 +91,8 @@ def test_toxicity_is_predicted_for_held_out_documents(spark, large_data):
 
 
 @pytest.mark.parametrize(
-    "query, remainder, divisor", [(queries.quality_classifier, 0, 5), (queries.language_id, 0, 5), (queries.toxicity, 1, 3)]
+    "query, remainder, divisor",
+    [(queries.quality_classifier, 0, 5), (queries.language_id, 0, 5), (queries.toxicity, 1, 3)],
 )
 def test_nothing_is_learned_from_held_out_documents(spark, small_data, tmp_path, query, remainder, divisor):
     docs, labels = read_table(small_data, "documents"), read_table(small_data, "labels")
@@ -107,7 +111,8 @@ def test_the_training_sample_is_bounded_and_skips_unusable_labels(spark):
     with Scratch(spark) as scratch:
         assert rows_of(labelled_sample(docs, labels, 1000, scratch), "doc_id") == [(n,) for n in range(3, 400)]
         few = rows_of(labelled_sample(docs, labels, 20, scratch))
-        assert len(few) == 20 and few == rows_of(labelled_sample(docs.repartition(3), labels.repartition(5), 20, scratch))
+        assert len(few) == 20
+        assert few == rows_of(labelled_sample(docs.repartition(3), labels.repartition(5), 20, scratch))
 
 
 @pytest.mark.parametrize("fit", [fit_quality_classifier, fit_toxicity_classifier])
@@ -139,8 +144,10 @@ def test_languages_are_told_apart_across_mask_bytes(spark):
     training = [(prose(n, 300, lang), lang) for n, lang in product(range(5), SYLLABLES)]
     training += [(text, lang) for lang, text in alphabets.items()] + [(None, "aa"), (prose(0, 50, "cc"), None)]
     filters = fit_language_filters(frame(spark, "text string, lang string", training))
-    texts = {lang: prose(99, 4, lang).upper() for lang in SYLLABLES} | {lang: text[3:9] for lang, text in alphabets.items()}
-    result = by_id(filters.identify(documents(spark, [*texts.values(), None, "", "12 ² ...", "ω"])), "lang_pred", "score")
+    excerpts = {lang: text[3:9] for lang, text in alphabets.items()}
+    texts = {lang: prose(99, 4, lang).upper() for lang in SYLLABLES} | excerpts
+    docs = documents(spark, [*texts.values(), None, "", "12 ² ...", "ω"])
+    result = by_id(filters.identify(docs), "lang_pred", "score")
     assert [result[n][0] for n in range(len(texts))] == list(texts)
     assert all(0.5 < result[n][1] <= 1 for n in range(len(texts)))
     assert [result[len(texts) + n] for n in range(4)] == [("und", 0)] * 3 + [(filters.languages[0], 0)]

@@ -40,7 +40,14 @@ def edited(text: str, n_edits: int, draw: random.Random) -> str:
 
 @pytest.mark.parametrize(
     "first, second",
-    [([1], [10]), ([9], [10]), ([3, 20], [30, 7]), ([1, 1, 0, 2], [0, 1, 1, 5]), ([1000, 1], [70_000, 1]), ([1, 0], [0, 1])],
+    [
+        ([1], [10]),
+        ([9], [10]),
+        ([3, 20], [30, 7]),
+        ([1, 1, 0, 2], [0, 1, 1, 5]),
+        ([1000, 1], [70_000, 1]),
+        ([1, 0], [0, 1]),
+    ],
 )
 def test_signatures_agree_as_often_as_the_weighted_jaccard(first, second):
     trials, size = 200, 64
