@@ -67,8 +67,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The documents with their other columns in one record, where no column of an operator can replace them."""
-    others = (docs[place] for place, name in enumerate(docs.columns) if name != "text")
-    return docs.select("doc_id", "text", F.struct(*others).alias("given"))
+    return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("given"))
 
 
 def _unwrapped(rows: DataFrame, docs: DataFrame) -> DataFrame:
