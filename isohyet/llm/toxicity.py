@@ -26,6 +26,7 @@ from isohyet.sources.workspace import Scratch
 
 MAX_TRAINING_ROWS = 20_000
 MAX_FEATURES = 2048
+MAX_CHANGES = 100_000
 
 # Neutral names of groups of people. Terms on one line can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -42,7 +43,6 @@ IDENTITY_TERMS = (
 )
 
 _SENTENCE_END = re.compile(rb"[.!?\n]")
-_MAX_PAIRS = 100_000
 # A stem is a word's first bytes, which its inflections share.
 _STEM_BYTES = 6
 # Counts are scaled to a text of the first length, as if each had the second number of harmless words added.
@@ -79,12 +79,14 @@ def fit_toxicity_classifier(
     penalty: float = 0.05,
     max_rows: int = MAX_TRAINING_ROWS,
     max_features: int = MAX_FEATURES,
+    max_changes: int = MAX_CHANGES,
 ) -> ToxicityModel:
     """Learn ``labels`` (``doc_id``, ``label``) from at most ``max_rows`` documents and their most telling features.
 
-    ``pairing`` weighs the mean squared change in log odds that a swap causes, and ``penalty`` is the summed log loss
-    that a unit of weight must save. Both classes weigh the same in training. Null and conflicting labels are
-    ignored, and repeated rows count once. With one class or none, every text scores the smoothed share of ones.
+    ``pairing`` weighs the mean squared change in log odds that a swap causes, over the ``max_changes`` commonest
+    kinds of swap. ``penalty`` is the summed log loss that a unit of weight must save. Both classes weigh the same in
+    training. Null and conflicting labels are ignored, and repeated rows count once. With one class or none, every
+    text scores the smoothed share of ones.
     """
     groups = [folded_words(line.encode()) for line in identity_terms]
     swaps = {term: [other for other in group if other != term] for group in groups if len(group) > 1 for term in group}
@@ -101,7 +103,7 @@ def fit_toxicity_classifier(
             return [{**doc, **_vector(_densities(folded_words(doc["body"]), numbers), numbers), "body": None}]
 
         rows = map_records(sample, describe, f"doc_id long, label int, {_VECTOR}").toArrow().sort_by("doc_id")
-        pairs = _counterfactual_changes(sample, swaps, numbers)
+        pairs = _counterfactual_changes(sample, swaps, numbers).limit(max_changes).toArrow()
 
     targets, texts, changes = rows["label"].to_numpy(), _Sparse(rows, len(numbers)), _Sparse(pairs, len(numbers))
     shares = np.where(targets == 1, 0.5 / n_toxic, 0.5 / (n_rows - n_toxic))
@@ -164,8 +166,8 @@ def _telling_features(sample: DataFrame, n_rows: int, n_toxic: int, max_features
     return {bytes(feature): share for feature, share in best.select("feature", purity).collect()}
 
 
-def _counterfactual_changes(sample: DataFrame, swaps: dict[bytes, list[bytes]], numbers: dict[bytes, int]) -> pa.Table:
-    """Swap the identity terms of each sentence, and ``count`` the commonest changes that this makes to its features."""
+def _counterfactual_changes(sample: DataFrame, swaps: dict[bytes, list[bytes]], numbers: dict[bytes, int]) -> DataFrame:
+    """Swap the identity terms of each sentence, and ``count`` the changes to its features, commonest first."""
 
     def swap_terms(doc: Record) -> Iterator[Record]:
         if swaps.keys().isdisjoint(folded_words(doc["body"])):
@@ -178,7 +180,7 @@ def _counterfactual_changes(sample: DataFrame, swaps: dict[bytes, list[bytes]],
                 yield _vector({name: after.get(name, 0) - before.get(name, 0) for name in before | after}, numbers)
 
     changes = map_records(sample, swap_terms, _VECTOR).groupBy("numbers", "densities").count()
-    return changes.orderBy(F.desc("count"), "numbers", "densities").limit(_MAX_PAIRS).toArrow()
+    return changes.orderBy(F.desc("count"), "numbers", "densities")
 
 
 class _Sparse:
