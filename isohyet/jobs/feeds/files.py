@@ -173,4 +173,4 @@ class GribFeed(FileFeed):
         named = arrived.join(demand.selection.settings("source_file"), VARIABLE)
         files = named.groupBy("object_key", *source_file).agg(F.expr("collect_set(struct(scene, box)) AS crops"))
         coded = files.join(grib.wanted_codes(self.codes, demand.selection.variables), source_file, "left")
-        return demand.scratch.keep(grib.decode_files(coded, self._folder(demand)))
+        return demand.scratch.keep(grib.decode_files(coded, self._folder(demand), FORECAST_FEEDS[self.name].last_step))

@@ -94,7 +94,7 @@ def in_lanes(work: DataFrame, key: str, service: Column, workers: int | None) ->
     lanes_so_far = F.sum("n_lanes").over(Window.partitionBy(F.lit(0)).orderBy("service", "n_lanes"))
     services = named.select("service", "n_lanes").distinct().withColumn("last_lane", lanes_so_far)
     lane = F.col("last_lane") - F.pmod(F.xxhash64(key), "n_lanes")
-    laned = named.join(F.broadcast(services), ["service", "n_lanes"])
+    laned = named.join(services, ["service", "n_lanes"])
     return laned.repartitionById(tasks, lane.cast("int")).select(*work.columns)
 
 

@@ -4,6 +4,7 @@ Supported are even, listed and Gaussian latitude/longitude grids, with simple, c
 optional bitmap. Anything else is reported for that file, never guessed at.
 """
 
+import math
 import struct
 from collections.abc import Iterator, Mapping
 from datetime import datetime
@@ -43,13 +44,13 @@ def wanted_codes(codes: DataFrame, variables: DataFrame) -> DataFrame:
     return F.broadcast(wanted.agg(F.collect_set(F.struct("file_field", *CODE)).alias("codes")))
 
 
-def decode_files(files: DataFrame, folder: ObjectFolder) -> DataFrame:
+def decode_files(files: DataFrame, folder: ObjectFolder, last_step: float = math.inf) -> DataFrame:
     """Read each file once, a message at a time, and crop its wanted fields to each of its ``crops``.
 
     ``files`` has ``object_key``, ``dataset_id``, ``source_file``, ``codes``, and ``crops``, a list of ``scene`` and
     ``box``. A wanted message gives a row without a scene, and one for each box that holds a cell's centre, with
-    its pixels from the north-west. Repeated messages count once, and others are not unpacked. A file that cannot
-    be read whole gives a row with the ``error``.
+    its pixels from the north-west. Repeated messages count once. Other fields, and steps after ``last_step``, are
+    not unpacked. A file that cannot be read whole gives a row with the ``error``.
     """
 
     def read(file: Record) -> Iterator[Record]:
@@ -58,7 +59,7 @@ def decode_files(files: DataFrame, folder: ObjectFolder) -> DataFrame:
             fields.setdefault(tuple(code[name] for name in CODE), []).append(code["file_field"])
         try:
             with folder.open(file["object_key"]) as stream:
-                yield from ({**about, **row} for row in _cropped_fields(stream, fields, file["crops"]))
+                yield from ({**about, **row} for row in _cropped_fields(stream, fields, file["crops"], last_step))
         except (OSError, ValueError, LookupError, OverflowError, struct.error) as error:
             yield {**about, "error": f"{type(error).__name__}: {error}"}
 
@@ -76,7 +77,9 @@ def forecast_rows(decoded: DataFrame) -> DataFrame:
     return cells.withColumn("lon", F.expr("IF(lon < 0, lon + 360, lon)"))
 
 
-def _cropped_fields(stream: BinaryIO, fields: Mapping[tuple, list[str]], crops: list[Record]) -> Iterator[Record]:
+def _cropped_fields(
+    stream: BinaryIO, fields: Mapping[tuple, list[str]], crops: list[Record], last_step: float = math.inf
+) -> Iterator[Record]:
     grid, seen = None, set()
     for discipline, sections in _fields(stream):
         category, number, unit, steps, level, scale, height = struct.unpack_from(">BB6xBIBBI", sections[PRODUCT], 9)
@@ -90,10 +93,12 @@ def _cropped_fields(stream: BinaryIO, fields: Mapping[tuple, list[str]], crops:
         if grid != sections[GRID]:
             lats, lons = _axes(grid := sections[GRID])
             windows = [_window(lats, lons, crop) for crop in crops]
-        values = _values(sections, len(lats) * len(lons))
-        for name in fields[code]:
-            yield (message := {"file_field": name, "cycle_time": cycle, "step_hours": step})
-            yield from ({**message, **window, "pixels": values[points]} for points, window in windows if points.size)
+        messages = [{"file_field": name, "cycle_time": cycle, "step_hours": step} for name in fields[code]]
+        yield from messages
+        if step <= last_step:
+            values = _values(sections, len(lats) * len(lons))
+            cropped = ({**window, "pixels": values[points]} for points, window in windows if points.size)
+            yield from ({**message, **window} for window in cropped for message in messages)
 
 
 def _fields(stream: BinaryIO) -> Iterator[tuple[int, dict[int, bytes]]]:
