@@ -33,6 +33,8 @@ from isohyet.sources.tasks import Record, map_records
 # Daily files are small, so even a refusal is worth asking again. Monthly files are large and often break off.
 DAILY_RETRY, MONTHLY_RETRY = Retry(attempts=4, after_refusals=True), Retry(attempts=7)
 
+_FILE_VARIABLE = ["object_key", *VARIABLE]
+
 
 @dataclass(frozen=True)
 class FileFeed(Feed):
@@ -125,13 +127,15 @@ class GribFeed(FileFeed):
     name: str
     codes: DataFrame
     retry: Retry = MONTHLY_RETRY
-    problem = ForecastFeed.problem
+
+    @property
+    def problem(self) -> str:
+        no_address = f"base_url IS NULL AND {self.origin.listing is None}"
+        return f"coalesce({ForecastFeed.problem}, IF({no_address}, 'no base_url is configured', NULL))"
 
     def read(self, demand: Demand, arrived: DataFrame, grids: DataFrame) -> SliceDelivery:
-        kind, fields = FORECAST_FEEDS[self.name], demand.selection.settings("source_file", "file_field")
-        decoded = self._decode(demand, arrived)
-        messages = grib.from_whole_files(decoded).join(fields, FORECAST_FIELD)
-        of_file, of_series = ["object_key", *VARIABLE], ["object_key", *SERIES]
+        kind, decoded = FORECAST_FEEDS[self.name], self._decode(demand, arrived)
+        messages, of_series = self._messages(demand, decoded), ["object_key", *SERIES]
 
         wanted = arrived.selectExpr("object_key", *SLICE, "file_id AS origin_id")
         windows = messages.join(wanted.drop("obs_date").distinct(), of_series)
@@ -141,15 +145,13 @@ class GribFeed(FileFeed):
         all_days = kind.daily_means(windows, samples, [*SERIES, "origin_id"])
         means = all_days.join(wanted, [*SLICE, "origin_id"], "left_semi")
 
-        headers = messages.where("scene IS NULL")
+        sent = kind.days(messages.where("scene IS NULL"), _FILE_VARIABLE).withColumn("sent", F.lit(True))
         slices = (
-            wanted.join(decoded.select("object_key", "error").dropna(), "object_key", "left")
-            .join(headers.groupBy(*of_file).agg(F.count("*").alias("n_messages")), of_file, "left")
-            .join(kind.days(headers, of_file).withColumn("sent", F.lit(True)), [*of_file, "obs_date"], "left")
+            self._with_errors(demand, wanted, decoded)
+            .join(sent, [*_FILE_VARIABLE, "obs_date"], "left")
             .join(fitted.groupBy(*of_series).agg(F.bool_and("fits").alias("fits")), of_series, "left")
         )
-        error = "coalesce(error, IF(n_messages IS NULL, 'the file lacks the field', NULL)) AS error"
-        return SliceDelivery(slices.selectExpr(*SLICE, error, "sent IS NULL AS is_absent", "fits"), means, new_axes)
+        return SliceDelivery(slices.selectExpr(*SLICE, "error", "sent IS NULL AS is_absent", "fits"), means, new_axes)
 
     def tiles(self, demand: Demand, settled: DataFrame) -> TileDelivery:
         kind = FORECAST_FEEDS[self.name]
@@ -159,7 +161,7 @@ class GribFeed(FileFeed):
         decoded = self._decode(demand, files.where("outcome = 'ok'").withColumns(one_crop))
         delivery = kind(grib.forecast_rows(decoded)).tiles(demand, settled)
 
-        failures = files.join(decoded.select("object_key", "error").dropna(), "object_key", "left").selectExpr(
+        failures = self._with_errors(demand, files.where("outcome != 'missing'"), decoded).selectExpr(
             *VARIABLE,
             "explode(sequence(first_day, final_day)) AS obs_date",
             "'error' AS outcome",
@@ -168,6 +170,18 @@ class GribFeed(FileFeed):
         errors = demand.selection.within_range(failures.where("message IS NOT NULL"))
         return delivery._replace(uncut=delivery.uncut.unionByName(errors, allowMissingColumns=True))
 
+    @staticmethod
+    def _messages(demand: Demand, decoded: DataFrame) -> DataFrame:
+        fields = demand.selection.settings("source_file", "file_field")
+        return grib.from_whole_files(decoded).join(fields, FORECAST_FIELD)
+
+    def _with_errors(self, demand: Demand, wanted: DataFrame, decoded: DataFrame) -> DataFrame:
+        """Give each row the ``error`` of its file, if that cannot be read or lacks the row's variable."""
+        present = self._messages(demand, decoded).selectExpr(*_FILE_VARIABLE, "true AS has_field").distinct()
+        unreadable = decoded.select("object_key", "error").dropna()
+        judged = wanted.join(unreadable, "object_key", "left").join(present, _FILE_VARIABLE, "left")
+        return judged.withColumn("error", F.expr("coalesce(error, IF(has_field, NULL, 'the file lacks the field'))"))
+
     def _decode(self, demand: Demand, arrived: DataFrame) -> DataFrame:
         source_file = ["dataset_id", "source_file"]
         named = arrived.join(demand.selection.settings("source_file"), VARIABLE)
