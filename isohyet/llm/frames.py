@@ -48,6 +48,11 @@ def with_fields(frame: DataFrame, record: Column, columns: Callable[[Column], di
     return frame.withColumn(name, record).withColumns(columns(F.col(name))).drop(name)
 
 
+def grows_with_corpus(rows: DataFrame) -> DataFrame:
+    """Mark narrow rows that texts are joined to. They are never broadcast, and the texts pass them without a sort."""
+    return rows.hint("shuffle_hash")
+
+
 def with_results(docs: DataFrame, results: DataFrame, columns: Callable[[Column], dict[str, Column]]) -> DataFrame:
     """Add columns derived from each document's row in ``results``, a record that is null where it has none."""
     name = unused_name(docs)

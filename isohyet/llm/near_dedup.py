@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.llm.bag_minhash import signatures
-from isohyet.llm.frames import Columns, map_shards, named_texts, with_results
+from isohyet.llm.frames import Columns, grows_with_corpus, map_shards, named_texts, with_results
 from isohyet.llm.text import hash_words, mix, places_in_groups, run_starts, window_hashes
 from isohyet.operators.components import connected_components
 from isohyet.sources.workspace import Scratch
@@ -64,7 +64,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         distinct = signed.join(originals.selectExpr("original AS doc_id"), "doc_id", "left_semi")
         members = scratch.keep(_neighbourhoods(distinct, scratch))
         compared = members.selectExpr("explode(array(hub, doc_id)) AS doc_id").distinct()
-        texts = scratch.keep(texts.join(compared, "doc_id", "left_semi").distinct())
+        texts = scratch.keep(texts.join(grows_with_corpus(compared), "doc_id", "left_semi").distinct())
         roots = _link(members, texts, similarity, scratch).withColumnRenamed("node", "original")
         classes = signed.join(originals, "digest").join(roots, "original", "left")
         duplicates = classes.groupBy("doc_id").agg(F.min(F.coalesce("root", "original")).alias("class_id"))
@@ -73,7 +73,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     def verdict(duplicate: Column) -> dict[str, Column]:
         return {"class_id": F.coalesce(duplicate.class_id, "doc_id"), "is_duplicate": duplicate.isNotNull()}
 
-    return with_results(docs, duplicates, verdict)
+    return with_results(docs, grows_with_corpus(duplicates), verdict)
 
 
 def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -104,7 +104,7 @@ def _neighbourhoods(signed: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``hub`` with every ``doc_id`` that shares a bucket whose lowest member it is."""
     entries = signed.selectExpr("doc_id", "weight", "explode(buckets) AS bucket")
     hubs = entries.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-    shared = scratch.keep(hubs.where("hub < last").drop("last"))
+    shared = grows_with_corpus(scratch.keep(hubs.where("hub < last").drop("last")))
     return entries.join(shared, "bucket").where("doc_id != hub").select("hub", "doc_id", "weight").distinct()
 
 
@@ -161,7 +161,8 @@ def _verify(keyed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         roots = np.concatenate(roots)
         yield {"a": doc_ids[doc_ids != roots], "b": roots[doc_ids != roots]}
 
-    return map_shards(keyed.join(texts, "doc_id"), link_groups, "a long, b long", _COMPARED_AT_ONCE)
+    groups = texts.join(grows_with_corpus(keyed), "doc_id")
+    return map_shards(groups, link_groups, "a long, b long", _COMPARED_AT_ONCE)
 
 
 def weighted_jaccard(bags: list[Bag]) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from isohyet.llm.encoding import ID_BYTES, Tokenizer, pack_ids
-from isohyet.llm.frames import utf8
+from isohyet.llm.frames import grows_with_corpus, utf8
 from isohyet.operators.layout import spread
 from isohyet.sources.workspace import Scratch
 
@@ -19,7 +19,7 @@ from isohyet.sources.workspace import Scratch
 SHARD_PIECES = 32_768
 
 _LAST_RESORT = 1e15
-_BATCH_TOKENS = 1 << 22
+_BATCH_PIECES = 1024
 _PIECES = pa.schema({"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"})
 
 
@@ -44,7 +44,7 @@ def pack_documents(
                 yield doc_id, piece, start, stop - start, ids[start * ID_BYTES : stop * ID_BYTES]
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batched((row for batch in batches for row in cut(batch)), math.ceil(_BATCH_TOKENS / (capacity + 64))):
+        for rows in batched(chain.from_iterable(map(cut, batches)), _BATCH_PIECES):
             yield pa.record_batch(list(zip(*rows)), _PIECES)
 
     def place_shard(shard: pa.Table) -> pa.Table:
@@ -65,7 +65,7 @@ def pack_documents(
     shard = F.pmod(F.xxhash64("piece_id"), F.lit(max(math.ceil(short.count() / shard_pieces), 1)))
     lengths = spread(short.select("piece_id", "doc_id", "length", shard.alias("shard")), "shard")
     places = lengths.groupBy("shard").applyInArrow(place_shard, "piece_id long, sequence_id long, offset long")
-    return short.join(scratch.keep(places), "piece_id").unionByName(full).drop("piece_id")
+    return short.join(grows_with_corpus(scratch.keep(places)), "piece_id").unionByName(full).drop("piece_id")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

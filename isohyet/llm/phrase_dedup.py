@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from isohyet.llm.frames import Columns, per_row, utf8, with_fields, with_results
+from isohyet.llm.frames import Columns, grows_with_corpus, per_row, utf8, with_fields, with_results
 from isohyet.llm.stretches import KEY_ROWS, Windows, Words, search_stretches, spans_by_document
 from isohyet.llm.text import cut_out, places_in_groups, run_starts
 from isohyet.sources.workspace import Scratch
@@ -44,7 +44,7 @@ def remove_repeated_phrases(docs: DataFrame, width: int = PHRASE_WORDS, key_rows
     """
     with Scratch(docs.sparkSession) as scratch:
         repeats = _occurrences(docs, width, key_rows, scratch).where("is_repeat")
-        spans = Scratch(docs.sparkSession).keep(spans_by_document(repeats))
+        spans = grows_with_corpus(Scratch(docs.sparkSession).keep(spans_by_document(repeats)))
     remove = per_row(_remove_words, "kept binary, n_words long, n_removed long")
 
     def outcome(cut: Column) -> dict[str, Column]:

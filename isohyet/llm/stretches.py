@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.llm.frames import Columns, map_shards, named_texts
+from isohyet.llm.frames import Columns, grows_with_corpus, map_shards, named_texts
 from isohyet.llm.text import hash_words, merge_spans, run_starts, window_hashes, window_minima
 from isohyet.sources.tasks import Record, map_records
 from isohyet.sources.workspace import Scratch
@@ -139,7 +139,7 @@ def _shared_stretches(docs: DataFrame, windows: Windows, scratch: Scratch) -> Da
         for lists in _cut(units, windows.width, bounds, keys, shared[ranks]):
             yield {"doc_id": doc["doc_id"], **lists}
 
-    marked = texts.join(scratch.keep(lone), "doc_id", "left")
+    marked = texts.join(grows_with_corpus(scratch.keep(lone)), "doc_id", "left")
     lists = map_records(marked, cut_shared, "doc_id long, key array<long>, start array<long>, body array<binary>")
     holders = "doc_id AS first_doc", "doc_id AS last_doc"
     return scratch.keep(lists).selectExpr("doc_id", *holders, "inline(arrays_zip(key, start, body))")

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.llm.frames import Columns, per_row, utf8, with_results
+from isohyet.llm.frames import Columns, grows_with_corpus, per_row, utf8, with_results
 from isohyet.llm.stretches import KEY_ROWS, Bytes, Windows, search_stretches, spans_by_document
 from isohyet.llm.suffix_array import SuffixArray
 from isohyet.llm.text import cut_out, merge_spans, places_in_groups
@@ -34,7 +34,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = MIN_REPEAT_BYTES, key_ro
     windows, search = Windows(Bytes, width, within_documents=True), partial(_search_shard, width=width)
     with Scratch(docs.sparkSession) as scratch:
         repeats = search_stretches(docs, windows, search, _SHARD_STRETCHES, scratch, key_rows)
-        spans = Scratch(docs.sparkSession).keep(spans_by_document(repeats))
+        spans = grows_with_corpus(Scratch(docs.sparkSession).keep(spans_by_document(repeats)))
 
     def outcome(found: Column) -> dict[str, Column]:
         starts, stops = (F.coalesce(ends, F.array().cast("array<long>")) for ends in (found.starts, found.stops))
