@@ -7,6 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# A rise from 0 to 1 is a small suffix, from which the large ones before it are induced. Put it between texts too,
+# so that a run of one byte through many of them is not induced one suffix at a time.
+SEPARATOR = b"\0\1"
+
 _COMPARED_AT_ONCE = 4096
 
 
@@ -14,8 +18,7 @@ class SuffixArray:
     """The suffixes of ``text`` that begin at ``starts``, each of which has at least ``depth`` bytes, in ``order``."""
 
     def __init__(self, text: bytes, starts: np.ndarray, depth: int):
-        # The rise from 0 to 1 ends the text with a small suffix, from which the last large ones are induced.
-        self._bytes = np.frombuffer(text + b"\0\1" + bytes(depth), np.uint8)
+        self._bytes = np.frombuffer(text + SEPARATOR + bytes(depth), np.uint8)
         self._prefixes = np.lib.stride_tricks.sliding_window_view(self._bytes, depth)
         is_wanted = np.zeros(len(text) + 1, bool)
         is_wanted[starts] = True

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from isohyet.llm.frames import Columns, grows_with_corpus, per_row, utf8, with_results
 from isohyet.llm.stretches import KEY_ROWS, Bytes, Windows, search_stretches, spans_by_document
-from isohyet.llm.suffix_array import SuffixArray
+from isohyet.llm.suffix_array import SEPARATOR, SuffixArray
 from isohyet.llm.text import cut_out, merge_spans, places_in_groups
 from isohyet.sources.workspace import Scratch
 
@@ -47,8 +47,8 @@ def remove_repeated_bytes(docs: DataFrame, width: int = MIN_REPEAT_BYTES, key_ro
 def _search_shard(shard: pa.Table, width: int) -> Columns:
     sizes = pc.binary_length(shard["body"]).to_numpy()
     rows, places = places_in_groups(sizes - width + 1)
-    starts = (np.cumsum(sizes) - sizes)[rows] + places
-    suffixes = SuffixArray(b"".join(shard["body"].to_pylist()), starts, width)
+    starts = (np.cumsum(sizes) - sizes)[rows] + len(SEPARATOR) * rows + places
+    suffixes = SuffixArray(SEPARATOR.join(shard["body"].to_pylist()), starts, width)
     numbers = np.empty(starts[-1] + 1, np.int32)
     numbers[starts] = np.arange(len(starts))
     order = numbers[suffixes.order]
