@@ -38,9 +38,13 @@ def count_tokens(
 
     with Scratch(spark) as scratch:
         rows = scratch.keep(content.select("doc_id", "digest", F.length("body").cast("long").alias("n_bytes")))
-        hits = scratch.keep(stored.join(rows.select("digest").distinct(), "digest", "left_semi").distinct())
-        # Copies collapse in each task before the shuffle, so a text that fills the corpus travels once per task.
-        misses = content.join(hits, "digest", "left_anti").select("digest", "body").distinct()
+        # One document stands for each distinct text, so the copies of a text are never gathered in one task.
+        holder = F.coalesce("doc_id", F.lit(0))
+        distinct = rows.groupBy("digest").agg(F.min(holder).alias("holder"))
+        hits = scratch.keep(stored.join(distinct, "digest", "left_semi").distinct())
+        unknown = scratch.keep(distinct.join(hits, "digest", "left_anti"))
+        texts = content.select("digest", holder.alias("holder"), "body")
+        misses = texts.join(unknown, ["digest", "holder"], "left_semi").distinct()
         fresh = scratch.keep(misses.select("digest", count("body").alias("n_tokens")))
         if not fresh.isEmpty():
             fresh.write.mode("append").parquet(folder)
