@@ -30,8 +30,8 @@ _MAX_STRETCH_WINDOWS = 256
 _BLOCK_WINDOWS = 1 << 15
 _RECORD_STRETCHES = 1 << 14
 _PLACE_BITS = np.uint64(0xFFFFFF)
-# A salted round leaves one in 256 of a text's copies, so this many bring any number of them down to one key's worth.
-_SALTED_ROUNDS = 5
+# A salted pass leaves one in 256 of a window's copies. So many more passes follow the one with the longest anchor.
+_FINAL_PASSES = 4
 _SPANS = "doc_id long, start long, stop long, is_repeat boolean"
 
 # Finds the spans in a shard of stretches.
@@ -75,7 +75,7 @@ class Windows:
     @property
     def anchors(self) -> list[int]:
         """Anchor lengths, shortest first. Longer ones tell more windows apart, but make shorter stretches."""
-        return sorted({math.ceil(self.width / 3), math.ceil(self.width * 7 / 8), self.width})
+        return sorted({math.ceil(self.width * share) for share in (1 / 3, 5 / 8, 7 / 8, 1)})
 
 
 def search_stretches(
@@ -89,12 +89,13 @@ def search_stretches(
     ``stop`` and ``is_repeat``.
 
     A key with more than ``key_rows`` stretches is salted by body and document. Its later copies are searched where
-    they land, and the rest are keyed anew by a longer anchor for another round. Only rows of one document can
-    crowd a key in the end.
+    they land, and the rest wait for another pass. If the key is still crowded then, they are keyed anew by ever
+    longer anchors. Only rows of one document can crowd a key in the end.
     """
     stretches, found = _shared_stretches(docs, windows, scratch), []
-    for anchor in [*windows.anchors[1:], *[windows.width] * _SALTED_ROUNDS][:_SALTED_ROUNDS]:
-        counts = stretches.groupBy("key").count().where(F.col("count") > key_rows)
+    for anchor in [*windows.anchors, *[windows.width] * _FINAL_PASSES]:
+        counts = stretches.groupBy("key").agg(F.count("*").alias("count"), F.expr("min(doc_id) < max(doc_id) AS mixed"))
+        counts = counts.where((F.col("count") > key_rows) & F.col("mixed"))
         crowded = scratch.keep(counts.select("key", F.ceil(F.col("count") * 8 / key_rows).alias("n_salts")))
         if crowded.isEmpty():
             break
@@ -112,8 +113,8 @@ def _shared_stretches(docs: DataFrame, windows: Windows, scratch: Scratch) -> Da
     texts = named_texts(docs)
 
     def list_keys(doc: Record) -> list[Record]:
-        _, keys = _minimizers(windows.units(doc["body"]).codes, windows.width, windows.anchors[0])
-        return [{"doc_id": doc["doc_id"], "keys": np.unique(keys, return_counts=True)[0]}]
+        keys = np.sort(_minimizers(windows.units(doc["body"]).codes, windows.width, windows.anchors[0])[1])
+        return [{"doc_id": doc["doc_id"], "keys": keys[run_starts(keys)]}]
 
     # Asking which keys are alone, not which are shared, needs no join on the frequent ones.
     lone = (
@@ -172,7 +173,7 @@ def _cut(units: Bytes | Words, width: int, bounds: np.ndarray, keys: np.ndarray,
 
 
 def _search_or_defer(shard: pa.Table, search: Search, windows: Windows, anchor: int) -> Iterator[Columns]:
-    """Search the shard, except for the first holder of each salted body, which is cut anew by a longer anchor."""
+    """Search the shard, except for the first holder of each salted body, which is keyed anew by ``anchor``."""
     is_salted = pc.is_valid(shard["n_salts"])
     if len(salted := shard.filter(is_salted)):
         ends = [("doc_id", "min"), ("last_doc", "max")]
