@@ -93,14 +93,15 @@ def search_stretches(
     longer anchors. Only rows of one document can crowd a key in the end.
     """
     stretches, found = _shared_stretches(docs, windows, scratch), []
-    for anchor in [*windows.anchors, *[windows.width] * _FINAL_PASSES]:
+    for anchor in [None, *windows.anchors[1:], *[None] * _FINAL_PASSES]:
         counts = stretches.groupBy("key").agg(F.count("*").alias("count"), F.expr("min(doc_id) < max(doc_id) AS mixed"))
         counts = counts.where((F.col("count") > key_rows) & F.col("mixed"))
         crowded = scratch.keep(counts.select("key", F.ceil(F.col("count") * 8 / key_rows).alias("n_salts")))
         if crowded.isEmpty():
             break
-        salted = F.when(F.isnotnull("n_salts"), F.xxhash64("body", F.pmod(F.xxhash64("doc_id"), "n_salts")))
-        marked = stretches.join(crowded, "key", "left").withColumn("key", salted.otherwise(F.col("key")))
+        salted = "IF(n_salts IS NULL, key, xxhash64(body, pmod(xxhash64(doc_id), n_salts))) AS key"
+        home = "IF(n_salts IS NULL, NULL, key) AS crowded_key"
+        marked = stretches.join(crowded, "key", "left").selectExpr(home, salted, "* EXCEPT (key, n_salts)")
         work = partial(_search_or_defer, search=search, windows=windows, anchor=anchor)
         results = scratch.keep(map_shards(marked, work, f"{_SPANS}, key long, last_doc long, body binary", shard_rows))
         found.append(results.where("key IS NULL").drop("key", "last_doc", "body"))
@@ -172,18 +173,26 @@ def _cut(units: Bytes | Words, width: int, bounds: np.ndarray, keys: np.ndarray,
         yield {"key": keys[some], "start": bounds[some], "body": list(bodies)}
 
 
-def _search_or_defer(shard: pa.Table, search: Search, windows: Windows, anchor: int) -> Iterator[Columns]:
-    """Search the shard, except for the first holder of each salted body, which is keyed anew by ``anchor``."""
-    is_salted = pc.is_valid(shard["n_salts"])
+def _search_or_defer(shard: pa.Table, search: Search, windows: Windows, anchor: int | None) -> Iterator[Columns]:
+    """Search the shard, and pass on the first holder of each salted body, keyed anew if there is an ``anchor``."""
+    is_salted = pc.is_valid(shard["crowded_key"])
     if len(salted := shard.filter(is_salted)):
-        ends = [("doc_id", "min"), ("last_doc", "max")]
+        salted = salted.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        ends = [("doc_id", "first"), ("start", "first"), ("last_doc", "max")]
         holders = salted.group_by("body", use_threads=False).aggregate(ends)
         holders = holders.take(pc.index_in(salted["body"], holders["body"]))
-        known = {"first_doc": holders["doc_id_min"], "last_doc": holders["last_doc_max"]}
+        known = {"first_doc": holders["doc_id_first"], "last_doc": holders["last_doc_max"]}
         salted = pa.table(dict(zip(salted.column_names, salted.columns)) | known, salted.schema)
         is_first = pc.equal(salted["doc_id"], salted["first_doc"])
-        yield _cut_anew(salted.filter(is_first), windows, anchor)
-        shard = pa.concat_tables([shard.filter(pc.invert(is_salted)), salted.filter(pc.invert(is_first))])
+        if windows.within_documents:
+            # The earliest copy is searched here too, where it shows the others in its document to be repeats.
+            waiting = salted.filter(pc.and_(is_first, pc.equal(salted["start"], holders["start_first"])))
+        else:
+            waiting, salted = salted.filter(is_first), salted.filter(pc.invert(is_first))
+        unchanged = {name: waiting[name].combine_chunks() for name in ("doc_id", "last_doc", "start", "body")}
+        unchanged["key"] = waiting["crowded_key"].combine_chunks()
+        yield _cut_anew(waiting, windows, anchor) if anchor else unchanged
+        shard = pa.concat_tables([shard.filter(pc.invert(is_salted)), salted])
     if len(shard):
         yield search(shard)
 

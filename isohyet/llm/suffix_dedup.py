@@ -58,9 +58,8 @@ def _search_shard(shard: pa.Table, width: int) -> Columns:
     origins = (((ranks << _OFFSET_BITS) + shard["start"].to_numpy())[rows] + places)[order]
     groups = np.flatnonzero(suffixes.common_prefixes() < width)
     earliest = np.repeat(np.minimum.reduceat(origins, groups), np.diff(groups, append=len(order)))
-    is_later_copy = pc.less(shard["first_doc"], shard["doc_id"]).to_numpy()[rows[order]]
 
-    repeats = origins[(origins > earliest) | is_later_copy]
+    repeats = origins[origins > earliest]
     begins, ends = merge_spans(repeats, repeats + width)
     ranks, offsets = np.divmod(begins, 1 << _OFFSET_BITS)
     return {"doc_id": doc_ids[ranks], "start": offsets, "stop": offsets + ends - begins}

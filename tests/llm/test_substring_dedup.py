@@ -108,6 +108,11 @@ def test_the_byte_query_counts_overlaps_and_never_crosses_documents(spark, tmp_p
         assert result[doc_id] == (*counts, hashlib.sha256(kept.encode()).hexdigest())
 
 
+def test_long_periodic_texts_that_share_a_key_keep_only_their_first_period(spark):
+    result = remove_repeated_bytes(documents(spark, ["la " * 400_000, "la " * 300_001]))
+    assert by_id(result, "kept") == {0: b"la ", 1: b""}
+
+
 @pytest.mark.parametrize("windows", [Windows(Words, 13, False), Windows(Bytes, 100, True)], ids=["words", "bytes"])
 def test_copies_and_common_lines_do_not_crowd_one_key(spark, windows):
     texts = [prose(0, 30)] * 300 + [f"{prose(n, 14)} {prose(1, 18)} {prose(-n, 14)}" for n in range(2, 302)]
