@@ -3,7 +3,8 @@
 Exact copies are folded into one representative first. Buckets with the same lowest member, their *hub*, make one
 neighbourhood, so a text travels once per hub and not once per band. Neighbourhoods are compared in blocks of bounded
 size, and a block returns a spanning forest of its links, never all pairs. Nothing is capped: blocks of a large
-neighbourhood are also compared with each other, except where both are already known to be of one class.
+neighbourhood are also compared with each other, leaving out only pairs that are already of one class and texts
+that provably resemble no other.
 """
 
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ from isohyet.llm.bag_minhash import signatures
 from isohyet.llm.frames import Columns, grows_with_corpus, map_shards, named_texts, with_results
 from isohyet.llm.text import hash_words, mix, places_in_groups, run_starts, window_hashes
 from isohyet.operators.components import connected_components
+from isohyet.sources.tasks import Record, map_records
 from isohyet.sources.workspace import Scratch
 
 Bag = tuple[np.ndarray, np.ndarray]
@@ -119,12 +121,29 @@ def _link(members: DataFrame, texts: DataFrame, similarity: Similarity, scratch:
     large = blocks.where("n_blocks > 1").select("hub", "doc_id", "weight")
     if large.isEmpty():
         return roots
+    loners = scratch.keep(_loners(texts.join(large.select("doc_id").distinct(), "doc_id", "left_semi"), similarity))
+    large = large.join(loners, "doc_id", "left_anti")
     known = large.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     known = scratch.keep(known.withColumn("root", F.coalesce("root", "doc_id")))
     more = _verify(_open_block_pairs(known, similarity, scratch), texts, similarity)
     return connected_components(roots.selectExpr("node AS a", "root AS b").unionByName(more), [], scratch)
 
 
+def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts with so many shingles of their own that none of the others can reach the threshold with them."""
+
+    def list_shingles(doc: Record) -> list[Record]:
+        shingles, counts = similarity.bag(doc["body"])
+        return [{"doc_id": doc["doc_id"], "weight": counts.sum(), "shingle": shingles.view(np.int64), "n": counts}]
+
+    bags = map_records(texts, list_shingles, "doc_id long, weight long, shingle array<long>, n array<long>")
+    shingles = bags.selectExpr("doc_id", "weight", "inline(arrays_zip(shingle, n))").groupBy("shingle")
+    only_holder = (F.min(name).alias(name) for name in ("doc_id", "weight", "n"))
+    holders = shingles.agg(F.count("*").alias("n_docs"), *only_holder)
+    own = holders.where("n_docs = 1").groupBy("doc_id", "weight").agg(F.sum("n").alias("n_own"))
+    return own.where(F.expr("(weight - n_own) / weight") < similarity.threshold).select("doc_id")
+
+
 def _deal(members: DataFrame, group: list[str], similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Number each member's ``block`` among the ``n_blocks`` of its group."""
     needed = F.greatest(F.count("*") / similarity.block_docs, F.sum("weight") / similarity.block_shingles)
