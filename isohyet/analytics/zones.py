@@ -2,7 +2,7 @@
 
 Spark ML's k-means draws its starting centres by partition, so its zones change with the layout of the
 data. Zones feed prices and must be reproducible, so here every draw comes from a hash of the profile. All
-profiles take part in every draw and every step, and only centres reach the driver.
+profiles take part in every draw and every step, and only centres leave the cluster.
 """
 
 import numpy as np
