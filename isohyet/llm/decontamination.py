@@ -8,20 +8,23 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isohyet.llm.frames import named_texts, utf8, with_results
-from isohyet.llm.text import GOLDEN, folded_words, hash_words, window_hashes
+from isohyet.llm.text import GOLDEN, folded_words, hash_words, merge_spans, places_in_groups, window_hashes
 from isohyet.sources.tasks import Record, map_records
 from isohyet.sources.workspace import Scratch
 
 MIN_MATCH_TOKENS = 5
 MIN_COVERAGE = 0.6
 
-# The seed filter has at most 2^27 bits, or 16 MB. A larger benchmark only lets more seeds through to the join.
+# The seed filter has at most 2^27 bits, or 16 MB. A larger benchmark only lets more texts through to the join.
 _MAX_FILTER_LOG2 = 27
 _FILTER_BITS_PER_SEED = 1024
+# Where in a seed the slots of the filter are taken from.
+_SLOT_SHIFTS = (5, 37)
+_ITEMS_AT_ONCE = 1024
 _TILES = "array<struct<item_start: long, doc_start: long, length: long>>"
 
 
@@ -37,25 +40,31 @@ def find_leaks(
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
 
-    def tile(pair: Record) -> Iterator[Record]:
-        item = folded_words(pair["item"])
-        tiles = greedy_tiles(item, folded_words(pair["body"]), min_match)
-        if (coverage := sum(length for _, _, length in tiles) / len(item)) >= min_coverage:
-            yield {"doc_id": pair["doc_id"], "item_id": pair["item_id"], "coverage": coverage, "tiles": tiles}
+    def tile(doc: Record) -> Iterator[Record]:
+        indexed = _IndexedText(folded_words(doc["body"]), min_match)
+        for item in doc["items"]:
+            tiles = indexed.tiles(tokens := folded_words(item["item"]))
+            if (coverage := sum(length for _, _, length in tiles) / len(tokens)) >= min_coverage:
+                yield {"doc_id": doc["doc_id"], "item_id": item["item_id"], "coverage": coverage, "tiles": tiles}
 
-    spark, texts = docs.sparkSession, named_texts(docs)
+    spark = docs.sparkSession
     with Scratch(spark) as scratch:
         items = benchmark.select("item_id", utf8().alias("item")).distinct()
         items = scratch.keep(items.withColumn("item_key", F.xxhash64("item_id", "item")))
         seeds = scratch.keep(_item_seeds(items, min_match, min_coverage, scratch))
+        suspects = scratch.keep(_suspects(named_texts(docs), seeds, min_match))
         pairs = (
-            _document_seeds(texts, seeds, min_match)
+            suspects.selectExpr("doc_id", "explode(seeds) AS seed")
             .join(seeds, "seed")
             .groupBy("doc_id", "item_key")
             .agg((F.sum("reach") >= F.min("needed")).alias("may_match"))
             .where("may_match")
         )
-        candidates = scratch.keep(pairs).join(texts, "doc_id").join(items, "item_key")
+        # A page that lists a whole benchmark is read once per batch of items, not once per item.
+        batch = F.floor(F.row_number().over(Window.partitionBy("doc_id").orderBy("item_key")) / _ITEMS_AT_ONCE)
+        batches = pairs.join(items, "item_key").withColumn("batch", batch).groupBy("doc_id", "batch")
+        listed = scratch.keep(batches.agg(F.collect_list(F.struct("item_id", "item")).alias("items")))
+        candidates = suspects.drop("seeds").join(listed, "doc_id")
         leaks = map_records(candidates, tile, f"doc_id long, item_id long, coverage double, tiles {_TILES}")
         return Scratch(spark).keep(leaks.distinct())
 
@@ -117,22 +126,45 @@ def _item_seeds(items: DataFrame, min_match: int, min_coverage: float, scratch:
     return map_records(by_item, choose, "item_key long, seed long, reach long, needed long")
 
 
-def _document_seeds(texts: DataFrame, item_seeds: DataFrame, min_match: int) -> DataFrame:
-    """Each document's distinct seeds, less those that a bitmap of the items' seeds rules out."""
-    log2 = min(max((item_seeds.count() * _FILTER_BITS_PER_SEED).bit_length(), 6), _MAX_FILTER_LOG2)
-    slots = item_seeds.select(F.shiftrightunsigned("seed", 64 - log2).alias("slot"))
+def _suspects(texts: DataFrame, item_seeds: DataFrame, min_match: int) -> DataFrame:
+    """The texts with ``seeds`` that a Bloom filter of the items' seeds does not rule out. No other text is moved."""
+    n_slots = 1 << min(max((item_seeds.count() * _FILTER_BITS_PER_SEED).bit_length(), 6), _MAX_FILTER_LOG2)
+    both = F.array(*(F.shiftright("seed", shift).bitwiseAND(n_slots - 1) for shift in _SLOT_SHIFTS))
+    slots = item_seeds.select(F.explode(both).alias("slot"))
     words = slots.groupBy(F.shiftright("slot", 6)).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))")).toArrow()
-    bitmap = np.zeros(1 << (log2 - 6), np.int64)
-    bitmap[words[0].to_numpy()] = words[1].to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+    bits = np.zeros(n_slots // 64, np.int64)
+    bits[words[0].to_numpy()] = words[1].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(bits)
 
-    def list_seeds(doc: Record) -> Iterator[Record]:
+    def screen(doc: Record) -> Iterator[Record]:
         seeds = _seeds(folded_words(doc["body"]), min_match)
-        slots = (seeds >> (64 - log2)) & ((1 << log2) - 1)
-        if len(passed := seeds[(shared.value[slots >> 6] >> (slots & 63)) & 1 == 1]):
-            yield {"doc_id": doc["doc_id"], "seeds": np.unique(passed)}
-
-    return map_records(texts, list_seeds, "doc_id long, seeds array<long>").selectExpr("doc_id", "explode(seeds) seed")
+        for shift in _SLOT_SHIFTS:
+            slots = (seeds >> shift) & (n_slots - 1)
+            seeds = seeds[(shared.value[slots >> 6] >> (slots & 63)) & 1 == 1]
+        if len(seeds):
+            yield {**doc, "seeds": np.unique(seeds)}
+
+    return map_records(texts, screen, "doc_id long, body binary, seeds array<long>")
+
+
+class _IndexedText:
+    """A document with its seeds in order, so that an item is tiled against only the passages that share one."""
+
+    def __init__(self, tokens: list[bytes], min_match: int):
+        seeds = _seeds(tokens, min_match)
+        self._tokens, self._min_match, self._places = tokens, min_match, np.argsort(seeds)
+        self._seeds = seeds[self._places]
+
+    def tiles(self, item: list[bytes]) -> list[tuple[int, int, int]]:
+        seeds = np.unique(_seeds(item, self._min_match))
+        first, stop = (np.searchsorted(self._seeds, seeds, side) for side in ("left", "right"))
+        seed, occurrence = places_in_groups(stop - first)
+        starts = self._places[first[seed] + occurrence]
+        spans = zip(*merge_spans(starts, starts + self._min_match))
+        # An empty token, which no item has, keeps the passages apart.
+        places = [place for span in spans for place in (*range(*span), None)]
+        passages = [b"" if place is None else self._tokens[place] for place in places]
+        return [(start, places[at], length) for start, at, length in greedy_tiles(item, passages, self._min_match)]
 
 
 def greedy_tiles(item: list[bytes], doc: list[bytes], min_match: int) -> list[tuple[int, int, int]]:

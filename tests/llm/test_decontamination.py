@@ -65,3 +65,9 @@ def test_a_template_shared_by_all_items_hides_no_leak_and_makes_none(spark):
                 expected.append((doc_id, item_id, tiles))
     leaks = find_leaks(documents(spark, texts), frame(spark, BENCHMARK, list(enumerate(items))))
     assert rows_of(leaks, "doc_id", "item_id", "tiles") == expected
+
+
+def test_a_page_that_lists_a_whole_benchmark_leaks_every_item(spark):
+    items = [(n, prose(n, 15)) for n in range(1500)]
+    page = documents(spark, ["\n".join(text for _, text in items)])
+    assert by_id(flag_contaminated(page, frame(spark, BENCHMARK, items)), "n_items", "coverage") == {0: (1500, 1)}
