@@ -1,8 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows
-with the logarithm of a component's size, not with its length. Each step is a minimum and a join, so no
-task ever gathers a node's neighbours.
+with the logarithm of a component's size, not with its length. Each step is a minimum and a join, and the
+links that collect at the root of a large component are salted, so no task ever gathers them.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions import exprs
+from isohyet.operators.hot_keys import salted_join
 from isohyet.sources.workspace import Scratch
 
 
@@ -23,7 +24,7 @@ def connected_components(edges: DataFrame, graph: Sequence[str], scratch: Scratc
         edges.where("a != b").selectExpr(*graph, "greatest(a, b) AS high", "least(a, b) AS low").distinct()
     )
     while not _only_stars(links, graph):
-        links = scratch.keep(_small_star(_large_star(links, graph), graph))
+        links = scratch.keep(_small_star(_large_star(links, graph, scratch), graph))
     return links.selectExpr(*graph, "high AS node", "low AS root")
 
 
@@ -31,10 +32,11 @@ def _lowest_below(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     return links.groupBy(*graph, "high").agg(F.min("low").alias("lowest"))
 
 
-def _large_star(links: DataFrame, graph: Sequence[str]) -> DataFrame:
+def _large_star(links: DataFrame, graph: Sequence[str], scratch: Scratch) -> DataFrame:
     """Move the low end of each link down to that node's own lowest neighbour."""
     below = _lowest_below(links, graph).withColumnRenamed("high", "low")
-    return links.join(below, [*graph, "low"], "left").selectExpr(*graph, "high", "coalesce(lowest, low) AS low")
+    moved = salted_join(links, below, [*graph, "low"], "high", scratch, "left")
+    return moved.selectExpr(*graph, "high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame, graph: Sequence[str]) -> DataFrame:
