@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from isohyet.llm.frames import named_texts, utf8, with_results
 from isohyet.llm.text import GOLDEN, folded_words, hash_words, merge_spans, places_in_groups, window_hashes
+from isohyet.operators.hot_keys import salted_join
 from isohyet.sources.tasks import Record, map_records
 from isohyet.sources.workspace import Scratch
 
@@ -53,16 +54,13 @@ def find_leaks(
         items = scratch.keep(items.withColumn("item_key", F.xxhash64("item_id", "item")))
         seeds = scratch.keep(_item_seeds(items, min_match, min_coverage, scratch))
         suspects = scratch.keep(_suspects(named_texts(docs), seeds, min_match))
-        pairs = (
-            suspects.selectExpr("doc_id", "explode(seeds) AS seed")
-            .join(seeds, "seed")
-            .groupBy("doc_id", "item_key")
-            .agg((F.sum("reach") >= F.min("needed")).alias("may_match"))
-            .where("may_match")
-        )
+        held = suspects.selectExpr("doc_id", "explode(seeds) AS seed")
+        shared = salted_join(held, seeds, ["seed"], "doc_id", scratch).groupBy("doc_id", "item_key")
+        pairs = shared.agg((F.sum("reach") >= F.min("needed")).alias("may_match")).where("may_match")
+        pairs = salted_join(scratch.keep(pairs), items, ["item_key"], "doc_id", scratch)
         # A page that lists a whole benchmark is read once per batch of items, not once per item.
         batch = F.floor(F.row_number().over(Window.partitionBy("doc_id").orderBy("item_key")) / _ITEMS_AT_ONCE)
-        batches = pairs.join(items, "item_key").withColumn("batch", batch).groupBy("doc_id", "batch")
+        batches = pairs.withColumn("batch", batch).groupBy("doc_id", "batch")
         listed = scratch.keep(batches.agg(F.collect_list(F.struct("item_id", "item")).alias("items")))
         candidates = suspects.drop("seeds").join(listed, "doc_id")
         leaks = map_records(candidates, tile, f"doc_id long, item_id long, coverage double, tiles {_TILES}")

@@ -14,6 +14,8 @@ from isohyet.llm.text import run_starts
 
 Columns = dict[str, Any]
 
+HASH_JOIN = "shuffle_hash"
+
 
 def utf8(text: Column | str = "text") -> Column:
     """A text's bytes; none for a null."""
@@ -50,7 +52,7 @@ def with_fields(frame: DataFrame, record: Column, columns: Callable[[Column], di
 
 def grows_with_corpus(rows: DataFrame) -> DataFrame:
     """Mark narrow rows that texts are joined to. They are never broadcast, and the texts pass them without a sort."""
-    return rows.hint("shuffle_hash")
+    return rows.hint(HASH_JOIN)
 
 
 def with_results(docs: DataFrame, results: DataFrame, columns: Callable[[Column], dict[str, Column]]) -> DataFrame:

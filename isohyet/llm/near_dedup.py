@@ -17,10 +17,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isohyet.functions import exprs
 from isohyet.llm.bag_minhash import signatures
-from isohyet.llm.frames import Columns, grows_with_corpus, map_shards, named_texts, with_results
+from isohyet.llm.frames import HASH_JOIN, Columns, grows_with_corpus, map_shards, named_texts, with_results
 from isohyet.llm.text import hash_words, mix, places_in_groups, run_starts, window_hashes
 from isohyet.operators.components import connected_components
+from isohyet.operators.hot_keys import salted_join
 from isohyet.sources.tasks import Record, map_records
 from isohyet.sources.workspace import Scratch
 
@@ -62,14 +64,16 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     spark, texts = docs.sparkSession, named_texts(docs)
     with Scratch(spark) as scratch:
         signed = scratch.keep(_sign(texts, similarity))
-        originals = scratch.keep(signed.groupBy("digest").agg(F.min("doc_id").alias("original")))
+        originals = scratch.keep(signed.groupBy("digest").agg(*exprs("min(doc_id) AS original", "count(*) AS count")))
         distinct = signed.join(originals.selectExpr("original AS doc_id"), "doc_id", "left_semi")
         members = scratch.keep(_neighbourhoods(distinct, scratch))
         compared = members.selectExpr("explode(array(hub, doc_id)) AS doc_id").distinct()
         texts = scratch.keep(texts.join(grows_with_corpus(compared), "doc_id", "left_semi").distinct())
         roots = _link(members, texts, similarity, scratch).withColumnRenamed("node", "original")
-        classes = signed.join(originals, "digest").join(roots, "original", "left")
-        duplicates = classes.groupBy("doc_id").agg(F.min(F.coalesce("root", "original")).alias("class_id"))
+        copied = originals.join(roots, "original", "left").where("count > 1 OR root IS NOT NULL")
+        classes = scratch.keep(copied.selectExpr("digest", "count", "coalesce(root, original) AS class_id"))
+        classed = salted_join(signed.select("doc_id", "digest"), classes, ["digest"], "doc_id", scratch)
+        duplicates = classed.groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
         duplicates = Scratch(spark).keep(duplicates.where("class_id != doc_id"))
 
     def verdict(duplicate: Column) -> dict[str, Column]:
@@ -105,9 +109,10 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _neighbourhoods(signed: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``hub`` with every ``doc_id`` that shares a bucket whose lowest member it is."""
     entries = signed.selectExpr("doc_id", "weight", "explode(buckets) AS bucket")
-    hubs = entries.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-    shared = grows_with_corpus(scratch.keep(hubs.where("hub < last").drop("last")))
-    return entries.join(shared, "bucket").where("doc_id != hub").select("hub", "doc_id", "weight").distinct()
+    hubs = entries.groupBy("bucket").agg(*exprs("min(doc_id) AS hub", "count(*) AS count"))
+    shared = scratch.keep(hubs.where("count > 1"))
+    members = salted_join(entries, shared, ["bucket"], "doc_id", scratch, hint=HASH_JOIN)
+    return members.where("doc_id != hub").select("hub", "doc_id", "weight").distinct()
 
 
 def _link(members: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -147,9 +152,9 @@ def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _deal(members: DataFrame, group: list[str], similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Number each member's ``block`` among the ``n_blocks`` of its group."""
     needed = F.greatest(F.count("*") / similarity.block_docs, F.sum("weight") / similarity.block_shingles)
-    sizes = members.groupBy(*group).agg(F.ceil(needed).alias("n_blocks"))
-    dealt = members.join(scratch.keep(sizes.where("n_blocks > 1")), group, "left").fillna({"n_blocks": 1})
-    return dealt.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
+    sizes = members.groupBy(*group).agg(F.ceil(needed).alias("n_blocks"), F.count("*").alias("count"))
+    dealt = salted_join(members, scratch.keep(sizes.where("n_blocks > 1")), group, "doc_id", scratch, "left")
+    return dealt.fillna({"n_blocks": 1}).withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
 
 
 def _open_block_pairs(known: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -158,14 +163,15 @@ def _open_block_pairs(known: DataFrame, similarity: Similarity, scratch: Scratch
     Blocks of the others are numbered from 0 and those of that class below 0. Two blocks meet unless both are
     below 0, and a member goes to every meeting of its block.
     """
-    class_sizes = known.groupBy("hub", "root").count()
-    largest = scratch.keep(class_sizes.groupBy("hub").agg(F.max_by("root", F.struct("count", "root")).alias("main")))
-    sided = known.join(largest, "hub").selectExpr("hub", "doc_id", "weight", "root = main AS is_main")
+    class_sizes = known.groupBy("hub", "root").agg(F.count("*").alias("size"))
+    largest = class_sizes.groupBy("hub").agg(*exprs("max_by(root, struct(size, root)) AS main", "sum(size) AS count"))
+    with_main = salted_join(known, scratch.keep(largest), ["hub"], "doc_id", scratch)
+    sided = with_main.selectExpr("hub", "doc_id", "weight", "root = main AS is_main")
     dealt = _deal(sided, ["hub", "is_main"], similarity, scratch)
     blocks = scratch.keep(dealt.selectExpr("hub", "doc_id", "IF(is_main, -1 - block, block) AS block"))
-    ends = blocks.groupBy("hub").agg(F.min("block").alias("lowest"), F.max("block").alias("highest"))
-    partners = "explode(sequence(IF(block < 0, 0, lowest), highest)) AS partner"
-    visits = blocks.join(scratch.keep(ends.where("highest >= 0")), "hub").selectExpr("hub", "block", "doc_id", partners)
+    ends = blocks.groupBy("hub").agg(*exprs("min(block) AS lowest", "max(block) AS highest", "count(*) AS count"))
+    ranged = salted_join(blocks, scratch.keep(ends.where("highest >= 0")), ["hub"], "doc_id", scratch)
+    visits = ranged.selectExpr("*", "explode(sequence(IF(block < 0, 0, lowest), highest)) AS partner")
     return visits.selectExpr("xxhash64(hub, least(block, partner), greatest(block, partner)) AS key", "doc_id")
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from isohyet.llm.frames import Columns, grows_with_corpus, map_shards, named_texts
 from isohyet.llm.text import hash_words, merge_spans, run_starts, window_hashes, window_minima
+from isohyet.operators.hot_keys import salted_join
 from isohyet.sources.tasks import Record, map_records
 from isohyet.sources.workspace import Scratch
 
@@ -96,12 +97,13 @@ def search_stretches(
     for anchor in [None, *windows.anchors[1:], *[None] * _FINAL_PASSES]:
         counts = stretches.groupBy("key").agg(F.count("*").alias("count"), F.expr("min(doc_id) < max(doc_id) AS mixed"))
         counts = counts.where((F.col("count") > key_rows) & F.col("mixed"))
-        crowded = scratch.keep(counts.select("key", F.ceil(F.col("count") * 8 / key_rows).alias("n_salts")))
+        crowded = scratch.keep(counts.select("key", "count", F.ceil(F.col("count") * 8 / key_rows).alias("n_salts")))
         if crowded.isEmpty():
             break
         salted = "IF(n_salts IS NULL, key, xxhash64(body, pmod(xxhash64(doc_id), n_salts))) AS key"
         home = "IF(n_salts IS NULL, NULL, key) AS crowded_key"
-        marked = stretches.join(crowded, "key", "left").selectExpr(home, salted, "* EXCEPT (key, n_salts)")
+        with_salts = salted_join(stretches, crowded, ["key"], "doc_id", scratch, "left")
+        marked = with_salts.selectExpr(home, salted, "* EXCEPT (key, n_salts)")
         work = partial(_search_or_defer, search=search, windows=windows, anchor=anchor)
         results = scratch.keep(map_shards(marked, work, f"{_SPANS}, key long, last_doc long, body binary", shard_rows))
         found.append(results.where("key IS NULL").drop("key", "last_doc", "body"))

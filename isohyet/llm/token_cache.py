@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from isohyet.llm.encoding import ID_BYTES, Tokenizer
 from isohyet.llm.frames import utf8
+from isohyet.operators.hot_keys import salted_join
 from isohyet.sources.workspace import Folder, Scratch
 
 _ENTRIES = "digest binary, n_tokens long"
@@ -40,13 +41,13 @@ def count_tokens(
         rows = scratch.keep(content.select("doc_id", "digest", F.length("body").cast("long").alias("n_bytes")))
         # One document stands for each distinct text, so the copies of a text are never gathered in one task.
         holder = F.coalesce("doc_id", F.lit(0))
-        distinct = rows.groupBy("digest").agg(F.min(holder).alias("holder"))
-        hits = scratch.keep(stored.join(distinct, "digest", "left_semi").distinct())
+        distinct = rows.groupBy("digest").agg(F.min(holder).alias("holder"), F.count("*").alias("count"))
+        hits = scratch.keep(stored.join(distinct.drop("holder"), "digest").distinct())
         unknown = scratch.keep(distinct.join(hits, "digest", "left_anti"))
         texts = content.select("digest", holder.alias("holder"), "body")
-        misses = texts.join(unknown, ["digest", "holder"], "left_semi").distinct()
-        fresh = scratch.keep(misses.select("digest", count("body").alias("n_tokens")))
+        misses = texts.join(unknown, ["digest", "holder"]).distinct()
+        fresh = scratch.keep(misses.select("digest", "count", count("body").alias("n_tokens")))
         if not fresh.isEmpty():
-            fresh.write.mode("append").parquet(folder)
+            fresh.drop("count").write.mode("append").parquet(folder)
         counts = hits.withColumn("was_cached", F.lit(True)).unionByName(fresh.withColumn("was_cached", F.lit(False)))
-        return Scratch(spark).keep(rows.join(counts, "digest").drop("digest"))
+        return Scratch(spark).keep(salted_join(rows, counts, ["digest"], "doc_id", scratch).drop("digest"))
