@@ -243,6 +243,10 @@ class Commands:
         except ValueError as error:
             raise RequestError(str(error)) from error
 
+    def compact(self) -> None:
+        """Fold the loads since the last rechunk into one batch, without rewriting the history under them."""
+        self._store.compact()
+
     def rechunk(self) -> None:
         """Fold all loads into one table laid out for long point series, and compact the tile listing."""
         self._archive.compact()

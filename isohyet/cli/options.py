@@ -85,6 +85,7 @@ def build_parser() -> ArgumentParser:
     put = command("put", scope)
     put.add_argument("maps", type=dated_path, nargs="+", metavar="DAY=PATH", help="a Parquet table of one day's cells")
     put.add_argument("--px-deg", type=float, required=True, help="the side of a cell")
+    command("compact")
     command("rechunk").add_argument(
         "--block", type=block_size, action="append", default=[], metavar="DATASET=DAYS,LATS,LONS"
     )

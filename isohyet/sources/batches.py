@@ -2,7 +2,8 @@
 
 A job writes its rows to ``<table>/batch=N`` and then leaves the marker ``_batches/N.done``. Readers see
 marked batches only, so a job that stops midway changes nothing and can simply be run again. Nothing is
-rewritten or deleted: a table is replaced by writing ``<table>/snapshot=N``, which hides what came before.
+rewritten or deleted: a table is replaced by writing ``<table>/snapshot=N``, which hides what came before. The
+marker ``<table>/_folded=N`` hides only the batches before N, and leaves the snapshot under them in place.
 """
 
 from __future__ import annotations
@@ -58,6 +59,7 @@ class _Contents:
 
     n_seen: int = 0
     snapshot: int = 0
+    first_visible: int = 0
     batches: list[int] = field(default_factory=list)
     n_dated: int = 0
     by_day: dict[date, list[int]] = field(default_factory=lambda: defaultdict(list))
@@ -126,7 +128,7 @@ class BatchLog:
         elif base is None:
             base = self.spark.range(0).limit(0)
         numbers = contents.batches if days is None else self._batches_on(table, contents, days)
-        later = sorted(number for number in numbers if number > snapshot)
+        later = sorted(number for number in numbers if number >= contents.first_visible)
         start = base.selectExpr("*", f"{snapshot} AS batch").to(table.stamped_schema)
         return start, self.read_batches(table, later) if later else None
 
@@ -150,12 +152,14 @@ class BatchLog:
             folder = Folder(self.spark, f"{self.root}/{table.name}")
             holds = folder.holds if contents.n_seen else set(folder.names()).__contains__
             contents.snapshot = max([contents.snapshot, *(number for number in unseen if holds(f"snapshot={number}"))])
+            folded = (number for number in unseen if holds(f"_folded={number}"))
+            contents.first_visible = max(contents.first_visible, contents.snapshot + 1, *folded)
             contents.batches += [number for number in unseen if holds(f"batch={number}")]
             contents.n_seen += len(unseen)
         return contents
 
     def _batches_on(self, table: Table, contents: _Contents, days: Collection[date]) -> set[int]:
-        if undated := [number for number in contents.batches[contents.n_dated :] if number > contents.snapshot]:
+        if undated := [number for number in contents.batches[contents.n_dated :] if number >= contents.first_visible]:
             dated = self.read_batches(table, undated).groupBy("batch").agg(F.collect_set(F.expr(table.day)))
             for number, its_days in dated.collect():
                 for day in its_days:
@@ -185,6 +189,12 @@ class Batch:
         """Give tables wholly new contents. No other job may be writing to them meanwhile."""
         self._write_all(contents, "snapshot")
 
+    def fold(self, changes: Mapping[Table, DataFrame]) -> None:
+        """Add rows that stand for all batches since each table's snapshot. No other job may be writing meanwhile."""
+        self.append(changes)
+        for table in changes:
+            Folder(self.log.spark, f"{self.log.root}/{table.name}").claim(f"_folded={self.number}")
+
     def appended(self, table: Table) -> DataFrame:
         """Read back what this batch has added to a table."""
         return self.log.read_batches(table, [self.number]).drop("batch")

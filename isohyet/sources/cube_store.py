@@ -2,7 +2,8 @@
 
 A load adds its slices as new files, and a slice in a later batch replaces that slice, whole, in every
 earlier one. So a load costs as much as its own slices, however large the store is, and cannot damage
-what is already there. :meth:`CubeStore.rechunk` folds the batches into one table laid out for point reads.
+what is already there. :meth:`CubeStore.compact` folds the loads into one batch, at the cost of their own slices,
+and :meth:`CubeStore.rechunk` rewrites the whole store as one table laid out for point reads.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql.types import StructType
 
 from isohyet import schemas
 from isohyet.operators import cubes, ledger
-from isohyet.operators.layout import BROADCAST_ROW_LIMIT
-from isohyet.schemas import CUBE, SLICE, VARIABLE, VARIABLE_DAY
+from isohyet.operators.layout import BROADCAST_ROW_LIMIT, broadcast_if_few
+from isohyet.schemas import CUBE, SERIES, SLICE, VARIABLE, VARIABLE_DAY
 from isohyet.sources.batches import BatchLog, Table, newest_only
 from isohyet.sources.tables import Tables
 
@@ -102,7 +103,7 @@ class CubeStore:
         return start.drop("batch") if changes is None else ledger.merge(start.unionByName(changes))
 
     def cell_versions(self) -> DataFrame:
-        """All values since the last rechunk, replaced ones too, each with the ``batch`` that wrote it."""
+        """All values, also those replaced since the last compaction, each with the ``batch`` that wrote it."""
         return self.log.read(CELLS, self._cells)
 
     def cells(self, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -169,6 +170,27 @@ class CubeStore:
             batch.append({SLICES: slices})
             batch.append({LEDGER: ledger.from_days(batch.appended(SLICES).withColumnRenamed("outcome", "status"))})
 
+    def compact(self) -> None:
+        """Fold the loads since the last rechunk into one batch, in which a year of each area lies together.
+
+        The history under them is neither read nor rewritten, so this can run daily on a store of any size.
+        """
+        cells, attempts, grids, ledgers = (self.log.layers(table)[1] for table in (CELLS, SLICES, GRIDS, LEDGER))
+        folded = {}
+        if attempts is not None:
+            loaded = attempts.where("outcome = 'written'")
+            folded[SLICES] = newest_only(attempts, loaded, SLICE)
+            if cells is not None:
+                current = newest_only(cells, broadcast_if_few(loaded, attempts.count()), SLICE)
+                folded[CELLS] = current.repartition(*SERIES, "area", F.year("obs_date"))
+        if grids is not None:
+            folded[GRIDS] = newest_only(grids, grids, CUBE)
+        if ledgers is not None:
+            folded[LEDGER] = ledger.merge(ledgers)
+        if folded:
+            with self.log.batch() as batch:
+                batch.fold(folded)
+
     def rechunk(self, sizes: Mapping[str, cubes.BlockSize] | None = None) -> DataFrame:
         """Rewrite the cells in blocks for long point series, and read them back with their block numbers."""
         contents = {BLOCKED_CELLS: cubes.cluster_for_series(self.cells().drop("batch"), self.grids(), sizes)}

@@ -78,6 +78,37 @@ def test_rechunking_keeps_every_value_and_later_loads_still_replace_slices(store
     assert corner_series(store) == [1, 0, 3, 4, None]
 
 
+@pytest.mark.parametrize("rechunked", [False, True])
+def test_compacting_folds_the_loads_and_leaves_the_history_alone(spark, store, tmp_path, rechunked):
+    store.compact()
+    if rechunked:
+        store.rechunk()
+    put(store, cell(2, 20), cell(4, 4))
+    put(store, cell(2, 2))
+    store.compact()
+    last = store.log.committed()[-1]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/store/cells/batch={last}"), "val") == [(2,), (4,)]
+    assert all(f"batch={last}" in file for file in store.cells().inputFiles() if "batch=" in file)
+    assert corner_series(store) == [1, 2, None, 4, None]
+    assert rows_of(store.ledgers(), "written_days", "missing_days") == [(days(1, 2, 4), days(3))]
+
+    put(store, cell(1, 10), cell(4, 40))
+    store.compact()
+    assert rows_of(store.cells(), "val") == [(2,), (10,), (40,)]
+    reopened = CubeStore(spark, tmp_path / "store")
+    assert rows_of(reopened.slices(days(2, 4)), "obs_date", "batch") == [(day(2), last + 2), (day(4), last + 2)]
+
+
+def test_a_fold_that_does_not_finish_hides_nothing(spark, tmp_path):
+    log = BatchLog(spark, tmp_path)
+    with log.batch() as batch:
+        batch.append({NOTES: frame(spark, NOTES.columns, [("a", "kept")])})
+    with pytest.raises(KeyboardInterrupt), log.batch() as batch:
+        batch.fold({NOTES: frame(spark, NOTES.columns, [("a", "lost")])})
+        raise KeyboardInterrupt
+    assert rows_of(log.read(NOTES)) == rows_of(BatchLog(spark, tmp_path).read(NOTES)) == [("a", "kept", 1)]
+
+
 def test_a_batch_that_does_not_finish_is_invisible(spark, tmp_path):
     log = BatchLog(spark, tmp_path)
     with pytest.raises(KeyboardInterrupt), log.batch() as batch:
