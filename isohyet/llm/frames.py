@@ -1,6 +1,8 @@
 """Handing texts and groups of rows to Python in Arrow batches."""
 
+import hashlib
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, groupby
 from typing import Any
 
 import numpy as np
@@ -16,6 +18,8 @@ Columns = dict[str, Any]
 
 HASH_JOIN = "shuffle_hash"
 
+_DIGESTS_AT_ONCE = 8192
+
 
 def utf8(text: Column | str = "text") -> Column:
     """A text's bytes; none for a null."""
@@ -50,6 +54,44 @@ def with_fields(frame: DataFrame, record: Column, columns: Callable[[Column], di
     return frame.withColumn(name, record).withColumns(columns(F.col(name))).drop(name)
 
 
+def packed(frame: DataFrame, *names: str) -> DataFrame:
+    """The named columns, and all columns in the record ``given``, where no working column can clash with them."""
+    return frame.select(*names, F.struct("*").alias("given"))
+
+
+def given_columns(rows: DataFrame) -> DataFrame:
+    """Unpack ``given``. The other columns replace its fields of the same name, or else follow them."""
+    added = {name.lower(): F.col(name) for name in rows.columns if name != "given"}
+    names = rows.schema["given"].dataType.names
+    unpacked = [added.pop(name.lower(), rows["given"][name].alias(name)) for name in names]
+    return rows.select(*unpacked, *added.values())
+
+
+def group_starts(keys: pa.Array) -> np.ndarray:
+    """Where each run of equal keys begins. Nulls are equal."""
+    return run_starts(keys.dictionary_encode(null_encoding="encode").indices.to_numpy())
+
+
+def joined_sha256(rows: DataFrame, key: str, order: str, line: Column) -> DataFrame:
+    """Per ``key``, the ``sha256`` of its lines joined by line feeds. They are streamed, so a group is never held."""
+    lines = rows.select(key, order, utf8(line).alias("line")).repartition(key).sortWithinPartitions(key, order)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keyed = (pair for batch in batches for pair in zip(batch[key].to_pylist(), batch["line"].to_pylist()))
+        digests = ((name, digest_of(group)) for name, group in groupby(keyed, lambda pair: pair[0]))
+        return (pa.record_batch(list(zip(*some)), arrow_schema) for some in batched(digests, _DIGESTS_AT_ONCE))
+
+    def digest_of(group: Iterator[tuple[Any, bytes]]) -> str:
+        digest = hashlib.sha256(next(group)[1])
+        for _, following in group:
+            digest.update(b"\n" + following)
+        return digest.hexdigest()
+
+    schema = StructType().add(key, rows.schema[key].dataType).add("sha256", "string")
+    arrow_schema = to_arrow_schema(schema)
+    return lines.mapInArrow(run, schema)
+
+
 def grows_with_corpus(rows: DataFrame) -> DataFrame:
     """Mark narrow rows that texts are joined to. They are never broadcast, and the texts pass them without a sort."""
     return rows.hint(HASH_JOIN)

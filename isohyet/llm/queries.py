@@ -1,7 +1,7 @@
 """The text operators with their production settings, as functions of a session and a data folder.
 
-The folder holds the Parquet tables ``documents``, ``labels`` and ``benchmark``. Models learn from a fixed share of
-the documents, and results mark the others as ``held_out``, so that accuracy can be read off them.
+The folder holds the Parquet tables ``documents``, ``labels``, ``benchmark`` and ``pages``. Models learn from a fixed
+share of the documents, and results mark the others as ``held_out``, so that accuracy can be read off them.
 """
 
 from importlib.resources import files
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from isohyet.llm.decontamination import flag_contaminated
 from isohyet.llm.encoding import Tokenizer
 from isohyet.llm.frames import utf8
+from isohyet.llm.infilling import Infilling
 from isohyet.llm.language_id import fit_language_filters
 from isohyet.llm.near_dedup import near_duplicate_classes
 from isohyet.llm.packing import pack_documents
@@ -21,6 +22,7 @@ from isohyet.llm.rule_ensemble import RuleEnsemble, fit_quality_classifier
 from isohyet.llm.suffix_dedup import remove_repeated_bytes
 from isohyet.llm.token_cache import count_tokens
 from isohyet.llm.toxicity import fit_toxicity_classifier
+from isohyet.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from isohyet.sources.workspace import new_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -28,6 +30,14 @@ SEQUENCE_TOKENS, END_ID = 1024, 2
 MIN_WORDS, MAX_REPEAT_PERCENT = 20, 30
 MIN_QUALITY_SCORE, MIN_TOXICITY_SCORE = 0.3, 0.7
 
+# The action, host and path of each URL rule.
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
+
 # Documents are held out if the CRC-32 of their id, as text, leaves this remainder after this divisor.
 _QUALITY_FOLD = _LANGUAGE_FOLD = (0, 5)
 _TOXICITY_FOLD = (1, 3)
@@ -103,6 +113,21 @@ def toxicity(spark: SparkSession, data: str) -> DataFrame:
     return _predictions(model.score(docs), _TOXICITY_FOLD, MIN_TOXICITY_SCORE)
 
 
+def fill_in_middle(spark: SparkSession, data: str) -> DataFrame:
+    """Per document, how it is cut for infilling, and digests of the example and of the text rebuilt from that."""
+    infilling = Infilling()
+    examples = infilling.transform(_texts(spark, data)).withColumn("output_sha256", infilling.sha256("text", "pieces"))
+    restored = infilling.sha256("output", "restored_pieces").alias("restored_sha256")
+    cuts = F.col("n_tokens").alias("n"), "form", "prefix_chars", "middle_chars"
+    return infilling.restore(examples.drop("text", "pieces")).select("doc_id", *cuts, "output_sha256", restored)
+
+
+def url_filters(spark: SparkSession, data: str) -> DataFrame:
+    """Per page, its host and path, the longest rule that fits them, and the verdict. Without a rule it is allowed."""
+    pages = read_table(spark, data, "pages").select("page_id", "url")
+    return judge_urls(pages, rule_table(spark, URL_RULES)).drop("url")
+
+
 def read_table(spark: SparkSession, data: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data}/{name}.parquet")
 
@@ -123,7 +148,7 @@ def piece_manifest(pieces: DataFrame) -> DataFrame:
 
 
 def duckdb_sql(name: str) -> str:
-    """A result stated again in plain DuckDB SQL over a view named ``documents``. Tests compare the two."""
+    """A result stated again in plain DuckDB SQL over views named after the tables. Tests compare the two."""
     return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 

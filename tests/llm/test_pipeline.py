@@ -24,6 +24,7 @@ PER_DOCUMENT = [
     queries.quality_classifier,
     queries.language_id,
     queries.toxicity,
+    queries.fill_in_middle,
 ]
 CLASHING = dict.fromkeys(["score", "n_words", "class_id", "is_duplicate", "contaminated", "body", "given", "_"], "mine")
 ITEM, PASSAGE = prose(1, 30, "bb"), prose(2, 60, "bb")
