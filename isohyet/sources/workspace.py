@@ -11,10 +11,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+_ENCLOSING_SCRATCH: ContextVar[str | None] = ContextVar("enclosing_scratch", default=None)
+
 
 class Folder:
     """A folder, reached with the connector and credentials that Spark itself uses for it."""
@@ -91,7 +94,17 @@ def save(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-class Scratch(Folder):
+class OwnFolder(Folder):
+    """A folder whose name is drawn here, after ``prefix``. No other kind of folder is ever removed."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        super().__init__(spark, f"{prefix}{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+
+class Scratch(OwnFolder):
     """A new shared folder for the intermediate results of one job.
 
     As a context manager it removes the folder it made on the way out. Without one the folder stays, for
@@ -99,7 +112,7 @@ class Scratch(Folder):
     """
 
     def __init__(self, spark: SparkSession):
-        super().__init__(spark, new_folder(spark, "scratch"))
+        super().__init__(spark, f"{_ENCLOSING_SCRATCH.get() or shared_root(spark).rstrip('/')}/scratch-")
         self._numbers = itertools.count()
 
     def keep(self, frame: DataFrame) -> DataFrame:
@@ -111,4 +124,15 @@ class Scratch(Folder):
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self._system.delete(self._location, True)
+        self.remove()
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Gather the scratch folders that are made within this block in a new one, and remove that when the block ends."""
+    with Scratch(spark) as enclosing:
+        token = _ENCLOSING_SCRATCH.set(enclosing.uri)
+        try:
+            yield
+        finally:
+            _ENCLOSING_SCRATCH.reset(token)
