@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.days import day_range
 from isohyet.functions.values import has_data
-from isohyet.operators.cubes import cells_near
 from isohyet.operators.layout import broadcast_if_few, spread
+from isohyet.operators.pruning import Cells, cells_near
 from isohyet.schemas import CELL, CUBE, SERIES
 
 # What tells two sets of cells apart, however their boxes were drawn.
@@ -20,7 +20,7 @@ def zones_around(sites: DataFrame, reach_deg: float) -> DataFrame:
     return sites.withColumn("box", F.struct(*(edge.alias(name) for name, edge in edges.items()))).drop(*CELL)
 
 
-def zone_series(zones: DataFrame, grids: DataFrame, cells: DataFrame) -> DataFrame:
+def zone_series(zones: DataFrame, grids: DataFrame, cells: Cells) -> DataFrame:
     """For each ``site_id`` and day of its period on the time axis, the ``vals`` of the cells in its closed ``box``.
 
     Values run row by row from the north-west cell, ``first_lat`` and ``first_lon``, and are null where there is no

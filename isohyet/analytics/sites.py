@@ -1,7 +1,7 @@
 """Histories and parametric triggers at points.
 
-A site reads the cell nearest to it, along each axis separately. The scan skips the parts of the store that
-no site is near, and the rest is cut down to the sites' cells without being shuffled. Sites are salted, so the many
+A site reads the cell nearest to it, along each axis separately. Only the blocks of the store that hold a site's
+cell and days are opened, and they are cut down to those cells without being shuffled. Sites are salted, so the many
 that may share one cell are spread over many tasks, each with its own copy of that cell's history.
 """
 
@@ -13,8 +13,8 @@ from isohyet.functions.days import day_range
 from isohyet.functions.geo import EDGE_TOLERANCE, Box, nearest_on_axis
 from isohyet.functions.values import has_data, mask_nodata
 from isohyet.operators import daily
-from isohyet.operators.cubes import cells_near
 from isohyet.operators.layout import broadcast_if_few, spread
+from isohyet.operators.pruning import Cells, cells_near
 from isohyet.operators.rasters import IS_SOUND, cut_blocks, window_extent, with_sentinel
 from isohyet.operators.settings import configured_variables, scene_boxes
 from isohyet.operators.spatial import cells_in_boxes, sheets_near_boxes
@@ -38,7 +38,7 @@ def snap_to_axes(sites: DataFrame) -> DataFrame:
     return snapped.selectExpr("* EXCEPT (lats, lons)", cell_no, f"pmod(hash(site_id), {SALTS}) AS salt")
 
 
-def _values_read_by(located: DataFrame, cells: DataFrame) -> DataFrame:
+def _values_read_by(located: DataFrame, cells: Cells) -> DataFrame:
     """The values of each salted cell, over the days that any of its sites asks for."""
     keys = [*SERIES, *CELL]
     cells, n_sites = cells_near(cells, located)
@@ -52,7 +52,7 @@ def _values_read_by(located: DataFrame, cells: DataFrame) -> DataFrame:
     return spread(values.select(*_SALTED_CELL, "obs_date", "val"), *_SALTED_CELL)
 
 
-def point_series(sites: DataFrame, grids: DataFrame, cells: DataFrame) -> DataFrame:
+def point_series(sites: DataFrame, grids: DataFrame, cells: Cells) -> DataFrame:
     """Each site's value on every day of its period that lies on its cube's time axis; null where there is none."""
     located = snap_to_axes(sites.join(grids, CUBE).where("array_contains(var_names, var_name)"))
     histories = _values_read_by(located, cells).groupBy(*_SALTED_CELL).agg(
@@ -74,7 +74,7 @@ def _with_threshold(sites: DataFrame, grids: DataFrame) -> DataFrame:
     return snap_to_axes(sites.where("threshold IS NOT NULL").join(grids.select(*CUBE, "lats", "lons"), CUBE))
 
 
-def evaluate_triggers(sites: DataFrame, grids: DataFrame, cells: DataFrame) -> DataFrame:
+def evaluate_triggers(sites: DataFrame, grids: DataFrame, cells: Cells) -> DataFrame:
     """Per site, over its period: how often and by how much its threshold was exceeded, and the peak."""
     located = _with_threshold(sites, grids)
     days = _values_read_by(located, cells).join(located, _SALTED_CELL).where(_IN_PERIOD)
@@ -91,7 +91,7 @@ def evaluate_triggers(sites: DataFrame, grids: DataFrame, cells: DataFrame) -> D
     return located.select("site_id").join(figures, "site_id", "left").fillna(0, ["n_days", "n_triggers", "excess_sum"])
 
 
-def trigger_history(sites: DataFrame, grids: DataFrame, cells: DataFrame) -> DataFrame:
+def trigger_history(sites: DataFrame, grids: DataFrame, cells: Cells) -> DataFrame:
     """Per site and year of its cell's whole history: trigger days, events (runs of them) and the year's rank."""
     located = _with_threshold(sites.withColumns(dict.fromkeys(["first_day", "final_day"], F.expr("date(NULL)"))), grids)
     by_day = Window.partitionBy(*_SALTED_CELL).orderBy("obs_date")

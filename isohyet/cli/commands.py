@@ -14,7 +14,7 @@ from isohyet.analytics.boxes import zone_series
 from isohyet.analytics.sites import point_series
 from isohyet.cli.arguments import query_arguments
 from isohyet.functions import ColumnOrName
-from isohyet.functions.geo import Box
+from isohyet.functions.geo import GLOBE, Box
 from isohyet.jobs import feeds, routines
 from isohyet.jobs.cube_sync import CubeLoader
 from isohyet.jobs.forecast_files import decode_for_scenes, require_codes
@@ -43,12 +43,16 @@ from isohyet.queries import find_query
 from isohyet.queries.audits import catalog_export, catalog_rollup
 from isohyet.queries.tiles import verify_tiles
 from isohyet.schemas import SERIES
+from isohyet.sources import grib
 from isohyet.sources.batches import BatchLog
 from isohyet.sources.cube_store import CubeStore
+from isohyet.sources.data_source import read_source
 from isohyet.sources.documents import export_ledgers, import_ledgers
 from isohyet.sources.download import WEB_WORKERS, as_fetch_log, download
 from isohyet.sources.objects import ObjectFolder
 from isohyet.sources.origins import Origin, RecordedOrigin
+from isohyet.sources.payloads import read_geotiff
+from isohyet.sources.raster_folder import RasterFolder
 from isohyet.sources.results import result_location, save_result
 from isohyet.sources.tables import Tables
 from isohyet.sources.tile_archive import TileArchive
@@ -73,7 +77,7 @@ STREAM_INPUTS = {
 ORIGINS = {
     "web": lambda tables, workers: Origin(workers=workers),
     "listed": lambda tables, workers: Origin(tables.origin_files, workers),
-    "recorded": lambda tables, workers: RecordedOrigin.of(tables),
+    "recorded": lambda tables, workers: RecordedOrigin.of(tables, workers),
     "tables": lambda tables, workers: None,
 }
 
@@ -122,7 +126,7 @@ class Commands:
         if self.options.format == "tiles":
             self._show("plan", tile_plans.plan_runs(asked, self.tables.datasets, self._archive.listing()))
             return
-        period = F.lit(feed.source.period) if isinstance(feed, feeds.AdapterFeed) else None
+        period = F.lit(feed.source.period) if isinstance(feed, feeds.AdapterFeed | feeds.GridFeed) else None
         series = for_each_setting(self._scenes_to_run().select("scene"), asked)
         ledgers = cube_plans.days_to_skip(self._store.ledgers(), self.request)
         self._show("plan", cube_plans.plan_runs(series, ledgers, period), "scene")
@@ -203,15 +207,15 @@ class Commands:
     def decode(self) -> int:
         """Decode the downloaded monthly forecast files into a table of forecast fields, if all can be read."""
         datasets, *others = self._backlog_inputs()
-        codes = self.tables.grib_codes
-        require_codes(all_variables(datasets), codes)
-        files = downloads.forecast_files(datasets, *others)
-        decoded = decode_for_scenes(files, self._downloads, datasets, codes, self.tables.scenes, self.root)
+        variables, codes = all_variables(datasets), self.tables.grib_codes
+        require_codes(variables, codes)
+        files, decoder = downloads.forecast_files(datasets, *others), self.options.decoder or grib.read_messages
+        decoded = decode_for_scenes(files, self._downloads, variables, codes, self.tables.scenes, self.root, decoder)
         # A load takes what this table lacks for missing at the source, so it must not leave out a failed file.
         if not decoded.failures.isEmpty():
             self._show("decode_failures", decoded.failures, "object_key")
             return 1
-        save_result(decoded.rows.drop("object_key"), "forecast_fields", self.root)
+        save_result(decoded.rows.drop("object_key", "wrapped_lon"), "forecast_fields", self.root)
         _print({"forecast_fields": result_location(self.spark, "forecast_fields", self.root)})
         return 0
 
@@ -225,6 +229,7 @@ class Commands:
             tables.scenes,
             self.options.source_kind,
             self.request.as_of,
+            self.options.decoder,
         )
         self._show("quarantine", refused, "origin_id")
         return int(not refused.isEmpty())
@@ -244,11 +249,12 @@ class Commands:
             raise RequestError(str(error)) from error
 
     def compact(self) -> None:
-        """Fold the loads since the last rechunk into one batch, without rewriting the history under them."""
-        self._store.compact()
+        """Merge the recent loads into the blocks that they touch, and list the folders that are no longer read."""
+        for folder in self._store.compact():
+            _print({"replaced": folder})
 
     def rechunk(self) -> None:
-        """Fold all loads into one table laid out for long point series, and compact the tile listing."""
+        """Rewrite the whole store in blocks for long point series, and compact the tile listing."""
         self._archive.compact()
         self._show("blocks", describe_blocks(self._store.rechunk(dict(self.options.block))), *SERIES)
 
@@ -264,14 +270,42 @@ class Commands:
         wanted = self.spark.range(1).toDF("site_id").withColumns(self._one_series() | period)
         if request.bbox:
             zone = wanted.withColumn("box", Box.fixed(request.bbox).as_struct())
-            history = zone_series(zone, store.grids(), store.cells())
+            history = zone_series(zone, store.grids(), store)
         elif None in (options.lat, options.lon):
             raise RequestError("give --lat and --lon, or --bbox")
         else:
             site = wanted.withColumns({"lat": F.lit(options.lat), "lon": F.lit(options.lon)})
-            history = point_series(site, store.grids(), store.cells())
+            history = point_series(site, store.grids(), store)
         self._show("series", history.drop("site_id"), "obs_date")
 
+    def scan(self) -> int:
+        """Print the pixels of a plain folder of daily raster files for some variables, days and a box."""
+        request, options = self.request, self.options
+        if not (request.variables and request.first_day):
+            raise RequestError("name the variables and a start")
+        try:
+            decoder = options.decoder or read_geotiff
+            folder = RasterFolder(self.spark, options.folder, options.layout, decoder, var_name=request.variables[0])
+        except ValueError as error:
+            raise RequestError(str(error)) from error
+        days = request.first_day, request.final_day or request.as_of
+        named = replace(folder, dataset_id=request.dataset_id or "")
+        cells, unreadable = named.read(request.variables, *days, request.bbox, options.nodata)
+        self._show("scan", cells, "var_name", "obs_date", F.desc("lat"), "lon")
+        self._show("unreadable_files", unreadable, "path")
+        return int(not unreadable.isEmpty())
+
+    def peek(self) -> None:
+        """Print what a registered grid source has for some variables, days and a box, without loading it."""
+        request, name = self.request, self.options.name
+        feed, selection = feeds.registered_feed(name), select_variables(request, self.tables.datasets)
+        if not isinstance(feed, feeds.GridFeed):
+            raise RequestError(f"{name} is no grid source")
+        wanted = selection.among("var_name") & F.col("obs_date").between(*selection.span(request.as_of))
+        inside = Box.fixed(request.bbox or GLOBE).holds()
+        samples = read_source(name, feed.source, selection.datasets, request.as_of, wanted & inside)
+        self._show("peek", samples, "var_name", "valid_time", F.desc("lat"), "lon")
+
     def stream(self) -> None:
         """Apply the files that land in a folder, resuming where the job last stopped."""
         name, tables = self.options.job, self.tables
@@ -349,7 +383,9 @@ class Commands:
 
     def _feed(self) -> feeds.Feed:
         origin = ORIGINS[self.options.origin](self.tables, self.request.workers or WEB_WORKERS)
-        return feeds.feed_for(self.request, self.tables, origin)
+        if origin and self.options.retry_wait is not None:
+            origin = replace(origin, retries=origin.retries.waiting(self.options.retry_wait))
+        return feeds.feed_for(self.request, self.tables, origin, self.options.decoder)
 
     def _show(self, name: str, result: DataFrame, *order: ColumnOrName) -> None:
         if self.options.save:

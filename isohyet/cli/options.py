@@ -1,12 +1,15 @@
 """The command line's options. Each command's help is the docstring of its method in :class:`Commands`."""
 
-from argparse import ArgumentParser
+import pkgutil
+from argparse import ArgumentParser, ArgumentTypeError
+from collections.abc import Callable
 from datetime import UTC, date, datetime
 
 from isohyet.cli.commands import ORIGINS, STREAM_INPUTS, Commands
 from isohyet.operators.cubes import BlockSize
 from isohyet.sources.download import WEB_WORKERS
 from isohyet.sources.payloads import DECODERS
+from isohyet.sources.raster_folder import DEFAULT_LAYOUT
 
 
 def named_path(text: str) -> tuple[str, str]:
@@ -24,6 +27,13 @@ def block_size(text: str) -> tuple[str, BlockSize]:
     return dataset_id, BlockSize(*map(int, sides.split(",")))
 
 
+def function_name(text: str) -> Callable:
+    try:
+        return pkgutil.resolve_name(text)
+    except (ImportError, AttributeError) as error:
+        raise ArgumentTypeError(str(error)) from error
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="isohyet", description="Daily gridded climate data on Spark.")
     parser.add_argument("--data", required=True, help="folder of the input tables")
@@ -54,7 +64,7 @@ def build_parser() -> ArgumentParser:
         summary = getattr(Commands, name).__doc__
         return commands.add_parser(name, parents=parents, help=summary, description=summary)
 
-    scope, days, source, box, output = _shared_options()
+    scope, days, source, box, output, decoder = _shared_options()
     init = command("init")
     init.add_argument(
         "--datasets", required=True, dest="datasets_json", metavar="JSON", help="a list of dataset settings"
@@ -80,8 +90,8 @@ def build_parser() -> ArgumentParser:
     download = command("download", scope, days)
     download.add_argument("--workers", type=int, default=WEB_WORKERS, metavar="N", help="parallel requests")
     download.add_argument("--queue-url", help="where to send the queued service's requests")
-    command("decode", scope, days)
-    command("ingest").add_argument("source_kind", choices=DECODERS)
+    command("decode", scope, days, decoder)
+    command("ingest", decoder).add_argument("source_kind", choices=DECODERS)
     put = command("put", scope)
     put.add_argument("maps", type=dated_path, nargs="+", metavar="DAY=PATH", help="a Parquet table of one day's cells")
     put.add_argument("--px-deg", type=float, required=True, help="the side of a cell")
@@ -93,6 +103,11 @@ def build_parser() -> ArgumentParser:
     series = command("series", scope, days, box)
     series.add_argument("--lat", type=float)
     series.add_argument("--lon", type=float)
+    scan = command("scan", scope, days, box, decoder)
+    scan.add_argument("folder")
+    scan.add_argument("--layout", default=DEFAULT_LAYOUT, help="the files' paths (default: %(default)s)")
+    scan.add_argument("--nodata", type=float, help="the sentinel, if not the files' own")
+    command("peek", scope, days, box).add_argument("name", help="of the source")
     stream = command("stream")
     stream.add_argument("job", choices=STREAM_INPUTS)
     stream.add_argument("--landing", required=True, metavar="DIR", help="the folder that files land in")
@@ -113,7 +128,9 @@ def build_parser() -> ArgumentParser:
 
 def _shared_options() -> list[ArgumentParser]:
     """Groups of options whose destinations are the fields of a run request."""
-    scope, days, source, box = (ArgumentParser(add_help=False) for _ in range(4))
+    scope, days, decoder, box = (ArgumentParser(add_help=False) for _ in range(4))
+    decoder.add_argument("--decoder", type=function_name, metavar="MODULE:FUNCTION", help="read files with this")
+    source = ArgumentParser(add_help=False, parents=[decoder])
     scope.add_argument("-d", "--dataset", dest="dataset_id")
     scope.add_argument("-x", "--scene", action="append", default=[], dest="scenes")
     scope.add_argument("--all-scenes", action="store_true", help="every scene, whether or not it has a cube yet")
@@ -125,8 +142,10 @@ def _shared_options() -> list[ArgumentParser]:
     source.add_argument("--overwrite", action="store_true", help="redo what is already settled")
     source.add_argument("--retry-missing", action="store_true", help="ask again for days that the source lacked")
     source.add_argument("--workers", type=int, metavar="N", help="parallel requests to a source")
+    source.add_argument("--retry-wait", type=float, metavar="SECONDS", help="before the second try; it then doubles")
+    source.add_argument("--keep-downloads", action="store_true", help="keep the fetched files after the run")
     source.add_argument("--origin", choices=ORIGINS, default="web", help="where daily and forecast files come from")
     box.add_argument("--bbox", type=float, nargs=4, metavar=("W", "S", "E", "N"), help="default: the globe")
     output = ArgumentParser(add_help=False, parents=[box])
     output.add_argument("--format", choices=["cube", "tiles"], default="cube")
-    return [scope, days, source, box, output]
+    return [scope, days, source, box, output, decoder]

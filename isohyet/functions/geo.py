@@ -58,6 +58,13 @@ class Box(NamedTuple):
             F.least(self.north, other.north),
         )
 
+    def grown(self, degrees: float) -> Box:
+        return Box(self.west - degrees, self.south - degrees, self.east + degrees, self.north + degrees)
+
+    def around(self) -> Box:
+        """As an aggregate, the smallest box that holds all of a group's."""
+        return Box(F.min(self.west), F.min(self.south), F.max(self.east), F.max(self.north))
+
     def as_struct(self) -> Column:
         return F.struct(*(edge.alias(name) for name, edge in self._asdict().items()))
 

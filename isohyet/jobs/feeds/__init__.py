@@ -4,6 +4,7 @@ A job works out what is pending and records what happened. In between it asks a
 the variables, days and area demanded of it.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -11,11 +12,13 @@ from pyspark.sql import DataFrame
 from isohyet.jobs.feeds.base import Demand, Feed
 from isohyet.jobs.feeds.fields import FORECAST_FEEDS, AnalysisFeed, FieldFeed, MirrorFeed, ReforecastFeed
 from isohyet.jobs.feeds.files import GeoTiffFeed, GribFeed
+from isohyet.jobs.feeds.grids import GridFeed
 from isohyet.jobs.feeds.queue import QueueFeed
 from isohyet.jobs.feeds.sheets import AdapterFeed, RasterFeed
 from isohyet.jobs.forecast_files import require_codes
 from isohyet.plans.requests import RequestError, RunRequest, select_variables
 from isohyet.sources import adapters
+from isohyet.sources.gridded import GridSource
 from isohyet.sources.origins import Origin
 from isohyet.sources.tables import Tables
 
@@ -28,12 +31,14 @@ __all__ = [
     "FieldFeed",
     "GeoTiffFeed",
     "GribFeed",
+    "GridFeed",
     "MirrorFeed",
     "QueueFeed",
     "RasterFeed",
     "ReforecastFeed",
     "feed_for",
     "forecast_requests",
+    "registered_feed",
 ]
 
 _BUILT_IN = {
@@ -45,11 +50,21 @@ _BUILT_IN = {
 }
 
 
-def feed_for(request: RunRequest, tables: Tables, origin: Origin | None = None) -> Feed:
+def feed_for(
+    request: RunRequest, tables: Tables, origin: Origin | None = None, decoder: Callable | None = None
+) -> Feed:
     """The feed of the request's ``source``, built in or registered; by default that of its dataset.
 
     Daily and forecast files are fetched from the ``origin``. Without one, the tables hold all that was delivered.
+    A ``decoder`` replaces the built-in one of a feed that reads files.
     """
+    feed = _named_feed(request, tables, origin)
+    if decoder and not hasattr(feed, "decoder"):
+        raise RequestError(f"this run of the source {feed.name} decodes no files")
+    return replace(feed, decoder=decoder) if decoder else feed
+
+
+def _named_feed(request: RunRequest, tables: Tables, origin: Origin | None) -> Feed:
     if not request.dataset_id:
         raise RequestError("name a dataset")
     selection = select_variables(request, tables.datasets)
@@ -60,12 +75,20 @@ def feed_for(request: RunRequest, tables: Tables, origin: Origin | None = None)
         require_codes(selection.variables, tables.grib_codes)
         return GribFeed(origin, name=name, codes=tables.grib_codes)
     if name in adapters.REGISTERED:
-        return AdapterFeed(name, adapters.find(name), request.workers)
+        return registered_feed(name, request.workers)
     if name not in _BUILT_IN:
         raise RequestError(f"unknown source {name}; there are {', '.join([*_BUILT_IN, *adapters.REGISTERED])}")
     return _BUILT_IN[name](tables)
 
 
+def registered_feed(name: str, workers: int | None = None) -> Feed:
+    """The feed of the source that is registered under a name."""
+    if name not in adapters.REGISTERED:
+        raise RequestError(f"no source is registered as {name!r}")
+    source = adapters.find(name)
+    return (GridFeed if isinstance(source, GridSource) else AdapterFeed)(name, source, workers)
+
+
 def forecast_requests(request: RunRequest, datasets: DataFrame) -> list[tuple[str, RunRequest]]:
     """The request split by forecast dataset, each part with its source kind. Without any, it is left as it is."""
     parts = {}

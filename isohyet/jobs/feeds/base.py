@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -11,12 +11,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions.days import one_of
-from isohyet.functions.geo import Box
-from isohyet.functions.tiles import snap_box
+from isohyet.functions.days import day_range, one_of
+from isohyet.functions.geo import GLOBE, Box
+from isohyet.functions.tiles import checked_tile_size, snap_box, tile_id
 from isohyet.operators import tiling
+from isohyet.operators.layout import spread
 from isohyet.plans.requests import RequestError, RunRequest, Selection, select_variables
-from isohyet.schemas import CUBE, TILE
+from isohyet.schemas import CUBE, TILE, VARIABLE
+from isohyet.sources.batches import Table
+from isohyet.sources.download import RunDownloads
 from isohyet.sources.workspace import Scratch
 
 
@@ -25,8 +28,8 @@ class Demand:
     """The outer limits of what a job wants.
 
     ``bounds`` is (west, south, east, north), or None for everywhere. ``months`` are the first days of the only
-    months in the range that are wanted, or None for all. A run that is stopped and started again gets the same
-    ``download_dir``, and the run after a finished one a new one.
+    months in the range that are wanted, or None for all. ``downloads`` takes the files that a feed
+    fetches, and ``absent_days`` has the days that files are known to lack and are not to be fetched for again.
     """
 
     selection: Selection
@@ -36,7 +39,19 @@ class Demand:
     scratch: Scratch
     months: Sequence[date] | None = None
     creates_cubes: bool = False
-    download_dir: str | None = None
+    downloads: RunDownloads | None = None
+    absent_days: DataFrame | None = None
+
+    def all_tiles(self) -> DataFrame:
+        """Every tile that the bounds touch, for each selected variable and day."""
+        sized = self.selection.variables.withColumn("tile_size", checked_tile_size())
+        days = sized.select(*VARIABLE, "tile_size", F.explode(day_range("range_start", "range_end")).alias("obs_date"))
+        return self.tiles_within(days, Box.fixed(GLOBE))
+
+    def tiles_within(self, rows: DataFrame, box: Box) -> DataFrame:
+        """Each row with every tile that overlaps its box and that the bounds touch."""
+        area = box.within(snap_box(Box.fixed(self.bounds))) if self.bounds else box
+        return tiling.tiles_of_box(spread(rows), area).withColumn("tile_id", tile_id())
 
     def tile_reach(self, px_deg: float = 0.0) -> Sequence[float] | None:
         """Bounds that hold the centre of every pixel of the tiles that the demanded box touches."""
@@ -68,11 +83,11 @@ class SliceDelivery(NamedTuple):
 
 
 class TileDelivery(NamedTuple):
-    """The tiles that were cut, the outcomes of those that needed no cutting, and any deliveries set aside."""
+    """The tiles that were cut, the outcomes of those that needed no cutting, and rows for further tables."""
 
     cut: DataFrame
     uncut: DataFrame
-    refused: DataFrame | None = None
+    records: Mapping[Table, DataFrame] = {}
 
 
 class Feed(ABC):
@@ -116,6 +131,6 @@ class Feed(ABC):
         """Deliver the demanded tiles. Those that have a ``state`` in ``settled`` are left as existing."""
 
 
-def existing_tiles(tiles: DataFrame) -> DataFrame:
+def existing_tiles(tiles: DataFrame, *columns: str) -> DataFrame:
     """The outcome of the tiles that already have a ``state``."""
-    return tiles.where("state IS NOT NULL").selectExpr(*TILE, "'existing' AS outcome")
+    return tiles.where("state IS NOT NULL").selectExpr(*TILE, "'existing' AS outcome", *columns)

@@ -1,38 +1,40 @@
 """Feeds that fetch their files during the run: daily GeoTIFFs and monthly GRIB2 forecasts.
 
 Only the origin's word settles a day: a 404, or a whole file without that day. The days of a file that fails to
-arrive or to decode are errors, and days that no file serves are not tried. Both stay pending.
+arrive or to decode are errors, and days that no file serves are not tried. Both stay pending. Slices and tiles
+alike are planned first, and only the files that pending ones need are asked for.
 """
 
 from abc import abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions.geo import GLOBE, Box
-from isohyet.jobs.feeds.base import Demand, Feed, SliceDelivery, TileDelivery
-from isohyet.jobs.feeds.fields import FORECAST_FEEDS, ForecastFeed
-from isohyet.jobs.feeds.sheets import AdapterFeed
-from isohyet.operators import cubes
-from isohyet.operators.layout import spread
+from isohyet.functions.days import day_range
+from isohyet.functions.geo import Box
+from isohyet.jobs.feeds.base import Demand, Feed, SliceDelivery, TileDelivery, existing_tiles
+from isohyet.jobs.feeds.fields import FORECAST_FEEDS, ForecastFeed, deliver_tiles
+from isohyet.operators import cubes, tiling
+from isohyet.operators.layout import keep_highest, spread
 from isohyet.operators.rasters import cells_on_axes
+from isohyet.operators.settings import dataset_settings
 from isohyet.plans.downloads import file_manifest, served_slices
-from isohyet.plans.requests import RequestError
-from isohyet.schemas import FORECAST_FIELD, SERIES, SLICE, VARIABLE
+from isohyet.schemas import FORECAST_FIELD, SERIES, SLICE, TILE, VARIABLE, VARIABLE_DAY
 from isohyet.sources import grib
-from isohyet.sources.adapters import WebGeoTiff
-from isohyet.sources.download import Retry
-from isohyet.sources.objects import ObjectFolder
 from isohyet.sources.origins import Origin
-from isohyet.sources.payloads import DECODED, clip, read_geotiff
+from isohyet.sources.payloads import DECODED, DailyMaps, Decoder, as_image, clip, cut_tile, read_geotiff
 from isohyet.sources.staging import unwrap
-from isohyet.sources.tasks import Record, map_records
-
-# Daily files are small, so even a refusal is worth asking again. Monthly files are large and often break off.
-DAILY_RETRY, MONTHLY_RETRY = Retry(attempts=4, after_refusals=True), Retry(attempts=7)
+from isohyet.sources.tasks import Record, describe_error, map_records
+from isohyet.sources.tile_archive import ABSENT_DAYS, DOWNLOADS
 
+_CUT_TILES = """
+    dataset_id STRING, var_name STRING, obs_date DATE, tile_id STRING, raster_id BIGINT, landed_at TIMESTAMP_NTZ,
+    west DOUBLE, north DOUBLE, px_deg DOUBLE, px_height DOUBLE, n_rows INT, n_cols INT,
+    sentinel FLOAT, pixels ARRAY<FLOAT>, message STRING
+"""
+_FILE_DAY = [*VARIABLE_DAY, "file_id"]
 _FILE_VARIABLE = ["object_key", *VARIABLE]
 
 
@@ -41,7 +43,6 @@ class FileFeed(Feed):
     """Downloads each needed file once, for all the variables and scenes that wait for it."""
 
     origin: Origin
-    retry: Retry
     names_missing_days = True
 
     @abstractmethod
@@ -52,7 +53,8 @@ class FileFeed(Feed):
         """
 
     def slices(self, demand: Demand, work: DataFrame, grids: DataFrame) -> SliceDelivery:
-        served = self._fetch(demand, served_slices(self._files(demand), work))
+        wanted = demand.scratch.keep(served_slices(self._files(demand), work))
+        served = _with_outcomes(wanted, self._fetch(demand, wanted))
         delivery = self.read(demand, served.where("outcome = 'ok'"), grids)
         reason = """CASE WHEN outcome != 'ok' THEN error_text
                          WHEN error IS NOT NULL THEN error
@@ -69,22 +71,28 @@ class FileFeed(Feed):
     def _files(self, demand: Demand) -> DataFrame:
         return self.origin.files(demand.selection.variables, demand.first_day, demand.final_day)
 
+    def _tile_files(self, demand: Demand) -> DataFrame:
+        """Each demanded tile with every file that is listed for its day and overlaps it."""
+        files = self._files(demand).join(dataset_settings(demand.selection.datasets, "tile_size"), "dataset_id")
+        days = files.withColumn("obs_date", F.explode(day_range("first_day", "final_day")))
+        tiles = demand.tiles_within(demand.selection.within_range(days), Box.of("extent"))
+        return tiles.select(*TILE, *tiling.CORNER, "tile_size", "file_id", "url")
+
     def _fetch(self, demand: Demand, wanted: DataFrame) -> DataFrame:
-        """Download the files that rows name, and give each row its file's ``object_key`` and ``outcome``."""
-        wanted = demand.scratch.keep(wanted)
-        fetched = demand.scratch.keep(self.origin.fetch(file_manifest(wanted), self._folder(demand), self.retry))
-        return wanted.join(fetched.select("file_id", "object_key", "outcome", "error_text"), "file_id")
+        """Download the files that rows name, and return each file's ``object_key`` and ``outcome``."""
+        manifest, downloads = file_manifest(wanted, F.lit(self.name)), demand.downloads
+        return demand.scratch.keep(self.origin.fetch(manifest, downloads.files(), downloads.earlier()))
 
-    @staticmethod
-    def _folder(demand: Demand) -> ObjectFolder:
-        return ObjectFolder(demand.selection.variables.sparkSession, demand.download_dir or demand.scratch.uri)
+
+def _with_outcomes(wanted: DataFrame, fetched: DataFrame) -> DataFrame:
+    return wanted.join(fetched.select("file_id", "object_key", "outcome", "error_text"), "file_id")
 
 
 @dataclass(frozen=True)
 class GeoTiffFeed(FileFeed):
-    """Daily GeoTIFF files, clipped to each scene by pixel footprint."""
+    """Daily files, clipped to each scene by pixel footprint. Another ``decoder`` may read other formats."""
 
-    retry: Retry = DAILY_RETRY
+    decoder: Decoder = read_geotiff
     name = "daily_files"
 
     @property
@@ -92,41 +100,75 @@ class GeoTiffFeed(FileFeed):
         return f"IF(url_template IS NULL AND {self.origin.listing is None}, 'no url_template is configured', NULL)"
 
     def read(self, demand: Demand, arrived: DataFrame, grids: DataFrame) -> SliceDelivery:
-        folder = self._folder(demand)
+        decode = self._file_decoder(demand)
 
         def cut(file: Record) -> Iterator[Record]:
-            about = {name: file[name] for name in (*VARIABLE, "obs_date")} | {"origin_id": file["file_id"]}
+            about = {name: file[name] for name in VARIABLE_DAY} | {"origin_id": file["file_id"]}
             try:
-                content = unwrap(folder.get(file["object_key"]), file["gzipped"])
-                image = read_geotiff(content, [file["obs_date"]], file["nodata"])
-            except ValueError as error:
-                yield from ({**about, **crop, "reason": str(error)} for crop in file["crops"])
+                image = decode(file)
+            except Exception as error:
+                yield from ({**about, **crop, "reason": describe_error(error)} for crop in file["crops"])
             else:
                 yield from ({**about, **crop, **piece} for crop in file["crops"] for piece in clip(image, crop["box"]))
 
         crops = F.expr("collect_list(struct(scene, box)) AS crops")
-        files = arrived.groupBy("file_id", "object_key", *VARIABLE, "obs_date").agg(crops)
-        configured = spread(files.join(demand.selection.settings("gzipped", "nodata"), VARIABLE), "file_id")
-        windows = demand.scratch.keep(map_records(configured, cut, DECODED))
+        files = self._configured(demand, arrived.groupBy(*_FILE_DAY, "object_key").agg(crops))
+        windows = demand.scratch.keep(map_records(files, cut, DECODED))
         new_axes = cubes.first_axes(demand.without_cube(windows, grids), "obs_date")
         fitted = cubes.fit_to_axes(windows, grids, new_axes)
         slices = fitted.selectExpr(*SLICE, "reason AS error", "false AS is_absent", "fits")
         return SliceDelivery(slices, cells_on_axes(fitted.where("fits"), [*SLICE, "origin_id"]), new_axes)
 
     def tiles(self, demand: Demand, settled: DataFrame) -> TileDelivery:
-        if self.origin.listing is not None:
-            raise RequestError("daily tiles are cut from the files at a variable's url_template, not from a listing")
-        source = WebGeoTiff(self.origin.transport, self.retry, self.origin.workers)
-        return AdapterFeed(self.name, source).tiles(demand, settled)
+        """Each tile is cut, at full size, from the highest file over it, by the task that decodes that file."""
+        decode = self._file_decoder(demand)
+
+        def cut(file: Record) -> Iterator[Record]:
+            about = {name: file[name] for name in VARIABLE_DAY} | {"raster_id": file["file_id"]}
+            try:
+                image = as_image(decode(file), file["obs_date"])
+            except Exception as error:
+                image, about["message"] = None, f"{file['url']}: {describe_error(error)}"
+            for tile in file["tiles"]:
+                raster = cut_tile(image, tile["tile_south"], tile["tile_west"], tile["tile_size"]) if image else {}
+                yield {**about, **tile, **raster}
+
+        chosen = keep_highest(self._tile_files(demand), TILE, ["file_id"])
+        known = demand.scratch.keep(chosen.join(settled, TILE, "left"))
+        fetched = self._fetch(demand, known.where("state IS NULL"))
+        tried, named = _with_outcomes(known.where("state IS NULL"), fetched), "file_id AS raster_id"
+        tiles = F.collect_list(F.struct("tile_id", *tiling.CORNER, "tile_size")).alias("tiles")
+        files = tried.where("outcome = 'ok'").groupBy(*_FILE_DAY, "object_key", "url").agg(tiles)
+        message = "concat(url, ': ', error_text) AS message"
+        lost = tried.where("outcome != 'ok'").selectExpr(*TILE, "outcome", named, message)
+        uncut = lost.unionByName(existing_tiles(known, named), allowMissingColumns=True)
+        return TileDelivery(map_records(self._configured(demand, files), cut, _CUT_TILES), uncut, {DOWNLOADS: fetched})
+
+    def _file_decoder(self, demand: Demand) -> Callable[[Record], DailyMaps]:
+        """A function for tasks, which reads the downloaded file of a configured row."""
+        folder, decoder = demand.downloads.files(), self.decoder
+
+        def decode(file: Record) -> DailyMaps:
+            return decoder(unwrap(folder.get(file["object_key"]), file["gzipped"]), [file["obs_date"]], file["nodata"])
+
+        return decode
+
+    @staticmethod
+    def _configured(demand: Demand, files: DataFrame) -> DataFrame:
+        return spread(files.join(demand.selection.settings("gzipped", "nodata"), VARIABLE), "file_id")
 
 
 @dataclass(frozen=True, kw_only=True)
 class GribFeed(FileFeed):
-    """Monthly GRIB2 files of the source kind ``name``, analysis or reforecast, whose fields ``codes`` identifies."""
+    """Monthly GRIB2 files of the source kind ``name``, analysis or reforecast, whose fields ``codes`` identifies.
+
+    Another ``decoder`` may read other packings or formats. Tiles have pixels of ``px_deg``, by default the kind's own.
+    """
 
     name: str
     codes: DataFrame
-    retry: Retry = MONTHLY_RETRY
+    decoder: grib.Decoder = grib.read_messages
+    px_deg: float | None = None
 
     @property
     def problem(self) -> str:
@@ -154,21 +196,32 @@ class GribFeed(FileFeed):
         return SliceDelivery(slices.selectExpr(*SLICE, "error", "sent IS NULL AS is_absent", "fits"), means, new_axes)
 
     def tiles(self, demand: Demand, settled: DataFrame) -> TileDelivery:
+        """A file is fetched only for unsettled tiles, on days that it is not known to lack, and cropped to them."""
         kind = FORECAST_FEEDS[self.name]
-        box = Box.fixed(demand.tile_reach(kind.px_deg) or GLOBE)
-        files = self._fetch(demand, self._files(demand).where(Box.of("extent").overlaps(box)))
-        one_crop = {"scene": F.lit(""), "box": box.as_struct()}
-        decoded = self._decode(demand, files.where("outcome = 'ok'").withColumns(one_crop))
-        delivery = kind(grib.forecast_rows(decoded)).tiles(demand, settled)
-
-        failures = self._with_errors(demand, files.where("outcome != 'missing'"), decoded).selectExpr(
-            *VARIABLE,
-            "explode(sequence(first_day, final_day)) AS obs_date",
-            "'error' AS outcome",
-            "concat(url, ': ', coalesce(error_text, error)) AS message",
+        px_deg, lacking = self.px_deg or kind.px_deg, demand.absent_days.selectExpr(*_FILE_DAY, "true AS lacks_day")
+        listed = self._tile_files(demand).join(lacking, _FILE_DAY, "left").distinct()
+        known = demand.scratch.keep(listed.join(settled, TILE, "left"))
+        wanted = known.where("state IS NULL AND lacks_day IS NULL")
+        fetched = self._fetch(demand, wanted)
+        served = _with_outcomes(wanted, fetched)
+
+        # Each variable has one crop of a file, which is named after it.
+        crop = F.col("var_name").alias("scene"), tiling.tile_box().around().grown(px_deg).as_struct().alias("box")
+        decoded = self._decode(demand, served.where("outcome = 'ok'").groupBy(*_FILE_VARIABLE).agg(*crop))
+        messages = self._messages(demand, decoded).join(fetched.select("object_key", "file_id"), "object_key")
+        windows, of_file = messages.where("scene = var_name"), [*VARIABLE, "file_id"]
+        means = kind.daily_means(windows, cells_on_axes(windows, [*of_file, "cycle_time", "step_hours"]), of_file)
+
+        sent = kind.days(messages.where("scene IS NULL"), of_file).withColumn("sent", F.lit(True))
+        judged = self._with_errors(demand, served, decoded).join(sent, _FILE_DAY, "left").selectExpr(
+            "*", "concat(url, ': ', IF(outcome = 'ok', error, error_text)) AS message"
         )
-        errors = demand.selection.within_range(failures.where("message IS NOT NULL"))
-        return delivery._replace(uncut=delivery.uncut.unionByName(errors, allowMissingColumns=True))
+        given_up = known.where("state IS NULL AND lacks_day")
+        tried = demand.scratch.keep(judged.unionByName(given_up, allowMissingColumns=True))
+        absent = tried.where("outcome = 'ok' AND message IS NULL AND sent IS NULL").select(*_FILE_DAY).distinct()
+        cells, tiles = (rows.withColumnRenamed("file_id", "origin_id") for rows in (means, tried))
+        delivery = deliver_tiles(cells, tiles, existing_tiles(known).distinct(), px_deg, demand)
+        return delivery._replace(records={DOWNLOADS: fetched, ABSENT_DAYS: absent})
 
     @staticmethod
     def _messages(demand: Demand, decoded: DataFrame) -> DataFrame:
@@ -187,4 +240,5 @@ class GribFeed(FileFeed):
         named = arrived.join(demand.selection.settings("source_file"), VARIABLE)
         files = named.groupBy("object_key", *source_file).agg(F.expr("collect_set(struct(scene, box)) AS crops"))
         coded = files.join(grib.wanted_codes(self.codes, demand.selection.variables), source_file, "left")
-        return demand.scratch.keep(grib.decode_files(coded, self._folder(demand), FORECAST_FEEDS[self.name].last_step))
+        last_step = FORECAST_FEEDS[self.name].last_step
+        return demand.scratch.keep(grib.decode_files(coded, demand.downloads.files(), last_step, self.decoder))

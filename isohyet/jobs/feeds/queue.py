@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from isohyet.functions import exprs
 from isohyet.functions.days import runs_hold
 from isohyet.functions.geo import Box
-from isohyet.functions.tiles import snap_box, tile_id
+from isohyet.functions.tiles import snap_box
 from isohyet.jobs.feeds.base import Demand, Feed, SliceDelivery, TileDelivery, existing_tiles
 from isohyet.jobs.feeds.fields import assemble_tiles, deliver_cells
 from isohyet.operators import tiling
@@ -19,6 +19,7 @@ from isohyet.operators.settings import dataset_settings, scene_boxes
 from isohyet.schemas import CELL, SERIES, SLICE, TILE, VARIABLE, VARIABLE_DAY
 from isohyet.sources.objects import ObjectFolder
 from isohyet.sources.payloads import QUEUE_PX_DEG, Decoder, decode_downloads, latest_slices, on_lattice, read_netcdf
+from isohyet.sources.tile_archive import QUARANTINE
 
 
 @dataclass(frozen=True)
@@ -46,13 +47,13 @@ class QueueFeed(Feed):
         return demand.scratch.keep(decode_downloads(fetches, demand.selection.datasets, staging, decoder))
 
     def slices(self, demand: Demand, work: DataFrame, grids: DataFrame) -> SliceDelivery:
-        decoded = self._decoded(demand, self._demanded(demand), self.decoder)
+        fetches, status = self._demanded(demand), f"IF({NOT_FOUND}, 'missing', 'asked') AS status"
+        days = fetches.selectExpr("fetch_id", *SERIES, "explode(asked_days) AS obs_date", status).join(work, SERIES)
+        asked = demand.scratch.keep(days.where(runs_hold("pending_runs")).select("fetch_id", *SLICE, "status"))
+        decoded = self._decoded(demand, fetches.join(asked, "fetch_id", "left_semi"), self.decoder)
         pending = latest_slices(decoded).join(work, SERIES).where(runs_hold("pending_runs"))
         delivery = deliver_cells(cells_on_axes(pending, [*SLICE, "origin_id"]), grids, demand)
-        asked = self._demanded(demand).selectExpr(
-            *SERIES, "explode(asked_days) AS obs_date", f"IF({NOT_FOUND}, 'missing', 'asked') AS status"
-        )
-        reports = asked.unionByName(decoded.select(*SLICE, "status")).groupBy(*SLICE)
+        reports = asked.drop("fetch_id").unionByName(decoded.select(*SLICE, "status")).groupBy(*SLICE)
         heard = reports.agg(*exprs("bool_or(status = 'written') AS sent", "bool_or(status = 'missing') AS lacking"))
         undelivered = heard.where("NOT sent").join(work, SERIES).where(runs_hold("pending_runs"))
         outcomes = undelivered.selectExpr(
@@ -64,27 +65,30 @@ class QueueFeed(Feed):
         """A fetch asks for the tiles over its scene. Each merges the windows of the answers to those fetches.
 
         Per cell the answer that finished last wins. A tile that gets no cell is missing if any of its fetches had
-        an answer or a 404, and otherwise an error.
+        an answer or a 404, and otherwise an error. Only the answers that an unsettled tile needs are decoded.
         """
         sized = self._demanded(demand).join(dataset_settings(demand.selection.datasets, "tile_size"), "dataset_id")
         whole_tiles = snap_box(Box.of("box")).as_struct()
         fetches = sized.where(f"NOT ({ANSWERED} AND payload IS NULL)").withColumn("box", whole_tiles)
-        decoded = self._decoded(demand, fetches, on_lattice(self.decoder))
-
-        unreadable = decoded.where("status = 'unreadable'").selectExpr("origin_id AS fetch_id", "reason")
-        fault = f"IF({FAILED}, concat_ws(' ', 'download failed:', http_status, error_text), reason) AS reason"
-        judged = fetches.join(unreadable.distinct(), "fetch_id", "left")
-        described = judged.selectExpr("fetch_id", *VARIABLE, "asked_days", "box", "tile_size", fault)
-        requests = demand.scratch.keep(described.distinct())
+        failure = f"IF({FAILED}, concat_ws(' ', 'download failed:', http_status, error_text), NULL) AS failure"
+        headers = fetches.selectExpr("fetch_id", *VARIABLE, "asked_days", "box", "tile_size", failure)
+        headers = demand.scratch.keep(headers.distinct())
 
         tile = [*VARIABLE_DAY, *tiling.CORNER]
-        days = demand.selection.within_range(requests.withColumn("obs_date", F.explode("asked_days")))
-        asked = demand.on_tiles(tiling.tiles_of_box(days, Box.of("box"))).groupBy(*tile)
-        heard = asked.agg(F.expr("IF(bool_or(reason IS NULL), NULL, max_by(reason, fetch_id)) AS message"))
-        known = demand.scratch.keep(heard.withColumn("tile_id", tile_id()).join(settled, TILE, "left"))
-        wanted = known.where("state IS NULL")
+        days = demand.selection.within_range(headers.withColumn("obs_date", F.explode("asked_days")))
+        asked = demand.tiles_within(days, Box.of("box")).select("fetch_id", *tile, "tile_id")
+        known = demand.scratch.keep(asked.join(settled, TILE, "left"))
+        needed = known.where("state IS NULL")
+        decoded = self._decoded(demand, fetches.join(needed, "fetch_id", "left_semi"), on_lattice(self.decoder))
+
+        unreadable = decoded.where("status = 'unreadable'").selectExpr("origin_id AS fetch_id", "reason")
+        judged = headers.join(unreadable.distinct(), "fetch_id", "left")
+        requests = judged.withColumn("reason", F.coalesce("failure", "reason"))
+        heard = needed.join(requests.select("fetch_id", "reason"), "fetch_id").groupBy(*tile, "tile_id")
+        message = F.expr("IF(bool_or(reason IS NULL), NULL, max_by(reason, fetch_id)) AS message")
+        wanted = demand.scratch.keep(heard.agg(message))
 
-        windows = decoded.join(requests.selectExpr("fetch_id AS origin_id", "box", "tile_size"), "origin_id")
+        windows = decoded.join(headers.selectExpr("fetch_id AS origin_id", "box", "tile_size"), "origin_id")
         cells = cells_on_axes(windows, [*VARIABLE_DAY, "landed_at", "origin_id", "box", "tile_size"])
         placed = tiling.cells_per_tile(cells, QUEUE_PX_DEG).where(tiling.tile_box().overlaps(Box.of("box"))).drop("box")
         latest = keep_highest(placed.join(wanted, tile, "left_semi"), [*tile, *CELL], ["landed_at", "origin_id"])
@@ -93,5 +97,5 @@ class QueueFeed(Feed):
         outcome = "IF(message IS NULL, 'missing', 'error') AS outcome"
         bare = wanted.join(cut, TILE, "left_anti").selectExpr(*TILE, outcome, "message")
         dated = requests.selectExpr(*VARIABLE, "asked_days[0] AS obs_date", "fetch_id AS raster_id", "reason")
-        refused = dated.dropna()
-        return TileDelivery(cut, bare.unionByName(existing_tiles(known), allowMissingColumns=True), refused)
+        uncut = bare.unionByName(existing_tiles(known).distinct(), allowMissingColumns=True)
+        return TileDelivery(cut, uncut, {QUARANTINE: dated.dropna()})

@@ -6,12 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions.days import day_range, days_of, runs_hold
-from isohyet.functions.geo import GLOBE, Box
-from isohyet.functions.tiles import checked_tile_size, snap_box, tile_id
+from isohyet.functions.days import days_of, runs_hold
 from isohyet.jobs.feeds.base import Demand, Feed, SliceDelivery, TileDelivery, existing_tiles
 from isohyet.operators import cubes, rasters, tiling
-from isohyet.operators.layout import on_days_of, spread
+from isohyet.operators.layout import on_days_of
 from isohyet.schemas import SERIES, SLICE, TILE, VARIABLE, VARIABLE_DAY
 from isohyet.sources import adapters
 
@@ -80,11 +78,7 @@ class AdapterFeed(Feed):
         return delivery._replace(slices=delivery.slices.unionByName(failed, allowMissingColumns=True))
 
     def tiles(self, demand: Demand, settled: DataFrame) -> TileDelivery:
-        sized = demand.selection.variables.withColumn("tile_size", checked_tile_size())
-        days = sized.select(*VARIABLE, "tile_size", F.explode(day_range("range_start", "range_end")).alias("obs_date"))
-        grid = tiling.tiles_of_box(spread(days), snap_box(Box.fixed(demand.bounds or GLOBE)))
-        named = grid.withColumns({"tile_id": tile_id(), "box": tiling.tile_box().as_struct()})
-        known = named.join(settled, TILE, "left")
+        known = demand.all_tiles().withColumn("box", tiling.tile_box().as_struct()).join(settled, TILE, "left")
         wanted = known.where("state IS NULL")
         scan = adapters.scan(self.source, wanted, demand.selection.datasets, demand.scratch, self.workers)
         sheets = rasters.with_sentinel(scan.rasters, demand.selection.datasets, "tile_size")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.geo import wrap_longitude
-from isohyet.operators.settings import all_variables, scene_boxes
+from isohyet.operators.settings import scene_boxes
 from isohyet.operators.spatial import cells_in_boxes
 from isohyet.plans.requests import RequestError
 from isohyet.schemas import CELL, FORECAST_FIELD
@@ -16,10 +16,14 @@ from isohyet.sources.results import save_result
 
 
 class Decoded(NamedTuple):
-    """Forecast ``rows``, and the ``failures``: each file that could not be read, with its ``error``."""
+    """Forecast ``rows``; the files that could not be read, with their ``error``; and the fields that others lack.
+
+    A row has its ``lon`` from 0 to 360 as in the file, and again as ``wrapped_lon``.
+    """
 
     rows: DataFrame
     failures: DataFrame
+    absent_fields: DataFrame
 
 
 def require_codes(variables: DataFrame, codes: DataFrame) -> None:
@@ -30,9 +34,15 @@ def require_codes(variables: DataFrame, codes: DataFrame) -> None:
 
 
 def decode_for_scenes(
-    files: DataFrame, folder: ObjectFolder, datasets: DataFrame, codes: DataFrame, scenes: DataFrame, out_dir: str
+    files: DataFrame,
+    folder: ObjectFolder,
+    variables: DataFrame,
+    codes: DataFrame,
+    scenes: DataFrame,
+    out_dir: str,
+    decoder: grib.Decoder = grib.read_messages,
 ) -> Decoded:
-    """Decode the configured fields of ``files`` (``dataset_id``, ``source_file``, ``object_key``) over the scenes.
+    """Decode the variables' fields in ``files`` (``dataset_id``, ``source_file``, ``object_key``) over the scenes.
 
     A file is read once for all the variables that share it, and ``codes`` gives each field's parameter and level.
     Fields are cropped to the box around all scenes as they are unpacked, and to the scenes themselves afterwards.
@@ -40,12 +50,17 @@ def decode_for_scenes(
     source_file = ["dataset_id", "source_file"]
     box = "struct(min(west) AS west, min(south) AS south, max(east) AS east, max(north) AS north)"
     crops = scenes.selectExpr(f"IF(count(*) > 0, array(struct('' AS scene, {box} AS box)), array())").scalar()
-    wanted = grib.wanted_codes(codes, all_variables(datasets))
-    coded = files.select(*source_file, "object_key").join(wanted, source_file)
-    decoded = save_result(grib.decode_files(coded.withColumn("crops", crops), folder), "decoded", out_dir)
+    wanted = grib.wanted_codes(codes, variables)
+    coded = files.select(*source_file, "object_key").join(wanted, source_file, "left")
+    windows = grib.decode_files(coded.withColumn("crops", crops), folder, decoder=decoder)
+    decoded = save_result(windows, "decoded", out_dir)
 
     rows = grib.forecast_rows(decoded)
-    points = rows.select(*CELL).distinct().withColumns({"stored_lon": F.col("lon"), "lon": wrap_longitude()})
-    inside = cells_in_boxes(points, scene_boxes(scenes)).selectExpr("lat", "stored_lon AS lon")
+    wrapped = {"stored_lon": F.col("lon"), "lon": F.round(wrap_longitude(), grib.DECIMALS)}
+    points = cells_in_boxes(rows.select(*CELL).distinct().withColumns(wrapped), scene_boxes(scenes))
+    inside = points.selectExpr("lat", "stored_lon AS lon", "lon AS wrapped_lon").distinct()
     failures = decoded.where("error IS NOT NULL").select("object_key", "error")
-    return Decoded(rows.join(inside, CELL, "left_semi").select(*rows.columns), failures)
+    fields = F.broadcast(variables.select(*FORECAST_FIELD).dropna().distinct())
+    expected = coded.drop("codes").join(failures, "object_key", "left_anti").join(fields, source_file)
+    absent = expected.join(decoded, ["object_key", "file_field"], "left_anti")
+    return Decoded(rows.join(inside, CELL).select(*rows.columns, "wrapped_lon"), failures, absent)

@@ -1,14 +1,18 @@
-"""Read what a table of requests asks for straight from a registered source, without storing it."""
+"""Read what a table of requests asks for straight from a registered source or a folder, without storing it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from isohyet.operators import rasters
 from isohyet.operators.layout import spread
-from isohyet.operators.settings import scene_boxes
+from isohyet.operators.settings import configured_variables, scene_boxes
 from isohyet.plans.cubes import named_scenes
 from isohyet.plans.request_table import WANTS_CUBES, asked_variables, check_requests
-from isohyet.schemas import SERIES, SLICE
+from isohyet.plans.requests import clamp_range
+from isohyet.schemas import SERIES, SLICE, VARIABLE
 from isohyet.sources import adapters
+from isohyet.sources.raster_folder import RasterFolder
+from isohyet.sources.results import save_result
 from isohyet.sources.workspace import Scratch
 
 
@@ -32,3 +36,19 @@ def scan_requests(
     chosen = scratch.keep(newest.join(wanted, SLICE, "left_semi"))
     windows = rasters.cut_windows(rasters.with_sentinel(scan.rasters, datasets), chosen, chosen.count())
     return rasters.cells_on_axes(windows.select("*", *rasters.window_axes()), SLICE)
+
+
+def scan_folder(
+    folder: RasterFolder, requests: DataFrame, datasets: DataFrame, out_dir: str | None = None
+) -> DataFrame:
+    """Each pixel of the folder that the box, variables and published days of a request want, and how many do.
+
+    The files that cannot be read are saved as ``unreadable_files``, with the reason.
+    """
+    named = "coalesce(array_size(var_names), 0) = 0 OR array_contains(var_names, var_name)"
+    asked = requests.join(configured_variables(datasets), "dataset_id").where(named)
+    ranged = asked.withColumns(clamp_range(*map(F.col, ("run_date", "first_day", "final_day"))))
+    reads = ranged.selectExpr(*VARIABLE, "range_start AS first_day", "range_end AS final_day", "bbox AS box", "nodata")
+    scan = folder.scan(reads)
+    save_result(scan.unreadable, "unreadable_files", out_dir)
+    return scan.cells

@@ -1,7 +1,7 @@
 """Publish a source as daily map tiles, skipping the tiles that are settled and remembering the empty ones."""
 
 import time
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -17,7 +17,8 @@ from isohyet.operators.fetches import MESSAGE_LIMIT
 from isohyet.plans.requests import RunRequest, Selection
 from isohyet.schemas import TILE, VARIABLE, VARIABLE_DAY
 from isohyet.sources.batches import Batch
-from isohyet.sources.tile_archive import LISTING, OUTCOMES, QUARANTINE, RUNS, TileArchive
+from isohyet.sources.download import RunDownloads
+from isohyet.sources.tile_archive import ABSENT_DAYS, DOWNLOADS, LISTING, OUTCOMES, RUNS, TileArchive
 from isohyet.sources.workspace import Scratch
 
 
@@ -36,6 +37,10 @@ class TileRun:
         """Each tile's outcome and, for the uploaded ones, the raster in its file."""
         return self.archive.read(self.outcomes().where("tile_id IS NOT NULL"))
 
+    def downloads(self) -> DataFrame:
+        """The files that the run asked its origin for, each with its outcome and its number of requests."""
+        return self.archive.log.read(DOWNLOADS).where(F.col("batch") == self.batch.number).drop("batch")
+
     def summary(self) -> RunSummary:
         return total(
             self.batch.appended(RUNS),
@@ -47,7 +52,8 @@ def sync_tiles(archive: TileArchive, feed: Feed, datasets: DataFrame, request: R
     """Cut and publish the tiles of the request's variables, days and box.
 
     With ``overwrite``, settled tiles are cut again and their state is replaced: one that now has data leaves
-    its marker, and one that is now empty is withdrawn from the listing and marked.
+    its marker, and one that is now empty is withdrawn from the listing and marked. That, or ``retry_missing``,
+    also fetches monthly files again for the days that they once lacked.
     """
     started, selection = time.monotonic(), feed.select(request, datasets)
     datasets = selection.datasets
@@ -55,14 +61,17 @@ def sync_tiles(archive: TileArchive, feed: Feed, datasets: DataFrame, request: R
     folders = set() if request.overwrite else {f"{row.product}/{row.edition}/" for row in selection.rows}
     in_folders = reduce(or_, (F.col("object_key").startswith(folder) for folder in sorted(folders)), F.lit(False))
     settled = tile_states(archive.listing().where(in_folders), datasets)
-    with Scratch(archive.spark) as scratch, archive.log.batch() as batch:
-        demand = Demand(selection, first_day, final_day, request.bbox, scratch)
-        demand = replace(demand, download_dir=archive.log.work_folder("downloads"))
+    absent_days = archive.log.read(ABSENT_DAYS).where(F.lit(not (request.overwrite or request.retry_missing)))
+    downloads = RunDownloads(archive.log, request.keep_downloads)
+    with Scratch(archive.spark) as scratch, downloads, archive.log.batch() as batch:
+        demand = Demand(
+            selection, first_day, final_day, request.bbox, scratch, downloads=downloads, absent_days=absent_days
+        )
         delivery = feed.tiles(demand, settled.where(F.col("obs_date").between(first_day, final_day)))
         uploaded = archive.upload(delivery.cut, datasets, request.overwrite)
         outcomes = uploaded.unionByName(delivery.uncut, allowMissingColumns=True)
-        refused = {} if delivery.refused is None else {QUARANTINE: delivery.refused}
-        batch.append({OUTCOMES: outcomes.unionByName(_unserved_days(selection), allowMissingColumns=True), **refused})
+        outcomes = outcomes.unionByName(_unserved_days(selection), allowMissingColumns=True)
+        batch.append({OUTCOMES: outcomes, **delivery.records})
 
         about = {"source": F.lit(feed.name), "duration_s": F.lit(time.monotonic() - started)}
         summaries = _variable_summaries(batch.appended(OUTCOMES), selection, feed.names_missing_days).withColumns(about)

@@ -25,10 +25,10 @@ HEADROOM_DAYS = 365
 
 ATTRIBUTES = ["product", "edition", "description"]
 
-# SQL for the number of the 5° square that a cell lies in. The store keeps it with every value and sorts by it.
+# SQL for the number of the 5° square that a cell lies in. Loads keep it with every value and sort by it.
 AREA = "int(floor(lat / 5) * 1000 + floor(lon / 5))"
 
-BLOCK = [*SERIES, "time_block", "lat_block", "lon_block"]
+BLOCK = [*VARIABLE, "scene", "time_block", "lat_block", "lon_block"]
 
 
 @dataclass(frozen=True)
@@ -185,11 +185,21 @@ def judge_slices(cells: DataFrame, grids: DataFrame) -> DataFrame:
     )
 
 
-def with_positions(cells: DataFrame, grids: DataFrame) -> DataFrame:
+def with_positions(cells: DataFrame, grids: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``iy`` and ``ix``, a cell's places on its cube's axes. The lookups grow with the axes, not the cells."""
     rows = grids.selectExpr(*CUBE, "posexplode(lats) AS (iy, lat)")
     columns = grids.selectExpr(*CUBE, "posexplode(lons) AS (ix, lon)")
-    return cells.join(rows, [*CUBE, "lat"]).join(columns, [*CUBE, "lon"])
+    return cells.join(rows, [*CUBE, "lat"], how).join(columns, [*CUBE, "lon"], how)
+
+
+def slices_on_axes(cells: DataFrame, grids: DataFrame) -> DataFrame:
+    """Each slice with its cube's axes and its ``vals`` on them, row by row from the north-west; null for no data."""
+    slices = with_positions(cells, grids).groupBy(*SLICE).agg(F.expr("collect_list(struct(iy, ix, val)) AS cells"))
+    present = "transform(cells, cell -> struct(cell.iy * size(lons) + cell.ix AS position, cell.val)) AS present"
+    holes = "array_except(sequence(0, size(lats) * size(lons) - 1), present.position)"
+    absent = f"transform({holes}, hole -> struct(hole AS position, float(NULL) AS val))"
+    placed = slices.join(grids, CUBE).selectExpr(*SLICE, "lats", "lons", present)
+    return placed.selectExpr("* EXCEPT (present)", f"sort_array(concat(present, {absent})).val AS vals")
 
 
 def time_slice(cells: DataFrame, first_day: date | None, final_day: date | None) -> DataFrame:
@@ -198,32 +208,6 @@ def time_slice(cells: DataFrame, first_day: date | None, final_day: date | None)
     return from_first.where(F.col("obs_date") <= final_day) if final_day else from_first
 
 
-def cells_near(cells: DataFrame, wanted: DataFrame) -> tuple[DataFrame, int]:
-    """Cut the store down to what ``wanted`` cells may need from ``first_day`` to ``final_day``, and count those.
-
-    Any number of them comes down to the same few constant filters, which reach the file scan: their variables,
-    their squares of the globe, and the span of their scenes, coordinates and days. A null day leaves that end open.
-    """
-    spanned = ["scene", *CELL]
-    reach = wanted.selectExpr(
-        "count(*) AS n_wanted",
-        *(f"collect_set({name}) AS {name}" for name in VARIABLE),
-        f"array_join(collect_set({AREA}), ', ') AS areas",
-        *(f"array(min({name}), max({name})) AS {name}" for name in spanned),
-        "IF(count(first_day) = count(*), min(first_day), NULL) AS earliest",
-        "IF(count(final_day) = count(*), max(final_day), NULL) AS latest",
-    ).first()
-    for name in VARIABLE:
-        cells = cells.where(F.col(name).isin(reach[name]))
-    for name in spanned:
-        low, high = reach[name]
-        cells = cells.where(F.col(name) == low if low == high else F.col(name).between(low, high))
-    if "area" in cells.columns:
-        # Rows that the store was built on have no square of their own.
-        cells = cells.where(f"area IS NULL OR area IN ({reach.areas or 'NULL'})")
-    return time_slice(cells, reach.earliest, reach.latest), reach.n_wanted
-
-
 def dense_read(
     cells: DataFrame,
     grids: DataFrame,
@@ -257,32 +241,39 @@ def cell_totals() -> list[Column]:
     ]
 
 
+def _block_number(position: str, side: str, sizes: Mapping[str, BlockSize]) -> Column:
+    size = F.lit(getattr(BlockSize(), side))
+    for dataset_id, chosen in sizes.items():
+        size = F.when(F.col("dataset_id") == dataset_id, getattr(chosen, side)).otherwise(size)
+    return F.floor(F.expr(position) / size).cast("int")
+
+
+def with_time_block(rows: DataFrame, grids: DataFrame, sizes: Mapping[str, BlockSize]) -> DataFrame:
+    """Add the ``time_block`` of each row's day, counted from the start of its cube's time axis."""
+    dated = rows.join(grids.select(*CUBE, "axis_start"), CUBE, "left")
+    days_in = "coalesce(datediff(obs_date, axis_start), unix_date(obs_date))"
+    return dated.withColumn("time_block", _block_number(days_in, "days", sizes)).drop("axis_start")
+
+
 def cluster_for_series(cells: DataFrame, grids: DataFrame, sizes: Mapping[str, BlockSize] | None = None) -> DataFrame:
     """Number each cell's block and order the rows so that one point's history lies in one stretch per block.
 
-    ``sizes`` overrides the block size for some datasets. A block is never split between files, and its rows
-    run cell by cell, so Parquet's own statistics let a point read skip everything else.
+    ``sizes`` overrides the block size for some datasets. Tasks get ranges of whole blocks with about as many rows
+    each, so a huge series is shared out and no block is split. A block's rows run cell by cell, so Parquet's own
+    statistics let a point read skip the rest of it. No row is lost, even if it is off its cube's axes.
     """
-
-    def block(position: str, side: str) -> Column:
-        size = F.lit(getattr(BlockSize(), side))
-        for dataset_id, chosen in (sizes or {}).items():
-            size = F.when(F.col("dataset_id") == dataset_id, getattr(chosen, side)).otherwise(size)
-        return F.floor(F.expr(position) / size).cast("int")
-
-    placed = with_positions(cells, grids).join(grids.select(*CUBE, "axis_start"), CUBE)
-    blocked = placed.select(
+    sizes = sizes or {}
+    blocked = with_time_block(with_positions(cells, grids, "left"), grids, sizes).select(
         *cells.columns,
-        block("datediff(obs_date, axis_start)", "days").alias("time_block"),
-        block("iy", "lats").alias("lat_block"),
-        block("ix", "lons").alias("lon_block"),
+        "time_block",
+        _block_number("coalesce(iy, 0)", "lats", sizes).alias("lat_block"),
+        _block_number("coalesce(ix, 0)", "lons", sizes).alias("lon_block"),
     )
-    order = [*VARIABLE, "scene", "lat_block", "lon_block", "time_block"]
-    return blocked.repartition(*order).sortWithinPartitions(*order, *CELL, "obs_date")
+    return blocked.repartitionByRange(*BLOCK).sortWithinPartitions(*BLOCK, *CELL, "obs_date")
 
 
 def describe_blocks(blocked: DataFrame) -> DataFrame:
     """One row per block with its totals and date span."""
-    return blocked.groupBy(*BLOCK).agg(
+    return blocked.groupBy(*SERIES, *BLOCK[-3:]).agg(
         *cell_totals(), *exprs("min(obs_date) AS first_date", "max(obs_date) AS last_date")
     )

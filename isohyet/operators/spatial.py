@@ -50,15 +50,22 @@ def cells_in_boxes(cells: DataFrame, areas: DataFrame, px_deg: float = 0.0, on:
 
 
 def sheets_near_boxes(
-    sheets: DataFrame, extent: Box, sheet_id: str, areas: DataFrame, box: Box, on: Sequence[str] = ()
+    sheets: DataFrame,
+    extent: Box,
+    sheet_id: str,
+    areas: DataFrame,
+    box: Box,
+    on: Sequence[str] = (),
+    least_deg: float = BUCKET_DEG,
 ) -> DataFrame:
     """Pair each sheet with the areas it may meet; the caller applies its own exact test.
 
     Sheets range from a few pixels to the globe, so no one bucket size suits them. Each takes the smallest
-    power-of-two bucket that is at least its own size, and is filed by its south-west corner and salted by its
-    ``sheet_id``. Areas are listed once for each bucket size in use and each of its salts.
+    power-of-two bucket that is at least its own size and ``least_deg``, and is filed by its south-west corner and
+    salted by its ``sheet_id``. Areas are listed once for each bucket size in use and each of its salts.
     """
-    sized = computed_once(sheets, _dx=_fitting(extent.east - extent.west), _dy=_fitting(extent.north - extent.south))
+    sides = {"_dx": extent.east - extent.west, "_dy": extent.north - extent.south}
+    sized = computed_once(sheets, **{name: _fitting(length, least_deg) for name, length in sides.items()})
     dx, dy, n_salts = F.col("_dx"), F.col("_dy"), F.expr(f"least(ceil(_dx * _dy / {SALT_AREA}), {MAX_SALTS})")
     salt = F.pmod(F.xxhash64(sheet_id), n_salts)
     placed = sized.withColumns({"_x": _bucket(extent.west, dx), "_y": _bucket(extent.south, dy), "_salt": salt})
@@ -90,8 +97,8 @@ def _bucket(degrees: Column, size: Column) -> Column:
     return F.floor(F.greatest(F.least(degrees, F.lit(360.0)), F.lit(-360.0)) / size)
 
 
-def _fitting(length: Column) -> Column:
-    return F.pow(2.0, F.ceil(F.log2(F.greatest(length, F.lit(BUCKET_DEG)))))
+def _fitting(length: Column, least_deg: float) -> Column:
+    return F.pow(2.0, F.ceil(F.log2(F.greatest(length, F.lit(least_deg)))))
 
 
 def _list_under_buckets(areas: DataFrame, box: Box, dx: Column, dy: Column) -> DataFrame:

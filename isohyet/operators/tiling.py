@@ -21,6 +21,7 @@ from isohyet.schemas import CELL, GEOMETRY, TILE, VARIABLE_DAY
 from isohyet.sources.tasks import Record, map_records
 
 CORNER = ["tile_south", "tile_west"]
+NORTH_WEST = ["northing", "westing"]
 
 _NAN = "float('NaN')"
 
@@ -83,11 +84,15 @@ def cut_padded(rasters: DataFrame, wanted: DataFrame, n_wanted: int | None = Non
     return placed.selectExpr(*VARIABLE_DAY, *AGE, "px_deg", "side AS n_rows", "side AS n_cols", "sentinel", tiles)
 
 
-def on_nearest_pixels(cells: DataFrame, px_deg: float) -> DataFrame:
-    """Move cells to the nearest multiple of ``px_deg``. Of those that meet, the first from the north-west wins."""
+def to_nearest_pixels(cells: DataFrame, px_deg: float) -> DataFrame:
+    """Move cells to the nearest multiple of ``px_deg``. ``NORTH_WEST`` orders them by where they came from."""
     centres = {name: F.floor(F.col(name) / px_deg + 0.5) * px_deg for name in CELL}
-    moved = cells.withColumns({"northing": F.col("lat"), "westing": -F.col("lon"), **centres})
-    return keep_highest(moved, [*VARIABLE_DAY, *CELL], ["northing", "westing"]).drop("northing", "westing")
+    return cells.withColumns({**dict(zip(NORTH_WEST, (F.col("lat"), -F.col("lon")))), **centres})
+
+
+def on_nearest_pixels(cells: DataFrame, px_deg: float) -> DataFrame:
+    """:func:`to_nearest_pixels`, where of the cells that meet the first from the north-west wins."""
+    return keep_highest(to_nearest_pixels(cells, px_deg), [*VARIABLE_DAY, *CELL], NORTH_WEST).drop(*NORTH_WEST)
 
 
 def cells_per_tile(cells: DataFrame, px_deg: float) -> DataFrame:

@@ -176,18 +176,31 @@ def download_manifest(
     return files.unionByName(requests, allowMissingColumns=True)
 
 
-def served_slices(files: DataFrame, pending: DataFrame) -> DataFrame:
-    """Each slice in ``pending_runs`` with the highest of the ``files`` that hold its day and overlap its ``box``."""
+def serving_files(files: DataFrame, pending: DataFrame) -> DataFrame:
+    """Each slice in ``pending_runs`` with every one of the ``files`` that holds its day and overlaps its ``box``."""
     extent, box = Box.of("extent"), Box.of("box")
     near = sheets_near_boxes(files, extent, "file_id", pending, box, on=VARIABLE).where(extent.overlaps(box))
     days = near.withColumn("obs_date", F.explode(day_range("first_day", "final_day"))).where(runs_hold("pending_runs"))
-    return keep_highest(days.select(*SLICE, "box", "file_id", "url"), SLICE, ["file_id"])
+    return days.select(*SLICE, "box", "file_id", "url")
+
+
+def served_slices(files: DataFrame, pending: DataFrame) -> DataFrame:
+    """Each pending slice with the highest of its :func:`serving_files`."""
+    return keep_highest(serving_files(files, pending), SLICE, ["file_id"])
+
+
+def files_over_scenes(files: DataFrame, scenes: DataFrame) -> DataFrame:
+    """The files that hold any day and overlap any scene, each once."""
+    extent, box = Box.of("extent"), Box.of("box")
+    near = sheets_near_boxes(files.where("first_day <= final_day"), extent, "file_id", scene_boxes(scenes), box)
+    return near.where(extent.overlaps(box)).select(*files.columns).distinct()
 
 
-def file_manifest(wanted: DataFrame, is_serial: str = "false") -> DataFrame:
-    """Each ``file_id`` that rows name, once, with the key to keep it under. ``is_serial`` is SQL over those rows."""
-    key = "concat(pmod(file_id, 1000), '/', file_id) AS object_key"
-    return wanted.selectExpr("file_id", "dataset_id", "url", key, f"{is_serial} AS is_serial").distinct()
+def file_manifest(wanted: DataFrame, source_kind: Column) -> DataFrame:
+    """Each ``file_id`` that rows name, once, with the key to keep it under and what its kind of source calls for."""
+    key = F.expr("concat(pmod(file_id, 1000), '/', file_id) AS object_key")
+    manner = (source_kind == "queue").alias("is_serial"), (source_kind == "daily_files").alias("is_daily")
+    return wanted.select("file_id", "dataset_id", "url", key, *manner).distinct()
 
 
 def forecast_files(

@@ -28,8 +28,8 @@ class RunRequest:
     ``first_day``. Without one it is that last day alone, or the dataset's whole history with ``from_start``.
 
     Settled days are skipped. ``retry_missing`` asks again for those the source once lacked, and ``overwrite`` for all.
-    ``workers`` limits the parallel requests to a source. With ``respect_end``, an audit does not call a dataset late
-    for the days after it ended.
+    ``workers`` limits the parallel requests to a source, and a finished run removes the files it fetched unless
+    ``keep_downloads`` is set. With ``respect_end``, an audit does not call a dataset late for the days after it ended.
     """
 
     as_of: date
@@ -45,6 +45,7 @@ class RunRequest:
     retry_missing: bool = False
     workers: int | None = None
     respect_end: bool = False
+    keep_downloads: bool = False
 
 
 @dataclass(frozen=True)

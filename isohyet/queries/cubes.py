@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.operators import cubes
+from isohyet.operators.pruning import blocks_within
 from isohyet.plans.requests import RunRequest, narrow
 from isohyet.queries.defaults import AS_OF, RECENT_DAYS
 from isohyet.schemas import CUBE
@@ -41,6 +42,7 @@ def rechunk_for_series(
 
 def dense_cube_read(spark: SparkSession, data: Data, request: RunRequest = RECENT_DAYS) -> DataFrame:
     """The request's cubes, variables, days and box as a full grid, in which unwritten slots are null."""
-    tables = Tables.of(spark, data)
-    cells, grids = narrow(tables.cube_cells, request), narrow(tables.cube_stores, request)
-    return narrow(cubes.dense_read(cells, grids, request.first_day, request.final_day, request.bbox), request)
+    tables, window = Tables.of(spark, data), (request.first_day, request.final_day, request.bbox)
+    store = tables.store
+    cells = store.cells(blocks_within(narrow(store.blocks(), request), *window)) if store else tables.cube_cells
+    return narrow(cubes.dense_read(narrow(cells, request), narrow(tables.cube_stores, request), *window), request)

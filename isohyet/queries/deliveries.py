@@ -1,17 +1,22 @@
 """What the sources deliver: fetching and staging it, putting it in standard form, and checking it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isohyet.jobs.feeds import FORECAST_FEEDS
-from isohyet.jobs.feeds.files import MONTHLY_RETRY
 from isohyet.jobs.forecast_files import decode_for_scenes
 from isohyet.operators import daily, rasters, spatial
+from isohyet.operators.settings import all_variables
 from isohyet.plans.cubes import days_to_skip, with_pending_runs
-from isohyet.plans.downloads import file_manifest, served_slices
-from isohyet.plans.requests import RunRequest, select_scenes, select_variables
+from isohyet.plans.downloads import file_manifest, files_over_scenes, serving_files
+from isohyet.plans.requests import RunRequest, clamp_range, narrow, select_scenes, select_variables
 from isohyet.queries.defaults import EVERYTHING
 from isohyet.schemas import FORECAST_FIELD, VARIABLE
-from isohyet.sources.download import Retry
+from isohyet.sources import grib
+from isohyet.sources.batches import BatchLog
+from isohyet.sources.download import RunDownloads, with_checksums
 from isohyet.sources.objects import ObjectFolder
 from isohyet.sources.origins import Origin, RecordedOrigin
 from isohyet.sources.results import save_result
@@ -19,6 +24,8 @@ from isohyet.sources.staging import stage
 from isohyet.sources.tables import Data, Tables
 from isohyet.sources.workspace import new_folder
 
+_EARLIEST, _LATEST = date(1600, 1, 1), date(9999, 1, 1)
+
 
 def download_granules(
     spark: SparkSession,
@@ -27,18 +34,21 @@ def download_granules(
     out_dir: str | None = None,
     origin: Origin | None = None,
 ) -> DataFrame:
-    """Fetch every file that an existing cube waits for into ``files``, and return the ``outcomes`` saved beside them.
+    """Fetch every file that an existing cube waits for into ``files``, and return its outcome, size and checksum.
 
-    Queued sources get one request at a time. The origin is by default the one recorded in the data folder.
+    Queued sources get one request at a time, and a rerun asks for no file that it holds. The reasons for errors are
+    saved in ``outcomes``. The origin, which sets the tries and waits, is by default the one in the data folder.
     """
     tables, out_dir = Tables.of(spark, data), out_dir or new_folder(spark, "downloads")
-    origin, selection = origin or RecordedOrigin.of(tables), select_variables(request, tables.datasets)
+    origin, selection = origin or RecordedOrigin.of(tables, request.workers), select_variables(request, tables.datasets)
     series = selection.series(select_scenes(request, tables.scenes), tables.cube_stores)
     pending = with_pending_runs(series, days_to_skip(tables.ledgers, request))
-    served = served_slices(origin.files(selection.variables, *selection.span(request.as_of)), pending)
-    manifest = file_manifest(served.join(selection.settings("source_kind"), VARIABLE), "source_kind = 'queue'")
+    serving = serving_files(origin.files(selection.variables, *selection.span(request.as_of)), pending)
+    manifest = file_manifest(serving.join(selection.settings("source_kind"), VARIABLE), F.col("source_kind"))
     folder = ObjectFolder(spark, f"{out_dir}/files")
-    return save_result(origin.fetch(save_result(manifest, "manifest", out_dir), folder, Retry()), "outcomes", out_dir)
+    fetched = save_result(origin.fetch(save_result(manifest, "manifest", out_dir), folder), "outcomes", out_dir)
+    described = "file_id", "dataset_id", "url", "outcome", "n_attempts AS attempts", "n_bytes", "sha256"
+    return with_checksums(fetched, folder).selectExpr(*described)
 
 
 def decode_forecast_files(
@@ -47,23 +57,35 @@ def decode_forecast_files(
     request: RunRequest = EVERYTHING,
     out_dir: str | None = None,
     origin: Origin | None = None,
+    decoder: grib.Decoder = grib.read_messages,
 ) -> DataFrame:
-    """Fetch the origin's monthly GRIB2 files, and return each one's configured fields over the scenes as forecast rows.
+    """Fetch the origin's monthly GRIB2 files over the scenes, and return their configured fields there as rows.
 
-    Files that do not arrive or cannot be read are saved as ``failures``, with the reason.
+    Listed files are taken whether or not their days count as published. Those that are missing, failed or unreadable
+    are saved as ``failures``, and the fields that readable ones lack as ``absent_fields``.
     """
     tables, out_dir = Tables.of(spark, data), out_dir or new_folder(spark, "forecast-files")
-    origin, folder = origin or RecordedOrigin.of(tables), ObjectFolder(spark, f"{out_dir}/files")
-    selection = select_variables(request, tables.datasets, f"source_kind IN {tuple(FORECAST_FEEDS)}")
-    listed = origin.files(selection.variables, *selection.span(request.as_of))
-    fetched = save_result(origin.fetch(file_manifest(listed), folder, MONTHLY_RETRY), "outcomes", out_dir)
-    named = listed.join(selection.settings("source_file"), VARIABLE).select("file_id", "source_file").distinct()
-    files = fetched.where("outcome = 'ok'").join(named, "file_id")
-    codes = tables.grib_codes.join(selection.variables, FORECAST_FIELD, "left_semi")
-    decoded = decode_for_scenes(files, folder, tables.datasets, codes, select_scenes(request, tables.scenes), out_dir)
-    lost = fetched.where("outcome != 'ok'").selectExpr("object_key", "coalesce(error_text, outcome) AS error")
-    save_result(decoded.failures.unionByName(lost), "failures", out_dir)
-    return fetched.select("file_id", "object_key").join(decoded.rows, "object_key").drop("object_key")
+    origin, scenes = origin or RecordedOrigin.of(tables, request.workers), select_scenes(request, tables.scenes)
+    forecast = narrow(all_variables(tables.datasets), request).where(F.col("source_kind").isin(*FORECAST_FEEDS))
+    variables = forecast.withColumns(clamp_range(F.lit(request.as_of), F.col("start_date"), F.col("end_date")))
+    listed = origin.files(variables, request.first_day or _EARLIEST, request.final_day or _LATEST)
+    settings = F.broadcast(variables.select(*VARIABLE, "source_file", "source_kind"))
+    wanted = save_result(files_over_scenes(listed, scenes).join(settings, VARIABLE), "manifest", out_dir)
+
+    log = BatchLog(spark, out_dir)
+    with RunDownloads(log, request.keep_downloads) as downloads, log.batch():
+        manifest, folder = file_manifest(wanted, F.col("source_kind")), downloads.files()
+        fetched = save_result(origin.fetch(manifest, folder, downloads.earlier()), "outcomes", out_dir)
+        files = fetched.where("outcome = 'ok'").join(wanted.select("file_id", "source_file").distinct(), "file_id")
+        decoded = decode_for_scenes(files, folder, variables, tables.grib_codes, scenes, out_dir, decoder)
+        ids = fetched.select("file_id", "object_key")
+        verdict = "CASE outcome WHEN 'ok' THEN 'unreadable' WHEN 'error' THEN 'failed' ELSE outcome END AS verdict"
+        failed = fetched.join(decoded.failures, "object_key", "left").where("outcome != 'ok' OR error IS NOT NULL")
+        failures = failed.selectExpr("file_id", "object_key", "url", verdict, "coalesce(error_text, error) AS reason")
+        save_result(failures, "failures", out_dir)
+        save_result(ids.join(decoded.absent_fields, "object_key").drop("object_key"), "absent_fields", out_dir)
+    rows = decoded.rows.join(ids, "object_key")
+    return rows.selectExpr("file_id", *FORECAST_FIELD, "cycle_time", "step_hours", "lat", "wrapped_lon AS lon", "val")
 
 
 def stage_downloads(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:

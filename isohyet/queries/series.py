@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isohyet.analytics import boxes, climatology, editions, events, extremes, gap_fill, maps, sites
+from isohyet.analytics import boxes, climatology, editions, events, extremes, gap_fill, maps, sites, splicing
 from isohyet.analytics.cells import Variable, values_of
 from isohyet.queries.defaults import HIGH_TEMPERATURE, MEAN_TEMPERATURE, NEW_RAIN, RAIN, REANALYSIS_RAIN, SUNLIGHT
 from isohyet.schemas import CELL
@@ -19,13 +19,13 @@ MM_PER_METRE = 1000
 def point_series(spark: SparkSession, data: Data) -> DataFrame:
     """The daily history at the cell nearest each site."""
     tables = Tables.of(spark, data)
-    return sites.point_series(tables.sites, tables.cube_stores, tables.cube_cells)
+    return sites.point_series(tables.sites, tables.cube_stores, tables.cells_to_prune)
 
 
 def zone_series(spark: SparkSession, data: Data, reach_deg: float = 0.25) -> DataFrame:
     """The daily history of the cells within ``reach_deg`` of each site, as small grids."""
     tables = Tables.of(spark, data)
-    return boxes.zone_series(boxes.zones_around(tables.sites, reach_deg), tables.cube_stores, tables.cube_cells)
+    return boxes.zone_series(boxes.zones_around(tables.sites, reach_deg), tables.cube_stores, tables.cells_to_prune)
 
 
 def point_totals_from_hourly(spark: SparkSession, data: Data) -> DataFrame:
@@ -37,13 +37,13 @@ def point_totals_from_hourly(spark: SparkSession, data: Data) -> DataFrame:
 def site_triggers(spark: SparkSession, data: Data) -> DataFrame:
     """Each site's trigger evaluated over its period."""
     tables = Tables.of(spark, data)
-    return sites.evaluate_triggers(tables.sites, tables.cube_stores, tables.cube_cells)
+    return sites.evaluate_triggers(tables.sites, tables.cube_stores, tables.cells_to_prune)
 
 
 def trigger_history(spark: SparkSession, data: Data) -> DataFrame:
     """Each site's trigger back-tested over its whole history, year by year."""
     tables = Tables.of(spark, data)
-    return sites.trigger_history(tables.sites, tables.cube_stores, tables.cube_cells)
+    return sites.trigger_history(tables.sites, tables.cube_stores, tables.cells_to_prune)
 
 
 def day_map(spark: SparkSession, data: Data, day: date = date(2024, 12, 20)) -> DataFrame:
@@ -64,6 +64,19 @@ def wind_speed_direction(
     return maps.wind(Tables.of(spark, data).cube_cells, eastward, northward)
 
 
+def splice_wind_history(
+    spark: SparkSession,
+    data: Data,
+    live: str = "boreal",
+    closed: str = "boreal-past",
+    eastward: str = "wind_u",
+    northward: str = "wind_v",
+) -> DataFrame:
+    """One long daily wind record per cell of the ``live`` dataset, reaching back through the ``closed`` archive."""
+    tables = Tables.of(spark, data)
+    return splicing.splice(tables.cube_cells, tables.cube_stores, live, closed, [eastward, northward])
+
+
 def regrid_rain_to_reanalysis(
     spark: SparkSession, data: Data, fine: Variable = RAIN, coarse: Variable = REANALYSIS_RAIN
 ) -> DataFrame:

@@ -7,7 +7,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isohyet.jobs.feeds import FORECAST_FEEDS, MirrorFeed, QueueFeed, RasterFeed, forecast_requests
+from isohyet.jobs.feeds import (
+    FORECAST_FEEDS,
+    GeoTiffFeed,
+    GribFeed,
+    MirrorFeed,
+    QueueFeed,
+    RasterFeed,
+    forecast_requests,
+)
 from isohyet.jobs.tile_sync import TileRun, compare_states, sync_tiles
 from isohyet.operators import archive, tiling
 from isohyet.operators.rasters import IS_SOUND, with_sentinel
@@ -16,6 +24,8 @@ from isohyet.plans.request_table import WANTS_TILES, asked_variables, check_requ
 from isohyet.plans.requests import RunRequest, narrow
 from isohyet.queries.defaults import AS_OF, EVERYTHING
 from isohyet.schemas import TILE
+from isohyet.sources import grib, payloads
+from isohyet.sources.origins import Origin, RecordedOrigin
 from isohyet.sources.results import save_result
 from isohyet.sources.tables import Data, Tables
 from isohyet.sources.tile_archive import TileArchive
@@ -78,6 +88,48 @@ def sync_tiles_from_queue(
     return _totals_and_bounds(run).drop("west", "south", "east", "north")
 
 
+def fetch_and_publish_tiles(
+    spark: SparkSession,
+    data: Data,
+    request: RunRequest = EVERYTHING,
+    out_dir: str | None = None,
+    origin: Origin | None = None,
+    decoder: payloads.Decoder = payloads.read_geotiff,
+) -> DataFrame:
+    """Download the daily files that unsettled tiles need, by default from the recorded origin, and publish those.
+
+    Returns each tile that a file is listed over: its outcome, that file, the requests made for it, and its pixels.
+    """
+    tables = Tables.of(spark, data)
+    feed = GeoTiffFeed(origin or RecordedOrigin.of(tables, request.workers), decoder)
+    run = sync_tiles(_archive(tables, out_dir), feed, tables.datasets, request)
+    published = run.tiles().withColumnRenamed("raster_id", "file_id").withColumn("pixels", tiling.masked_pixels())
+    counted = published.join(run.downloads().select("file_id", "n_attempts"), "file_id", "left")
+    return counted.selectExpr(*TILE, "outcome", "file_id", "coalesce(n_attempts, 0) AS attempts", "pixels")
+
+
+def fetch_and_publish_forecast_tiles(
+    spark: SparkSession,
+    data: Data,
+    request: RunRequest = EVERYTHING,
+    out_dir: str | None = None,
+    origin: Origin | None = None,
+    decoder: grib.Decoder = grib.read_messages,
+) -> DataFrame:
+    """Download the monthly forecast files that unsettled tiles need, and publish their daily means unpadded.
+
+    Returns each settled tile's outcome, totals and bounds. Missing days and errors are in the archive's summaries.
+    """
+    tables = Tables.of(spark, data)
+    target, origin = _archive(tables, out_dir), origin or RecordedOrigin.of(tables, request.workers)
+
+    def publish(kind: str, part: RunRequest) -> DataFrame:
+        feed = GribFeed(origin, name=kind, codes=tables.grib_codes, decoder=decoder)
+        return _totals_and_bounds(sync_tiles(target, feed, tables.datasets, part))
+
+    return reduce(DataFrame.unionByName, [publish(*part) for part in forecast_requests(request, tables.datasets)])
+
+
 def _totals_and_bounds(run: TileRun) -> DataFrame:
     bounds = ["west", "north - n_rows * px_deg AS south", "west + n_cols * px_deg AS east", "north"]
     return tiling.with_pixel_totals(run.tiles()).selectExpr(*TILE, "outcome", "n_valid", "val_sum", *bounds)

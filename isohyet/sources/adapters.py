@@ -9,7 +9,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,18 +24,27 @@ from isohyet.schemas import GEOMETRY, VARIABLE, VARIABLE_DAY
 from isohyet.sources import geotiff
 from isohyet.sources.download import WEB_WORKERS, Retry, Transport, in_lanes, open_url
 from isohyet.sources.staging import unwrap
-from isohyet.sources.tasks import Record, map_records
+from isohyet.sources.tasks import Record, describe_error, map_records
 from isohyet.sources.workspace import Scratch
 
 
 class Granule(NamedTuple):
-    """One download unit, with its (west, south, east, north) and the variable's and dataset's ``settings``."""
+    """One download unit, with its (west, south, east, north) and the variable's and dataset's ``settings``.
+
+    A grid source is also told the ``boxes`` that are wanted within those bounds.
+    """
 
     key: str
     days: list[date]
     bounds: tuple[float, float, float, float]
     url: str | None
     settings: Mapping[str, Any]
+    boxes: Sequence[tuple[float, float, float, float]] = ()
+
+    @classmethod
+    def over(cls, key: str, days: list[date], boxes: Sequence[tuple], url: str | None, settings: Mapping) -> Self:
+        wests, souths, easts, norths = zip(*boxes)
+        return cls(key, days, (min(wests), min(souths), max(easts), max(norths)), url, settings, boxes)
 
 
 class Sheet(NamedTuple):
@@ -68,6 +77,11 @@ class Source:
         """The granule's sheets. Raise ``FileNotFoundError`` if the source has none; other errors leave it pending."""
         raise NotImplementedError
 
+    def check(self) -> None:
+        """Raise ``ValueError`` if the source's attributes make no sense."""
+        if self.period not in PERIOD_WIDTHS:
+            raise ValueError(f"a source's period must be one of {', '.join(PERIOD_WIDTHS)}")
+
 
 @dataclass(frozen=True)
 class WebGeoTiff(Source):
@@ -94,8 +108,7 @@ def register(name: str, source: Source) -> None:
     """Make a source available to runs under ``name``."""
     if name in SOURCE_PERIODS:
         raise ValueError(f"{name!r} is the name of a built-in source")
-    if source.period not in PERIOD_WIDTHS:
-        raise ValueError(f"a source's period must be one of {', '.join(PERIOD_WIDTHS)}")
+    source.check()
     REGISTERED[name] = source
 
 
@@ -146,7 +159,7 @@ def scan(source: Source, wanted: DataFrame, datasets: DataFrame, scratch: Scratc
             report["outcome"] = "missing"
         except Exception as error:
             # A source is foreign code; whatever it raises must fail its granule and not the run.
-            report.update(outcome="error", message=f"{type(error).__name__}: {error}")
+            report.update(outcome="error", message=describe_error(error))
         yield report
 
     schema = f"{schemas.DAY_RASTERS}, key STRING, sheet_no INT, days ARRAY<DATE>, outcome STRING, message STRING"

@@ -2,8 +2,10 @@
 
 A job writes its rows to ``<table>/batch=N`` and then leaves the marker ``_batches/N.done``. Readers see
 marked batches only, so a job that stops midway changes nothing and can simply be run again. Nothing is
-rewritten or deleted: a table is replaced by writing ``<table>/snapshot=N``, which hides what came before. The
-marker ``<table>/_folded=N`` hides only the batches before N, and leaves the snapshot under them in place.
+rewritten or deleted: a table is replaced by writing ``<table>/snapshot=N``, which hides what came before.
+
+A stream makes a great many batches and looks its rows up by day. So it partitions them by day first, as
+``<table>/since=<snapshot>/day=D/batch=N``. Only one stream may write to a table at a time.
 """
 
 from __future__ import annotations
@@ -23,17 +25,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from isohyet.functions.days import one_of
+from isohyet.operators.layout import spread
 from isohyet.sources.workspace import Folder
 
 # Readers skip whole row groups by their statistics, so small ones let a point read skip more.
 ROW_GROUP_BYTES = 8 << 20
 
+# Up to so many days are looked for one by one, and more by listing their parent folder.
+_DAYS_PROBED = 32
+
 
 @dataclass(frozen=True)
 class Table:
     """The name, schema and partition columns of one table.
 
-    The rest is SQL: for columns ``derived`` as rows are written, their order in a file, and the ``day`` of a row.
+    The rest is SQL: for columns ``derived`` as rows are written, their order in a file, and the ``day`` of a row
+    if the table is read by day.
     """
 
     name: str
@@ -41,7 +48,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     derived: tuple[tuple[str, str], ...] = ()
     sort_by: tuple[str, ...] = ()
-    day: str = "obs_date"
+    day: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -55,14 +62,11 @@ class Table:
 
 @dataclass
 class _Contents:
-    """Which of the first ``n_seen`` finished batches make up a table, and the days of those already looked into."""
+    """Which of the first ``n_seen`` finished batches make up a table."""
 
     n_seen: int = 0
     snapshot: int = 0
-    first_visible: int = 0
     batches: list[int] = field(default_factory=list)
-    n_dated: int = 0
-    by_day: dict[date, list[int]] = field(default_factory=lambda: defaultdict(list))
 
 
 class BatchLog:
@@ -86,18 +90,17 @@ class BatchLog:
         self._catch_up()
         return sorted(self._finished)
 
-    def work_folder(self, name: str) -> str:
-        """A folder that stays the same until another batch finishes, so a stopped job finds its files again."""
-        return f"{self.root}/{name}/after-{max(self.committed(), default=0)}"
-
     @contextmanager
-    def batch(self) -> Iterator[Batch]:
-        """Open the next batch. It becomes visible when the block ends without an exception."""
+    def batch(self, days: Collection[date] | None = None) -> Iterator[Batch]:
+        """Open the next batch. It becomes visible when the block ends without an exception.
+
+        A stream names the batch's ``days``, and its rows are then partitioned by day in the tables that have one.
+        """
         self._catch_up()
         number = self._next
         while not self._markers.claim(f"{number}.started"):
             number += 1
-        yield Batch(self, number)
+        yield Batch(self, number, days)
         self._markers.claim(f"{number}.done")
 
     def read(
@@ -106,31 +109,71 @@ class BatchLog:
         base: DataFrame | None = None,
         replace_by: Sequence[str] = (),
         days: Collection[date] | None = None,
+        keep_base: bool = False,
     ) -> DataFrame:
-        """The table's rows with their ``batch``. ``base`` holds rows older than any batch and counts as batch 0.
+        """The table's rows with their ``batch``.
 
-        With ``replace_by``, a batch's rows replace all earlier rows that are equal in those columns. With ``days``,
-        only their rows are returned, and batches that have none are not opened.
+        ``base`` holds older rows and counts as batch 0; a snapshot hides it unless ``keep_base`` is set. With
+        ``replace_by``, later rows replace all earlier ones that are equal in those columns. With ``days``, only their
+        rows are returned, and what streams wrote for other days is neither listed nor opened.
         """
-        start, changes = self.layers(table, base, days)
-        rows = reduce(DataFrame.unionByName, [layer for layer in (start, changes) if layer is not None])
+        number, recent = self.snapshot_number(table), self.recent(table, days)
+        layers = [] if base is None or (number and not keep_base) else [_stamped(base, table, 0)]
+        if number:
+            snapshot = self.spark.read.schema(table.schema).parquet(f"{self.root}/{table.name}/snapshot={number}")
+            layers.append(_stamped(snapshot, table, number))
+        layers = [*(layers or [self.read_folders(table, [])]), *([] if recent is None else [recent])]
+        rows = reduce(DataFrame.unionByName, layers)
         if days is not None:
             rows = rows.where(one_of(table.day, days))
-        return newest_only(rows, changes, replace_by) if replace_by and changes is not None else rows
+        if replace_by and layers[1:]:
+            rows = newest_only(rows, reduce(DataFrame.unionByName, layers[1:]), replace_by)
+        return rows
+
+    def snapshot_number(self, table: Table) -> int:
+        """The batch that last replaced the table; 0 if none has."""
+        return self._contents_of(table).snapshot
+
+    def has_changed(self, table: Table) -> bool:
+        """Whether any batch has written to a table that is not read by day."""
+        contents = self._contents_of(table)
+        return bool(contents.snapshot or contents.batches)
 
-    def layers(
-        self, table: Table, base: DataFrame | None = None, days: Collection[date] | None = None
-    ) -> tuple[DataFrame, DataFrame | None]:
-        """The last snapshot (else the base, else no rows), and the batches since then if there are any."""
+    def recent(self, table: Table, days: Collection[date] | None = None) -> DataFrame | None:
+        """The rows added since the last snapshot, or None if no batch has added any."""
         contents = self._contents_of(table)
-        if snapshot := contents.snapshot:
-            base = self.spark.read.schema(table.schema).parquet(f"{self.root}/{table.name}/snapshot={snapshot}")
-        elif base is None:
-            base = self.spark.range(0).limit(0)
-        numbers = contents.batches if days is None else self._batches_on(table, contents, days)
-        later = sorted(number for number in numbers if number >= contents.first_visible)
-        start = base.selectExpr("*", f"{snapshot} AS batch").to(table.stamped_schema)
-        return start, self.read_batches(table, later) if later else None
+        folders = [f"batch={number}" for number in sorted(contents.batches) if number > contents.snapshot]
+        layers = [self.read_folders(table, folders)] if folders else []
+        if (streamed := self.streamed(table, days)) is not None:
+            layers.append(streamed.where((F.col("batch") < self._next) & ~F.col("batch").isin(list(self._open))))
+        return reduce(DataFrame.unionByName, layers) if layers else None
+
+    def streamed(self, table: Table, days: Collection[date] | None) -> DataFrame | None:
+        """The rows that are partitioned by day, on some days or all, whether or not their batch has finished."""
+        if not table.day:
+            return None
+        folder = Folder(self.spark, self.folder_of_days(table))
+        if days is None:
+            paths = [folder.uri] if folder.holds(".") else []
+        else:
+            holds = folder.holds if len(days) <= _DAYS_PROBED else set(folder.names()).__contains__
+            paths = [f"{folder.uri}/day={day}" for day in days if holds(f"day={day}")]
+        return self._read_paths(table, folder.uri, paths) if paths else None
+
+    def folder_of_days(self, table: Table) -> str:
+        return f"{self.root}/{table.name}/since={self.snapshot_number(table)}"
+
+    def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The rows in these batches or partitions of a table, whatever became of them later."""
+        if not folders:
+            return _stamped(self.spark.range(0).limit(0), table, 0)
+        root = f"{self.root}/{table.name}"
+        # Of the characters that make a path a pattern, this is the one that Spark leaves in a partition's name.
+        return self._read_paths(table, root, [f"{root}/{folder}".replace("}", r"\}") for folder in folders])
+
+    def _read_paths(self, table: Table, root: str, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(table.stamped_schema).option("basePath", root)
+        return reader.parquet(*paths).to(table.stamped_schema)
 
     def _catch_up(self) -> None:
         if self._next is None:
@@ -152,27 +195,10 @@ class BatchLog:
             folder = Folder(self.spark, f"{self.root}/{table.name}")
             holds = folder.holds if contents.n_seen else set(folder.names()).__contains__
             contents.snapshot = max([contents.snapshot, *(number for number in unseen if holds(f"snapshot={number}"))])
-            folded = (number for number in unseen if holds(f"_folded={number}"))
-            contents.first_visible = max(contents.first_visible, contents.snapshot + 1, *folded)
             contents.batches += [number for number in unseen if holds(f"batch={number}")]
             contents.n_seen += len(unseen)
         return contents
 
-    def _batches_on(self, table: Table, contents: _Contents, days: Collection[date]) -> set[int]:
-        if undated := [number for number in contents.batches[contents.n_dated :] if number >= contents.first_visible]:
-            dated = self.read_batches(table, undated).groupBy("batch").agg(F.collect_set(F.expr(table.day)))
-            for number, its_days in dated.collect():
-                for day in its_days:
-                    contents.by_day[day].append(number)
-        contents.n_dated = len(contents.batches)
-        return {number for day in days for number in contents.by_day[day]}
-
-    def read_batches(self, table: Table, numbers: Sequence[int]) -> DataFrame:
-        """The rows that these batches added, whatever became of them later."""
-        folder = f"{self.root}/{table.name}"
-        reader = self.spark.read.schema(table.stamped_schema).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/batch={number}" for number in numbers)).to(table.stamped_schema)
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -180,6 +206,7 @@ class Batch:
 
     log: BatchLog
     number: int
+    days: Collection[date] | None = None
 
     def append(self, changes: Mapping[Table, DataFrame]) -> None:
         """Add rows to tables. The writes run side by side and have all finished on return."""
@@ -189,23 +216,30 @@ class Batch:
         """Give tables wholly new contents. No other job may be writing to them meanwhile."""
         self._write_all(contents, "snapshot")
 
-    def fold(self, changes: Mapping[Table, DataFrame]) -> None:
-        """Add rows that stand for all batches since each table's snapshot. No other job may be writing meanwhile."""
-        self.append(changes)
-        for table in changes:
-            Folder(self.log.spark, f"{self.log.root}/{table.name}").claim(f"_folded={self.number}")
-
     def appended(self, table: Table) -> DataFrame:
         """Read back what this batch has added to a table."""
-        return self.log.read_batches(table, [self.number]).drop("batch")
+        if not self._is_by_day(table):
+            return self.log.read_folders(table, [f"batch={self.number}"]).drop("batch")
+        streamed = self.log.streamed(table, self.days)
+        rows = self.log.read_folders(table, []) if streamed is None else streamed
+        return rows.where(F.col("batch") == self.number).drop("batch")
+
+    def _is_by_day(self, table: Table) -> bool:
+        return self.days is not None and table.day is not None
 
     def _write_all(self, frames: Mapping[Table, DataFrame], kind: str) -> None:
+        by_day = {table: self.log.folder_of_days(table) for table in frames if self._is_by_day(table)}
+
         def write(table: Table, frame: DataFrame) -> None:
             frame = frame.withColumns({name: F.expr(value) for name, value in table.derived})
             absent = set(table.schema.names) - set(frame.columns)
             if absent:
                 raise ValueError(f"rows for {table.name} lack the columns {sorted(absent)}")
             rows = frame.to(table.schema)
+            if table in by_day:
+                dated = spread(rows.selectExpr("*", f"{table.day} AS day", f"{self.number} AS batch"), "day")
+                dated.write.partitionBy("day", "batch").parquet(by_day[table], mode="append")
+                return
             if table.sort_by:
                 rows = rows.sortWithinPartitions(*table.partition_by, *map(F.expr, table.sort_by))
             writer = rows.write.partitionBy(list(table.partition_by)).option("parquet.block.size", ROW_GROUP_BYTES)
@@ -218,6 +252,10 @@ class Batch:
             finished.result()
 
 
+def _stamped(rows: DataFrame, table: Table, number: int) -> DataFrame:
+    return rows.selectExpr("*", f"{number} AS batch").to(table.stamped_schema)
+
+
 def _numbers(names: Sequence[str], pattern: str) -> list[int]:
     """The numbers in the names that have the pattern, ascending. Stray files are ignored."""
     return sorted(int(found[1]) for name in names if (found := re.fullmatch(pattern, name)))

@@ -2,16 +2,16 @@
 
 A load adds its slices as new files, and a slice in a later batch replaces that slice, whole, in every
 earlier one. So a load costs as much as its own slices, however large the store is, and cannot damage
-what is already there. :meth:`CubeStore.compact` folds the loads into one batch, at the cost of their own slices,
-and :meth:`CubeStore.rechunk` rewrites the whole store as one table laid out for point reads.
+what is already there. :meth:`CubeStore.compact` moves the loads into blocks laid out for point reads, rewriting
+only the periods that they touch. :meth:`CubeStore.rechunk` rewrites everything, with the table the store was built on.
 """
 
 from __future__ import annotations
 
-import copy
 from collections.abc import Collection, Mapping
-from dataclasses import replace
+from dataclasses import astuple
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,19 @@ from pyspark.sql.types import StructType
 from isohyet import schemas
 from isohyet.operators import cubes, ledger
 from isohyet.operators.layout import BROADCAST_ROW_LIMIT, broadcast_if_few
-from isohyet.schemas import CUBE, SERIES, SLICE, VARIABLE, VARIABLE_DAY
+from isohyet.schemas import CELL, CUBE, SLICE, VARIABLE, VARIABLE_DAY
 from isohyet.sources.batches import BatchLog, Table, newest_only
+from isohyet.sources.blocks import (
+    BLOCK_FOLDER,
+    BLOCK_SIZES,
+    BLOCKS,
+    CURRENT_BLOCKS,
+    PERIOD_FOLDER,
+    folders_of,
+    list_blocks,
+    read_blocks,
+    touched_periods,
+)
 from isohyet.sources.tables import Tables
 
 _SLICE = "dataset_id STRING, scene STRING, var_name STRING, obs_date DATE"
@@ -36,7 +47,7 @@ GRIDS = Table(
 )
 LEDGER = Table("ledger", schemas.LEDGERS)
 
-# ``origin_id`` names the raster or download that a value came from, if it came from one.
+# The values loaded since the last compaction. ``origin_id`` names the raster or download that one came from, if any.
 # Each file runs place by place and year by year, so reads of points and boxes skip most of it.
 CELLS = Table(
     "cells",
@@ -45,11 +56,16 @@ CELLS = Table(
     derived=(("area", cubes.AREA),),
     sort_by=("area", "scene", "year(obs_date)", "lat", "lon", "obs_date"),
 )
-BLOCKED_CELLS = replace(CELLS, columns=f"{CELLS.columns}, time_block INT, lat_block INT, lon_block INT", sort_by=())
+_VALUE = [*SLICE, *CELL, "val", "origin_id"]
 
 # Every slice that a batch tried to write. Its ``outcome`` is written, failed with a ``message``,
 # or missing if the source said so.
-SLICES = Table("slices", f"{_SLICE}, outcome STRING, origin_id BIGINT, landed_at TIMESTAMP_NTZ, message STRING")
+SLICES = Table(
+    "slices",
+    f"{_SLICE}, outcome STRING, origin_id BIGINT, landed_at TIMESTAMP_NTZ, message STRING",
+    sort_by=("obs_date",),
+    day="obs_date",
+)
 
 # Deliveries that were set aside, with the ``reason``. ``scene`` is null if they suit no scene at all.
 QUARANTINE = Table("quarantine", f"{_SLICE}, origin_id BIGINT, reason STRING")
@@ -87,32 +103,43 @@ class CubeStore:
 
     def as_tables(self, tables: Tables) -> Tables:
         """The same tables with this store's current cubes and ledgers, for queries to run on."""
-        current = copy.copy(tables)
-        current.cube_stores = self.grids().to(StructType.fromDDL(schemas.CUBE_STORES))
-        current.cube_cells = self.cells().to(StructType.fromDDL(f"{schemas.CUBE_CELLS}, area INT"))
-        current.ledgers = self.ledgers()
-        return current
+        return _StoredTables(tables, self)
 
     def grids(self) -> DataFrame:
         """The axes and variables of each cube."""
-        return self.log.read(GRIDS, self._grids, replace_by=CUBE).drop("batch")
+        return self.log.read(GRIDS, self._grids, replace_by=CUBE, keep_base=True).drop("batch")
 
     def ledgers(self) -> DataFrame:
         """The settled days of each series."""
-        start, changes = self.log.layers(LEDGER, self._ledgers)
-        return start.drop("batch") if changes is None else ledger.merge(start.unionByName(changes))
+        parts = self.log.read(LEDGER, self._ledgers, keep_base=True)
+        return ledger.merge(parts) if self.log.has_changed(LEDGER) else parts.drop("batch")
 
-    def cell_versions(self) -> DataFrame:
-        """All values, also those replaced since the last compaction, each with the ``batch`` that wrote it."""
-        return self.log.read(CELLS, self._cells)
+    def blocks(self) -> DataFrame:
+        """The blocks that hold the compacted values, each with the box and the dates that it spans."""
+        return self.log.read(CURRENT_BLOCKS).drop("batch")
 
-    def cells(self, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-        """The current values, each with the ``batch`` that wrote it.
+    def cell_versions(self, blocks: DataFrame | None = None) -> DataFrame:
+        """The values, also those replaced since the last compaction, each with the ``batch`` that wrote or kept it.
+
+        Given some ``blocks``, the others are left out, and their files are neither listed nor opened.
+        """
+        versions = self.log.read(CELLS, self._base_cells(), keep_base=True)
+        if not (compaction := self.log.snapshot_number(CURRENT_BLOCKS)):
+            return versions
+        folders = folders_of(self.blocks(), PERIOD_FOLDER) if blocks is None else folders_of(blocks, BLOCK_FOLDER)
+        compacted = read_blocks(self.log, folders).selectExpr(*_VALUE, f"{compaction} AS batch")
+        return versions.unionByName(compacted, allowMissingColumns=True)
+
+    def cells(self, blocks: DataFrame | None = None, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+        """The current ones of the :meth:`cell_versions`.
 
         Replaced slices are dropped during the scan while the loaded slices are few enough to broadcast. Beyond
         that, only the rows of days that some load has touched are shuffled to be checked.
         """
-        versions, (_, attempts) = self.cell_versions(), self.log.layers(SLICES)
+        versions, attempts = self.cell_versions(blocks), self.log.recent(SLICES)
+        if self._base_cells() is not None and self.log.snapshot_number(SLICES):
+            # The table that the store was built on still has the slices that earlier loads replaced.
+            attempts = self.slices()
         if attempts is None:
             return versions
         loaded = attempts.where("outcome = 'written'")
@@ -170,34 +197,66 @@ class CubeStore:
             batch.append({SLICES: slices})
             batch.append({LEDGER: ledger.from_days(batch.appended(SLICES).withColumnRenamed("outcome", "status"))})
 
-    def compact(self) -> None:
-        """Fold the loads since the last rechunk into one batch, in which a year of each area lies together.
+    def compact(self) -> list[str]:
+        """Merge the loads since the last compaction into their blocks, and return the folders that this replaces.
 
-        The history under them is neither read nor rewritten, so this can run daily on a store of any size.
+        Only the periods that hold a loaded slice are read and rewritten, and of the rest just the bookkeeping, which
+        has a row per slice or block. The replaced folders are no longer read, and are left for their owner to remove.
         """
-        cells, attempts, grids, ledgers = (self.log.layers(table)[1] for table in (CELLS, SLICES, GRIDS, LEDGER))
-        folded = {}
-        if attempts is not None:
-            loaded = attempts.where("outcome = 'written'")
-            folded[SLICES] = newest_only(attempts, loaded, SLICE)
-            if cells is not None:
-                current = newest_only(cells, broadcast_if_few(loaded, attempts.count()), SLICE)
-                folded[CELLS] = current.repartition(*SERIES, "area", F.year("obs_date"))
-        if grids is not None:
-            folded[GRIDS] = newest_only(grids, grids, CUBE)
-        if ledgers is not None:
-            folded[LEDGER] = ledger.merge(ledgers)
-        if folded:
-            with self.log.batch() as batch:
-                batch.fold(folded)
+        if max(self.log.committed(), default=0) == self.log.snapshot_number(CURRENT_BLOCKS):
+            return []
+        sizes = {name: cubes.BlockSize(*sides) for name, *sides, _ in self.log.read(BLOCK_SIZES).collect()}
+        attempts, blocks = self.slices().where(F.col("batch") > self.log.snapshot_number(SLICES)), self.blocks()
+        loaded = attempts.where("outcome = 'written'")
+        touched = touched_periods(blocks, loaded, self.grids(), sizes)
+        replaced = folders_of(touched, PERIOD_FOLDER)
+        versions = read_blocks(self.log, replaced).unionByName(self.log.read(CELLS), allowMissingColumns=True)
+        current = newest_only(versions, broadcast_if_few(loaded, attempts.count()), SLICE)
+        self._write_blocks(current, sizes, blocks.join(touched, PERIOD_FOLDER, "left_anti"), {})
+        return [f"{self.log.root}/{BLOCKS.name}/{folder}" for folder in replaced]
 
     def rechunk(self, sizes: Mapping[str, cubes.BlockSize] | None = None) -> DataFrame:
-        """Rewrite the cells in blocks for long point series, and read them back with their block numbers."""
-        contents = {BLOCKED_CELLS: cubes.cluster_for_series(self.cells().drop("batch"), self.grids(), sizes)}
-        _, attempts = self.log.layers(SLICES)
-        if attempts is not None:
-            contents[SLICES] = newest_only(self.slices(), attempts.where("outcome = 'written'"), SLICE)
-            contents.update({GRIDS: self.grids(), LEDGER: self.ledgers()})
+        """Rewrite all cells in blocks, and read them back with their numbers. Later compactions keep the sizes."""
+        listed = [(name, *astuple(size)) for name, size in (sizes or {}).items()]
+        settings = {BLOCK_SIZES: self.spark.createDataFrame(listed, BLOCK_SIZES.schema).coalesce(1)}
+        return self._write_blocks(self.cells(), sizes or {}, self.blocks().limit(0), settings)
+
+    def _base_cells(self) -> DataFrame | None:
+        """The values that the store was built on, unless a rechunk has taken them in."""
+        return None if self.log.snapshot_number(BLOCK_SIZES) else self._cells
+
+    def _write_blocks(
+        self,
+        cells: DataFrame,
+        sizes: Mapping[str, cubes.BlockSize],
+        untouched: DataFrame,
+        settings: Mapping[Table, DataFrame],
+    ) -> DataFrame:
+        """Make ``cells`` and the ``untouched`` blocks take the place of all loads, and merge the loads' bookkeeping."""
+        attempts = self.slices()
+        merged = {
+            CELLS: self.log.read_folders(CELLS, []),
+            SLICES: newest_only(attempts, attempts.where("outcome = 'written'"), SLICE),
+            GRIDS: self.log.read(GRIDS, replace_by=CUBE),
+            LEDGER: ledger.merge(self.log.read(LEDGER)),
+        }
         with self.log.batch() as batch:
-            batch.replace(contents)
-        return self.log.read(BLOCKED_CELLS)
+            batch.append({BLOCKS: cubes.cluster_for_series(cells.select(*_VALUE), self.grids(), sizes)})
+            blocked = read_blocks(self.log, [f"batch={batch.number}"])
+            current = untouched.unionByName(list_blocks(blocked, batch.number))
+            batch.replace({**merged, **settings, CURRENT_BLOCKS: current})
+        return blocked
+
+
+class _StoredTables(Tables):
+    """Tables whose cubes and ledgers are those of a store. Its files are listed only if a query reads them all."""
+
+    def __init__(self, tables: Tables, store: CubeStore):
+        vars(self).update({name: value for name, value in vars(tables).items() if name != "cube_cells"})
+        self.store = store
+        self.cube_stores = store.grids().to(StructType.fromDDL(schemas.CUBE_STORES))
+        self.ledgers = store.ledgers()
+
+    @cached_property
+    def cube_cells(self) -> DataFrame:
+        return self.store.cells().to(StructType.fromDDL(schemas.CUBE_CELLS))

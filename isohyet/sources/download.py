@@ -1,11 +1,13 @@
 """Fetch the files of a manifest from inside Spark tasks."""
 
+import hashlib
 import time
 import urllib.request
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from http.client import HTTPException, IncompleteRead
-from typing import TypeVar
+from typing import Self, TypeVar
 from urllib.error import HTTPError, URLError
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,8 +15,10 @@ from pyspark.sql import functions as F
 
 from isohyet import schemas
 from isohyet.operators.layout import spread, task_count
+from isohyet.sources.batches import BatchLog
 from isohyet.sources.objects import ObjectFolder
-from isohyet.sources.tasks import Record, map_records
+from isohyet.sources.tasks import Record, describe_error, map_records
+from isohyet.sources.workspace import Folder, OwnFolder
 
 Result = TypeVar("Result")
 
@@ -82,6 +86,33 @@ class Retry:
         return not isinstance(error, FileNotFoundError)
 
 
+class RunDownloads(OwnFolder):
+    """A new folder for the files that one run fetches. As a context manager it is removed once the run has finished.
+
+    It stays if the run stops, or if ``keep`` is set. Until another batch of the log finishes, the next run then finds
+    it among the ``earlier`` ones and copies from it instead of asking again. Only its owner removes a folder.
+    """
+
+    def __init__(self, log: BatchLog, keep: bool = False):
+        parent, prefix = Folder(log.spark, f"{log.root}/downloads"), f"after-{max(log.committed(), default=0)}-"
+        super().__init__(log.spark, f"{parent.uri}/{prefix}")
+        self._spark, self._keep, self._parent, self._prefix = log.spark, keep, parent, prefix
+
+    def files(self) -> ObjectFolder:
+        return ObjectFolder(self._spark, self.uri)
+
+    def earlier(self) -> list[ObjectFolder]:
+        paths = (f"{self._parent.uri}/{name}" for name in self._parent.names() if name.startswith(self._prefix))
+        return [ObjectFolder(self._spark, path) for path in paths if path != self.uri]
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, failure: type | None, *details: object) -> None:
+        if not (failure or self._keep):
+            self.remove()
+
+
 def in_lanes(work: DataFrame, key: str, service: Column, workers: int | None) -> DataFrame:
     """Share each ``service``'s rows out by ``key`` over ``workers`` tasks of its own, or the whole cluster if None.
 
@@ -115,20 +146,29 @@ def download(
     def request(file: Record, attempt: int) -> Iterable[bytes]:
         return transport(file["url"], file.get("request_json"))
 
-    return fetch_files(manifest, folder, request, retry, workers)
+    return fetch_files(manifest, folder, request, lambda file: retry, workers)
 
 
 def fetch_files(
     manifest: DataFrame,
     folder: ObjectFolder,
     request: Callable[[Record, int], Iterable[bytes]],
-    retry: Retry,
+    retry_of: Callable[[Record], Retry],
     workers: int | None,
+    earlier: Sequence[ObjectFolder] = (),
 ) -> DataFrame:
-    """:func:`download` through a function that makes a row's numbered ``request``."""
+    """:func:`download` by a function that makes a row's numbered ``request``, or by a copy from ``earlier``."""
+
+    def held(key: str) -> int | None:
+        for other in earlier if folder.size(key) is None else ():
+            # The folder may be that of a run which is just finishing.
+            with suppress(OSError):
+                if other.size(key) is not None:
+                    return folder.put(key, other.pieces(key, PIECE_BYTES))
+        return folder.size(key)
 
     def fetch(file: Record) -> Iterator[Record]:
-        result = {**file, "outcome": "ok", "n_attempts": 0, "n_bytes": folder.size(file["object_key"])}
+        result = {**file, "outcome": "ok", "n_attempts": 0, "n_bytes": held(file["object_key"])}
 
         def attempt() -> int:
             result["n_attempts"] += 1
@@ -136,17 +176,31 @@ def fetch_files(
 
         try:
             if result["n_bytes"] is None:
-                result["n_bytes"] = retry.run(attempt)
+                result["n_bytes"] = retry_of(file).run(attempt)
         except FileNotFoundError:
             result["outcome"] = "missing"
         except (OSError, HTTPException, ValueError) as error:
-            result.update(outcome="error", error_text=f"{type(error).__name__}: {error}")
+            result.update(outcome="error", error_text=describe_error(error))
         yield result
 
     host = F.expr("coalesce(try_parse_url(url, 'HOST'), '')")
     return map_records(in_lanes(manifest, "object_key", host, workers), fetch, DOWNLOADS)
 
 
+def with_checksums(outcomes: DataFrame, folder: ObjectFolder) -> DataFrame:
+    """Read back each file that arrived, for its ``n_bytes`` and its ``sha256``."""
+
+    def measure(file: Record) -> Iterator[Record]:
+        if file["outcome"] == "ok":
+            digest = hashlib.sha256()
+            for piece in folder.pieces(file["object_key"], PIECE_BYTES):
+                digest.update(piece)
+            file |= {"n_bytes": folder.size(file["object_key"]), "sha256": digest.hexdigest()}
+        yield file
+
+    return map_records(spread(outcomes, "object_key"), measure, f"{DOWNLOADS}, sha256 STRING")
+
+
 def as_fetch_log(outcomes: DataFrame, manifest: DataFrame, folder: ObjectFolder) -> DataFrame:
     """The downloads that were made for one series' ``asked_days``, as rows of the fetch log with their payloads.
 

@@ -6,9 +6,11 @@ optional bitmap. Anything else is reported for that file, never guessed at.
 
 import math
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from datetime import datetime
-from typing import BinaryIO
+from fractions import Fraction
+from functools import partial
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,7 +20,7 @@ from isohyet.operators.layout import spread
 from isohyet.operators.rasters import cells_on_axes
 from isohyet.schemas import FORECAST_FIELD
 from isohyet.sources.objects import ObjectFolder
-from isohyet.sources.tasks import Record, map_records
+from isohyet.sources.tasks import Record, describe_error, map_records
 
 # The numbers that mark a field in a message, as the ``grib_codes`` table names them.
 CODE = ["discipline", "category", "param_number", "level_type", "level_value"]
@@ -31,6 +33,9 @@ BITMAP_GIVEN, BITMAP_AS_BEFORE, NO_BITMAP = 0, 254, 255
 NORTHWARD = 0x40
 HOURS_PER_UNIT = {1: 1, 2: 24, 10: 3, 11: 6, 12: 12}
 
+# Coordinates are stated to so many decimals. Wrapping a longitude adds an error beyond them.
+DECIMALS = 6
+
 DECODED = """
     object_key STRING, dataset_id STRING, source_file STRING, file_field STRING, cycle_time TIMESTAMP_NTZ,
     step_hours INT, scene STRING, lats ARRAY<DOUBLE>, lons ARRAY<DOUBLE>, sentinel FLOAT, pixels ARRAY<FLOAT>,
@@ -38,13 +43,44 @@ DECODED = """
 """
 
 
+class Message(NamedTuple):
+    """One field of a file. ``unpack`` gives its values, by ``lats`` and ``lons``, with NaN for no data."""
+
+    code: tuple
+    cycle_time: datetime
+    step_hours: int
+    lats: np.ndarray
+    lons: np.ndarray
+    unpack: Callable[[], np.ndarray]
+
+
+# Reads an open file's messages, or at least those with the given codes. Any error sets the whole file aside.
+Decoder = Callable[[BinaryIO, Collection[tuple]], Iterable[Message]]
+
+
+def read_messages(stream: BinaryIO, codes: Collection[tuple]) -> Iterator[Message]:
+    """The built-in decoder."""
+    grid = None
+    for discipline, sections in _fields(stream):
+        category, number, unit, steps, level, scale, height = struct.unpack_from(">BB6xBIBBI", sections[PRODUCT], 9)
+        code = discipline, category, number, level, _signed(height, 32) / Fraction(10) ** _signed(scale, 8)
+        if code in codes:
+            if grid != sections[GRID]:
+                lats, lons = _axes(grid := sections[GRID])
+            cycle = datetime(*struct.unpack_from(">H5B", sections[IDENTIFICATION], 12))
+            unpack = partial(_values, dict(sections), len(lats) * len(lons))
+            yield Message(code, cycle, steps * HOURS_PER_UNIT[unit], lats, lons, unpack)
+
+
 def wanted_codes(codes: DataFrame, variables: DataFrame) -> DataFrame:
     """Per dataset and source file, the ``codes`` of the fields that these variables read, ready to be joined."""
     wanted = codes.join(variables, FORECAST_FIELD, "left_semi").groupBy("dataset_id", "source_file")
     return F.broadcast(wanted.agg(F.collect_set(F.struct("file_field", *CODE)).alias("codes")))
 
 
-def decode_files(files: DataFrame, folder: ObjectFolder, last_step: float = math.inf) -> DataFrame:
+def decode_files(
+    files: DataFrame, folder: ObjectFolder, last_step: float = math.inf, decoder: Decoder = read_messages
+) -> DataFrame:
     """Read each file once, a message at a time, and crop its wanted fields to each of its ``crops``.
 
     ``files`` has ``object_key``, ``dataset_id``, ``source_file``, ``codes``, and ``crops``, a list of ``scene`` and
@@ -59,9 +95,10 @@ def decode_files(files: DataFrame, folder: ObjectFolder, last_step: float = math
             fields.setdefault(tuple(code[name] for name in CODE), []).append(code["file_field"])
         try:
             with folder.open(file["object_key"]) as stream:
-                yield from ({**about, **row} for row in _cropped_fields(stream, fields, file["crops"], last_step))
-        except (OSError, ValueError, LookupError, OverflowError, struct.error) as error:
-            yield {**about, "error": f"{type(error).__name__}: {error}"}
+                rows = _cropped_fields(stream, fields, file["crops"], last_step, decoder)
+                yield from ({**about, **row} for row in rows)
+        except Exception as error:
+            yield {**about, "error": describe_error(error)}
 
     return map_records(spread(files, "object_key"), read, DECODED)
 
@@ -78,25 +115,23 @@ def forecast_rows(decoded: DataFrame) -> DataFrame:
 
 
 def _cropped_fields(
-    stream: BinaryIO, fields: Mapping[tuple, list[str]], crops: list[Record], last_step: float = math.inf
+    stream: BinaryIO,
+    fields: Mapping[tuple, list[str]],
+    crops: list[Record],
+    last_step: float = math.inf,
+    decoder: Decoder = read_messages,
 ) -> Iterator[Record]:
-    grid, seen = None, set()
-    for discipline, sections in _fields(stream):
-        category, number, unit, steps, level, scale, height = struct.unpack_from(">BB6xBIBBI", sections[PRODUCT], 9)
-        code = discipline, category, number, level, _signed(height, 32) / 10 ** _signed(scale, 8)
-        if code not in fields:
-            continue
-        cycle, step = datetime(*struct.unpack_from(">H5B", sections[IDENTIFICATION], 12)), steps * HOURS_PER_UNIT[unit]
-        if (code, cycle, step) in seen:
+    axes, seen = (None, None), set()
+    for code, cycle, step, lats, lons, unpack in decoder(stream, fields.keys()):
+        if code not in fields or (code, cycle, step) in seen:
             continue
         seen.add((code, cycle, step))
-        if grid != sections[GRID]:
-            lats, lons = _axes(grid := sections[GRID])
-            windows = [_window(lats, lons, crop) for crop in crops]
+        if not all(map(np.array_equal, axes, axes := (lats, lons))):
+            windows = [_window(lats, np.where(lons >= 180, lons - 360, lons), crop) for crop in crops]
         messages = [{"file_field": name, "cycle_time": cycle, "step_hours": step} for name in fields[code]]
         yield from messages
         if step <= last_step:
-            values = _values(sections, len(lats) * len(lons))
+            values = np.asarray(unpack(), np.float32).reshape(len(lats) * len(lons))
             cropped = ({**window, "pixels": values[points]} for points, window in windows if points.size)
             yield from ({**message, **window} for window in cropped for message in messages)
 
@@ -131,7 +166,7 @@ def _signed[T: (int, np.ndarray)](value: T, bits: int) -> T:
 
 
 def _axes(grid: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The latitude of each row and the longitude of each column, wrapped to [-180, 180)."""
+    """The latitude of each row and the longitude of each column."""
     template, n_lons, n_lats = struct.unpack_from(">H16xII", grid, 12)
     if template == LISTED_GRID:
         listed = _signed(np.frombuffer(grid, ">u4", n_lons + n_lats, 48).astype(np.int64), 32)
@@ -148,8 +183,7 @@ def _axes(grid: bytes) -> tuple[np.ndarray, np.ndarray]:
         raise ValueError(f"grid template {template} is not supported")
     if scanning & ~NORTHWARD:
         raise ValueError(f"scanning mode {scanning} is not supported")
-    lons = lons % 360e6 / 1e6
-    return lats / 1e6, np.where(lons >= 180, lons - 360, lons)
+    return lats.round() / 1e6, lons.round() % 360e6 / 1e6
 
 
 def _window(lats: np.ndarray, lons: np.ndarray, crop: Record) -> tuple[np.ndarray, Record]:
@@ -157,7 +191,8 @@ def _window(lats: np.ndarray, lons: np.ndarray, crop: Record) -> tuple[np.ndarra
 
     def between(axis: np.ndarray, low: str, high: str) -> np.ndarray:
         order = np.argsort(axis)
-        return order[(axis[order] >= crop["box"][low]) & (axis[order] <= crop["box"][high])]
+        stated = axis[order].round(DECIMALS)
+        return order[(stated >= crop["box"][low]) & (stated <= crop["box"][high])]
 
     rows, columns = between(lats, "south", "north")[::-1], between(lons, "west", "east")
     points = (rows[:, None] * len(lons) + columns).ravel()

@@ -49,6 +49,12 @@ class ObjectFolder:
         with self.open(key) as file:
             return file.read()
 
+    def pieces(self, key: str, size: int) -> Iterator[bytes]:
+        """The file's bytes, so many at a time."""
+        with self.open(key) as file:
+            while piece := file.read(size):
+                yield piece
+
     def put(self, key: str, content: bytes | Iterable[bytes]) -> int:
         """Write a file whole or not at all, and return its size. A retried task writes the same file again."""
         path = self._path(key)

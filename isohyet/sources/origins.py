@@ -1,9 +1,9 @@
 """Where source files come from: which files there are, and how they are fetched."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from typing import Self
+from typing import NamedTuple, Self
 from urllib.error import HTTPError
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from isohyet.functions.days import day_range
 from isohyet.functions.geo import GLOBE, Box
 from isohyet.functions.keys import MONTHLY_FILE_URLS, source_url
 from isohyet.schemas import VARIABLE
-from isohyet.sources.download import WEB_WORKERS, Retry, Transport, download, fetch_files, open_url
+from isohyet.sources.download import WEB_WORKERS, Retry, Transport, fetch_files, open_url
 from isohyet.sources.objects import ObjectFolder
 from isohyet.sources.tables import Tables
 from isohyet.sources.tasks import Record
@@ -22,6 +22,20 @@ from isohyet.sources.tasks import Record
 _FILE = [*VARIABLE, "file_id", "url", "first_day", "final_day"]
 
 
+class Retries(NamedTuple):
+    """Daily files are small, so even a refusal is worth asking again. Others are large and often break off."""
+
+    daily: Retry = Retry(attempts=4, after_refusals=True)
+    other: Retry = Retry(attempts=7)
+
+    def waiting(self, seconds: float) -> Self:
+        """The same numbers of tries, with this wait before the second."""
+        return self._make(replace(retry, first_wait=seconds) for retry in self)
+
+    def of(self, file: Record) -> Retry:
+        return self.daily if file["is_daily"] else self.other
+
+
 @dataclass(frozen=True)
 class Origin:
     """Files on the web, fetched ``workers`` at a time from each host.
@@ -33,6 +47,7 @@ class Origin:
     listing: DataFrame | None = None
     workers: int | None = WEB_WORKERS
     transport: Transport = open_url
+    retries: Retries = Retries()
 
     def files(self, variables: DataFrame, first_day: date, final_day: date) -> DataFrame:
         """For each of the selected ``variables``, the files with any of these days, and their ``extent``."""
@@ -50,29 +65,35 @@ class Origin:
         listed = in_range.join(contents, ["dataset_id", "content_name"])
         return listed.selectExpr(*_FILE, "struct(west, south, east, north) AS extent")
 
-    def fetch(self, manifest: DataFrame, folder: ObjectFolder, retry: Retry) -> DataFrame:
+    def fetch(self, manifest: DataFrame, folder: ObjectFolder, earlier: Sequence[ObjectFolder] = ()) -> DataFrame:
         """Download a manifest of these files as the result, their outcomes, is computed."""
-        return download(manifest, folder, self.transport, retry, self.workers)
+        transport = self.transport
+
+        def request(file: Record, attempt: int) -> Iterable[bytes]:
+            return transport(file["url"], None)
+
+        return fetch_files(manifest, folder, request, self.retries.of, self.workers, earlier)
 
 
 @dataclass(frozen=True, kw_only=True)
 class RecordedOrigin(Origin):
     """A listing that holds its files' bytes, and the ``answers`` to requests for them, for runs without a network.
 
-    A request that has no recorded answer gets the whole file. Nothing waits between tries.
+    A request that has no recorded answer gets the whole file. By default nothing waits or limits the requests.
     """
 
     answers: DataFrame
 
     @classmethod
-    def of(cls, tables: Tables) -> Self:
-        return cls(tables.origin_files, answers=tables.origin_answers)
+    def of(cls, tables: Tables, workers: int | None = None) -> Self:
+        return cls(tables.origin_files, workers, retries=Retries().waiting(0), answers=tables.origin_answers)
 
-    def fetch(self, manifest: DataFrame, folder: ObjectFolder, retry: Retry) -> DataFrame:
-        given = self.answers.where(F.col("attempt") <= retry.attempts).groupBy("file_id")
+    def fetch(self, manifest: DataFrame, folder: ObjectFolder, earlier: Sequence[ObjectFolder] = ()) -> DataFrame:
+        given = self.answers.where(F.col("attempt") <= max(retry.attempts for retry in self.retries)).groupBy("file_id")
         answers = given.agg(F.expr("collect_set(struct(attempt, http_status, cut_after)) AS answers"))
         files = manifest.join(self.listing.select("file_id", "payload"), "file_id", "left").dropDuplicates(["file_id"])
-        return fetch_files(files.join(answers, "file_id", "left"), folder, _replay, replace(retry, first_wait=0), None)
+        scripted = files.join(answers, "file_id", "left")
+        return fetch_files(scripted, folder, _replay, self.retries.of, self.workers, earlier)
 
 
 def _replay(file: Record, attempt: int) -> Iterator[bytes]:

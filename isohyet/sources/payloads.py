@@ -19,7 +19,7 @@ from isohyet.schemas import SERIES, SLICE
 from isohyet.sources import geotiff, netcdf
 from isohyet.sources.objects import ObjectFolder
 from isohyet.sources.staging import stage
-from isohyet.sources.tasks import Record, map_records
+from isohyet.sources.tasks import Record, describe_error, map_records
 
 QUEUE_PX_DEG = 0.25
 
@@ -42,7 +42,7 @@ class DailyMaps(NamedTuple):
     sentinel: float | None = None
 
 
-# Reads a file's bytes, given the days asked for and the configured sentinel. Raises ValueError unless they are whole.
+# Reads a file's bytes, given the days asked for and the configured sentinel. Any error sets the file aside.
 Decoder = Callable[[bytes, list[date], float | None], DailyMaps]
 
 
@@ -94,11 +94,41 @@ def clip(file: DailyMaps, box: Record) -> Iterator[Record]:
         if values is None:
             yield {"obs_date": day, "status": "missing"}
         elif rows.size and columns.size:
-            yield {"obs_date": day, "status": "written", "pixels": values[rows[:, None], columns].ravel(), **window}
+            pixels = values[rows[:, None], columns].astype(np.float32, copy=False).ravel()
+            yield {"obs_date": day, "status": "written", "pixels": pixels, **window}
         else:
             yield {"obs_date": day, "status": "outside", "reason": "the file does not overlap its scene"}
 
 
+def as_image(file: DailyMaps, day: date) -> geotiff.Image:
+    """One day of a file on an even grid, row by row from its north-west corner."""
+    if file.maps.get(day) is None:
+        raise ValueError(f"the file does not hold {day}")
+    rows, columns = np.argsort(-file.lats), np.argsort(file.lons)
+    # Rounding undoes the error of having gone from the corner to the first centre.
+    west, north = round(float(file.lons.min()) - file.dx / 2, 12), round(float(file.lats.max()) + file.dy / 2, 12)
+    values = file.maps[day][rows[:, None], columns].astype(np.float32, copy=False)
+    return geotiff.Image(values, west, north, file.dx, file.dy, file.sentinel)
+
+
+def cut_tile(image: geotiff.Image, south: int, west: int, size: int) -> Record:
+    """A full-size tile at the nearest whole pixel, padded with the sentinel or else 0; blank if it misses the image."""
+    height, width = image.values.shape
+    top, left = round((image.north - south - size) / image.dy), round((west - image.west) / image.dx)
+    n_rows, n_cols, sentinel = round(size / image.dy), round(size / image.dx), image.nodata
+    reaches = ((image.north - south, height, image.dy), (west + size - image.west, width, image.dx))
+    overlaps = all(EDGE_TOLERANCE * px < far < size + (n - EDGE_TOLERANCE) * px for far, n, px in reaches)
+    if overlaps and n_rows and n_cols:
+        values = np.full((n_rows, n_cols), 0 if sentinel is None else sentinel, np.float32)
+        part = image.values[max(top, 0) : max(top + n_rows, 0), max(left, 0) : max(left + n_cols, 0)]
+        values[max(-top, 0) :, max(-left, 0) :][: part.shape[0], : part.shape[1]] = part
+    else:
+        values, sentinel = np.full((1, 1), np.nan, np.float32), None
+    corner = {"west": image.west + left * image.dx, "north": image.north - top * image.dy}
+    shape = {"px_deg": image.dx, "px_height": image.dy, "n_rows": values.shape[0], "n_cols": values.shape[1]}
+    return {**corner, **shape, "sentinel": sentinel, "pixels": values.ravel()}
+
+
 def decode_downloads(fetches: DataFrame, datasets: DataFrame, staging: ObjectFolder, decoder: Decoder) -> DataFrame:
     """Stage the answered fetches, and read each staged file into daily slices clipped to its fetch's ``box``."""
     answered = fetches.where(f"{ANSWERED} AND payload IS NOT NULL")
@@ -107,9 +137,9 @@ def decode_downloads(fetches: DataFrame, datasets: DataFrame, staging: ObjectFol
         try:
             if file["outcome"] != "ok":
                 raise ValueError(file["reason"])
-            return clip(decoder(staging.get(file["object_key"]), file["asked_days"], file["nodata"]), file["box"])
-        except ValueError as error:
-            return [{"obs_date": file["asked_days"][0], "status": "unreadable", "reason": str(error)}]
+            return [*clip(decoder(staging.get(file["object_key"]), file["asked_days"], file["nodata"]), file["box"])]
+        except Exception as error:
+            return [{"obs_date": file["asked_days"][0], "status": "unreadable", "reason": describe_error(error)}]
 
     def read(file: Record) -> Iterator[Record]:
         origin = {**file, "origin_id": file["fetch_id"], "landed_at": file["finished_at"]}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from isohyet import schemas
+from isohyet.operators.pruning import BlockStore, Cells
 from isohyet.sources.workspace import Folder
 
 
@@ -43,6 +44,9 @@ class Tables:
     origin_answers = _ParquetTable(schemas.ORIGIN_ANSWERS)
     grib_codes = _ParquetTable(schemas.GRIB_CODES)
 
+    # The store that ``cube_cells`` comes from, if it is no plain table.
+    store: BlockStore | None = None
+
     def __init__(self, spark: SparkSession, folder: str, **given: DataFrame):
         self.spark = spark
         self.folder = str(folder)
@@ -51,6 +55,11 @@ class Tables:
                 raise TypeError(f"unknown table {name!r}")
             setattr(self, name, frame)
 
+    @property
+    def cells_to_prune(self) -> Cells:
+        """The stored values, in the form from which a read of a few points or boxes opens the fewest files."""
+        return self.store or self.cube_cells
+
     @classmethod
     def of(cls, spark: SparkSession, data: Data) -> Tables:
         return data if isinstance(data, Tables) else cls(spark, data)
@@ -58,7 +67,7 @@ class Tables:
     @classmethod
     def schemas(cls) -> dict[str, str]:
         """Each table's schema by name."""
-        return {name: table.schema for name, table in vars(cls).items() if isinstance(table, _ParquetTable)}
+        return {name: table.schema for name, table in vars(Tables).items() if isinstance(table, _ParquetTable)}
 
     def create_missing(self) -> list[str]:
         """Write the tables that the folder lacks, as given or else empty, and return their names."""

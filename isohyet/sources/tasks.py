@@ -38,6 +38,10 @@ def map_records(frame: DataFrame, work: Callable[[Record], Iterable[Record]], sc
     return frame.mapInArrow(run, schema)
 
 
+def describe_error(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
 def _records(batch: pa.RecordBatch) -> Iterator[Record]:
     names = batch.schema.names
     return (dict(zip(names, values)) for values in zip(*map(_values, batch.columns)))

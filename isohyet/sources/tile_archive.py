@@ -18,7 +18,7 @@ from isohyet.operators import archive, tiling
 from isohyet.operators.layout import keep_highest, spread
 from isohyet.operators.settings import configured_variables, dataset_settings
 from isohyet.schemas import GEOMETRY, TILE, VARIABLE, VARIABLE_DAY
-from isohyet.sources import geotiff
+from isohyet.sources import download, geotiff
 from isohyet.sources.batches import Batch, BatchLog, Table
 from isohyet.sources.objects import ObjectFolder, list_objects, write_documents
 from isohyet.sources.tasks import Record, map_records
@@ -34,10 +34,17 @@ OUTCOMES = Table(
     dataset_id STRING, var_name STRING, obs_date DATE, tile_id STRING, outcome STRING,
     raster_id BIGINT, landed_at TIMESTAMP_NTZ, object_key STRING, size_bytes BIGINT, message STRING
     """,
+    day="obs_date",
 )
 
 QUARANTINE = Table("quarantine", "dataset_id STRING, var_name STRING, obs_date DATE, raster_id BIGINT, reason STRING")
 
+# The files that each run asked its origin for, and how that ended.
+DOWNLOADS = Table("downloads", download.DOWNLOADS)
+
+# The days that a whole monthly file was found to lack. It is not fetched again for them.
+ABSENT_DAYS = Table("absent_days", "dataset_id STRING, var_name STRING, obs_date DATE, file_id BIGINT")
+
 # One summary per run and variable. It counts tiles, but whole days where a source lacks or fails a day as a whole.
 RUNS = Table(
     "runs",
@@ -83,14 +90,18 @@ class TileArchive:
         """Write a file for each cut tile that is not empty, as the result, their outcomes, is computed.
 
         With ``replace``, an earlier file of a tile that is now empty is overwritten with the empty raster, so
-        its old values cannot be read by key either. Files are never deleted.
+        its old values cannot be read by key either. Files are never deleted. A tile without pixels is an error, for
+        which it may give a ``message``. One whose pixels are not square gives their ``px_height``.
         """
         outcome = F.when(F.isnull("pixels"), "error").when(tiling.is_empty(), "empty").otherwise("uploaded")
         settings = configured_variables(datasets).select(*VARIABLE, "product", "edition", "units")
         judged = tiles.join(settings, VARIABLE).withColumns({"outcome": outcome, "object_key": tile_key()})
-        work = judged.selectExpr(
+        defaults = {"px_height": "px_deg", "message": "concat('raster ', raster_id, ' is broken')"}
+        absent = (f"{value} AS {name}" for name, value in defaults.items() if name not in tiles.columns)
+        work = judged.selectExpr("*", *absent).selectExpr(
             *TILE,
             *GEOMETRY,
+            "px_height",
             "outcome",
             "object_key",
             "raster_id",
@@ -99,7 +110,7 @@ class TileArchive:
             "units",
             "sentinel",
             f"IF(outcome = 'uploaded' OR {replace}, pixels, NULL) AS pixels",
-            "IF(outcome = 'error', concat('raster ', raster_id, ' is broken'), NULL) AS message",
+            "IF(outcome = 'error', message, NULL) AS message",
         )
         files = self.files
 
@@ -196,7 +207,7 @@ def _encode(tile: Record) -> bytes:
         "units": tile["units"] or "",
     }
     return geotiff.encode(
-        geotiff.Image(values, tile["west"], tile["north"], tile["px_deg"], tile["px_deg"], tile["sentinel"]), tags
+        geotiff.Image(values, tile["west"], tile["north"], tile["px_deg"], tile["px_height"], tile["sentinel"]), tags
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from isohyet.operators import fetches
 from isohyet.sources.batches import BatchLog, Table
 from isohyet.sources.cube_store import CubeStore
-from isohyet.streaming.landing import StreamJob
+from isohyet.streaming.landing import ROCKSDB_STATE, StreamJob
 
 HEALTH = Table(
     "source_health",
@@ -35,18 +35,12 @@ class LedgerUpdates(StreamJob):
 class SourceHealth(StreamJob):
     """Counts each dataset's answers, absences and failures per hour.
 
-    A repeat may arrive any time later, so every fetch id is remembered: in RocksDB, off the heap, and saved as a
-    log of changes, so that a micro-batch pays only for its own ids.
+    A repeat may arrive any time later, so every fetch id is remembered in the state store.
     """
 
     log: BatchLog
     output_mode = "update"
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
+    settings = ROCKSDB_STATE
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return fetches.hourly_health(stream)

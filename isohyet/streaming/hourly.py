@@ -1,57 +1,125 @@
 """Daily values from a stream of hourly rows."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from isohyet.operators import daily, slots
+from isohyet.operators import daily
+from isohyet.operators.cubes import AREA
 from isohyet.operators.layout import days_in
 from isohyet.operators.settings import configured_variables
 from isohyet.schemas import CELL, MIRROR_FIELD, VARIABLE, VARIABLE_DAY
 from isohyet.sources.batches import BatchLog, Table
 from isohyet.sources.workspace import Scratch
-from isohyet.streaming.landing import StreamJob
+from isohyet.streaming.landing import ROCKSDB_STATE, StreamJob
 
-_CELL_DAY = "dataset_id STRING, var_name STRING, obs_date DATE, lat DOUBLE, lon DOUBLE"
-_SLOTS = ", ".join(f"{name} FLOAT" for name in daily.WHOLE_DAY.columns)
+DAILY_VALUES = Table(
+    "daily_values",
+    "dataset_id STRING, var_name STRING, obs_date DATE, lat DOUBLE, lon DOUBLE, val FLOAT",
+    day="obs_date",
+)
+_CELL_DAY = [*VARIABLE_DAY, *CELL]
+_SLOTS = daily.WHOLE_DAY.columns
 
-DAILY_VALUES = Table("daily_values", f"{_CELL_DAY}, val FLOAT")
-OPEN_DAYS = Table("open_days", f"{_CELL_DAY}, hourly_statistic STRING, seen INT, with_data INT, {_SLOTS}")
-_KEYS = [*VARIABLE_DAY, *CELL]
+# A key of the state is a variable's month in one square. The month starts so many days after 1970, and a day is
+# finished when it has the slots in ``needed``.
+_KEY = [*VARIABLE, "hourly_statistic", "month", "n_days", "needed", "area"]
+# Per cell, a bit for each day ``released``. Per open day, its number (cell × days + day), slots ``seen`` and values.
+_STATE = "lats ARRAY<DOUBLE>, lons ARRAY<DOUBLE>, released ARRAY<INT>, open ARRAY<INT>, seen ARRAY<INT>, hours BINARY"
+_FINISHED = f"""
+    dataset_id STRING, var_name STRING, hourly_statistic STRING, day INT, lat DOUBLE, lon DOUBLE, with_data INT,
+    {", ".join(f"{name} FLOAT" for name in _SLOTS)}
+"""
 
 
 @dataclass(frozen=True)
 class DailyValues(StreamJob):
     """Releases a cell's day once, as soon as all its 24 hours have arrived, however late the last one is.
 
-    Without a watermark, a streaming aggregation would keep every finished day in its state for ever. Here
-    each micro-batch appends the hours it brought for days that are still unfinished, together with the days it
-    released, and reads back only the dates that it touches. Days that wait for a lost hour cost nothing.
+    Unfinished days wait in Spark's state store. A released day's hours leave it at once, and one bit stays, so that
+    a repeated hour does not open the day again. A month leaves it altogether when all its days are released.
     """
 
     log: BatchLog
     datasets: DataFrame
+    settings = ROCKSDB_STATE
 
-    def apply(self, landed: DataFrame) -> None:
-        keys = [*_KEYS, "hourly_statistic"]
+    def prepare(self, stream: DataFrame) -> DataFrame:
         variables = configured_variables(self.datasets).where("hourly_statistic IN ('max', 'mean', 'sum')")
-        rules = variables.selectExpr(*VARIABLE, "hourly_field AS field_name", "hourly_statistic")
-        hours = daily.hour_slots(daily.mirror_rows(landed, "hourly"))
-        samples = hours.join(rules, MIRROR_FIELD).where(f"getbit({daily.STATISTIC_BITS}, slot) = 1")
-        with Scratch(self.log.spark) as scratch, self.log.batch() as batch:
-            dates = days_in(samples)
-            released, waiting = (self.log.read(table, days=dates).drop("batch") for table in (DAILY_VALUES, OPEN_DAYS))
-            arrived = scratch.keep(slots.fill_slots(samples, keys, daily.WHOLE_DAY).join(released, _KEYS, "left_anti"))
-            parts = arrived.unionByName(waiting.join(arrived, _KEYS, "left_semi"))
-            finished = slots.combine_slots(parts, keys, daily.WHOLE_DAY).where(f"seen = {daily.STATISTIC_BITS}")
-            batch.append({DAILY_VALUES: finished.selectExpr(*_KEYS, f"{daily.STATISTIC_VALUE} AS val")})
-            batch.append({OPEN_DAYS: arrived.join(batch.appended(DAILY_VALUES), _KEYS, "left_anti")})
+        needed = f"{daily.STATISTIC_BITS} AS needed"
+        rules = variables.selectExpr(*VARIABLE, "hourly_field AS field_name", "hourly_statistic", needed)
+        hours = daily.hour_slots(daily.mirror_rows(stream, "hourly")).join(rules, MIRROR_FIELD)
+        samples = hours.where("getbit(needed, slot) = 1").selectExpr(
+            "* EXCEPT (field_name, obs_date)",
+            "unix_date(trunc(obs_date, 'MM')) AS month",
+            "dayofmonth(last_day(obs_date)) AS n_days",
+            "dayofmonth(obs_date) - 1 AS day",
+            f"{AREA} AS area",
+        )
+        finished = samples.groupBy(*_KEY).applyInPandasWithState(
+            _take_hours, _FINISHED, _STATE, self.output_mode, GroupStateTimeout.NoTimeout
+        )
+        value = f"{daily.STATISTIC_VALUE} AS val"
+        return finished.selectExpr(*VARIABLE, "date_from_unix_date(day) AS obs_date", *CELL, value)
+
+    def apply(self, landed: DataFrame) -> None:
+        """Append the finished days, except those already written by a replayed micro-batch or an evicted month."""
+        with Scratch(self.log.spark) as scratch:
+            finished = scratch.keep(landed)
+            if days := days_in(finished):
+                earlier = self.log.read(DAILY_VALUES, days=days)
+                with self.log.batch(days) as batch:
+                    batch.append({DAILY_VALUES: finished.join(earlier, _CELL_DAY, "left_anti")})
 
     def values(self) -> DataFrame:
         """The days released so far."""
         return self.log.read(DAILY_VALUES).drop("batch")
 
-    def open_days(self) -> DataFrame:
-        """The days still waiting for hours, with those they have."""
-        parts = self.log.read(OPEN_DAYS).join(self.values(), _KEYS, "left_anti")
-        return slots.combine_slots(parts, [*_KEYS, "hourly_statistic"], daily.WHOLE_DAY)
+    def open_days(self, checkpoint: str) -> DataFrame:
+        """The days that wait in the state saved at ``checkpoint``, with the number of hours that they have."""
+        months = self.log.spark.read.format("statestore").load(str(checkpoint)).select("key.*", "value.groupState.*")
+        return months.selectExpr("*", "inline(arrays_zip(open, seen)) AS (number, slots)").selectExpr(
+            *VARIABLE,
+            "date_from_unix_date(month + number % n_days) AS obs_date",
+            "lats[int(number DIV n_days)] AS lat",
+            "lons[int(number DIV n_days)] AS lon",
+            "bit_count(slots) AS n_hours",
+        )
+
+
+def _take_hours(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Put a key's new hours in their slots, and hand on the days that they finish. A key is of bounded size."""
+    about = dict(zip(_KEY, key))
+    n_days, needed = int(about["n_days"]), int(about["needed"])
+    lats, lons, released, numbers, open_seen, open_hours = state.get if state.exists else ([], [], [], [], [], b"")
+    cells, day_bits = np.array(lats) + 1j * np.array(lons), 1 << np.arange(n_days)
+    was_released = np.flatnonzero(np.array(released, int)[:, None] & day_bits)
+    seen, hours = np.zeros(len(cells) * n_days, int), np.full((len(cells) * n_days, len(_SLOTS)), np.nan, np.float32)
+    seen[was_released], seen[numbers] = needed, open_seen
+    hours[numbers] = np.frombuffer(open_hours, np.float32).reshape(-1, len(_SLOTS))
+
+    for rows in chunks:
+        places, grown = pd.factorize(np.append(cells, rows["lat"].to_numpy() + 1j * rows["lon"].to_numpy()))
+        number, slot = places[len(cells) :] * n_days + rows["day"].to_numpy(), rows["slot"].to_numpy()
+        cells, n_more = grown, len(grown) * n_days - len(seen)
+        seen, hours = np.pad(seen, (0, n_more)), np.pad(hours, ((0, n_more), (0, 0)), constant_values=np.nan)
+        np.bitwise_or.at(seen, number, 1 << slot)
+        hours[number, slot] = rows["val"].to_numpy()
+
+    is_whole = seen == needed
+    if is_whole.all():
+        state.remove()
+    else:
+        waiting = np.flatnonzero((seen != 0) & ~is_whole)
+        lists = cells.real, cells.imag, is_whole.reshape(-1, n_days) @ day_bits, waiting, seen[waiting]
+        state.update((*(values.tolist() for values in lists), hours[waiting].tobytes()))
+
+    if len(fresh := np.setdiff1d(np.flatnonzero(is_whole), was_released)):
+        cell, values = cells[fresh // n_days], hours[fresh]
+        columns = {name: about[name] for name in (*VARIABLE, "hourly_statistic")} | dict(zip(_SLOTS, values.T))
+        columns["with_data"] = ~np.isnan(values) @ (1 << np.arange(len(_SLOTS)))
+        yield pd.DataFrame(columns | {"day": about["month"] + fresh % n_days, "lat": cell.real, "lon": cell.imag})

@@ -10,6 +10,14 @@ from pyspark.sql.types import StructType
 
 from isohyet.sources.workspace import Folder, session_settings
 
+# Keyed state is kept off the heap and saved as a log of changes, so a micro-batch pays only for the keys it touches.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_landing(spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int = 1000) -> DataFrame:
     """The rows of the files that land in a folder."""

@@ -1,7 +1,8 @@
 """Keep cubes and map tiles current from a stream of landing rasters, and raise alerts from it.
 
 The state of each job is the table it writes: a raster is applied only where it is newer than the one on
-record, so arrival order, batch boundaries, repeats and restarts do not matter.
+record, so arrival order, batch boundaries, repeats and restarts do not matter. The records are partitioned by
+day, so a micro-batch opens those of its own days only, also just after a restart.
 """
 
 from collections.abc import Sequence
@@ -22,7 +23,9 @@ from isohyet.sources.workspace import Scratch
 from isohyet.streaming.landing import StreamJob
 
 ALERTS = Table(
-    "alerts", "site_id BIGINT, raster_id BIGINT, dataset_id STRING, var_name STRING, obs_date DATE, val FLOAT"
+    "alerts",
+    "site_id BIGINT, raster_id BIGINT, dataset_id STRING, var_name STRING, obs_date DATE, val FLOAT",
+    day="obs_date",
 )
 
 
@@ -51,10 +54,10 @@ class CubeUpdates(StreamJob):
 
     def apply(self, landed: DataFrame) -> None:
         """Upsert one micro-batch, quarantine what is broken or misaligned, and then update the ledgers."""
-        grids, sheets = self.store.grids(), _configured(landed, self.datasets)
-        written_before = self.store.slices(days_in(landed)).where("outcome = 'written'")
+        grids, sheets, days = self.store.grids(), _configured(landed, self.datasets), days_in(landed)
+        written_before = self.store.slices(days).where("outcome = 'written'")
         recorded = written_before.withColumnRenamed("origin_id", "raster_id")
-        with Scratch(self.store.spark) as scratch, self.store.log.batch() as batch:
+        with Scratch(self.store.spark) as scratch, self.store.log.batch(days) as batch:
             judged = scratch.keep(self._judge(sheets, grids))
             fitting = judged.where(rasters.FITS)
             fresh = scratch.keep(_newer_than_recorded(rasters.newest(fitting, SLICE), recorded, SLICE))
@@ -72,7 +75,7 @@ class CubeUpdates(StreamJob):
                     cube_store.QUARANTINE: refused.withColumnRenamed("raster_id", "origin_id"),
                 }
             )
-            written = batch.appended(cube_store.SLICES).withColumnRenamed("outcome", "status")
+            written = slice_outcomes(fresh).withColumnRenamed("outcome", "status")
             batch.append({cube_store.LEDGER: ledger.from_days(written)})
 
     def _judge(self, sheets: DataFrame, grids: DataFrame) -> DataFrame:
@@ -95,7 +98,7 @@ class TilePublishing(StreamJob):
         sound = sheets.where(rasters.IS_SOUND)
         days = days_in(landed)
         recorded = self.archive.cuts(days)
-        with Scratch(self.archive.spark) as scratch, self.archive.log.batch() as batch:
+        with Scratch(self.archive.spark) as scratch, self.archive.log.batch(days) as batch:
             fresh = scratch.keep(_newer_than_recorded(tiling.newest_per_tile(sound), recorded, TILE))
             outcomes = self.archive.upload(tiling.cut_padded(sound, fresh, fresh.count()), self.datasets, replace=True)
             batch.append({tile_archive.OUTCOMES: outcomes, tile_archive.QUARANTINE: _broken(sheets)})
@@ -113,9 +116,9 @@ class TriggerAlerts(StreamJob):
 
     def apply(self, landed: DataFrame) -> None:
         """Append the alerts of one micro-batch that have not been raised before."""
-        raised = threshold_alerts(landed, self.datasets, self.sites).distinct()
-        earlier = self.log.read(ALERTS, days=days_in(landed))
-        with self.log.batch() as batch:
+        raised, days = threshold_alerts(landed, self.datasets, self.sites).distinct(), days_in(landed)
+        earlier = self.log.read(ALERTS, days=days)
+        with self.log.batch(days) as batch:
             batch.append({ALERTS: raised.join(earlier, ["site_id", "raster_id"], "left_anti")})
 
     def alerts(self) -> DataFrame:

@@ -71,7 +71,7 @@ DATASETS = [
     ),
     dataset(
         *_WINDS,
-        dataset_id="past",
+        dataset_id="boreal-past",
         product="pa",
         source_kind="reforecast",
         tile_size_deg=None,
@@ -224,7 +224,7 @@ class AwkwardTables:
                 "step_hours": step,
             }
             times += self._some([{**when, "dataset_id": "boreal"}], 0.4 * (step in (0, 6)))
-            times += self._some([{**when, "dataset_id": "past"}], 0.98 if step else 0.15)
+            times += self._some([{**when, "dataset_id": "boreal-past"}], 0.98 if step else 0.15)
         return self._samples(times)
 
     def archive_objects(self) -> list[dict]:

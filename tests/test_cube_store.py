@@ -4,12 +4,13 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from isohyet import CubeStore, schemas
 from isohyet.operators import cubes
-from isohyet.sources.batches import BatchLog, Table
+from isohyet.sources.batches import Batch, BatchLog, Table
 from isohyet.sources.results import read_result, save_result
-from isohyet.sources.workspace import Folder, Scratch, shared_root
+from isohyet.sources.workspace import Folder, Scratch, shared_root, temporary_results
 from tests.builders import NAN, cell, dataset, day, days, frame, grid, ledger, rows_of
 
 NOTES = Table("notes", "key STRING, text STRING")
@@ -69,7 +70,7 @@ def test_rechunking_keeps_every_value_and_later_loads_still_replace_slices(store
     blocks = cubes.describe_blocks(store.rechunk({"drizzle": cubes.BlockSize(days=3, lats=2, lons=1)}))
     assert rows_of(blocks, "time_block", "lon_block", "n_cells") == [(0, 0, 3), (0, 1, 3), (1, 0, 1), (1, 1, 1)]
     assert rows_of(store.cells(), "obs_date", "lon", "val") == before
-    files = list(tmp_path.glob("store/cells/snapshot=*/**/*.parquet"))
+    files = list(tmp_path.glob("store/blocks/**/*.parquet"))
     assert files
     for file in files:
         places = [(row["lon"], row["obs_date"]) for row in pq.ParquetFile(file).read().to_pylist()]
@@ -79,16 +80,16 @@ def test_rechunking_keeps_every_value_and_later_loads_still_replace_slices(store
 
 
 @pytest.mark.parametrize("rechunked", [False, True])
-def test_compacting_folds_the_loads_and_leaves_the_history_alone(spark, store, tmp_path, rechunked):
+def test_compacting_merges_the_loads_and_leaves_other_periods_alone(spark, store, tmp_path, rechunked):
     store.compact()
     if rechunked:
-        store.rechunk()
+        store.rechunk({"drizzle": cubes.BlockSize(days=1)})
     put(store, cell(2, 20), cell(4, 4))
     put(store, cell(2, 2))
     store.compact()
     last = store.log.committed()[-1]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/store/cells/batch={last}"), "val") == [(2,), (4,)]
-    assert all(f"batch={last}" in file for file in store.cells().inputFiles() if "batch=" in file)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/store/blocks/batch={last}"), "val") == [(2,), (4,)]
+    assert all("/blocks/" in file for file in store.cells().inputFiles() if "batch=" in file)
     assert corner_series(store) == [1, 2, None, 4, None]
     assert rows_of(store.ledgers(), "written_days", "missing_days") == [(days(1, 2, 4), days(3))]
 
@@ -99,12 +100,36 @@ def test_compacting_folds_the_loads_and_leaves_the_history_alone(spark, store, t
     assert rows_of(reopened.slices(days(2, 4)), "obs_date", "batch") == [(day(2), last + 2), (day(4), last + 2)]
 
 
-def test_a_fold_that_does_not_finish_hides_nothing(spark, tmp_path):
+def test_a_stopped_compaction_changes_nothing_and_a_moved_time_axis_leaves_no_stale_slice(store, monkeypatch):
+    put(store, cell(2, 20), cell(3, 30), cell(4, 40))
+    store.rechunk({"drizzle": cubes.BlockSize(days=2)})
+    store.put_grids(store.grids().withColumn("axis_start", F.lit(day(-4))))
+    put(store, cell(3, 3, lat=0.25), cell(4, 4))
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Batch, "replace")
+        store.compact()
+    expected = [(day(1), 1), (day(1), 2), (day(2), 20), (day(3), 3), (day(4), 4)]
+    assert rows_of(store.cells(), "obs_date", "val") == expected
+    assert len(store.compact()) == 1
+    assert rows_of(store.cells(), "obs_date", "val") == expected
+
+
+def test_blocks_take_scenes_of_any_name(spark, tmp_path):
+    names = ["", "007", "Vale ", "a/b=c%20*", "{x,y}]", 'o, "é":?']
+    store = CubeStore(spark, tmp_path, frame(spark, schemas.CUBE_STORES, [grid(scene=name) for name in names]))
+    for number in (1, 2):
+        put(store, *(cell(number, number, scene=name) for name in names))
+        store.compact()
+    expected = [(name, number) for name in sorted(names) for number in (1, 2)]
+    assert rows_of(store.cells(), "scene", "val") == rows_of(store.cells(store.blocks()), "scene", "val") == expected
+
+
+def test_a_replacement_that_does_not_finish_hides_nothing(spark, tmp_path):
     log = BatchLog(spark, tmp_path)
     with log.batch() as batch:
         batch.append({NOTES: frame(spark, NOTES.columns, [("a", "kept")])})
     with pytest.raises(KeyboardInterrupt), log.batch() as batch:
-        batch.fold({NOTES: frame(spark, NOTES.columns, [("a", "lost")])})
+        batch.replace({NOTES: frame(spark, NOTES.columns, [("a", "lost")])})
         raise KeyboardInterrupt
     assert rows_of(log.read(NOTES)) == rows_of(BatchLog(spark, tmp_path).read(NOTES)) == [("a", "kept", 1)]
 
@@ -167,6 +192,14 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert (scratch.names(), other.count()) == ([], 2)
 
 
+def test_temporary_results_go_when_their_block_ends_and_earlier_ones_stay(spark):
+    earlier, shared = Scratch(spark).keep(spark.range(2)), Folder(spark, shared_root(spark))
+    before = set(shared.names())
+    with temporary_results(spark):
+        assert Scratch(spark).keep(spark.range(3)).count() == 3
+    assert (set(shared.names()), earlier.count()) == (before, 2)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_root(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/x"}, sparkContext=context)) == "hdfs:/x"

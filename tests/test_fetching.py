@@ -1,17 +1,25 @@
 """Runs that fetch and load in one go. Origins are recordings or functions, and all their files are made up."""
 
+import hashlib
+import json
 from dataclasses import replace
 from itertools import product
 
-from isohyet import CubeStore, RunRequest
-from isohyet.queries import deliveries, loads
+import numpy as np
+
+from isohyet import CubeStore, RunRequest, TileArchive
+from isohyet.queries import deliveries, loads, tiles
+from isohyet.sources import geotiff, grib
 from isohyet.sources.cube_store import LEDGER
 from isohyet.sources.origins import Origin
+from isohyet.sources.payloads import DailyMaps
 from isohyet.sources.results import read_result
+from isohyet.sources.tile_archive import DOWNLOADS, LISTING
 from tests import files
-from tests.builders import NAN, cell, dataset, day, days, grid, hour, ledger, read_table, rows_of, scene
+from tests.builders import NAN, cell, dataset, day, days, grid, hour, ledger, read_table, rows_of, saved, scene
 
 JANUARY = RunRequest(day(31), from_start=True)
+BOTH = ["n00e000", "n00e001"]
 WIND, JET = (0, 2, 2, 103, 10), (0, 2, 2, 100, 25000)
 
 
@@ -34,6 +42,11 @@ def sheet(value: float, **options) -> bytes:
     return files.tiff([[value, -9, 5, 5], [NAN, 4, 5, 5]], nodata=-9, **options)
 
 
+def downloads_in(root) -> list[int]:
+    """How many files each run has left behind."""
+    return sorted(sum(path.is_file() for path in folder.rglob("*")) for folder in root.glob("**/downloads/after-*"))
+
+
 def test_daily_files_are_retried_and_only_a_404_makes_a_day_missing(spark, tables, tmp_path):
     listing = [listed(n, n, sheet(n)) for n in (1, 2, 3, 4)] + [listed(5, 5, None), listed(6, 6, sheet(6)[:-3])]
     listing += [listed(7, 7, sheet(7, west=0.1)), listed(8, 8, sheet(0)), listed(9, 8, sheet(8, north=1 + 5e-7))]
@@ -57,10 +70,12 @@ def test_daily_files_are_retried_and_only_a_404_makes_a_day_missing(spark, table
     assert rows_of(store.runs(), "n_written", "n_missing", "n_failed", "size(messages)") == [(3, 2, 3, 3)]
     assert rows_of(store.cells().where("lat = 0.75 AND lon = 0.25"), "val") == [(2,), (8,), (20,), (99,)]
     assert store.grids().first().axis_end > day(20)
+    assert downloads_in(tmp_path) == []
 
     mended = tables(**settings, ledgers=[ledger((1,))], origin_files=[listed(n, n, sheet(n)) for n in range(1, 9)])
-    again = loads.fetch_and_load_rasters(spark, mended, JANUARY, tmp_path)
+    again = loads.fetch_and_load_rasters(spark, mended, replace(JANUARY, keep_downloads=True), tmp_path)
     assert rows_of(again, "obs_date", "outcome") == [(day(n), "written") for n in (3, 6, 7)]
+    assert downloads_in(tmp_path) == [3]
 
 
 def test_a_file_is_fetched_once_for_all_scenes_and_not_again_after_a_stop(spark, tables, tmp_path, stop_before):
@@ -81,6 +96,50 @@ def test_a_file_is_fetched_once_for_all_scenes_and_not_again_after_a_stop(spark,
         loads.fetch_and_load_rasters(*arguments)
     assert rows_of(loads.fetch_and_load_rasters(*arguments), "outcome") == [("written",)] * 4
     assert sorted(calls.read_text().split()) == ["https://files.example/01", "https://files.example/02"]
+    assert downloads_in(tmp_path) == [2], "the finished run removes its own folder, and not the stopped one's"
+
+
+def test_tiles_are_planned_before_any_request_and_a_rerun_asks_only_for_what_is_left(spark, tables, tmp_path):
+    listing = [listed(1, 1, sheet(1)), listed(2, 2, sheet(2), east=3), listed(3, 3, None, east=1)]
+    listing += [listed(4, 4, sheet(4)[:-3], east=1), listed(5, 5, sheet(0), east=1), listed(6, 5, sheet(5), east=1)]
+    listing += [listed(7, 6, files.tiff([[7]], west=0.25, scale=(0.5, 1)), east=1), listed(8, 40, sheet(8))]
+    marked = [saved(f"drizzle/v1/_empty/rain/2024010{n + 1}.json", json.dumps(BOTH[n:])) for n in (0, 1)]
+    script = answers(1, 500) + answers(2, 403, "cut") + answers(6, 503, 503, 503, None)
+    data = tables(datasets=[dataset()], origin_files=listing * 2, origin_answers=script, archive_objects=marked)
+    assert [row[2:] for row in rows_of(tiles.fetch_and_publish_tiles(spark, data, JANUARY, tmp_path))] == [
+        (day(1), "n00e000", "existing", 1, 0, None),
+        (day(1), "n00e001", "existing", 1, 0, None),
+        (day(2), "n00e000", "uploaded", 2, 3, [2, None, None, 4]),
+        (day(2), "n00e001", "existing", 2, 3, None),
+        (day(2), "n00e002", "empty", 2, 3, None),
+        (day(3), "n00e000", "missing", 3, 1, None),
+        (day(4), "n00e000", "error", 4, 1, None),
+        (day(5), "n00e000", "error", 6, 4, None),
+        (day(6), "n00e000", "uploaded", 7, 1, [7, 0]),
+    ]
+    (oblong,) = tmp_path.glob("objects/**/*20240106*.tif")
+    assert geotiff.decode(oblong.read_bytes())[1:5] == (0.25, 1, 0.5, 1)
+
+    tiles.fetch_and_publish_tiles(spark, data, JANUARY, tmp_path)
+    archive, counters = TileArchive(spark, tmp_path), ("n_uploaded", "n_existing", "n_empty", "n_missing", "n_errors")
+    assert rows_of(archive.runs(), *counters, "size(messages)") == [(0, 6, 0, 1, 2, 2), (2, 3, 1, 1, 2, 2)]
+    assert rows_of(archive.log.read(DOWNLOADS).where("batch = 2"), "file_id") == [(3,), (4,), (6,)]
+    assert downloads_in(tmp_path) == []
+
+
+def test_a_users_decoder_reads_fetched_files_and_a_stopped_tile_run_reuses_them(spark, tables, tmp_path, stop_before):
+    def read_json(content, asked_days, nodata):
+        centres = np.array([0.25, 0.75])
+        return DailyMaps({asked_days[0]: np.array(json.loads(content))}, centres, centres, 0.5, 0.5)
+
+    listing = [listed(1, 1, b"[[3, 4], [1, 2]]", east=1), listed(2, 2, b"{", east=1)]
+    data = tables(datasets=[dataset()], scenes=[scene()], cube_stores=[grid()], origin_files=listing)
+    loaded = loads.fetch_and_load_rasters(spark, data, JANUARY, decoder=read_json)
+    assert rows_of(loaded, "outcome", "vals") == [("failed", None), ("written", [1, 2, 3, 4])]
+    with stop_before(LISTING):
+        tiles.fetch_and_publish_tiles(spark, data, JANUARY, tmp_path, decoder=read_json)
+    published = tiles.fetch_and_publish_tiles(spark, data, JANUARY, tmp_path, decoder=read_json)
+    assert rows_of(published, "outcome", "attempts", "pixels") == [("error", 0, None), ("uploaded", 0, [1, 2, 3, 4])]
 
 
 def forecast_tables(tables, kind: str, listing: list[dict], script: list[dict] = ()):
@@ -143,27 +202,77 @@ def test_reforecasts_deliver_only_days_with_all_their_hours(spark, tables):
     assert rows_of(result, "obs_date", "outcome", "val_sum") == [(day(1), "written", 5.5), (day(2), "missing", None)]
 
 
+def test_a_second_forecast_tile_run_makes_no_request_unless_it_retries_missing_days(spark, tables, tmp_path):
+    data = forecast_tables(tables, "analysis", [listed(1, 1, message(0, 0, 2) + message(6, 0, 4), 2, west=-1, east=3)])
+    request = replace(JANUARY, variables=["u"])
+    first = tiles.fetch_and_publish_forecast_tiles(spark, data, request, tmp_path)
+    assert rows_of(first, "tile_id", "outcome", "n_valid", "val_sum") == [
+        ("n00e000", "uploaded", 2, 2),
+        ("n00e001", "uploaded", 2, 18),
+        ("n00e002", "empty", None, None),
+        ("n00w001", "uploaded", 1, 3),
+    ]
+    for again in (request, replace(request, retry_missing=True)):
+        tiles.fetch_and_publish_forecast_tiles(spark, data, again, tmp_path)
+    archive = TileArchive(spark, tmp_path)
+    assert rows_of(archive.runs(), "batch", "n_existing", "n_missing") == [(1, 0, 1), (2, 4, 1), (3, 4, 1)]
+    assert rows_of(archive.log.read(DOWNLOADS), "batch", "n_attempts") == [(1, 1), (3, 1)]
+    assert downloads_in(tmp_path) == []
+
+
+def test_a_tile_is_not_cut_from_some_of_its_files_while_another_has_failed(spark, tables):
+    listing = [listed(1, 1, message(0, 0, 2)), listed(2, 1, message(0, 0, 2), west=1.5)]
+    data = forecast_tables(tables, "analysis", listing, answers(2, 403))
+    published = tiles.fetch_and_publish_forecast_tiles(spark, data, replace(JANUARY, variables=["u"]))
+    assert rows_of(published, "tile_id", "outcome") == [("n00e000", "uploaded")]
+
+
+def test_decoding_sets_files_aside_reports_absent_fields_and_takes_a_users_decoder(spark, tables, tmp_path):
+    code, cycle = WIND, hour(6)
+
+    def read_text(stream, codes):
+        """A made-up format that holds one number."""
+        value = float(stream.read())
+        yield grib.Message(code, cycle, 2, np.array([0.5]), np.array([359.7, 7.0]), lambda: [[value, 0]])
+
+    listing = [listed(1, 1, b"1"), listed(2, 999, b"2"), listed(3, 1, b"x"), listed(4, 1, None), listed(5, 1, b"5")]
+    data = forecast_tables(tables, "analysis", [*listing, listed(6, 1, b"6", west=0.5)], answers(5, 403))
+    rows = deliveries.decode_forecast_files(spark, data, out_dir=tmp_path, decoder=read_text)
+    assert rows_of(rows) == [(n, "drizzle", "wind", "uw", hour(6), 2, 0.5, -0.3, n) for n in (1, 2)]
+    failures, absent = (read_result(spark, name, tmp_path) for name in ("failures", "absent_fields"))
+    assert rows_of(failures, "file_id", "verdict") == [(3, "unreadable"), (4, "missing"), (5, "failed")]
+    assert rows_of(absent, "file_id", "file_field") == [(1, "vw"), (2, "vw")]
+    assert downloads_in(tmp_path) == []
+
+
 def test_the_sample_files_are_kept_whole_or_not_at_all(spark, small_data, tmp_path):
     payloads = {file["file_id"]: file["payload"] for file in read_table(small_data, "origin_files")}
     script = {(row["file_id"], row["attempt"]): row for row in read_table(small_data, "origin_answers")}
+    kinds = {row["dataset_id"]: row["source_kind"] for row in read_table(small_data, "datasets")}
+    listing = read_table(small_data, "origin_files")
+    daily = {file["file_id"] for file in listing if kinds.get(file["dataset_id"]) == "daily_files"}
 
     def ending(file_id: int) -> tuple[str, int]:
-        for attempt in range(1, 5):
+        for attempt in range(1, 5 if file_id in daily else 8):
             answer = script.get((file_id, attempt), {"http_status": 200, "cut_after": None})
             status = answer["http_status"]
             if status == 404 or (status == 200 and payloads[file_id] is None):
                 return "missing", attempt
             if status == 200 and answer["cut_after"] is None:
                 return "ok", attempt
-            if status not in (None, 200, 408, 429, *range(500, 600)):
+            if file_id not in daily and status not in (None, 200, 408, 429, *range(500, 600)):
                 break
         return "error", attempt
 
     outcomes = deliveries.download_granules(spark, small_data, out_dir=tmp_path).collect()
     assert {row.outcome for row in outcomes} == {"ok", "missing", "error"}
-    assert all((row.outcome, row.n_attempts) == ending(row.file_id) for row in outcomes)
+    assert all((row.outcome, row.attempts) == ending(row.file_id) for row in outcomes)
     kept = {int(file.name): file.read_bytes() for file in (tmp_path / "files").rglob("*") if file.is_file()}
     assert kept == {row.file_id: payloads[row.file_id] for row in outcomes if row.outcome == "ok"}
+    measured = {file_id: (len(content), hashlib.sha256(content).hexdigest()) for file_id, content in kept.items()}
+    assert all((row.n_bytes, row.sha256) == measured.get(row.file_id, (None, None)) for row in outcomes)
+    again = deliveries.download_granules(spark, small_data, out_dir=tmp_path)
+    assert rows_of(again.where("attempts = 0"), "file_id") == [(file_id,) for file_id in sorted(kept)]
 
 
 def test_the_sample_forecast_files_decode_to_weather_or_are_set_aside(spark, medium_data, tmp_path):

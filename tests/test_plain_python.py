@@ -13,9 +13,9 @@ import pytest
 
 from isohyet import Tables
 from isohyet.operators.archive import tile_states
-from isohyet.queries import loads, series, tiles
+from isohyet.queries import deliveries, loads, series, tiles
 from isohyet.queries.defaults import AS_OF
-from isohyet.schemas import TILE
+from isohyet.schemas import SERIES, TILE
 from isohyet.sources import geotiff, grib, netcdf
 from isohyet.sources.staging import unwrap
 from tests.builders import read_table, rows_of
@@ -176,6 +176,86 @@ def test_fetched_forecasts(spark, sample):
     assert_same_rows(rows_of(loads.fetch_and_load_forecasts(spark, sample.folder)), expected)
 
 
+def test_fetched_tiles(spark, sample):
+    script, chosen = {(row["file_id"], row["attempt"]): row for row in sample["origin_answers"]}, {}
+    listing, settled = sorted(sample["origin_files"], key=lambda file: file["file_id"]), sample.settled_tiles()
+    for variable, file in product(sample.variables("daily_files"), listing):
+        name = variable["dataset_id"], variable["var_name"]
+        if (file["dataset_id"], file["content_name"]) == name and file["first_day"] in variable["published"]:
+            for tile in tiles_over(file, variable["size"]):
+                chosen[*name, file["first_day"], tile] = variable, file
+    needed = {file["file_id"] for key, (_, file) in chosen.items() if key not in settled}
+
+    def request(file):
+        for attempt in range(1, 5):
+            answer = script.get((file["file_id"], attempt), {"http_status": 200, "cut_after": None})
+            status = 404 if answer["http_status"] == 200 and file["payload"] is None else answer["http_status"]
+            if status == 404 or (status == 200 and answer["cut_after"] is None):
+                return status, attempt
+        return None, attempt
+
+    def cut(tile, variable, payload):
+        try:
+            image = geotiff.decode(gzip.decompress(payload) if variable["gzipped"] else payload)
+        except Exception:
+            return "error", None
+        south, west = int(tile[1:3]) * (1 if tile[0] == "n" else -1), int(tile[4:]) * (1 if tile[3] == "e" else -1)
+        size, sentinel = variable["size"], image.nodata if variable["nodata"] is None else variable["nodata"]
+        top, left = round((image.north - south - size) / image.dy), round((west - image.west) / image.dx)
+        held, filler = dict(np.ndenumerate(image.values)), np.float32(0 if sentinel is None else sentinel)
+        places = product(range(top, top + round(size / image.dy)), range(left, left + round(size / image.dx)))
+        pixels, blank = np.array([held.get(place, filler) for place in places]), np.float32(sentinel)
+        height, width = np.multiply(image.values.shape, (image.dy, image.dx))
+        extent = {"west": image.west, "east": image.west + width, "south": image.north - height, "north": image.north}
+        if tile not in tiles_over(extent, size) or (np.isnan(pixels) if np.isnan(blank) else pixels == blank).all():
+            return "empty", None
+        return "uploaded", [None if np.isnan(pixel) or pixel == blank else float(pixel) for pixel in pixels]
+
+    expected = []
+    for key, (variable, file) in chosen.items():
+        status, attempts = request(file) if file["file_id"] in needed else (None, 0)
+        outcome, pixels = "existing" if key in settled else "missing" if status == 404 else "error", None
+        if key not in settled and status == 200:
+            outcome, pixels = cut(key[3], variable, file["payload"])
+        expected.append((*key, outcome, file["file_id"], attempts, pixels))
+    assert {row[4] for row in expected} == {"existing", "missing", "error", "empty", "uploaded"}
+    assert_same_rows(rows_of(tiles.fetch_and_publish_tiles(spark, sample.folder)), expected)
+
+
+def test_every_file_that_serves_a_pending_slice_is_downloaded(spark, sample):
+    lists = {tuple(map(row.get, SERIES)): row["written_days"] + row["missing_days"] for row in sample["ledgers"]}
+    variables, expected = sample.variables("daily_files", "queue", "analysis", "reforecast"), set()
+    for variable, cube, file in product(variables, sample["cube_stores"], sample["origin_files"]):
+        content = variable["var_name" if variable["source_kind"] in ("daily_files", "queue") else "source_file"]
+        if {cube["dataset_id"], file["dataset_id"]} == {variable["dataset_id"]} and file["content_name"] == content:
+            settled = lists.get((cube["dataset_id"], cube["scene"], variable["var_name"]), ())
+            pending = variable["published"].intersection(dates(file["first_day"], file["final_day"])) - set(settled)
+            if pending and cube["scene"] in sample.scenes and overlap(file, sample.scenes[cube["scene"]]):
+                expected.add((file["file_id"], file["dataset_id"], file["url"]))
+    downloaded = deliveries.download_granules(spark, sample.folder)
+    assert rows_of(downloaded, "file_id", "dataset_id", "url") == sorted(expected)
+
+
+def test_decoded_forecast_files(spark, sample):
+    endings, expected = sample.endings(7, lambda status: status not in (None, 408, 429, *range(500, 600))), {}
+    codes = {tuple(row.values())[:3]: tuple(row[name] for name in grib.CODE) for row in sample["grib_codes"]}
+    boxes = sample.scenes.values()
+    for variable, file in product(sample.variables("analysis", "reforecast"), sample["origin_files"]):
+        field = variable["dataset_id"], variable["source_file"], variable["file_field"]
+        is_served = (file["dataset_id"], file["content_name"]) == field[:2] and any(overlap(file, box) for box in boxes)
+        try:
+            payload = file["payload"] if is_served and endings[file["file_id"]] == 200 else b""
+            messages = [(*each[1:5], each.unpack()) for each in grib.read_messages(io.BytesIO(payload), [codes[field]])]
+        except Exception:
+            continue
+        for cycle, step, lats, lons, values in messages:
+            for (lat, lon), value in zip(product(lats, np.round((lons + 180) % 360 - 180, 6)), values):
+                if any(box["south"] <= lat <= box["north"] and box["west"] <= lon <= box["east"] for box in boxes):
+                    expected[file["file_id"], *field, cycle, step, float(lat), float(lon)] = mean([value])
+    decoded = deliveries.decode_forecast_files(spark, sample.folder)
+    assert expected and rows_of(decoded) == sorted((*key, value) for key, value in expected.items())
+
+
 def test_forecast_tiles(spark, sample):
     fields, settled, expected = defaultdict(lambda: defaultdict(dict)), sample.settled_tiles(), []
     for row in sample["forecast_fields"]:

@@ -11,14 +11,15 @@ from isohyet import CubeStore, RunRequest, Tables
 from isohyet.analytics.sites import point_series
 from isohyet.jobs.feeds import Demand, MirrorFeed
 from isohyet.operators import rasters
-from isohyet.operators.cubes import cells_near
 from isohyet.operators.layout import broadcast_if_few
+from isohyet.operators.pruning import cells_near
 from isohyet.queries import duckdb_sql, find_query
 from isohyet.sources import batches
 from isohyet.sources.cube_store import CELLS
 from isohyet.sources.workspace import Scratch
 from tests.builders import day, site
 from tests.compare import assert_same_table, run_sql
+from tests.scans import scanned
 
 READ_ONLY = """
     bbox_tiles catalog_rollup check_grid_alignment check_scene_overlaps daily_statistics day_map dense_cube_read
@@ -84,13 +85,6 @@ def test_a_single_point_filters_the_scan_by_its_cell(spark, small_data):
     assert all(f"EqualTo({name}," in filters for name in ("scene", "lat", "lon"))
 
 
-def rows_read(result) -> int:
-    """How many rows the file scans of a plan without shuffles decode."""
-    result.collect()
-    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
-    return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
-
-
 def test_fifty_sites_read_only_their_squares_and_years(spark, tables, tmp_path, monkeypatch):
     monkeypatch.setattr(batches, "ROW_GROUP_BYTES", 16 << 10)
     # Four years of 400 cells in sixteen squares, written in no helpful order.
@@ -110,7 +104,7 @@ def test_fifty_sites_read_only_their_squares_and_years(spark, tables, tmp_path,
     corners = [site(n, corner + n % 5, corner + n // 5, first_day=day(1)) for corner in (0.5, 15.5) for n in range(25)]
     near, n_sites = cells_near(store.cells(), tables(sites=corners).sites)
     assert (n_sites, near.count()) == (50, 50 * 366)
-    assert rows_read(near) < 1.5 * 50 * 366
+    assert scanned(near, "val").n_rows < 1.5 * 50 * 366
 
 
 def test_a_dense_read_filters_the_scan_by_its_cube_box_and_days(spark, small_data):

@@ -10,7 +10,7 @@ from isohyet.sources.batches import BatchLog
 from isohyet.sources.cube_store import LEDGER
 from isohyet.sources.workspace import session_settings
 from isohyet.streaming.fetches import HEALTH, SourceHealth
-from isohyet.streaming.hourly import OPEN_DAYS, DailyValues
+from isohyet.streaming.hourly import DailyValues
 from isohyet.streaming.landing import read_landing
 from isohyet.streaming.rasters import CubeUpdates, TilePublishing, TriggerAlerts
 from tests.builders import NAN, dataset, day, days, fetch, frame, grid, hour, hourly, raster, rows_of, scene, site
@@ -22,7 +22,9 @@ def land(spark, tmp_path):
 
     def run(job, schema, rows):
         frame(spark, schema, rows).coalesce(1).write.parquet(str(tmp_path / "landing"), mode="append")
-        job.start(read_landing(spark, tmp_path / "landing", schema), tmp_path / "progress").awaitTermination()
+        query = job.start(read_landing(spark, tmp_path / "landing", schema), tmp_path / "progress")
+        query.awaitTermination()
+        return query
 
     return run
 
@@ -60,19 +62,41 @@ def test_a_day_is_released_once_when_its_last_hour_arrives_and_then_leaves_the_s
     job = DailyValues(BatchLog(spark, tmp_path / "tables"), tables(datasets=[settings]).datasets)
     land(job, schemas.MIRROR_FIELDS, [hourly(h, h) for h in range(2, 26)] * 2)
     assert job.values().isEmpty()
-    for hours in ([1], range(1, 25)):
+    for hours in ([1], range(1, 25), [7]):
         land(job, schemas.MIRROR_FIELDS, [hourly(h, h) for h in hours])
         assert rows_of(job.values(), "obs_date", "val") == [(day(1), 300)]
-        assert rows_of(job.open_days(), "obs_date") == [(day(2),)]
+        assert rows_of(job.open_days(tmp_path / "progress"), "obs_date", "n_hours") == [(day(2), 1)]
 
 
-def test_a_micro_batch_neither_reads_nor_rewrites_the_open_days_it_does_not_touch(spark, tables, tmp_path):
+def test_a_finished_month_is_evicted_and_untouched_months_are_not_rewritten(spark, tables, tmp_path, land):
     settings = dataset({"var_name": "rain", "hourly_field": "fall", "hourly_statistic": "max"})
-    job = DailyValues(BatchLog(spark, tmp_path), tables(datasets=[settings]).datasets)
-    for number in (1, 25, 49):
-        job.apply(frame(spark, schemas.MIRROR_FIELDS, [hourly(number, 1)]))
-    assert rows_of(job.log.read(OPEN_DAYS), "batch", "obs_date") == [(n, day(n)) for n in (1, 2, 3)]
-    assert {path.split("/")[-2] for path in job.log.read(OPEN_DAYS, days=days(2)).inputFiles()} == {"batch=2"}
+    job, january = DailyValues(BatchLog(spark, tmp_path / "tables"), tables(datasets=[settings]).datasets), range(744)
+    for hours, keys_held, keys_written in (([5, 800], 2, 2), ([1500], 3, 1), (january, 2, 0), (january, 2, 0)):
+        (state,) = land(job, schemas.MIRROR_FIELDS, [hourly(h, h) for h in hours]).lastProgress["stateOperators"]
+        assert (state["numRowsTotal"], state["numRowsUpdated"]) == (keys_held, keys_written)
+    assert rows_of(job.values(), "obs_date", "val") == [(day(n), 24 * n - 1) for n in range(1, 32)]
+
+
+@pytest.mark.parametrize("kind", ["cubes", "tiles", "alerts", "daily"])
+def test_a_restarted_stream_opens_no_file_of_another_day(spark, tables, tmp_path, land, kind):
+    settings = dataset({"var_name": "rain", "hourly_field": "fall", "hourly_statistic": "max"})
+    data = tables(datasets=[settings], scenes=[scene()], cube_stores=[grid()], sites=[site(1, 0.5, 0.5, threshold=0)])
+    root = tmp_path / "tables"
+    for number in (1, 2):
+        job = {
+            "cubes": CubeUpdates(CubeStore.over(data, root), data.datasets, data.scenes),
+            "tiles": TilePublishing(TileArchive(spark, tmp_path), data.datasets),
+            "alerts": TriggerAlerts(BatchLog(spark, root), data.datasets, data.sites),
+            "daily": DailyValues(BatchLog(spark, root), data.datasets),
+        }[kind]
+        # What earlier batches wrote is deliberately made unreadable.
+        for file in root.rglob("*.parquet"):
+            file.write_bytes(b"damaged")
+        if kind == "daily":
+            land(job, schemas.MIRROR_FIELDS, [hourly(24 * number - h, 1) for h in range(1, 25)])
+        else:
+            land(job, schemas.DAY_RASTERS, [raster(number, number), raster(-number, number, [NAN] * 4, west=5)])
+        assert list(root.glob(f"*/since=0/day={day(number)}/batch={number}/*.parquet"))
 
 
 def test_alerts_from_one_global_sheet_come_from_many_tasks(spark, tables):

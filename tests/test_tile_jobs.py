@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 
 from isohyet import RunRequest, TileArchive, sync_tiles
-from isohyet.jobs.feeds import MirrorFeed, RasterFeed
+from isohyet.jobs.feeds import MirrorFeed, QueueFeed, RasterFeed
 from isohyet.operators import tiling
 from isohyet.operators.archive import merge_markers, tile_states
 from isohyet.operators.rasters import standardize
 from isohyet.queries import tiles
 from isohyet.sources import geotiff
+from isohyet.sources.payloads import read_netcdf
 from isohyet.sources.results import read_result
 from isohyet.sources.tile_archive import LISTING
 from tests import files
@@ -138,6 +139,23 @@ def test_queue_tiles_merge_answers_and_tell_failures_from_absences(spark, tables
     assert rows_of(archive.quarantine(), "raster_id") == [(3,), (5,)]
 
 
+def test_a_second_queue_run_decodes_no_settled_payload(spark, tables, tmp_path):
+    calls = tmp_path / "calls"
+
+    def logging(content, asked_days, nodata):
+        with calls.open("a") as file:
+            print(*asked_days, file=file)
+        return read_netcdf(content, asked_days, nodata)
+
+    for last in (1, 2):
+        log = [fetch(n, (n,), payload=files.netcdf(days(n), [0.5], [0.5], [n])) for n in range(1, last + 1)]
+        data = tables(datasets=[dataset(source_kind="queue")], scenes=[scene()], granule_fetches=log)
+        feed = QueueFeed(data.granule_fetches, data.scenes, logging)
+        counts = sync_tiles(TileArchive(spark, tmp_path), feed, data.datasets, TWO_DAYS).summary().counts
+        assert (counts["uploaded"], counts["existing"]) == (1, last - 1)
+    assert calls.read_text().split() == ["2024-01-01", "2024-01-02"]
+
+
 def test_a_variable_that_the_source_cannot_serve_is_an_error_and_not_missing(spark, tables, tmp_path):
     data = tables(datasets=[dataset({"var_name": "rain", "hourly_field": "fall", "hourly_statistic": "median"})])
     run = sync_tiles(TileArchive(spark, tmp_path), MirrorFeed(data.mirror_fields), data.datasets, RunRequest(day(1)))
