@@ -25,8 +25,6 @@ from isohyet.sources.tasks import Record, map_records
 from isohyet.sources.workspace import Scratch
 
 MAX_TRAINING_ROWS = 20_000
-MAX_FEATURES = 2048
-MAX_CHANGES = 100_000
 
 # Neutral names of groups of people. Terms on one line can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -78,15 +76,13 @@ def fit_toxicity_classifier(
     pairing: float = 1.0,
     penalty: float = 0.05,
     max_rows: int = MAX_TRAINING_ROWS,
-    max_features: int = MAX_FEATURES,
-    max_changes: int = MAX_CHANGES,
 ) -> ToxicityModel:
-    """Learn ``labels`` (``doc_id``, ``label``) from at most ``max_rows`` documents and their most telling features.
+    """Learn ``labels`` (``doc_id``, ``label``) from at most ``max_rows`` documents and all their telling features.
 
-    ``pairing`` weighs the mean squared change in log odds that a swap causes, over the ``max_changes`` commonest
-    kinds of swap. ``penalty`` is the summed log loss that a unit of weight must save. Both classes weigh the same in
-    training. Null and conflicting labels are ignored, and repeated rows count once. With one class or none, every
-    text scores the smoothed share of ones.
+    ``pairing`` weighs the mean squared change in log odds over all swaps that change a feature. ``penalty`` is the
+    summed log loss that a unit of weight must save. Both classes weigh the same in training. Null and conflicting
+    labels are ignored, and repeated rows count once. With one class or none, every text scores the smoothed share
+    of ones.
     """
     groups = [folded_words(line.encode()) for line in identity_terms]
     swaps = {term: [other for other in group if other != term] for group in groups if len(group) > 1 for term in group}
@@ -96,27 +92,26 @@ def fit_toxicity_classifier(
         n_rows, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if n_toxic in (0, n_rows):
             return ToxicityModel(log_odds(n_toxic, n_rows), {})
-        purities = _telling_features(sample, n_rows, n_toxic, max_features)
+        purities = _telling_features(sample, n_rows, n_toxic)
         numbers = {feature: number for number, feature in enumerate(purities)}
 
         def describe(doc: Record) -> list[Record]:
             return [{**doc, **_vector(_densities(folded_words(doc["body"]), numbers), numbers), "body": None}]
 
         rows = map_records(sample, describe, f"doc_id long, label int, {_VECTOR}").toArrow().sort_by("doc_id")
-        pairs = _counterfactual_changes(sample, swaps, numbers).limit(max_changes).toArrow()
+        firsts, seconds, moments = _mean_products(_counterfactual_changes(sample, swaps, numbers))
 
-    targets, texts, changes = rows["label"].to_numpy(), _Sparse(rows, len(numbers)), _Sparse(pairs, len(numbers))
+    targets, texts = rows["label"].to_numpy(), _Sparse(rows, len(numbers))
     shares = np.where(targets == 1, 0.5 / n_toxic, 0.5 / (n_rows - n_toxic))
-    pair_shares = pairing * pairs["count"].to_numpy() / max(pairs["count"].to_numpy().sum(), 1)
     # Features that clean texts have too cost more. A squared term shares weight out among those that occur together.
     costs = penalty / n_rows / np.array(list(purities.values())) ** 3
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         intercept, weights = parameters[0], parameters[1:]
         loss, slopes = logistic_loss(intercept + texts.by_row(weights), targets, shares)
-        shifts = changes.by_row(weights)
-        gradient = texts.by_feature(slopes) + changes.by_feature(2 * pair_shares * shifts) + costs * weights
-        return loss + pair_shares @ shifts**2 + costs @ weights**2 / 2, np.append(slopes.sum(), gradient)
+        pulls = pairing * np.bincount(firsts, moments * weights[seconds], len(weights))
+        gradient = texts.by_feature(slopes) + 2 * pulls + costs * weights
+        return loss + weights @ pulls + costs @ weights**2 / 2, np.append(slopes.sum(), gradient)
 
     intercept, *weights = lasso(objective, np.append(0, costs), np.append(-np.inf, np.zeros(len(costs)))).tolist()
     return ToxicityModel(intercept, {feature: weight for feature, weight in zip(numbers, weights) if weight})
@@ -138,8 +133,8 @@ def _vector(densities: dict[bytes, float], numbers: dict[bytes, int]) -> Record:
     return {"numbers": [numbers[feature] for feature in ordered], "densities": [densities[name] for name in ordered]}
 
 
-def _telling_features(sample: DataFrame, n_rows: int, n_toxic: int, max_features: int) -> dict[bytes, float]:
-    """The features that most surely favour toxic texts, each with a cautious share of its texts that are toxic."""
+def _telling_features(sample: DataFrame, n_rows: int, n_toxic: int) -> dict[bytes, float]:
+    """All features that favour toxic texts beyond chance, each with a cautious share of its texts that are toxic."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,12 +157,11 @@ def _telling_features(sample: DataFrame, n_rows: int, n_toxic: int, max_features
         for seen, total in ((toxic, n_toxic), (clean, n_rows - n_toxic))
     )
     telling = counts.where((toxic > F.greatest(n_toxic * rate, F.lit(1))) & (evidence >= _MIN_EVIDENCE))
-    best = telling.orderBy((evidence * purity).desc(), "feature").limit(max_features)
-    return {bytes(feature): share for feature, share in best.select("feature", purity).collect()}
+    return dict(sorted((bytes(feature), share) for feature, share in telling.select("feature", purity).collect()))
 
 
 def _counterfactual_changes(sample: DataFrame, swaps: dict[bytes, list[bytes]], numbers: dict[bytes, int]) -> DataFrame:
-    """Swap the identity terms of each sentence, and ``count`` the changes to its features, commonest first."""
+    """Swap the identity terms of each sentence, and give the change to its features if there is any."""
 
     def swap_terms(doc: Record) -> Iterator[Record]:
         if swaps.keys().isdisjoint(folded_words(doc["body"])):
@@ -179,8 +173,24 @@ def _counterfactual_changes(sample: DataFrame, swaps: dict[bytes, list[bytes]],
             if before != after:
                 yield _vector({name: after.get(name, 0) - before.get(name, 0) for name in before | after}, numbers)
 
-    changes = map_records(sample, swap_terms, _VECTOR).groupBy("numbers", "densities").count()
-    return changes.orderBy(F.desc("count"), "numbers", "densities")
+    return map_records(sample, swap_terms, _VECTOR)
+
+
+def _mean_products(changes: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The mean outer product of the changes, as the row, column and value of each entry.
+
+    The mean squared shift of the log odds is the quadratic form of this matrix in the weights. Only identity terms and
+    their stems ever change, so its size is bounded by their number, however many swaps there are.
+    """
+    entries = "posexplode(arrays_zip(numbers, densities))"
+    products = changes.selectExpr("*", f"{entries} AS (i, a)").selectExpr("i", "a", f"{entries} AS (j, b)")
+    # Decimals add up to the same in any order.
+    total = F.expr("double(sum(CAST(double(a.densities) * b.densities AS DECIMAL(24, 12))))")
+    summed = products.groupBy(F.expr("a.numbers AS first"), F.expr("b.numbers AS second"))
+    table = summed.agg(total, F.expr("count_if(i + j = 0)")).toArrow()
+    ordered = table.sort_by([("first", "ascending"), ("second", "ascending")])
+    firsts, seconds, totals, n_changes = (column.to_numpy() for column in ordered.columns)
+    return firsts, seconds, totals / max(n_changes.sum(), 1)
 
 
 class _Sparse:

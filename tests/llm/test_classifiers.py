@@ -1,5 +1,6 @@
 """Quality, language and toxicity models: what they learn, and their accuracy on documents they did not see."""
 
+import random
 import zlib
 from itertools import product
 
@@ -139,6 +140,20 @@ def test_swapping_identity_terms_clears_neutral_mentions(spark):
     assert paired[2] > 0.9
 
 
+def test_a_large_abusive_vocabulary_is_learned_whole(spark):
+    # 4,000 made-up insults, each in a few training texts and in one that is held out.
+    insults, draw = [f"x{n:04d}" for n in range(4000)], random.Random(0)
+    toxic = [f"{prose(draw.randrange(99), 8)} {insult}" for insult in insults for _ in range(3)]
+    clean = [prose(n % 99, 9) for n in range(3 * len(toxic))]
+    labels = frame(spark, LABELS, [(n, int(n < len(toxic))) for n in range(len(toxic + clean))])
+    model = fit_toxicity_classifier(documents(spark, toxic + clean), labels, max_rows=len(toxic + clean))
+    assert len(model.weights) >= len(insults)
+    probes = [f"{prose(100 + n, 8)} {insult}" for n, insult in enumerate(insults)] + [prose(-n, 9) for n in range(500)]
+    flagged = model.score(documents(spark, probes)).where(f"score >= {queries.MIN_TOXICITY_SCORE}")
+    n_found, n_false = flagged.selectExpr("count_if(doc_id < 4000)", "count_if(doc_id >= 4000)").first()
+    assert n_found >= 0.9 * len(insults) and n_false == 0
+
+
 def test_languages_are_told_apart_across_mask_bytes(spark):
     alphabets = {f"x{n}": "".join(chr(0x4E00 + 20 * n + k) for k in range(20)) for n in range(8)}
     training = [(prose(n, 300, lang), lang) for n, lang in product(range(5), SYLLABLES)]
