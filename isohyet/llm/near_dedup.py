@@ -2,9 +2,11 @@
 
 Exact copies are folded into one representative first. Buckets with the same lowest member, their *hub*, make one
 neighbourhood, so a text travels once per hub and not once per band. Neighbourhoods are compared in blocks of bounded
-size, and a block returns a spanning forest of its links, never all pairs. Nothing is capped: blocks of a large
-neighbourhood are also compared with each other, leaving out only pairs that are already of one class and texts
-that provably resemble no other.
+size, and a block returns a spanning forest of its links, never all pairs.
+
+Nothing is capped. Where a neighbourhood has several blocks and is not yet one class, as with the pages of a template,
+an exact prefix filter regroups its texts by their rarest shingles. Blocks are compared with each other only in groups
+that are large even then, and only where two of their texts could still add a link.
 """
 
 from collections.abc import Iterator
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from isohyet.functions import exprs
 from isohyet.llm.bag_minhash import signatures
 from isohyet.llm.frames import HASH_JOIN, Columns, grows_with_corpus, map_shards, named_texts, with_results
+from isohyet.llm.prefix_filter import rare_neighbourhoods
 from isohyet.llm.text import hash_words, mix, places_in_groups, run_starts, window_hashes
 from isohyet.operators.components import connected_components
 from isohyet.operators.hot_keys import salted_join
@@ -117,36 +120,50 @@ def _neighbourhoods(signed: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _link(members: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Verify all neighbourhoods, and map each linked ``node`` to the ``root`` of its class."""
-    blocks = scratch.keep(_deal(members, ["hub"], similarity, scratch))
-    hubs = blocks.selectExpr("hub", "block", "hub AS doc_id").distinct()
-    keyed = hubs.unionByName(blocks.select(*hubs.columns)).select(F.xxhash64("hub", "block").alias("key"), "doc_id")
-    links = scratch.keep(_verify(keyed, texts, similarity))
-    roots = connected_components(links, [], scratch)
-
-    large = blocks.where("n_blocks > 1").select("hub", "doc_id", "weight")
-    if large.isEmpty():
+
+    def classes(keyed: DataFrame, roots: DataFrame | None) -> DataFrame:
+        links = _verify(keyed, texts, similarity)
+        return connected_components(links if roots is None else links.union(roots.select("node", "root")), [], scratch)
+
+    def within_blocks(neighbours: DataFrame, roots: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        blocks = scratch.keep(_deal(neighbours, ["hub"], similarity, scratch))
+        hubs = blocks.selectExpr("hub", "block", "hub AS doc_id").distinct()
+        keyed = hubs.unionByName(blocks.select(*hubs.columns)).selectExpr("xxhash64(hub, block) AS key", "doc_id")
+        roots, large = classes(keyed, roots), blocks.where("n_blocks > 1").select(*neighbours.columns)
+        return roots, large if large.isEmpty() else _unsettled(large, roots, scratch)
+
+    roots, unsettled = within_blocks(members, None)
+    if unsettled.isEmpty():
+        return roots
+    sets = scratch.keep(_shingle_sets(texts.join(unsettled.select("doc_id", "root").distinct(), "doc_id"), similarity))
+    regrouped = scratch.keep(rare_neighbourhoods(sets, similarity.threshold, scratch))
+    if regrouped.isEmpty():
         return roots
-    loners = scratch.keep(_loners(texts.join(large.select("doc_id").distinct(), "doc_id", "left_semi"), similarity))
-    large = large.join(loners, "doc_id", "left_anti")
-    known = large.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    roots, unsettled = within_blocks(regrouped, roots)
+    return roots if unsettled.isEmpty() else classes(_open_block_pairs(unsettled, similarity, scratch), roots)
+
+
+def _unsettled(members: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members of neighbourhoods with several classes, each with its ``root`` and the largest class's, ``main``."""
+    known = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     known = scratch.keep(known.withColumn("root", F.coalesce("root", "doc_id")))
-    more = _verify(_open_block_pairs(known, similarity, scratch), texts, similarity)
-    return connected_components(roots.selectExpr("node AS a", "root AS b").unionByName(more), [], scratch)
+    class_sizes = known.groupBy("hub", "root").agg(F.count("*").alias("size"))
+    figures = "max_by(root, struct(size, root)) AS main", "sum(size) AS count", "count(*) AS n_classes"
+    mixed = class_sizes.groupBy("hub").agg(*exprs(*figures)).where("n_classes > 1").drop("n_classes")
+    return scratch.keep(salted_join(known, scratch.keep(mixed), ["hub"], "doc_id", scratch))
+
 
+def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    def as_set(doc: Record) -> list[Record]:
+        return [{**doc, "body": None, "elements": _elements(*similarity.bag(doc["body"])).view(np.int64)}]
 
-def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts with so many shingles of their own that none of the others can reach the threshold with them."""
+    return map_records(texts, as_set, "doc_id long, root long, elements array<long>")
 
-    def list_shingles(doc: Record) -> list[Record]:
-        shingles, counts = similarity.bag(doc["body"])
-        return [{"doc_id": doc["doc_id"], "weight": counts.sum(), "shingle": shingles.view(np.int64), "n": counts}]
 
-    bags = map_records(texts, list_shingles, "doc_id long, weight long, shingle array<long>, n array<long>")
-    shingles = bags.selectExpr("doc_id", "weight", "inline(arrays_zip(shingle, n))").groupBy("shingle")
-    only_holder = (F.min(name).alias(name) for name in ("doc_id", "weight", "n"))
-    holders = shingles.agg(F.count("*").alias("n_docs"), *only_holder)
-    own = holders.where("n_docs = 1").groupBy("doc_id", "weight").agg(F.sum("n").alias("n_own"))
-    return own.where(F.expr("(weight - n_own) / weight") < similarity.threshold).select("doc_id")
+def _elements(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Number the occurrences of each shingle, which turns a bag into a set with the same overlaps."""
+    shingle, occurrence = places_in_groups(counts)
+    return shingles[shingle] + mix(occurrence.astype(np.uint64))
 
 
 def _deal(members: DataFrame, group: list[str], similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -157,22 +174,20 @@ def _deal(members: DataFrame, group: list[str], similarity: Similarity, scratch:
     return dealt.fillna({"n_blocks": 1}).withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
 
 
-def _open_block_pairs(known: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Key the members of large neighbourhoods so that any two meet, unless both are of its largest class.
+def _open_block_pairs(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Key the members of large neighbourhoods so that two meet if one ``leads`` and one is outside the largest class.
 
-    Blocks of the others are numbered from 0 and those of that class below 0. Two blocks meet unless both are
-    below 0, and a member goes to every meeting of its block.
+    Those two facts are the bits of a member's ``kind``. A block is of one kind, and its members go to all its meetings.
     """
-    class_sizes = known.groupBy("hub", "root").agg(F.count("*").alias("size"))
-    largest = class_sizes.groupBy("hub").agg(*exprs("max_by(root, struct(size, root)) AS main", "sum(size) AS count"))
-    with_main = salted_join(known, scratch.keep(largest), ["hub"], "doc_id", scratch)
-    sided = with_main.selectExpr("hub", "doc_id", "weight", "root = main AS is_main")
-    dealt = _deal(sided, ["hub", "is_main"], similarity, scratch)
-    blocks = scratch.keep(dealt.selectExpr("hub", "doc_id", "IF(is_main, -1 - block, block) AS block"))
-    ends = blocks.groupBy("hub").agg(*exprs("min(block) AS lowest", "max(block) AS highest", "count(*) AS count"))
-    ranged = salted_join(blocks, scratch.keep(ends.where("highest >= 0")), ["hub"], "doc_id", scratch)
-    visits = ranged.selectExpr("*", "explode(sequence(IF(block < 0, 0, lowest), highest)) AS partner")
-    return visits.selectExpr("xxhash64(hub, least(block, partner), greatest(block, partner)) AS key", "doc_id")
+    kinds = members.withColumn("kind", F.expr("2 * int(leads) + int(root != main)"))
+    blocks = scratch.keep(_deal(kinds, ["hub", "kind"], similarity, scratch))
+    sides = blocks.groupBy("hub").agg(*exprs("collect_set(struct(kind, n_blocks)) AS sides", "count(*) AS count"))
+    visits = (
+        salted_join(blocks, scratch.keep(sides), ["hub"], "doc_id", scratch)
+        .selectExpr("*", "explode(filter(sides, other -> (other.kind | kind) = 3)) AS side")
+        .selectExpr("*", "explode(sequence(side.kind, 4 * side.n_blocks - 1, 4)) AS partner", "4 * block + kind AS own")
+    )
+    return visits.selectExpr("xxhash64(hub, least(own, partner), greatest(own, partner)) AS key", "doc_id")
 
 
 def _verify(keyed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -192,11 +207,9 @@ def _verify(keyed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
 
 def weighted_jaccard(bags: list[Bag]) -> np.ndarray:
     """For each two bags, the sum of the smaller counts over the sum of the larger ones."""
-    shingles, counts = map(np.concatenate, zip(*bags))
-    sizes = np.array([bag_counts.sum() for _, bag_counts in bags])
-    # Numbering the occurrences of a shingle turns a bag into a set, and overlaps into a matrix product.
-    shingle, occurrence = places_in_groups(counts)
-    units = shingles[shingle] + mix(occurrence.astype(np.uint64))
+    sizes = np.array([counts.sum() for _, counts in bags])
+    # As sets, the bags' overlaps are a matrix product.
+    units = _elements(*map(np.concatenate, zip(*bags)))
     order = np.argsort(units)
     holders = np.diff(run_starts(units[order]), append=len(order))
     owners = np.repeat(np.arange(len(bags)), sizes)[order[np.repeat(holders > 1, holders)]]

@@ -1,14 +1,18 @@
 """BagMinHash as an estimator, and near-duplicate classes against brute force."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from isohyet.llm import near_dedup
 from isohyet.llm.bag_minhash import signatures
 from isohyet.llm.near_dedup import Similarity, near_duplicate_classes, weighted_jaccard
+from isohyet.llm.prefix_filter import rare_neighbourhoods
+from isohyet.sources.workspace import Scratch
+from tests.builders import frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 
@@ -90,3 +94,46 @@ def test_classes_are_those_of_all_pairs(spark, block_docs):
 def test_the_threshold_itself_links_and_counts_matter(spark):
     texts = ["la " * 14, "la " * 12, "do " * 104, "do " * 83]
     assert by_id(near_duplicate_classes(documents(spark, texts)), "class_id") == {0: 0, 1: 0, 2: 2, 3: 3}
+
+
+@pytest.mark.parametrize("threshold, most_met", [(0.5, 0.6), (0.8, 0.25)])
+def test_the_prefix_filter_brings_every_similar_pair_together(spark, threshold, most_met):
+    draw = random.Random(3)
+    cores = [set(draw.sample(range(60), draw.randint(1, 30))) for _ in range(12)]
+    sets = [draw.choice(cores) ^ set(draw.sample(range(200), draw.randint(1, 5))) for _ in range(300)]
+    rows = frame(spark, "doc_id long, root long, elements array<long>", [(n, n, [*s]) for n, s in enumerate(sets)])
+    groups = defaultdict(dict)
+    with Scratch(spark) as scratch:
+        for row in rare_neighbourhoods(rows, threshold, scratch).collect():
+            groups[row.hub] |= {row.hub: True, row.doc_id: row.leads}
+    met = {(a, b) for leads in groups.values() for a, b in combinations(sorted(leads), 2) if leads[a] or leads[b]}
+    pairs = list(combinations(range(len(sets)), 2))
+    similar = {(a, b) for a, b in pairs if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold}
+    assert len(similar) > 300 and similar <= met and len(met) < most_met * len(pairs)
+
+
+def templated(n_own_words: list[int]) -> list[str]:
+    return [" ".join([prose(0, 104), *(f"p{page}w{n}" for n in range(own))]) for page, own in enumerate(n_own_words)]
+
+
+def test_pages_of_one_template_cost_comparisons_in_proportion_to_their_number(spark, monkeypatch):
+    compared, verify = Counter(), near_dedup._verify
+
+    def counting(keyed, *others):
+        compared[n_pages] += keyed.count()
+        return verify(keyed, *others)
+
+    monkeypatch.setattr(near_dedup, "_verify", counting)
+    for n_pages in (4000, 8000):
+        pages = templated([18] * n_pages)
+        copies = near_duplicate_classes(documents(spark, pages + [f"{page} more" for page in pages[:50]]))
+        assert by_id(copies.where("is_duplicate"), "class_id") == {n_pages + n: n for n in range(50)}
+    assert compared[8000] < 2.3 * compared[4000]
+
+
+def test_classes_of_templated_pages_are_those_of_all_pairs(spark):
+    draw = random.Random(2)
+    pages = templated([draw.randint(6, 30) for _ in range(150)])
+    texts = pages + [edited(page, 2, draw) for page in pages[:60]] + [prose(0, n) for n in (50, 85, 95)]
+    classes = near_duplicate_classes(documents(spark, texts), Similarity(block_docs=6))
+    assert by_id(classes, "class_id") == brute_force_classes(texts)
