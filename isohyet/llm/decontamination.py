@@ -1,24 +1,38 @@
 """Benchmark decontamination by greedy string tiling (Wise, 1993), which also finds an item whose parts are reordered.
 
-Tokens are runs of letters and digits without case. A *seed* is the fingerprint of ``min_match`` consecutive tokens.
-Every tile holds a seed, so only documents and items that share enough seeds are ever compared.
+Tokens are runs of letters and digits without case, and single characters in scripts that are written without spaces.
+A *seed* is the fingerprint of as many consecutive tokens as an item's shortest tile has. Every tile holds a seed, so
+only documents and items that share enough seeds are ever compared.
 """
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import cache, partial
 
 import numpy as np
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isohyet.llm.frames import named_texts, utf8, with_results
-from isohyet.llm.text import GOLDEN, folded_words, hash_words, merge_spans, places_in_groups, window_hashes
+from isohyet.llm.frames import named_texts, per_row, utf8, with_results
+from isohyet.llm.text import GOLDEN, fold, hash_words, merge_spans, places_in_groups, window_hashes
 from isohyet.operators.hot_keys import salted_join
 from isohyet.sources.tasks import Record, map_records
 from isohyet.sources.workspace import Scratch
 
 MIN_MATCH_TOKENS = 5
 MIN_COVERAGE = 0.6
+# An item such as "Yes" or "New York" is in countless clean documents.
+MIN_ITEM_TOKENS = 3
+
+# Scripts without spaces between words. In the first a character is a syllable or a word; in the others it is a letter,
+# of which so many count as one token.
+_SYLLABIC, _ALPHABETIC = r"\p{Han}\p{Hiragana}\p{Katakana}", r"\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+_LETTERS_PER_TOKEN = 3
+_UNSPACED = regex.compile(rf"[{_SYLLABIC}{_ALPHABETIC}]\p{{M}}*")
+_UNSPACED_LETTER = regex.compile(rf"[{_ALPHABETIC}]")
+# In UTF-8, all their characters begin with a byte beyond these.
+_NARROW_BYTES = bytes(range(0xE0))
 
 # The seed filter has at most 2^27 bits, or 16 MB. A larger benchmark only lets more texts through to the join.
 _MAX_FILTER_LOG2 = 27
@@ -30,30 +44,41 @@ _TILES = "array<struct<item_start: long, doc_start: long, length: long>>"
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH_TOKENS, min_coverage: float = MIN_COVERAGE
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = MIN_MATCH_TOKENS,
+    min_coverage: float = MIN_COVERAGE,
+    min_item: int = MIN_ITEM_TOKENS,
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` whose ``tiles`` cover at least ``min_coverage`` of the item's tokens.
 
     ``benchmark`` has an integer ``item_id``, which may be null, and a ``text``. Tiles are equal runs of at least
-    ``min_match`` tokens that overlap in neither text, so a shorter or null item never matches. Repeated rows on
-    either side count once. ``coverage`` is the share found.
+    ``min_match`` tokens that overlap in neither text. A shorter item is found only whole, and one that is null or has
+    fewer than ``min_item`` tokens never. Repeated rows on either side count once. ``coverage`` is the share found.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
 
     def tile(doc: Record) -> Iterator[Record]:
-        indexed = _IndexedText(folded_words(doc["body"]), min_match)
+        indexed = cache(partial(_IndexedText, tokens_of(doc["body"])))
         for item in doc["items"]:
-            tiles = indexed.tiles(tokens := folded_words(item["item"]))
+            tiles = indexed(item["width"]).tiles(tokens := tokens_of(item["item"]))
             if (coverage := sum(length for _, _, length in tiles) / len(tokens)) >= min_coverage:
                 yield {"doc_id": doc["doc_id"], "item_id": item["item_id"], "coverage": coverage, "tiles": tiles}
 
+    def shortest_tile(item: bytes) -> int | None:
+        tokens = tokens_of(item)
+        n_letters = 0 if item.isascii() else sum(bool(_UNSPACED_LETTER.match(token.decode())) for token in tokens)
+        scale = _LETTERS_PER_TOKEN if 2 * n_letters > len(tokens) else 1
+        return min(scale * min_match, len(tokens)) if len(tokens) >= max(scale * min_item, 1) else None
+
     spark = docs.sparkSession
     with Scratch(spark) as scratch:
         items = benchmark.select("item_id", utf8().alias("item")).distinct()
-        items = scratch.keep(items.withColumn("item_key", F.xxhash64("item_id", "item")))
-        seeds = scratch.keep(_item_seeds(items, min_match, min_coverage, scratch))
-        suspects = scratch.keep(_suspects(named_texts(docs), seeds, min_match))
+        described = {"item_key": F.xxhash64("item_id", "item"), "width": per_row(shortest_tile, "int")("item")}
+        items = scratch.keep(items.withColumns(described).dropna(subset="width"))
+        seeds = scratch.keep(_item_seeds(items, min_coverage, scratch))
+        suspects = scratch.keep(_suspects(named_texts(docs), seeds))
         held = suspects.selectExpr("doc_id", "explode(seeds) AS seed")
         shared = salted_join(held, seeds, ["seed"], "doc_id", scratch).groupBy("doc_id", "item_key")
         pairs = shared.agg((F.sum("reach") >= F.min("needed")).alias("may_match")).where("may_match")
@@ -61,21 +86,25 @@ def find_leaks(
         # A page that lists a whole benchmark is read once per batch of items, not once per item.
         batch = F.floor(F.row_number().over(Window.partitionBy("doc_id").orderBy("item_key")) / _ITEMS_AT_ONCE)
         batches = pairs.withColumn("batch", batch).groupBy("doc_id", "batch")
-        listed = scratch.keep(batches.agg(F.collect_list(F.struct("item_id", "item")).alias("items")))
+        listed = scratch.keep(batches.agg(F.collect_list(F.struct("item_id", "item", "width")).alias("items")))
         candidates = suspects.drop("seeds").join(listed, "doc_id")
         leaks = map_records(candidates, tile, f"doc_id long, item_id long, coverage double, tiles {_TILES}")
         return Scratch(spark).keep(leaks.distinct())
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH_TOKENS, min_coverage: float = MIN_COVERAGE
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = MIN_MATCH_TOKENS,
+    min_coverage: float = MIN_COVERAGE,
+    min_item: int = MIN_ITEM_TOKENS,
 ) -> DataFrame:
     """Add ``contaminated``, the number of leaked items ``n_items``, and the best one's ``item_id`` and ``coverage``.
 
     See ``find_leaks``. Ties go to the lowest item id. Clean rows, among them those without a text or an id, have
     no item and a coverage of 0.
     """
-    leaks = find_leaks(docs, benchmark, min_match, min_coverage)
+    leaks = find_leaks(docs, benchmark, min_match, min_coverage, min_item)
     best = F.min_by("item_id", F.struct(-F.col("coverage"), "item_id")).alias("item_id")
     found = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), best, F.max("coverage").alias("coverage"))
 
@@ -90,11 +119,18 @@ def flag_contaminated(
     return with_results(docs, Scratch(docs.sparkSession).keep(found), verdict)
 
 
+def tokens_of(text: bytes) -> list[bytes]:
+    folded = fold(text)
+    if folded.translate(None, _NARROW_BYTES):
+        folded = _UNSPACED.sub(r" \g<0> ", folded.decode()).encode()
+    return folded.split()
+
+
 def _seeds(tokens: list[bytes], min_match: int) -> np.ndarray:
     return window_hashes(hash_words(tokens), min_match).view(np.int64)
 
 
-def _item_seeds(items: DataFrame, min_match: int, min_coverage: float, scratch: Scratch) -> DataFrame:
+def _item_seeds(items: DataFrame, min_coverage: float, scratch: Scratch) -> DataFrame:
     """Each item's seeds, with the tokens one can cover (``reach``) and those that must be covered (``needed``).
 
     A template that many items share would pair them all with every document that has it. So an item's most
@@ -102,31 +138,33 @@ def _item_seeds(items: DataFrame, min_match: int, min_coverage: float, scratch:
     """
 
     def list_seeds(item: Record) -> list[Record]:
-        return [{"item_key": item["item_key"], "seeds": _seeds(folded_words(item["item"]), min_match)}]
+        return [{**item, "seeds": _seeds(tokens_of(item["item"]), item["width"])}]
 
     def choose(item: Record) -> Iterator[Record]:
-        order = np.lexsort((item["places"], -item["uses"]))
-        granted = np.zeros(len(order) + min_match - 1, bool)
+        order, width = np.lexsort((item["places"], -item["uses"])), item["width"]
+        granted = np.zeros(len(order) + width - 1, bool)
         needed, n_skipped = int(min_coverage * len(granted)), 0
         for place, uses in zip(item["places"][order], item["uses"][order]):
-            gain = min_match - int(granted[place : place + min_match].sum())
+            gain = width - int(granted[place : place + width].sum())
             if uses == 1 or gain >= needed:
                 break
-            granted[place : place + min_match] = True
+            granted[place : place + width] = True
             needed, n_skipped = needed - gain, n_skipped + 1
         for seed, count in zip(*np.unique(item["seeds"][order[n_skipped:]], return_counts=True)):
-            yield {"item_key": item["item_key"], "seed": seed, "reach": count * min_match, "needed": needed}
+            yield {"item_key": item["item_key"], "width": width, "seed": seed, "reach": count * width, "needed": needed}
 
-    listed = map_records(items, list_seeds, "item_key long, seeds array<long>")
-    seeds = scratch.keep(listed.selectExpr("item_key", "posexplode(seeds) AS (place, seed)"))
+    listed = map_records(items, list_seeds, "item_key long, width int, seeds array<long>")
+    seeds = scratch.keep(listed.selectExpr("item_key", "width", "posexplode(seeds) AS (place, seed)"))
     lists = [F.collect_list(name).alias(f"{name}s") for name in ("place", "seed", "use")]
-    by_item = seeds.join(seeds.groupBy("seed").agg(F.count("*").alias("use")), "seed").groupBy("item_key").agg(*lists)
-    return map_records(by_item, choose, "item_key long, seed long, reach long, needed long")
+    counted = seeds.join(seeds.groupBy("seed").agg(F.count("*").alias("use")), "seed")
+    by_item = counted.groupBy("item_key", "width").agg(*lists)
+    return map_records(by_item, choose, "item_key long, width int, seed long, reach long, needed long")
 
 
-def _suspects(texts: DataFrame, item_seeds: DataFrame, min_match: int) -> DataFrame:
+def _suspects(texts: DataFrame, item_seeds: DataFrame) -> DataFrame:
     """The texts with ``seeds`` that a Bloom filter of the items' seeds does not rule out. No other text is moved."""
-    n_slots = 1 << min(max((item_seeds.count() * _FILTER_BITS_PER_SEED).bit_length(), 6), _MAX_FILTER_LOG2)
+    n_seeds, widths = item_seeds.agg(F.count("*"), F.collect_set("width")).first()
+    n_slots = 1 << min(max((n_seeds * _FILTER_BITS_PER_SEED).bit_length(), 6), _MAX_FILTER_LOG2)
     both = F.array(*(F.shiftright("seed", shift).bitwiseAND(n_slots - 1) for shift in _SLOT_SHIFTS))
     slots = item_seeds.select(F.explode(both).alias("slot"))
     words = slots.groupBy(F.shiftright("slot", 6)).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))")).toArrow()
@@ -135,7 +173,8 @@ def _suspects(texts: DataFrame, item_seeds: DataFrame, min_match: int) -> DataFr
     shared = texts.sparkSession.sparkContext.broadcast(bits)
 
     def screen(doc: Record) -> Iterator[Record]:
-        seeds = _seeds(folded_words(doc["body"]), min_match)
+        codes = hash_words(tokens_of(doc["body"]))
+        seeds = np.concatenate([codes[:0], *(window_hashes(codes, width) for width in widths)]).view(np.int64)
         for shift in _SLOT_SHIFTS:
             slots = (seeds >> shift) & (n_slots - 1)
             seeds = seeds[(shared.value[slots >> 6] >> (slots & 63)) & 1 == 1]

@@ -71,3 +71,21 @@ def test_a_page_that_lists_a_whole_benchmark_leaks_every_item(spark):
     items = [(n, prose(n, 15)) for n in range(1500)]
     page = documents(spark, ["\n".join(text for _, text in items)])
     assert by_id(flag_contaminated(page, frame(spark, BENCHMARK, items)), "n_items", "coverage") == {0: (1500, 1)}
+
+
+def test_short_items_and_items_in_scripts_without_spaces_are_found(spark):
+    # Made-up benchmark questions in English, Chinese and Thai.
+    short, thai = "Who wrote Don Quixote?", "เมืองหลวงของประเทศไทยชื่ออะไรและตั้งอยู่ริมแม่น้ำสายใด"
+    halves = "小明有十二个苹果，他送给朋友五个，又从市场买了八个", "请问他现在一共有多少个苹果，比原来多了几个？"
+    texts = [
+        f"{prose(1, 20)} WHO wrote “Don Quixote” {prose(2, 20)}",
+        f"今天的练习题如下{'，'.join(halves)}答案见下页",
+        f"{halves[1]}已知{halves[0]}",
+        f"คำถาม{thai}ตอบ",
+        "Who wrote this? Don Quixote wrote it. Yes.",
+        f"小明有十二个梨。{thai[:12]} {thai[14:28]} ก {thai[30:44]}",
+    ]
+    items = frame(spark, BENCHMARK, list(enumerate([short, "，".join(halves), thai, "Yes."])))
+    found = by_id(flag_contaminated(documents(spark, texts), items), "item_id", "coverage")
+    assert found == dict(enumerate([(0, 1), (1, 1), (1, 1), (2, 1), (None, 0), (None, 0)]))
+    assert (4, 3) in rows_of(find_leaks(documents(spark, texts), items, min_item=1), "doc_id", "item_id")
