@@ -6,6 +6,9 @@ row shares the fate of its document, and a row without a ``doc_id`` is compared
 through every stage.
 """
 
+import hashlib
+from itertools import chain, count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from isohyet.llm import queries
 from isohyet.llm.decontamination import flag_contaminated
 from isohyet.llm.near_dedup import near_duplicate_classes
 from isohyet.llm.phrase_dedup import remove_repeated_phrases
-from isohyet.sources.workspace import new_folder, save
+from isohyet.sources.workspace import Folder, new_folder, save, temporary_results
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +60,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each one's result to a new table under ``out_dir``."""
-    out_dir = out_dir or new_folder(spark, "corpus")
+    """Apply the stages to the folder's ``documents``, writing each one's result to a table under ``out_dir``.
+
+    Running again with the same ``out_dir`` resumes: a stage is skipped if it has finished on the same input files.
+    An unfinished or outdated table stays as it is, and the new one gets a number after its name. A stage's
+    intermediate results are removed as soon as its table is written.
+    """
+    out = Folder(spark, out_dir or new_folder(spark, "corpus"))
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir), f"{out_dir}/{name}")
+        finished = f"_made-from-{hashlib.sha256(repr(sorted(docs.inputFiles())).encode()).hexdigest()[:16]}"
+        names = chain([name], (f"{name}-{number}" for number in count(2)))
+        table = next(table for table in names if out.holds(f"{table}/{finished}") or not out.holds(table))
+        if not out.holds(table):
+            with temporary_results(spark):
+                save(stage(spark, docs, sf_dir), f"{out.uri}/{table}")
+            out.claim(f"{table}/{finished}")
+        docs = spark.read.parquet(f"{out.uri}/{table}")
     return docs
 
 

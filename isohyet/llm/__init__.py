@@ -1,12 +1,14 @@
 """Preparing text for language-model training: filter it, remove repeats and leaks, count and pack its tokens.
 
-Operators take a DataFrame with an integer ``doc_id`` and a ``text``, and agree on these cases:
+Operators on documents take a DataFrame with an integer ``doc_id`` and a ``text``, and agree on these cases:
 
 - A null text is an empty text. Texts are always read whole, however long.
 - Rows with the same ``doc_id`` are copies of one document, and each gets that document's result.
-- A row without a ``doc_id`` is scored like any other, but is neither compared with other rows nor learned from.
+- A row without a ``doc_id`` is scored like any other, but is compared with no other row and can have no label.
+  The models that need no table of labels, of rule accuracies and of languages, learn from it too.
 - An empty table gives an empty result.
 - Operators that add columns keep the caller's other columns, and replace those of the same name.
 
-Results that took several steps are tables under ``spark.checkpoint.dir``, so they outlive any executor.
+Those on URLs and conversations state their own cases. Results that took several steps are tables under
+``spark.checkpoint.dir``, so they outlive any executor.
 """

@@ -1,7 +1,7 @@
 """Handing texts and groups of rows to Python in Arrow batches."""
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from itertools import batched, groupby
 from typing import Any
 
@@ -54,9 +54,10 @@ def with_fields(frame: DataFrame, record: Column, columns: Callable[[Column], di
     return frame.withColumn(name, record).withColumns(columns(F.col(name))).drop(name)
 
 
-def packed(frame: DataFrame, *names: str) -> DataFrame:
-    """The named columns, and all columns in the record ``given``, where no working column can clash with them."""
-    return frame.select(*names, F.struct("*").alias("given"))
+def packed(frame: DataFrame, *names: str, without: Collection[str] = ()) -> DataFrame:
+    """The named columns, and the record ``given``, in which no working column can clash with the frame's own."""
+    given = F.struct("*").dropFields(*without) if without else F.struct("*")
+    return frame.select(*names, given.alias("given"))
 
 
 def given_columns(rows: DataFrame) -> DataFrame:

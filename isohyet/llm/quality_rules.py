@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.llm.fitting import probability, sigmoid
+from isohyet.llm.frames import given_columns, packed
 from isohyet.llm.text_stats import statistics, text_counts
 from isohyet.sources.workspace import Scratch
 
@@ -95,22 +96,25 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
 
 
 def judge_quality(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5
+    docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5, keep_text: bool = True
 ) -> tuple[DataFrame, LabelModel]:
-    """Per row: ``doc_id``, the text's counts, the rules' ``votes``, the posterior ``p_good``, and ``is_good``.
+    """Add the text's counts, the rules' ``votes``, the posterior ``p_good``, and ``is_good``.
 
     Also returns the fitted model. Every row counts towards it, repeated or without an id. All rules abstain on a
     text without words, which is never good; any other is good from ``min_probability`` on, ties included.
+    The rows are written once before the model is fitted, so turn ``keep_text`` off if only the verdicts are wanted.
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"give 1 to {MAX_RULES} rules")
-    counted = Scratch(docs.sparkSession).keep(docs.select("doc_id", text_counts().alias("counts")))
+    rows = packed(docs, "text", without=() if keep_text else ["text"])
+    counted = Scratch(docs.sparkSession).keep(rows.select("given", text_counts().alias("counts")))
     values, has_words = statistics(F.col("counts")), F.col("counts.n_words") > 0
     votes = F.array(*(F.when(has_words, rule.vote(values)).otherwise(ABSTAIN) for rule in rules))
-    voted = counted.select("doc_id", "counts.*", votes.alias("votes"))
+    voted = counted.select("given", "counts.*", votes.alias("votes"))
 
     patterns = voted.groupBy("votes").count().orderBy("votes").toArrow()
     table = patterns["votes"].combine_chunks().flatten().to_numpy().reshape(-1, len(rules))
     model = fit_label_model(table, patterns["count"].to_numpy())
     scored = voted.withColumn("p_good", model.posterior(F.col("votes")))
-    return scored.withColumn("is_good", (F.col("n_words") > 0) & (F.col("p_good") >= min_probability)), model
+    is_good = (F.col("n_words") > 0) & (F.col("p_good") >= min_probability)
+    return given_columns(scored.withColumn("is_good", is_good)), model

@@ -52,7 +52,7 @@ def substring_dedup(spark: SparkSession, data: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data: str) -> DataFrame:
     """Per document, its counts and whether it is ``kept``: neither short nor repetitive, and probably good."""
-    judged, _ = judge_quality(_texts(spark, data))
+    judged, _ = judge_quality(_texts(spark, data), keep_text=False)
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     verdicts = failed.alias("base_failed"), (~failed & F.col("is_good")).alias("kept")
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
@@ -62,7 +62,7 @@ def quality_rules(spark: SparkSession, data: str) -> DataFrame:
 def token_counts(spark: SparkSession, data: str, cache_dir: str | None = None) -> DataFrame:
     """Per document, its bytes and tokens and whether it overflows a sequence. Name a ``cache_dir`` to reuse counts."""
     cache_dir = cache_dir or new_folder(spark, "token-counts")
-    counts = count_tokens(_texts(spark, data), Tokenizer(spark, TOKENIZER_FILE), cache_dir)
+    counts = count_tokens(_texts(spark, data), Tokenizer(spark, TOKENIZER_FILE), cache_dir, keep_text=False)
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"))
 
 
@@ -94,7 +94,7 @@ def minhash_near_dedup(spark: SparkSession, data: str) -> DataFrame:
 
 
 def quality_classifier(spark: SparkSession, data: str) -> DataFrame:
-    """Per document, the learned probability that it is of good quality."""
+    """Per document, the learned probability that it is of good quality. A score at the threshold predicts 1."""
     docs = _texts(spark, data)
     return _predictions(quality_model(docs, data).score(docs), _QUALITY_FOLD, MIN_QUALITY_SCORE)
 
@@ -107,7 +107,7 @@ def language_id(spark: SparkSession, data: str) -> DataFrame:
 
 
 def toxicity(spark: SparkSession, data: str) -> DataFrame:
-    """Per document, its learned toxicity score."""
+    """Per document, its learned toxicity score. A score at the threshold predicts 1."""
     docs = _texts(spark, data)
     model = fit_toxicity_classifier(docs, _training_labels(spark, data, "toxic", _TOXICITY_FOLD))
     return _predictions(model.score(docs), _TOXICITY_FOLD, MIN_TOXICITY_SCORE)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.llm.encoding import ID_BYTES, Tokenizer
-from isohyet.llm.frames import utf8
+from isohyet.llm.frames import given_columns, packed, utf8
 from isohyet.operators.hot_keys import salted_join
 from isohyet.sources.workspace import Folder, Scratch
 
@@ -15,9 +15,13 @@ _ENTRIES = "digest binary, n_tokens long"
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer: Tokenizer, cache_dir: str, normalise: Callable[[Column], Column] | None = None
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    cache_dir: str,
+    normalise: Callable[[Column], Column] | None = None,
+    keep_text: bool = True,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_bytes``, ``n_tokens``, and ``was_cached`` if the count was there before this run.
+    """Add ``n_bytes``, ``n_tokens``, and ``was_cached`` if the count was there before this run.
 
     The cache is a Parquet folder per tokenizer version, keyed by the SHA-256 of the normalised content. Distinct
     misses are encoded once and appended. By default, normalising only turns a null into the empty text and takes
@@ -25,6 +29,7 @@ def count_tokens(
     ``normalise``: the cleaned text is then what is measured, and its variants share an entry.
 
     Repeated rows and rows without an id are all counted. Runs that overlap may append an entry twice, to no harm.
+    The rows are joined to their counts, so turn ``keep_text`` off if only the counts are wanted.
     """
 
     @F.arrow_udf("long")
@@ -33,12 +38,13 @@ def count_tokens(
 
     spark, folder = docs.sparkSession, f"{cache_dir}/version={tokenizer.version}"
     body = utf8(normalise(F.col("text")) if normalise else "text")
-    content = docs.select("doc_id", body.alias("body")).withColumn("digest", F.unhex(F.sha2("body", 256)))
+    given = packed(docs, "doc_id", "text", without=() if keep_text else ["text"])
+    content = given.select("doc_id", "given", body.alias("body")).withColumn("digest", F.unhex(F.sha2("body", 256)))
     is_warm = bool(Folder(spark, folder).names())
     stored = spark.read.schema(_ENTRIES).parquet(folder) if is_warm else spark.createDataFrame([], _ENTRIES).limit(0)
 
     with Scratch(spark) as scratch:
-        rows = scratch.keep(content.select("doc_id", "digest", F.length("body").cast("long").alias("n_bytes")))
+        rows = scratch.keep(content.select("doc_id", "given", "digest", F.length("body").cast("long").alias("n_bytes")))
         # One document stands for each distinct text, so the copies of a text are never gathered in one task.
         holder = F.coalesce("doc_id", F.lit(0))
         distinct = rows.groupBy("digest").agg(F.min(holder).alias("holder"), F.count("*").alias("count"))
@@ -50,4 +56,5 @@ def count_tokens(
         if not fresh.isEmpty():
             fresh.drop("count").write.mode("append").parquet(folder)
         counts = hits.withColumn("was_cached", F.lit(True)).unionByName(fresh.withColumn("was_cached", F.lit(False)))
-        return Scratch(spark).keep(salted_join(rows, counts, ["digest"], "doc_id", scratch).drop("digest"))
+        counted = salted_join(rows, counts, ["digest"], "doc_id", scratch).drop("digest", "doc_id")
+        return given_columns(Scratch(spark).keep(counted))

@@ -7,10 +7,16 @@ import pytest
 import corpus_pipeline
 from isohyet.llm import queries
 from isohyet.llm.decontamination import flag_contaminated
+from isohyet.llm.encoding import Tokenizer
+from isohyet.llm.language_id import fit_language_filters
 from isohyet.llm.near_dedup import near_duplicate_classes
 from isohyet.llm.phrase_dedup import remove_repeated_phrases
+from isohyet.llm.quality_rules import judge_quality
 from isohyet.llm.rule_ensemble import RuleEnsemble
 from isohyet.llm.suffix_dedup import remove_repeated_bytes
+from isohyet.llm.token_cache import count_tokens
+from isohyet.llm.toxicity import ToxicityModel
+from isohyet.sources.workspace import Folder, shared_root
 from tests.builders import frame, rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, junk, prose, write_folder
 
@@ -71,6 +77,32 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, odd_data, tmp_path):
     assert rows_of(pieces.where("piece = 0"), "doc_id") == rows_of(stages[-1], "doc_id")
 
 
+def test_a_run_stopped_in_packing_resumes_there_and_leaves_no_scratch(spark, odd_data, tmp_path, monkeypatch):
+    started, shared = [], Folder(spark, shared_root(spark))
+    before, names = set(shared.names()), [name for name, _ in corpus_pipeline.STAGES]
+
+    def logged(name, stage):
+        def run(*arguments):
+            started.append(name)
+            is_stopped = len(started) == len(names)
+            return stage(*arguments).where("raise_error('stopped by the test') IS NULL" if is_stopped else "true")
+
+        return name, run
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [logged(*stage) for stage in corpus_pipeline.STAGES])
+    with pytest.raises(Exception, match="stopped by the test"):
+        corpus_pipeline.run(spark, odd_data, str(tmp_path))
+    resumed, repeated = (rows_of(corpus_pipeline.run(spark, odd_data, str(tmp_path))) for _ in range(2))
+    assert started == [*names, names[-1]] and resumed and resumed == repeated
+    assert set(shared.names()) == before
+
+
+def test_other_documents_are_not_taken_for_those_of_a_finished_run(spark, odd_data, empty_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, lambda spark, docs, folder: docs) for name in "ab"])
+    sizes = [corpus_pipeline.run(spark, data, str(tmp_path)).count() for data in (odd_data, empty_data)]
+    assert sizes[0] > sizes[1] == 0
+
+
 @pytest.mark.parametrize("query", PER_DOCUMENT)
 def test_every_row_gets_a_result_and_repeated_rows_the_same(spark, odd_data, query):
     rows = rows_of(query(spark, odd_data).drop("held_out", "is_duplicate"))
@@ -91,16 +123,23 @@ def test_empty_tables_give_empty_results(spark, empty_data, query):
     assert query(spark, empty_data).collect() == []
 
 
-def test_operators_keep_other_columns_and_leave_unnamed_and_repeated_rows_alone(spark):
+def test_operators_keep_other_columns_and_leave_unnamed_and_repeated_rows_alone(spark, tmp_path):
     text, schema = prose(1, 40), "doc_id long, text string, body string, key string, starts string, score string"
     docs = frame(spark, schema, [(n, text, "b", "k", "s", "old") for n in (1, 1, None)])
     benchmark = frame(spark, "item_id long, text string", [(1, text)])
+    names = "lang lang_pred given counts votes n_words n_bytes digest count".split()
+    clashing = docs.selectExpr("*", *(f"'aa' AS {name}" for name in names))
+    tokenizer = Tokenizer(spark, queries.TOKENIZER_FILE)
     outcomes = [
         (remove_repeated_phrases(docs), "n_removed", [0, 0, 0]),
         (remove_repeated_bytes(docs), "size(removed)", [0, 0, 0]),
         (near_duplicate_classes(docs), "is_duplicate", [False] * 3),
         (flag_contaminated(docs, benchmark), "contaminated", [False, True, True]),
         (RuleEnsemble(0.0, {}).score(docs), "score", [0.5] * 3),
+        (ToxicityModel(0.0, {}).score(docs), "score", [0.5] * 3),
+        (fit_language_filters(clashing).identify(clashing), "lang_pred || int(score)", ["aa1"] * 3),
+        (judge_quality(clashing)[0], "n_words || given || counts", ["40aaaa"] * 3),
+        (count_tokens(clashing, tokenizer, tmp_path), "n_bytes || digest || count", [f"{len(text)}aaaa"] * 3),
     ]
     for result, column, values in outcomes:
         expected = [(n, text, "b", "k", "s", value) for n, value in zip((None, 1, 1), values)]

@@ -20,7 +20,7 @@ from isohyet.llm.encoding import Tokenizer, pack_ids
 from isohyet.llm.packing import assemble_sequences, pack_documents, sum_of_squares
 from isohyet.llm.token_cache import count_tokens
 from tests.builders import read_table, rows_of
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, write_folder
 
 FRAGMENTS = [*" \n\t\r\x0b\x0c\x1c\x00\x7f\x85\xa0   　'.,<|>aZ7é—日", "  ", "'s", "'ll", "<|endoftext|>"]
 
@@ -78,6 +78,12 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     assert spark.read.parquet(str(cache)).count() == 5
 
 
+def test_a_document_is_over_the_limit_from_one_token_more_than_a_sequence(spark, tmp_path):
+    data = write_folder(tmp_path, [{"doc_id": n, "text": " a" * n} for n in (1024, 1025)])
+    counts = by_id(queries.token_counts(spark, data), "n_tokens", "over_limit")
+    assert counts == {1024: (1024, False), 1025: (1025, True)}
+
+
 def test_each_placement_minimises_the_sum_of_squares():
     capacity, draw = 20, random.Random(1)
     lengths, gaps = [draw.randint(1, capacity) for _ in range(300)], {}
