@@ -89,7 +89,8 @@ def judge_urls(
         winners = confirmed.agg(F.max("precedence").alias("winner"))
         ruled = results.keep(winners.select(address, "count", "winner.rule", "winner.action"))
 
-    judged = salted_join(located, ruled, ["address"], "page_id", results, "left")
+    # The ruled addresses grow with the pages, and compress so well that Spark would take them for a small table.
+    judged = salted_join(located, ruled, ["address"], "page_id", results, "left", hint="merge")
     verdict = F.coalesce("action", F.lit(default)).alias("verdict")
     return given_columns(judged.select("given", "host", "path", "rule", verdict))
 
