@@ -14,11 +14,12 @@ from isohyet.analytics.boxes import zone_series
 from isohyet.analytics.sites import point_series
 from isohyet.cli.arguments import query_arguments
 from isohyet.functions import ColumnOrName
-from isohyet.functions.geo import GLOBE, Box
+from isohyet.functions.geo import Box
 from isohyet.jobs import feeds, routines
 from isohyet.jobs.cube_sync import CubeLoader
 from isohyet.jobs.forecast_files import decode_for_scenes, require_codes
 from isohyet.jobs.ingest import ingest
+from isohyet.jobs.scans import read_grid_source
 from isohyet.jobs.summary import RunSummary
 from isohyet.jobs.tile_sync import sync_tiles
 from isohyet.operators import audit
@@ -46,7 +47,6 @@ from isohyet.schemas import SERIES
 from isohyet.sources import grib
 from isohyet.sources.batches import BatchLog
 from isohyet.sources.cube_store import CubeStore
-from isohyet.sources.data_source import read_source
 from isohyet.sources.documents import export_ledgers, import_ledgers
 from isohyet.sources.download import WEB_WORKERS, as_fetch_log, download
 from isohyet.sources.objects import ObjectFolder
@@ -297,13 +297,7 @@ class Commands:
 
     def peek(self) -> None:
         """Print what a registered grid source has for some variables, days and a box, without loading it."""
-        request, name = self.request, self.options.name
-        feed, selection = feeds.registered_feed(name), select_variables(request, self.tables.datasets)
-        if not isinstance(feed, feeds.GridFeed):
-            raise RequestError(f"{name} is no grid source")
-        wanted = selection.among("var_name") & F.col("obs_date").between(*selection.span(request.as_of))
-        inside = Box.fixed(request.bbox or GLOBE).holds()
-        samples = read_source(name, feed.source, selection.datasets, request.as_of, wanted & inside)
+        samples = read_grid_source(self.options.name, self.request, self.tables.datasets)
         self._show("peek", samples, "var_name", "valid_time", F.desc("lat"), "lon")
 
     def stream(self) -> None:

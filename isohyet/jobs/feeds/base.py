@@ -22,6 +22,9 @@ from isohyet.sources.batches import Table
 from isohyet.sources.download import RunDownloads
 from isohyet.sources.workspace import Scratch
 
+# Aggregates of tiles: the days of those that have no state, and their number.
+UNSETTLED_FIGURES = "collect_set(IF(state IS NULL, obs_date, NULL))", "count(IF(state IS NULL, 1, NULL))"
+
 
 @dataclass(frozen=True)
 class Demand:

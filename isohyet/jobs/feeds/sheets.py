@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions.days import days_of, runs_hold
-from isohyet.jobs.feeds.base import Demand, Feed, SliceDelivery, TileDelivery, existing_tiles
+from isohyet.functions import exprs
+from isohyet.functions.days import days_of, one_of, runs_hold
+from isohyet.functions.values import choose_sentinel
+from isohyet.jobs.feeds.base import UNSETTLED_FIGURES, Demand, Feed, SliceDelivery, TileDelivery, existing_tiles
 from isohyet.operators import cubes, rasters, tiling
-from isohyet.operators.layout import on_days_of
+from isohyet.operators.settings import dataset_settings
 from isohyet.schemas import SERIES, SLICE, TILE, VARIABLE, VARIABLE_DAY
 from isohyet.sources import adapters
 
@@ -27,27 +29,29 @@ class RasterFeed(Feed):
 
     def _demanded(self, demand: Demand, bounds: Sequence[float] | None) -> DataFrame:
         among = demand.selection.among
-        return rasters.reaching(demand.on_days(self.day_rasters.where(among("dataset_id") & among("var_name"))), bounds)
+        sheets = demand.on_days(self.day_rasters.where(among("dataset_id") & among("var_name")))
+        masked = sheets.withColumn("sentinel", choose_sentinel(demand.selection.nodata)).drop("nodata_tag")
+        return rasters.reaching(masked, bounds)
 
     def slices(self, demand: Demand, work: DataFrame, grids: DataFrame) -> SliceDelivery:
-        sheets = self._demanded(demand, demand.bounds)
+        sheets, scratch = self._demanded(demand, demand.bounds), demand.scratch
         windows = rasters.scene_windows(sheets, work, on=VARIABLE).where(runs_hold("pending_runs"))
-        newest = demand.scratch.keep(rasters.newest(windows.select(*SLICE, *rasters.AGE, *rasters.WINDOW), SLICE))
-        masked = rasters.with_sentinel(sheets, demand.selection.datasets)
-        chosen = demand.scratch.keep(rasters.cut_windows(masked, newest, newest.count()))
+        newest = rasters.newest(windows.select(*SLICE, *rasters.AGE, *rasters.WINDOW), SLICE)
+        chosen = scratch.keep(rasters.cut_windows(sheets, *scratch.keep_measured(newest, F.count("*"))))
 
         new_axes = cubes.sample_axes(demand.without_cube(chosen.where("sound"), grids))
+        new_axes = scratch.keep(new_axes) if demand.creates_cubes else new_axes
         judged = rasters.judge_alignment(chosen, grids.select(*new_axes.columns).unionByName(new_axes))
         fitting = judged.where(rasters.FITS).withColumnRenamed("raster_id", "origin_id")
         return SliceDelivery(slice_outcomes(judged), rasters.cells_on_axes(fitting, [*SLICE, "origin_id"]), new_axes)
 
     def tiles(self, demand: Demand, settled: DataFrame) -> TileDelivery:
         in_range = demand.selection.within_range(self._demanded(demand, demand.tile_reach()))
-        sheets = rasters.with_sentinel(in_range, demand.selection.datasets, "tile_size")
-        chosen = demand.scratch.keep(demand.on_tiles(tiling.newest_per_tile(sheets)).join(settled, TILE, "left"))
-        wanted = chosen.where("state IS NULL")
-        sheets, n_wanted = on_days_of(sheets, wanted)
-        return TileDelivery(tiling.cut_padded(sheets, wanted, n_wanted), existing_tiles(chosen))
+        sheets = in_range.join(dataset_settings(demand.selection.datasets, "tile_size"), "dataset_id")
+        known = demand.on_tiles(tiling.newest_per_tile(sheets)).join(settled, TILE, "left")
+        chosen, days, n_wanted = demand.scratch.keep_measured(known, *exprs(*UNSETTLED_FIGURES))
+        cut = tiling.cut_padded(sheets.where(one_of("obs_date", days)), chosen.where("state IS NULL"), n_wanted)
+        return TileDelivery(cut, existing_tiles(chosen))
 
 
 def slice_outcomes(judged: DataFrame) -> DataFrame:

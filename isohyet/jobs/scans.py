@@ -1,16 +1,19 @@
-"""Read what a table of requests asks for straight from a registered source or a folder, without storing it."""
+"""Read what requests ask for straight from a registered source or a folder, without storing it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isohyet.functions.geo import GLOBE, Box
 from isohyet.operators import rasters
 from isohyet.operators.layout import spread
 from isohyet.operators.settings import configured_variables, scene_boxes
 from isohyet.plans.cubes import named_scenes
 from isohyet.plans.request_table import WANTS_CUBES, asked_variables, check_requests
-from isohyet.plans.requests import clamp_range
+from isohyet.plans.requests import RequestError, RunRequest, clamp_range, select_variables
 from isohyet.schemas import SERIES, SLICE, VARIABLE
 from isohyet.sources import adapters
+from isohyet.sources.data_source import read_source
+from isohyet.sources.gridded import GridSource
 from isohyet.sources.raster_folder import RasterFolder
 from isohyet.sources.results import save_result
 from isohyet.sources.workspace import Scratch
@@ -52,3 +55,13 @@ def scan_folder(
     scan = folder.scan(reads)
     save_result(scan.unreadable, "unreadable_files", out_dir)
     return scan.cells
+
+
+def read_grid_source(name: str, request: RunRequest, datasets: DataFrame) -> DataFrame:
+    """The values that the grid source of this name has for a request's variables, days and box."""
+    source, selection = adapters.REGISTERED.get(name), select_variables(request, datasets)
+    if not isinstance(source, GridSource):
+        raise RequestError(f"no grid source is registered as {name!r}")
+    wanted = selection.among("var_name") & F.col("obs_date").between(*selection.span(request.as_of))
+    inside = Box.fixed(request.bbox or GLOBE).holds()
+    return read_source(name, source, selection.datasets, request.as_of, wanted & inside)

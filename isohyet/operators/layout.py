@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isohyet.functions import exprs
-from isohyet.functions.days import one_of
 
 # Rows of keys, at roughly a hundred bytes each, that may be copied to every executor.
 BROADCAST_ROW_LIMIT = 500_000
@@ -41,12 +40,6 @@ def days_in(frame: DataFrame) -> list[date]:
     return frame.agg(F.collect_set("obs_date")).first()[0]
 
 
-def on_days_of(large: DataFrame, wanted: DataFrame) -> tuple[DataFrame, int]:
-    """The rows of ``large`` on the days of ``wanted``, by a filter that prunes files; and how many are wanted."""
-    days, n_wanted = wanted.agg(F.collect_set("obs_date"), F.count("*")).first()
-    return large.where(one_of("obs_date", days)), n_wanted
-
-
 def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later steps filter or join on.
 

@@ -8,12 +8,10 @@ a block, is also cut down by constant filters, which reach the file scan.
 import math
 from collections.abc import Collection, Sequence
 from datetime import date
-from functools import reduce
 from itertools import batched
-from operator import and_, or_
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from isohyet.functions import exprs
@@ -60,18 +58,18 @@ def cells_near(cells: Cells, wanted: DataFrame) -> tuple[DataFrame, int]:
     """The wanted values along with few others, and the number of ``wanted`` rows."""
     scenes = _reach_per_scene(wanted)
 
-    def among(name: str) -> Column:
-        return _among(name, {value for scene in scenes for value in scene[name]})
+    def among(*names: str) -> str:
+        return " AND ".join(_among(name, {value for scene in scenes for value in scene[name]}) for name in names)
 
-    is_named = all(scene.scene is not None for scene in scenes)
-    series = reduce(and_, map(among, VARIABLE), _among("scene", [s.scene for s in scenes]) if is_named else F.lit(True))
+    names = [scene.scene for scene in scenes]
+    series = among(*VARIABLE) if None in names else f"{among(*VARIABLE)} AND {_among('scene', names)}"
     if not isinstance(cells, DataFrame):
         cells = cells.cells(blocks_holding(cells.blocks().where(series), wanted))
-    groups = batched(scenes, max(math.ceil(len(scenes) / MAX_TERMS), 1))
-    near = cells.where(series & among("lat") & among("lon") & reduce(or_, map(_in_periods, groups), F.lit(False)))
+    periods = map(_in_periods, batched(scenes, max(math.ceil(len(scenes) / MAX_TERMS), 1)))
+    near = cells.where(f"{series} AND {among(*CELL)} AND ({' OR '.join(['false', *periods])})")
     if "area" in cells.columns:
         # Only loaded rows have a square of their own.
-        near = near.where(F.isnull("area") | among("area"))
+        near = near.where(f"area IS NULL OR {among('area')}")
     return near, sum(scene.n_wanted for scene in scenes)
 
 
@@ -88,20 +86,25 @@ def _reach_per_scene(wanted: DataFrame) -> list[Row]:
     return scenes if len(scenes) <= MAX_LISTED else wanted.select(F.lit(None).alias("scene"), *figures).collect()
 
 
-def _among(name: str, values: Collection[str] | Collection[float]) -> Column:
-    ordered = sorted(values)
-    if len(ordered) > MAX_LISTED:
-        return F.col(name).between(ordered[0], ordered[-1])
-    if not ordered or isinstance(ordered[0], str):
-        return F.col(name).isin(ordered)
-    # As text, thousands of numbers reach the JVM in one call.
-    return F.expr(f"{name} IN ({', '.join(f'{n!r}D' if isinstance(n, float) else str(n) for n in ordered)})")
+def _literal(value: str | float | date) -> str:
+    """The filters are SQL text, so that thousands of values reach the JVM in one call."""
+    forms = {str: lambda text: f"string(X'{text.encode().hex()}')", float: "{!r}D".format, date: "DATE '{}'".format}
+    return forms.get(type(value), str)(value)
 
 
-def _in_periods(scenes: Sequence[Row]) -> Column:
+def _between(name: str, low: str | float | date | None, high: str | float | date | None) -> str:
+    limits = (f"{name} {sign} {_literal(value)}" for sign, value in ((">=", low), ("<=", high)) if value is not None)
+    return " AND ".join(["true", *limits])
+
+
+def _among(name: str, values: Collection[str] | Collection[float]) -> str:
+    if len(values) > MAX_LISTED:
+        return _between(name, min(values), max(values))
+    return f"{name} IN ({', '.join(map(_literal, sorted(values)))})" if values else "false"
+
+
+def _in_periods(scenes: Sequence[Row]) -> str:
     """Whether a row is of these neighbouring scenes, and within the days that any of them is wanted on."""
     firsts, finals = [scene.earliest for scene in scenes], [scene.latest for scene in scenes]
-    tests = [] if scenes[0].scene is None else [F.col("scene").between(scenes[0].scene, scenes[-1].scene)]
-    tests += [] if None in firsts else [F.col("obs_date") >= min(firsts)]
-    tests += [] if None in finals else [F.col("obs_date") <= max(finals)]
-    return reduce(and_, tests, F.lit(True))
+    days = _between("obs_date", None if None in firsts else min(firsts), None if None in finals else max(finals))
+    return f"({_between('scene', scenes[0].scene, scenes[-1].scene)} AND {days})"

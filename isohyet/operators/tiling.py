@@ -49,14 +49,13 @@ def cut_padded(rasters: DataFrame, wanted: DataFrame, n_wanted: int | None = Non
 
     The tile is moved to the nearest whole pixel of the raster's grid. What lies outside the raster is
     filled with the sentinel, or with 0 if there is none. Tiles of broken rasters have null ``pixels``.
-    If ``n_wanted`` is known to be small, the other sheets are dropped in the scan.
+    If ``n_wanted`` is known to be small, tiles are cut in the scan and no sheet is shuffled.
     """
     per_raster = wanted.groupBy("raster_id").agg(
         F.expr("collect_list(struct(tile_id, tile_south, tile_west)) AS tiles")
     )
     chosen = per_raster if n_wanted is None else broadcast_if_few(per_raster, n_wanted)
-    sheets = rasters.join(chosen, "raster_id").dropDuplicates(["raster_id"])
-    placed = sheets.selectExpr(
+    placed = rasters.join(chosen, "raster_id").selectExpr(
         "*",
         "int(rint(tile_size / px_deg)) AS side",
         "coalesce(sentinel, 0F) AS filler",
@@ -81,7 +80,8 @@ def cut_padded(rasters: DataFrame, wanted: DataFrame, n_wanted: int | None = Non
             north - w.top * px_deg AS north,
             IF({IS_SOUND}, flatten(transform(sequence(w.top, w.top + side - 1), r -> {tile_row})), NULL) AS pixels)))
     """
-    return placed.selectExpr(*VARIABLE_DAY, *AGE, "px_deg", "side AS n_rows", "side AS n_cols", "sentinel", tiles)
+    cut = placed.selectExpr(*VARIABLE_DAY, *AGE, "px_deg", "side AS n_rows", "side AS n_cols", "sentinel", tiles)
+    return spread(cut, *TILE).dropDuplicates(TILE)
 
 
 def to_nearest_pixels(cells: DataFrame, px_deg: float) -> DataFrame:

@@ -68,6 +68,13 @@ class Selection:
         """Whether a source's column holds one of the selected variables' values for a setting."""
         return F.col(name).isin(sorted({row[setting or name] for row in self.rows} - {None}))
 
+    @property
+    def nodata(self) -> Column:
+        """The configured sentinel of the row's dataset, without a join."""
+        known = {row.dataset_id: row.nodata for row in self.rows}
+        sentinels = F.create_map(*(F.lit(item) for entry in known.items() for item in entry))
+        return sentinels.cast("MAP<STRING, DOUBLE>")[F.col("dataset_id")]
+
     @property
     def largest_tile_size(self) -> int:
         return max((row.tile_size_deg or DEFAULT_TILE_SIZE for row in self.rows), default=DEFAULT_TILE_SIZE)

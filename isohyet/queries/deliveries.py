@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from isohyet.jobs.feeds import FORECAST_FEEDS
 from isohyet.jobs.forecast_files import decode_for_scenes
+from isohyet.jobs.scans import read_grid_source
 from isohyet.operators import daily, rasters, spatial
 from isohyet.operators.settings import all_variables
 from isohyet.plans.cubes import days_to_skip, with_pending_runs
@@ -16,6 +17,7 @@ from isohyet.queries.defaults import EVERYTHING
 from isohyet.schemas import FORECAST_FIELD, VARIABLE
 from isohyet.sources import grib
 from isohyet.sources.batches import BatchLog
+from isohyet.sources.data_source import profile_days
 from isohyet.sources.download import RunDownloads, with_checksums
 from isohyet.sources.objects import ObjectFolder
 from isohyet.sources.origins import Origin, RecordedOrigin
@@ -88,6 +90,11 @@ def decode_forecast_files(
     return rows.selectExpr("file_id", *FORECAST_FIELD, "cycle_time", "step_hours", "lat", "wrapped_lon AS lon", "val")
 
 
+def profile_source(spark: SparkSession, data: Data, source: str = "", request: RunRequest = EVERYTHING) -> DataFrame:
+    """What a registered grid ``source`` has per variable and day, to choose its daily rule before it is loaded."""
+    return profile_days(read_grid_source(source, request, Tables.of(spark, data).datasets))
+
+
 def stage_downloads(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Unwrap every download into ``files``, and return each fetch's outcome. The reasons are saved as ``staged``."""
     tables, out_dir = Tables.of(spark, data), out_dir or new_folder(spark, "staging")

@@ -131,25 +131,13 @@ class CubeStore:
         return versions.unionByName(compacted, allowMissingColumns=True)
 
     def cells(self, blocks: DataFrame | None = None, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-        """The current ones of the :meth:`cell_versions`.
-
-        Replaced slices are dropped during the scan while the loaded slices are few enough to broadcast. Beyond
-        that, only the rows of days that some load has touched are shuffled to be checked.
-        """
-        versions, attempts = self.cell_versions(blocks), self.log.recent(SLICES)
-        if self._base_cells() is not None and self.log.snapshot_number(SLICES):
-            # The table that the store was built on still has the slices that earlier loads replaced.
-            attempts = self.slices()
-        if attempts is None:
-            return versions
-        loaded = attempts.where("outcome = 'written'")
-        if attempts.count() <= broadcast_limit:
-            return newest_only(versions, F.broadcast(loaded), SLICE)
-        # At most one row per configured variable and day.
-        touched = F.broadcast(loaded.groupBy(*VARIABLE_DAY).agg(F.max("batch").alias("last_batch")))
-        marked = versions.join(touched, VARIABLE_DAY, "left")
-        safe, doubtful = marked.where("(batch < last_batch) IS NOT TRUE"), marked.where("batch < last_batch")
-        return safe.unionByName(newest_only(doubtful, loaded, SLICE)).select(*versions.columns)
+        """The current ones of the :meth:`cell_versions`."""
+        versions, recent = self.cell_versions(blocks), self.log.recent(SLICES)
+        if self._base_cells() is None or not self.log.snapshot_number(SLICES):
+            return _without_replaced(versions, recent, broadcast_limit)
+        # Only the table that the store was built on still has slices that were replaced before the last compaction.
+        built_on = _without_replaced(versions.where("batch = 0"), self.slices(), broadcast_limit)
+        return built_on.unionByName(_without_replaced(versions.where("batch > 0"), recent, broadcast_limit))
 
     def slices(self, days: Collection[date] | None = None) -> DataFrame:
         """The attempts to write a slice, on some ``days`` or all: where each came from, or why it failed."""
@@ -248,6 +236,24 @@ class CubeStore:
         return blocked
 
 
+def _without_replaced(versions: DataFrame, attempts: DataFrame | None, broadcast_limit: int) -> DataFrame:
+    """Drop the values whose slice a later one of the ``attempts`` wrote.
+
+    That happens during the scan while the attempts are few enough to broadcast. Beyond that, only the rows of days
+    that one of them has touched are shuffled to be checked.
+    """
+    if attempts is None:
+        return versions
+    loaded = attempts.where("outcome = 'written'")
+    if attempts.count() <= broadcast_limit:
+        return newest_only(versions, F.broadcast(loaded), SLICE)
+    # At most one row per configured variable and day.
+    touched = F.broadcast(loaded.groupBy(*VARIABLE_DAY).agg(F.max("batch").alias("last_batch")))
+    marked = versions.join(touched, VARIABLE_DAY, "left")
+    safe, doubtful = marked.where("(batch < last_batch) IS NOT TRUE"), marked.where("batch < last_batch")
+    return safe.unionByName(newest_only(doubtful, loaded, SLICE)).select(*versions.columns)
+
+
 class _StoredTables(Tables):
     """Tables whose cubes and ledgers are those of a store. Its files are listed only if a query reads them all."""
 

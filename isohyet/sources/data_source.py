@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from isohyet.functions import exprs
 from isohyet.functions.days import PERIOD_WIDTHS, day_range, last_published
 from isohyet.functions.geo import GLOBE
 from isohyet.functions.keys import source_url
 from isohyet.operators.settings import all_variables
-from isohyet.schemas import VARIABLE
+from isohyet.schemas import VARIABLE, VARIABLE_DAY
 from isohyet.sources.adapters import Granule
 from isohyet.sources.gridded import GridSource, fetch_samples
 from isohyet.sources.tasks import Record
@@ -76,6 +77,14 @@ def read_source(
     return wanted.where(F.spark_partition_id() >= 0)
 
 
+def profile_days(samples: DataFrame) -> DataFrame:
+    """What a source has per variable and day: its times and values, their range, and the box of their cells."""
+    extremes = "min(val) AS val_min", "max(val) AS val_max"
+    box = "min(lon) AS west", "min(lat) AS south", "max(lon) AS east", "max(lat) AS north"
+    counts = "count(DISTINCT valid_time) AS n_times", "count(*) AS n_values", "count(val) AS n_valid"
+    return samples.groupBy(*VARIABLE_DAY).agg(*exprs(*counts, *extremes, *box))
+
+
 @dataclass
 class _Reader(api.DataSourceReader):
     source: GridSource

@@ -11,12 +11,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from contextvars import ContextVar
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-_ENCLOSING_SCRATCH: ContextVar[str | None] = ContextVar("enclosing_scratch", default=None)
+# The property of a thread that names the folder in which its new scratch folders are made.
+_ENCLOSING_SCRATCH = "isohyet.scratch.parent"
 
 
 class Folder:
@@ -112,7 +112,8 @@ class Scratch(OwnFolder):
     """
 
     def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"{_ENCLOSING_SCRATCH.get() or shared_root(spark).rstrip('/')}/scratch-")
+        parent = spark.sparkContext.getLocalProperty(_ENCLOSING_SCRATCH) or shared_root(spark).rstrip("/")
+        super().__init__(spark, f"{parent}/scratch-")
         self._numbers = itertools.count()
 
     def keep(self, frame: DataFrame) -> DataFrame:
@@ -120,6 +121,14 @@ class Scratch(OwnFolder):
         with session_settings(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
             return save(frame, f"{self.uri}/{next(self._numbers)}")
 
+    def keep_measured(self, frame: DataFrame, *figures: Column, only: str = "true") -> tuple:
+        """:meth:`keep` the rows that meet a condition, followed by aggregates of all rows taken as they are written."""
+        observation = Observation()
+        named = (figure.alias(f"figure_{number}") for number, figure in enumerate(figures))
+        kept = self.keep(frame.observe(observation, *named).where(only))
+        measured = observation.get
+        return kept, *(measured[f"figure_{number}"] for number in range(len(figures)))
+
     def __enter__(self) -> Scratch:
         return self
 
@@ -130,9 +139,11 @@ class Scratch(OwnFolder):
 @contextmanager
 def temporary_results(spark: SparkSession) -> Iterator[None]:
     """Gather the scratch folders that are made within this block in a new one, and remove that when the block ends."""
+    context = spark.sparkContext
+    before = context.getLocalProperty(_ENCLOSING_SCRATCH)
     with Scratch(spark) as enclosing:
-        token = _ENCLOSING_SCRATCH.set(enclosing.uri)
+        context.setLocalProperty(_ENCLOSING_SCRATCH, enclosing.uri)
         try:
             yield
         finally:
-            _ENCLOSING_SCRATCH.reset(token)
+            context.setLocalProperty(_ENCLOSING_SCRATCH, before)

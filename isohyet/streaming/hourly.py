@@ -30,9 +30,9 @@ _SLOTS = daily.WHOLE_DAY.columns
 _KEY = [*VARIABLE, "hourly_statistic", "month", "n_days", "needed", "area"]
 # Per cell, a bit for each day ``released``. Per open day, its number (cell × days + day), slots ``seen`` and values.
 _STATE = "lats ARRAY<DOUBLE>, lons ARRAY<DOUBLE>, released ARRAY<INT>, open ARRAY<INT>, seen ARRAY<INT>, hours BINARY"
-_FINISHED = f"""
-    dataset_id STRING, var_name STRING, hourly_statistic STRING, day INT, lat DOUBLE, lon DOUBLE, with_data INT,
-    {", ".join(f"{name} FLOAT" for name in _SLOTS)}
+_FINISHED = """
+    dataset_id STRING, var_name STRING, hourly_statistic STRING,
+    day INT, lat DOUBLE, lon DOUBLE, with_data INT, hours ARRAY<FLOAT>
 """
 
 
@@ -63,8 +63,9 @@ class DailyValues(StreamJob):
         finished = samples.groupBy(*_KEY).applyInPandasWithState(
             _take_hours, _FINISHED, _STATE, self.output_mode, GroupStateTimeout.NoTimeout
         )
+        slots = finished.selectExpr("*", *(f"nanvl(hours[{slot}], NULL) AS {name}" for slot, name in enumerate(_SLOTS)))
         value = f"{daily.STATISTIC_VALUE} AS val"
-        return finished.selectExpr(*VARIABLE, "date_from_unix_date(day) AS obs_date", *CELL, value)
+        return slots.selectExpr(*VARIABLE, "date_from_unix_date(day) AS obs_date", *CELL, value)
 
     def apply(self, landed: DataFrame) -> None:
         """Append the finished days, except those already written by a replayed micro-batch or an evicted month."""
@@ -120,6 +121,6 @@ def _take_hours(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -
 
     if len(fresh := np.setdiff1d(np.flatnonzero(is_whole), was_released)):
         cell, values = cells[fresh // n_days], hours[fresh]
-        columns = {name: about[name] for name in (*VARIABLE, "hourly_statistic")} | dict(zip(_SLOTS, values.T))
+        columns = {name: about[name] for name in (*VARIABLE, "hourly_statistic")} | {"hours": list(values)}
         columns["with_data"] = ~np.isnan(values) @ (1 << np.arange(len(_SLOTS)))
         yield pd.DataFrame(columns | {"day": about["month"] + fresh % n_days, "lat": cell.real, "lon": cell.imag})

@@ -192,12 +192,11 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert (scratch.names(), other.count()) == ([], 2)
 
 
-def test_temporary_results_go_when_their_block_ends_and_earlier_ones_stay(spark):
-    earlier, shared = Scratch(spark).keep(spark.range(2)), Folder(spark, shared_root(spark))
-    before = set(shared.names())
+def test_temporary_results_go_when_their_block_ends_and_others_stay(spark):
+    earlier = Scratch(spark).keep(spark.range(2))
     with temporary_results(spark):
-        assert Scratch(spark).keep(spark.range(3)).count() == 3
-    assert (set(shared.names()), earlier.count()) == (before, 2)
+        assert (inner := Scratch(spark)).keep(spark.range(3)).count() == 3
+    assert (inner.names(), earlier.count(), Scratch(spark).uri.count("/scratch-")) == ([], 2, 1)
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -176,7 +176,8 @@ def test_fetched_forecasts(spark, sample):
     assert_same_rows(rows_of(loads.fetch_and_load_forecasts(spark, sample.folder)), expected)
 
 
-def test_fetched_tiles(spark, sample):
+def test_fetched_tiles(spark, large_data):
+    sample = Sample(spark, large_data)
     script, chosen = {(row["file_id"], row["attempt"]): row for row in sample["origin_answers"]}, {}
     listing, settled = sorted(sample["origin_files"], key=lambda file: file["file_id"]), sample.settled_tiles()
     for variable, file in product(sample.variables("daily_files"), listing):

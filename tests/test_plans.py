@@ -10,7 +10,7 @@ import pytest
 from isohyet import CubeStore, RunRequest, Tables
 from isohyet.analytics.sites import point_series
 from isohyet.jobs.feeds import Demand, MirrorFeed
-from isohyet.operators import rasters
+from isohyet.operators import rasters, tiling
 from isohyet.operators.layout import broadcast_if_few
 from isohyet.operators.pruning import cells_near
 from isohyet.queries import duckdb_sql, find_query
@@ -130,3 +130,18 @@ def test_a_feed_reads_only_the_fields_hours_and_area_demanded(spark, small_data)
     filters = pushed_filters(feed.daily_cells(demand, demand.bounds))
     for expected in ("EqualTo(field_name,prcp)", "(valid_time,2025-01-03T00:00)", "(lat,-31.0)", "(lon,319.0)"):
         assert expected in filters
+
+
+def test_tiles_are_cut_before_any_sheet_is_shuffled(spark, small_data, large_tables):
+    wanted = spark.range(3).selectExpr("id AS raster_id", "'n00e000' AS tile_id", "0 AS tile_south", "0 AS tile_west")
+    sheets = Tables(spark, small_data).day_rasters.selectExpr("*", "1 AS tile_size", "0F AS sentinel")
+    plan = plan_of(tiling.cut_padded(sheets, wanted, n_wanted=3))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*pixels.*|.*first#.*)", plan)
+    assert len(shuffled) == 1 and "tile_id#" in shuffled[0]
+
+
+def test_a_load_that_also_creates_cubes_takes_few_spark_jobs(spark, small_data):
+    scheduler = spark._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    assert find_query("sync_cubes_from_rasters")(spark, small_data).collect()
+    assert scheduler.numTotalJobs() - before <= 30
