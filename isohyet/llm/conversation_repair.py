@@ -20,6 +20,7 @@ from isohyet.functions import exprs
 from isohyet.llm import edit_search
 from isohyet.llm.edit_search import BLANK, DUPLICATE, EMPTY, INSTRUCTED, SOUND, STATES, TRUNCATED, Costs, Edits
 from isohyet.llm.frames import given_columns, group_starts, packed, per_row
+from isohyet.operators.layout import spread
 from isohyet.sources.tasks import Record, map_records
 from isohyet.sources.workspace import Scratch
 
@@ -173,7 +174,7 @@ def _routes(parts: DataFrame, costs: Costs, scratch: Scratch) -> DataFrame:
     earlier = repeats.groupBy("segment").agg(F.collect_list("digest").alias("earlier"))
     judged = parts.join(earlier, "segment", "left").withColumn("fault", F.split("faults", ""))
     faults = _with_repeats("array_contains(earlier, said[i])").alias("faults")
-    letters = scratch.keep(judged.select("conv_id", "segment", "initials", faults).repartition("segment"))
+    letters = scratch.keep(judged.select("conv_id", "segment", "initials", faults))
 
     def search_all(initials: str, faults: str) -> list[list[tuple]]:
         """From each state, the best way to each other, in the order of their audits."""
@@ -194,7 +195,7 @@ def _routes(parts: DataFrame, costs: Costs, scratch: Scratch) -> DataFrame:
             yield {"segment": number, "start": start, "end": end, "first_position": position}
 
     ways = per_row(search_all, "array<array<struct<cost: long, state: int, n_rows: int>>>")("initials", "faults")
-    tabled = letters.withColumn("ways", ways).groupBy("conv_id")
+    tabled = spread(letters, "segment").withColumn("ways", ways).groupBy("conv_id")
     listed = tabled.agg(F.sort_array(F.collect_list(F.struct("segment", "ways"))).alias("parts"))
     chosen = map_records(listed, choose, "segment long, start int, end int, first_position long")
     return chosen.join(letters.select("segment", "faults"), "segment")

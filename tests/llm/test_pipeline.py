@@ -16,7 +16,7 @@ from isohyet.llm.rule_ensemble import RuleEnsemble
 from isohyet.llm.suffix_dedup import remove_repeated_bytes
 from isohyet.llm.token_cache import count_tokens
 from isohyet.llm.toxicity import ToxicityModel
-from isohyet.sources.workspace import Folder, shared_root
+from isohyet.sources import workspace
 from tests.builders import frame, rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, junk, prose, write_folder
 
@@ -78,8 +78,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, odd_data, tmp_path):
 
 
 def test_a_run_stopped_in_packing_resumes_there_and_leaves_no_scratch(spark, odd_data, tmp_path, monkeypatch):
-    started, shared = [], Folder(spark, shared_root(spark))
-    before, names = set(shared.names()), [name for name, _ in corpus_pipeline.STAGES]
+    started, names = [], [name for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(workspace, "shared_root", lambda session: str(tmp_path / "shared"))
 
     def logged(name, stage):
         def run(*arguments):
@@ -94,7 +94,7 @@ def test_a_run_stopped_in_packing_resumes_there_and_leaves_no_scratch(spark, odd
         corpus_pipeline.run(spark, odd_data, str(tmp_path))
     resumed, repeated = (rows_of(corpus_pipeline.run(spark, odd_data, str(tmp_path))) for _ in range(2))
     assert started == [*names, names[-1]] and resumed and resumed == repeated
-    assert set(shared.names()) == before
+    assert list((tmp_path / "shared").iterdir()) == []
 
 
 def test_other_documents_are_not_taken_for_those_of_a_finished_run(spark, odd_data, empty_data, tmp_path, monkeypatch):
