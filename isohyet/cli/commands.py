@@ -207,10 +207,10 @@ class Commands:
     def decode(self) -> int:
         """Decode the downloaded monthly forecast files into a table of forecast fields, if all can be read."""
         datasets, *others = self._backlog_inputs()
-        variables, codes = all_variables(datasets), self.tables.grib_codes
-        require_codes(variables, codes)
+        codes = self.tables.grib_codes
+        require_codes(all_variables(datasets), codes)
         files, decoder = downloads.forecast_files(datasets, *others), self.options.decoder or grib.read_messages
-        decoded = decode_for_scenes(files, self._downloads, variables, codes, self.tables.scenes, self.root, decoder)
+        decoded = decode_for_scenes(files, self._downloads, datasets, codes, self.tables.scenes, self.root, decoder)
         # A load takes what this table lacks for missing at the source, so it must not leave out a failed file.
         if not decoded.failures.isEmpty():
             self._show("decode_failures", decoded.failures, "object_key")

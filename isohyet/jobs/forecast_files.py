@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.geo import wrap_longitude
-from isohyet.operators.settings import scene_boxes
+from isohyet.operators.settings import all_variables, scene_boxes
 from isohyet.operators.spatial import cells_in_boxes
 from isohyet.plans.requests import RequestError
 from isohyet.schemas import CELL, FORECAST_FIELD
@@ -36,18 +36,18 @@ def require_codes(variables: DataFrame, codes: DataFrame) -> None:
 def decode_for_scenes(
     files: DataFrame,
     folder: ObjectFolder,
-    variables: DataFrame,
+    datasets: DataFrame,
     codes: DataFrame,
     scenes: DataFrame,
     out_dir: str,
     decoder: grib.Decoder = grib.read_messages,
 ) -> Decoded:
-    """Decode the variables' fields in ``files`` (``dataset_id``, ``source_file``, ``object_key``) over the scenes.
+    """Decode the configured fields of ``files`` (``dataset_id``, ``source_file``, ``object_key``) over the scenes.
 
     A file is read once for all the variables that share it, and ``codes`` gives each field's parameter and level.
     Fields are cropped to the box around all scenes as they are unpacked, and to the scenes themselves afterwards.
     """
-    source_file = ["dataset_id", "source_file"]
+    variables, source_file = all_variables(datasets), ["dataset_id", "source_file"]
     box = "struct(min(west) AS west, min(south) AS south, max(east) AS east, max(north) AS north)"
     crops = scenes.selectExpr(f"IF(count(*) > 0, array(struct('' AS scene, {box} AS box)), array())").scalar()
     wanted = grib.wanted_codes(codes, variables)

@@ -12,7 +12,7 @@ from isohyet.operators import daily, rasters, spatial
 from isohyet.operators.settings import all_variables
 from isohyet.plans.cubes import days_to_skip, with_pending_runs
 from isohyet.plans.downloads import file_manifest, files_over_scenes, serving_files
-from isohyet.plans.requests import RunRequest, clamp_range, narrow, select_scenes, select_variables
+from isohyet.plans.requests import RunRequest, clamp_range, cut_to_request, select_scenes, select_variables
 from isohyet.queries.defaults import EVERYTHING
 from isohyet.schemas import FORECAST_FIELD, VARIABLE
 from isohyet.sources import grib
@@ -68,8 +68,9 @@ def decode_forecast_files(
     """
     tables, out_dir = Tables.of(spark, data), out_dir or new_folder(spark, "forecast-files")
     origin, scenes = origin or RecordedOrigin.of(tables, request.workers), select_scenes(request, tables.scenes)
-    forecast = narrow(all_variables(tables.datasets), request).where(F.col("source_kind").isin(*FORECAST_FEEDS))
-    variables = forecast.withColumns(clamp_range(F.lit(request.as_of), F.col("start_date"), F.col("end_date")))
+    datasets = cut_to_request(tables.datasets, request).where(F.col("source_kind").isin(*FORECAST_FEEDS))
+    published = clamp_range(F.lit(request.as_of), F.col("start_date"), F.col("end_date"))
+    variables = all_variables(datasets).withColumns(published)
     listed = origin.files(variables, request.first_day or _EARLIEST, request.final_day or _LATEST)
     settings = F.broadcast(variables.select(*VARIABLE, "source_file", "source_kind"))
     wanted = save_result(files_over_scenes(listed, scenes).join(settings, VARIABLE), "manifest", out_dir)
@@ -79,7 +80,7 @@ def decode_forecast_files(
         manifest, folder = file_manifest(wanted, F.col("source_kind")), downloads.files()
         fetched = save_result(origin.fetch(manifest, folder, downloads.earlier()), "outcomes", out_dir)
         files = fetched.where("outcome = 'ok'").join(wanted.select("file_id", "source_file").distinct(), "file_id")
-        decoded = decode_for_scenes(files, folder, variables, tables.grib_codes, scenes, out_dir, decoder)
+        decoded = decode_for_scenes(files, folder, datasets, tables.grib_codes, scenes, out_dir, decoder)
         ids = fetched.select("file_id", "object_key")
         verdict = "CASE outcome WHEN 'ok' THEN 'unreadable' WHEN 'error' THEN 'failed' ELSE outcome END AS verdict"
         failed = fetched.join(decoded.failures, "object_key", "left").where("outcome != 'ok' OR error IS NOT NULL")
