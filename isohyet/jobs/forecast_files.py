@@ -18,10 +18,11 @@ from isohyet.sources.results import save_result
 class Decoded(NamedTuple):
     """Forecast ``rows``; the files that could not be read, with their ``error``; and the fields that others lack.
 
-    A row has its ``lon`` from 0 to 360 as in the file, and again as ``wrapped_lon``.
+    Longitudes run from 0 to 360 as in the files, and from -180 to 180 in ``wrapped_rows``.
     """
 
     rows: DataFrame
+    wrapped_rows: DataFrame
     failures: DataFrame
     absent_fields: DataFrame
 
@@ -63,4 +64,6 @@ def decode_for_scenes(
     fields = F.broadcast(variables.select(*FORECAST_FIELD).dropna().distinct())
     expected = coded.drop("codes").join(failures, "object_key", "left_anti").join(fields, source_file)
     absent = expected.join(decoded, ["object_key", "file_field"], "left_anti")
-    return Decoded(rows.join(inside, CELL).select(*rows.columns, "wrapped_lon"), failures, absent)
+    kept = rows.join(inside, CELL)
+    as_stored, as_wrapped = (kept.withColumn("lon", F.col(lon)).select(*rows.columns) for lon in ("lon", "wrapped_lon"))
+    return Decoded(as_stored, as_wrapped, failures, absent)

@@ -14,7 +14,7 @@ from isohyet.plans.cubes import days_to_skip, with_pending_runs
 from isohyet.plans.downloads import file_manifest, files_over_scenes, serving_files
 from isohyet.plans.requests import RunRequest, clamp_range, cut_to_request, select_scenes, select_variables
 from isohyet.queries.defaults import EVERYTHING
-from isohyet.schemas import FORECAST_FIELD, VARIABLE
+from isohyet.schemas import CELL, FORECAST_FIELD, VARIABLE
 from isohyet.sources import grib
 from isohyet.sources.batches import BatchLog
 from isohyet.sources.data_source import profile_days
@@ -87,8 +87,8 @@ def decode_forecast_files(
         failures = failed.selectExpr("file_id", "object_key", "url", verdict, "coalesce(error_text, error) AS reason")
         save_result(failures, "failures", out_dir)
         save_result(ids.join(decoded.absent_fields, "object_key").drop("object_key"), "absent_fields", out_dir)
-    rows = decoded.rows.join(ids, "object_key")
-    return rows.selectExpr("file_id", *FORECAST_FIELD, "cycle_time", "step_hours", "lat", "wrapped_lon AS lon", "val")
+    rows = decoded.wrapped_rows.join(ids, "object_key")
+    return rows.select("file_id", *FORECAST_FIELD, "cycle_time", "step_hours", *CELL, "val")
 
 
 def profile_source(spark: SparkSession, data: Data, source: str = "", request: RunRequest = EVERYTHING) -> DataFrame:
