@@ -71,8 +71,8 @@ def judge_urls(
     with Scratch(pages.sparkSession) as scratch:
         listed = scratch.keep(_listed(rules, prefix_bytes))
         # A shape is a number of labels and a path length, so there are few of them however long the list is.
-        survey = F.count("*"), F.collect_set("shape"), F.min(F.when(~F.col("is_valid"), F.col("rule")))
-        n_rules, shapes, mistaken = listed.agg(*survey).first()
+        figures = F.count("*"), F.collect_set("shape"), F.min(F.when(~F.col("is_valid"), F.col("rule")))
+        n_rules, shapes, mistaken = listed.agg(*figures).first()
         if mistaken is not None:
             raise ValueError(f"the rule {mistaken} has an unknown action, or its path does not start with a slash")
 
