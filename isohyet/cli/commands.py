@@ -136,25 +136,24 @@ class Commands:
         """Load everything that is pending in the range, into cubes or as tiles."""
         if self.options.format == "tiles":
             return _report(sync_tiles(self._archive, self._feed(), self.tables.datasets, self.request).summary())
-        return _report(self._loader(self._scenes_to_run()).run(self.request).summary())
+        return self._after_load(_report(self._loader(self._scenes_to_run()).run(self.request).summary()))
 
     def refresh(self) -> int:
         """The scheduled daily update of the existing cubes."""
-        return _report(
-            routines.refresh(self._loader(self.tables.scenes), self.request, self.options.look_back).summary()
-        )
+        refreshed = routines.refresh(self._loader(self.tables.scenes), self.request, self.options.look_back)
+        return self._after_load(_report(refreshed.summary()))
 
     def backfill(self) -> int:
         """Load the existing cubes year by year, oldest first."""
         years = routines.backfill(self._loader(self.tables.scenes), self.request, self.options.name)
         self._show("backfill", years, "scene", "run_year")
-        return int(not years.where("n_failed > 0").isEmpty())
+        return self._after_load(int(not years.where("n_failed > 0").isEmpty()))
 
     def repair(self) -> int:
         """Load the days that an audit asks for, and audit again."""
         repaired = routines.repair(self._loader(self.tables.scenes), self.request, self.options.backfill_empty)
         self._show("repair", repaired, *SERIES)
-        return int(not repaired.where("n_failed > 0").isEmpty())
+        return self._after_load(int(not repaired.where("n_failed > 0").isEmpty()))
 
     def verify(self) -> None:
         """Audit coverage, and list the requests that would repair it."""
@@ -305,7 +304,7 @@ class Commands:
         name, tables = self.options.job, self.tables
         log = BatchLog(self.spark, f"{self.root}/streams/{name}")
         job = {
-            "cubes": lambda: CubeUpdates(self._store, tables.datasets, tables.scenes),
+            "cubes": lambda: CubeUpdates(self._store, tables.datasets, tables.scenes, self.options.compact_after),
             "tiles": lambda: TilePublishing(self._archive, tables.datasets),
             "alerts": lambda: TriggerAlerts(log, tables.datasets, tables.sites),
             "daily": lambda: DailyValues(log, tables.datasets),
@@ -354,6 +353,12 @@ class Commands:
             cubes = for_each_setting(scenes.select("scene"), datasets.select("dataset_id"))
         return datasets, scenes, cubes, self._store.ledgers(), self.request.as_of
 
+    def _after_load(self, exit_code: int) -> int:
+        """Compact the store if that is due, and pass on the load's exit code."""
+        for folder in self._store.compact_if_due(self.options.compact_after):
+            _print({"replaced": folder})
+        return exit_code
+
     def _check_names(self) -> None:
         select_variables(
             RunRequest(self.request.as_of, self.request.dataset_id, self.request.variables), self.tables.datasets

@@ -64,7 +64,7 @@ def build_parser() -> ArgumentParser:
         summary = getattr(Commands, name).__doc__
         return commands.add_parser(name, parents=parents, help=summary, description=summary)
 
-    scope, days, source, box, output, decoder = _shared_options()
+    scope, days, source, box, output, decoder, upkeep = _shared_options()
     init = command("init")
     init.add_argument(
         "--datasets", required=True, dest="datasets_json", metavar="JSON", help="a list of dataset settings"
@@ -74,10 +74,10 @@ def build_parser() -> ArgumentParser:
     command("datasets")
     command("scenes")
     command("plan", scope, days, source, output)
-    command("run", scope, days, source, output)
-    command("refresh", scope, source).add_argument("--look-back", type=int, metavar="DAYS")
-    command("backfill", scope, days, source).add_argument("--name", help="continue the backfill of this name")
-    command("repair", scope, source).add_argument(
+    command("run", scope, days, source, output, upkeep)
+    command("refresh", scope, source, upkeep).add_argument("--look-back", type=int, metavar="DAYS")
+    command("backfill", scope, days, source, upkeep).add_argument("--name", help="continue the backfill of this name")
+    command("repair", scope, source, upkeep).add_argument(
         "--backfill-empty", action="store_true", help="also fill series without data"
     )
     verify = command("verify", scope, output)
@@ -108,7 +108,7 @@ def build_parser() -> ArgumentParser:
     scan.add_argument("--layout", default=DEFAULT_LAYOUT, help="the files' paths (default: %(default)s)")
     scan.add_argument("--nodata", type=float, help="the sentinel, if not the files' own")
     command("peek", scope, days, box).add_argument("name", help="of the source")
-    stream = command("stream")
+    stream = command("stream", upkeep)
     stream.add_argument("job", choices=STREAM_INPUTS)
     stream.add_argument("--landing", required=True, metavar="DIR", help="the folder that files land in")
     stream.add_argument("--interval", help="keep running and look this often, as in '5 minutes'")
@@ -127,8 +127,8 @@ def build_parser() -> ArgumentParser:
 
 
 def _shared_options() -> list[ArgumentParser]:
-    """Groups of options whose destinations are the fields of a run request."""
-    scope, days, decoder, box = (ArgumentParser(add_help=False) for _ in range(4))
+    """Groups of options. Most destinations are the fields of a run request."""
+    scope, days, decoder, box, upkeep = (ArgumentParser(add_help=False) for _ in range(5))
     decoder.add_argument("--decoder", type=function_name, metavar="MODULE:FUNCTION", help="read files with this")
     source = ArgumentParser(add_help=False, parents=[decoder])
     scope.add_argument("-d", "--dataset", dest="dataset_id")
@@ -148,4 +148,10 @@ def _shared_options() -> list[ArgumentParser]:
     box.add_argument("--bbox", type=float, nargs=4, metavar=("W", "S", "E", "N"), help="default: the globe")
     output = ArgumentParser(add_help=False, parents=[box])
     output.add_argument("--format", choices=["cube", "tiles"], default="cube")
-    return [scope, days, source, box, output, decoder]
+    upkeep.add_argument(
+        "--compact-after",
+        type=int,
+        metavar="N",
+        help="compact the cubes once N loads are waiting; no other job may be writing to them",
+    )
+    return [scope, days, source, box, output, decoder, upkeep]

@@ -1,8 +1,8 @@
 """Reading only the part of a store that some cells and periods touch.
 
 *Wanted* rows name a series, a cell, and the days from ``first_day`` to ``final_day``, where null leaves an end open.
-A store that is laid out in blocks opens just the blocks that hold one of them. Any table, and the row groups within
-a block, is also cut down by constant filters, which reach the file scan.
+A store opens just the blocks that hold one of them, and of its recent loads those that wrote a wanted slice. Any
+table, and the row groups within a file, is also cut down by constant filters, which reach the file scan.
 """
 
 import math
@@ -30,8 +30,11 @@ class BlockStore(Protocol):
     def blocks(self) -> DataFrame:
         """One row per block, with its series, the ``box`` of its cells, and its ``first_date`` and ``last_date``."""
 
-    def cells(self, blocks: DataFrame | None = None) -> DataFrame:
-        """The values in these blocks, and those that are not yet in any."""
+    def loaded(self) -> DataFrame:
+        """One row per slice that is not yet in a block."""
+
+    def cells(self, blocks: DataFrame | None = None, loaded: DataFrame | None = None) -> DataFrame:
+        """The values in these blocks, in the loads that wrote these slices, and in any table the store is built on."""
 
 
 Cells = DataFrame | BlockStore
@@ -43,6 +46,16 @@ def blocks_holding(blocks: DataFrame, wanted: DataFrame) -> DataFrame:
     return pairs.where("(first_day > last_date OR final_day < first_date) IS NOT TRUE").select(*blocks.columns)
 
 
+def slices_holding(slices: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The slices whose day lies in a period that is wanted of their series."""
+    start, stop = f"coalesce(first_day, {_literal(date.min)})", f"coalesce(final_day, {_literal(date.max)})"
+    # Only the longest period from each day counts, so the calendar bounds a series' list however many read it.
+    longest = wanted.groupBy(*SERIES, F.expr(f"{start} AS start")).agg(F.expr(f"max({stop}) AS stop"))
+    periods = longest.groupBy(*SERIES).agg(F.expr("collect_list(struct(start, stop)) AS periods"))
+    is_wanted = "exists(periods, period -> obs_date >= period.start AND obs_date <= period.stop)"
+    return slices.join(periods, SERIES).where(is_wanted).select(*slices.columns)
+
+
 def blocks_within(
     blocks: DataFrame, first_day: date | None, final_day: date | None, bounds: Sequence[float] | None
 ) -> DataFrame:
@@ -64,7 +77,8 @@ def cells_near(cells: Cells, wanted: DataFrame) -> tuple[DataFrame, int]:
     names = [scene.scene for scene in scenes]
     series = among(*VARIABLE) if None in names else f"{among(*VARIABLE)} AND {_among('scene', names)}"
     if not isinstance(cells, DataFrame):
-        cells = cells.cells(blocks_holding(cells.blocks().where(series), wanted))
+        blocks, loaded = cells.blocks().where(series), cells.loaded().where(series)
+        cells = cells.cells(blocks_holding(blocks, wanted), slices_holding(loaded, wanted))
     periods = map(_in_periods, batched(scenes, max(math.ceil(len(scenes) / MAX_TERMS), 1)))
     near = cells.where(f"{series} AND {among(*CELL)} AND ({' OR '.join(['false', *periods])})")
     if "area" in cells.columns:

@@ -43,6 +43,9 @@ def rechunk_for_series(
 def dense_cube_read(spark: SparkSession, data: Data, request: RunRequest = RECENT_DAYS) -> DataFrame:
     """The request's cubes, variables, days and box as a full grid, in which unwritten slots are null."""
     tables, window = Tables.of(spark, data), (request.first_day, request.final_day, request.bbox)
-    store = tables.store
-    cells = store.cells(blocks_within(narrow(store.blocks(), request), *window)) if store else tables.cube_cells
+    if store := tables.store:
+        loaded = cubes.time_slice(narrow(store.loaded(), request), request.first_day, request.final_day)
+        cells = store.cells(blocks_within(narrow(store.blocks(), request), *window), loaded)
+    else:
+        cells = tables.cube_cells
     return narrow(cubes.dense_read(narrow(cells, request), narrow(tables.cube_stores, request), *window), request)

@@ -110,14 +110,16 @@ class BatchLog:
         replace_by: Sequence[str] = (),
         days: Collection[date] | None = None,
         keep_base: bool = False,
+        batches: Collection[int] | None = None,
     ) -> DataFrame:
         """The table's rows with their ``batch``.
 
         ``base`` holds older rows and counts as batch 0; a snapshot hides it unless ``keep_base`` is set. With
         ``replace_by``, later rows replace all earlier ones that are equal in those columns. With ``days``, only their
-        rows are returned, and what streams wrote for other days is neither listed nor opened.
+        rows are returned, and what streams wrote for other days is neither listed nor opened. With ``batches``, the
+        folders of the other :meth:`recent_batches` are left out in the same way.
         """
-        number, recent = self.snapshot_number(table), self.recent(table, days)
+        number, recent = self.snapshot_number(table), self.recent(table, days, batches)
         layers = [] if base is None or (number and not keep_base) else [_stamped(base, table, 0)]
         if number:
             snapshot = self.spark.read.schema(table.schema).parquet(f"{self.root}/{table.name}/snapshot={number}")
@@ -139,10 +141,16 @@ class BatchLog:
         contents = self._contents_of(table)
         return bool(contents.snapshot or contents.batches)
 
-    def recent(self, table: Table, days: Collection[date] | None = None) -> DataFrame | None:
-        """The rows added since the last snapshot, or None if no batch has added any."""
+    def recent_batches(self, table: Table) -> list[int]:
+        """The batches since the last snapshot that have a folder of their own in the table, ascending."""
         contents = self._contents_of(table)
-        folders = [f"batch={number}" for number in sorted(contents.batches) if number > contents.snapshot]
+        return sorted(number for number in contents.batches if number > contents.snapshot)
+
+    def recent(
+        self, table: Table, days: Collection[date] | None = None, batches: Collection[int] | None = None
+    ) -> DataFrame | None:
+        """The rows added since the last snapshot, or None if no batch has added any."""
+        folders = [f"batch={number}" for number in self.recent_batches(table) if batches is None or number in batches]
         layers = [self.read_folders(table, folders)] if folders else []
         if (streamed := self.streamed(table, days)) is not None:
             layers.append(streamed.where((F.col("batch") < self._next) & ~F.col("batch").isin(list(self._open))))

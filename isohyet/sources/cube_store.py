@@ -118,21 +118,35 @@ class CubeStore:
         """The blocks that hold the compacted values, each with the box and the dates that it spans."""
         return self.log.read(CURRENT_BLOCKS).drop("batch")
 
-    def cell_versions(self, blocks: DataFrame | None = None) -> DataFrame:
+    def loaded(self) -> DataFrame:
+        """The slices written since the last compaction, each with the ``batch`` that holds its values."""
+        attempts = self.log.recent(SLICES)
+        return self.log.read_folders(SLICES, []) if attempts is None else attempts.where("outcome = 'written'")
+
+    def cell_versions(self, blocks: DataFrame | None = None, loaded: DataFrame | None = None) -> DataFrame:
         """The values, also those replaced since the last compaction, each with the ``batch`` that wrote or kept it.
 
-        Given some ``blocks``, the others are left out, and their files are neither listed nor opened.
+        Given some ``blocks``, the others are left out, and their files are neither listed nor opened. Given some
+        ``loaded`` slices, so are the loads that hold none of them.
         """
-        versions = self.log.read(CELLS, self._base_cells(), keep_base=True)
+        batches = None
+        if loaded is not None and self.log.recent_batches(CELLS):
+            batches = set(loaded.agg(F.collect_set("batch")).first()[0])
+        versions = self.log.read(CELLS, self._base_cells(), keep_base=True, batches=batches)
         if not (compaction := self.log.snapshot_number(CURRENT_BLOCKS)):
             return versions
         folders = folders_of(self.blocks(), PERIOD_FOLDER) if blocks is None else folders_of(blocks, BLOCK_FOLDER)
         compacted = read_blocks(self.log, folders).selectExpr(*_VALUE, f"{compaction} AS batch")
         return versions.unionByName(compacted, allowMissingColumns=True)
 
-    def cells(self, blocks: DataFrame | None = None, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    def cells(
+        self,
+        blocks: DataFrame | None = None,
+        loaded: DataFrame | None = None,
+        broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    ) -> DataFrame:
         """The current ones of the :meth:`cell_versions`."""
-        versions, recent = self.cell_versions(blocks), self.log.recent(SLICES)
+        versions, recent = self.cell_versions(blocks, loaded), self.log.recent(SLICES)
         if self._base_cells() is None or not self.log.snapshot_number(SLICES):
             return _without_replaced(versions, recent, broadcast_limit)
         # Only the table that the store was built on still has slices that were replaced before the last compaction.
@@ -203,6 +217,10 @@ class CubeStore:
         self._write_blocks(current, sizes, blocks.join(touched, PERIOD_FOLDER, "left_anti"), {})
         return [f"{self.log.root}/{BLOCKS.name}/{folder}" for folder in replaced]
 
+    def compact_if_due(self, n_loads: int | None) -> list[str]:
+        """Run :meth:`compact` if at least so many loads are waiting for it; never, if None."""
+        return self.compact() if n_loads is not None and len(self.log.recent_batches(CELLS)) >= n_loads else []
+
     def rechunk(self, sizes: Mapping[str, cubes.BlockSize] | None = None) -> DataFrame:
         """Rewrite all cells in blocks, and read them back with their numbers. Later compactions keep the sizes."""
         listed = [(name, *astuple(size)) for name, size in (sizes or {}).items()]

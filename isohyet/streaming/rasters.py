@@ -46,11 +46,15 @@ def _newer_than_recorded(candidates: DataFrame, recorded: DataFrame, keys: Seque
 
 @dataclass(frozen=True)
 class CubeUpdates(StreamJob):
-    """Each slice of the existing cubes ends up holding the newest raster that fits its axes."""
+    """Each slice of the existing cubes ends up holding the newest raster that fits its axes.
+
+    A stream that is the store's only writer can keep it quick to read, by compacting it every ``compact_after`` loads.
+    """
 
     store: cube_store.CubeStore
     datasets: DataFrame
     scenes: DataFrame
+    compact_after: int | None = None
 
     def apply(self, landed: DataFrame) -> None:
         """Upsert one micro-batch, quarantine what is broken or misaligned, and then update the ledgers."""
@@ -77,6 +81,7 @@ class CubeUpdates(StreamJob):
             )
             written = slice_outcomes(fresh).withColumnRenamed("outcome", "status")
             batch.append({cube_store.LEDGER: ledger.from_days(written)})
+        self.store.compact_if_due(self.compact_after)
 
     def _judge(self, sheets: DataFrame, grids: DataFrame) -> DataFrame:
         """Each sound sheet's window on every cube it overlaps, with the verdict on its fit."""

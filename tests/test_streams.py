@@ -46,6 +46,18 @@ def test_cubes_keep_the_newest_fitting_raster_across_a_crash_and_late_arrivals(t
     assert rows_of(store.quarantine(), "origin_id", "reason") == [(6, "broken"), (7, "off_grid")]
 
 
+def test_a_stream_that_compacts_its_store_still_knows_which_raster_is_newest(tables, tmp_path, land):
+    data = tables(datasets=[dataset()], scenes=[scene()], cube_stores=[grid()])
+    store = CubeStore.over(data, tmp_path / "store")
+    land(CubeUpdates(store, data.datasets, data.scenes, compact_after=1), schemas.DAY_RASTERS, [raster(5, 1)])
+    assert store.blocks().count() == 1
+    older_and_next = [raster(4, 1), raster(6, 2)]
+    land(CubeUpdates(store, data.datasets, data.scenes, compact_after=2), schemas.DAY_RASTERS, older_and_next)
+    assert rows_of(store.loaded(), "origin_id") == [(6,)]
+    current = store.cells(store.blocks(), store.loaded())
+    assert rows_of(current.groupBy("obs_date", "origin_id").count()) == [(day(1), 5, 4), (day(2), 6, 4)]
+
+
 def test_a_revision_swaps_published_and_empty_tiles_and_a_replay_changes_nothing(spark, tables, tmp_path, land):
     datasets, archive = tables(datasets=[dataset()]).datasets, TileArchive(spark, tmp_path / "archive")
     first, revised = (raster(n, 1, pixels, px_deg=1, n_rows=1) for n, pixels in enumerate([[1, NAN], [NAN, 2]]))
