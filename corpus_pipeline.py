@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from isohyet.llm import queries
 from isohyet.llm.decontamination import flag_contaminated
-from isohyet.llm.near_dedup import near_duplicate_classes
+from isohyet.llm.near_dedup import without_near_duplicates
 from isohyet.llm.phrase_dedup import remove_repeated_phrases
 from isohyet.sources.workspace import Folder, new_folder, save, temporary_results
 
@@ -27,9 +27,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id in each class of exact and near copies, and one row of it."""
-    originals = near_duplicate_classes(_wrapped(docs)).where("NOT is_duplicate")
-    named = _unwrapped(originals.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]), docs)
-    return named.union(docs.where("doc_id IS NULL"))
+    return without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

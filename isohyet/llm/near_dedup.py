@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from isohyet.functions import exprs
 from isohyet.llm.bag_minhash import signatures
-from isohyet.llm.frames import HASH_JOIN, Columns, grows_with_corpus, map_shards, named_texts, with_results
+from isohyet.llm.frames import HASH_JOIN, Columns, grows_with_corpus, map_shards, named_texts, packed, with_results
+from isohyet.llm.id_filter import IdTable
 from isohyet.llm.prefix_filter import rare_neighbourhoods
 from isohyet.llm.text import hash_words, mix, places_in_groups, run_starts, window_hashes
 from isohyet.operators.components import connected_components
@@ -64,25 +65,50 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     Null and empty texts are copies of each other. Rows of one id share their class without being duplicates for
     that, and a row without an id has no class.
     """
-    spark, texts = docs.sparkSession, named_texts(docs)
-    with Scratch(spark) as scratch:
-        signed = scratch.keep(_sign(texts, similarity))
-        originals = scratch.keep(signed.groupBy("digest").agg(*exprs("min(doc_id) AS original", "count(*) AS count")))
-        distinct = signed.join(originals.selectExpr("original AS doc_id"), "doc_id", "left_semi")
-        members = scratch.keep(_neighbourhoods(distinct, scratch))
-        compared = members.selectExpr("explode(array(hub, doc_id)) AS doc_id").distinct()
-        texts = scratch.keep(texts.join(grows_with_corpus(compared), "doc_id", "left_semi").distinct())
-        roots = _link(members, texts, similarity, scratch).withColumnRenamed("node", "original")
-        copied = originals.join(roots, "original", "left").where("count > 1 OR root IS NOT NULL")
-        classes = scratch.keep(copied.selectExpr("digest", "count", "coalesce(root, original) AS class_id"))
-        classed = salted_join(signed.select("doc_id", "digest"), classes, ["digest"], "doc_id", scratch)
-        duplicates = classed.groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
-        duplicates = Scratch(spark).keep(duplicates.where("class_id != doc_id"))
+    with Scratch(docs.sparkSession) as scratch:
+        _, duplicates = _classify(named_texts(docs), similarity, scratch)
+        duplicates = IdTable(duplicates, Scratch(docs.sparkSession))
 
     def verdict(duplicate: Column) -> dict[str, Column]:
         return {"class_id": F.coalesce(duplicate.class_id, "doc_id"), "is_duplicate": duplicate.isNotNull()}
 
-    return with_results(docs, grows_with_corpus(duplicates), verdict)
+    suspects, others = duplicates.split(docs)
+    alone = verdict(F.lit(None).cast("struct<class_id: long>"))
+    return with_results(suspects, duplicates.for_join(), verdict).unionByName(others.withColumns(alone))
+
+
+def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Keep the document with the lowest id in each of the :func:`near_duplicate_classes`, and one row of it.
+
+    Rows without an id all stay. The columns are those given, whatever their names. Apart from a few, the texts that
+    are neither duplicates nor repeated are not shuffled.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        ids, duplicates = _classify(named_texts(docs), similarity, scratch)
+        marks = ids.selectExpr("doc_id", "false AS goes").union(duplicates.selectExpr("doc_id", "true"))
+        per_id = marks.groupBy("doc_id").agg(*exprs("bool_or(goes) AS goes", "count(*) AS n_marks"))
+        thinned = IdTable(per_id.where("n_marks > 1").drop("n_marks"), Scratch(docs.sparkSession))
+
+    rows = packed(docs, "doc_id")
+    suspects, others = thinned.split(rows.where("doc_id IS NOT NULL"))
+    kept = suspects.join(thinned.for_join(), "doc_id", "left").where("goes IS NOT TRUE").drop("goes")
+    return others.union(kept.dropDuplicates(["doc_id"])).union(rows.where("doc_id IS NULL")).select("given.*")
+
+
+def _classify(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The ``doc_id`` of every text, and the ``class_id`` of each id that is not the lowest of its class."""
+    signed = scratch.keep(_sign(texts, similarity))
+    originals = scratch.keep(signed.groupBy("digest").agg(*exprs("min(doc_id) AS original", "count(*) AS count")))
+    distinct = signed.join(originals.selectExpr("original AS doc_id"), "doc_id", "left_semi")
+    members = scratch.keep(_neighbourhoods(distinct, scratch))
+    compared = IdTable(members.selectExpr("explode(array(hub, doc_id)) AS doc_id").distinct(), scratch)
+    texts = scratch.keep(compared.concerned(texts).distinct())
+    roots = _link(members, texts, similarity, scratch).withColumnRenamed("node", "original")
+    copied = originals.join(roots, "original", "left").where("count > 1 OR root IS NOT NULL")
+    classes = scratch.keep(copied.selectExpr("digest", "count", "coalesce(root, original) AS class_id"))
+    classed = salted_join(signed.select("doc_id", "digest"), classes, ["digest"], "doc_id", scratch)
+    lowest = classed.groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
+    return signed.select("doc_id"), lowest.where("class_id != doc_id")
 
 
 def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from isohyet.llm import near_dedup
 from isohyet.llm.bag_minhash import signatures
-from isohyet.llm.near_dedup import Similarity, near_duplicate_classes, weighted_jaccard
+from isohyet.llm.near_dedup import Similarity, near_duplicate_classes, weighted_jaccard, without_near_duplicates
 from isohyet.llm.prefix_filter import rare_neighbourhoods
 from isohyet.sources.workspace import Scratch
 from tests.builders import frame
@@ -137,3 +137,14 @@ def test_classes_of_templated_pages_are_those_of_all_pairs(spark):
     texts = pages + [edited(page, 2, draw) for page in pages[:60]] + [prose(0, n) for n in (50, 85, 95)]
     classes = near_duplicate_classes(documents(spark, texts), Similarity(block_docs=6))
     assert by_id(classes, "class_id") == brute_force_classes(texts)
+
+
+def test_one_row_of_each_class_stays_with_its_own_columns(spark):
+    first, second = prose(1, 150), prose(2, 150)
+    stay = [(1, first), (4, second), (5, None), (None, first), (None, first)]
+    go = [(1, first), (2, f"{first} more"), (3, first), (3, first), (6, "")]
+    columns = "doc_id int, text string, goes string, given string"
+    docs = frame(spark, columns, [(*row, "mine", None) for row in go + stay]).select("goes", "text", "doc_id", "given")
+    kept = without_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert Counter(map(tuple, kept.collect())) == Counter(("mine", text, doc_id, None) for doc_id, text in stay)
