@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.values import has_data
+from isohyet.operators.pruning import Cells, cells_within
 from isohyet.schemas import CELL
 
 # A cell of a scene. A cell that lies in two scenes has a history in each.
@@ -23,12 +24,12 @@ class Variable(NamedTuple):
         return (F.col("dataset_id") == self.dataset_id) & (F.col("var_name") == self.var_name)
 
 
-def values_of(cells: DataFrame, first: Variable, *others: Variable) -> DataFrame:
-    """The rows with data of the given variables."""
+def values_of(cells: Cells, first: Variable, *others: Variable) -> DataFrame:
+    """The rows with data of the given variables. A store lists the blocks of no others."""
     wanted = first.matches()
     for variable in others:
         wanted |= variable.matches()
-    return cells.where(wanted & has_data())
+    return cells_within(cells, wanted).where(has_data())
 
 
 def side_by_side(rows: DataFrame, keys: list[str], **sides: Column) -> DataFrame:

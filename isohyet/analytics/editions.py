@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from isohyet.analytics.cells import PLACE, WET_DAY_MM, Variable, month_start, side_by_side, values_of
 from isohyet.functions import exprs
+from isohyet.operators.pruning import Cells
 
 
-def pair_editions(cells: DataFrame, old: Variable, new: Variable) -> DataFrame:
+def pair_editions(cells: Cells, old: Variable, new: Variable) -> DataFrame:
     """``old`` and ``new`` values of the same scene, cell and day, where both have data."""
     pairs = side_by_side(values_of(cells, old, new), [*PLACE, "obs_date"], old=old.matches(), new=new.matches())
     return pairs.selectExpr(*PLACE, "obs_date", "double(old) AS old", "double(new) AS new")

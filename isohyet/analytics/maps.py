@@ -9,17 +9,17 @@ from isohyet.analytics.cells import Variable, side_by_side, values_of
 from isohyet.functions import exprs
 from isohyet.functions.geo import nearest_on_axis
 from isohyet.functions.values import has_data, nan_to_null
-from isohyet.operators.cubes import time_slice
+from isohyet.operators.pruning import Cells, cells_within
 from isohyet.schemas import CELL, CUBE, SLICE, VARIABLE
 
 # Cells narrow towards the poles, so each counts by the cosine of its latitude.
 AREA_MEAN = "try_divide(sum(val * cos(radians(lat))), sum(cos(radians(lat))) FILTER (WHERE val IS NOT NULL))"
 
 
-def day_map(cells: DataFrame, scenes: DataFrame, day: date) -> DataFrame:
+def day_map(cells: Cells, scenes: DataFrame, day: date) -> DataFrame:
     """One day of every variable with each cell once. Among overlapping scenes data wins, and then scene order."""
     rows = (
-        time_slice(cells, day, day)
+        cells_within(cells, first_day=day, final_day=day)
         .withColumn("val", nan_to_null())
         .join(scenes.select("scene", "scene_num"), "scene")
     )
@@ -46,12 +46,11 @@ def scene_means(cells: DataFrame) -> DataFrame:
     )
 
 
-def wind(cells: DataFrame, eastward: str, northward: str) -> DataFrame:
+def wind(cells: Cells, eastward: str, northward: str) -> DataFrame:
     """Speed, and the direction the wind comes from in degrees clockwise from north, where both components have data."""
     name, keys = F.col("var_name"), [*CUBE, "obs_date", *CELL]
-    vectors = side_by_side(
-        cells.where(name.isin(eastward, northward) & has_data()), keys, u=name == eastward, v=name == northward
-    )
+    components = cells_within(cells, name.isin(eastward, northward)).where(has_data())
+    vectors = side_by_side(components, keys, u=name == eastward, v=name == northward)
     return vectors.selectExpr(
         *keys,
         "sqrt(double(u) * u + double(v) * v) AS speed",
@@ -59,7 +58,7 @@ def wind(cells: DataFrame, eastward: str, northward: str) -> DataFrame:
     )
 
 
-def regrid(cells: DataFrame, grids: DataFrame, fine: Variable, coarse: Variable) -> DataFrame:
+def regrid(cells: Cells, grids: DataFrame, fine: Variable, coarse: Variable) -> DataFrame:
     """The ``fine_mean`` of the fine values nearest each cell of the scene's coarse cube, beside its ``coarse_val``.
 
     Nearness is worked out once per axis entry, so each value needs two lookups and no search.

@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.geo import nearest_on_axis
 from isohyet.functions.values import has_data
+from isohyet.operators.pruning import Cells, cells_within
 from isohyet.schemas import CELL
 
 _SLOT = ["scene", "var_name", "obs_date", *CELL]
 
 
-def splice(cells: DataFrame, grids: DataFrame, live: str, closed: str, variables: Sequence[str]) -> DataFrame:
+def splice(cells: Cells, grids: DataFrame, live: str, closed: str, variables: Sequence[str]) -> DataFrame:
     """Each live cell's own value where it has data, else that of the nearest cell of its scene's closed cube.
 
     ``dataset_id``, ``source_lat`` and ``source_lon`` say where a value was stored; none is changed. Nearness is worked
     out once per axis entry, and the two records are compared only on the days that both span.
     """
     live_axes, closed_axes = (grids.where(F.col("dataset_id") == name) for name in (live, closed))
-    values = cells.where(F.col("dataset_id").isin(live, closed) & F.col("var_name").isin(list(variables)))
+    values = cells_within(cells, F.col("dataset_id").isin(live, closed) & F.col("var_name").isin(list(variables)))
     is_live, day = F.col("dataset_id") == live, F.col("obs_date")
     live_from, closed_until = values.agg(F.min(F.when(is_live, day)), F.max(F.when(~is_live, day))).first()
 

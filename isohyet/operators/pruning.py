@@ -11,13 +11,13 @@ from datetime import date
 from itertools import batched
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from isohyet.functions import exprs
 from isohyet.functions.geo import Box
-from isohyet.operators.cubes import AREA
-from isohyet.operators.spatial import cells_in_boxes
+from isohyet.operators.cubes import AREA, time_slice
+from isohyet.operators.spatial import cells_in_boxes, crop_centres
 from isohyet.schemas import CELL, SERIES, VARIABLE
 
 # Beyond so many scenes, or values of one column, a filter gives their span instead of listing them.
@@ -67,6 +67,26 @@ def blocks_within(
     return blocks.where(~F.coalesce(misses, F.lit(False)))
 
 
+def cells_within(
+    cells: Cells,
+    series: Column | str = "true",
+    first_day: date | None = None,
+    final_day: date | None = None,
+    bounds: Sequence[float] | None = None,
+) -> DataFrame:
+    """The values in a range of days and a closed box, of the ``series`` that meet a condition on their names.
+
+    A store lists only the blocks and loads that hold some. So one day costs the same however many years are stored,
+    and one variable however many others are.
+    """
+    if not isinstance(cells, DataFrame):
+        blocks = blocks_within(cells.blocks().where(series), first_day, final_day, bounds)
+        loaded = time_slice(cells.loaded().where(series), first_day, final_day)
+        # Without a box whole periods are wanted, and they have far fewer folders than their blocks.
+        cells = cells.cells(blocks if bounds else blocks.drop("lat_block", "lon_block"), loaded)
+    return crop_centres(time_slice(cells.where(series), first_day, final_day), bounds)
+
+
 def cells_near(cells: Cells, wanted: DataFrame) -> tuple[DataFrame, int]:
     """The wanted values along with few others, and the number of ``wanted`` rows."""
     scenes = _reach_per_scene(wanted)

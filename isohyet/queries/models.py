@@ -36,7 +36,7 @@ def climate_zones(
 ) -> DataFrame:
     """Group cells by their yearly rainfall cycle, saving their ``profiles`` and the ``zone_means``."""
     out_dir = out_dir or new_folder(spark, "zones")
-    profiles = zones.yearly_profiles(values_of(Tables.of(spark, data).cube_cells, variable))
+    profiles = zones.yearly_profiles(values_of(Tables.of(spark, data).cells_to_prune, variable))
     zoned, means = zones.learn_zones(save_result(profiles, "profiles", out_dir), n_zones)
     save_result(means, "zone_means", out_dir)
     return zoned
@@ -51,7 +51,7 @@ def edition_bias_model(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Save each cell's linear correction between editions as ``corrections``, and score it on the days held out."""
-    pairs = editions.pair_editions(Tables.of(spark, data).cube_cells, old, new)
+    pairs = editions.pair_editions(Tables.of(spark, data).cells_to_prune, old, new)
     model = save_result(editions.fit_correction(pairs, before=test_from), "corrections", out_dir)
     return editions.score_correction(model, pairs, since=test_from)
 
@@ -60,7 +60,7 @@ def seasonal_trend_model(
     spark: SparkSession, data: Data, variables: tuple[Variable, ...] = TEMPERATURES, out_dir: str | None = None
 ) -> DataFrame:
     """Save each cell's trend and yearly cycle as ``trends``, and return them with the fit's error."""
-    model = trends.fit_seasonal_trend(values_of(Tables.of(spark, data).cube_cells, *variables), TREND_ORIGIN)
+    model = trends.fit_seasonal_trend(values_of(Tables.of(spark, data).cells_to_prune, *variables), TREND_ORIGIN)
     return save_result(model, "trends", out_dir).drop("cos_term", "sin_term")
 
 
@@ -72,7 +72,7 @@ def detrended_history(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Each long temperature history moved to the climate of ``as_of``, so that old years price a trigger fairly."""
-    values = values_of(Tables.of(spark, data).cube_cells, *variables)
+    values = values_of(Tables.of(spark, data).cells_to_prune, *variables)
     return trends.detrend(
         values, save_result(trends.fit_seasonal_trend(values, TREND_ORIGIN), "trends", out_dir), TREND_ORIGIN, as_of
     )
@@ -81,11 +81,11 @@ def detrended_history(
 def drought_index(spark: SparkSession, data: Data, variable: Variable = RAIN, out_dir: str | None = None) -> DataFrame:
     """Save ``month_means`` and the distributions fitted to them as ``pools``, and score every cell's months."""
     out_dir = out_dir or new_folder(spark, "drought")
-    months = climatology.monthly_means(values_of(Tables.of(spark, data).cube_cells, variable), PLACE)
+    months = climatology.monthly_means(values_of(Tables.of(spark, data).cells_to_prune, variable), PLACE)
     months = save_result(months, "month_means", out_dir)
     return drought.score_months(months, save_result(drought.fit_pools(months), "pools", out_dir))
 
 
 def rain_return_levels(spark: SparkSession, data: Data, variable: Variable = RAIN) -> DataFrame:
     """Each cell's 10-year and 50-year daily rainfall."""
-    return extremes.return_levels(values_of(Tables.of(spark, data).cube_cells, variable))
+    return extremes.return_levels(values_of(Tables.of(spark, data).cells_to_prune, variable))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from isohyet.analytics import boxes, climatology, editions, events, extremes, gap_fill, maps, sites, splicing
 from isohyet.analytics.cells import Variable, values_of
+from isohyet.operators.pruning import cells_within
 from isohyet.queries.defaults import HIGH_TEMPERATURE, MEAN_TEMPERATURE, NEW_RAIN, RAIN, REANALYSIS_RAIN, SUNLIGHT
 from isohyet.schemas import CELL
 from isohyet.sources.results import save_result
@@ -49,7 +50,7 @@ def trigger_history(spark: SparkSession, data: Data) -> DataFrame:
 def day_map(spark: SparkSession, data: Data, day: date = date(2024, 12, 20)) -> DataFrame:
     """One day's map of every variable from all scenes, with each cell once."""
     tables = Tables.of(spark, data)
-    return maps.day_map(tables.cube_cells, tables.scenes, day)
+    return maps.day_map(tables.cells_to_prune, tables.scenes, day)
 
 
 def scene_daily_means(spark: SparkSession, data: Data) -> DataFrame:
@@ -61,7 +62,7 @@ def wind_speed_direction(
     spark: SparkSession, data: Data, eastward: str = "wind_u", northward: str = "wind_v"
 ) -> DataFrame:
     """Daily wind speed and direction from the two stored components."""
-    return maps.wind(Tables.of(spark, data).cube_cells, eastward, northward)
+    return maps.wind(Tables.of(spark, data).cells_to_prune, eastward, northward)
 
 
 def splice_wind_history(
@@ -74,7 +75,7 @@ def splice_wind_history(
 ) -> DataFrame:
     """One long daily wind record per cell of the ``live`` dataset, reaching back through the ``closed`` archive."""
     tables = Tables.of(spark, data)
-    return splicing.splice(tables.cube_cells, tables.cube_stores, live, closed, [eastward, northward])
+    return splicing.splice(tables.cells_to_prune, tables.cube_stores, live, closed, [eastward, northward])
 
 
 def regrid_rain_to_reanalysis(
@@ -82,14 +83,14 @@ def regrid_rain_to_reanalysis(
 ) -> DataFrame:
     """Fine-grid rainfall in millimetres averaged onto the reanalysis grid, beside the reanalysis's own from metres."""
     tables = Tables.of(spark, data)
-    return maps.regrid(tables.cube_cells, tables.cube_stores, fine, coarse).selectExpr(
+    return maps.regrid(tables.cells_to_prune, tables.cube_stores, fine, coarse).selectExpr(
         "scene", "obs_date", *CELL, "n_fine", "fine_mean AS fine_mm", f"coarse_val * {MM_PER_METRE} AS coarse_mm"
     )
 
 
 def monthly_irradiation(spark: SparkSession, data: Data, variable: Variable = SUNLIGHT) -> DataFrame:
     """Monthly solar irradiation in kWh per square metre for every cell."""
-    return climatology.monthly_irradiation(Tables.of(spark, data).cube_cells.where(variable.matches()))
+    return climatology.monthly_irradiation(cells_within(Tables.of(spark, data).cells_to_prune, variable.matches()))
 
 
 def monthly_anomalies(spark: SparkSession, data: Data) -> DataFrame:
@@ -100,7 +101,7 @@ def monthly_anomalies(spark: SparkSession, data: Data) -> DataFrame:
 def index_region_anomaly(spark: SparkSession, data: Data, variable: Variable = MEAN_TEMPERATURE) -> DataFrame:
     """The three-month running temperature anomaly of each index scene."""
     tables = Tables.of(spark, data)
-    in_index_scenes = values_of(tables.cube_cells, variable).join(
+    in_index_scenes = values_of(tables.cells_to_prune, variable).join(
         tables.scenes.where("scene_kind = 'index'"), "scene", "left_semi"
     )
     return climatology.region_index(in_index_scenes)
@@ -108,29 +109,29 @@ def index_region_anomaly(spark: SparkSession, data: Data, variable: Variable = M
 
 def rain_extremes(spark: SparkSession, data: Data, variable: Variable = RAIN) -> DataFrame:
     """Yearly total, wettest day and wettest five days for every cell."""
-    return extremes.rain_extremes(values_of(Tables.of(spark, data).cube_cells, variable))
+    return extremes.rain_extremes(values_of(Tables.of(spark, data).cells_to_prune, variable))
 
 
 def dry_spells(spark: SparkSession, data: Data, variable: Variable = RAIN) -> DataFrame:
     """Every dry spell of a week or more at every cell."""
-    return extremes.dry_spells(values_of(Tables.of(spark, data).cube_cells, variable))
+    return extremes.dry_spells(values_of(Tables.of(spark, data).cells_to_prune, variable))
 
 
 def heat_waves(spark: SparkSession, data: Data, variable: Variable = HIGH_TEMPERATURE) -> DataFrame:
     """Every heat wave at every cell, measured against that cell's own history."""
-    return extremes.heat_waves(values_of(Tables.of(spark, data).cube_cells, variable))
+    return extremes.heat_waves(values_of(Tables.of(spark, data).cells_to_prune, variable))
 
 
 def compare_editions(spark: SparkSession, data: Data, old: Variable = RAIN, new: Variable = NEW_RAIN) -> DataFrame:
     """How a rainfall product's new edition differs from the old one, per scene and month."""
-    return editions.compare(editions.pair_editions(Tables.of(spark, data).cube_cells, old, new))
+    return editions.compare(editions.pair_editions(Tables.of(spark, data).cells_to_prune, old, new))
 
 
 def rain_events(spark: SparkSession, data: Data, variable: Variable = RAIN, out_dir: str | None = None) -> DataFrame:
     """Heavy rain as connected events across cells and days, saved as ``events``."""
     tables = Tables.of(spark, data)
     with Scratch(spark) as scratch:
-        traced = events.trace_events(values_of(tables.cube_cells, variable), tables.cube_stores, scratch)
+        traced = events.trace_events(values_of(tables.cells_to_prune, variable), tables.cube_stores, scratch)
         return save_result(traced, "events", out_dir)
 
 
@@ -141,6 +142,6 @@ def fill_nodata_cells(
     tables = Tables.of(spark, data)
     grids = tables.cube_stores.where(F.col("dataset_id") == variable.dataset_id)
     with Scratch(spark) as scratch:
-        filled = gap_fill.fill_open_cells(values_of(tables.cube_cells, variable), grids, scratch)
+        filled = gap_fill.fill_open_cells(values_of(tables.cells_to_prune, variable), grids, scratch)
         columns = filled.selectExpr("scene", "obs_date", *CELL, "ring AS fill_round", "val")
         return save_result(columns, "filled", out_dir)

@@ -33,10 +33,9 @@ from isohyet.sources.blocks import (
     read_blocks,
     touched_periods,
 )
+from isohyet.sources.slice_history import SLICE_COLUMNS, SLICES, compact_attempts, read_attempts
 from isohyet.sources.tables import Tables
 
-_SLICE = "dataset_id STRING, scene STRING, var_name STRING, obs_date DATE"
-
 # ``sample_id`` names the raster that a cube's axes were learned from, if there was one.
 GRIDS = Table(
     "grids",
@@ -58,17 +57,8 @@ CELLS = Table(
 )
 _VALUE = [*SLICE, *CELL, "val", "origin_id"]
 
-# Every slice that a batch tried to write. Its ``outcome`` is written, failed with a ``message``,
-# or missing if the source said so.
-SLICES = Table(
-    "slices",
-    f"{_SLICE}, outcome STRING, origin_id BIGINT, landed_at TIMESTAMP_NTZ, message STRING",
-    sort_by=("obs_date",),
-    day="obs_date",
-)
-
 # Deliveries that were set aside, with the ``reason``. ``scene`` is null if they suit no scene at all.
-QUARANTINE = Table("quarantine", f"{_SLICE}, origin_id BIGINT, reason STRING")
+QUARANTINE = Table("quarantine", f"{SLICE_COLUMNS}, origin_id BIGINT, reason STRING")
 
 # One summary per run and cube.
 RUNS = Table(
@@ -126,8 +116,9 @@ class CubeStore:
     def cell_versions(self, blocks: DataFrame | None = None, loaded: DataFrame | None = None) -> DataFrame:
         """The values, also those replaced since the last compaction, each with the ``batch`` that wrote or kept it.
 
-        Given some ``blocks``, the others are left out, and their files are neither listed nor opened. Given some
-        ``loaded`` slices, so are the loads that hold none of them.
+        Given some ``blocks``, the others are left out, and their files are neither listed nor opened. Rows without
+        the column ``lon_block`` stand for whole periods. Given some ``loaded`` slices, the loads that hold none of
+        them are left out too.
         """
         batches = None
         if loaded is not None and self.log.recent_batches(CELLS):
@@ -135,7 +126,8 @@ class CubeStore:
         versions = self.log.read(CELLS, self._base_cells(), keep_base=True, batches=batches)
         if not (compaction := self.log.snapshot_number(CURRENT_BLOCKS)):
             return versions
-        folders = folders_of(self.blocks(), PERIOD_FOLDER) if blocks is None else folders_of(blocks, BLOCK_FOLDER)
+        blocks = self.blocks().select(*PERIOD_FOLDER) if blocks is None else blocks
+        folders = folders_of(blocks, BLOCK_FOLDER if "lon_block" in blocks.columns else PERIOD_FOLDER)
         compacted = read_blocks(self.log, folders).selectExpr(*_VALUE, f"{compaction} AS batch")
         return versions.unionByName(compacted, allowMissingColumns=True)
 
@@ -155,7 +147,7 @@ class CubeStore:
 
     def slices(self, days: Collection[date] | None = None) -> DataFrame:
         """The attempts to write a slice, on some ``days`` or all: where each came from, or why it failed."""
-        return self.log.read(SLICES, days=days)
+        return read_attempts(self.log, days)
 
     def quarantine(self) -> DataFrame:
         """The deliveries that were set aside, each once."""
@@ -200,16 +192,17 @@ class CubeStore:
             batch.append({LEDGER: ledger.from_days(batch.appended(SLICES).withColumnRenamed("outcome", "status"))})
 
     def compact(self) -> list[str]:
-        """Merge the loads since the last compaction into their blocks, and return the folders that this replaces.
+        """Merge the loads since the last compaction into their blocks, and return the block folders that this replaces.
 
-        Only the periods that hold a loaded slice are read and rewritten, and of the rest just the bookkeeping, which
-        has a row per slice or block. The replaced folders are no longer read, and are left for their owner to remove.
+        Only the periods that hold a loaded slice are read and rewritten, and of the record of slices only the years of
+        the variables that were tried. The grids, the ledgers and the list of blocks are written anew. The replaced
+        folders are no longer read, and are left for their owner to remove.
         """
         if max(self.log.committed(), default=0) == self.log.snapshot_number(CURRENT_BLOCKS):
             return []
         sizes = {name: cubes.BlockSize(*sides) for name, *sides, _ in self.log.read(BLOCK_SIZES).collect()}
-        attempts, blocks = self.slices().where(F.col("batch") > self.log.snapshot_number(SLICES)), self.blocks()
-        loaded = attempts.where("outcome = 'written'")
+        attempts = self.log.read(SLICES).where(F.col("batch") > self.log.snapshot_number(SLICES))
+        loaded, blocks = attempts.where("outcome = 'written'"), self.blocks()
         touched = touched_periods(blocks, loaded, self.grids(), sizes)
         replaced = folders_of(touched, PERIOD_FOLDER)
         versions = read_blocks(self.log, replaced).unionByName(self.log.read(CELLS), allowMissingColumns=True)
@@ -239,10 +232,8 @@ class CubeStore:
         settings: Mapping[Table, DataFrame],
     ) -> DataFrame:
         """Make ``cells`` and the ``untouched`` blocks take the place of all loads, and merge the loads' bookkeeping."""
-        attempts = self.slices()
         merged = {
             CELLS: self.log.read_folders(CELLS, []),
-            SLICES: newest_only(attempts, attempts.where("outcome = 'written'"), SLICE),
             GRIDS: self.log.read(GRIDS, replace_by=CUBE),
             LEDGER: ledger.merge(self.log.read(LEDGER)),
         }
@@ -251,6 +242,7 @@ class CubeStore:
             blocked = read_blocks(self.log, [f"batch={batch.number}"])
             current = untouched.unionByName(list_blocks(blocked, batch.number))
             batch.replace({**merged, **settings, CURRENT_BLOCKS: current})
+            compact_attempts(batch)
         return blocked
 
 

@@ -57,7 +57,7 @@ class Tables:
 
     @property
     def cells_to_prune(self) -> Cells:
-        """The stored values, in the form from which a read of a few points or boxes opens the fewest files."""
+        """The stored values, in the form from which a read of some variables, days or places opens the fewest files."""
         return self.store or self.cube_cells
 
     @classmethod

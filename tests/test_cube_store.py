@@ -1,5 +1,6 @@
 """The cube store, and the batches and shared folders that it is built on."""
 
+import re
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -89,7 +90,8 @@ def test_compacting_merges_the_loads_and_leaves_other_periods_alone(spark, store
     store.compact()
     last = store.log.committed()[-1]
     assert rows_of(spark.read.parquet(f"{tmp_path}/store/blocks/batch={last}"), "val") == [(2,), (4,)]
-    assert all("/blocks/" in file for file in store.cells().inputFiles() if "batch=" in file)
+    listed = set(re.findall(r"\w+/batch=\d+", " ".join(store.cells().inputFiles())))
+    assert listed == {f"blocks/batch={last}", "blocks/batch=1" if rechunked else f"history/batch={last}"}
     assert corner_series(store) == [1, 2, None, 4, None]
     assert rows_of(store.ledgers(), "written_days", "missing_days") == [(days(1, 2, 4), days(3))]
 
