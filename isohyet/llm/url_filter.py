@@ -23,6 +23,9 @@ _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # What a URL may add without naming another page: a user, a port, final dots, and empty or "." steps of the path.
 _HOST_EXTRAS = r"(?s)^.*@|(?<!\.)\.*+(:[0-9]*+)?\z"
 _IDLE_STEPS = r"/\.?(?=/)"
+_STEP_BACK, _FINAL_DOT_STEP = r"/\.\.(?=/)", r"/\.\.?\z"
+# The codes of letters, digits and ``-._~``, which mean the same whether they are escaped or not (RFC 3986).
+_UNRESERVED_CODE = "(?i:2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
 
 
 def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
@@ -34,13 +37,14 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> Da
 def split_url(url: Column | str = "url", normalise: bool = False) -> Column:
     """A record of the ``host``, after the first ``://`` and with A to Z in lower case, and the ``path`` after it.
 
-    Both are empty for a null or a URL without ``://``. To ``normalise`` is to drop a user, a port and final dots from
-    the host and idle steps from the path, and to read no path as ``/``, so that none of these gets round a rule.
+    Both are empty for a null or a URL without ``://``. To ``normalise`` is to undo needless percent escapes, to drop
+    a user, a port and final dots from the host, to resolve the path's empty, ``.`` and ``..`` steps, and to read no
+    path as ``/``, so that none of these gets round a rule. Other escapes, also malformed ones, stay as they are.
     """
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
     if normalise:
-        path = F.when((path == "") & (host != ""), "/").otherwise(F.regexp_replace(path, _IDLE_STEPS, ""))
-        host = F.regexp_replace(host, _HOST_EXTRAS, "")
+        path = F.when((path == "") & (host != ""), "/").otherwise(_resolved(_unescaped(path)))
+        host = F.regexp_replace(_unescaped(host), _HOST_EXTRAS, "")
     return F.struct(_lower(host).alias("host"), path.alias("path"))
 
 
@@ -95,6 +99,23 @@ def judge_urls(
     return given_columns(judged.select("given", "host", "path", "rule", verdict))
 
 
+def _unescaped(text: Column) -> Column:
+    """Decode the unreserved characters only. All else that decoding would change is escaped once more beforehand."""
+    guarded = F.regexp_replace(text, f"%(?!{_UNRESERVED_CODE})", "%25")
+    return F.url_decode(F.replace(guarded, F.lit("+"), F.lit("%2B")))
+
+
+def _resolved(path: Column) -> Column:
+    """The path without idle steps, and with each ``..`` taking back the step before it, if there is one."""
+
+    def back_and_on(walked: Column, onward: Column) -> Column:
+        last_step = F.substring_index(walked, "/", -1)
+        return F.concat(F.left(walked, F.length(walked) - F.length(last_step) - 1), onward)
+
+    steps = F.regexp_replace(F.regexp_replace(path, _FINAL_DOT_STEP, "$0/"), _IDLE_STEPS, "")
+    return F.aggregate(F.split(steps, _STEP_BACK), F.lit(""), back_and_on)
+
+
 def _lower(host: Column | str) -> Column:
     return F.translate(host, _CAPITALS, _CAPITALS.lower())
 

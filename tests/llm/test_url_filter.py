@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from isohyet.llm import queries
-from isohyet.llm.url_filter import judge_urls, rule_table
+from isohyet.llm.url_filter import judge_urls, rule_table, split_url
 from isohyet.operators import hot_keys
 from isohyet.sources.workspace import Scratch
 from tests.builders import frame, read_table, rows_of
@@ -85,6 +85,37 @@ def test_normalising_closes_the_ways_round_a_rule(spark):
     assert [verdict for _, verdict in rows_of(judged, "page_id", "verdict")] == ["block"] * 5 + ["allow"]
 
 
+def test_escapes_and_steps_back_neither_dodge_a_block_nor_borrow_an_exception(spark):
+    urls = ["x://a.net/en/../ads", "x://a.net/en/%2e%2E/ads", "x://%41%2Enet/", "x://a.net/en/..", "x://a.net/en%2Fx"]
+    urls += ["x://a.net/%65n/", "x://a.net/" + "b/" * 2000 + "../" * 3000 + "en/%"]
+    rules = rule_table(spark, [("block", "a.net", "/"), ("allow", "a.net", "/en/")])
+    judged = judge_urls(frame(spark, PAGES, list(enumerate(urls))), rules, default="block", normalise=True)
+    assert [rule for _, rule in rows_of(judged, "page_id", "rule")] == ["a.net/"] * 5 + ["a.net/en/"] * 2
+
+
+def plain_path(path: str) -> str:
+    def unescaped(escape: re.Match) -> str:
+        char = chr(int(escape[1], 16))
+        return char if re.fullmatch("[A-Za-z0-9._~-]", char) else escape[0]
+
+    kept, steps = [], re.sub("%([0-9A-Fa-f]{2})", unescaped, path).split("/")
+    for step in steps:
+        if step == "..":
+            del kept[-1:]
+        elif step not in ("", "."):
+            kept.append(step)
+    return "/".join(["", *kept, *[""] * (steps[-1] in ("", ".", ".."))])
+
+
+def test_normalised_paths_are_those_of_walking_them_step_by_step(spark):
+    steps = ["", ".", "..", "...", "é+", "%2e%2E", "%252e", "..%", "%zz\n"]
+    paths = ["/".join(["", *some]) for size in range(5) for some in product(steps, repeat=size)]
+    paths += [f"/a%{code:02x}%{code:02X}" for code in range(256)]
+    pages = frame(spark, PAGES, [(-1, None), *enumerate(f"x://a{path}" for path in paths)])
+    found = rows_of(pages.select("page_id", split_url(normalise=True).path))
+    assert found == [(-1, ""), *enumerate(map(plain_path, paths))]
+
+
 def test_empty_tables_and_mistaken_rules(spark):
     pages = frame(spark, PAGES, [(1, "x://a/")])
     assert rows_of(judge_urls(pages, frame(spark, RULES, [])), "rule", "verdict") == [(None, "allow")]
