@@ -2,6 +2,7 @@
 
 A file's path says which variable and day it holds, so files are chosen from the listing and the others are never
 opened. Each chosen file is decoded once for all reads, and is cut down to their area before a pixel reaches Spark.
+Spark's file reader keeps the whole listing on the driver, so a large folder is listed and opened by tasks instead.
 """
 
 import re
@@ -25,6 +26,7 @@ from isohyet.functions.values import mask_nodata
 from isohyet.operators.layout import spread
 from isohyet.operators.spatial import sheets_near_boxes
 from isohyet.schemas import VARIABLE, VARIABLE_DAY
+from isohyet.sources.objects import ObjectFolder, list_data_files
 from isohyet.sources.payloads import Decoder, clip, read_geotiff
 from isohyet.sources.staging import unwrap
 from isohyet.sources.tasks import Record, describe_error, map_records
@@ -48,6 +50,11 @@ _PATTERNS = {
 # Files meet the reads in blocks of at most so many pixels a side, through buckets of at least so many degrees.
 BLOCK_PIXELS, _BUCKET_DEG = 256, 16.0
 
+# A folder with more files than this is not listed on the driver.
+MAX_DRIVER_FILES = 1000
+
+_FILE = ["path", "file_id", *VARIABLE_DAY]
+
 _BLOCKS = """
     path STRING, file_id BIGINT, dataset_id STRING, var_name STRING, obs_date DATE, block_no INT, reason STRING,
     lats ARRAY<DOUBLE>, lons ARRAY<DOUBLE>, dy DOUBLE, dx DOUBLE, sentinel FLOAT, pixels ARRAY<FLOAT>
@@ -111,24 +118,45 @@ class RasterFolder:
         proper = reads.where("first_day <= final_day AND box.west < box.east AND box.south < box.north")
         counted = scratch.keep(proper.groupBy(*VARIABLE, "first_day", "final_day", "box", "nodata").count())
         areas = scratch.keep(_daily_areas(counted))
-        is_wanted = _is_listed_in(areas)
+        blocks, empty = self._open_in_tasks(areas, scratch) or self._open_with_spark(areas, scratch)
+        refused = blocks.where("reason IS NOT NULL").select(*_FILE, "reason")
+        unreadable = refused.unionByName(empty.select(*_FILE, F.lit("the file is empty").alias("reason")))
+        return FolderScan(_wanted_cells(blocks.where("pixels IS NOT NULL"), counted), unreadable)
 
+    def _open_in_tasks(self, areas: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame] | None:
+        """The blocks of the wanted files, and those that are empty; None if the folder is left to Spark's reader."""
+        try:
+            folder = ObjectFolder(self.spark, self.root)
+            folder.size("_SUCCESS")
+        except (OSError, pa.ArrowException):
+            # Only Spark has the connector or the credentials for this file system.
+            return None
+        listing, n_files = list_data_files(self.spark, folder, scratch)
+        if n_files <= MAX_DRIVER_FILES:
+            return None
+        wanted = listing.select("size_bytes", *self._identity(F.col("path"))).join(F.broadcast(areas), VARIABLE_DAY)
+        blocks = _decode(spread(wanted.where("size_bytes > 0"), "path"), self.decoder, folder)
+        return scratch.keep(blocks), wanted.where("size_bytes = 0")
+
+    def _open_with_spark(self, areas: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """The same through Spark's file reader."""
+        is_wanted = _is_listed_in(areas)
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(self.root))
         # The filter comes down to one on the path, which Spark applies to its listing.
-        files = listing.select("content", *self._identity(F.col("_metadata.file_path"))).where(is_wanted)
+        files = listing.select("content", *self._identity(self._below_root("_metadata.file_path"))).where(is_wanted)
         blocks = scratch.keep(_decode(files.join(F.broadcast(areas), VARIABLE_DAY), self.decoder))
 
         # Spark's scan passes over empty files in silence.
         paths = self.spark.createDataFrame(pa.table({"uri": pa.array(listing.inputFiles(), pa.string())}))
-        empty = paths.select(*self._identity(F.col("uri"))).where(is_wanted).join(blocks, "path", "left_anti")
-        refused = blocks.where("reason IS NOT NULL").select(*empty.columns, "reason")
-        unreadable = refused.unionByName(empty.withColumn("reason", F.lit("the file is empty")))
-        return FolderScan(_wanted_cells(blocks.where("pixels IS NOT NULL"), counted), unreadable)
+        wanted = paths.select(*self._identity(self._below_root("uri"))).where(is_wanted)
+        return blocks, wanted.join(blocks, "path", "left_anti")
 
-    def _identity(self, uri: Column) -> list[Column]:
-        """A file's ``path`` below the root and what that says. The day is null if it does not have the layout."""
+    def _below_root(self, uri: str) -> Column:
         depth = len(re.findall("[^/]+", Folder(self.spark, self.root).uri))
-        path = F.url_decode(F.replace(F.regexp_replace(uri, f"^(?:[^/]+/+){{{depth}}}", ""), F.lit("+"), F.lit("%2B")))
+        return F.url_decode(F.replace(F.regexp_replace(uri, f"^(?:[^/]+/+){{{depth}}}", ""), F.lit("+"), F.lit("%2B")))
+
+    def _identity(self, path: Column) -> list[Column]:
+        """A file's ``path`` below the root and what that says. The day is null if it does not have the layout."""
         parts = re.split(f"({'|'.join(map(re.escape, _PATTERNS))})", self.layout)
         pattern = "".join(_PATTERNS.get(part, re.escape(part)) for part in parts)
         names = [part[1:-1] for part in parts if part in _PATTERNS and part.startswith("{")]
@@ -157,13 +185,17 @@ def _is_listed_in(areas: DataFrame) -> Column:
     return reduce(or_, tests, F.lit(False))
 
 
-def _decode(files: DataFrame, decoder: Decoder) -> DataFrame:
-    """Each file's pixels over its ``box`` in blocks, after one row with the ``reason`` if it cannot be read."""
+def _decode(files: DataFrame, decoder: Decoder, folder: ObjectFolder | None = None) -> DataFrame:
+    """Each file's pixels over its ``box`` in blocks, after one row with the ``reason`` if it cannot be read.
+
+    The files are opened in the ``folder``. Without one, the rows bring their ``content``.
+    """
 
     def read(file: Record) -> Iterator[Record]:
-        about = {name: file[name] for name in ("path", "file_id", *VARIABLE_DAY)}
+        about = {name: file[name] for name in _FILE}
+        content = folder.get(file["path"]) if folder else file["content"]
         try:
-            image = decoder(unwrap(file["content"], file["path"].endswith(".gz")), [file["obs_date"]], file["nodata"])
+            image = decoder(unwrap(content, file["path"].endswith(".gz")), [file["obs_date"]], file["nodata"])
             windows = [window for window in clip(image, file["box"]) if "pixels" in window]
         except Exception as error:
             # A decoder may be foreign code; whatever it raises must set its file aside and not fail the read.
@@ -182,7 +214,8 @@ def _decode(files: DataFrame, decoder: Decoder) -> DataFrame:
 
 
 def _wanted_cells(blocks: DataFrame, reads: DataFrame) -> DataFrame:
-    covered = blocks.join(_read_counts(blocks, reads), ["file_id", "block_id"])
+    # Pixels take far more room than their files suggest, so Spark must not choose to broadcast them.
+    covered = blocks.join(_read_counts(blocks, reads).hint("merge"), ["file_id", "block_id"])
     pixels = covered.selectExpr("*", "posexplode(counts) AS (position, n_reads)").where("n_reads > 0")
     coordinates = exprs("lats[int(position DIV size(lons))] AS lat", "lons[position % size(lons)] AS lon")
     value = mask_nodata(F.expr("pixels[position]")).alias("val")
@@ -200,7 +233,8 @@ def _read_counts(blocks: DataFrame, reads: DataFrame) -> DataFrame:
     extent, box = Box(*exprs(*edges)), Box.of("box")
     headers = blocks.drop("pixels").withColumn("month", F.trunc("obs_date", "MM"))
     monthly = reads.selectExpr("*", "explode(sequence(trunc(first_day, 'MM'), final_day, INTERVAL 1 MONTH)) AS month")
-    near = sheets_near_boxes(headers, extent, "block_id", monthly, box, [*VARIABLE, "month"], _BUCKET_DEG)
+    # Spark takes the reads for as small as their table, however many months and buckets they are listed under.
+    near = sheets_near_boxes(headers, extent, "block_id", monthly.hint("merge"), box, [*VARIABLE, "month"], _BUCKET_DEG)
     block = ["file_id", "block_id", "n_rows", "n_cols"]
     windows = near.where(extent.overlaps(box) & F.expr("obs_date BETWEEN first_day AND final_day")).selectExpr(
         "*",

@@ -10,7 +10,7 @@ import pytest
 from isohyet import Tables
 from isohyet.jobs.scans import scan_folder
 from isohyet.sources import geotiff, raster_folder
-from isohyet.sources.payloads import DailyMaps
+from isohyet.sources.payloads import DailyMaps, read_geotiff
 from isohyet.sources.raster_folder import RasterFolder
 from isohyet.sources.results import read_result
 from tests import files
@@ -108,3 +108,28 @@ def test_the_sample_requests_against_a_plain_loop(spark, medium_data, tmp_path):
     cells = scan_folder(folder, tables.run_requests, tables.datasets, tmp_path)
     assert counts and rows_of(cells) == sorted((*pixel, n_reads) for pixel, n_reads in counts.items())
     assert rows_of(read_result(spark, "unreadable_files", tmp_path), "file_id") == sorted(damaged)
+
+
+def test_a_large_folder_is_not_listed_on_the_driver_and_reads_like_a_small_one(spark, tmp_path, monkeypatch):
+    sheet = files.tiff([[1, -9], [NAN, 4]], nodata=-9)
+    contents = {f"rain/2024/{n}/{day(n)}.tif": sheet for n in (1, 2, 9)}
+    # An odd name, two deliberately damaged files, and three that are hidden.
+    contents |= {"rain/a b+é%20 20240103.tif.gz": gzip.compress(sheet), "rain/20240105.tif": sheet[:-3]}
+    contents |= {"rain/20240106.tif": b"", "rain/_old/20240102.tif": sheet, "rain/.20240102.tif": sheet}
+    contents |= {"rain/20240102.tif._COPYING_": sheet}
+    decoded = tmp_path / "decoded"
+
+    def decode_and_tell(content, asked_days, nodata):
+        with decoded.open("a") as file:
+            print(asked_days[0].day, file=file)
+        return read_geotiff(content, asked_days, nodata)
+
+    root = lay_out(tmp_path / "my maps", contents)
+    expected = [rows_of(result) for result in RasterFolder(spark, root).read(["rain"], day(2), day(7))]
+    assert list(map(len, expected)) == [8, 2]
+
+    lay_out(tmp_path / "my maps", {f"rain/older/{day(-n)}.tif": sheet for n in range(1200)})
+    monkeypatch.delattr(type(spark.read), "load")
+    large = RasterFolder(spark, root, decoder=decode_and_tell).read(["rain"], day(2), day(7))
+    assert [rows_of(result) for result in large] == expected
+    assert sorted(decoded.read_text().split()) == ["2", "3", "5"]
