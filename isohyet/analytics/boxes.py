@@ -1,16 +1,25 @@
 """Histories of zones: boxes of one series, read as a small grid per day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions.days import day_range
+from isohyet.functions import exprs
+from isohyet.functions.geo import Box
 from isohyet.functions.values import has_data
-from isohyet.operators.layout import broadcast_if_few, spread
+from isohyet.operators.cubes import AREA
+from isohyet.operators.layout import BROADCAST_ROW_LIMIT, spread, tasks_for
 from isohyet.operators.pruning import Cells, cells_near
 from isohyet.schemas import CELL, CUBE, SERIES
+from isohyet.sources.workspace import Scratch
 
 # What tells two sets of cells apart, however their boxes were drawn.
-_WINDOW = [*SERIES, "first_lat", "first_lon", "n_rows", "n_cols"]
+_WINDOW = [*SERIES, "first_row", "first_col", "n_rows", "n_cols"]
+
+# Values travel in *spans* of so many days; of fewer if a zone's span would hold more than the second number of values.
+SPAN_DAYS, SPAN_VALUES = 32, 1 << 20
+
+# So many packed values take about the room of one row.
+_VALUES_PER_ROW = 16
 
 
 def zones_around(sites: DataFrame, reach_deg: float) -> DataFrame:
@@ -24,35 +33,90 @@ def zone_series(zones: DataFrame, grids: DataFrame, cells: Cells) -> DataFrame:
     """For each ``site_id`` and day of its period on the time axis, the ``vals`` of the cells in its closed ``box``.
 
     Values run row by row from the north-west cell, ``first_lat`` and ``first_lon``, and are null where there is no
-    data. Zones with the same cells are assembled once, and then handed to their sites day by day.
+    data. Zones with the same cells are assembled once, a span of days at a time. Spans become daily rows only after
+    the last shuffle, so neither a site's days nor a zone's single values are ever shuffled as rows.
     """
+    figures = "max(n_rows * n_cols)", "sum((datediff(final_day, first_day) + 1L) * n_rows * n_cols)"
+    located, largest, n_values = Scratch(zones.sparkSession).keep_measured(_locate(zones, grids), *exprs(*figures))
+    n_days = max(min(SPAN_DAYS, SPAN_VALUES // (largest or 1)), 1)
+    first_span, final_span = _span_of("first_day", n_days), _span_of("final_day", n_days)
+
+    windows = spread(located, *_WINDOW).groupBy(*_WINDOW, "lats", "lons").agg(*_whole_period())
+    slots = (
+        windows.selectExpr("*", "posexplode(lats) AS (iy, lat)")
+        .selectExpr("*", "posexplode(lons) AS (ix, lon)")
+        .selectExpr(*_WINDOW, *CELL, "first_day", "final_day", "iy * n_cols + ix AS position")
+    )
+    near, _ = cells_near(cells, slots)
+    histories = _cell_histories(_within_reach(near.where(has_data()), located), n_days)
+    # Spark takes the slots for as few as the zones, and would broadcast them.
+    stored = histories.join(slots.hint("merge"), [*SERIES, *CELL]).where(f"span BETWEEN {first_span} AND {final_span}")
+
+    keys, n_tasks = [*_WINDOW, "span"], tasks_for(located, (n_values or 0) // _VALUES_PER_ROW)
+    spans = stored.repartition(n_tasks, *keys).groupBy(*keys)
+    present = spans.agg(F.expr("collect_list(struct(position, history)) AS present"))
+    holes = "array_except(sequence(0, n_rows * n_cols - 1), present.position)"
+    absent = f"transform({holes}, hole -> struct(hole AS position, CAST(NULL AS ARRAY<FLOAT>) AS history))"
+    filled = present.selectExpr(*keys, f"sort_array(concat(present, {absent})).history AS histories")
+
+    asked = spread(located, "site_id").selectExpr("*", f"explode(sequence({first_span}, {final_span})) AS span")
+    start = f"date_from_unix_date(span * {n_days})"
+    days = f"sequence(greatest(datediff(first_day, {start}), 0), least(datediff(final_day, {start}), {n_days - 1}))"
+    vals = "coalesce(transform(histories, history -> history[i]), array_repeat(float(NULL), n_rows * n_cols))"
+    daily = f"inline(transform({days}, i -> struct({start} + i AS obs_date, {vals} AS vals)))"
+    rows = asked.repartition(n_tasks, *keys).join(filled.hint("merge"), keys, "left").selectExpr("*", daily)
+    return rows.select("site_id", "obs_date", "first_lat", "first_lon", "n_cols", "vals")
+
+
+def _locate(zones: DataFrame, grids: DataFrame) -> DataFrame:
+    """The zones that have cells and days, each with its part of its cube's axes."""
     inside = zones.join(grids, CUBE).where("array_contains(var_names, var_name)").selectExpr(
         "site_id",
         *SERIES,
+        "box",
         "greatest(first_day, axis_start) AS first_day",
         "least(final_day, axis_end) AS final_day",
+        "lats AS all_lats",
+        "lons AS all_lons",
         "filter(lats, lat -> lat >= box.south AND lat <= box.north) AS lats",
         "filter(lons, lon -> lon >= box.west AND lon <= box.east) AS lons",
     )
     shape = "get(lats, 0) AS first_lat", "get(lons, 0) AS first_lon", "size(lats) AS n_rows", "size(lons) AS n_cols"
-    located = inside.selectExpr("*", *shape).where("n_rows > 0 AND n_cols > 0 AND first_day <= final_day")
+    corner = "array_position(all_lats, first_lat) AS first_row", "array_position(all_lons, first_lon) AS first_col"
+    located = inside.selectExpr("* EXCEPT (all_lats, all_lons)", *shape, *corner)
+    return located.where("n_rows > 0 AND n_cols > 0 AND first_day <= final_day")
+
+
+def _whole_period() -> list[Column]:
+    return exprs("min(first_day) AS first_day", "max(final_day) AS final_day")
 
-    period = F.min("first_day").alias("first_day"), F.max("final_day").alias("final_day")
-    windows = located.groupBy(*_WINDOW, "lats", "lons").agg(*period)
-    slots = (
-        windows.selectExpr("*", "posexplode(lats) AS (iy, lat)")
-        .selectExpr("*", "posexplode(lons) AS (ix, lon)")
-        .selectExpr(*_WINDOW, *CELL, "first_day", "final_day", "iy * n_cols + ix AS position")
-    )
-    near, n_slots = cells_near(cells, slots)
-    stored = near.where(has_data()).join(broadcast_if_few(slots, n_slots), [*SERIES, *CELL])
-    days = stored.where("obs_date BETWEEN first_day AND final_day").groupBy(*_WINDOW, "obs_date")
-    present = days.agg(F.expr("collect_list(struct(position, val)) AS present"))
-    holes = "array_except(sequence(0, n_rows * n_cols - 1), present.position)"
-    absent = f"transform({holes}, hole -> struct(hole AS position, float(NULL) AS val))"
-    filled = present.selectExpr(*_WINDOW, "obs_date", f"sort_array(concat(present, {absent})).val AS vals")
 
-    asked = spread(located, "site_id").withColumn("obs_date", F.explode(day_range("first_day", "final_day")))
-    vals = "coalesce(vals, array_repeat(float(NULL), n_rows * n_cols)) AS vals"
-    rows = asked.join(filled, [*_WINDOW, "obs_date"], "left")
-    return rows.selectExpr("site_id", "obs_date", "first_lat", "first_lon", "n_cols", vals)
+def _span_of(day: str, n_days: int) -> str:
+    return f"int(floor(unix_date({day}) / {n_days}))"
+
+
+def _within_reach(values: DataFrame, located: DataFrame) -> DataFrame:
+    """Spare the shuffle the values outside the box and period around a series' zones, if those can be broadcast."""
+    reach = located.groupBy(*SERIES).agg(Box.of("box").around().as_struct().alias("box"), *_whole_period())
+    if reach.count() > BROADCAST_ROW_LIMIT:
+        return values
+    is_inside = Box.of("box").holds() & F.expr("obs_date BETWEEN first_day AND final_day")
+    return values.join(F.broadcast(reach), SERIES).where(is_inside)
+
+
+def _cell_histories(values: DataFrame, n_days: int) -> DataFrame:
+    """Per cell and ``span`` with any value, its ``history``: one entry a day, null where there is none."""
+    dated = values.selectExpr(
+        *SERIES,
+        *CELL,
+        "val",
+        f"{_span_of('obs_date', n_days)} AS span",
+        f"pmod(unix_date(obs_date), {n_days}) AS day_no",
+    )
+    # Neighbouring cells travel together, which compresses well. The hash only makes them quick to sort.
+    together = [*SERIES, "span", "area"]
+    shared_out = dated.withColumn("area", F.expr(AREA)).repartition(tasks_for(values, values.count()), *together)
+    cells = shared_out.groupBy(F.xxhash64(*together, *CELL), *together, *CELL)
+    listed = cells.agg(*exprs("collect_list(day_no) AS day_nos", "collect_list(val) AS vals"))
+    history = f"transform(sequence(0, {n_days - 1}), i -> get(vals, int(array_position(day_nos, i)) - 1)) AS history"
+    return listed.selectExpr(*SERIES, *CELL, "span", history)

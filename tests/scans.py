@@ -14,18 +14,26 @@ class Scanned(NamedTuple):
 def scanned(result: DataFrame, column: str) -> Scanned:
     """Compute a result, and add up the figures of the scans that read the ``column``."""
     result.collect()
-    scans = {node.id(): node for node in _file_scans(result._jdf.queryExecution().executedPlan())}
+    scans = {node.id(): node for node in _nodes(result._jdf.queryExecution().executedPlan(), "FileSourceScanExec")}
     metrics = [node.metrics() for node in scans.values() if column in list(node.schema().fieldNames())]
     return Scanned(*(sum(each.apply(name).value() for each in metrics) for name in ("numFiles", "numOutputRows")))
 
 
-def _file_scans(node) -> Iterator:
+def _nodes(node, wanted: str) -> Iterator:
     kind = node.getClass().getSimpleName()
-    if kind == "FileSourceScanExec":
+    if kind == wanted:
         yield node
     elif kind == "AdaptiveSparkPlanExec":
-        yield from _file_scans(node.executedPlan())
+        yield from _nodes(node.executedPlan(), wanted)
     elif kind.endswith("QueryStageExec"):
-        yield from _file_scans(node.plan())
+        yield from _nodes(node.plan(), wanted)
     for number in range(node.children().size()):
-        yield from _file_scans(node.children().apply(number))
+        yield from _nodes(node.children().apply(number), wanted)
+
+
+def rows_shuffled(result: DataFrame) -> int:
+    """Compute a result, and add up the rows that its shuffles write."""
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan()
+    shuffles = {node.id(): node for node in _nodes(plan, "ShuffleExchangeExec")}
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles.values())
