@@ -6,7 +6,7 @@ as any other rasters. Once registered, a source can be chosen by name in any run
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from typing import Any, NamedTuple, Self
@@ -19,6 +19,7 @@ from isohyet import schemas
 from isohyet.functions import exprs
 from isohyet.functions.days import PERIOD_WIDTHS
 from isohyet.functions.keys import granule_key, source_url
+from isohyet.operators.layout import keep_lowest
 from isohyet.operators.settings import SOURCE_PERIODS, configured_variables
 from isohyet.schemas import GEOMETRY, VARIABLE, VARIABLE_DAY
 from isohyet.sources import geotiff
@@ -27,11 +28,18 @@ from isohyet.sources.staging import unwrap
 from isohyet.sources.tasks import Record, describe_error, map_records
 from isohyet.sources.workspace import Scratch
 
+_GRANULE = ["key", *VARIABLE]
+
+_ANSWERS = f"""
+    {schemas.DAY_RASTERS}, key STRING, part STRING, sheet_no INT,
+    days ARRAY<DATE>, bounds ARRAY<DOUBLE>, url STRING, is_serial BOOLEAN, outcome STRING, message STRING
+"""
+
 
 class Granule(NamedTuple):
     """One download unit, with its (west, south, east, north) and the variable's and dataset's ``settings``.
 
-    A grid source is also told the ``boxes`` that are wanted within those bounds.
+    A grid source is also told the ``boxes`` that are wanted within those bounds, and a parted source the ``part``.
     """
 
     key: str
@@ -40,6 +48,7 @@ class Granule(NamedTuple):
     url: str | None
     settings: Mapping[str, Any]
     boxes: Sequence[tuple[float, float, float, float]] = ()
+    part: str | None = None
 
     @classmethod
     def over(cls, key: str, days: list[date], boxes: Sequence[tuple], url: str | None, settings: Mapping) -> Self:
@@ -83,6 +92,18 @@ class Source:
             raise ValueError(f"a source's period must be one of {', '.join(PERIOD_WIDTHS)}")
 
 
+class PartedSource(Source):
+    """A source that keeps a granule in several parts, such as files, so that no one task has to read all of it.
+
+    :meth:`fetch` is called once for each part, which ``granule.part`` names. If one fails, so does the granule.
+    Parts have no order, so sheets of different parts that overlap need their own ``landed_at``.
+    """
+
+    def parts(self, granule: Granule) -> Iterable[str]:
+        """The distinct names of the granule's parts. Raise ``FileNotFoundError`` if the source has none."""
+        raise NotImplementedError
+
+
 @dataclass(frozen=True)
 class WebGeoTiff(Source):
     """Daily GeoTIFF files, fetched straight from each variable's ``url_template``."""
@@ -144,31 +165,57 @@ def scan(source: Source, wanted: DataFrame, datasets: DataFrame, scratch: Scratc
         .withColumn("bounds", F.array("west", "south", "east", "north"))
     )
     work = granules.join(variables, VARIABLE).withColumns(
-        {"url": source_url(F.expr("days[0]")), "is_serial": F.lit(source.serial)}
+        {"url": source_url(F.expr("days[0]")), "is_serial": F.lit(source.serial), "part": F.expr("string(NULL)")}
     )
 
-    def fetch(row: Record) -> Iterator[Record]:
-        granule = Granule(row["key"], row["days"], tuple(row["bounds"].tolist()), row["url"], row)
-        identity = {name: row[name] for name in (*VARIABLE, "key")}
-        report = {**identity, "days": granule.days, "outcome": "ok"}
+    def attempt(rows: DataFrame, ask: Callable[[Granule], Iterable[Record]]) -> DataFrame:
+        named = rows.withColumn("request", F.concat_ws("/", "key", "part"))
+        return scratch.keep(_answers(in_lanes(named, "request", F.lit(""), workers or source.workers), ask))
+
+    def fetch(granule: Granule) -> Iterator[Record]:
+        for sheet_no, sheet in enumerate(source.fetch(granule)):
+            if sheet.obs_date in granule.days:
+                yield {"sheet_no": sheet_no, **_as_raster(sheet, granule.bounds)}
+
+    if isinstance(source, PartedSource):
+        listed = attempt(work, lambda granule: ({"part": part} for part in source.parts(granule)))
+        found = listed.where("outcome = 'ok'").select(*_GRANULE, "days", "bounds", "url", "is_serial")
+        parts = found.join(listed.where("outcome IS NULL").select(*_GRANULE, "part"), _GRANULE)
+        fetched = attempt(parts.join(variables, VARIABLE), fetch)
+        # The outcomes happen to sort from the worst to the best.
+        reports = keep_lowest(_reports(listed.unionByName(fetched)), _GRANULE, ["outcome", "message"])
+    else:
+        fetched = attempt(work, fetch)
+        reports = _reports(fetched)
+    # The settings and the calendar bound the granules.
+    unsound = F.broadcast(reports.where("outcome != 'ok'").select(*_GRANULE))
+    sheets = fetched.where("outcome IS NULL").join(unsound, _GRANULE, "left_anti")
+    raster_id = "coalesce(raster_id, xxhash64(dataset_id, key, sheet_no, part)) AS raster_id"
+    landed_at = f"coalesce(landed_at, TIMESTAMP_NTZ '{started}' + sheet_no * INTERVAL 1 MICROSECOND) AS landed_at"
+    return Scan(sheets.selectExpr(raster_id, *VARIABLE_DAY, landed_at, *GEOMETRY, "nodata_tag", "pixels"), reports)
+
+
+def _answers(work: DataFrame, ask: Callable[[Granule], Iterable[Record]]) -> DataFrame:
+    """The rows that ``ask`` gives for each granule or part, followed by one with its ``outcome``."""
+
+    def answer(row: Record) -> Iterator[Record]:
+        granule = Granule(row["key"], row["days"], tuple(row["bounds"].tolist()), row["url"], row, part=row["part"])
+        identity = {name: row[name] for name in (*_GRANULE, "part")}
+        report = {name: row[name] for name in (*identity, "days", "bounds", "url", "is_serial")} | {"outcome": "ok"}
         try:
-            for sheet_no, sheet in enumerate(source.fetch(granule)):
-                if sheet.obs_date in granule.days:
-                    yield {**identity, "sheet_no": sheet_no, **_as_raster(sheet, granule.bounds)}
-        except FileNotFoundError:
-            report["outcome"] = "missing"
+            yield from (identity | found for found in ask(granule))
         except Exception as error:
-            # A source is foreign code; whatever it raises must fail its granule and not the run.
-            report.update(outcome="error", message=describe_error(error))
+            # A source is foreign code; whatever it raises must fail its granule and not the run. A part that was
+            # listed and is gone leaves the granule incomplete, not missing.
+            is_missing = isinstance(error, FileNotFoundError) and granule.part is None
+            report |= {"outcome": "missing"} if is_missing else {"outcome": "error", "message": describe_error(error)}
         yield report
 
-    schema = f"{schemas.DAY_RASTERS}, key STRING, sheet_no INT, days ARRAY<DATE>, outcome STRING, message STRING"
-    fetched = scratch.keep(map_records(in_lanes(work, "key", F.lit(""), workers or source.workers), fetch, schema))
-    reports = fetched.where("outcome IS NOT NULL").select("key", *VARIABLE, "days", "outcome", "message")
-    sheets = fetched.where("outcome IS NULL").join(reports.where("outcome != 'ok'"), ["key", *VARIABLE], "left_anti")
-    raster_id = "coalesce(raster_id, xxhash64(dataset_id, key, sheet_no)) AS raster_id"
-    landed_at = f"coalesce(landed_at, TIMESTAMP_NTZ '{started}' + sheet_no * INTERVAL 1 MICROSECOND) AS landed_at"
-    return Scan(sheets.selectExpr(raster_id, *VARIABLE_DAY, landed_at, *GEOMETRY, "nodata_tag", "pixels"), reports)
+    return map_records(work, answer, _ANSWERS)
+
+
+def _reports(answers: DataFrame) -> DataFrame:
+    return answers.where("outcome IS NOT NULL").select(*_GRANULE, "days", "outcome", "message")
 
 
 def _as_raster(sheet: Sheet, bounds: Sequence[float]) -> Record:

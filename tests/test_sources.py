@@ -7,6 +7,7 @@ from urllib.error import HTTPError
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -208,3 +209,33 @@ def test_the_run_history_grows_and_shows_each_run_as_last_seen(spark, tables, tm
     later = tables(granule_fetches=[fetch(2, run_id=2), fetch(3, status=500, run_id=2)])
     history = audits.run_summaries(spark, later, tmp_path)
     assert rows_of(history, "run_id", "n_granules", "exit_code") == [(1, 1, 0), (2, 2, 1)]
+
+
+def test_the_parts_of_a_granule_are_fetched_by_several_tasks_and_fail_together(spark, tables):
+    class Files(adapters.PartedSource):
+        """A made-up source: January has twenty files, February loses one of its twenty, and March has none."""
+
+        period = "month"
+
+        def parts(self, granule):
+            if granule.days[0].month == 3:
+                raise FileNotFoundError
+            return map(str, range(20))
+
+        def fetch(self, granule):
+            if (granule.days[0].month, granule.part) == (2, "7"):
+                raise FileNotFoundError("gone")
+            values = np.array([[int(granule.part), TaskContext.get().partitionId()]])
+            yield adapters.Sheet(granule.days[0], values, 0, 1, 1)
+
+    data = tables(datasets=[dataset()])
+    asked = frame(spark, "dataset_id STRING, var_name STRING, obs_date DATE", [("drizzle", "rain", day(1))])
+    box = "struct(0D AS west, 0D AS south, 2D AS east, 1D AS north) AS box"
+    months = "explode(array(obs_date, obs_date + 31, obs_date + 60)) AS obs_date"
+    with Scratch(spark) as scratch:
+        wanted = asked.selectExpr("dataset_id", "var_name", box, months)
+        scan = adapters.scan(Files(), wanted, data.datasets, scratch, workers=4)
+        outcomes = [row[1:] for row in rows_of(scan.granules, "key", "outcome", "message")]
+        parts, tasks, ids = zip(*rows_of(scan.rasters, "pixels[0]", "pixels[1]", "raster_id"))
+    assert outcomes == [("ok", None), ("error", "FileNotFoundError: gone"), ("missing", None)]
+    assert (parts, len(set(tasks)), len(set(ids))) == (tuple(range(20)), 4, 20)
