@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from isohyet.analytics.cells import PLACE, WET_DAY_MM
 from isohyet.functions import exprs
+from isohyet.operators.layout import tasks_for
 
 EULER_GAMMA = 0.5772156649
 
@@ -14,11 +15,12 @@ _HASHED_PLACE = ["cell_hash", *PLACE]
 
 
 def _by_cell(values: DataFrame) -> DataFrame:
-    """Shuffle once, by a hash of the cell.
+    """Shuffle once, by a hash of the cell, into as many tasks as keep each one's sort small.
 
     Spark would shuffle again between steps that are keyed on the coordinates, because they are floating point.
     """
-    return values.withColumn("cell_hash", F.xxhash64(*PLACE)).repartition("cell_hash")
+    hashed = values.withColumn("cell_hash", F.xxhash64(*PLACE))
+    return hashed.repartition(tasks_for(values, values.count()), "cell_hash")
 
 
 def _in_order() -> WindowSpec:
@@ -64,12 +66,12 @@ def dry_spells(rain: DataFrame, min_days: int = 7) -> DataFrame:
 
 def heat_waves(temperature: DataFrame, min_days: int = 3, percentile: int = 90, min_history: int = 365) -> DataFrame:
     """Every run of at least ``min_days`` days above the cell's own exact ``percentile``, given enough history."""
-    histories = temperature.groupBy(*PLACE).agg(F.expr("collect_list(struct(obs_date, val)) AS days"))
+    histories = _by_cell(temperature).groupBy(*_HASHED_PLACE).agg(F.expr("collect_list(struct(obs_date, val)) AS days"))
     limits = histories.where(f"size(days) >= {min_history}").selectExpr(
         "*", f"element_at(sort_array(days.val), int((size(days) * {percentile} + 99) DIV 100)) AS hot_limit"
     )
-    hot = limits.selectExpr(*PLACE, "hot_limit", "inline(days)").where("val > hot_limit")
-    waves = _with_run(_by_cell(hot)).groupBy(*_HASHED_PLACE, "run").agg(
+    hot = limits.selectExpr(*_HASHED_PLACE, "hot_limit", "inline(days)").where("val > hot_limit")
+    waves = _with_run(hot).groupBy(*_HASHED_PLACE, "run").agg(
         *exprs(
             "min(obs_date) AS wave_start",
             "int(count(*)) AS n_days",

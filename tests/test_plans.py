@@ -8,16 +8,17 @@ from datetime import date
 import pytest
 
 from isohyet import CubeStore, RunRequest, Tables
+from isohyet.analytics.cells import Variable
 from isohyet.analytics.sites import point_series
 from isohyet.jobs.feeds import Demand, MirrorFeed
-from isohyet.operators import rasters, tiling
+from isohyet.operators import layout, rasters, tiling
 from isohyet.operators.layout import broadcast_if_few
 from isohyet.operators.pruning import cells_near
 from isohyet.queries import duckdb_sql, find_query
 from isohyet.sources import batches
 from isohyet.sources.cube_store import CELLS
 from isohyet.sources.workspace import Scratch
-from tests.builders import day, site
+from tests.builders import cell, day, rows_of, site
 from tests.compare import assert_same_table, run_sql
 from tests.scans import scanned
 
@@ -73,6 +74,17 @@ def test_the_cells_are_shuffled_once(spark, small_data, name):
     assert shuffles(find_query(name)(spark, small_data)) == 1
 
 
+@pytest.mark.parametrize("name", ["dry_spells", "rain_extremes", "heat_waves"])
+def test_more_days_are_sorted_by_more_tasks(spark, tables, monkeypatch, name):
+    cells = [cell(n, n % 100 // 95 * 5, lon=column + 0.5) for n in range(400) for column in range(10)]
+    arguments = spark, tables(cube_cells=cells), Variable("drizzle", "rain")
+    expected = rows_of(find_query(name)(*arguments))
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 100)
+    result = find_query(name)(*arguments)
+    assert shuffles(result) == 1 and result.rdd.getNumPartitions() >= 40
+    assert rows_of(result) == expected != []
+
+
 def test_days_and_variables_reach_the_scan(spark, small_data):
     assert "GreaterThanOrEqual(obs_date,2024-12-20)" in pushed_filters(find_query("day_map")(spark, small_data))
     assert "EqualTo(var_name,rain)" in pushed_filters(find_query("dry_spells")(spark, small_data))
