@@ -18,7 +18,7 @@ from isohyet.jobs.feeds.base import Demand, Feed, SliceDelivery, TileDelivery, e
 from isohyet.jobs.feeds.fields import FORECAST_FEEDS, ForecastFeed, deliver_tiles
 from isohyet.operators import cubes, tiling
 from isohyet.operators.layout import keep_highest, spread
-from isohyet.operators.rasters import cells_on_axes
+from isohyet.operators.rasters import cells_on_axes, cells_to_store, pixel_count
 from isohyet.operators.settings import dataset_settings
 from isohyet.plans.downloads import file_manifest, served_slices
 from isohyet.schemas import FORECAST_FIELD, SERIES, SLICE, TILE, VARIABLE, VARIABLE_DAY
@@ -113,11 +113,11 @@ class GeoTiffFeed(FileFeed):
 
         crops = F.expr("collect_list(struct(scene, box)) AS crops")
         files = self._configured(demand, arrived.groupBy(*_FILE_DAY, "object_key").agg(crops))
-        windows = demand.scratch.keep(map_records(files, cut, DECODED))
+        windows, n_pixels = demand.scratch.keep_measured(map_records(files, cut, DECODED), pixel_count())
         new_axes = cubes.first_axes(demand.without_cube(windows, grids), "obs_date")
         fitted = cubes.fit_to_axes(windows, grids, new_axes)
         slices = fitted.selectExpr(*SLICE, "reason AS error", "false AS is_absent", "fits")
-        return SliceDelivery(slices, cells_on_axes(fitted.where("fits"), [*SLICE, "origin_id"]), new_axes)
+        return SliceDelivery(slices, cells_to_store(fitted.where("fits"), n_pixels), new_axes)
 
     def tiles(self, demand: Demand, settled: DataFrame) -> TileDelivery:
         """Each tile is cut, at full size, from the highest file over it, by the task that decodes that file."""

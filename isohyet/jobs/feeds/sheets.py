@@ -37,13 +37,14 @@ class RasterFeed(Feed):
         sheets, scratch = self._demanded(demand, demand.bounds), demand.scratch
         windows = rasters.scene_windows(sheets, work, on=VARIABLE).where(runs_hold("pending_runs"))
         newest = rasters.newest(windows.select(*SLICE, *rasters.AGE, *rasters.WINDOW), SLICE)
-        chosen = scratch.keep(rasters.cut_windows(sheets, *scratch.keep_measured(newest, F.count("*"))))
+        cut = rasters.cut_windows(sheets, *scratch.keep_measured(newest, F.count("*")))
+        chosen, n_pixels = scratch.keep_measured(cut, rasters.pixel_count())
 
         new_axes = cubes.sample_axes(demand.without_cube(chosen.where("sound"), grids))
         new_axes = scratch.keep(new_axes) if demand.creates_cubes else new_axes
         judged = rasters.judge_alignment(chosen, grids.select(*new_axes.columns).unionByName(new_axes))
         fitting = judged.where(rasters.FITS).withColumnRenamed("raster_id", "origin_id")
-        return SliceDelivery(slice_outcomes(judged), rasters.cells_on_axes(fitting, [*SLICE, "origin_id"]), new_axes)
+        return SliceDelivery(slice_outcomes(judged), rasters.cells_to_store(fitting, n_pixels), new_axes)
 
     def tiles(self, demand: Demand, settled: DataFrame) -> TileDelivery:
         in_range = demand.selection.within_range(self._demanded(demand, demand.tile_reach()))

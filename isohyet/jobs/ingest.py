@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.operators import cubes, ledger
-from isohyet.operators.rasters import cells_on_axes
+from isohyet.operators.rasters import cells_to_store, pixel_count
 from isohyet.operators.settings import configured_variables, scene_boxes
 from isohyet.schemas import SLICE, VARIABLE
 from isohyet.sources.cube_store import CELLS, GRIDS, LEDGER, QUARANTINE, SLICES, CubeStore
@@ -35,12 +35,12 @@ def ingest(
     known = fetches.join(variables, VARIABLE, "left_semi").join(scene_boxes(scenes), "scene")
     files = decode_downloads(known, datasets, staging, decoder or DECODERS[source_kind])
     with Scratch(store.spark) as scratch, store.log.batch() as batch:
-        decoded = scratch.keep(files)
+        decoded, n_pixels = scratch.keep_measured(files, pixel_count())
         headers = latest_slices(decoded.select(*SLICE, "origin_id", "landed_at", "status"))
         batch.append(
             {
                 GRIDS: cubes.grids_holding(decoded.where("status = 'written'"), store.grids(), datasets, as_of),
-                CELLS: cells_on_axes(latest_slices(decoded), [*SLICE, "origin_id"]),
+                CELLS: cells_to_store(latest_slices(decoded), n_pixels),
                 SLICES: headers.selectExpr("*", "status AS outcome", "NULL AS message"),
                 QUARANTINE: decoded.where("reason IS NOT NULL"),
             }

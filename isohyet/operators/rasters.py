@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from isohyet.functions import exprs
 from isohyet.functions.geo import EDGE_TOLERANCE, Box
 from isohyet.functions.values import choose_sentinel, mask_nodata
+from isohyet.operators import layout
 from isohyet.operators.layout import broadcast_if_few, keep_highest
 from isohyet.operators.settings import dataset_settings, scene_boxes
 from isohyet.operators.spatial import sheets_near_boxes
-from isohyet.schemas import CUBE, GEOMETRY, VARIABLE_DAY
+from isohyet.schemas import CUBE, GEOMETRY, SERIES, SLICE, VARIABLE_DAY
 
 # Deliveries of the same day are ordered by arrival, and by id where they arrived together.
 AGE = ["landed_at", "raster_id"]
@@ -172,6 +173,23 @@ def cells_on_axes(slices: DataFrame, keep: Sequence[str]) -> DataFrame:
     return pixels.select(*keep, *coordinates, mask_nodata("pixel").alias("val"))
 
 
+def pixel_count() -> Column:
+    """An aggregate: the entries in all rows' ``pixels``."""
+    return F.expr("coalesce(sum(array_size(pixels)), 0)")
+
+
+def cells_to_store(slices: DataFrame, n_pixels: int) -> DataFrame:
+    """The cells of slices that have at most ``n_pixels`` in all, with their ``origin_id``.
+
+    The store sorts what each task writes. So a large load is shared out first, while its pixels are still packed. A
+    series stays together for as many days as fill a quarter of a task.
+    """
+    if n_pixels > layout.ROWS_PER_TASK:
+        stretch = F.expr(f"bigint(unix_date(obs_date)) * size(pixels) * 4 DIV {layout.ROWS_PER_TASK}")
+        slices = slices.repartition(layout.tasks_for(slices, n_pixels), *SERIES, stretch)
+    return cells_on_axes(slices, [*SLICE, "origin_id"])
+
+
 def standardize(rasters: DataFrame, datasets: DataFrame) -> DataFrame:
     """Every sound raster of a known dataset as cell rows, with null as the only form of no data."""
     sound = with_sentinel(rasters.where(IS_SOUND), datasets).drop("landed_at").dropDuplicates(["raster_id"])

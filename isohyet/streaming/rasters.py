@@ -65,7 +65,8 @@ class CubeUpdates(StreamJob):
             judged = scratch.keep(self._judge(sheets, grids))
             fitting = judged.where(rasters.FITS)
             fresh = scratch.keep(_newer_than_recorded(rasters.newest(fitting, SLICE), recorded, SLICE))
-            windows = rasters.cut_windows(sheets, fresh, fresh.count()).withColumnRenamed("raster_id", "origin_id")
+            n_windows, n_pixels = fresh.selectExpr("count(*)", "coalesce(sum(bigint(n_lats) * n_lons), 0)").first()
+            windows = rasters.cut_windows(sheets, fresh, n_windows).withColumnRenamed("raster_id", "origin_id")
             widened = cubes.widen_grids(grids.join(cubes.needs_of(fitting), CUBE), self.datasets).where("changed")
             # Grids rarely change, and every later micro-batch would have to open the empty changes.
             if not widened.isEmpty():
@@ -74,7 +75,7 @@ class CubeUpdates(StreamJob):
             refused = misfits.unionByName(_broken(sheets), allowMissingColumns=True)
             batch.append(
                 {
-                    cube_store.CELLS: rasters.cells_on_axes(windows.join(grids, CUBE), [*SLICE, "origin_id"]),
+                    cube_store.CELLS: rasters.cells_to_store(windows.join(grids, CUBE), n_pixels),
                     cube_store.SLICES: slice_outcomes(fresh),
                     cube_store.QUARANTINE: refused.withColumnRenamed("raster_id", "origin_id"),
                 }
